@@ -74,7 +74,7 @@ def answer_as_of(probes: DataFrame, feed: DataFrame) -> DataFrame:
     asked = probes.selectExpr("probe_id", "probe_key AS org", "asked_at AS moment")
     sent = feed.selectExpr("org", "sent_at AS moment", "seq", "false AS is_asked")
     events = sent.unionByName(asked.selectExpr("org", "moment", "NULL AS seq", "true AS is_asked"))
-    clock = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', moment)")
+    clock = F.expr("CAST(moment - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS decimal(20, 6))")
     moments = (
         _sliced(events.where("moment IS NOT NULL"), clock)
         .groupBy(*_SLICE, "moment")

@@ -17,7 +17,7 @@ from keyloom.sources.binary_files import read_binary_files
 from keyloom.sources.csv_files import read_probes
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.shard_files import ShardedDataset
-from keyloom.sources.snapshots import revise
+from keyloom.sources.snapshots import published, revise, unused_folders
 from keyloom.sources.stores import open_store
 from keyloom.sources.tables import read_key_value_dump
 from keyloom.sources.value_list_files import read_current_lists, read_editions
@@ -102,3 +102,12 @@ def prepare_load_and_probe(
         for layout in ("list", "map", "shards", "store")
     ]
     return reduce(DataFrame.unionByName, results)
+
+
+def describe_output(spark: SparkSession, location: str) -> DataFrame:
+    """List a published output's current folders, its reported figures, and the folders that it no longer uses."""
+    snapshot = published(spark, location)
+    rows = [("dataset", name, part) for name, parts in sorted(snapshot.datasets.items()) for part in parts]
+    rows += [("report", name, str(value)) for name, value in snapshot.properties.get("report", {}).items()]
+    rows += [("unused", None, folder) for folder in unused_folders(snapshot)]
+    return spark.createDataFrame(rows, "kind string, name string, value string")

@@ -22,9 +22,10 @@ def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layou
     """Fetch the record of every distinct key of a key list, misses included, with how often it was asked for."""
     probes = read_probes(spark, keys)
     opened = open_store(spark, store, layout, NAMES, probes)
+    fetched = answer(_routed(tally_probes(probes), opened), opened.answers, repeats=False)
     with publish(spark, output) as draft:
         _report_damage(draft, opened)
-        answers = draft.write_table("answers", answer(_routed(tally_probes(probes), opened), opened.answers, repeats=False))
+        answers = draft.write_table("answers", fetched.fillna({"corrupt": False}))
         draft.report(**answers.agg(*hit_counts()).first().asDict())
     return answers
 
@@ -48,7 +49,7 @@ def look_up(spark: SparkSession, store: str, keys: Sequence[str], layout: str =
     opened = open_store(spark, store, layout, NAMES, probes)
     # A literal filter reaches the Parquet reader, which then skips files and pages by their key ranges.
     wanted = opened.answers.where(F.col("probe_key").isin(*keys))
-    return answer(_routed(probes, opened), wanted, repeats=False)
+    return answer(_routed(probes, opened), wanted, repeats=False).fillna({"corrupt": False})
 
 
 def _routed(probes: DataFrame, store: Store) -> DataFrame:

@@ -145,15 +145,12 @@ def revise(spark: SparkSession, source: str, output: str) -> AbstractContextMana
     return publish(spark, output, base=current(spark, output) if in_place else None)
 
 
-def unused_folders(spark: SparkSession, location: str) -> list[str]:
-    """The folders of replaced versions and failed runs, which the current version doesn't need."""
-    snapshot = current(spark, location)
-    if snapshot is None:
-        return []
+def unused_folders(snapshot: Snapshot) -> list[str]:
+    """The names of the folders, left by replaced versions and failed runs, that ``snapshot`` doesn't need."""
     needed = {part.partition("/")[0] for parts in snapshot.datasets.values() for part in parts}
     folders = filter(None, map(_FOLDER_NAME.fullmatch, child_names(snapshot.location)))
     finished = [folder[0] for folder in folders if int(folder[1]) <= snapshot.version]
-    return [f"{snapshot.location}/{name}" for name in finished if name not in needed]
+    return [name for name in finished if name not in needed]
 
 
 def _contents(snapshot: Snapshot) -> dict[str, dict]:
