@@ -3,8 +3,6 @@
 A *message* holds the non-zero fields of a record in field order. A *binary list* frames each message as
 field 1. A *binary map* frames entries in the same way, each with the key as field 1 and the message as
 field 2. Arguments are column names, and record fields must not be null.
-
-The expressions are terse on purpose: the JVM does not compile generated methods of over 8,000 bytes.
 """
 
 from pyspark.sql import Column
@@ -30,18 +28,18 @@ def _varint_size(value: str) -> str:
     return f"CASE {limits} ELSE 5 END"
 
 
-def _five_groups(tag: int, value: str) -> str:
-    """A ``bigint`` holding the tag and the low five 7-bit groups of ``value``, each marked as continued."""
+def _tagged_varint(tag: int, value: str) -> str:
+    """The tag and the varint of a 32-bit value. That of a negative value still lacks its sign extension.
+
+    The tag and five 7-bit groups, each marked as continued, are laid out in a ``bigint``. Then the groups that
+    the value doesn't need are shifted out, and the last one left loses its mark.
+    """
     terms = [f"{tag << 40 | 0x8080808080}L"]
     for group in range(5):
         bits, distance = f"{value} & {127 << 7 * group}L", 32 - 15 * group
         terms.append(f"shiftleft({bits}, {distance})" if distance > 0 else f"shiftright({bits}, {-distance})")
-    return " | ".join(terms)
-
-
-def _tagged_varint(tag: int, value: str) -> str:
-    """The tag and the varint of a non-negative 32-bit value: unused groups go, and the last loses its mark."""
-    return f"unhex(hex(shiftright({_five_groups(tag, value)}, 40 - 8 * {_varint_size(value)}) ^ 128L))"
+    unused_bits = f"if({value} < 0, 0, 40 - 8 * {_varint_size(value)})"
+    return f"unhex(hex(shiftright({' | '.join(terms)}, {unused_bits}) ^ if({value} < 0, 0L, 128L)))"
 
 
 def _delimited(tag: int, content: str) -> str:
@@ -53,11 +51,12 @@ def _delimited_size(length: str) -> str:
 
 
 def _encoded(field: Field) -> str:
-    name, tag = field.name, field_tag(field)
-    if field.is_text:
-        return f"if({name} = '', X'', {_delimited(tag, name)})"
-    sign_extended = f"concat(unhex(hex({_five_groups(tag, name)})), X'FFFFFFFF01')"
-    return f"CASE WHEN {name} > 0 THEN {_tagged_varint(tag, name)} WHEN {name} < 0 THEN {sign_extended} ELSE X'' END"
+    number = f"octet_length({field.name})" if field.is_text else field.name
+    head = _tagged_varint(field_tag(field), number)
+    tail = f"CAST({field.name} AS binary)" if field.is_text else f"if({number} < 0, X'FFFFFFFF01', X'')"
+    # A zero value's head is cut to nothing rather than skipped: an expression that is named twice gets a generated
+    # method of its own. Inlined, the nine heads make a method too large for the JVM to compile, and five times slower.
+    return f"substring({head}, 1, length({head}) * int({number} <> 0)), {tail}"
 
 
 def _encoded_size(field: Field) -> str:

@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             stars.groupBy("node").agg(F.expr(f"min_by(centre, {priority.format('centre')}) AS component"))
         )
         passes.append(merges)
-        edges = materialize(_contract(stars.where("node <> centre"), merges))
+        edges = materialize(_remaining_edges(stars.where("node <> centre"), merges))
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for merges in reversed(passes):
         followed = lookup_join(merges, labels.toDF("component", "later"), ["component"])
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(stars: DataFrame, merges: DataFrame) -> DataFrame:
+def _remaining_edges(stars: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that remain between different merged nodes."""
     moved = lookup_join(stars, merges.toDF("node", "a"), ["node"], "inner")
     moved = lookup_join(moved, merges.toDF("centre", "b"), ["centre"], "inner")

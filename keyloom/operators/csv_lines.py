@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions import csv_text
 from keyloom.operators.ordering import with_position
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_join, measured
 from keyloom.record import FIELDS
 
 
@@ -23,15 +23,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     headers = lines.groupBy("file_id").agg(
         F.expr(f"min({filled_id}) AS header_id"), F.expr(f"min_by(raw_line, {filled_id}) AS raw_line")
     )
-    return _with_fields(headers).select(
-        "file_id",
-        "header_id",
-        F.array_size("fields").alias("header_width"),
-        csv_text.is_usual_header("raw_line").alias("usual_header"),
+    width, usual = F.array_size("fields"), csv_text.is_usual_header("raw_line")
+    return measured(
+        _with_fields(headers).select("file_id", "header_id", width.alias("header_width"), usual.alias("usual_header"))
     )
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The data lines, each with the ``reason`` why it is bad, or null, and for bad integers the ``bad_field``."""
     shapes = _with_fields(lines.where("raw_line <> ''")).select(
         *lines.columns, F.array_size("fields").alias("width"), csv_text.first_bad_integer("fields").alias("bad_field")
@@ -41,7 +39,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
                       WHEN width <> header_width THEN 'width'
                       WHEN bad_field IS NOT NULL THEN 'integer' END"""
     return (
-        lookup_join(shapes, file_headers(lines), ["file_id"], "inner")
+        lookup_join(shapes, file_headers(lines) if headers is None else headers, ["file_id"], "inner")
         .where("line_id > header_id")
         .withColumn("reason", F.expr(reason))
         .selectExpr(*lines.columns, "reason", "if(reason = 'integer', bad_field, NULL) AS bad_field")
@@ -50,9 +48,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """For each file its header, its line counts, its first bad line and whether it is ``accepted``."""
-    bad_id = "if(reason IS NULL, NULL, line_id)"
+    headers, bad_id = file_headers(lines), "if(reason IS NULL, NULL, line_id)"
     counts = (
-        check_lines(lines)
+        check_lines(lines, headers)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("data_lines"),
@@ -61,7 +59,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
             F.expr(f"min_by(reason, {bad_id}) AS first_reason"),
         )
     )
-    verdicts = file_headers(lines).join(counts, "file_id", "left").fillna(0, ["data_lines", "bad_lines"])
+    verdicts = headers.join(counts, "file_id", "left").fillna(0, ["data_lines", "bad_lines"])
     return verdicts.withColumn("accepted", F.expr("bad_lines = 0"))
 
 

@@ -77,6 +77,12 @@ def scan_members(documents: DataFrame) -> DataFrame:
     )
 
 
+def skim_elements(documents: DataFrame) -> DataFrame:
+    """One ``doc_id`` per element of sound envelopes, for counting. The parser passes over all text."""
+    envelope = F.from_json("body", f"org array<struct<{FIELDS[0].json_name}: int>>")
+    return documents.select("doc_id", F.explode(envelope["org"])).select("doc_id")
+
+
 def salvage_envelopes(documents: DataFrame) -> DataFrame:
     """The records that precede the fault in each corrupt envelope.
 

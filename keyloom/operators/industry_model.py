@@ -20,7 +20,9 @@ from keyloom.workspace import materialize
 # Log-odds are kept as whole millionths, so that sums and ties don't depend on the order of addition.
 SCORE_UNIT = 1_000_000
 
+# A word must raise an industry's share significantly, and by so much that it can do so for twenty at most.
 _MIN_DEVIATIONS = 3
+_MIN_GAIN = 0.05
 _SMOOTHING = 2
 _HOLDOUT_FOLDS = 5
 
@@ -55,6 +57,7 @@ class IndustryModel(NamedTuple):
         weights = (
             lookup_join(pairs, priors, ["label"], "inner")
             .where(f"count - uses * share >= {_MIN_DEVIATIONS} * sqrt(uses * share * (1 - share))")
+            .where(f"count / uses - share >= {_MIN_GAIN} * (1 - share)")
             .select("word", "label", "prior", _score(f"log1p(count / ((uses + {_SMOOTHING}) * share))").alias("weight"))
         )
         return cls(priors.drop("share"), weights)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.operators.skew import measured
 from keyloom.workspace import materialize
 
 
@@ -21,7 +22,7 @@ def range_sorted(rows: DataFrame, *order: str) -> DataFrame:
     )
 
 
-def total_before(amount: str, order: str, within: Sequence[str] = ()) -> Column:
+def _total_before(amount: str, order: str, within: Sequence[str] = ()) -> Column:
     """The sum of ``amount`` over the earlier rows of a summary that has one row per partition or file."""
     return F.sum(amount).over(Window.partitionBy(*within).orderBy(order)) - F.col(amount)
 
@@ -37,6 +38,16 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, within: Sequ
         )
     )
     ranges = numbered.groupBy(*within, "_range").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-    shift = total_before("size", "_range", within) + 1 - F.col("first")
-    shifts = ranges.select(*within, "_range", shift.alias("_shift"))
-    return numbered.join(shifts, [*within, "_range"]).select(*rows.columns, F.expr("_row + _shift").alias(name))
+    shift = _total_before("size", "_range", within) + 1 - F.col("first")
+    shifts = measured(ranges.select(*within, "_range", shift.alias("_shift")))
+    return numbered.join(shifts, [*within, "_range"]).selectExpr(*rows.columns, f"_row + _shift AS {name}")
+
+
+def numbered_across_files(rows: DataFrame, counted: DataFrame, file: str, within: Sequence[str] = ()) -> DataFrame:
+    """Turn ``pos`` within a ``file`` into the position within all files of the same ``within``, in name order.
+
+    ``counted`` is a cheaper scan of the same rows. Nothing is sorted; one count per file passes through a window.
+    """
+    counts = counted.groupBy(*within, file).count()
+    offsets = measured(counts.select(file, _total_before("count", file, within).alias("offset")))
+    return rows.join(offsets, file).withColumn("pos", F.expr("offset + pos")).drop(file, "offset")

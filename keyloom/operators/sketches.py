@@ -38,27 +38,16 @@ def distinct_key_estimates(records: DataFrame) -> DataFrame:
 def key_overlap_estimates(key_sets: Mapping[str, DataFrame]) -> DataFrame:
     """The estimated union and intersection of each pair of one-column key tables, by theta sketches."""
     names = sorted(key_sets)
-    keys = [key_sets[name].toDF("key").withColumn("source", F.lit(number)) for number, name in enumerate(names)]
-    sketches = (
-        reduce(DataFrame.unionByName, keys)
-        .selectExpr("source", "xxhash64(key) AS key")
-        .select(
-            F.array(
-                [F.theta_sketch_agg(F.expr(f"if(source = {n}, key, NULL)"), _SKETCH_BITS) for n in range(len(names))]
-            ).alias("sketches")
-        )
+    keys = [key_sets[name].toDF("key").withColumn("source", F.lit(name)) for name in names]
+    sketches = reduce(DataFrame.unionByName, keys).selectExpr(
+        *(f"theta_sketch_agg(if(source = '{name}', xxhash64(key), NULL), {_SKETCH_BITS}) AS {name}" for name in names)
     )
-    pairs = [
-        F.struct(
-            F.lit(left_name).alias("left_table"),
-            F.lit(right_name).alias("right_table"),
-            F.expr(f"theta_sketch_estimate(theta_union(sketches[{left}], sketches[{right}], {_SKETCH_BITS})) AS either"),
-            F.expr(f"theta_sketch_estimate(theta_intersection(sketches[{left}], sketches[{right}])) AS shared"),
-        )
-        for (left, left_name), (right, right_name) in combinations(enumerate(names), 2)
-    ]
-    return sketches.select(F.inline(F.array(pairs))).selectExpr(
-        "left_table", "right_table", "either AS approx_union", "least(shared, either) AS approx_shared"
+    pairs = [f"'{left}', '{right}', {left}, {right}" for left, right in combinations(names, 2)]
+    return (
+        sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (left_table, right_table, a, b)")
+        .withColumn("approx_union", F.expr(f"theta_sketch_estimate(theta_union(a, b, {_SKETCH_BITS}))"))
+        .withColumn("approx_shared", F.expr("least(theta_sketch_estimate(theta_intersection(a, b)), approx_union)"))
+        .drop("a", "b")
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.workspace import write_aside
+
 MAX_HOT_KEYS = 1000
 
 
@@ -23,6 +25,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of a large table, ready to be joined back to it.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle that input to meet it. Written
+    aside first, the summary is broadcast if its true size allows, and shuffled only if it doesn't.
+    """
+    return summary if fits_broadcast(summary) else write_aside(summary)
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test that holds for every key with enough of ``rows`` to overload the task that gets it.
 

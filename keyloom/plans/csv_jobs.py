@@ -9,7 +9,7 @@ from keyloom.operators import csv_lines
 from keyloom.operators.envelopes import scan_envelopes
 from keyloom.operators.faults import strictly_sound
 from keyloom.operators.keyed import last_by_key
-from keyloom.operators.messages import scan_lists, scan_maps, with_message
+from keyloom.operators.messages import scan_lists, scan_maps
 from keyloom.operators.sharding import summarize_shards
 from keyloom.operators.value_lists import count_values
 from keyloom.plans.intake import take_csv
@@ -47,7 +47,7 @@ def write_all_forms(spark: SparkSession, source: str, output: str, num_shards: i
         records = materialize(take_csv(draft, source).drop("file_id"))
         run_side_by_side(
             spark,
-            lambda: write_shards(draft, with_message(records), _ORDER, num_shards),
+            lambda: write_shards(draft, records, _ORDER, num_shards),
             lambda: value_list_files.write_edition(count_values(records), draft.new_folder("value_lists")),
             lambda: json_files.write_envelopes(records, _ORDER, draft.new_folder("json")),
             lambda: binary_files.write_list(records, _ORDER, draft.new_folder("list")),
@@ -79,7 +79,7 @@ def csv_to_store(
         if layout == "list":
             binary_files.write_list(records, _ORDER, draft.new_folder("list"))
         else:
-            write_shards(draft, with_message(records), _ORDER, num_shards)
+            write_shards(draft, records, _ORDER, num_shards)
     if layout == "list":
         return binary_files.read_in_order(binary_files.read_binary_files(spark, output, "list"))
     files = ShardedDataset.open(spark, output).files()

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.wire_encoding import framed
-from keyloom.operators.envelopes import scan_members
+from keyloom.operators.envelopes import scan_members, skim_elements
 from keyloom.operators.faults import strictly_sound
 from keyloom.operators.keyed import last_sent
 from keyloom.operators.messages import scan_maps, with_message
-from keyloom.operators.ordering import with_position
+from keyloom.operators.ordering import numbered_across_files, with_position
 from keyloom.operators.profiling import hash_sample
 from keyloom.operators.value_lists import count_values
-from keyloom.record import NAMES
 from keyloom.sources import binary_files, csv_files, json_files, value_list_files
-from keyloom.sources.part_files import numbered_across_files
 from keyloom.sources.snapshots import publish
 from keyloom.sources.tables import read_feed, read_keyed_table
 from keyloom.workspace import materialize
@@ -23,8 +21,8 @@ def export_envelopes(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Export the feed in order as JSON envelopes, leaving out zero values."""
     with publish(spark, output) as draft:
         json_files.write_envelopes(read_feed(spark, feed).drop("sent_at"), ["seq"], draft.new_folder("json"))
-    elements = scan_members(json_files.read_documents(spark, output))
-    return numbered_across_files(elements, elements, "doc_id")
+    documents = json_files.read_documents(spark, output)
+    return numbered_across_files(scan_members(documents), skim_elements(documents), "doc_id")
 
 
 def export_list(spark: SparkSession, feed: str, output: str) -> DataFrame:

@@ -8,13 +8,13 @@ from keyloom.operators.faults import corrupt, sound
 from keyloom.sources.csv_files import read_lines
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.snapshots import Draft
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, write_aside
 
 
 def take_csv(draft: Draft, source: str, wide: bool = False) -> DataFrame:
     """The records of the CSV files without a bad line. The others are listed in ``refused_files``."""
     lines = read_lines(draft.spark, source)
-    verdicts = materialize(csv_lines.file_verdicts(lines))
+    verdicts = write_aside(csv_lines.file_verdicts(lines))
     draft.quarantine("refused_files", csv_lines.refused_files(verdicts))
     return csv_lines.typed_records(csv_lines.accepted_lines(lines, verdicts), wide)
 

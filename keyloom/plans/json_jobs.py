@@ -59,9 +59,9 @@ def load_store(draft: Draft, source: str, lists: DataFrame) -> DataFrame:
 
 def validate_against_store(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Check envelopes against the lookup tables of an earlier load, giving one row of counts per list."""
-    per_list = ", ".join(f"'{name}', records, {field}_found, {field}_not_found" for name, field in CHECKED_FIELDS.items())
+    rows = ", ".join(f"'{name}', records, {field}_found, {field}_not_found" for name, field in CHECKED_FIELDS.items())
     totals = _check_only(spark, source, read_lookup_tables(spark, store))
-    return totals.selectExpr(f"stack({len(CHECKED_FIELDS)}, {per_list}) AS (list_name, records, found, not_found)")
+    return totals.selectExpr(f"stack({len(CHECKED_FIELDS)}, {rows}) AS (list_name, records, found, not_found)")
 
 
 def _check_only(spark: SparkSession, source: str, lists: DataFrame) -> DataFrame:
@@ -92,7 +92,9 @@ def rechunk_envelopes(spark: SparkSession, source: str, output: str, chunk_size:
         numbered = with_position(take_json(draft, source), _ORDER, "place")
         chunked = numbered.withColumn("chunk_no", F.expr(f"(place - 1) DIV {chunk_size} + 1"))
         write_chunks(chunked, "place", draft.new_folder("json"))
-    origins = chunked.groupBy("chunk_no").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    origins = chunked.groupBy("chunk_no").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
+    )
     written = strictly_sound(scan_envelopes(read_documents(spark, output)))
     contents = written.groupBy(chunk_number("doc_id").alias("chunk_no")).agg(
         F.count("*").alias("records"),

@@ -10,9 +10,10 @@ from keyloom.functions import wire_encoding as wire
 from keyloom.functions.wire_decoding import WireFault, frames
 from keyloom.operators.faults import corrupt, strictly_sound
 from keyloom.operators.messages import scan_lists, scan_maps, with_message
-from keyloom.operators.ordering import range_sorted
+from keyloom.operators.ordering import numbered_across_files, range_sorted
+from keyloom.record import NAMES
 from keyloom.sources.filesystem import File, Listing, list_files, open_file
-from keyloom.sources.part_files import FileFormat, numbered_across_files, write_empty_part, write_parts
+from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import is_table
 from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, read_files, read_pieces
@@ -70,8 +71,8 @@ def _whole_frames(stream: pa.NativeFile, start: int, size: int, remaining: int)
 
 def write_list(records: DataFrame, order: Sequence[str], folder: str) -> None:
     """Write all records, repeats included, as a binary list in ``order``."""
-    encoded = with_message(records).select(*order, "payload")
-    write_parts(range_sorted(encoded, *order), wire.framed("payload"), folder, BINARY)
+    encoded = with_message(range_sorted(records.select(*order, *NAMES), *order))
+    write_parts(encoded, wire.framed("payload"), folder, BINARY)
     write_empty_part(folder, BINARY)
 
 

@@ -31,7 +31,7 @@ def read_documents(spark: SparkSession, location: str, whole: bool = False) -> D
 
 
 def load_documents(spark: SparkSession, listing: Listing, whole: bool = False) -> DataFrame:
-    """The listed files as documents. Unless ``whole``, a large one comes as several envelopes, to be parsed in parallel."""
+    """The listed files as documents. Unless ``whole``, a large one comes as several smaller envelopes."""
     files = read_files(spark, listing, None if whole else _read_large)
     return files.selectExpr("file_id AS doc_id", "string(payload) AS body", "records_before")
 

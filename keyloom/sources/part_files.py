@@ -5,7 +5,7 @@ streams its sorted rows into files named after its partition. A retried task wri
 the same names, and a file appears only when complete, so losing an executor leaves no trace in the output.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.buffers import bytes_and_offsets
-from keyloom.operators.ordering import total_before
 from keyloom.sources.filesystem import create_file, is_folder, write_file
 
 PART_BYTES = 32 << 20
@@ -88,13 +87,3 @@ def _slices(batches: Iterable[pa.RecordBatch], part_bytes: int | None) -> Iterat
                 yield (stem, number), data[start:stop]
             written += offsets[end] - starts[0]
             first = end
-
-
-def numbered_across_files(rows: DataFrame, counted: DataFrame, file: str, within: Sequence[str] = ()) -> DataFrame:
-    """Turn ``pos`` within a ``file`` into the position within all files of the same ``within``, in name order.
-
-    ``counted`` is a cheaper scan of the same rows. Only one count per file passes through the window.
-    """
-    counts = counted.groupBy(*within, file).count()
-    offsets = counts.select(file, total_before("count", file, within).alias("offset"))
-    return rows.join(offsets, file).withColumn("pos", F.expr("offset + pos")).drop(file, "offset")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
 from keyloom.functions.wire_encoding import framed
+from keyloom.operators.messages import with_message
 from keyloom.operators.ordering import range_sorted
-from keyloom.record import DEFAULT_SHARDS
+from keyloom.record import DEFAULT_SHARDS, NAMES
 from keyloom.sources.binary_files import BINARY, load_binary_files
 from keyloom.sources.filesystem import child_names, is_folder, list_files, qualified
 from keyloom.sources.part_files import write_empty_part, write_parts
@@ -62,16 +63,18 @@ def distinct_shards(rows: DataFrame) -> set[int]:
     return {row.shard for row in rows.select("shard").distinct().collect()}
 
 
-def write_shards(draft: Draft, encoded: DataFrame, order: Sequence[str], num_shards: int) -> ShardedDataset:
-    """Write rows of ``org`` and ``payload`` as all ``num_shards`` shards, each in ``order``.
+def write_shards(draft: Draft, records: DataFrame, order: Sequence[str], num_shards: int) -> ShardedDataset:
+    """Write records, typed or as ``org`` and ``payload``, as all ``num_shards`` shards, each in ``order``.
 
     Rows are range-partitioned by shard and order, so a large shard is written by many tasks as many parts.
     """
     folder = draft.new_folder("shards")
     draft.properties["num_shards"] = num_shards
-    routed = encoded.select(shard_of("org", num_shards).alias("shard"), *order, "payload")
+    is_encoded = "payload" in records.columns
+    carried = dict.fromkeys([*order, *(["payload"] if is_encoded else NAMES)])
+    ordered = range_sorted(records.select(shard_of("org", num_shards).alias("shard"), *carried), "shard", *order)
     stem = F.expr("concat('{}', shard, '{}/part')".format(*_SHARD_NAME.split("%d")))
-    write_parts(range_sorted(routed, "shard", *order), framed("payload"), folder, BINARY, stem)
+    write_parts(ordered if is_encoded else with_message(ordered), framed("payload"), folder, BINARY, stem)
     for shard in range(num_shards):
         write_empty_part(f"{folder}/{_SHARD_NAME % shard}", BINARY)
     return ShardedDataset(draft.spark, folder, num_shards)

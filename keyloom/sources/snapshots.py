@@ -97,7 +97,7 @@ class Draft(Snapshot):
 
     def quarantine(self, name: str, rejected: DataFrame) -> int:
         """Set aside input that the run could not take, and report and return how many rows that is."""
-        count = self.write_table(name, rejected).count()
+        count = self.write_table(name, rejected.hint("rebalance")).count()
         self.report(**{name: count})
         if count:
             log.warning("%d rows set aside in %s", count, self.path(name))

@@ -91,9 +91,9 @@ def _open_shards(request: _Request) -> Store:
     dataset = ShardedDataset.open(request.spark, request.location)
     wanted = request.shards(dataset.num_shards)
     files = dataset.files(wanted)
-    at_home = with_misrouted(sound(scan_lists(files, request.columns("org"))), dataset.num_shards).where("NOT misrouted")
+    records = with_misrouted(sound(scan_lists(files, request.columns("org"))), dataset.num_shards)
     return Store(
-        request.last_answers(at_home, "org", ["file_id", "pos"]),
+        request.last_answers(records.where("NOT misrouted"), "org", ["file_id", "pos"]),
         corrupt(scan_lists(files, []), "file_id", "shard"),
         dataset.num_shards,
         sorted(wanted - dataset.present_shards()),

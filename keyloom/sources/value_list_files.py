@@ -32,10 +32,10 @@ def write_edition(lists: DataFrame, folder: str) -> None:
     member = F.expr("to_json(map(entry, n))")
     comma = F.when(F.row_number().over(Window.partitionBy("list_name").orderBy("entry")) > 1, ",").otherwise("")
     members = lists.select(*ENTRY_KEY, F.concat(comma, F.substring(member, 2, F.length(member) - 2)).alias("text"))
-    openings = [
-        f"""('{name}', NULL, '{"}," if place else ""}"{name}":{{')""" for place, name in enumerate(sorted(CHECKED_FIELDS))
-    ]
-    pieces = members.union(lists.sparkSession.sql(f"VALUES {', '.join(openings)}"))
+    first, *others = sorted(CHECKED_FIELDS)
+    openings = {first: f'"{first}":{{'} | {name: f'}},"{name}":{{' for name in others}
+    rows = ", ".join(f"('{name}', NULL, '{text}')" for name, text in openings.items())
+    pieces = members.union(lists.sparkSession.sql(f"VALUES {rows}"))
     ordered = pieces.repartition(1).sortWithinPartitions(*ENTRY_KEY)
     document = FileFormat(".json", head=b"{", tail=b"}}")
     write_parts(ordered, F.col("text"), folder, document, F.lit("value_lists"), part_bytes=None)

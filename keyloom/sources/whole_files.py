@@ -57,8 +57,9 @@ def read_files(spark: SparkSession, listing: Listing, read_large: Callable[[Data
 
 
 def _as_rows(spark: SparkSession, files: Sequence[File]) -> DataFrame:
-    uris, sizes = pa.array([file.uri for file in files], pa.string()), pa.array([file.size for file in files], pa.int64())
-    return spark.createDataFrame(pa.table({"file_id": uris, "size": sizes}))
+    schema = pa.schema({"uri": pa.string(), "size": pa.int64()})
+    table = pa.Table.from_pylist([file._asdict() for file in files], schema)
+    return spark.createDataFrame(table).withColumnRenamed("uri", "file_id")
 
 
 def cut_each(files: DataFrame, cut: Callable[[File, int], Iterator[Piece]]) -> DataFrame:

@@ -24,7 +24,7 @@ from keyloom.sources.snapshots import Draft, publish
 from keyloom.sources.value_list_files import read_current_lists, write_lookup_tables
 from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, raw_arrivals
 from keyloom.streaming.runner import DEFAULT_RUN, add_part, add_to_quarantine, add_to_report, run_batches
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, write_aside
 
 _FLAGS = [f"{field}_found" for field in CHECKED_FIELDS.values()]
 
@@ -97,7 +97,7 @@ def stream_csv_to_store(
         draft.declare_table("store", f"line_id bigint, file_id bigint, {record_schema()}")
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        verdicts = materialize(csv_lines.file_verdicts(lines))
+        verdicts = write_aside(csv_lines.file_verdicts(lines))
         add_to_quarantine(draft, "refused_files", csv_lines.refused_files(verdicts))
         _upsert(draft, csv_lines.typed_records(csv_lines.accepted_lines(lines, verdicts)), ["line_id"])
 

@@ -36,6 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_aside(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table. Unlike a checkpoint, it tells Spark their true size."""
+    location = scratch_location(rows.sparkSession)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent actions together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -32,7 +32,7 @@ KEYS = [
     *("é日本", "É日本", "🏭", "～", "line\nfeed", "return\r", "nul\0", BOM + "k", "k" * 300),
     *(f"key{number}" for number in range(25)),
 ]
-TEXTS = ["", " ", "NULL", 'q "z" r, s', "back\\", '\\"', "a\r\nb", "\n", "},{", "<&>", NEXT_LINE, LINE_SEPARATOR, "\0\1"]
+TEXTS = ["", " ", "NULL", 'q "z" r, s', "back\\", '\\"', "a\r\nb", "\n", "},{", "<&>\0\1", NEXT_LINE, LINE_SEPARATOR]
 NAMES = ["", "Acme", " ACME ", "Acne", "Acmes", "cm", "x", "Straße", "ΟΔΟΣ", "οδος", "🌿🌿 Ltd", "🌿 Ltd", "Other Name"]
 SITES = ["", "http://", "https://www.a.example/x", "HTTP://A.EXAMPLE", "www.www.a.example", "www.", "/a.example"]
 COUNTRIES = ["", "Benin", "benin", " Benin", "Bénin", "Bnn", "Chad", "Chat", "NULL", 'a"b\\', "🌍", "Far Away"]
@@ -67,11 +67,12 @@ ODD_DOCUMENTS = [
     '{"org":[{"org":"x"}],"org":[{"org":"a","org":"A","index":-0,"NAME":1,"name":null}]}',
     '{"org":[{"founded":"many","founded":3,"name":4,"name":"n","extra":{"org":[1,{"a":"}"}]}}]}',
     '{"o\\u0072g":[{"name":"\\u0022 \\" \\\\\\" \\/ \\ud83c\\udf3f \\\\u0041"}]}',
-    *("", " ", "null", "[]", "5", '"org"', "<html>", BOM + "{}", "{} x", "{}{}", "{}}", '{},"end":null}}', "{'org':[]}"),
+    *("", " ", "null", "[]", "5", '"org"', "<html>", BOM + "{}", "{'org':[]}"),
+    *("{} x", "{}{}", "{}}", '{},"end":null}}', '{"org":[{"x":NaN}]}'),
     *('{"org":5}', '{"org":{}}', '{"org":""}', '{"org":[[]]}', '{"org":[{},null]}', '{"org":[{"org":"a"},]}'),
-    *('{"org":[{"org":"a"},5,{}]}', '{"org":[{"org":"a"}{"org":"b"}]}', '{"org":[{"org":"a"}],}', '{"org":[{"x":NaN}]}'),
-    *(f'{{"org":[{{"org":"a"}},{{"name":{value}}}]}}' for value in ("5", "true", "{}", '["x"]', '"\t"', '"\\x"')),
-    *(f'{{"org":[{{}},{{"noEmp":{value}}}]}}' for value in ('"5"', '""', "5.0", "1e3", "05", "+5", "true", "2147483648")),
+    *('{"org":[{"org":"a"},5,{}]}', '{"org":[{"org":"a"}{"org":"b"}]}', '{"org":[{"org":"a"}],}'),
+    *(f'{{"org":[{{"org":"a"}},{{"name":{bad}}}]}}' for bad in ("5", "true", "{}", '["x"]', '"\t"', '"\\x"')),
+    *(f'{{"org":[{{}},{{"noEmp":{bad}}}]}}' for bad in ('"5"', '""', "5.0", "1e3", "05", "+5", "true", "2147483648")),
     ' {\n"org"\t: [ {"name":"🌿},{"} , {"org":"b","x":{"y":[{}]}}',
     '{"x":1,"org":[{"org":"a"},{"org":"b',
 ]
@@ -176,8 +177,8 @@ def build(seed=0):
         "key_probes": [(number, number % 7 // 2, _moment(rng), rng.choice(probe_keys)) for number in range(300)],
         "val_lists": numbered(EDITIONS),
         "domain_values": [
-            *(("Ctry", value, count) for value, count in (("Benin", 3), ("BENIN ", 3), ("Chad", 0), ("Chap", 9), ("", 1))),
-            *(("Ind", value, count) for value, count in (("Plastics", 4), ("Glass", 0), ("  ", 1))),
+            *(("Ctry", value, n) for value, n in (("Benin", 3), ("BENIN ", 3), ("Chad", 0), ("Chap", 9), ("", 1))),
+            *(("Ind", value, n) for value, n in (("Plastics", 4), ("Glass", 0), ("  ", 1))),
             ("Other", "Chat", 7),
         ],
     }
