@@ -22,9 +22,8 @@ def website_host(website: Column | str) -> Column:
 
 
 def distinct_words(text: Column | str) -> Column:
-    """The different runs of letters and digits in a text, whatever their case."""
-    caseless = F.lower(F.upper(text))
-    return F.array_distinct(F.regexp_extract_all(caseless, F.lit(r"[\p{L}\p{M}\p{N}]++"), 0))
+    """The different runs of letters and digits in a text, in upper case, where ß and SS or ς and σ are alike."""
+    return F.array_distinct(F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0))
 
 
 def lower_hex(data: Column | str) -> Column:

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.skew import lookup_join
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, write_aside
 
 _BATCHES_PER_REWIRING = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of the edges (``a``, ``b``). The label is one of its nodes."""
-    edges = materialize(edges.select("a", "b").distinct())
+    # What goes from pass to pass is written as a table. A checkpoint would hand on Spark's size estimate, which
+    # every join squares, and the shrinking tables would never be found small enough to broadcast.
+    edges = write_aside(edges.select("a", "b").distinct())
     passes = []
     while not edges.isEmpty():
         priority = f"xxhash64({len(passes)}, {{}})"
@@ -32,11 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             stars.groupBy("node").agg(F.expr(f"min_by(centre, {priority.format('centre')}) AS component"))
         )
         passes.append(merges)
-        edges = materialize(_remaining_edges(stars.where("node <> centre"), merges))
+        edges = write_aside(_remaining_edges(stars.where("node <> centre"), merges))
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for merges in reversed(passes):
         followed = lookup_join(merges, labels.toDF("component", "later"), ["component"])
-        labels = materialize(followed.selectExpr("node", "coalesce(later, component) AS component"))
+        labels = write_aside(followed.selectExpr("node", "coalesce(later, component) AS component"))
     return labels
 
 

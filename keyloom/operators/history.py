@@ -30,30 +30,34 @@ def _sliced(rows: DataFrame, order: Column) -> DataFrame:
 
 def key_versions(feed: DataFrame) -> DataFrame:
     """Each run of equal records of a key, with ``version_no`` and the range ``from_seq`` to ``to_seq`` it held for."""
-    sends = _sliced(feed.select("seq", *NAMES), F.col("seq")).distinct()
+    sliced = _sliced(feed.select("seq", *NAMES), F.col("seq"))
+    ordinary = _runs(sliced.where("slice = 0"))
+    # No slice can part the copies of one send, so those of hot keys are dropped before they meet.
+    hot = _runs(sliced.where("slice > 0").distinct())
+    stitched = (
+        hot.join(_slice_links(hot), _SLICE)
+        .where("number > 1 OR NOT continues")
+        .withColumns({"number": F.expr("number + shift"), "next_seq": F.coalesce("next_seq", "seq_after_slice")})
+    )
+    versions = ordinary.unionByName(stitched.select(*ordinary.columns))
+    return versions.selectExpr("record.*", "number AS version_no", "seq AS from_seq", "next_seq AS to_seq")
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    """The first row of each run of equal records within a slice, with its ``number`` and the ``next_seq``."""
     in_slice = Window.partitionBy(*_SLICE).orderBy("seq")
-    starts = (
-        sends.select(*_SLICE, "seq", F.struct(*NAMES).alias("record"))
+    return (
+        rows.select(*_SLICE, "seq", F.struct(*NAMES).alias("record"))
         .withColumn("unchanged", F.lag("record").over(in_slice).eqNullSafe(F.col("record")))
         .where("NOT unchanged")
         .withColumns({"number": F.row_number().over(in_slice), "next_seq": F.lead("seq").over(in_slice)})
     )
-    return (
-        starts.join(_slice_links(starts.where("slice > 0")), _SLICE, "left")
-        .where("number > 1 OR continues IS NOT TRUE")
-        .selectExpr(
-            "record.*",
-            "number + coalesce(shift, 0L) AS version_no",
-            "seq AS from_seq",
-            "coalesce(next_seq, seq_after_slice) AS to_seq",
-        )
-    )
 
 
-def _slice_links(starts: DataFrame) -> DataFrame:
+def _slice_links(runs: DataFrame) -> DataFrame:
     """For each slice: whether its first run ``continues`` the one before, how far that and the earlier slices
     ``shift`` its numbers, and where the first version after it starts."""
-    slices = starts.groupBy(*_SLICE).agg(
+    slices = runs.groupBy(*_SLICE).agg(
         F.expr("min_by(struct(record, seq, next_seq), seq) AS head"),
         F.expr("max_by(record, seq) AS tail"),
         F.expr("count(*) AS runs"),

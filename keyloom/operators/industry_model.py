@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
 from keyloom.functions.text import distinct_words
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_join, measured
 from keyloom.operators.value_lists import validate
-from keyloom.workspace import materialize
+from keyloom.workspace import write_aside
 
 # Log-odds are kept as whole millionths, so that sums and ties don't depend on the order of addition.
 SCORE_UNIT = 1_000_000
@@ -48,19 +48,18 @@ class IndustryModel(NamedTuple):
         """Learn from the ``description`` and ``industry`` of all ``records``."""
         # The empty word stands for the record itself, so one aggregation also counts the industries.
         words = F.explode(F.array_append(distinct_words("description"), "")).alias("word")
-        counts = materialize(records.select(F.col("industry").alias("label"), words).groupBy("label", "word").count())
+        counts = write_aside(records.select(F.col("industry").alias("label"), words).groupBy("label", "word").count())
         industries = counts.where("word = ''")
         (total,) = industries.selectExpr("coalesce(sum(count), 1)").first()
         priors = industries.selectExpr("label", f"count / {total} AS share").withColumn("prior", _score("ln(share)"))
-        pairs = counts.where("word <> ''")
-        pairs = pairs.join(pairs.groupBy("word").agg(F.sum("count").alias("uses")), "word")
+        pairs = counts.where("word <> ''").withColumn("uses", F.expr("sum(count) OVER (PARTITION BY word)"))
         weights = (
             lookup_join(pairs, priors, ["label"], "inner")
             .where(f"count - uses * share >= {_MIN_DEVIATIONS} * sqrt(uses * share * (1 - share))")
             .where(f"count / uses - share >= {_MIN_GAIN} * (1 - share)")
             .select("word", "label", "prior", _score(f"log1p(count / ((uses + {_SMOOTHING}) * share))").alias("weight"))
         )
-        return cls(priors.drop("share"), weights)
+        return cls(priors.drop("share"), measured(weights))
 
     def scores(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``score`` of each ``label`` that a record's words speak for. ``keep`` must identify the record."""

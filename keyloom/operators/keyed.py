@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.record import NAMES
-
-_PAYLOAD = tuple(name for name in NAMES if name != "org")
+from keyloom.record import NAMES, NON_KEY_NAMES
 
 
 def last_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
@@ -30,7 +28,7 @@ def last_sent(feed: DataFrame) -> DataFrame:
 
 def _old_and_new(store: DataFrame, feed: DataFrame) -> DataFrame:
     """Per key the stored fields (``old``), the feed's last fields (``new``) and their ``seq``, in one shuffle."""
-    fields = f"struct({', '.join(_PAYLOAD)})"
+    fields = f"struct({', '.join(NON_KEY_NAMES)})"
     both = store.selectExpr("org", f"{fields} AS old").unionByName(
         feed.selectExpr("org", f"{fields} AS new", "seq"), allowMissingColumns=True
     )
@@ -49,11 +47,11 @@ def upsert(store: DataFrame, feed: DataFrame) -> DataFrame:
 
 def changed_fields(store: DataFrame, feed: DataFrame) -> DataFrame:
     """One row for each stored field that :func:`upsert` would change, with both values as text."""
-    comparisons = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in _PAYLOAD)
+    comparisons = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in NON_KEY_NAMES)
     return (
         _old_and_new(store, feed)
         .where("old <> new")
-        .selectExpr("org", f"stack({len(_PAYLOAD)}, {comparisons}) AS (field_name, old_value, new_value)", "seq")
+        .selectExpr("org", f"stack({len(NON_KEY_NAMES)}, {comparisons}) AS (field_name, old_value, new_value)", "seq")
         .where("old_value <> new_value")
     )
 

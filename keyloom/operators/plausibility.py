@@ -5,102 +5,110 @@ each industry, and as the words that go with each industry. Quantiles are not sw
 they are meant to find, so the training records need no cleaning.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.industry_model import SCORE_UNIT, IndustryModel
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_join, measured
+
+
+class _Measure(NamedTuple):
+    """A number that describes a record, null if there is nothing to measure, and the least spread assumed for it."""
 
-# Each measure with the least spread assumed for it. Null means that the record has nothing to measure.
-# A negative head count has no logarithm and is placed far below every real one.
+    sql: str
+    least_spread: float
+
+
+_TEXT = "concat(org_name, description)"
 _MEASURES = {
-    "year": ("double(founded)", 5),
-    "size": ("if(no_emp < 0, -20, log1p(no_emp))", 0.5),
-    "name_length": ("ln(nullif(length(org_name), 0))", 0.25),
-    "website_length": ("ln(nullif(length(website), 0))", 0.25),
-    "description_length": ("ln(nullif(length(description), 0))", 0.25),
-    "symbols": (
-        r"try_divide(regexp_count(org_name || description, r'[^\p{L}\p{M}\s]'), length(org_name || description))",
-        0.1,
-    ),
+    "year": _Measure("double(founded)", 5),
+    # A negative head count has no logarithm and is placed far below every real one.
+    "size": _Measure("if(no_emp < 0, -20, log1p(no_emp))", 0.5),
+    "name_length": _Measure("ln(nullif(length(org_name), 0))", 0.25),
+    "website_length": _Measure("ln(nullif(length(website), 0))", 0.25),
+    "description_length": _Measure("ln(nullif(length(description), 0))", 0.25),
+    "symbols": _Measure(rf"try_divide(regexp_count({_TEXT}, r'[^\p{{L}}\p{{M}}\s]'), length({_TEXT}))", 0.1),
 }
 _BY_INDUSTRY = ("year", "size")
-_MIN_INDUSTRY_RECORDS = 30
+_MIN_PEERS = 30
+_DESCRIBED = ["digest", "industry"]
 
 # The central 80% of a normal distribution span this many standard deviations.
 _DECILE_RANGE = 2.563
 
+# All measures together may stray this much further than one alone.
+_COMBINED_ALLOWANCE = 1.25
+
 # The log-odds by which a description must favour another industry for the stated one to be implausible.
 _MISMATCH_LOG_ODDS = 6
 
 
 def implausible_records(candidates: DataFrame, ordinary: DataFrame, max_deviations: float = 4) -> DataFrame:
-    """The ``candidates`` (``org``, ``seq``, fields) that are unlike the ``ordinary`` records, with their ``reasons``.
+    """The ``candidates`` that are unlike the ``ordinary`` records, with their ``reasons``.
 
     A reason is a measure beyond ``max_deviations`` robust standard deviations, overall or only for the
     record's industry; a ``combination`` of measures that are each within bounds; or a description that
-    points to another industry. ``score`` is the worst finding as a multiple of its limit.
+    points to a ``likelier_industry``. ``score`` is the worst finding as a multiple of its limit.
     """
-    measured = _measured(ordinary)
-    overall = measured.agg(*map(_deciles, _MEASURES)).first()
-    industries = measured.groupBy("industry").agg(F.count("*").alias("peers"), *map(_deciles, _BY_INDUSTRY))
-    rows = lookup_join(_measured(candidates), industries.where(f"peers >= {_MIN_INDUSTRY_RECORDS}"), ["industry"])
-
-    findings = {
-        name: _deviation(name, f"array({', '.join(f'{value}D' for value in deciles)})" if deciles else None)
-        for name, deciles in zip(_MEASURES, overall)
-    }
-    findings |= {f"{name}_for_industry": _deviation(name, f"{name}_deciles") for name in _BY_INDUSTRY}
-    rows = rows.selectExpr(*candidates.columns, *(f"{sql} / {max_deviations} AS {name}" for name, sql in findings.items()))
-
-    nothing_alone = f"greatest({', '.join(findings)}) <= 1"
-    # Several measures at once may stray a quarter further than one alone.
-    together = f"sqrt({' + '.join(f'{name} * {name}' for name in _MEASURES)}) / 1.25"
-    scores = {name: name for name in _MEASURES}
-    scores |= {f"{name}_for_industry": f"if({name} <= 1, {name}_for_industry, 0)" for name in _BY_INDUSTRY}
-    scores["combination"] = f"if({nothing_alone}, {together}, 0)"
-    scores["description_for_industry"] = "coalesce(mismatch, 0)"
-    reasons = ", ".join(f"if({score} > 1, '{name}', NULL)" for name, score in scores.items())
-    return (
-        rows.withColumn("identity", F.struct("org", "seq"))
-        .join(_mismatches(candidates, IndustryModel.train(ordinary)), "identity", "left")
-        .selectExpr(
-            *candidates.columns,
-            f"concat_ws(',', {reasons}) AS reasons",
-            f"greatest({', '.join(scores.values())}) AS score",
-            "likelier_industry",
-        )
-        .where("score > 1")
+    # A digest stands in for the description, which would otherwise be copied once for each of its words.
+    digested = candidates.withColumn("digest", F.unhex(F.md5("description")))
+    mismatches = _mismatches(digested, IndustryModel.train(ordinary))
+    rows = lookup_join(_with_strays(digested, ordinary, max_deviations), mismatches, _DESCRIBED)
+
+    findings = {name: f"{name}_stray" for name in _MEASURES}
+    findings |= {f"{name}_for_industry": f"if({name}_stray <= 1, {name}_peer_stray, 0)" for name in _BY_INDUSTRY}
+    together = f"sqrt({' + '.join(f'pow({name}_stray, 2)' for name in _MEASURES)}) / {_COMBINED_ALLOWANCE}"
+    findings["combination"] = f"if(greatest({', '.join(findings.values())}) <= 1, {together}, 0)"
+    findings["description_for_industry"] = "coalesce(mismatch, 0)"
+    reasons = ", ".join(f"if({finding} > 1, '{name}', NULL)" for name, finding in findings.items())
+    scored = rows.selectExpr(
+        *candidates.columns,
+        f"concat_ws(',', {reasons}) AS reasons",
+        # As the output of a generator the score is computed once, instead of again inside the filter.
+        f"explode(array(greatest({', '.join(findings.values())}))) AS score",
+        "likelier_industry",
     )
+    return scored.where("score > 1")
 
 
-def _measured(records: DataFrame) -> DataFrame:
-    return records.selectExpr("*", *(f"{sql} AS {name}" for name, (sql, _) in _MEASURES.items()))
+def _with_strays(candidates: DataFrame, ordinary: DataFrame, max_deviations: float) -> DataFrame:
+    """Add how far each measure strays from all records and from its industry's, with 1 as the limit."""
 
+    def stray(name: str, deciles: str) -> str:
+        spread = f"greatest(({deciles}[2] - {deciles}[0]) / {_DECILE_RANGE}, {_MEASURES[name].least_spread})"
+        return f"coalesce(abs({name} - {deciles}[1]) / {spread} / {max_deviations}, 0)"
 
-def _deciles(measure: str) -> Column:
-    return F.expr(f"percentile_approx({measure}, array(0.1, 0.5, 0.9), 1000) AS {measure}_deciles")
+    training = _with_measures(ordinary)
+    overall = training.agg(*(_deciles(name).alias(f"{name}_overall") for name in _MEASURES)).first().asDict()
+    industries = training.groupBy("industry").agg(
+        F.count("*").alias("peers"), *(_deciles(name).alias(f"{name}_of_peers") for name in _BY_INDUSTRY)
+    )
+    rows = lookup_join(candidates, measured(industries.where(f"peers >= {_MIN_PEERS}")), ["industry"])
+    rows = rows.withColumns({name: F.lit(deciles).cast("array<double>") for name, deciles in overall.items()})
+    return _with_measures(rows).selectExpr(
+        *candidates.columns,
+        *(f"{stray(name, f'{name}_overall')} AS {name}_stray" for name in _MEASURES),
+        *(f"{stray(name, f'{name}_of_peers')} AS {name}_peer_stray" for name in _BY_INDUSTRY),
+    )
 
 
-def _deviation(measure: str, deciles: str | None) -> str:
-    """SQL for how many robust standard deviations a measure lies from the median; 0 where either is unknown."""
-    if deciles is None:
-        return "0D"
-    spread = f"greatest(({deciles}[2] - {deciles}[0]) / {_DECILE_RANGE}, {_MEASURES[measure][1]})"
-    return f"coalesce(abs({measure} - {deciles}[1]) / {spread}, 0)"
+def _with_measures(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", *(f"{measure.sql} AS {name}" for name, measure in _MEASURES.items()))
+
+
+def _deciles(measure: str) -> Column:
+    return F.percentile_approx(measure, [0.1, 0.5, 0.9], accuracy=10_000)
 
 
 def _mismatches(candidates: DataFrame, model: IndustryModel) -> DataFrame:
-    """The candidates whose words speak strongly for a ``likelier_industry`` and not at all for their own."""
-    identified = candidates.where("industry <> ''").withColumn("identity", F.struct("org", "seq"))
-    return (
-        model.scores(identified, ["identity", "industry"])
-        .groupBy("identity")
-        .agg(
-            F.expr("bool_or(label = industry) AS supported"),
-            F.expr("max(struct(score, label)) AS best"),
-        )
-        .where("NOT supported")
-        .selectExpr("identity", "best.label AS likelier_industry", f"best.score / {SCORE_UNIT * _MISMATCH_LOG_ODDS} AS mismatch")
-        .where("mismatch > 1")
+    """The pairs of description and industry whose words speak strongly for another industry and not for their own."""
+    verdicts = (
+        model.scores(candidates.select(*_DESCRIBED, "description").distinct(), _DESCRIBED)
+        .groupBy(*_DESCRIBED)
+        .agg(F.expr("bool_or(label = industry) AS supported"), F.expr("max(struct(score, label)) AS best"))
+        .withColumn("mismatch", F.col("best.score") / (SCORE_UNIT * _MISMATCH_LOG_ODDS))
     )
+    mismatched = verdicts.where("NOT supported AND mismatch > 1")
+    return measured(mismatched.selectExpr(*_DESCRIBED, "best.label AS likelier_industry", "mismatch"))

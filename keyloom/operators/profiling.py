@@ -1,11 +1,11 @@
 """Exact descriptions of a table of records."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions import wire_encoding as wire
 from keyloom.functions.hashing import hash_order
-from keyloom.record import FIELDS, NAMES
+from keyloom.record import FIELDS, NAMES, NON_KEY_NAMES
 
 
 def profile_columns(records: DataFrame) -> DataFrame:
@@ -57,21 +57,14 @@ def encoded_sizes(feed: DataFrame) -> DataFrame:
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """The keys with several rows, with their rows, distinct sends, distinct records and range of ``seq``.
 
-    Rows are reduced to sends, sends to versions and versions to keys, so no step gathers a hot key's rows.
+    Spark shuffles distinct counts by key and value first, so no step gathers a hot key's rows.
     """
-    sends = feed.groupBy("seq", *NAMES).count()
-    versions = sends.groupBy(*NAMES).agg(
-        F.expr("sum(count) AS n_rows"),
-        F.expr("count(*) AS sends"),
-        F.expr("min(seq) AS first_seq"),
-        F.expr("max(seq) AS last_seq"),
-    )
-    keys = versions.groupBy("org").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("sum(sends) AS sends"),
-        F.expr("count(*) AS versions"),
-        F.expr("min(first_seq) AS first_seq"),
-        F.expr("max(last_seq) AS last_seq"),
+    keys = feed.groupBy("org").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("seq").alias("sends"),
+        F.count_distinct(*NON_KEY_NAMES).alias("versions"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     )
     return keys.where("n_rows > 1")
 
@@ -103,6 +96,6 @@ def hash_sample(store: DataFrame, size: int) -> DataFrame:
     return _ranked(hashed, [F.asc("hash"), F.asc("org")], size).select("rank_no", *NAMES)
 
 
-def _ranked(rows: DataFrame, order: list, limit: int) -> DataFrame:
+def _ranked(rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``rank_no``. Only they reach the window."""
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")

@@ -39,6 +39,7 @@ FIELDS = (
     Field(9, "no_emp", "int", "Number of employees", "noEmp", "no_emp"),
 )
 NAMES = tuple(field.name for field in FIELDS)
+NON_KEY_NAMES = tuple(name for name in NAMES if name != "org")
 
 # The value lists, each with the field that is checked against it.
 CHECKED_FIELDS = {"Ctry": "country", "Ind": "industry"}
@@ -51,6 +52,6 @@ def record_schema(names: Sequence[str] = NAMES) -> str:
     return ", ".join(f"{field.name} {field.type}" for field in FIELDS if field.name in names)
 
 
-def with_zero_values(rows: DataFrame) -> DataFrame:
-    """Read nulls as 0 or the empty string in whichever record fields ``rows`` has."""
-    return rows.fillna({field.name: field.zero for field in FIELDS if field.name in rows.columns})
+def with_zero_values(rows: DataFrame, names: Sequence[str] = NAMES) -> DataFrame:
+    """Read nulls in the named fields as 0 or the empty string."""
+    return rows.fillna({field.name: field.zero for field in FIELDS if field.name in names})

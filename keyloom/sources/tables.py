@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import range_sorted
-from keyloom.record import NAMES, record_schema, with_zero_values
+from keyloom.record import NAMES, NON_KEY_NAMES, record_schema, with_zero_values
 from keyloom.sources.snapshots import Draft, Snapshot, current
 
 CSV_LINES = "line_id bigint, file_id bigint, raw_line string"
@@ -37,7 +37,9 @@ def read_key_value_dump(spark: SparkSession, location: str) -> DataFrame:
 def read_keyed_table(spark: SparkSession, location: str) -> DataFrame:
     """One record per key, from a plain table or from the store that a batch or streaming job published."""
     snapshot = current(spark, location)
-    return with_zero_values((published_store(snapshot) if snapshot else spark.read.parquet(location)).select(*NAMES))
+    records = published_store(snapshot) if snapshot else spark.read.parquet(location)
+    # A keyed table's key is never null. Leaving it untouched lets filters on it reach the Parquet reader.
+    return with_zero_values(records.select(*NAMES), NON_KEY_NAMES)
 
 
 def published_store(snapshot: Snapshot) -> DataFrame:

@@ -119,7 +119,8 @@ def test_prepared_forms_have_exactly_the_expected_bytes(large_spark, tmp_path):
         for shard in range(32)
     }
     assert sorted(codecs.decode(concatenated(folders["map"]), "map")) == sorted({r.org: r for r in RECORDS}.items())
-    elements = [element for file in sorted(folders["json"].iterdir()) for element in json.loads(file.read_bytes())["org"]]
+    documents = [json.loads(file.read_bytes()) for file in sorted(folders["json"].iterdir())]
+    elements = [element for document in documents for element in document["org"]]
     assert json.dumps({"org": elements}) == envelope(*RECORDS)
     keys = csv.reader(io.StringIO(concatenated(folders["key_list"]).decode(), newline=""))
     assert list(keys) == [[record.org] for record in RECORDS]

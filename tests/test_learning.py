@@ -55,8 +55,9 @@ def test_each_planted_oddity_is_flagged_for_its_own_reason(spark):
         "description_length": {"description": "pane " * 500},
         "symbols": {"description": "#$%&/()=?+*#$%&/()=?+"},
         "description_for_industry": {"description": "wheat barn plough harvest"},
-        "combination": {"founded": 1940, "org_name": "A Rather Long Firm Name"},
+        "combination": {"founded": 1937, "org_name": "A Rather Longer Firm Name"},
     }
     records = ordinary_records(600) + [usual._replace(org=reason, **changes) for reason, changes in planted.items()]
     table = spark.createDataFrame([(None, *record) for record in records], f"seq bigint, {record_schema()}")
-    assert rows_of(implausible_records(table, table), "org", "reasons") == [(reason, reason) for reason in sorted(planted)]
+    flagged = rows_of(implausible_records(table, table), "org", "reasons")
+    assert flagged == [(reason, reason) for reason in sorted(planted)]

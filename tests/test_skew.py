@@ -1,5 +1,7 @@
 """The operators that keep a hot key, a huge group or a flood of copies from landing in one task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def fullest_partition(table):
 def test_a_salted_join_gives_the_rows_of_a_plain_one(large_spark, how):
     facts = skewed(large_spark).selectExpr("nullif(key, 8) AS key")
     table = large_spark.range(-1, 100).selectExpr("id AS key", "explode(array(1, 2)) AS value")
-    joined, plain = (result.fillna(-9) for result in (salted_join(facts, table, ["key"], how), facts.join(table, "key", how)))
-    assert rows_of(joined) == rows_of(plain)
+    salted, plain = salted_join(facts, table, ["key"], how), facts.join(table, "key", how)
+    assert Counter(salted.collect()) == Counter(plain.collect())
 
 
 def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(large_spark):
@@ -38,7 +40,8 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(large_spar
 
 def test_lists_are_broadcast_only_within_the_threshold(spark, large_spark, sample_folder):
     def plan(session):
-        feed, lists = (session.read.parquet(f"{sample_folder}/{name}.parquet") for name in ("org_feed", "domain_values"))
+        feed = session.read.parquet(f"{sample_folder}/org_feed.parquet")
+        lists = session.read.parquet(f"{sample_folder}/domain_values.parquet")
         return executed_plan(validate(feed, lists).select("country_found", "industry_found"))
 
     assert "Exchange hashpartitioning" not in plan(spark)
