@@ -17,50 +17,60 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", csv_text.split_fields("raw_line"))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def _file_headers(lines: DataFrame) -> DataFrame:
     """For each file the id, width and usualness of its header, the first line that isn't empty."""
     filled_id = "if(raw_line = '', NULL, line_id)"
     headers = lines.groupBy("file_id").agg(
         F.expr(f"min({filled_id}) AS header_id"), F.expr(f"min_by(raw_line, {filled_id}) AS raw_line")
     )
-    width, usual = F.array_size("fields"), csv_text.is_usual_header("raw_line")
-    return measured(
-        _with_fields(headers).select("file_id", "header_id", width.alias("header_width"), usual.alias("usual_header"))
+    return _with_fields(headers).select(
+        "file_id",
+        "header_id",
+        F.array_size("fields").alias("header_width"),
+        csv_text.is_usual_header("raw_line").alias("usual_header"),
     )
 
 
-def check_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The data lines, each with the ``reason`` why it is bad, or null, and for bad integers the ``bad_field``."""
-    shapes = _with_fields(lines.where("raw_line <> ''")).select(
-        *lines.columns, F.array_size("fields").alias("width"), csv_text.first_bad_integer("fields").alias("bad_field")
+def _judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its file's header, whether it ``is_data``, and if so the ``reason`` why it is bad, or null."""
+    shapes = _with_fields(lines).select(
+        *lines.columns,
+        F.expr("raw_line <> '' AS is_filled"),
+        F.array_size("fields").alias("width"),
+        csv_text.first_bad_integer("fields").alias("bad_field"),
     )
-    reason = f"""CASE WHEN header_width IS NULL OR header_width < {len(FIELDS)} THEN 'header'
+    reason = f"""CASE WHEN NOT is_data THEN NULL
+                      WHEN header_width IS NULL OR header_width < {len(FIELDS)} THEN 'header'
                       WHEN width IS NULL THEN 'quoting'
                       WHEN width <> header_width THEN 'width'
                       WHEN bad_field IS NOT NULL THEN 'integer' END"""
     return (
-        lookup_join(shapes, file_headers(lines) if headers is None else headers, ["file_id"], "inner")
-        .where("line_id > header_id")
+        lookup_join(shapes, measured(_file_headers(lines)), ["file_id"], "inner")
+        .withColumn("is_data", F.expr("is_filled AND line_id > header_id"))
         .withColumn("reason", F.expr(reason))
-        .selectExpr(*lines.columns, "reason", "if(reason = 'integer', bad_field, NULL) AS bad_field")
     )
 
 
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The data lines, each with the ``reason`` why it is bad, or null, and for bad integers the ``bad_field``."""
+    judged = _judge_lines(lines).where("is_data")
+    return judged.selectExpr(*lines.columns, "reason", "if(reason = 'integer', bad_field, NULL) AS bad_field")
+
+
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """For each file its header, its line counts, its first bad line and whether it is ``accepted``."""
-    headers, bad_id = file_headers(lines), "if(reason IS NULL, NULL, line_id)"
-    counts = (
-        check_lines(lines, headers)
-        .groupBy("file_id")
+    bad_id = "if(reason IS NULL, NULL, line_id)"
+    return (
+        _judge_lines(lines)
+        .groupBy("file_id", "header_id", "header_width", "usual_header")
         .agg(
-            F.count("*").alias("data_lines"),
-            F.count("reason").alias("bad_lines"),
+            F.expr("count_if(is_data) AS data_lines"),
+            F.expr("count(reason) AS bad_lines"),
             F.expr(f"min({bad_id}) AS first_bad_line_id"),
             F.expr(f"min_by(reason, {bad_id}) AS first_reason"),
+            F.expr("count(reason) = 0 AS accepted"),
         )
     )
-    verdicts = headers.join(counts, "file_id", "left").fillna(0, ["data_lines", "bad_lines"])
-    return verdicts.withColumn("accepted", F.expr("bad_lines = 0"))
 
 
 def refused_files(verdicts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.text import ascii_folded, folded, website_host
 from keyloom.operators.components import connected_components
 from keyloom.operators.edit_distance import near_pairs
-from keyloom.operators.skew import lookup_join, shuffle_width
+from keyloom.operators.skew import lookup_join, measured, shuffle_width
 from keyloom.workspace import materialize
 
 _KEYS_PER_TILE = 1000
@@ -16,7 +16,7 @@ def colliding_keys(store: DataFrame) -> DataFrame:
     """The keys that equal another one once outer spaces and ASCII case are ignored."""
     keys = store.select("org", ascii_folded("org").alias("folded_key"))
     groups = keys.groupBy("folded_key").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    return lookup_join(keys, groups, ["folded_key"], "inner").select("org", "folded_key", "group_size")
+    return lookup_join(keys, measured(groups), ["folded_key"], "inner").select("org", "folded_key", "group_size")
 
 
 def similar_names(store: DataFrame, keys_per_tile: int = _KEYS_PER_TILE) -> DataFrame:
@@ -38,7 +38,7 @@ def similar_names(store: DataFrame, keys_per_tile: int = _KEYS_PER_TILE) -> Data
         .selectExpr("*", "explode(sequence(if(distance = 0, tile_a, 0), b.tiles - 1)) AS tile_b")
         .selectExpr("a.block", "a.text AS text_a", "tile_a", "b.text AS text_b", "tile_b", "distance")
     )
-    dealt = lookup_join(keys, names.where("tiles > 1").select(*name, "tiles"), name)
+    dealt = lookup_join(keys, measured(names.where("tiles > 1").select(*name, "tiles")), name)
     tiles = dealt.groupBy(*name, F.expr("pmod(xxhash64(org), coalesce(tiles, 1))")).agg(F.collect_list("org"))
     return (
         tile_pairs.join(tiles.toDF("block", "text_a", "tile_a", "keys_a"), ["block", "text_a", "tile_a"])
@@ -62,7 +62,7 @@ def linked_clusters(store: DataFrame) -> DataFrame:
     links = traits.selectExpr("org", "stack(2, '', host, country, if(country = '', '', name)) AS (scope, link)")
     links = links.where("link <> ''")
     anchors = links.groupBy("scope", "link").agg(F.min("org").alias("anchor"), F.count("*").alias("holders"))
-    ties = lookup_join(links, anchors.where("holders > 1").drop("holders"), ["scope", "link"], "inner")
+    ties = lookup_join(links, measured(anchors.where("holders > 1").drop("holders")), ["scope", "link"], "inner")
     labels = connected_components(ties.where("org <> anchor").selectExpr("org AS a", "anchor AS b"))
     clusters = labels.groupBy("component").agg(F.min("node").alias("first_org"), F.count("*").alias("size"))
     members = lookup_join(labels, clusters, ["component"], "inner").withColumnRenamed("node", "org")

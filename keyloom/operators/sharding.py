@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import key_hash, shard_of
+from keyloom.functions.wire_encoding import framed_size
 from keyloom.operators.messages import scan_lists
 from keyloom.record import DEFAULT_SHARDS
 from keyloom.workspace import materialize
@@ -19,9 +20,12 @@ def _shard_numbers(spark: SparkSession, num_shards: int) -> DataFrame:
     return spark.range(0, num_shards, numPartitions=1).selectExpr("int(id) AS shard")
 
 
-def for_every_shard(summary: DataFrame, num_shards: int) -> DataFrame:
-    """Complete a summary of shards 0 to ``num_shards`` - 1 with zeros and null texts for those it lacks."""
-    return _shard_numbers(summary.sparkSession, num_shards).join(summary, "shard", "left").fillna(0)
+def totals_by_shard(tallies: Sequence[DataFrame], sums: Sequence[str], num_shards: int, *also: Column) -> DataFrame:
+    """Sum the columns that the ``tallies`` have between them for each shard, with zeros for a shard that none has."""
+    rows = _shard_numbers(tallies[0].sparkSession, num_shards)
+    for tally in tallies:
+        rows = rows.unionByName(tally, allowMissingColumns=True)
+    return rows.groupBy("shard").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums), *also)
 
 
 def with_misrouted(records: DataFrame, num_shards: int) -> DataFrame:
@@ -29,25 +33,19 @@ def with_misrouted(records: DataFrame, num_shards: int) -> DataFrame:
     return records.withColumn("misrouted", shard_of("org", num_shards) != F.col("shard"))
 
 
-def summarize_shards(files: DataFrame, records: DataFrame, num_shards: int, flags: Sequence[str] = ()) -> DataFrame:
+def summarize_shards(records: DataFrame, num_shards: int, flags: Sequence[str] = ()) -> DataFrame:
     """Per shard its records, keys, bytes, first and last key, and how many records have each of ``flags``."""
     place = "struct(file_id, pos)"
     keys = records.groupBy("shard", "org").agg(
         F.expr("count(*) AS records"),
+        F.expr("1 AS distinct_keys"),
+        *(F.count_if(flag).alias(flag) for flag in flags),
+        F.sum(framed_size("n_bytes")).alias("n_bytes"),
         F.expr(f"min({place}) AS first_place"),
         F.expr(f"max({place}) AS last_place"),
-        *(F.count_if(flag).alias(flag) for flag in flags),
     )
-    contents = keys.groupBy("shard").agg(
-        F.expr("sum(records) AS records"),
-        F.expr("count(*) AS distinct_keys"),
-        F.expr("min_by(org, first_place) AS first_org"),
-        F.expr("max_by(org, last_place) AS last_org"),
-        *(F.sum(flag).alias(flag) for flag in flags),
-    )
-    sizes = files.groupBy("shard").agg(F.expr("sum(octet_length(payload)) AS n_bytes"))
-    summary = for_every_shard(contents.join(sizes, "shard"), num_shards)
-    return summary.select("shard", "records", "distinct_keys", *flags, "n_bytes", "first_org", "last_org")
+    ends = F.expr("min_by(org, first_place) AS first_org"), F.expr("max_by(org, last_place) AS last_org")
+    return totals_by_shard([keys], ["records", "distinct_keys", *flags, "n_bytes"], num_shards, *ends)
 
 
 def audit_shards(files: DataFrame, num_shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -61,13 +59,9 @@ def audit_shards(files: DataFrame, num_shards: int = DEFAULT_SHARDS) -> DataFram
         "if(org IS NOT NULL AND misrouted, count, 0) AS misrouted",
     )
     sizes = files.groupBy("shard", "file_id").agg(F.expr("sum(octet_length(payload)) AS n_bytes"))
-    tallies = (
-        sizes.selectExpr("shard", "1 AS files", "int(n_bytes = 0) AS empty_files", "n_bytes")
-        .unionByName(contents, allowMissingColumns=True)
-        .unionByName(_shard_numbers(files.sparkSession, num_shards), allowMissingColumns=True)
-    )
-    measures = ("files", "corrupt_files", "empty_files", "n_bytes", "records", "distinct_keys", "misrouted")
-    return tallies.groupBy("shard").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+    sizes = sizes.selectExpr("shard", "1 AS files", "int(n_bytes = 0) AS empty_files", "n_bytes")
+    sums = ["files", "corrupt_files", "empty_files", "n_bytes", "records", "distinct_keys", "misrouted"]
+    return totals_by_shard([sizes, contents], sums, num_shards)
 
 
 def shard_loads(records: DataFrame, shard_counts: Sequence[int]) -> DataFrame:

@@ -9,6 +9,9 @@ from keyloom.workspace import write_aside
 
 MAX_HOT_KEYS = 1000
 
+# A stream has no key counts to look at beforehand, so all its keys are spread this many ways.
+_STREAM_SALTS = 16
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """How many tasks a shuffle of ``rows`` should be able to keep busy."""
@@ -53,7 +56,7 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A row's salt depends on its content and on its
     input partition, which spreads exact copies as well and comes out the same when a task is retried.
     """
-    hot, salts = has_hot_key(facts, on), shuffle_width(facts)
+    hot, salts = (F.lit(True), _STREAM_SALTS) if facts.isStreaming else (has_hot_key(facts, on), shuffle_width(facts))
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
     spread = facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
@@ -61,11 +64,8 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join skewed ``facts`` to a ``table`` with few rows per key: by broadcast if it fits, else by salting.
-
-    A stream has no key counts to look at beforehand, so it is joined as it is.
-    """
-    if facts.isStreaming or fits_broadcast(table):
+    """Join skewed ``facts`` to a ``table`` with few rows per key: by broadcast if it fits, else by salting."""
+    if fits_broadcast(table):
         return facts.join(table, list(on), how)
     return salted_join(facts, table, on, how)
 

@@ -10,14 +10,15 @@ from keyloom.operators.envelopes import scan_envelopes
 from keyloom.operators.faults import strictly_sound
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.messages import scan_lists, scan_maps
+from keyloom.operators.ordering import range_sorted
 from keyloom.operators.sharding import summarize_shards
-from keyloom.operators.value_lists import count_values
+from keyloom.operators.value_lists import count_values, edition_entries, parse_editions
 from keyloom.plans.intake import take_csv
 from keyloom.record import DEFAULT_SHARDS
 from keyloom.sources import binary_files, csv_files, json_files, value_list_files
 from keyloom.sources.shard_files import ShardedDataset, write_shards
 from keyloom.sources.snapshots import publish
-from keyloom.workspace import materialize, run_side_by_side
+from keyloom.workspace import materialize
 
 _ORDER = ["line_id"]
 
@@ -35,34 +36,33 @@ def prepare_dataset(spark: SparkSession, source: str, output: str, num_shards: i
         "list": scan_lists(binary_files.read_binary_files(spark, output, "list"), counted),
         "map": scan_maps(binary_files.read_binary_files(spark, output, "map"), counted),
     }
-    measures = [_measure(name, strictly_sound(scanned), "org", "no_emp") for name, scanned in scans.items()]
-    measures.append(_measure("key_list", csv_files.read_probes(spark, output), "probe_key", None))
-    measures.append(_measure("value_lists", value_list_files.read_current_lists(spark, output), None, "n"))
-    return reduce(DataFrame.unionByName, measures)
+    forms = {name: strictly_sound(scanned).select(counted) for name, scanned in scans.items()}
+    forms["key_list"] = csv_files.read_probes(spark, output).selectExpr("probe_key", "NULL")
+    editions = strictly_sound(parse_editions(value_list_files.read_editions(spark, output)))
+    forms["value_lists"] = edition_entries(editions).selectExpr("NULL", "n")
+    entries = [rows.toDF("key", "amount").selectExpr(f"'{name}'", "1", "*") for name, rows in forms.items()]
+    even_if_empty = spark.sql(f"SELECT explode(array{tuple(forms)}) AS output_name, 0 AS entry, NULL key, NULL amount")
+    return (
+        reduce(DataFrame.union, entries, even_if_empty)
+        .groupBy("output_name")
+        .agg(
+            F.expr("sum(entry) AS entries"),
+            F.expr("if(output_name = 'value_lists', NULL, count(DISTINCT key)) AS distinct_keys"),
+            F.expr("if(output_name = 'key_list', NULL, coalesce(sum(amount), 0)) AS total"),
+        )
+    )
 
 
 def write_all_forms(spark: SparkSession, source: str, output: str, num_shards: int) -> None:
-    """Parse the accepted files once and publish all six forms together."""
+    """Parse and sort the accepted files once, and publish all six forms together."""
     with publish(spark, output) as draft:
-        records = materialize(take_csv(draft, source).drop("file_id"))
-        run_side_by_side(
-            spark,
-            lambda: write_shards(draft, records, _ORDER, num_shards),
-            lambda: value_list_files.write_edition(count_values(records), draft.new_folder("value_lists")),
-            lambda: json_files.write_envelopes(records, _ORDER, draft.new_folder("json")),
-            lambda: binary_files.write_list(records, _ORDER, draft.new_folder("list")),
-            lambda: binary_files.write_map(last_by_key(records, ["org"], _ORDER), draft.new_folder("map")),
-            lambda: csv_files.write_key_list(records, _ORDER, draft.new_folder("key_list")),
-        )
-
-
-def _measure(name: str, rows: DataFrame, key: str | None, amount: str | None) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("output_name"),
-        F.count("*").alias("entries"),
-        F.expr(f"count(DISTINCT {key})" if key else "bigint(NULL)").alias("distinct_keys"),
-        F.expr(f"coalesce(sum({amount}), 0)" if amount else "bigint(NULL)").alias("total"),
-    )
+        records = materialize(range_sorted(take_csv(draft, source).drop("file_id"), *_ORDER))
+        draft.alongside(write_shards, draft, records, _ORDER, num_shards)
+        draft.alongside(value_list_files.write_edition, count_values(records), draft.new_folder("value_lists"))
+        draft.alongside(json_files.write_envelopes, records, draft.new_folder("json"))
+        draft.alongside(binary_files.write_list, records, draft.new_folder("list"))
+        draft.alongside(binary_files.write_map, last_by_key(records, ["org"], _ORDER), draft.new_folder("map"))
+        draft.alongside(csv_files.write_key_list, records, draft.new_folder("key_list"))
 
 
 def csv_to_store(
@@ -77,13 +77,13 @@ def csv_to_store(
     with publish(spark, output) as draft:
         records = take_csv(draft, source).drop("file_id")
         if layout == "list":
-            binary_files.write_list(records, _ORDER, draft.new_folder("list"))
+            binary_files.write_list(range_sorted(records, *_ORDER), draft.new_folder("list"))
         else:
             write_shards(draft, records, _ORDER, num_shards)
     if layout == "list":
         return binary_files.read_in_order(binary_files.read_binary_files(spark, output, "list"))
     files = ShardedDataset.open(spark, output).files()
-    return summarize_shards(files, strictly_sound(scan_lists(files, ["pos", "org"])), num_shards)
+    return summarize_shards(strictly_sound(scan_lists(files, ["pos", "n_bytes", "org"])), num_shards)
 
 
 def read_text_fields(spark: SparkSession, source: str) -> DataFrame:

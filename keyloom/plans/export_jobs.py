@@ -8,7 +8,7 @@ from keyloom.operators.envelopes import scan_members, skim_elements
 from keyloom.operators.faults import strictly_sound
 from keyloom.operators.keyed import last_sent
 from keyloom.operators.messages import scan_maps, with_message
-from keyloom.operators.ordering import numbered_across_files, with_position
+from keyloom.operators.ordering import numbered_across_files, range_sorted, with_position
 from keyloom.operators.profiling import hash_sample
 from keyloom.operators.value_lists import count_values
 from keyloom.sources import binary_files, csv_files, json_files, value_list_files
@@ -17,10 +17,14 @@ from keyloom.sources.tables import read_feed, read_keyed_table
 from keyloom.workspace import materialize
 
 
+def _in_order(spark: SparkSession, feed: str) -> DataFrame:
+    return range_sorted(read_feed(spark, feed), "seq")
+
+
 def export_envelopes(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Export the feed in order as JSON envelopes, leaving out zero values."""
     with publish(spark, output) as draft:
-        json_files.write_envelopes(read_feed(spark, feed).drop("sent_at"), ["seq"], draft.new_folder("json"))
+        json_files.write_envelopes(_in_order(spark, feed), draft.new_folder("json"))
     documents = json_files.read_documents(spark, output)
     return numbered_across_files(scan_members(documents), skim_elements(documents), "doc_id")
 
@@ -28,7 +32,7 @@ def export_envelopes(spark: SparkSession, feed: str, output: str) -> DataFrame:
 def export_list(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Export the feed in order as a binary list."""
     with publish(spark, output) as draft:
-        binary_files.write_list(read_feed(spark, feed), ["seq"], draft.new_folder("list"))
+        binary_files.write_list(_in_order(spark, feed), draft.new_folder("list"))
     return binary_files.read_in_order(binary_files.read_binary_files(spark, output, "list"))
 
 
@@ -43,7 +47,7 @@ def export_map(spark: SparkSession, feed: str, output: str) -> DataFrame:
 def export_keys(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Export the key of every row of the feed, in order, as a headerless CSV key list."""
     with publish(spark, output) as draft:
-        csv_files.write_key_list(read_feed(spark, feed), ["seq"], draft.new_folder("key_list"))
+        csv_files.write_key_list(_in_order(spark, feed), draft.new_folder("key_list"))
     keys = csv_files.read_probes(spark, output).selectExpr("request_id", "pos", "probe_key AS org")
     return numbered_across_files(keys, keys, "request_id")
 
@@ -60,7 +64,7 @@ def export_value_lists(spark: SparkSession, feed: str, output: str) -> DataFrame
 def export_sorted_batches(spark: SparkSession, feed: str, output: str, batch_size: int = 10_000) -> DataFrame:
     """Export the last record of each key as a key-value dump in sorted batches, for loading an ordered store.
 
-    Files hold whole batches in key order, and the table ``batches`` lists each one's first key, last key and size.
+    The files cover ranges of batches, and the table ``batches`` lists each batch's first key, last key and size.
     """
     pairs = with_message(last_sent(read_feed(spark, feed))).selectExpr("org AS entry_key", "payload")
     batches = with_position(pairs, ["entry_key"], "place").selectExpr(
@@ -70,13 +74,12 @@ def export_sorted_batches(spark: SparkSession, feed: str, output: str, batch_siz
         "payload",
     )
     with publish(spark, output) as draft:
-        written = draft.write_table("entries", batches.repartition("batch_no").sortWithinPartitions("batch_no", "pos"))
+        written = draft.write_table("entries", batches.sortWithinPartitions("batch_no", "pos"))
         manifest = written.groupBy("batch_no").agg(
             F.min("entry_key").alias("first_key"),
             F.max("entry_key").alias("last_key"),
             F.count("*").alias("records"),
             F.sum(F.octet_length("payload")).alias("n_bytes"),
-            F.first("_metadata.file_name").alias("file"),
         )
         draft.write_table("batches", manifest)
     return written

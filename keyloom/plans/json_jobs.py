@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,17 @@ log = logging.getLogger(__name__)
 
 _ORDER = ["doc_id", "pos"]
 _LOGGED_FAULTS = 20
+_REPORTED = (
+    "corrupt_documents",
+    "records",
+    "country_found",
+    "country_not_found",
+    "industry_found",
+    "industry_not_found",
+    "stored_keys",
+    "stored_employees",
+    "stored_entries",
+)
 
 
 def load_and_validate(
@@ -36,24 +48,27 @@ def load_and_validate(
         with publish(spark, store) as draft:
             lists = read_current_lists(spark, value_lists)
             records = load_store(draft, source, lists)
-            stored_lists = draft.table("lookup_tables")
-            counts = validate(records, stored_lists if check_stored else lists).agg(*match_counts()).first().asDict()
-            keys, employees = draft.table("store").selectExpr("count(*)", "coalesce(sum(no_emp), 0)").first()
-            figures = {"corrupt_docs": draft.properties["report"]["corrupt_documents"], **counts}
-            figures.update(stored_keys=keys, stored_employees=employees, stored_entries=stored_lists.count())
-            draft.report(**figures)
+            validated = validate(records, draft.table("lookup_tables") if check_stored else lists)
+            draft.report(**validated.agg(*match_counts()).first().asDict())
+        figures = draft.properties["report"]
     else:
         lists = read_lookup_tables(spark, store) if check_stored else read_current_lists(spark, value_lists)
         figures = _check_only(spark, source, lists).first().asDict()
-        figures.update(stored_keys=None, stored_employees=None, stored_entries=None)
-    return spark.range(0, 1, 1, 1).select([F.lit(value).cast("bigint").alias(name) for name, value in figures.items()])
+    report = pa.table({name: pa.array([figures.get(name)], pa.int64()) for name in _REPORTED})
+    return spark.createDataFrame(report).withColumnRenamed("corrupt_documents", "corrupt_docs")
 
 
 def load_store(draft: Draft, source: str, lists: DataFrame) -> DataFrame:
-    """Write the lookup tables and the last record of each key. Returns all records, repeats included."""
+    """Write and measure the lookup tables and the last record of each key. Returns all records, repeats included."""
     records = take_json(draft, source)
-    write_lookup_tables(draft, lists)
-    write_keyed_table(draft, last_by_key(records, ["org"], _ORDER).select(*NAMES))
+
+    def write_store() -> None:
+        stored = write_keyed_table(draft, last_by_key(records, ["org"], _ORDER).select(*NAMES))
+        keys, employees = stored.selectExpr("count(*)", "coalesce(sum(no_emp), 0)").first()
+        draft.report(stored_keys=keys, stored_employees=employees)
+
+    draft.alongside(write_store)
+    draft.report(stored_entries=write_lookup_tables(draft, lists).count())
     return records
 
 
@@ -65,14 +80,14 @@ def validate_against_store(spark: SparkSession, source: str, store: str) -> Data
 
 
 def _check_only(spark: SparkSession, source: str, lists: DataFrame) -> DataFrame:
-    """``corrupt_docs`` and the match counts. With no output to keep them in, corrupt documents are logged."""
+    """``corrupt_documents`` and the match counts. With no output to keep them in, the first faults are logged."""
     scanned = scan_envelopes(read_documents(spark, source))
     faulty_id = F.expr("if(fault IS NULL, NULL, doc_id) AS doc_id")
     tallies = materialize(scanned.groupBy(faulty_id, "fault", *CHECKED_FIELDS.values()).count())
     if faults := tallies.where("fault IS NOT NULL").orderBy("doc_id").take(_LOGGED_FAULTS):
         log.warning("Corrupt documents in %s include: %s", source, "; ".join(f"{f.doc_id} ({f.fault})" for f in faults))
-    corrupt_docs = F.count("fault").alias("corrupt_docs")
-    return validate(tallies, lists).agg(corrupt_docs, *match_counts(weight="if(fault IS NULL, count, 0)"))
+    counts = match_counts(weight="if(fault IS NULL, count, 0)")
+    return validate(tallies, lists).agg(F.count("fault").alias("corrupt_documents"), *counts)
 
 
 def read_envelopes(spark: SparkSession, source: str, quarantine: str) -> DataFrame:

@@ -71,10 +71,9 @@ def migrate_to_shards(spark: SparkSession, source: str, output: str, num_shards:
         draft.quarantine("unmigrated_entries", entries.where("problem IS NOT NULL"))
         movable = entries.where("problem IS NULL").withColumnRenamed("entry_key", "org")
         written = strictly_sound(scan_lists(write_shards(draft, movable, ["org"], num_shards).files(), ["n_bytes"]))
-    before = entries.groupBy(shard_of("entry_key", num_shards).alias("shard")).agg(
-        F.expr("count(*) AS entries"),
-        F.expr("count_if(problem = 'corrupt') AS corrupt"),
-        F.expr("count_if(problem = 'mismatched') AS mismatched"),
+    before = entries.select(shard_of("entry_key", num_shards).alias("shard"), "problem").selectExpr(
+        "shard", "1 AS entries", "int(problem = 'corrupt') AS corrupt", "int(problem = 'mismatched') AS mismatched"
     )
-    after = written.groupBy("shard").agg(F.count("*").alias("migrated"), F.sum(framed_size("n_bytes")).alias("n_bytes"))
-    return sharding.for_every_shard(before.join(after, "shard", "left"), num_shards)
+    after = written.select("shard", F.lit(1).alias("migrated"), framed_size("n_bytes").alias("n_bytes"))
+    sums = ["entries", "corrupt", "mismatched", "migrated", "n_bytes"]
+    return sharding.totals_by_shard([before, after], sums, num_shards)

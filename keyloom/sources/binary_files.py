@@ -10,8 +10,7 @@ from keyloom.functions import wire_encoding as wire
 from keyloom.functions.wire_decoding import WireFault, frames
 from keyloom.operators.faults import corrupt, strictly_sound
 from keyloom.operators.messages import scan_lists, scan_maps, with_message
-from keyloom.operators.ordering import numbered_across_files, range_sorted
-from keyloom.record import NAMES
+from keyloom.operators.ordering import numbered_across_files
 from keyloom.sources.filesystem import File, Listing, list_files, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
@@ -69,10 +68,9 @@ def _whole_frames(stream: pa.NativeFile, start: int, size: int, remaining: int)
         size *= 2
 
 
-def write_list(records: DataFrame, order: Sequence[str], folder: str) -> None:
-    """Write all records, repeats included, as a binary list in ``order``."""
-    encoded = with_message(range_sorted(records.select(*order, *NAMES), *order))
-    write_parts(encoded, wire.framed("payload"), folder, BINARY)
+def write_list(ordered: DataFrame, folder: str) -> None:
+    """Write range-sorted records, repeats included, as a binary list."""
+    write_parts(with_message(ordered), wire.framed("payload"), folder, BINARY)
     write_empty_part(folder, BINARY)
 
 

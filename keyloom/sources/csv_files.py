@@ -1,7 +1,6 @@
 """CSV files of records, and headerless CSV key lists."""
 
 import re
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from keyloom.functions import csv_text
 from keyloom.operators.csv_lines import typed_records
-from keyloom.operators.ordering import range_sorted
 from keyloom.record import NAMES
 from keyloom.sources.filesystem import Listing, list_files, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
@@ -112,9 +110,9 @@ def read_written_records(spark: SparkSession, location: str) -> DataFrame:
     return typed_records(lines.where("pos > 1")).select(*NAMES)
 
 
-def write_key_list(records: DataFrame, order: Sequence[str], folder: str) -> None:
-    """Write the key of every record in ``order``, repeats included."""
-    write_parts(range_sorted(records.select(*order, "org"), *order), csv_text.csv_line("org"), folder, KEY_LIST)
+def write_key_list(ordered: DataFrame, folder: str) -> None:
+    """Write the keys of range-sorted records, repeats included."""
+    write_parts(ordered, csv_text.csv_line("org"), folder, KEY_LIST)
     write_empty_part(folder, KEY_LIST)
 
 

@@ -1,7 +1,7 @@
 """Files that each hold one JSON envelope."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from keyloom.functions.json_text import json_element
 from keyloom.operators.envelopes import ENVELOPE_CLOSE, ENVELOPE_OPEN, scan_envelopes
 from keyloom.operators.faults import corrupt
-from keyloom.operators.ordering import range_sorted
 from keyloom.sources.filesystem import File, Listing, list_files, make_folder, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
@@ -85,9 +84,9 @@ def _blocks_without_escapes(stream: pa.NativeFile, size: int) -> Iterator[np.nda
         yield np.frombuffer(block.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
 
 
-def write_envelopes(records: DataFrame, order: Sequence[str], folder: str) -> None:
-    """Write all records in ``order`` as envelopes of bounded size, without zero values."""
-    write_parts(range_sorted(records, *order), json_element(), folder, ENVELOPE)
+def write_envelopes(ordered: DataFrame, folder: str) -> None:
+    """Write range-sorted records as envelopes of bounded size, without zero values."""
+    write_parts(ordered, json_element(), folder, ENVELOPE)
     write_empty_part(folder, ENVELOPE)
 
 

@@ -15,13 +15,15 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,11 +70,25 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version of a location while it is being written."""
 
-    token: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
+    _token: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
+    _threads: ThreadPoolExecutor = field(default_factory=ThreadPoolExecutor)
+    _steps: list[Future] = field(default_factory=list)
+
+    def alongside(self, step: Callable[..., Any], *arguments: Any) -> None:
+        """Start a step that others don't depend on, so that no step's last tasks leave the cluster idle."""
+        self._steps.append(self._threads.submit(inheritable_thread_target(self.spark)(step), *arguments))
+
+    @contextmanager
+    def all_steps_finished(self) -> Iterator[None]:
+        """Wait, on leaving, for the steps that were started, and fail if any of them did."""
+        with self._threads:
+            yield
+            for future in self._steps:
+                future.result()
 
     def new_folder(self, dataset: str, after: Sequence[str] = ()) -> str:
         """Where to write ``dataset``. The dataset becomes this folder, preceded by the parts in ``after``."""
-        folder = f"v{self.version:010d}-{self.token}/{dataset}"
+        folder = f"v{self.version:010d}-{self._token}/{dataset}"
         while any(part.startswith(folder) for part in self.datasets.get(dataset, [])):
             folder += "-merged"
         self.datasets[dataset] = [*after, folder]
@@ -95,13 +111,16 @@ class Draft(Snapshot):
         self.properties.setdefault("report", {}).update(figures)
         log.info("%s: %s", self.location, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
-    def quarantine(self, name: str, rejected: DataFrame) -> int:
-        """Set aside input that the run could not take, and report and return how many rows that is."""
-        count = self.write_table(name, rejected.hint("rebalance")).count()
-        self.report(**{name: count})
-        if count:
-            log.warning("%d rows set aside in %s", count, self.path(name))
-        return count
+    def quarantine(self, name: str, rejected: DataFrame) -> None:
+        """Set aside input that the run could not take, alongside its other work, and report how many rows that is."""
+
+        def write() -> None:
+            count = self.write_table(name, rejected.hint("rebalance")).count()
+            self.report(**{name: count})
+            if count:
+                log.warning("%d rows set aside in %s", count, self.path(name))
+
+        self.alongside(write)
 
 
 def current(spark: SparkSession, location: str) -> Snapshot | None:
@@ -133,7 +152,8 @@ def publish(spark: SparkSession, location: str, base: Snapshot | None = None) ->
     location = qualified(spark, location)
     previous = base.version if base else _latest_version(location)
     draft = Draft(spark, location, previous + 1, **deepcopy(_contents(base) if base else {}))
-    yield draft
+    with draft.all_steps_finished():
+        yield draft
     if _latest_version(location) != previous:
         raise RuntimeError(f"Another run published to {location} meanwhile; this one is left unpublished")
     write_file(_manifest(location, draft.version), json.dumps(_contents(draft), indent=1).encode())

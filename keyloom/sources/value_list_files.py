@@ -1,6 +1,6 @@
 """Value lists in their two stored forms: nested JSON documents and Parquet lookup tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.value_lists import ENTRY_KEY, current_lists
@@ -30,13 +30,18 @@ def write_edition(lists: DataFrame, folder: str) -> None:
     One document is one file, so one task writes it. That task streams the counted entries; it sees no records.
     """
     member = F.expr("to_json(map(entry, n))")
-    comma = F.when(F.row_number().over(Window.partitionBy("list_name").orderBy("entry")) > 1, ",").otherwise("")
-    members = lists.select(*ENTRY_KEY, F.concat(comma, F.substring(member, 2, F.length(member) - 2)).alias("text"))
+    members = lists.select(*ENTRY_KEY, F.substring(member, 2, F.length(member) - 2).alias("text"))
     first, *others = sorted(CHECKED_FIELDS)
     openings = {first: f'"{first}":{{'} | {name: f'}},"{name}":{{' for name in others}
     rows = ", ".join(f"('{name}', NULL, '{text}')" for name, text in openings.items())
-    pieces = members.union(lists.sparkSession.sql(f"VALUES {rows}"))
-    ordered = pieces.repartition(1).sortWithinPartitions(*ENTRY_KEY)
+    # Each list is its opening, which sorts first, and its members, of which all but the first need a comma.
+    comma = "if(row_number() OVER (PARTITION BY list_name ORDER BY entry) > 2, ',', '')"
+    ordered = (
+        members.union(lists.sparkSession.sql(f"VALUES {rows}"))
+        .repartition(1)
+        .withColumn("text", F.expr(f"concat({comma}, text)"))
+        .sortWithinPartitions(*ENTRY_KEY)
+    )
     document = FileFormat(".json", head=b"{", tail=b"}}")
     write_parts(ordered, F.col("text"), folder, document, F.lit("value_lists"), part_bytes=None)
 

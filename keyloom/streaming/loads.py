@@ -79,8 +79,8 @@ def stream_json_to_shards(
     with publish(spark, output) as draft:
         files = write_shards(draft, gathered.table("messages"), order, num_shards).files()
         draft.report(**gathered.properties.get("report", {}))
-    written = strictly_sound(scan_lists(files, ["pos", "org", *CHECKED_FIELDS.values()]))
-    summary = summarize_shards(files, validate(written, gathered.table("lookup_tables")), num_shards, _FLAGS)
+    written = strictly_sound(scan_lists(files, ["pos", "n_bytes", "org", *CHECKED_FIELDS.values()]))
+    summary = summarize_shards(validate(written, gathered.table("lookup_tables")), num_shards, _FLAGS)
     return summary.drop("first_org")
 
 
@@ -98,7 +98,7 @@ def stream_csv_to_store(
 
     def apply(draft: Draft, lines: DataFrame) -> None:
         verdicts = write_aside(csv_lines.file_verdicts(lines))
-        add_to_quarantine(draft, "refused_files", csv_lines.refused_files(verdicts))
+        draft.alongside(add_to_quarantine, draft, "refused_files", csv_lines.refused_files(verdicts))
         _upsert(draft, csv_lines.typed_records(csv_lines.accepted_lines(lines, verdicts)), ["line_id"])
 
     arrivals = raw_arrivals(spark, source, "csv", tables.CSV_LINES, load_lines, files_per_batch)
@@ -161,9 +161,9 @@ def _envelopes(spark: SparkSession, source: str, files_per_batch: int) -> Arriva
 def _validated_records(draft: Draft, documents: DataFrame) -> DataFrame:
     """A batch's records with their flags. Its corrupt documents are set aside and its counts added up."""
     scanned = materialize(scan_envelopes(documents))
-    add_to_quarantine(draft, "corrupt_documents", corrupt(scanned, "doc_id"))
+    draft.alongside(add_to_quarantine, draft, "corrupt_documents", corrupt(scanned, "doc_id"))
     validated = validate(sound(scanned), draft.table("lookup_tables"))
-    add_to_report(draft, **validated.agg(*match_counts()).first().asDict())
+    draft.alongside(lambda: add_to_report(draft, **validated.agg(*match_counts()).first().asDict()))
     return validated
 
 

@@ -2,10 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,10 +38,3 @@ def write_aside(rows: DataFrame) -> DataFrame:
     location = scratch_location(rows.sparkSession)
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Submit independent actions together, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            running.result()

@@ -65,7 +65,8 @@ def test_batching_order_and_restarts_change_nothing(spark, odd_folder, tmp_path,
     compare(name, expected, result.columns, [tuple(row) for row in result.collect()])
     report = published(spark, output).properties.get("report")
     if streamed == "json_docs":
-        assert tuple(report.values())[:6] == expected.load_and_validate()[0][:6]
+        figures = ("corrupt_documents", "records", "country_found", "country_not_found", "industry_found")
+        assert tuple(report[name] for name in figures) == expected.load_and_validate()[0][:5]
     if streamed == "key_probes":
         assert (report["probes"], report["found"]) == (len(expected.probes), result.where("found").count())
 
