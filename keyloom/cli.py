@@ -65,6 +65,7 @@ JOBS: Sequence[Job] = (
     lookup_jobs.fetch_records,
     lookup_jobs.probe_keys,
     lookup_jobs.look_up,
+    lookup_jobs.fetch_by_index,
     lookup_jobs.build_key_filter,
     lookup_jobs.screen_keys,
     shard_jobs.read_shards,

@@ -7,7 +7,7 @@ from keyloom.operators.keyed import last_by_key
 from keyloom.operators.messages import decode_messages, scan_lists, scan_maps
 from keyloom.record import NAMES
 from keyloom.sources.binary_files import read_binary_files
-from keyloom.sources.snapshots import publish
+from keyloom.sources.snapshots import publish, resolve
 from keyloom.sources.tables import read_key_value_dump
 from keyloom.workspace import materialize
 
@@ -43,4 +43,5 @@ def index_list(spark: SparkSession, source: str, output: str) -> DataFrame:
     index = last_by_key(sound(scanned), ["org"], _ORDER).select("org", "file_id", "byte_offset", "n_bytes")
     with publish(spark, output) as draft:
         draft.quarantine("corrupt_files", corrupt(scanned, "file_id"))
+        draft.properties["indexed"] = resolve(spark, source, "list")
         return draft.write_table("index", index.sortWithinPartitions("org"))

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
+from keyloom.operators.faults import strictly_sound
 from keyloom.operators.lookup import answer, hit_counts, tally_probes
+from keyloom.operators.messages import decode_messages
 from keyloom.operators.sketches import KeyFilter
+from keyloom.operators.skew import narrowed_to
 from keyloom.record import NAMES
+from keyloom.sources.binary_files import read_ranges
 from keyloom.sources.csv_files import read_probes
 from keyloom.sources.snapshots import Draft, publish, published
 from keyloom.sources.stores import Store, open_store
 from keyloom.sources.tables import read_keyed_table
+from keyloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,16 +57,15 @@ def look_up(spark: SparkSession, store: str, keys: Sequence[str], layout: str =
     return answer(_routed(probes, opened), wanted, repeats=False).fillna({"corrupt": False})
 
 
-def _routed(probes: DataFrame, store: Store) -> DataFrame:
-    return probes.withColumn("shard", shard_of("probe_key", store.num_shards)) if store.num_shards else probes
-
-
-def _report_damage(draft: Draft, store: Store) -> None:
-    if store.corrupt_inputs is not None:
-        draft.quarantine("corrupt_files", store.corrupt_inputs)
-    if store.missing_shards:
-        draft.report(missing_shards=store.missing_shards)
-        log.warning("Shards %s have no files, so their keys count as not found", store.missing_shards)
+def fetch_by_index(spark: SparkSession, keys: str, index: str) -> DataFrame:
+    """Fetch records from binary list files through their offset index, decoding only the messages asked for."""
+    saved, probes = published(spark, index), read_probes(spark, keys)
+    places = narrowed_to(saved.table("index").withColumnRenamed("org", "probe_key"), probes, "probe_key")
+    located = materialize(answer(tally_probes(probes), places, repeats=False))
+    messages = read_ranges(spark, saved.properties["indexed"], located.where("found"))
+    asked = ["probe_key", "probes", "found"]
+    hits = strictly_sound(decode_messages(messages, asked))
+    return hits.unionByName(located.where("NOT found").select(asked), allowMissingColumns=True)
 
 
 def build_key_filter(spark: SparkSession, store: str, output: str) -> DataFrame:
@@ -77,3 +81,15 @@ def screen_keys(spark: SparkSession, keys: str, key_filter: str) -> DataFrame:
     saved = published(spark, key_filter)
     screen = KeyFilter(saved.table("key_filter"), saved.properties["filter_blocks"]).screen
     return screen(tally_probes(read_probes(spark, keys)))
+
+
+def _routed(probes: DataFrame, store: Store) -> DataFrame:
+    return probes.withColumn("shard", shard_of("probe_key", store.num_shards)) if store.num_shards else probes
+
+
+def _report_damage(draft: Draft, store: Store) -> None:
+    if store.corrupt_inputs is not None:
+        draft.quarantine("corrupt_files", store.corrupt_inputs)
+    if store.missing_shards:
+        draft.report(missing_shards=store.missing_shards)
+        log.warning("Shards %s have no files, so their keys count as not found", store.missing_shards)

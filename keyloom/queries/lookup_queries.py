@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.history import answer_as_of
 from keyloom.operators.profiling import most_missed_keys
-from keyloom.plans import lookup_jobs
+from keyloom.plans import binary_jobs, lookup_jobs
 from keyloom.queries.sql_fragments import FEED, PROBES, RECORD, STORE
 from keyloom.sources.csv_files import read_probes
 from keyloom.sources.tables import read_feed, read_keyed_table, table_location
@@ -46,6 +46,13 @@ def sharded_bulk_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return _look_in(lookup_jobs.fetch_records, spark, folder, "shard_files", "shards").drop("probes", "corrupt")
 
 
+def indexed_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the binary list, and fetch the record of each distinct key through that index, misses included."""
+    index = scratch_location(spark)
+    binary_jobs.index_list(spark, table_location(folder, "list_files"), index)
+    return lookup_jobs.fetch_by_index(spark, _keys(folder), index)
+
+
 KEY_PROBE_SQL = f"""
 SELECT request_id, count(*) AS probes, count(org) AS found, count(*) - count(org) AS not_found
 FROM {PROBES} LEFT JOIN org_store ON probe_key = org GROUP BY request_id

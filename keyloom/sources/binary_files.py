@@ -2,15 +2,19 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from keyloom.functions import wire_encoding as wire
 from keyloom.functions.wire_decoding import WireFault, frames
 from keyloom.operators.faults import corrupt, strictly_sound
 from keyloom.operators.messages import scan_lists, scan_maps, with_message
-from keyloom.operators.ordering import numbered_across_files
+from keyloom.operators.ordering import numbered_across_files, range_sorted
 from keyloom.sources.filesystem import File, Listing, list_files, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
@@ -84,3 +88,29 @@ def write_map(keyed: DataFrame, folder: str) -> None:
 def read_in_order(files: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The records of list files that must be sound, with ``pos`` counted across the files of each ``within``."""
     return numbered_across_files(strictly_sound(scan_lists(files)), scan_lists(files, []), "file_id", within)
+
+
+def read_ranges(spark: SparkSession, location: str, ranges: DataFrame) -> DataFrame:
+    """Add ``payload`` to ``ranges``: the ``n_bytes`` at ``byte_offset`` of the list file ``file_id``."""
+    if is_table(location):
+        # Grouped by file, the ranges meet each payload once. A group is smaller than the one row it refers to.
+        wanted = ranges.groupBy("file_id").agg(F.collect_list(F.struct(*ranges.columns)).alias("wanted"))
+        cut = "substring(payload, int(range.byte_offset) + 1, int(range.n_bytes))"
+        return (
+            read_binary_files(spark, location, "list")
+            .join(wanted, "file_id")
+            .selectExpr(f"inline(transform(wanted, range -> struct(range AS range, {cut} AS payload)))")
+            .select("range.*", "payload")
+        )
+    # In ranges of files and offsets, a task opens few files and a large file is shared between tasks.
+    read = F.arrow_udf(_read_at, BinaryType())
+    place = ["file_id", "byte_offset"]
+    return range_sorted(ranges, *place).withColumn("payload", read(*place, "n_bytes"))
+
+
+def _read_at(uris: pa.Array, offsets: pa.Array, sizes: pa.Array) -> pa.Array:
+    payloads = []
+    for uri, ranges in groupby(zip(uris.to_pylist(), offsets.to_pylist(), sizes.to_pylist()), itemgetter(0)):
+        with open_file(uri) as stream:
+            payloads += [stream.read_at(size, offset) for _, offset, size in ranges]
+    return pa.array(payloads, pa.binary())

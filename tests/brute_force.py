@@ -263,6 +263,11 @@ class Expected(Tables):
             record = self.dump.get(key)
             yield key, count, key in self.dump, key in self.dump and record is None, *(record or MISS)
 
+    def indexed_fetch(self):
+        last = {record.org: record for *_, record in self.list_records}
+        counts = Counter(key for _, key in self.probes)
+        return [(key, count, key in last, *last.get(key, MISS)) for key, count in counts.items()]
+
     def _from_shards(self, keys):
         return [(key, shard(key), key in self.shard_answers, *self.shard_answers.get(key, MISS)) for key in keys]
 

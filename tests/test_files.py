@@ -9,16 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import range_sorted
-from keyloom.plans import binary_jobs, csv_jobs, export_jobs, json_jobs
+from keyloom.plans import binary_jobs, csv_jobs, export_jobs, json_jobs, lookup_jobs
 from keyloom.record import NAMES
 from keyloom.sources.csv_files import read_probes
 from keyloom.sources.part_files import FileFormat, write_parts
 from keyloom.sources.snapshots import published
 from keyloom.sources.whole_files import PIECE_BYTES_SETTING
 from tests import plain_codecs as codecs
-from tests.brute_force import Tables
+from tests.brute_force import MISS, Tables
 from tests.helpers import concatenated, dataset_folder, rows_of, write_files
-from tests.odd_tables import ODD_DOCUMENTS, random_record
+from tests.odd_tables import HOT_KEY, ODD_DOCUMENTS, random_record
 from tests.plain_codecs import HEADER, Record, csv_line, encode, envelope, fnv1a, frame
 
 RECORDS = [random_record(random.Random(seed)) for seed in range(40)]
@@ -89,6 +89,9 @@ def test_binary_files(reader, tmp_path):
     index = rows_of(binary_jobs.index_list(reader, source, tmp_path / "index"))
     located = {key: codecs.decode(sound[offset : offset + size]) for key, _, offset, size in index}
     assert located == {record.org: record for record in records}
+    keys = write_files(tmp_path / "keys", {"keys.csv": f"long\n{HOT_KEY}\nmissing\n"})
+    fetched = lookup_jobs.fetch_by_index(reader, keys, tmp_path / "index")
+    assert [row[3:] for row in rows_of(fetched)] == [located[HOT_KEY], located["long"], MISS]
 
 
 def test_key_lists(spark, tmp_path):
