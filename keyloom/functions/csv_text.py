@@ -58,7 +58,8 @@ def typed_field(fields: str, field: Field, wide: bool = False) -> Column:
     """A record field of a good line. Integers wrap to 32 bits, unless ``wide`` keeps all 64."""
     value = _text(fields, field.number)
     if not field.is_text:
-        value = f"CAST({value} AS bigint)"
+        # Spark may move a caller's filter on this field ahead of the checks, where it must not fail on a header.
+        value = f"try_cast({value} AS bigint)"
         if not wide:
             value = f"CAST(shiftright(shiftleft({value}, 32), 32) AS int)"
     return F.expr(f"{value} AS {field.wide_name if wide else field.name}")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.skew import lookup_join, salted_join
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, write_aside
 
 MAX_DISTANCE = 2
 
@@ -31,30 +31,34 @@ def near_pairs(left: DataFrame, right: DataFrame | None = None, crowd: int = _CR
     Rows must be distinct. Without ``right``, ``left`` is joined to itself and each pair of different texts
     comes once. ``crowd`` only steers the work; the result is the same for any value.
     """
-    if right is None:
-        right, growths, once = left, range(MAX_DISTANCE + 1), "(length(a.text), a.text) > (length(b.text), b.text)"
-    else:
-        growths, once = range(-MAX_DISTANCE, MAX_DISTANCE + 1), "true"
-    seekers = left.selectExpr("struct(*) AS a", "xxhash64(block) AS scope", "text AS rest")
-    targets = right.selectExpr("struct(*) AS b", "xxhash64(block) AS scope", "text AS rest")
-    candidates = []
+    is_self_join = right is None
+    identity = "xxhash64(block, text)"
+    a_rows = left.selectExpr("struct(*) AS a", f"{identity} AS a_id")
+    b_rows = (left if is_self_join else right).selectExpr("struct(*) AS b", f"{identity} AS b_id")
+    growths = range(0 if is_self_join else -MAX_DISTANCE, MAX_DISTANCE + 1)
+    candidates = _candidates(a_rows, b_rows, growths, crowd)
+    candidates = write_aside((candidates.where("a_id <> b_id") if is_self_join else candidates).distinct())
+    pairs = lookup_join(candidates, b_rows, ["b_id"], "inner").join(a_rows, "a_id").where("a.block = b.block")
+    if is_self_join:
+        pairs = pairs.where("(length(a.text), a.text) > (length(b.text), b.text)")
+    distance = f"levenshtein(a.text, b.text, {MAX_DISTANCE}) AS distance"
+    return pairs.selectExpr("a", "b", distance).where("distance >= 0")
+
+
+def _candidates(a_rows: DataFrame, b_rows: DataFrame, growths: range, crowd: int) -> DataFrame:
+    """The ids of the texts that share a signature. Most share none, so the texts stay out of this shuffle."""
+    seekers = a_rows.selectExpr("a_id AS id", "xxhash64(a.block) AS scope", "a.text AS rest")
+    targets = b_rows.selectExpr("b_id AS id", "xxhash64(b.block) AS scope", "b.text AS rest")
+    found = []
     while True:
-        sought = _signatures(seekers, "a", _shapes(growths, shifts=range(-1, 2)))
-        offered = _signatures(targets, "b", _shapes(growths=range(1), shifts=range(1)))
+        sought = _signatures(seekers, _shapes(growths, shifts=range(-1, 2)))
+        offered = _signatures(targets, _shapes(growths=range(1), shifts=range(1)))
         shared = offered.where(f"size > {_SEGMENTS}").groupBy("signature").count()
-        crowded = materialize(shared.where(f"count > {crowd}").select("signature"))
+        crowded = write_aside(shared.where(f"count > {crowd}").select("signature"))
         if crowded.isEmpty():
-            candidates.append(_meetings(sought, offered))
-            break
-        candidates.append(_meetings(sought, lookup_join(offered, crowded, ["signature"], "left_anti")))
-        seekers, targets = _within(crowded, sought, "a"), _within(crowded, offered, "b")
-    return (
-        reduce(DataFrame.unionByName, candidates)
-        .where(f"a.block = b.block AND {once}")
-        .selectExpr("a", "b", f"levenshtein(a.text, b.text, {MAX_DISTANCE}) AS distance")
-        .where("distance >= 0")
-        .distinct()
-    )
+            return reduce(DataFrame.unionByName, found, _meetings(sought, offered))
+        found.append(_meetings(sought, lookup_join(offered, crowded, ["signature"], "left_anti")))
+        seekers, targets = _within(crowded, sought), _within(crowded, offered)
 
 
 def _shapes(growths: range, shifts: range) -> list[tuple[int, int, int, int]]:
@@ -68,7 +72,7 @@ def _shapes(growths: range, shifts: range) -> list[tuple[int, int, int, int]]:
     return shapes
 
 
-def _signatures(rows: DataFrame, side: str, shapes: list[tuple[int, int, int, int]]) -> DataFrame:
+def _signatures(rows: DataFrame, shapes: list[tuple[int, int, int, int]]) -> DataFrame:
     """Read ``rest`` as the outcome of each shape of damage to a text of ``size`` characters.
 
     ``signature`` stands for the intact part of that text, and the new ``rest`` is the damaged part.
@@ -86,7 +90,7 @@ def _signatures(rows: DataFrame, side: str, shapes: list[tuple[int, int, int, in
         .where("size >= 0")
         .selectExpr("*", *(f"int(({edge}) * size DIV {_SEGMENTS}) AS {name}" for name, edge in edges.items()))
         .selectExpr(
-            side,
+            "id",
             "size",
             f"xxhash64(scope, size, i, j, {before}, {between}, {after}) AS signature",
             f"left(concat({first}, {from_second}), i_end - i_start + j_end - j_start + growth) AS rest",
@@ -94,13 +98,13 @@ def _signatures(rows: DataFrame, side: str, shapes: list[tuple[int, int, int, in
     )
 
 
-def _within(crowded: DataFrame, signed: DataFrame, side: str) -> DataFrame:
+def _within(crowded: DataFrame, signed: DataFrame) -> DataFrame:
     """The rows under crowded signatures, with the signature as the scope of their next join."""
     rows = lookup_join(signed, crowded, ["signature"], "left_semi")
-    return materialize(rows.selectExpr(side, "signature AS scope", "rest").distinct())
+    return materialize(rows.selectExpr("id", "signature AS scope", "rest").distinct())
 
 
 def _meetings(sought: DataFrame, offered: DataFrame) -> DataFrame:
     # Spark's size estimate doesn't count exploded rows, so it must not be left to choose a broadcast here.
-    targets = offered.select("b", "signature").hint("merge")
-    return salted_join(sought.select("a", "signature"), targets, ["signature"], "inner").select("a", "b")
+    targets = offered.selectExpr("id AS b_id", "signature").hint("merge")
+    return salted_join(sought.selectExpr("id AS a_id", "signature"), targets, ["signature"], "inner").drop("signature")

@@ -48,8 +48,9 @@ def summarize_shards(records: DataFrame, num_shards: int, flags: Sequence[str] =
     return totals_by_shard([keys], ["records", "distinct_keys", *flags, "n_bytes"], num_shards, *ends)
 
 
-def audit_shards(files: DataFrame, num_shards: int = DEFAULT_SHARDS) -> DataFrame:
+def audit_shards(files: DataFrame, file_sizes: DataFrame, num_shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Count the files, faults, records, keys and misrouted records of every expected or present shard."""
+    # Only the row of a corrupt file has a null key.
     scanned = scan_lists(files, ["org"]).groupBy("shard", "org").count()
     contents = with_misrouted(scanned, num_shards).selectExpr(
         "shard",
@@ -58,8 +59,7 @@ def audit_shards(files: DataFrame, num_shards: int = DEFAULT_SHARDS) -> DataFram
         "int(org IS NOT NULL) AS distinct_keys",
         "if(org IS NOT NULL AND misrouted, count, 0) AS misrouted",
     )
-    sizes = files.groupBy("shard", "file_id").agg(F.expr("sum(octet_length(payload)) AS n_bytes"))
-    sizes = sizes.selectExpr("shard", "1 AS files", "int(n_bytes = 0) AS empty_files", "n_bytes")
+    sizes = file_sizes.selectExpr("shard", "1 AS files", "int(n_bytes = 0) AS empty_files", "n_bytes")
     sums = ["files", "corrupt_files", "empty_files", "n_bytes", "records", "distinct_keys", "misrouted"]
     return totals_by_shard([sizes, contents], sums, num_shards)
 

@@ -9,7 +9,7 @@ from keyloom.operators.edit_distance import near_pairs
 from keyloom.operators.faults import sound
 from keyloom.operators.skew import lookup_join
 from keyloom.record import CHECKED_FIELDS
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, write_aside
 
 ENTRY_KEY = ["list_name", "entry"]
 
@@ -39,7 +39,7 @@ def edition_entries(editions: DataFrame) -> DataFrame:
 def current_lists(editions: DataFrame) -> DataFrame:
     """The entries of the newest sound edition, computed once. Without one the lists are empty."""
     newest = sound(parse_editions(editions)).orderBy(F.desc("list_id")).limit(1)
-    return materialize(edition_entries(newest.select("lists")))
+    return write_aside(edition_entries(newest.select("lists")))
 
 
 def checked_values(records: DataFrame, *keep: str) -> DataFrame:

@@ -32,7 +32,7 @@ def read_shards(spark: SparkSession, source: str, quarantine: str, shards: Seque
 def audit_shards(spark: SparkSession, source: str) -> DataFrame:
     """Check a sharded dataset for missing shards, corrupt and empty files, repeated keys and misrouted records."""
     dataset = ShardedDataset.open(spark, source)
-    return sharding.audit_shards(dataset.files(), dataset.num_shards)
+    return sharding.audit_shards(dataset.files(), dataset.file_sizes(), dataset.num_shards)
 
 
 def compact_shards(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -13,10 +13,11 @@ from keyloom.operators.messages import with_message
 from keyloom.operators.ordering import range_sorted
 from keyloom.record import DEFAULT_SHARDS, NAMES
 from keyloom.sources.binary_files import BINARY, load_binary_files
-from keyloom.sources.filesystem import child_names, is_folder, list_files, qualified
+from keyloom.sources.filesystem import Listing, child_names, is_folder, list_files, qualified
 from keyloom.sources.part_files import write_empty_part, write_parts
 from keyloom.sources.snapshots import Draft, current
 from keyloom.sources.tables import is_table
+from keyloom.sources.whole_files import file_table
 
 _SHARD_NAME = "Org%d.pro"
 _SHARD_PATTERN = r"Org([0-9]+)\.pro"
@@ -52,10 +53,21 @@ class ShardedDataset:
         if is_table(self.path):
             files = self.spark.read.parquet(self.path).select("file_id", "shard", "payload")
             return files if shards is None else files.where(f"shard IN ({', '.join(map(str, shards)) or 'NULL'})")
+        return self._with_shard(load_binary_files(self.spark, self._listing(shards), "list"))
+
+    def file_sizes(self) -> DataFrame:
+        """``shard`` and ``n_bytes`` of every file."""
+        if is_table(self.path):
+            return self.files().selectExpr("shard", "octet_length(payload) AS n_bytes")
+        return self._with_shard(file_table(self.spark, self._listing().files)).selectExpr("shard", "size AS n_bytes")
+
+    def _listing(self, shards: Collection[int] | None = None) -> Listing:
         chosen = [shard for shard in sorted(self.present_shards()) if shards is None or shard in shards]
-        roots = [f"{self.path}/{_SHARD_NAME % shard}" for shard in chosen]
-        shard = F.regexp_extract(F.expr(f"substring(file_id, {len(self.path) + 1})"), _SHARD_PATTERN, 1)
-        return load_binary_files(self.spark, list_files(*roots), "list").withColumn("shard", shard.cast("int"))
+        return list_files(*(f"{self.path}/{_SHARD_NAME % shard}" for shard in chosen))
+
+    def _with_shard(self, files: DataFrame) -> DataFrame:
+        below_path = F.expr(f"substring(file_id, {len(self.path) + 1})")
+        return files.withColumn("shard", F.regexp_extract(below_path, _SHARD_PATTERN, 1).cast("int"))
 
 
 def distinct_shards(rows: DataFrame) -> set[int]:

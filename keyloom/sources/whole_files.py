@@ -47,16 +47,17 @@ def read_files(spark: SparkSession, listing: Listing, read_large: Callable[[Data
         small = reader.load([literal_glob(root) for root in listing.roots]).where(f"length BETWEEN 1 AND {limit}")
         parts.append(small.selectExpr("path AS file_id", "content AS payload", *place))
     if large := [file for file in listing.files if file.size > limit]:
-        pieces = read_large(_as_rows(spark, large).repartition(len(large)))
+        pieces = read_large(file_table(spark, large).repartition(len(large)))
         parts.append(pieces.select("file_id", "payload", "records_before", "bytes_before"))
     # Spark's file source passes over empty files, but an empty document or shard file is a finding.
     empty = [file for file in listing.files if not file.size]
     if empty or not parts:
-        parts.append(_as_rows(spark, empty).selectExpr("file_id", "X'' AS payload", *place))
+        parts.append(file_table(spark, empty).selectExpr("file_id", "X'' AS payload", *place))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _as_rows(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+def file_table(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """The ``file_id`` and ``size`` of listed files."""
     schema = pa.schema({"uri": pa.string(), "size": pa.int64()})
     table = pa.Table.from_pylist([file._asdict() for file in files], schema)
     return spark.createDataFrame(table).withColumnRenamed("uri", "file_id")

@@ -54,7 +54,8 @@ def raw_arrivals(
 
 
 def _file_stream(spark: SparkSession, file_format: str, uri: str, schema: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.format(file_format).schema(schema)
+    # By default Spark would ignore a file that lands with a modification time a week behind the newest one.
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_folder(uri):

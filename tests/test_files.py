@@ -49,6 +49,7 @@ def test_csv_files(reader, tmp_path):
     }
     records = csv_jobs.read_records(reader, write_files(tmp_path / "in {x}", files), tmp_path / "out")
     assert [row[2:] for row in rows_of(records)] == [*RECORDS, long_text, *RECORDS[:5], *RECORDS]
+    assert records.where("idx = 0 AND org = 'long' OR idx = 4").count() == 1
     ((_, line, reason, bad_lines),) = published(reader, tmp_path / "out").table("refused_files").collect()
     assert (line.rpartition("/")[2], reason, bad_lines) == ("c.csv 0000000000042", "quoting", 1)
 

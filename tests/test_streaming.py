@@ -1,5 +1,6 @@
 """Streams over many batches, in shuffled order, with stops before and after a batch is published."""
 
+import os
 import random
 from collections import Counter
 from contextlib import contextmanager
@@ -74,10 +75,12 @@ def test_batching_order_and_restarts_change_nothing(spark, odd_folder, tmp_path,
 def test_raw_files_as_they_land(spark, tmp_path):
     lists = write_files(tmp_path / "lists", {"lists.json": '{"Ctry":{"Benin":0}}'})
     older, newer, other = Record(9, "a"), Record(1, "a", country="Benin", description="two\nlines"), Record(2, "b")
-    # The later file lands first, and the last one holds made-up damage.
+    # The later file lands first, the earlier one with an ancient date, and the last one holds made-up damage.
     for name, records, damage in (("2 x", [newer], ""), ("1", [older, other], ""), ("3", [older], '"')):
         json = write_files(tmp_path / "json", {f"{name}.json": envelope(*records) + damage})
         csv = write_files(tmp_path / "csv", {f"{name}.csv": "\n".join([HEADER, *map(csv_line, records)]) + damage})
+        if name == "1":
+            os.utime(f"{csv}/1.csv", (0, 0))
         loads.stream_json_to_store(spark, json, lists, tmp_path / "from json")
         loads.stream_csv_to_store(spark, csv, tmp_path / "from csv")
     for output, rejected in (("from json", "corrupt_documents"), ("from csv", "refused_files")):
