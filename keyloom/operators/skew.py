@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.workspace import write_aside
 
-MAX_HOT_KEYS = 1000
+MAX_HOT_KEYS = 10_000
 
 # A stream has no key counts to look at beforehand, so all its keys are spread this many ways.
 _STREAM_SALTS = 16
@@ -24,7 +24,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark broadcasts such a side of a join by itself, so the other side is never shuffled.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 

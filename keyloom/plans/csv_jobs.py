@@ -29,6 +29,11 @@ def prepare_dataset(spark: SparkSession, source: str, output: str, num_shards: i
     Returns one row per form, measured by reading it back: its entries, distinct keys and total.
     """
     write_all_forms(spark, source, output, num_shards)
+    return _measure_forms(spark, output)
+
+
+def _measure_forms(spark: SparkSession, output: str) -> DataFrame:
+    """Read each form as pairs of a key and an amount, either of which it may lack, and total them together."""
     counted = ["org", "no_emp"]
     scans = {
         "shards": scan_lists(ShardedDataset.open(spark, output).files(), counted),
@@ -41,7 +46,8 @@ def prepare_dataset(spark: SparkSession, source: str, output: str, num_shards: i
     editions = strictly_sound(parse_editions(value_list_files.read_editions(spark, output)))
     forms["value_lists"] = edition_entries(editions).selectExpr("NULL", "n")
     entries = [rows.toDF("key", "amount").selectExpr(f"'{name}'", "1", "*") for name, rows in forms.items()]
-    even_if_empty = spark.sql(f"SELECT explode(array{tuple(forms)}) AS output_name, 0 AS entry, NULL key, NULL amount")
+    blanks = ", ".join(f"('{name}', 0, NULL, NULL)" for name in forms)
+    even_if_empty = spark.sql(f"VALUES {blanks} AS forms(output_name, entry, key, amount)")
     return (
         reduce(DataFrame.union, entries, even_if_empty)
         .groupBy("output_name")

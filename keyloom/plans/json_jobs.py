@@ -17,12 +17,10 @@ from keyloom.sources.json_files import chunk_number, read_documents, write_chunk
 from keyloom.sources.snapshots import Draft, publish
 from keyloom.sources.tables import write_keyed_table
 from keyloom.sources.value_list_files import read_current_lists, read_lookup_tables, write_lookup_tables
-from keyloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _ORDER = ["doc_id", "pos"]
-_LOGGED_FAULTS = 20
 _REPORTED = (
     "corrupt_documents",
     "records",
@@ -53,7 +51,7 @@ def load_and_validate(
         figures = draft.properties["report"]
     else:
         lists = read_lookup_tables(spark, store) if check_stored else read_current_lists(spark, value_lists)
-        figures = _check_only(spark, source, lists).first().asDict()
+        figures = _check_only(spark, source, lists)
     report = pa.table({name: pa.array([figures.get(name)], pa.int64()) for name in _REPORTED})
     return spark.createDataFrame(report).withColumnRenamed("corrupt_documents", "corrupt_docs")
 
@@ -74,20 +72,30 @@ def load_store(draft: Draft, source: str, lists: DataFrame) -> DataFrame:
 
 def validate_against_store(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Check envelopes against the lookup tables of an earlier load, giving one row of counts per list."""
-    rows = ", ".join(f"'{name}', records, {field}_found, {field}_not_found" for name, field in CHECKED_FIELDS.items())
-    totals = _check_only(spark, source, read_lookup_tables(spark, store))
-    return totals.selectExpr(f"stack({len(CHECKED_FIELDS)}, {rows}) AS (list_name, records, found, not_found)")
-
-
-def _check_only(spark: SparkSession, source: str, lists: DataFrame) -> DataFrame:
-    """``corrupt_documents`` and the match counts. With no output to keep them in, the first faults are logged."""
-    scanned = scan_envelopes(read_documents(spark, source))
-    faulty_id = F.expr("if(fault IS NULL, NULL, doc_id) AS doc_id")
-    tallies = materialize(scanned.groupBy(faulty_id, "fault", *CHECKED_FIELDS.values()).count())
-    if faults := tallies.where("fault IS NOT NULL").orderBy("doc_id").take(_LOGGED_FAULTS):
-        log.warning("Corrupt documents in %s include: %s", source, "; ".join(f"{f.doc_id} ({f.fault})" for f in faults))
-    counts = match_counts(weight="if(fault IS NULL, count, 0)")
-    return validate(tallies, lists).agg(F.count("fault").alias("corrupt_documents"), *counts)
+    figures = _check_only(spark, source, read_lookup_tables(spark, store))
+    rows = [
+        {
+            "list_name": name,
+            "records": figures["records"],
+            "found": figures[f"{field}_found"],
+            "not_found": figures[f"{field}_not_found"],
+        }
+        for name, field in CHECKED_FIELDS.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def _check_only(spark: SparkSession, source: str, lists: DataFrame) -> dict[str, int]:
+    """``corrupt_documents`` and the match counts, in one pass that writes nothing. The first fault is logged."""
+    totals = validate(scan_envelopes(read_documents(spark, source)), lists).agg(
+        F.expr("count(fault) AS corrupt_documents"),
+        F.expr("min(struct(doc_id, fault)) FILTER (WHERE fault IS NOT NULL) AS first_fault"),
+        *match_counts(weight="int(fault IS NULL)"),
+    )
+    figures = totals.first().asDict()
+    if first_fault := figures.pop("first_fault"):
+        log.warning("%d corrupt documents in %s, first %s: %s", figures["corrupt_documents"], source, *first_fault)
+    return figures
 
 
 def read_envelopes(spark: SparkSession, source: str, quarantine: str) -> DataFrame:

@@ -4,7 +4,7 @@ A run writes its datasets into a folder of its own and then adds one small manif
 
     <location>/_versions/0000000002.json        the highest number is current
     <location>/v0000000002-1f3a9c0e/shards/...
-    <location>/v0000000002-1f3a9c0e/quarantine/...
+    <location>/v0000000002-1f3a9c0e/refused_files/...
 
 So a rerun replaces the output, a failed run publishes nothing, and a job may read the location that it
 writes to. No data is renamed or overwritten, which also holds on object stores. Nothing is deleted either:
@@ -27,10 +27,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keyloom.sources.filesystem import child_names, open_file, qualified, write_file
+from keyloom.sources.filesystem import child_names, literal_glob, open_file, qualified, write_file
 
 log = logging.getLogger(__name__)
 
+# Set to true, this fails a run that would otherwise set input aside and publish the rest.
+STRICT_SETTING = "spark.keyloom.strict"
+
 _MANIFEST_NAME = re.compile(r"(\d{10})\.json")
 _FOLDER_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
@@ -57,7 +60,8 @@ class Snapshot:
         schema = StructType.fromJson(self.schemas[dataset])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        tables = [self.spark.read.schema(schema).parquet(f"{self.location}/{folder}") for folder in folders]
+        paths = [literal_glob(f"{self.location}/{folder}") for folder in folders]
+        tables = [self.spark.read.schema(schema).parquet(path) for path in paths]
         return reduce(DataFrame.unionByName, tables).select(*schema.names)
 
     def _folders(self, dataset: str) -> list[str]:
@@ -118,10 +122,17 @@ class Draft(Snapshot):
             count = self.write_table(name, rejected.hint("rebalance")).count()
             self.report(**{name: count})
             if count:
-                log.warning("%d rows set aside in %s", count, self.path(name))
+                self.announce_rejects(name, count)
 
         self.alongside(write)
 
+    def announce_rejects(self, name: str, count: int) -> None:
+        """Warn that input was set aside in dataset ``name``, or fail the run if the session is strict."""
+        message = f"{count} {name.replace('_', ' ')} set aside in {self.location}/{self.datasets[name][-1]}"
+        if self.spark.conf.get(STRICT_SETTING, "false").lower() == "true":
+            raise ValueError(message)
+        log.warning(message)
+
 
 def current(spark: SparkSession, location: str) -> Snapshot | None:
     """The latest published version of a location, or None if nothing was published there."""
@@ -162,7 +173,11 @@ def publish(spark: SparkSession, location: str, base: Snapshot | None = None) ->
 def revise(spark: SparkSession, source: str, output: str) -> AbstractContextManager[Draft]:
     """:func:`publish` for a job that changes ``source``. In place, the location keeps its other datasets."""
     in_place = qualified(spark, source) == qualified(spark, output)
-    return publish(spark, output, base=current(spark, output) if in_place else None)
+    base = current(spark, output) if in_place else None
+    if base:
+        # A stream that wrote this location cannot resume on top of tables that it didn't write.
+        base.properties.pop("stream", None)
+    return publish(spark, output, base)
 
 
 def unused_folders(snapshot: Snapshot) -> list[str]:

@@ -32,23 +32,24 @@ def run_batches(
     spark = arrivals.stream.sparkSession
     checkpoint = f"{qualified(spark, output)}/_runs/{run}"
     latest = current(spark, output)
-    if latest is None or latest.properties.get("run") != run:
+    progress = latest.properties.get("stream", {}) if latest else {}
+    if progress.get("run") != run:
         if is_folder(checkpoint):
             raise RuntimeError(f"Run {run!r} cannot resume, as {output} was replaced since; choose a new name")
         with publish(spark, output) as draft:
-            draft.properties.update(run=run, last_batch=-1)
+            draft.properties["stream"] = {"run": run, "last_batch": -1}
             start(draft)
-    elif latest.properties["last_batch"] >= 0 and not is_folder(checkpoint):
+    elif progress["last_batch"] >= 0 and not is_folder(checkpoint):
         raise RuntimeError(f"Run {run!r} cannot resume without {checkpoint}; choose a new name")
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         base = published(spark, output)
-        if number <= base.properties["last_batch"]:
+        if number <= base.properties["stream"]["last_batch"]:
             # Spark rebuilds the state of a replayed batch only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with publish(spark, output, base) as draft:
-            draft.properties["last_batch"] = number
+            draft.properties["stream"]["last_batch"] = number
             apply(draft, arrivals.unpack(batch))
 
     writer = arrivals.stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch)
@@ -90,4 +91,5 @@ def add_to_quarantine(draft: Draft, name: str, rejected: DataFrame) -> None:
     """Set aside the input that a batch could not take, along with that of earlier batches."""
     if count := rejected.count():
         add_part(draft, name, rejected)
+        draft.announce_rejects(name, count)
     add_to_report(draft, **{name: count})

@@ -5,9 +5,9 @@ from itertools import batched
 import pytest
 
 from keyloom import cli
-from keyloom.plans import export_jobs, json_jobs, lookup_jobs, shard_jobs, table_jobs
+from keyloom.plans import csv_jobs, export_jobs, json_jobs, lookup_jobs, shard_jobs, table_jobs
 from keyloom.record import NAMES
-from keyloom.sources.snapshots import current, published
+from keyloom.sources.snapshots import STRICT_SETTING, current, published
 from keyloom.sources.tables import read_keyed_table
 from tests.brute_force import MISS, Expected, shard
 from tests.helpers import dataset_folder, executed_plan, rows_of, write_files
@@ -55,6 +55,14 @@ def test_a_load_without_writing_only_reports(spark, table, expected, tmp_path):
     assert current(spark, tmp_path) is None
 
 
+def test_a_strict_session_publishes_nothing_if_a_file_is_refused(spark, table, tmp_path):
+    strict = spark.newSession()
+    strict.conf.set(STRICT_SETTING, "true")
+    with pytest.raises(ValueError, match="4 refused files"):
+        csv_jobs.csv_to_store(strict, table("csv_lines"), tmp_path, layout="list")
+    assert current(spark, tmp_path) is None
+
+
 def test_an_upsert_in_place_can_be_repeated(spark, table, tmp_path):
     first = rows_of(table_jobs.upsert_store(spark, table("org_store"), table("org_feed"), tmp_path), *NAMES)
     again = table_jobs.upsert_store(spark, tmp_path, table("org_feed"), tmp_path)

@@ -55,6 +55,10 @@ def test_unused_folders_are_named_and_left_alone(spark, tmp_path):
     assert (tmp_path / replaced).is_dir() and (tmp_path / "notes.txt").exists()
 
 
+def test_a_location_is_never_taken_for_a_pattern(spark, tmp_path):
+    assert put(spark, tmp_path / "run [1] {a,b} 100%", numbers=2).table("numbers").count() == 2
+
+
 def test_a_location_without_versions(spark, tmp_path):
     assert current(spark, tmp_path / "new") is None
     with pytest.raises(FileNotFoundError):
