@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -142,6 +143,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, show, save = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("keyloom").setLevel(logging.INFO)
+    # A local session runs a task per core in one JVM, whose default of 1 GB in all is too little. Any memory
+    # setting of the user's takes precedence over this one.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{os.cpu_count()}g")
     spark = SparkSession.builder.appName(f"keyloom {job.__name__}").getOrCreate()
     result = job(spark, **arguments)
     if save:

@@ -23,14 +23,18 @@ def split_lines(text: str) -> Column:
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a line, still in their quotes, or null if its quoting is broken."""
+    """The fields of a line, still in their quotes, as far as its quoting is sound."""
     return F.expr(
-        rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                  WHEN {line} RLIKE r'\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+\z'
-                  THEN regexp_extract_all(concat({line}, ','), r'({_FIELD_PATTERN}),') END"""
+        rf"""if(contains({line}, '"'), regexp_extract_all(concat({line}, ','), r'\G({_FIELD_PATTERN}),'),
+                split({line}, ','))"""
     )
 
 
+def field_count(line: str, fields: str) -> Column:
+    """How many ``fields`` a line has, or null if its quoting is broken, so that they don't add up to it."""
+    return F.expr(f"if(concat_ws(',', {fields}) = {line}, size({fields}), NULL)")
+
+
 def _text(fields: str, position: int) -> str:
     field = f"get({fields}, {position - 1})"
     return f"""if(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""

@@ -26,7 +26,7 @@ def _file_headers(lines: DataFrame) -> DataFrame:
     return _with_fields(headers).select(
         "file_id",
         "header_id",
-        F.array_size("fields").alias("header_width"),
+        csv_text.field_count("raw_line", "fields").alias("header_width"),
         csv_text.is_usual_header("raw_line").alias("usual_header"),
     )
 
@@ -36,7 +36,7 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
     shapes = _with_fields(lines).select(
         *lines.columns,
         F.expr("raw_line <> '' AS is_filled"),
-        F.array_size("fields").alias("width"),
+        csv_text.field_count("raw_line", "fields").alias("width"),
         csv_text.first_bad_integer("fields").alias("bad_field"),
     )
     reason = f"""CASE WHEN NOT is_data THEN NULL

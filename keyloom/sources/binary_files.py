@@ -19,7 +19,7 @@ from keyloom.sources.filesystem import File, Listing, list_files, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import is_table
-from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, read_files, read_pieces
+from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, piece_bytes, read_files, read_pieces
 
 BINARY = FileFormat(".pro")
 
@@ -40,7 +40,7 @@ def load_binary_files(spark: SparkSession, listing: Listing, layout: str) -> Dat
     """The listed files as rows. Large ones come in pieces that are decoded in parallel."""
 
     def read_large(files: DataFrame) -> DataFrame:
-        pieces = read_pieces(cut_each(files, _cut_between_frames))
+        pieces = read_pieces(cut_each(files, _cut_between_frames, piece_bytes(spark)))
         checked = SCANS[layout](pieces.selectExpr("struct(file_id, bytes_before) AS piece", "payload"), [])
         return all_or_nothing(pieces, corrupt(checked, "piece.*"))
 

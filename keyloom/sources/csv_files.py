@@ -124,12 +124,13 @@ def read_probes(spark: SparkSession, location: str) -> DataFrame:
     if is_table(location):
         return as_probes(spark.read.parquet(location))
     lines = _numbered_lines(spark, list_files(resolve(spark, location, "key_list"))).where("raw_line <> ''")
-    broken = F.raise_error(F.concat(F.lit("Broken quoting in key list at "), "line_id"))
+    is_broken = csv_text.field_count("raw_line", "fields").isNull()
+    error = F.raise_error(F.concat(F.lit("Broken quoting in key list at "), "line_id"))
     return lines.withColumn("fields", csv_text.split_fields("raw_line")).select(
         F.col("line_id").alias("probe_id"),
         F.col("file_id").alias("request_id"),
         F.expr("CAST(NULL AS timestamp_ntz) AS asked_at"),
-        F.coalesce(csv_text.field_text("fields", 1), broken).alias("probe_key"),
+        F.when(is_broken, error).otherwise(csv_text.field_text("fields", 1)).alias("probe_key"),
         "pos",
     )
 

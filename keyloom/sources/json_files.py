@@ -12,15 +12,22 @@ from keyloom.functions.json_text import json_element
 from keyloom.operators.envelopes import ENVELOPE_CLOSE, ENVELOPE_OPEN, scan_envelopes
 from keyloom.operators.faults import corrupt
 from keyloom.sources.filesystem import File, Listing, list_files, make_folder, open_file
-from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
+from keyloom.sources.part_files import PART_BYTES, FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import is_table
-from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, read_files, read_pieces
+from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, piece_bytes, read_files, read_pieces
 
-ENVELOPE = FileFormat(".json", ENVELOPE_OPEN.encode(), b",", ENVELOPE_CLOSE.encode())
+# A document takes several times its size while it is parsed, so its parts and pieces are that much smaller.
+_PARSED_GROWTH = 4
+
+ENVELOPE = FileFormat(".json", ENVELOPE_OPEN.encode(), b",", ENVELOPE_CLOSE.encode(), PART_BYTES // _PARSED_GROWTH)
 
 _ARRAY_NAME = re.compile(rb'[{,]\s*"org"\s*:\s*')
 
+# For each byte, whether it shapes a document and how it changes the depth.
+_IS_PUNCTUATION = np.array([byte in b'"{}[],' for byte in range(256)])
+_NESTING = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)])
+
 
 def read_documents(spark: SparkSession, location: str, whole: bool = False) -> DataFrame:
     """``doc_id`` and ``body`` of the envelopes in a landed table, a folder or an output. Files go by name."""
@@ -40,7 +47,7 @@ def _read_large(files: DataFrame) -> DataFrame:
     opened = rf"""if(bytes_before = 0, text, regexp_replace(text, r'\A,(?=[ \t\r\n]*\{{)', '{ENVELOPE_OPEN}'))"""
     closing = rf"if(NOT is_last AND endswith(rtrim(' \t\r\n', text), '}}'), '{ENVELOPE_CLOSE}', '')"
     pieces = (
-        read_pieces(cut_each(files, _cut_between_elements))
+        read_pieces(cut_each(files, _cut_between_elements, piece_bytes(files.sparkSession) // _PARSED_GROWTH))
         .withColumn("text", F.col("payload").cast("string"))
         .withColumn("payload", F.expr(f"binary(if(is_valid_utf8(text), concat({opened}, {closing}), text))"))
     )
@@ -51,31 +58,36 @@ def _read_large(files: DataFrame) -> DataFrame:
 def _cut_between_elements(file: File, size: int) -> Iterator[Piece]:
     """Cut at one comma of the ``org`` array per block, following only the quotes and brackets of the text."""
     cuts, outline = [(0, 0)], b""
-    offset = depth = quotes = elements = 0
+    offset = depth = elements = 0
+    in_string = False
     with open_file(file.uri) as stream:
         for block in _blocks_without_escapes(stream, size):
-            places = np.flatnonzero(np.isin(block, np.frombuffer(b'"{}[],', np.uint8)))
-            quotes_so_far = quotes + np.cumsum(block[places] == ord('"'))
-            quotes += np.count_nonzero(block[places] == ord('"'))
-            places = places[quotes_so_far % 2 == 0]
-            steps = np.zeros(len(block), np.int8)
-            steps[places] = np.isin(block[places], list(b"{[")).astype(np.int8) - np.isin(block[places], list(b"}]"))
-            depths = depth + np.cumsum(steps, dtype=np.int32)
-            commas = places[(block[places] == ord(",")) & (depths[places] == 2)]
-            # The outline is the document without its nested values. It ends with the name of the open member.
-            if len(top_level := np.flatnonzero(depths < 2)):
+            places, depths, in_string = _punctuation(block, depth, in_string)
+            commas = places[(block[places] == ord(",")) & (depths[1:] == 2)]
+            if depths.min() < 2:
+                # The outline is the document without its nested values. It ends with the name of the open member.
+                top_level = np.flatnonzero(np.repeat(depths < 2, np.diff(places, prepend=0, append=len(block))))
                 outline += block[top_level].tobytes()
-                commas, elements = commas[commas > top_level[-1]], 0
+                commas, elements = commas[commas > top_level.max(initial=-1)], 0
             elements += len(commas)
             if len(commas) and any(name.end() == len(outline) for name in _ARRAY_NAME.finditer(outline)):
                 cuts.append((offset + int(commas[-1]), elements))
-            offset, depth = offset + len(block), int(depths[-1])
+            offset, depth = offset + len(block), depths[-1]
     if len(_ARRAY_NAME.findall(outline)) > 1:
         del cuts[1:]
     for (start, records_before), (end, _) in zip(cuts, [*cuts[1:], (file.size, None)]):
         yield Piece(file.uri, start, end, records_before)
 
 
+def _punctuation(block: np.ndarray, depth: int, in_string: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The brackets and commas outside strings, the depth at first and after each, and whether a string stays open."""
+    places = np.flatnonzero(_IS_PUNCTUATION[block])
+    is_quote = block[places] == ord('"')
+    in_strings = np.logical_xor.accumulate(np.append(in_string, is_quote))
+    places = places[~is_quote & ~in_strings[1:]]
+    return places, np.cumsum(np.append(depth, _NESTING[block[places]])), in_strings[-1]
+
+
 def _blocks_without_escapes(stream: pa.NativeFile, size: int) -> Iterator[np.ndarray]:
     """The file in blocks, with escaped backslashes and quotes blanked out."""
     while block := stream.read(size):
@@ -94,7 +106,7 @@ def write_chunks(records: DataFrame, order: str, folder: str) -> None:
     """Write the records of each ``chunk_no`` in ``order`` as the envelope ``chunk-<chunk_no>.json``."""
     chunks = records.repartition("chunk_no").sortWithinPartitions(order)
     stem = F.expr("concat('chunk-', lpad(string(chunk_no), 15, '0'))")
-    write_parts(chunks, json_element(), folder, ENVELOPE, stem, part_bytes=None)
+    write_parts(chunks, json_element(), folder, ENVELOPE._replace(part_bytes=None), stem)
     make_folder(folder)
 
 

@@ -24,26 +24,23 @@ PART_BYTES = 32 << 20
 
 
 class FileFormat(NamedTuple):
-    """A file's name ``suffix``, and the bytes before, between and after its rows."""
+    """A file's name ``suffix``, the bytes before, between and after its rows, and the size at which it is full."""
 
     suffix: str
     head: bytes = b""
     separator: bytes = b""
     tail: bytes = b""
+    part_bytes: int | None = PART_BYTES
 
 
 def write_parts(
-    rows: DataFrame,
-    content: Column,
-    folder: str,
-    file_format: FileFormat,
-    stem: Column | None = None,
-    part_bytes: int | None = PART_BYTES,
+    rows: DataFrame, content: Column, folder: str, file_format: FileFormat, stem: Column | None = None
 ) -> None:
-    """Write the ``content`` of sorted rows to ``<stem>-<partition>-<number><suffix>``, about ``part_bytes`` each.
+    """Write the ``content`` of sorted rows to files named ``<stem>-<partition>-<number><suffix>``.
 
-    With ``part_bytes`` None, each run of rows with one stem becomes the single file ``<stem><suffix>``.
+    In a format without ``part_bytes``, each run of rows with one stem becomes the single file ``<stem><suffix>``.
     """
+    part_bytes = file_format.part_bytes
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()

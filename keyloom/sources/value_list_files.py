@@ -42,8 +42,8 @@ def write_edition(lists: DataFrame, folder: str) -> None:
         .withColumn("text", F.expr(f"concat({comma}, text)"))
         .sortWithinPartitions(*ENTRY_KEY)
     )
-    document = FileFormat(".json", head=b"{", tail=b"}}")
-    write_parts(ordered, F.col("text"), folder, document, F.lit("value_lists"), part_bytes=None)
+    document = FileFormat(".json", head=b"{", tail=b"}}", part_bytes=None)
+    write_parts(ordered, F.col("text"), folder, document, F.lit("value_lists"))
 
 
 def read_lookup_tables(spark: SparkSession, location: str) -> DataFrame:

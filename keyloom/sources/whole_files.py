@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators.skew import lookup_join
 from keyloom.sources.filesystem import File, Listing, literal_glob, open_file
 from keyloom.sources.part_files import PART_BYTES
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, write_aside
 
 PIECE_BYTES_SETTING = "spark.keyloom.pieceBytes"
 
@@ -63,9 +64,8 @@ def file_table(spark: SparkSession, files: Sequence[File]) -> DataFrame:
     return spark.createDataFrame(table).withColumnRenamed("uri", "file_id")
 
 
-def cut_each(files: DataFrame, cut: Callable[[File, int], Iterator[Piece]]) -> DataFrame:
+def cut_each(files: DataFrame, cut: Callable[[File, int], Iterator[Piece]], size: int) -> DataFrame:
     """The pieces of files whose record boundaries can only be found by skimming each from its start."""
-    size = piece_bytes(files.sparkSession)
     pieces = F.udf(lambda uri, length: list(cut(File(uri, length), size)), f"array<struct<{PIECE_SCHEMA}>>")
     return files.select(F.inline(pieces("file_id", "size")))
 
@@ -88,10 +88,13 @@ def read_pieces(pieces: DataFrame) -> DataFrame:
             )
 
     pieces = materialize(pieces)
-    return pieces.repartition(pieces.count()).mapInArrow(read, _CONTENT_SCHEMA)
+    spread = pieces.repartition(pieces.count())
+    # Spark would take the content to be as small as this list of ranges, and broadcast it. Coming from an RDD,
+    # the list is of unknown size, which counts as huge.
+    return pieces.sparkSession.createDataFrame(spread.rdd, spread.schema).mapInArrow(read, _CONTENT_SCHEMA)
 
 
 def all_or_nothing(pieces: DataFrame, faulty: DataFrame) -> DataFrame:
     """Keep nothing but the first ``faulty`` piece of a damaged file, so that it reads as one corrupt input."""
-    first_faults = materialize(faulty.groupBy("file_id").agg(F.min("bytes_before").alias("first_fault")))
-    return pieces.join(first_faults, "file_id", "left").where("bytes_before = coalesce(first_fault, bytes_before)")
+    first_faults = write_aside(faulty.groupBy("file_id").agg(F.min("bytes_before").alias("first_fault")))
+    return lookup_join(pieces, first_faults, ["file_id"]).where("bytes_before = coalesce(first_fault, bytes_before)")

@@ -4,14 +4,18 @@ import csv
 import io
 import json
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import range_sorted
+from keyloom.operators.skew import fits_broadcast
 from keyloom.plans import binary_jobs, csv_jobs, export_jobs, json_jobs, lookup_jobs
 from keyloom.record import NAMES
-from keyloom.sources.csv_files import read_probes
+from keyloom.sources.binary_files import read_binary_files
+from keyloom.sources.csv_files import read_lines, read_probes
+from keyloom.sources.json_files import read_documents
 from keyloom.sources.part_files import FileFormat, write_parts
 from keyloom.sources.snapshots import published
 from keyloom.sources.whole_files import PIECE_BYTES_SETTING
@@ -54,6 +58,22 @@ def test_csv_files(reader, tmp_path):
     assert (line.rpartition("/")[2], reason, bad_lines) == ("c.csv 0000000000042", "quoting", 1)
 
 
+@pytest.mark.parametrize(
+    ("read", "content"),
+    [
+        pytest.param(read_lines, csv_file(RECORDS), id="csv"),
+        pytest.param(read_documents, envelope(*RECORDS), id="json"),
+        pytest.param(partial(read_binary_files, layout="list"), frame(*map(encode, RECORDS)), id="list"),
+    ],
+)
+def test_a_large_file_is_spread_over_tasks_and_never_taken_for_a_small_table(spark, tmp_path, read, content):
+    session = spark.newSession()
+    session.conf.set(PIECE_BYTES_SETTING, "1000")
+    rows = read(session, write_files(tmp_path, {"large": content}))
+    assert not fits_broadcast(rows)
+    assert rows.select(F.spark_partition_id()).distinct().count() >= 3
+
+
 def test_json_files(reader, tmp_path):
     plain, indented = envelope(*RECORDS, ensure_ascii=False), envelope(*RECORDS, indent=1)
     files = {
@@ -106,7 +126,8 @@ def test_key_lists(spark, tmp_path):
 
 def test_parts_roll_over_in_name_order(large_spark, tmp_path):
     rows = range_sorted(large_spark.range(500).repartition(3), "id")
-    write_parts(rows, F.col("id").cast("string"), f"file:{tmp_path}", FileFormat(".json", b"[", b",", b"]"), None, 50)
+    arrays = FileFormat(".json", b"[", b",", b"]", part_bytes=50)
+    write_parts(rows, F.col("id").cast("string"), f"file:{tmp_path}", arrays)
     files = sorted(tmp_path.iterdir())
     assert [number for file in files for number in json.loads(file.read_text())] == list(range(500))
     assert len(files) > 30 and max(file.stat().st_size for file in files) < 60
