@@ -16,11 +16,12 @@ from keyloom.record import NAMES
 from keyloom.workspace import materialize
 
 _SLICE = ["org", "slice"]
+_MAX_SLICES = 10_000
 
 
 def _sliced(rows: DataFrame, order: Column) -> DataFrame:
     """Add ``slice``: 0 for an ordinary key, and for a hot one a number from 1 that never falls as ``order`` rises."""
-    hot, slices = has_hot_key(rows, ["org"]), shuffle_width(rows)
+    hot, slices = has_hot_key(rows, ["org"]), min(shuffle_width(rows), _MAX_SLICES)
     placed = rows.withColumn("_place", order.cast("double"))
     cuts = placed.approxQuantile("_place", [step / slices for step in range(slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]

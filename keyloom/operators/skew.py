@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks evenly loaded: joins that survive hot keys, and the size checks that choose between them."""
 
 from collections.abc import Sequence
 
@@ -9,14 +9,21 @@ from keyloom.workspace import write_aside
 
 MAX_HOT_KEYS = 10_000
 
+_MIN_WIDTH = 64
+_SPLIT_MEGABYTES = 128
+
 # A stream has no key counts to look at beforehand, so all its keys are spread this many ways.
 _STREAM_SALTS = 16
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """How many tasks a shuffle of ``rows`` should be able to keep busy."""
+    """Into how many groups a hot key must be split so that they fall evenly on the tasks of a shuffle."""
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, _MIN_WIDTH)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,8 +31,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark broadcasts such a side of a join by itself, so the other side is never shuffled.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal rows out by their first column if they lie in too few files to keep the cores busy.
+
+    A Parquet row group cannot be split, and parsing costs far more than moving it. Large inputs stay in place.
+    """
+    cores, megabytes = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) >> 20
+    tasks = min(cores, megabytes)
+    if megabytes < _SPLIT_MEGABYTES * cores and tasks > max(len(rows.inputFiles()), 1):
+        return rows.repartition(tasks, rows.columns[0])
+    return rows
 
 
 def measured(summary: DataFrame) -> DataFrame:

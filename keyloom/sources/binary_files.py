@@ -18,7 +18,7 @@ from keyloom.operators.ordering import numbered_across_files, range_sorted
 from keyloom.sources.filesystem import File, Listing, list_files, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
-from keyloom.sources.tables import is_table
+from keyloom.sources.tables import is_table, read_landed
 from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, piece_bytes, read_files, read_pieces
 
 BINARY = FileFormat(".pro")
@@ -32,7 +32,7 @@ _MAX_FRAME_BYTES = 256 << 20
 def read_binary_files(spark: SparkSession, location: str, layout: str) -> DataFrame:
     """``file_id`` and ``payload`` of the ``list`` or ``map`` files in a landed table, a folder or an output."""
     if is_table(location):
-        return spark.read.parquet(location).select("file_id", "payload")
+        return read_landed(spark, location, "file_id", "payload")
     return load_binary_files(spark, list_files(resolve(spark, location, layout)), layout)
 
 

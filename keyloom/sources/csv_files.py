@@ -12,7 +12,7 @@ from keyloom.record import NAMES
 from keyloom.sources.filesystem import Listing, list_files, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
-from keyloom.sources.tables import is_table
+from keyloom.sources.tables import is_table, read_landed
 from keyloom.sources.whole_files import PIECE_SCHEMA, Piece, piece_bytes, read_files, read_pieces
 
 RECORDS = FileFormat(".csv", head=f"{','.join(csv_text.USUAL_HEADER)}\n".encode())
@@ -24,7 +24,7 @@ _TERMINATED_LINE = re.compile(f"{csv_text.LINE_PATTERN}\n".encode())
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """``line_id``, ``file_id`` and ``raw_line`` of the CSV files in a landed table, a folder or an output."""
     if is_table(location):
-        return spark.read.parquet(location).select("line_id", "file_id", "raw_line")
+        return read_landed(spark, location, "line_id", "file_id", "raw_line")
     return load_lines(spark, list_files(resolve(spark, location, "csv")))
 
 

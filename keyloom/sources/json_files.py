@@ -14,7 +14,7 @@ from keyloom.operators.faults import corrupt
 from keyloom.sources.filesystem import File, Listing, list_files, make_folder, open_file
 from keyloom.sources.part_files import PART_BYTES, FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
-from keyloom.sources.tables import is_table
+from keyloom.sources.tables import is_table, read_landed
 from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, piece_bytes, read_files, read_pieces
 
 # A document takes several times its size while it is parsed, so its parts and pieces are that much smaller.
@@ -32,7 +32,7 @@ _NESTING = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)])
 def read_documents(spark: SparkSession, location: str, whole: bool = False) -> DataFrame:
     """``doc_id`` and ``body`` of the envelopes in a landed table, a folder or an output. Files go by name."""
     if is_table(location):
-        return spark.read.parquet(location).select("doc_id", "body")
+        return read_landed(spark, location, "doc_id", "body")
     return load_documents(spark, list_files(resolve(spark, location, "json")), whole)
 
 

@@ -16,7 +16,7 @@ from keyloom.sources.binary_files import BINARY, load_binary_files
 from keyloom.sources.filesystem import Listing, child_names, is_folder, list_files, qualified
 from keyloom.sources.part_files import write_empty_part, write_parts
 from keyloom.sources.snapshots import Draft, current
-from keyloom.sources.tables import is_table
+from keyloom.sources.tables import is_table, read_landed
 from keyloom.sources.whole_files import file_table
 
 _SHARD_NAME = "Org%d.pro"
@@ -51,14 +51,14 @@ class ShardedDataset:
     def files(self, shards: Collection[int] | None = None) -> DataFrame:
         """The files of all shards, or of the chosen ones alone, each with the ``shard`` that it is named for."""
         if is_table(self.path):
-            files = self.spark.read.parquet(self.path).select("file_id", "shard", "payload")
+            files = read_landed(self.spark, self.path, "file_id", "shard", "payload")
             return files if shards is None else files.where(f"shard IN ({', '.join(map(str, shards)) or 'NULL'})")
         return self._with_shard(load_binary_files(self.spark, self._listing(shards), "list"))
 
     def file_sizes(self) -> DataFrame:
         """``shard`` and ``n_bytes`` of every file."""
         if is_table(self.path):
-            return self.files().selectExpr("shard", "octet_length(payload) AS n_bytes")
+            return self.spark.read.parquet(self.path).selectExpr("shard", "octet_length(payload) AS n_bytes")
         return self._with_shard(file_table(self.spark, self._listing().files)).selectExpr("shard", "size AS n_bytes")
 
     def _listing(self, shards: Collection[int] | None = None) -> Listing:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import range_sorted
+from keyloom.operators.skew import spread_for_parsing
 from keyloom.record import NAMES, NON_KEY_NAMES, record_schema, with_zero_values
-from keyloom.sources.snapshots import Draft, Snapshot, current
+from keyloom.sources.snapshots import Draft, Snapshot, current, resolve
 
 CSV_LINES = "line_id bigint, file_id bigint, raw_line string"
 JSON_DOCS = "doc_id bigint, body string"
@@ -23,6 +24,11 @@ def table_location(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def read_landed(spark: SparkSession, location: str, *columns: str) -> DataFrame:
+    """A table of raw lines or files, the first of whose ``columns`` identifies a row."""
+    return spread_for_parsing(spark.read.parquet(location).select(*columns))
+
+
 def read_feed(spark: SparkSession, location: str) -> DataFrame:
     """Typed records as they were sent: ``seq``, ``sent_at`` and the fields, with nulls read as zero values."""
     return with_zero_values(spark.read.parquet(location).select("seq", "sent_at", *NAMES))
@@ -30,8 +36,7 @@ def read_feed(spark: SparkSession, location: str) -> DataFrame:
 
 def read_key_value_dump(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of ``entry_key`` and ``payload``, one message each."""
-    snapshot = current(spark, location)
-    return (snapshot.table("entries") if snapshot else spark.read.parquet(location)).select("entry_key", "payload")
+    return read_landed(spark, resolve(spark, location, "entries"), "entry_key", "payload")
 
 
 def read_keyed_table(spark: SparkSession, location: str) -> DataFrame:

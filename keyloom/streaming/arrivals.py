@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.operators.skew import spread_for_parsing
 from keyloom.record import with_zero_values
 from keyloom.sources.filesystem import File, Listing, is_folder, literal_glob, qualified
 from keyloom.sources.snapshots import resolve
@@ -42,7 +43,7 @@ def raw_arrivals(
 ) -> Arrivals:
     """A landed table as a stream, or the names of newly landed files, which ``load`` then reads as in a batch job."""
     if is_table(location):
-        return Arrivals(table_stream(spark, location, table_schema, files_per_batch))
+        return Arrivals(table_stream(spark, location, table_schema, files_per_batch), spread_for_parsing)
 
     def unpack(batch: DataFrame) -> DataFrame:
         return load(spark, Listing.of(File(*row) for row in batch.collect()))
