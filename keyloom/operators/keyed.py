@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.skew import split_by_changes
 from keyloom.record import NAMES, NON_KEY_NAMES
 
 
@@ -26,12 +27,13 @@ def last_sent(feed: DataFrame) -> DataFrame:
     return last_by_key(feed.select(*NAMES, "seq"), ["org"], ["seq"])
 
 
+def _packed(records: DataFrame, name: str, *also: str) -> DataFrame:
+    return records.selectExpr("org", f"struct({', '.join(NON_KEY_NAMES)}) AS {name}", *also)
+
+
 def _old_and_new(store: DataFrame, feed: DataFrame) -> DataFrame:
     """Per key the stored fields (``old``), the feed's last fields (``new``) and their ``seq``, in one shuffle."""
-    fields = f"struct({', '.join(NON_KEY_NAMES)})"
-    both = store.selectExpr("org", f"{fields} AS old").unionByName(
-        feed.selectExpr("org", f"{fields} AS new", "seq"), allowMissingColumns=True
-    )
+    both = _packed(store, "old").unionByName(_packed(feed, "new", "seq"), allowMissingColumns=True)
     return both.groupBy("org").agg(
         F.first("old", ignorenulls=True).alias("old"), F.max_by("new", "seq").alias("new"), F.max("seq").alias("seq")
     )
@@ -41,15 +43,18 @@ def upsert(store: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge the feed's last record of each key into the store, giving its ``seq`` and the ``outcome``."""
     outcome = """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
                       WHEN old = new THEN 'unchanged' ELSE 'updated' END AS outcome"""
-    merged = _old_and_new(store, feed).selectExpr("org", "coalesce(new, old) AS winner", "seq", outcome)
+    touched, untouched = split_by_changes(store, feed, "org")
+    pairs = _old_and_new(touched, feed).unionByName(_packed(untouched, "old"), allowMissingColumns=True)
+    merged = pairs.selectExpr("org", "coalesce(new, old) AS winner", "seq", outcome)
     return merged.select("*", "winner.*").select(*NAMES, "seq", "outcome")
 
 
 def changed_fields(store: DataFrame, feed: DataFrame) -> DataFrame:
     """One row for each stored field that :func:`upsert` would change, with both values as text."""
     comparisons = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in NON_KEY_NAMES)
+    touched, _ = split_by_changes(store, feed, "org")
     return (
-        _old_and_new(store, feed)
+        _old_and_new(touched, feed)
         .where("old <> new")
         .selectExpr("org", f"stack({len(NON_KEY_NAMES)}, {comparisons}) AS (field_name, old_value, new_value)", "seq")
         .where("old_value <> new_value")

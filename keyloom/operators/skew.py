@@ -97,3 +97,14 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = wanted.select(key)
     return table.join(keys, key, "left_semi") if fits_broadcast(keys) else table
+
+
+def split_by_changes(table: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that must be merged with ``changes``, and those that can pass by unshuffled.
+
+    The second part is empty unless a large table meets changes whose keys are few enough to be sent to it.
+    """
+    keys = changes.select(key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table, table.limit(0)
+    return table.join(keys, key, "left_semi"), table.join(keys, key, "left_anti")

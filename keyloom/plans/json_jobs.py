@@ -66,7 +66,8 @@ def load_store(draft: Draft, source: str, lists: DataFrame) -> DataFrame:
         draft.report(stored_keys=keys, stored_employees=employees)
 
     draft.alongside(write_store)
-    draft.report(stored_entries=write_lookup_tables(draft, lists).count())
+    write_lookup_tables(draft, lists)
+    draft.report(stored_entries=draft.row_count("lookup_tables"))
     return records
 
 

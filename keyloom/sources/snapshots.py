@@ -23,11 +23,12 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keyloom.sources.filesystem import child_names, literal_glob, open_file, qualified, write_file
+from keyloom.sources.filesystem import child_names, list_files, literal_glob, open_file, qualified, write_file
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,11 @@ class Snapshot:
         tables = [self.spark.read.schema(schema).parquet(path) for path in paths]
         return reduce(DataFrame.unionByName, tables).select(*schema.names)
 
+    def row_count(self, dataset: str) -> int:
+        """The rows of a Parquet dataset of few files, from their footers and without a job."""
+        files = list_files(self.path(dataset)).files
+        return sum(_footer_rows(file.uri) for file in files)
+
     def _folders(self, dataset: str) -> list[str]:
         if dataset not in self.datasets:
             raise LookupError(f"{self.location} has no dataset {dataset!r}, only {sorted(self.datasets)}")
@@ -119,7 +125,8 @@ class Draft(Snapshot):
         """Set aside input that the run could not take, alongside its other work, and report how many rows that is."""
 
         def write() -> None:
-            count = self.write_table(name, rejected.hint("rebalance")).count()
+            self.write_table(name, rejected.hint("rebalance"))
+            count = self.row_count(name)
             self.report(**{name: count})
             if count:
                 self.announce_rejects(name, count)
@@ -188,6 +195,11 @@ def unused_folders(snapshot: Snapshot) -> list[str]:
     return [name for name in finished if name not in needed]
 
 
+def _footer_rows(uri: str) -> int:
+    with open_file(uri) as stream:
+        return pq.read_metadata(stream).num_rows
+
+
 def _contents(snapshot: Snapshot) -> dict[str, dict]:
     return {"properties": snapshot.properties, "datasets": snapshot.datasets, "schemas": snapshot.schemas}
 

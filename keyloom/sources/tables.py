@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import range_sorted
-from keyloom.operators.skew import spread_for_parsing
+from keyloom.operators.skew import split_by_changes, spread_for_parsing
 from keyloom.record import NAMES, NON_KEY_NAMES, record_schema, with_zero_values
 from keyloom.sources.snapshots import Draft, Snapshot, current, resolve
 
@@ -49,10 +49,13 @@ def read_keyed_table(spark: SparkSession, location: str) -> DataFrame:
 
 def published_store(snapshot: Snapshot) -> DataFrame:
     """All columns of a published store. Where a stream has left several parts, each key's last record counts."""
-    rows = snapshot.table("store")
-    if len(snapshot.datasets["store"]) > 1:
-        return last_by_key(rows, ["org"], snapshot.properties["store_order"])
-    return rows
+    oldest = snapshot.table("store", slice(1))
+    if len(snapshot.datasets["store"]) < 2:
+        return oldest
+    later = snapshot.table("store", slice(1, None))
+    touched, untouched = split_by_changes(oldest, later, "org")
+    settled = last_by_key(later.unionByName(touched), ["org"], snapshot.properties["store_order"])
+    return settled.unionByName(untouched)
 
 
 def write_keyed_table(draft: Draft, records: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 
+pytest.register_assert_rewrite("tests.result_checks")
+
 # Without broadcasts or merged partitions, small tables take the paths that large ones take on a cluster.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -20,7 +22,7 @@ AS_IF_LARGE = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -5,8 +5,10 @@ import io
 import json
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import range_sorted
@@ -15,6 +17,7 @@ from keyloom.plans import binary_jobs, csv_jobs, export_jobs, json_jobs, lookup_
 from keyloom.record import NAMES
 from keyloom.sources.binary_files import read_binary_files
 from keyloom.sources.csv_files import read_lines, read_probes
+from keyloom.sources.filesystem import list_files
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.part_files import FileFormat, write_parts
 from keyloom.sources.snapshots import published
@@ -133,6 +136,19 @@ def test_parts_roll_over_in_name_order(large_spark, tmp_path):
     assert len(files) > 30 and max(file.stat().st_size for file in files) < 60
 
 
+def test_a_task_that_dies_halfway_and_is_retried_leaves_the_same_files(large_spark, tmp_path):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 5 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    rows = range_sorted(large_spark.range(500), "id").mapInArrow(die_once, "id bigint")
+    write_parts(rows, F.expr("id || ','"), f"file:{tmp_path}", FileFormat(".txt", part_bytes=50))
+    written = [Path(file.uri.removeprefix("file:")).read_text() for file in list_files(f"file:{tmp_path}").files]
+    assert "".join(written) == "".join(f"{number}," for number in range(500))
+
+
 def test_prepared_forms_have_exactly_the_expected_bytes(large_spark, tmp_path):
     source, output = write_files(tmp_path / "in", {"a.csv": csv_file(RECORDS)}), tmp_path / "out"
     csv_jobs.write_all_forms(large_spark, source, output, 32)

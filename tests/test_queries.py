@@ -1,120 +1,11 @@
-"""Every ready-made query on the sample tables, on awkward ones and on empty ones.
+"""Every ready-made query on the sample tables, on awkward ones and on empty ones."""
 
-Exact results are compared with DuckDB or with brute force, and estimates with their error bounds.
-"""
-
-import math
-import sys
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from itertools import combinations
 
 import pytest
 
-from keyloom.cli import ready_made_queries
-from tests.brute_force import Expected, flags, grouped, shard
-from tests.plain_codecs import encode
-
-QUERIES = ready_made_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
-
-
-def check_approx_distinct_keys(tables, rows):
-    groups = {("all", ""): [record for _, record in tables.feed]}
-    for grain in ("country", "industry"):
-        groups |= grouped(groups["all", ""], lambda record, grain=grain: (grain, getattr(record, grain)))
-    assert Counter(row[:3] for row in rows) == Counter((*group, len(held)) for group, held in groups.items())
-    for grain, entry, _, estimate in rows:
-        keys = len({record.org for record in groups[grain, entry]})
-        assert abs(estimate - keys) <= max(2, 0.05 * keys)
-
-
-def check_approx_key_filter(tables, rows):
-    assert Counter(row[:2] for row in rows) == Counter(Counter(key for _, key in tables.probes).items())
-    stored = {record.org for record in tables.store}
-    assert all(maybe for key, _, maybe in rows if key in stored)
-    absent = [maybe for key, _, maybe in rows if key not in stored]
-    assert sum(absent) <= 0.01 * len(absent) + 2
-
-
-def check_approx_hot_keys(tables, rows):
-    counts = Counter(record.org for _, record in tables.feed)
-    assert sorted(rows) == sorted((key, shard(key), n) for key, n in counts.items() if 200 * n >= len(tables.feed))
-
-
-def check_approx_record_size_quantiles(tables, rows):
-    shards = grouped((record for _, record in tables.feed), lambda record: shard(record.org))
-    assert sorted(row[:3] for row in rows) == [(s, pct, len(shards[s])) for s in sorted(shards) for pct in (50, 90, 99)]
-    for number, percent, count, estimate in rows:
-        sizes = [len(encode(record)) for record in shards[number]]
-        assert estimate in sizes
-        assert sum(size < estimate for size in sizes) <= (percent + 0.5) / 100 * count + 1
-        assert sum(size <= estimate for size in sizes) >= (percent - 0.5) / 100 * count - 1
-
-
-def check_approx_key_overlap(tables, rows):
-    keys = {
-        "key_probes": {key for _, key in tables.probes},
-        "kv_entries": set(tables.dump),
-        "org_feed": {record.org for _, record in tables.feed},
-        "org_store": {record.org for record in tables.store},
-    }
-    assert sorted(row[:2] for row in rows) == list(combinations(keys, 2))
-    for left, right, union, shared in rows:
-        allowed = 0.05 * len(keys[left] | keys[right]) + 2
-        assert abs(union - len(keys[left] | keys[right])) <= allowed
-        assert abs(shared - len(keys[left] & keys[right])) <= allowed
-        assert 0 <= shared <= union
-
-
-def check_predict_missing_industry(tables, rows):
-    def role(record):
-        if not record.industry or ("Ind", record.industry) not in tables.stored_lists:
-            return "fill"
-        return "train" if shard(record.org, 5) else "test"
-
-    roles = grouped(tables.store, role)
-    wanted = [(record.org, name, record.industry) for name in ("test", "fill") for record in roles[name]]
-    assert sorted(row[:3] for row in rows) == sorted(wanted)
-    assert {row[3] for row in rows} <= ({record.industry for record in roles["train"]} or {None})
-    if len(roles["train"]) >= 1000:
-        assert sum(row[1] == "test" and row[2] == row[3] for row in rows) >= 0.7 * len(roles["test"])
-
-
-def check_flag_implausible_records(tables, rows):
-    everything = {*tables.feed, *((None, record) for record in tables.store)}
-    valid = {(seq, record) for seq, record in everything if all(flags(record, tables.stored_lists))}
-    flagged = [(row[1], row[2:11]) for row in rows]
-    assert len(set(flagged)) == len(flagged) and set(flagged) <= valid
-    assert all(reasons and 1 < score < math.inf for *_, reasons, score, _ in rows)
-    if len(valid) >= 1000:
-        absurd = {(seq, r) for seq, r in valid if not 1500 < r.founded < 2100 or not 0 <= r.no_emp < 10**8}
-        assert absurd <= set(flagged) and len(flagged) < 0.05 * len(valid)
-
-
-def check_corrupt_input_report(tables, rows):
-    assert Counter(row[:3] for row in rows) == Counter(tables.corrupt_input_report())
-    assert all(row[3] for row in rows)
-
-
-CHECKS = {name.removeprefix("check_"): check for name, check in globals().items() if name.startswith("check_")}
-
-
-def compare(name, tables, columns, rows):
-    if name in CHECKS:
-        CHECKS[name](tables, rows)
-        return
-    if name in STATEMENTS:
-        expected_columns, expected = tables.sql(STATEMENTS[name])
-        assert columns == expected_columns
-    else:
-        expected = list(getattr(tables, name)())
-    surplus, lacking = Counter(rows) - Counter(expected), Counter(expected) - Counter(rows)
-    assert (list(surplus)[:3], list(lacking)[:3]) == ([], [])
+from tests.brute_force import Expected
+from tests.result_checks import QUERIES, compare
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -128,7 +19,7 @@ def runs(request):
         return result.columns, [tuple(row) for row in result.collect()]
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     names = [params["name"] for params in selected if params["runs"] == request.param]
     yield Expected(folder), {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)

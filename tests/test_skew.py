@@ -1,5 +1,6 @@
 """The operators that keep a hot key, a huge group or a flood of copies from landing in one task."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from keyloom.operators.history import _sliced
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import range_sorted, with_position
-from keyloom.operators.skew import lookup_join, narrowed_to, salted_join
+from keyloom.operators.skew import lookup_join, narrowed_to, salted_join, split_by_changes
 from keyloom.operators.value_lists import validate
+from tests import odd_tables
+from tests.brute_force import Expected
 from tests.helpers import executed_plan, rows_of
+from tests.result_checks import QUERIES, compare
 
 ROWS = 12_000
 
@@ -54,6 +58,20 @@ def test_a_few_keys_are_sent_to_the_table(spark, large_spark):
     assert narrowed_to(large_spark.range(100), large_spark.range(3), "id").count() == 100
 
 
+@pytest.mark.parametrize("name", ["keyed_table_upsert", "store_change_set", "stream_keyed_upsert"])
+def test_a_small_feed_is_merged_without_shuffling_a_large_store(spark, tmp_path, name):
+    tables = odd_tables.build()
+    rng = random.Random(3)
+    tables["org_store"] += [odd_tables.random_record(rng, f"{rng.getrandbits(64):x}") for _ in range(3000)]
+    folder = odd_tables.write(tmp_path, tables)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40000")
+    store, feed = (session.read.parquet(f"{folder}/{table}.parquet") for table in ("org_store", "org_feed"))
+    assert split_by_changes(store, feed, "org")[1].count() > 3000
+    result = QUERIES[name](session, folder)
+    compare(name, Expected(folder), result.columns, [tuple(row) for row in result.collect()])
+
+
 def test_last_records_are_reduced_before_the_shuffle(large_spark):
     plan = executed_plan(last_by_key(skewed(large_spark).withColumn("seq", F.rand(1)), ["key"], ["seq"]))
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan.partition("Exchange")[2]

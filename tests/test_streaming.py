@@ -15,7 +15,7 @@ from tests import odd_tables
 from tests.brute_force import Expected, grouped
 from tests.helpers import rows_of, write_files
 from tests.plain_codecs import HEADER, Record, csv_line, envelope
-from tests.test_queries import compare
+from tests.result_checks import compare
 
 # Each query's stream, with the tables it takes. The streamed one is marked.
 STREAMS = {
