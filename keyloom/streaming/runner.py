@@ -14,6 +14,9 @@ from keyloom.streaming.arrivals import Arrivals
 
 DEFAULT_RUN = "default"
 
+# With an interval such as "1 minute" here, a stream keeps looking for input until it is stopped.
+INTERVAL_SETTING = "spark.keyloom.streamInterval"
+
 _PARTS_PER_MERGE = 8
 
 
@@ -53,7 +56,9 @@ def run_batches(
             apply(draft, arrivals.unpack(batch))
 
     writer = arrivals.stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch)
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
     return published(spark, output)
 
 

@@ -2,13 +2,15 @@
 
 import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keyloom.sources.snapshots import publish, published
+from keyloom.sources.snapshots import current, publish, published
 from keyloom.sources.tables import read_keyed_table
 from keyloom.streaming import loads, monitors, runner
 from tests import odd_tables
@@ -98,6 +100,30 @@ def test_a_new_run_starts_afresh_and_ends_the_old_one(spark, tmp_path):
         load("a", run="first")
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    session, feed, output = spark.newSession(), tmp_path / "feed.parquet", tmp_path / "out"
+    session.conf.set(runner.INTERVAL_SETTING, "200 milliseconds")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (snapshot := current(spark, output)) or snapshot.properties["stream"]["last_batch"] < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_live_value_lists, session, feed, output)
+        try:
+            for seq, country in enumerate(["Benin", "Chad"]):
+                odd_tables.write_table(tmp_path / "next", "org_feed", [(seq, None, *Record(country=country))])
+                (tmp_path / "next").rename(feed / f"{seq}.parquet")
+                wait_for_batch(seq)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [("Ctry", "Chad", 1), ("Ind", "", 1)]
+
+
 def test_parts_are_merged_as_they_gather(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "_PARTS_PER_MERGE", 2)
     snapshot, part_counts = None, []
