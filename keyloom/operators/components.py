@@ -11,7 +11,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.skew import lookup_join
@@ -27,12 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = write_aside(edges.select("a", "b").distinct())
     passes = []
     while not edges.isEmpty():
-        priority = f"xxhash64({len(passes)}, {{}})"
-        ranked = edges.selectExpr("a", "b", f"{priority.format('a')} AS a_rank", f"{priority.format('b')} AS b_rank")
+        ranked = edges.withColumns({f"{end}_rank": _priority(end, len(passes)) for end in ("a", "b")})
         stars = materialize(ranked.mapInArrow(_rewire_into_stars, edges.toDF("node", "centre").schema))
-        merges = materialize(
-            stars.groupBy("node").agg(F.expr(f"min_by(centre, {priority.format('centre')}) AS component"))
-        )
+        best_centre = F.min_by("centre", _priority("centre", len(passes)))
+        merges = materialize(stars.groupBy("node").agg(best_centre.alias("component")))
         passes.append(merges)
         edges = write_aside(_remaining_edges(stars.where("node <> centre"), merges))
     labels = passes.pop() if passes else edges.toDF("node", "component")
@@ -42,6 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _priority(node: str, pass_number: int) -> Column:
+    return F.xxhash64(F.lit(pass_number), node)
+
+
 def _remaining_edges(stars: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that remain between different merged nodes."""
     moved = lookup_join(stars, merges.toDF("node", "a"), ["node"], "inner")
@@ -56,13 +58,18 @@ def _rewire_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[ends.indices] = pa.concat_arrays([batch[name] for name in ("a_rank", "b_rank") for batch in group])
         best_first = np.argsort(ranks)
-        a, b = np.split(np.argsort(best_first)[ends.indices], 2)
-        centres = np.arange(len(ranks))
-        while len(a):
-            np.minimum.at(centres, np.maximum(a, b), np.minimum(a, b))
-            while (centres != (further := centres[centres])).any():
-                centres = further
-            apart = centres[a] != centres[b]
-            a, b = centres[a[apart]], centres[b[apart]]
+        centres = _lowest_connected(len(ranks), *np.split(np.argsort(best_first)[ends.indices], 2))
         nodes = ends.dictionary.take(best_first)
         yield pa.record_batch([nodes, nodes.take(centres)], names=["node", "centre"])
+
+
+def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count`` - 1, the lowest node that each can reach, by hooking roots and halving paths."""
+    lowest = np.arange(count)
+    while len(a):
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest != (further := lowest[lowest])).any():
+            lowest = further
+        apart = lowest[a] != lowest[b]
+        a, b = lowest[a[apart]], lowest[b[apart]]
+    return lowest

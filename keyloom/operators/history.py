@@ -56,8 +56,11 @@ def _runs(rows: DataFrame) -> DataFrame:
 
 
 def _slice_links(runs: DataFrame) -> DataFrame:
-    """For each slice: whether its first run ``continues`` the one before, how far that and the earlier slices
-    ``shift`` its numbers, and where the first version after it starts."""
+    """What each slice must know of the others.
+
+    That is whether its first run ``continues`` the one before, how far this and the earlier slices ``shift`` its
+    numbers, and where the first version after it starts.
+    """
     slices = runs.groupBy(*_SLICE).agg(
         F.expr("min_by(struct(record, seq, next_seq), seq) AS head"),
         F.expr("max_by(record, seq) AS tail"),

@@ -66,10 +66,9 @@ def consolidate(origins: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataF
 
     ``origin`` names where that record came from and ``n_origins`` counts the origins that hold the key.
     """
-    order = ["origin_bit"]
-    tagged = []
+    order, tagged = ["origin_bit"], []
     for turn, (name, (records, own_order)) in enumerate(origins.items()):
-        tagged.append(records.select(*NAMES, *own_order, F.lit(name).alias("origin"), F.lit(1 << turn).alias(order[0])))
+        tagged.append(records.selectExpr(*NAMES, *own_order, f"'{name}' AS origin", f"{1 << turn} AS origin_bit"))
         order += [column for column in own_order if column not in order]
     everything = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     n_origins = F.expr("bit_count(bit_or(origin_bit)) AS n_origins")

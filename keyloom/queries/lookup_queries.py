@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.history import answer_as_of
 from keyloom.operators.profiling import most_missed_keys
-from keyloom.plans import binary_jobs, lookup_jobs
-from keyloom.queries.sql_fragments import FEED, PROBES, RECORD, STORE
+from keyloom.plans import binary_jobs, lookup_jobs, table_jobs
+from keyloom.queries.sql_fragments import FEED, LAST_SENT, PROBES, RECORD, STORE, shard
 from keyloom.sources.csv_files import read_probes
 from keyloom.sources.tables import read_feed, read_keyed_table, table_location
 from keyloom.streaming.monitors import stream_answers
@@ -46,6 +46,20 @@ def sharded_bulk_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return _look_in(lookup_jobs.fetch_records, spark, folder, "shard_files", "shards").drop("probes", "corrupt")
 
 
+SHARDED_TABLE_FETCH_SQL = f"""
+SELECT probe_key, probes, {shard("probe_key")} AS shard, org IS NOT NULL AS found, {RECORD}
+FROM (SELECT probe_key, count(*) AS probes FROM {PROBES} GROUP BY ALL) LEFT JOIN {LAST_SENT} ON probe_key = org
+"""
+
+
+def sharded_table_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed as a sharded table, and fetch the last record of each distinct key from it, misses included."""
+    table = scratch_location(spark)
+    table_jobs.shard_feed(spark, table_location(folder, "org_feed"), table)
+    fetched = lookup_jobs.fetch_records(spark, _keys(folder), table, scratch_location(spark), "sharded_table")
+    return fetched.drop("corrupt")
+
+
 def indexed_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """Index the binary list, and fetch the record of each distinct key through that index, misses included."""
     index = scratch_location(spark)

@@ -6,7 +6,7 @@ replays a batch after a stop, the number shows whether it was published, so noth
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.sources.filesystem import is_folder, qualified
 from keyloom.sources.snapshots import Draft, Snapshot, current, publish, published
@@ -34,16 +34,7 @@ def run_batches(
     """
     spark = arrivals.stream.sparkSession
     checkpoint = f"{qualified(spark, output)}/_runs/{run}"
-    latest = current(spark, output)
-    progress = latest.properties.get("stream", {}) if latest else {}
-    if progress.get("run") != run:
-        if is_folder(checkpoint):
-            raise RuntimeError(f"Run {run!r} cannot resume, as {output} was replaced since; choose a new name")
-        with publish(spark, output) as draft:
-            draft.properties["stream"] = {"run": run, "last_batch": -1}
-            start(draft)
-    elif progress["last_batch"] >= 0 and not is_folder(checkpoint):
-        raise RuntimeError(f"Run {run!r} cannot resume without {checkpoint}; choose a new name")
+    _begin_or_resume(spark, output, run, checkpoint, start)
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         base = published(spark, output)
@@ -62,6 +53,22 @@ def run_batches(
     return published(spark, output)
 
 
+def _begin_or_resume(
+    spark: SparkSession, output: str, run: str, checkpoint: str, start: Callable[[Draft], object]
+) -> None:
+    """Publish a new run's first version, or make sure that the output and the checkpoint belong together."""
+    latest = current(spark, output)
+    progress = latest.properties.get("stream", {}) if latest else {}
+    if progress.get("run") != run:
+        if is_folder(checkpoint):
+            raise RuntimeError(f"Run {run!r} cannot resume, as {output} was replaced since; choose a new name")
+        with publish(spark, output) as draft:
+            draft.properties["stream"] = {"run": run, "last_batch": -1}
+            start(draft)
+    elif progress["last_batch"] >= 0 and not is_folder(checkpoint):
+        raise RuntimeError(f"Run {run!r} cannot resume without {checkpoint}; choose a new name")
+
+
 def add_part(
     draft: Draft,
     dataset: str,

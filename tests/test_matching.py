@@ -21,7 +21,7 @@ def variations(seed, count, stems):
         text = rng.choice(stems)
         for _ in range(rng.randrange(4)):
             at = rng.randint(0, len(text))
-            text = text[:at] + rng.choice(["", *"abé🌿"]) + text[at + rng.randrange(2) :]
+            text = text[:at] + rng.choice(["", *"abéè🌿🌾"]) + text[at + rng.randrange(2) :]
         texts.add(text)
     return sorted(texts)
 
