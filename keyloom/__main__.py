@@ -1,4 +1,4 @@
-"""Lets ``python -m keyloom`` and ``spark-submit keyloom/__main__.py`` run the command line."""
+"""Lets ``python -m keyloom`` run the command line."""
 
 from keyloom.cli import main
 

@@ -4,6 +4,8 @@ Spark has neither FNV nor a wrapping 64-bit multiplication, and folding bytes wi
 interpreted. An Arrow UDF that advances a whole batch of keys one byte at a time is about twice as fast.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -58,3 +60,8 @@ def shard_of(key: Column | str, num_shards: int = DEFAULT_SHARDS) -> Column:
         return pa.array((_fnv1a(keys) % np.uint64(num_shards)).astype(np.int32))
 
     return shard(key)
+
+
+def shards_of_literals(keys: Sequence[str], num_shards: int) -> list[int]:
+    """:func:`shard_of` for a few keys at hand, to choose files before any job runs."""
+    return (_fnv1a(pa.array(keys, pa.string())) % np.uint64(num_shards)).tolist()

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from keyloom.record import NAMES
 from keyloom.sources.binary_files import read_ranges
 from keyloom.sources.csv_files import read_probes
 from keyloom.sources.snapshots import Draft, publish, published
-from keyloom.sources.stores import Store, open_store
+from keyloom.sources.stores import FewKeys, KeyList, Store, open_store
 from keyloom.sources.tables import read_keyed_table
 from keyloom.workspace import materialize
 
@@ -26,11 +27,10 @@ log = logging.getLogger(__name__)
 def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layout: str = "list") -> DataFrame:
     """Fetch the record of every distinct key of a key list, misses included, with how often it was asked for."""
     probes = read_probes(spark, keys)
-    opened = open_store(spark, store, layout, NAMES, probes)
-    fetched = answer(_routed(tally_probes(probes), opened), opened.answers, repeats=False)
+    opened = open_store(spark, store, layout, NAMES, KeyList(probes))
     with publish(spark, output) as draft:
         _report_damage(draft, opened)
-        answers = draft.write_table("answers", fetched.fillna({"corrupt": False}))
+        answers = draft.write_table("answers", _fetch(tally_probes(probes), opened))
         draft.report(**answers.agg(*hit_counts()).first().asDict())
     return answers
 
@@ -38,7 +38,7 @@ def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layou
 def probe_keys(spark: SparkSession, keys: str, store: str, output: str, layout: str = "list") -> DataFrame:
     """Count for each key list the keys that a store holds and lacks, repeats included. Only keys are decoded."""
     probes = read_probes(spark, keys)
-    opened = open_store(spark, store, layout, [], probes)
+    opened = open_store(spark, store, layout, [], KeyList(probes))
     counts = hit_counts(weight="1")
     if opened.num_shards:
         counts.append(F.expr("int(count(DISTINCT shard)) AS shards_touched"))
@@ -50,11 +50,10 @@ def probe_keys(spark: SparkSession, keys: str, store: str, output: str, layout:
 
 def look_up(spark: SparkSession, store: str, keys: Sequence[str], layout: str = "shards") -> DataFrame:
     """Return the records of one key or a few. A sharded store is read only in the shards of these keys."""
-    probes = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(dict.fromkeys(keys)))).alias("probe_key"))
-    opened = open_store(spark, store, layout, NAMES, probes)
-    # A literal filter reaches the Parquet reader, which then skips files and pages by their key ranges.
-    wanted = opened.answers.where(F.col("probe_key").isin(*keys))
-    return answer(_routed(probes, opened), wanted, repeats=False).fillna({"corrupt": False})
+    if not keys or isinstance(keys, str):
+        raise ValueError("keys must be a list of at least one key")
+    probes = spark.createDataFrame(pa.table({"probe_key": sorted(set(keys))}))
+    return _fetch(probes, open_store(spark, store, layout, NAMES, FewKeys(keys)))
 
 
 def fetch_by_index(spark: SparkSession, keys: str, index: str) -> DataFrame:
@@ -87,9 +86,16 @@ def _routed(probes: DataFrame, store: Store) -> DataFrame:
     return probes.withColumn("shard", shard_of("probe_key", store.num_shards)) if store.num_shards else probes
 
 
+def _fetch(distinct_probes: DataFrame, store: Store) -> DataFrame:
+    return answer(_routed(distinct_probes, store), store.answers, repeats=False).fillna({"corrupt": False})
+
+
 def _report_damage(draft: Draft, store: Store) -> None:
-    if store.corrupt_inputs is not None:
-        draft.quarantine("corrupt_files", store.corrupt_inputs)
-    if store.missing_shards:
-        draft.report(missing_shards=store.missing_shards)
-        log.warning("Shards %s have no files, so their keys count as not found", store.missing_shards)
+    def report_missing_shards() -> None:
+        if missing := sorted(store.find_missing_shards()):
+            draft.report(missing_shards=missing)
+            log.warning("Shards %s have no files, so their keys count as not found", missing)
+
+    draft.alongside(report_missing_shards)
+    if store.corrupt_files is not None:
+        draft.quarantine("corrupt_files", store.corrupt_files)

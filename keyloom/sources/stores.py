@@ -1,12 +1,15 @@
 """Every layout in which records are stored, opened as the same thing: a table that answers keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.hashing import shard_of
+from keyloom.functions.hashing import shard_of, shards_of_literals
 from keyloom.operators.faults import corrupt, sound
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.messages import decode_messages, scan_lists
@@ -18,100 +21,133 @@ from keyloom.sources.shard_files import ShardedDataset, distinct_shards
 from keyloom.sources.snapshots import published
 from keyloom.sources.tables import read_key_value_dump, read_keyed_table
 
+_FILE_ORDER = ["file_id", "pos"]
+
 
 class Store(NamedTuple):
     """An opened store.
 
     ``answers`` has one row per ``probe_key``, with ``corrupt`` and the wanted fields. Only an entry of a
-    key-value dump can be ``corrupt``; other layouts lose whole files, which ``corrupt_inputs`` lists.
+    key-value dump can be ``corrupt``; other layouts lose whole files, which ``corrupt_files`` lists.
     """
 
     answers: DataFrame
-    corrupt_inputs: DataFrame | None = None
+    corrupt_files: DataFrame | None = None
     num_shards: int | None = None
-    missing_shards: Sequence[int] = ()
+    find_missing_shards: Callable[[], set[int]] = set
 
 
-def open_store(
-    spark: SparkSession, location: str, layout: str, fields: Sequence[str] = NAMES, probes: DataFrame | None = None
-) -> Store:
-    """Open a store, decoding only ``fields`` and, if ``probes`` are given, only as much as it takes to answer them."""
-    if layout not in _OPENERS:
-        raise ValueError(f"Unknown layout {layout!r}; choose from {', '.join(_OPENERS)}")
-    return _OPENERS[layout](_Request(spark, location, layout, list(fields), probes))
+class Wanted:
+    """Which keys a store will be asked for, so that it can leave the rest unread. This one wants all."""
+
+    def shards(self, num_shards: int) -> set[int]:
+        """The shards that must be opened."""
+        return set(range(num_shards))
 
+    def files(self, files: DataFrame) -> DataFrame:
+        """The binary files that must be decoded."""
+        return files
 
-class _Request(NamedTuple):
-    spark: SparkSession
-    location: str
-    layout: str
-    fields: list[str]
-    probes: DataFrame | None
+    def rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``probe_key`` may be asked for."""
+        return rows
 
-    def narrowed(self, rows: DataFrame, key: str) -> DataFrame:
-        rows = rows.withColumn("probe_key", F.col(key))
-        return rows if self.probes is None else narrowed_to(rows, self.probes, "probe_key")
+
+@dataclass
+class KeyList(Wanted):
+    """The keys of a table of ``probes`` of any size."""
+
+    probes: DataFrame
 
     def shards(self, num_shards: int) -> set[int]:
-        if self.probes is None:
-            return set(range(num_shards))
         return distinct_shards(self.probes.select(shard_of("probe_key", num_shards).alias("shard")))
 
-    def columns(self, key: str) -> list[str]:
-        return list(dict.fromkeys([key, "pos", *self.fields])) if self.fields else [key]
+    def rows(self, rows: DataFrame) -> DataFrame:
+        return narrowed_to(rows, self.probes, "probe_key")
 
-    def last_answers(self, records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-        records = self.narrowed(records, key)
-        if self.fields:
-            records = last_by_key(records.select("probe_key", *order, *self.fields), ["probe_key"], order)
-        else:
-            records = records.select("probe_key").distinct()
-        return records.selectExpr("probe_key", "false AS corrupt", *self.fields)
 
+@dataclass
+class FewKeys(Wanted):
+    """Literal ``keys``. As filters they skip Parquet pages, and binary files in which their bytes don't occur."""
 
-def _open_keyed_table(request: _Request) -> Store:
-    records = request.narrowed(read_keyed_table(request.spark, request.location), "org")
-    return Store(records.selectExpr("probe_key", "false AS corrupt", *request.fields))
+    keys: Sequence[str]
 
+    def shards(self, num_shards: int) -> set[int]:
+        return set(shards_of_literals(self.keys, num_shards))
 
-def _open_key_value_dump(request: _Request) -> Store:
-    entries = request.narrowed(read_key_value_dump(request.spark, request.location), "entry_key")
-    decoded = decode_messages(entries, ["probe_key"], request.fields)
-    return Store(decoded.selectExpr("probe_key", "fault IS NOT NULL AS corrupt", *request.fields))
+    def files(self, files: DataFrame) -> DataFrame:
+        return files.where(reduce(or_, (F.contains("payload", F.lit(key.encode())) for key in self.keys)))
 
+    def rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("probe_key").isin(*self.keys))
 
-def _open_snapshot_files(request: _Request) -> Store:
-    scan, key = SCANS[request.layout], "map_key" if request.layout == "map" else "org"
-    files = read_binary_files(request.spark, request.location, request.layout)
-    answers = request.last_answers(sound(scan(files, request.columns(key))), key, ["file_id", "pos"])
-    return Store(answers, corrupt(scan(files, []), "file_id"))
+
+def open_store(
+    spark: SparkSession, location: str, layout: str, fields: Sequence[str] = NAMES, wanted: Wanted | None = None
+) -> Store:
+    """Open a store, reading only what it takes to give the ``fields`` of the ``wanted`` keys."""
+    if layout not in _OPENERS:
+        raise ValueError(f"Unknown layout {layout!r}; choose from {', '.join(_OPENERS)}")
+    return _OPENERS[layout](spark, location, fields, wanted or Wanted())
+
+
+def _open_keyed_table(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
+    records = read_keyed_table(spark, location)
+    return Store(wanted.rows(records.selectExpr("org AS probe_key", "false AS corrupt", *fields)))
+
+
+def _open_key_value_dump(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
+    entries = wanted.rows(read_key_value_dump(spark, location).withColumnRenamed("entry_key", "probe_key"))
+    decoded = decode_messages(entries, ["probe_key"], fields)
+    return Store(decoded.selectExpr("probe_key", "fault IS NOT NULL AS corrupt", *fields))
 
 
-def _open_shards(request: _Request) -> Store:
-    dataset = ShardedDataset.open(request.spark, request.location)
-    wanted = request.shards(dataset.num_shards)
-    files = dataset.files(wanted)
-    records = with_misrouted(sound(scan_lists(files, request.columns("org"))), dataset.num_shards)
+def _open_files(layout: str, spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
+    scan, key = SCANS[layout], "map_key" if layout == "map" else "org"
+    files = wanted.files(read_binary_files(spark, location, layout))
+    records = sound(scan(files, _scanned_columns(key, fields)))
+    return Store(_last_answers(records, key, _FILE_ORDER, fields, wanted), corrupt(scan(files, []), "file_id"))
+
+
+def _open_shards(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
+    dataset = ShardedDataset.open(spark, location)
+    shards = wanted.shards(dataset.num_shards)
+    files = wanted.files(dataset.files(shards))
+    records = with_misrouted(sound(scan_lists(files, _scanned_columns("org", fields))), dataset.num_shards)
     return Store(
-        request.last_answers(records.where("NOT misrouted"), "org", ["file_id", "pos"]),
+        _last_answers(records.where("NOT misrouted"), "org", _FILE_ORDER, fields, wanted),
         corrupt(scan_lists(files, []), "file_id", "shard"),
         dataset.num_shards,
-        sorted(wanted - dataset.present_shards()),
+        lambda: shards - dataset.present_shards(),
     )
 
 
-def _open_sharded_table(request: _Request) -> Store:
-    snapshot = published(request.spark, request.location)
+def _open_sharded_table(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
+    snapshot = published(spark, location)
     num_shards = snapshot.properties["num_shards"]
-    records = snapshot.table("sharded_table").where(F.col("shard").isin(*request.shards(num_shards)))
-    return Store(request.last_answers(records, "org", ["seq"]), num_shards=num_shards)
+    records = snapshot.table("sharded_table").where(F.col("shard").isin(*wanted.shards(num_shards)))
+    return Store(_last_answers(records, "org", ["seq"], fields, wanted), num_shards=num_shards)
+
+
+def _scanned_columns(key: str, fields: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([key, "pos", *fields])) if fields else [key]
+
+
+def _last_answers(rows: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], wanted: Wanted) -> DataFrame:
+    """One row per key out of records that may repeat it. Without ``fields`` it doesn't matter which is last."""
+    rows = wanted.rows(rows.withColumn("probe_key", F.col(key)))
+    if fields:
+        rows = last_by_key(rows.select("probe_key", *order, *fields), ["probe_key"], order)
+    else:
+        rows = rows.select("probe_key").distinct()
+    return rows.selectExpr("probe_key", "false AS corrupt", *fields)
 
 
 _OPENERS = {
     "store": _open_keyed_table,
     "key_value": _open_key_value_dump,
-    "list": _open_snapshot_files,
-    "map": _open_snapshot_files,
+    "list": partial(_open_files, "list"),
+    "map": partial(_open_files, "map"),
     "shards": _open_shards,
     "sharded_table": _open_sharded_table,
 }

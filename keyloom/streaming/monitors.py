@@ -11,7 +11,7 @@ from keyloom.record import CHECKED_FIELDS, NAMES, record_schema
 from keyloom.sources import tables
 from keyloom.sources.csv_files import as_probes
 from keyloom.sources.snapshots import Draft
-from keyloom.sources.stores import open_store
+from keyloom.sources.stores import KeyList, open_store
 from keyloom.sources.value_list_files import read_lookup_tables, write_lookup_tables
 from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, table_stream
 from keyloom.streaming.runner import DEFAULT_RUN, add_part, add_to_report, run_batches
@@ -89,7 +89,7 @@ def stream_answers(
         draft.declare_table("answers", f"{probe}, found boolean, {record_schema()}")
 
     def apply(draft: Draft, probes: DataFrame) -> None:
-        stored = open_store(spark, store, layout, NAMES, probes).answers.drop("corrupt")
+        stored = open_store(spark, store, layout, NAMES, KeyList(probes)).answers.drop("corrupt")
         answers = add_part(draft, "answers", answer(probes, stored))
         add_to_report(draft, **answers.agg(*hit_counts(weight="1")).first().asDict())
 

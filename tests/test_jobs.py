@@ -11,7 +11,7 @@ from keyloom.sources.snapshots import STRICT_SETTING, current, published
 from keyloom.sources.tables import read_keyed_table
 from tests.brute_force import MISS, Expected, shard
 from tests.helpers import dataset_folder, executed_plan, rows_of, write_files
-from tests.odd_tables import HOT_KEY
+from tests.odd_tables import HOT_KEY, KEYS
 from tests.plain_codecs import HEADER, Record, encode, frame
 
 
@@ -117,6 +117,18 @@ def test_a_point_lookup_prunes_the_sharded_table(spark, table, expected, tmp_pat
     assert f"EqualTo(org,{HOT_KEY})" in executed_plan(found)
 
 
+@pytest.mark.parametrize("layout", ["list", "map"])
+def test_a_point_lookup_skips_files_without_losing_a_key(spark, table, expected, layout):
+    stored = {
+        "list": {record.org: record for *_, record in expected.list_records},
+        "map": {key: record for key, (_, record) in expected.map_entries.items()},
+    }[layout]
+    keys = [key for key in KEYS if not key.isascii() or "\0" in key]
+    found = lookup_jobs.look_up(spark, table(f"{layout}_files"), keys, layout)
+    assert stored.keys() & keys
+    assert rows_of(found, "probe_key", *NAMES) == sorted((key, *stored.get(key, MISS)) for key in keys)
+
+
 def test_a_point_lookup_pushes_its_key_into_the_keyed_table(spark, table):
     found = lookup_jobs.look_up(spark, table("org_store"), ["missing"], layout="store")
     assert rows_of(found, *NAMES) == [MISS]
