@@ -27,6 +27,21 @@ from keyloom.streaming import loads, monitors
 
 Job = Callable[..., DataFrame]
 
+# What the parameter names that many jobs share mean.
+_MEANINGS = {
+    "source": "the input: a file, a folder, a landed .parquet table or another job's output",
+    "output": "where the result is published, replacing what was published there",
+    "quarantine": "where input that cannot be taken is published",
+    "feed": "a Parquet table of records with seq and sent_at",
+    "store": "the location of the stored records",
+    "keys": "the keys to look up",
+    "value_lists": "JSON editions of the value lists, of which the newest sound one counts",
+    "lookup_tables": "a Parquet table of list entries, or an output that has them",
+    "layout": "the form in which the records are stored",
+    "run": "the same name resumes a stream, and a new one starts it afresh",
+    "files_per_batch": "the most input files that one batch takes",
+}
+
 
 def ready_made_queries() -> dict[str, Job]:
     """Every query of :mod:`keyloom.queries` by name."""
@@ -130,11 +145,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         form = {"type": element_types[0], "nargs": "+"}
     else:
         form = {"type": parameter.annotation}
+    meaning = _MEANINGS.get(parameter.name, "")
     if parameter.default is inspect.Parameter.empty:
-        command.add_argument(parameter.name, **form)
+        command.add_argument(parameter.name, help=meaning, **form)
     else:
         option = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(option, default=parameter.default, help="default: %(default)r", **form)
+        command.add_argument(option, default=parameter.default, help=f"{meaning} (default: %(default)r)", **form)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -152,4 +168,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     if show:
-        result.show(show, truncate=40)
+        result.show(show, truncate=100)

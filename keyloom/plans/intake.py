@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from keyloom.operators import csv_lines
 from keyloom.operators.envelopes import scan_envelopes
 from keyloom.operators.faults import corrupt, sound
+from keyloom.operators.value_lists import current_lists, parse_editions
 from keyloom.sources.csv_files import read_lines
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.snapshots import Draft
+from keyloom.sources.value_list_files import read_editions
 from keyloom.workspace import materialize, write_aside
 
 
@@ -24,3 +26,10 @@ def take_json(draft: Draft, source: str) -> DataFrame:
     scanned = materialize(scan_envelopes(read_documents(draft.spark, source)))
     draft.quarantine("corrupt_documents", corrupt(scanned, "doc_id"))
     return sound(scanned)
+
+
+def take_value_lists(draft: Draft, source: str) -> DataFrame:
+    """The lists of the newest sound edition. The corrupt ones are kept in ``corrupt_editions``."""
+    editions = read_editions(draft.spark, source)
+    draft.quarantine("corrupt_editions", corrupt(parse_editions(editions), "list_id"))
+    return current_lists(editions)

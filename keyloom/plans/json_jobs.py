@@ -11,7 +11,7 @@ from keyloom.operators.faults import strictly_sound
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import with_position
 from keyloom.operators.value_lists import match_counts, validate
-from keyloom.plans.intake import take_json
+from keyloom.plans.intake import take_json, take_value_lists
 from keyloom.record import CHECKED_FIELDS, NAMES
 from keyloom.sources.json_files import chunk_number, read_documents, write_chunks
 from keyloom.sources.snapshots import Draft, publish
@@ -44,7 +44,7 @@ def load_and_validate(
     """
     if write:
         with publish(spark, store) as draft:
-            lists = read_current_lists(spark, value_lists)
+            lists = take_value_lists(draft, value_lists)
             records = load_store(draft, source, lists)
             validated = validate(records, draft.table("lookup_tables") if check_stored else lists)
             draft.report(**validated.agg(*match_counts()).first().asDict())

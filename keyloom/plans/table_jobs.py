@@ -1,4 +1,4 @@
-"""Jobs that build and maintain Parquet tables from the feed. Each may be given its input as its output."""
+"""Jobs that build and maintain Parquet tables from the feed. Those that change a table also work in place."""
 
 import hashlib
 import logging

@@ -13,9 +13,9 @@ from keyloom.operators.messages import with_message
 from keyloom.operators.ordering import range_sorted
 from keyloom.record import DEFAULT_SHARDS, NAMES
 from keyloom.sources.binary_files import BINARY, load_binary_files
-from keyloom.sources.filesystem import Listing, child_names, is_folder, list_files, qualified
+from keyloom.sources.filesystem import Listing, child_names, is_folder, list_files
 from keyloom.sources.part_files import write_empty_part, write_parts
-from keyloom.sources.snapshots import Draft, current
+from keyloom.sources.snapshots import Draft, current, resolve
 from keyloom.sources.tables import is_table, read_landed
 from keyloom.sources.whole_files import file_table
 
@@ -36,7 +36,7 @@ class ShardedDataset:
         """The dataset at a location. One that doesn't record its shard count has the default count."""
         if snapshot := current(spark, location):
             return cls(spark, snapshot.path("shards"), snapshot.properties["num_shards"])
-        path = qualified(spark, location)
+        path = resolve(spark, location, "shards")
         if not is_table(path) and not is_folder(path):
             raise FileNotFoundError(f"No sharded dataset at {path}")
         return cls(spark, path, DEFAULT_SHARDS)

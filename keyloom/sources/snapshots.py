@@ -28,13 +28,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keyloom.sources.filesystem import child_names, list_files, literal_glob, open_file, qualified, write_file
+from keyloom.sources.filesystem import (
+    child_names,
+    is_folder,
+    list_files,
+    literal_glob,
+    make_folder,
+    open_file,
+    qualified,
+    write_file,
+)
 
 log = logging.getLogger(__name__)
 
 # Set to true, this fails a run that would otherwise set input aside and publish the rest.
 STRICT_SETTING = "spark.keyloom.strict"
 
+_MANIFESTS = "_versions"
 _MANIFEST_NAME = re.compile(r"(\d{10})\.json")
 _FOLDER_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
@@ -159,9 +169,9 @@ def published(spark: SparkSession, location: str) -> Snapshot:
 
 
 def resolve(spark: SparkSession, location: str, dataset: str) -> str:
-    """The files that ``location`` stands for: its current ``dataset`` if it is published, else itself."""
-    snapshot = current(spark, location)
-    return snapshot.path(dataset) if snapshot else qualified(spark, location)
+    """The files that ``location`` stands for: its current ``dataset`` if it is an output, else itself."""
+    location = qualified(spark, location)
+    return published(spark, location).path(dataset) if is_folder(f"{location}/{_MANIFESTS}") else location
 
 
 @contextmanager
@@ -169,6 +179,8 @@ def publish(spark: SparkSession, location: str, base: Snapshot | None = None) ->
     """Write the next version of a location, empty at first or a copy of ``base``, and publish it on success."""
     location = qualified(spark, location)
     previous = base.version if base else _latest_version(location)
+    # This marks the location as an output, so that what a failed first run leaves is never taken for raw input.
+    make_folder(f"{location}/{_MANIFESTS}")
     draft = Draft(spark, location, previous + 1, **deepcopy(_contents(base) if base else {}))
     with draft.all_steps_finished():
         yield draft
@@ -205,9 +217,9 @@ def _contents(snapshot: Snapshot) -> dict[str, dict]:
 
 
 def _manifest(location: str, version: int) -> str:
-    return f"{location}/_versions/{version:010d}.json"
+    return f"{location}/{_MANIFESTS}/{version:010d}.json"
 
 
 def _latest_version(location: str) -> int:
-    manifests = map(_MANIFEST_NAME.fullmatch, child_names(f"{location}/_versions"))
+    manifests = map(_MANIFEST_NAME.fullmatch, child_names(f"{location}/{_MANIFESTS}"))
     return max((int(manifest[1]) for manifest in manifests if manifest), default=0)

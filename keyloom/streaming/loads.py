@@ -15,13 +15,14 @@ from keyloom.operators.ordering import range_sorted
 from keyloom.operators.sharding import summarize_shards
 from keyloom.operators.skew import narrowed_to
 from keyloom.operators.value_lists import match_counts, validate
+from keyloom.plans.intake import take_value_lists
 from keyloom.record import CHECKED_FIELDS, DEFAULT_SHARDS, NAMES, record_schema
 from keyloom.sources import tables
 from keyloom.sources.csv_files import load_lines
 from keyloom.sources.json_files import load_documents
 from keyloom.sources.shard_files import write_shards
 from keyloom.sources.snapshots import Draft, publish
-from keyloom.sources.value_list_files import read_current_lists, write_lookup_tables
+from keyloom.sources.value_list_files import write_lookup_tables
 from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, raw_arrivals
 from keyloom.streaming.runner import DEFAULT_RUN, add_part, add_to_quarantine, add_to_report, run_batches
 from keyloom.workspace import materialize, write_aside
@@ -40,7 +41,7 @@ def stream_json_to_store(
     """Stream JSON envelopes through validation into a keyed store, where a later record replaces an earlier one."""
 
     def start(draft: Draft) -> None:
-        write_lookup_tables(draft, read_current_lists(spark, value_lists))
+        write_lookup_tables(draft, take_value_lists(draft, value_lists))
         flags = ", ".join(f"{flag} boolean" for flag in _FLAGS)
         draft.declare_table("store", f"doc_id bigint, pos bigint, {record_schema()}, {flags}")
 
@@ -69,7 +70,7 @@ def stream_json_to_shards(
     order = ["doc_id", "pos"]
 
     def start(draft: Draft) -> None:
-        write_lookup_tables(draft, read_current_lists(spark, value_lists))
+        write_lookup_tables(draft, take_value_lists(draft, value_lists))
         draft.declare_table("messages", "doc_id bigint, pos bigint, org string, payload binary")
 
     def apply(draft: Draft, documents: DataFrame) -> None:

@@ -3,7 +3,7 @@
 import pytest
 
 from keyloom.plans.check_jobs import describe_output
-from keyloom.sources.snapshots import current, publish, published, revise, unused_folders
+from keyloom.sources.snapshots import current, publish, published, resolve, revise, unused_folders
 from tests.helpers import rows_of
 
 
@@ -30,6 +30,14 @@ def test_a_failed_run_publishes_nothing(spark, tmp_path):
     assert published(spark, tmp_path).table("numbers").count() == 3
 
 
+def test_the_remains_of_a_failed_first_run_are_not_input(spark, tmp_path):
+    with pytest.raises(OSError, match="full"), publish(spark, tmp_path) as draft:
+        draft.write_table("list", spark.range(1))
+        raise OSError("disk full")
+    with pytest.raises(FileNotFoundError, match="Nothing has been published"):
+        resolve(spark, tmp_path, "list")
+
+
 def test_the_slower_of_two_writers_gives_way(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Another run"), publish(spark, tmp_path) as draft:
         draft.write_table("numbers", spark.range(1))
