@@ -58,12 +58,12 @@ def _rewire_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[ends.indices] = pa.concat_arrays([batch[name] for name in ("a_rank", "b_rank") for batch in group])
         best_first = np.argsort(ranks)
-        centres = _lowest_connected(len(ranks), *np.split(np.argsort(best_first)[ends.indices], 2))
+        centres = lowest_connected(len(ranks), *np.split(np.argsort(best_first)[ends.indices], 2))
         nodes = ends.dictionary.take(best_first)
         yield pa.record_batch([nodes, nodes.take(centres)], names=["node", "centre"])
 
 
-def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``count`` - 1, the lowest node that each can reach, by hooking roots and halving paths."""
     lowest = np.arange(count)
     while len(a):
