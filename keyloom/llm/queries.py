@@ -65,7 +65,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeated windows of 35 words, and a digest of the words left."""
     cut = remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    spaced = F.trim(F.regexp_replace("text", f"(?! {WORD[:-1]}){WHITE_SPACE}", " "))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

@@ -111,7 +111,7 @@ def _as_of(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
     order = ["page", "captured_at", "is_response"]
     ranged = range_sorted(timeline.withColumn("is_response", F.col("version").isNotNull()), *order)
     ranged = write_aside(ranged.withColumn("stretch", F.spark_partition_id()))
-    response = F.when(F.col("is_response"), F.struct("page", "captured_at", "record_id", "version"))
+    response = F.when(F.expr("is_response AND page IS NOT NULL"), F.struct("page", "captured_at", "record_id", "version"))
     earlier_stretches = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     lasts = ranged.groupBy("stretch").agg(F.max(response).alias("last"))
     carried = write_aside(lasts.select("stretch", F.max("last").over(earlier_stretches).alias("carried")))
