@@ -1,5 +1,6 @@
 """Reading a page's article out of the slots of its host's wrapper."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 from keyloom.llm import wrappers
@@ -22,7 +23,9 @@ class SiteReader:
 
     def __init__(self, wrapper: Term | None):
         self._wrapper, self._pages = wrapper, wrapper.pages if wrapper else 1
-        usual = [term for term in wrapper.terms() if self.is_usual(term)] if wrapper else []
+        usual = [term for term in wrapper.terms() if term.prose and self.is_usual(term)] if wrapper else []
+        # A box whose slots all hold constants shows nothing about the length of articles.
+        usual = [term for term in usual if not all(inner.body or inner.constants for inner in term.terms())]
         self._usual_prose = max((term.prose / term.instances for term in usual), default=0)
 
     def is_usual(self, term: Term) -> bool:
@@ -54,9 +57,10 @@ def _descendants(token: Token) -> Iterator[Token]:
 
 def _holds_story(element: Token) -> bool:
     """Whether something marked as chrome in fact wraps the article, as a form or an unclosed menu may."""
-    inner = list(_descendants(element))
-    tags = [token.tag for token in inner]
-    return "main" in tags or ("h1" in tags and ("article" in (element.tag, *tags) or tags.count("p") > 1))
+    tags = [element.tag, *(token.tag for token in _descendants(element))]
+    # The site's name with a motto looks like a headline with a paragraph.
+    mottos = int(element.tag != "form")
+    return "main" in tags or ("h1" in tags and ("article" in tags or tags.count("p") > mottos))
 
 
 class _Page:
@@ -88,29 +92,35 @@ class _Page:
         return bool(constants) and wrappers.checksum(block.text) in constants
 
     def main_box(self, least_prose: float) -> Token | None:
-        """The box whose term usually holds the most running text, a constant text counting once for all pages."""
-        headlined, after_headline = set(), False
+        """The box whose terms usually hold the most running text. Without any advantage it needs ``least_prose``."""
+        boxes = {box: texts for box in self._parents if self._terms[box].prose and (texts := list(running_text(box)))}
+        headlined, amounts, weights = self._headlined(), defaultdict(dict), {}
+        for box, texts in boxes.items():
+            amounts[self._kin(box)][self._terms[box]] = self._varying_prose(box, texts)
+        for box in boxes:
+            advantages = (box in headlined) + any(token.tag in ("article", "main") for token in self._lineage(box))
+            prose = sum(amounts[self._kin(box)].values())
+            if advantages or prose >= least_prose:
+                weights[box] = prose * _ADVANTAGE**advantages
+        return max(weights, key=weights.get, default=None)
+
+    def _kin(self, box: Token) -> tuple[Token | None, str | Token]:
+        """What the boxes have in common that are parts of one text: a parent and a name."""
+        return self._parents[box], box.label if ">" not in box.label or _is_section(box) else box
+
+    def _varying_prose(self, box: Token, texts: list[Token]) -> float:
+        """The usual length of a box's running text, a text that is on all pages counting once for them all."""
+        repeats = sum(len(text.text) * (1 - 1 / self._terms[text].pages) for text in texts if self._is_on_all_pages(text))
+        return max(self._terms[box].prose / self._terms[box].instances - repeats, 1)
+
+    def _headlined(self) -> set[Token]:
+        """The boxes that hold a headline, or the first paragraph after one."""
+        boxes, after_headline = set(), False
         for token, parent in self._parents.items():
-            if token.tag == "h1":
-                headlined.add(parent)
-                after_headline = True
-            elif after_headline and token.tag == "p":
-                headlined.add(parent)
-                after_headline = False
-        best, best_weight = None, 0
-        for box in self._parents:
-            term = self._terms[box]
-            if not term.prose or not (texts := list(running_text(box))):
-                continue
-            repeats = sum(len(text.text) * (1 - 1 / self._terms[text].pages) for text in texts if self._is_on_all_pages(text))
-            prose = max(term.prose / term.instances - repeats, 1)
-            articles = [token for token in self._lineage(box) if token.tag in ("article", "main")]
-            advantages = bool(articles) + (box in headlined)
-            if (advantages or prose >= least_prose or repeats > least_prose / _LEAST_SHARE / 2) and (
-                weight := prose * _ADVANTAGE**advantages
-            ) > best_weight:
-                best, best_weight = box, weight
-        return best
+            if token.tag == "h1" or (after_headline and token.tag == "p"):
+                boxes.add(parent)
+                after_headline = token.tag == "h1"
+        return boxes
 
     def story(self, box: Token) -> list[Token]:
         """The blocks of the article that ``box`` is the core of, with its headline."""
@@ -128,9 +138,7 @@ class _Page:
             return [article]
         while (parent := self._parents[box]) and _is_section(box) and self._parents[parent]:
             box = parent
-        if parent and (">" not in box.label or _is_section(box)):
-            return [sibling for sibling in parent.children if sibling.label == box.label and sibling in self._parents]
-        return [box]
+        return [token for token in self._parents if token.label == box.label and self._kin(token) == self._kin(box)]
 
     def _blocks(self, element: Token, box: Token, core: set[Token], last: int) -> Iterator[Token]:
         """The texts below ``element`` but for lists of links, and for records that follow the last of ``box``."""
