@@ -20,6 +20,7 @@ from keyloom.plans import (
     json_jobs,
     learning_jobs,
     lookup_jobs,
+    repair_jobs,
     shard_jobs,
     table_jobs,
 )
@@ -91,6 +92,7 @@ JOBS: Sequence[Job] = (
     shard_jobs.migrate_to_shards,
     table_jobs.refresh_store,
     table_jobs.upsert_store,
+    table_jobs.cleanse_and_load,
     table_jobs.consolidate_sources,
     table_jobs.shard_feed,
     table_jobs.build_history,
@@ -108,9 +110,13 @@ JOBS: Sequence[Job] = (
     check_jobs.reconcile_layouts,
     check_jobs.prepare_load_and_probe,
     check_jobs.describe_output,
+    repair_jobs.salvage_binary,
+    repair_jobs.erase_keys,
+    repair_jobs.restore_layouts,
     learning_jobs.train_industry_model,
     learning_jobs.propose_industries,
     learning_jobs.flag_implausible,
+    learning_jobs.review_submissions,
     loads.stream_json_to_store,
     loads.stream_json_to_shards,
     loads.stream_csv_to_store,

@@ -11,10 +11,12 @@ from keyloom.record import FIELDS, Field
 
 USUAL_HEADER = tuple(field.csv_name for field in FIELDS)
 
-# One line of a file. A quote at the start of a field opens text that may hold line feeds.
-LINE_PATTERN = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|")*+'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
-_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# One line of a file. A quote at the start of a field opens text that may hold line feeds, if it is ever closed.
+LINE_PATTERN = rf'(?:[^"\n]++|(?<![^,\n])"{QUOTED_TEXT}"|")*+'
+
+_FIELD_PATTERN = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
 
 
 def split_lines(text: str) -> Column:

@@ -8,11 +8,19 @@ string field, and it ignores whatever follows the first value. :func:`parse_stri
   objects or arrays that were read as text do not.
 * It nests the document in a wrapper whose own names are unmarked. No document can imitate those, so the
   wrapper comes out whole only if the document was exactly one value.
+
+The JVM's parser also refuses some sound documents: those beyond its limits on lengths, digits and depth, and those
+in which an overridden member has another shape. So whatever it refuses, and nothing else, goes to an exact parser.
 """
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from keyloom.functions import exact_json
 from keyloom.record import FIELDS
 
 MARK = " "
@@ -25,19 +33,36 @@ def _respelled(text: str, character: str) -> str:
     return f"replace({text}, r'\\{character}', concat(chr(92), 'u{ord(character):04x}'))"
 
 
-def parse_strictly(documents: DataFrame, schema: str) -> DataFrame:
-    """Add ``parsed``: the ``body`` as a value of ``schema`` with marked strings, or null if it isn't one."""
+def parse_strictly(
+    documents: DataFrame, schema: str, conform: Callable[[object], object], doubtful: str = "false"
+) -> DataFrame:
+    """Add ``parsed``: the ``body`` as a value of ``schema`` with marked strings, or null if it isn't one.
+
+    ``conform`` makes such a value, or None, of what the exact parser read. That parser also decides on the
+    documents for whose first reading the condition ``doubtful`` holds.
+    """
     only_delimiting_quotes = _respelled(_respelled("body", "\\"), '"')
-    marked = f"""replace({only_delimiting_quotes}, '"', '"{MARK}')"""
-    wrapped = F.expr(f"""concat('{{"wrapper":{{"body":', {marked}, ',"end":null}}}}')""")
+    spaced = f"""replace({only_delimiting_quotes}, '"', '"{MARK}')"""
+    wrapped = F.expr(f"""concat('{{"wrapper":{{"body":', {spaced}, ',"end":null}}}}')""")
     result = F.from_json(wrapped, f"wrapper map<string, {schema}>, broken string", _OPTIONS)
     whole = "broken IS NULL AND map_keys(wrapper) = array('body', 'end') AND is_valid_utf8(body)"
     # As the output of a generator the result is computed once, however many filters later refer to it.
-    return (
-        documents.select("*", F.inline(F.array(result)))
-        .withColumn("parsed", F.expr(f"if({whole}, wrapper['body'], NULL)"))
-        .drop("wrapper", "broken")
-    )
+    judged = documents.select("*", F.inline(F.array(result))).withColumn("parsed", F.expr(f"if({whole}, wrapper['body'], NULL)"))
+    judged = judged.withColumn("parsed", F.expr(f"if({doubtful}, NULL, parsed)"))
+    parsed_type = judged.schema["parsed"].dataType
+
+    @F.arrow_udf(parsed_type)
+    def parse_exactly(bodies: pa.Array) -> pa.Array:
+        values = [conform(exact_json.document(body)) if body else None for body in bodies.to_pylist()]
+        return pa.array(values, to_arrow_type(parsed_type))
+
+    second_opinion = parse_exactly(F.expr("if(parsed IS NULL, binary(body), NULL)"))
+    return judged.select(*documents.columns, F.explode(F.array(F.coalesce("parsed", second_opinion))).alias("parsed"))
+
+
+def marked(text: str) -> str:
+    """``text`` as :func:`parse_strictly` gives it. Half a surrogate pair becomes a question mark, as in the JVM."""
+    return MARK + text.encode(errors="replace").decode()
 
 
 def marked_name(name: str) -> str:

@@ -1,88 +1,112 @@
 """Checking and typing CSV files, given as one row per line (``line_id``, ``file_id``, ``raw_line``).
 
-Lines are judged where they lie and only meet their file's header or verdict through a join, so a file
-that holds most of the input is spread over as many tasks as any other data.
+A line is split once, where it lies, into its record and its *shape*: the few small columns that say whether it
+is good. An aggregate of the shapes decides on each file, and only the exceptional files are joined back to the
+lines. So a file that holds most of the input is spread over as many tasks as any other data.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions import csv_text
+from keyloom.operators.faults import Keep
 from keyloom.operators.ordering import with_position
 from keyloom.operators.skew import lookup_join, measured
 from keyloom.record import FIELDS
+from keyloom.workspace import write_aside
 
+# Whether a line would be good under a header of its own width.
+_IS_RECORD = f"coalesce(width >= {len(FIELDS)} AND is_utf8 AND bad_field IS NULL, false)"
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", csv_text.split_fields("raw_line"))
 
+class Load(NamedTuple):
+    """The ``records`` of the files without a bad line, and the other files, ``refused`` with their first bad line."""
 
-def _file_headers(lines: DataFrame) -> DataFrame:
-    """For each file the id, width and usualness of its header, the first line that isn't empty."""
-    filled_id = "if(raw_line = '', NULL, line_id)"
-    headers = lines.groupBy("file_id").agg(
-        F.expr(f"min({filled_id}) AS header_id"), F.expr(f"min_by(raw_line, {filled_id}) AS raw_line")
-    )
-    return _with_fields(headers).select(
-        "file_id",
-        "header_id",
-        csv_text.field_count("raw_line", "fields").alias("header_width"),
-        csv_text.is_usual_header("raw_line").alias("usual_header"),
-    )
+    records: DataFrame
+    refused: DataFrame
 
 
-def _judge_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its file's header, whether it ``is_data``, and if so the ``reason`` why it is bad, or null."""
-    shapes = _with_fields(lines).select(
-        *lines.columns,
-        F.expr("raw_line <> '' AS is_filled"),
-        csv_text.field_count("raw_line", "fields").alias("width"),
-        csv_text.first_bad_integer("fields").alias("bad_field"),
-    )
-    reason = f"""CASE WHEN NOT is_data THEN NULL
-                      WHEN header_width IS NULL OR header_width < {len(FIELDS)} THEN 'header'
-                      WHEN width IS NULL THEN 'quoting'
-                      WHEN width <> header_width THEN 'width'
-                      WHEN bad_field IS NOT NULL THEN 'integer' END"""
-    return (
-        lookup_join(shapes, measured(_file_headers(lines)), ["file_id"], "inner")
-        .withColumn("is_data", F.expr("is_filled AND line_id > header_id"))
-        .withColumn("reason", F.expr(reason))
-    )
+def load_strictly(lines: DataFrame, wide: bool = False, keep: Keep = write_aside) -> Load:
+    """Type and judge ``lines`` in a single pass over them. ``wide`` gives plain 64-bit records."""
+    filled = _with_fields(lines.where("raw_line <> ''"))
+    fields = [csv_text.typed_field("fields", field, wide) for field in FIELDS]
+    parsed = keep(filled.select("line_id", "file_id", *fields, *_shape()))
+    # A usual header is no record anyway, so most files need not be told apart.
+    exceptions = keep(_summaries(parsed).where("NOT accepted OR header_is_record"))
+    taken = lookup_join(parsed.where(_IS_RECORD), exceptions, ["file_id"])
+    records = taken.where("accepted IS NULL OR accepted AND line_id > header_id").select(parsed.columns[: 2 + len(FIELDS)])
+    return Load(records, _bad_line_counts(parsed, exceptions))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines, each with the ``reason`` why it is bad, or null, and for bad integers the ``bad_field``."""
-    judged = _judge_lines(lines).where("is_data")
+    filled = lines.where("raw_line <> ''")
+    headers = filled.groupBy("file_id").agg(F.min("line_id").alias("header_id"), F.min_by("raw_line", "line_id").alias("raw_line"))
+    header_width = csv_text.field_count("raw_line", "fields").alias("header_width")
+    widths = measured(_with_fields(headers).select("file_id", "header_id", header_width))
+    judged = _with_reasons(_with_fields(filled).select(*lines.columns, *_shape()), widths)
     return judged.selectExpr(*lines.columns, "reason", "if(reason = 'integer', bad_field, NULL) AS bad_field")
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
-    """For each file its header, its line counts, its first bad line and whether it is ``accepted``."""
-    bad_id = "if(reason IS NULL, NULL, line_id)"
+    """For each file its header's width and usualness, its line counts, its first bad line and whether it is ``accepted``."""
+    usual = csv_text.is_usual_header("raw_line").alias("is_usual")
+    shapes = write_aside(_with_fields(lines).select("line_id", "file_id", *_shape(), usual, F.expr("raw_line <> '' AS is_filled")))
+    filled = shapes.where("is_filled")
+    summaries = write_aside(_summaries(filled, F.min_by("is_usual", "line_id").alias("usual_header")))
+    files = shapes.select("file_id").distinct().join(summaries, "file_id", "left")
     return (
-        _judge_lines(lines)
-        .groupBy("file_id", "header_id", "header_width", "usual_header")
-        .agg(
-            F.expr("count_if(is_data) AS data_lines"),
-            F.expr("count(reason) AS bad_lines"),
-            F.expr(f"min({bad_id}) AS first_bad_line_id"),
-            F.expr(f"min_by(reason, {bad_id}) AS first_reason"),
-            F.expr("count(reason) = 0 AS accepted"),
-        )
+        files.join(_bad_line_counts(filled, summaries), "file_id", "left")
+        .select("file_id", "header_width", "usual_header", "data_lines", "bad_lines", "first_bad_line_id", "accepted")
+        .fillna({"usual_header": False, "data_lines": 0, "bad_lines": 0, "accepted": True})
     )
 
 
-def refused_files(verdicts: DataFrame) -> DataFrame:
-    """The files that a strict load leaves out, each with its first bad line."""
-    return verdicts.where("NOT accepted").select("file_id", "first_bad_line_id", "first_reason", "bad_lines")
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", csv_text.split_fields("raw_line"))
+
+
+def _shape() -> list[Column]:
+    return [
+        csv_text.field_count("raw_line", "fields").alias("width"),
+        csv_text.first_bad_integer("fields").alias("bad_field"),
+        F.is_valid_utf8("raw_line").alias("is_utf8"),
+    ]
+
+
+def _summaries(shapes: DataFrame, *also: Column) -> DataFrame:
+    """Each file's header, its ``data_lines`` and whether it is ``accepted``, from the shapes of its filled lines."""
+    files = shapes.groupBy("file_id").agg(
+        F.expr(f"min(struct(line_id AS header_id, width AS header_width, {_IS_RECORD} AS header_is_record)) AS header"),
+        F.expr("count(*) - 1 AS data_lines"),
+        F.expr(f"count_if({_IS_RECORD}) AS records"),
+        F.expr("min(coalesce(width, 0)) = max(coalesce(width, 0)) AS one_width"),
+        *also,
+    )
+    accepted = "data_lines = 0 OR one_width AND records - int(header.header_is_record) = data_lines"
+    return files.selectExpr("*", "header.*", f"{accepted} AS accepted").drop("header", "records", "one_width")
 
 
-def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The data lines of the files that have no bad line."""
-    accepted = verdicts.where("accepted").select("file_id", "header_id")
-    joined = lookup_join(lines.where("raw_line <> ''"), accepted, ["file_id"], "inner")
-    return joined.where("line_id > header_id").select(*lines.columns)
+def _with_reasons(shapes: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data lines of the files in ``headers``, each with the first ``reason`` why it is bad, or null."""
+    reason = f"""CASE WHEN header_width IS NULL OR header_width < {len(FIELDS)} THEN 'header'
+                      WHEN NOT is_utf8 THEN 'encoding'
+                      WHEN width IS NULL THEN 'quoting'
+                      WHEN width <> header_width THEN 'width'
+                      WHEN bad_field IS NOT NULL THEN 'integer' END"""
+    data = lookup_join(shapes, headers, ["file_id"], "inner").where("line_id > header_id")
+    return data.withColumn("reason", F.expr(reason))
+
+
+def _bad_line_counts(shapes: DataFrame, summaries: DataFrame) -> DataFrame:
+    bad = _with_reasons(shapes, summaries.where("NOT accepted")).where("reason IS NOT NULL")
+    return bad.groupBy("file_id").agg(
+        F.min("line_id").alias("first_bad_line_id"),
+        F.min_by("reason", "line_id").alias("first_reason"),
+        F.count("*").alias("bad_lines"),
+    )
 
 
 def typed_records(good_lines: DataFrame, wide: bool = False) -> DataFrame:

@@ -1,21 +1,24 @@
 """Records out of JSON envelopes, documents of the form ``{"org": [{...}, ...]}``."""
 
-import json
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from keyloom.functions.json_text import MARK, marked_name, parse_strictly, unmarked
-from keyloom.operators.faults import corrupt, sound
+from keyloom.functions import exact_json
+from keyloom.functions.json_text import MARK, marked, marked_name, parse_strictly, unmarked
+from keyloom.operators.faults import Keep, concluded, in_pieces, records_before, sound
+from keyloom.operators.skew import lookup_join
 from keyloom.record import FIELDS, Field
+from keyloom.workspace import materialize, write_aside
 
 ENVELOPE_OPEN, ENVELOPE_CLOSE = '{"org":[', "]}"
 
 _ELEMENTS = f"parsed.{marked_name('org')}"
 _MEMBERS = ", ".join(f"{marked_name(field.json_name)}: string" for field in FIELDS)
 _SCHEMA = f"struct<{marked_name('org')}: array<struct<{_MEMBERS}>>>"
+_INVALID = "not valid JSON in the shape of an envelope"
 
 _SPACE = r"[ \t\r\n]*"
 _OPENING = re.compile(_SPACE.join(["", r"\{", '"org"', ":", r"\[", ""]))
@@ -38,30 +41,53 @@ def _value(field: Field) -> str:
     return f"coalesce({value}, {field.zero!r}) AS {field.name}"
 
 
-def scan_envelopes(documents: DataFrame) -> DataFrame:
+def _conformed(document: object) -> dict | None:
+    """A document as a value of ``_SCHEMA``, in which a member of the wrong type reads as a word without a mark."""
+
+    def member(field: Field, value: object) -> str | None:
+        if not _fits(field, value):
+            return "mistyped"
+        return None if value is None else marked(value) if field.is_text else str(value)
+
+    def element(members: dict) -> dict:
+        return {marked(field.json_name): member(field, members.get(field.json_name)) for field in FIELDS}
+
+    if not isinstance(document, dict):
+        return None
+    elements = [] if document.get("org") is None else document["org"]
+    if not isinstance(elements, list) or not all(isinstance(members, dict | None) for members in elements):
+        return None
+    return {marked("org"): [None if members is None else element(members) for members in elements]}
+
+
+def scan_envelopes(documents: DataFrame, keep: Keep | None = None) -> DataFrame:
     """One row per record of ``documents`` (``doc_id``, ``body``): ``doc_id``, ``pos`` from 1 and the fields.
 
     A document that is invalid, or of the wrong shape or type anywhere, gives no records but one fault row.
     """
+    return concluded(_scan_each(documents), keep, precedence=F.col("fault") != _INVALID)
+
+
+def _scan_each(documents: DataFrame) -> DataFrame:
     bad_element = " OR ".join(["element IS NULL", *map(_mistyped, FIELDS)])
     fault = f"""CASE WHEN body = '' THEN 'the document is empty'
-                     WHEN parsed IS NULL THEN 'not valid JSON in the shape of an envelope'
+                     WHEN parsed IS NULL THEN '{_INVALID}'
                      WHEN exists({_ELEMENTS}, element -> {bad_element})
                      THEN 'an element is null or has a member of the wrong type' END"""
-    records_before = "records_before" if "records_before" in documents.columns else "0L"
+    carried = documents.drop("body").columns
     return (
-        parse_strictly(documents, _SCHEMA)
+        parse_strictly(documents, _SCHEMA, _conformed)
         .selectExpr("*", f"explode(array({fault})) AS fault")
         .selectExpr(
-            "doc_id",
+            *carried,
             "fault",
             "if(fault IS NULL, NULL, body) AS corrupt_input",
-            f"{records_before} + 1 AS first_pos",
+            f"{records_before(documents)} + 1 AS first_pos",
             f"if(fault IS NULL, {_ELEMENTS}, array(NULL)) AS elements",
         )
         .selectExpr("*", "posexplode_outer(elements) AS (place, element)")
         .where("place IS NOT NULL")
-        .selectExpr("doc_id", "fault", "corrupt_input", "first_pos + place AS pos", *map(_value, FIELDS))
+        .selectExpr(*carried, "fault", "corrupt_input", "first_pos + place AS pos", *map(_value, FIELDS))
     )
 
 
@@ -73,7 +99,10 @@ def scan_members(documents: DataFrame) -> DataFrame:
         for field in FIELDS
     ]
     return documents.select("*", F.posexplode(envelope["org"]).alias("place", "element")).selectExpr(
-        "doc_id", "records_before + place + 1 AS pos", "array_join(map_keys(element), ',') AS members", *values
+        "doc_id",
+        f"{records_before(documents)} + place + 1 AS pos",
+        "array_join(map_keys(element), ',') AS members",
+        *values,
     )
 
 
@@ -83,31 +112,44 @@ def skim_elements(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.explode(envelope["org"])).select("doc_id")
 
 
-def salvage_envelopes(documents: DataFrame) -> DataFrame:
-    """The records that precede the fault in each corrupt envelope.
+def salvage_envelopes(broken: DataFrame) -> DataFrame:
+    """The records that precede the fault in each of these corrupt documents, or in their unclosed pieces.
 
-    Each such document is cut after its last good element, closed again and scanned like any other.
+    Each is cut after its last good element, closed again and scanned like any other. A piece that had to be cut
+    is the last of its file to count.
     """
-    sound_length = F.udf(_sound_length, IntegerType(), useArrow=True)
-    repaired = F.concat(F.left("corrupt_input", sound_length("corrupt_input")), F.lit(ENVELOPE_CLOSE))
-    broken = corrupt(scan_envelopes(documents), "doc_id")
-    return sound(scan_envelopes(broken.select("doc_id", repaired.alias("body"))))
-
 
-def _sound_length(body: str) -> int:
-    """How many characters of ``body`` it takes to reach the end of its leading run of good elements."""
-    # Reading NaN and Infinity with int() refuses them, as JSON does.
-    decoder = json.JSONDecoder(parse_constant=int)
-    length, before_element = 0, _OPENING.match(body)
+    @F.arrow_udf("struct<n_bytes: int, is_all: boolean>")
+    def leading_run(bodies: pa.Array) -> pa.Array:
+        runs = [_leading_run(body) for body in bodies.to_pylist()]
+        return pa.array(runs, pa.struct({"n_bytes": pa.int32(), "is_all": pa.bool_()}))
+
+    measured = broken.withColumn("run", leading_run(F.col("body").cast("binary")))
+    if in_pieces(broken):
+        measured = materialize(measured)
+        stops = measured.where("NOT run.is_all").groupBy("doc_id").agg(F.min("bytes_before").alias("stop"))
+        measured = lookup_join(measured, write_aside(stops), ["doc_id"]).where("stop IS NULL OR bytes_before <= stop")
+    repaired = measured.withColumn("body", F.expr(f"concat(string(left(binary(body), run.n_bytes)), '{ENVELOPE_CLOSE}')"))
+    return sound(_scan_each(repaired.select(broken.columns))).select("doc_id", "pos", *(field.name for field in FIELDS))
+
+
+def _leading_run(body: bytes) -> tuple[int, bool]:
+    """The bytes up to the end of the leading run of good elements, and whether only white space follows them."""
+    try:
+        text = body.decode()
+    except UnicodeDecodeError as error:
+        text = body[: error.start].decode()
+    length, before_element = 0, _OPENING.match(text)
     while before_element:
         try:
-            element, end = decoder.raw_decode(body, before_element.end())
-        except (ValueError, RecursionError):
+            element, end = exact_json.value_at(text, before_element.end())
+        except ValueError:
             break
         if not isinstance(element, dict) or not all(_fits(field, element.get(field.json_name)) for field in FIELDS):
             break
-        length, before_element = end, _SEPARATOR.match(body, end)
-    return length
+        length, before_element = end, _SEPARATOR.match(text, end)
+    n_bytes = len(text[:length].encode())
+    return n_bytes, 0 < n_bytes == len(body.rstrip(b" \t\r\n"))
 
 
 def _fits(field: Field, value: object) -> bool:

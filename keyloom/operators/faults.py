@@ -1,24 +1,67 @@
 """The convention that scans follow for input they cannot take.
 
 A scan returns one row per record, with a null ``fault``, and one row per corrupt document or file, with a
-description in ``fault``. A job can therefore parse once and then send the two kinds their separate ways.
+description in ``fault`` and its size in ``input_bytes``. A job can therefore parse once and then send the two kinds
+their separate ways. A corrupt row of a table comes along as ``corrupt_input``; a raw file stays where it is.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keyloom.operators.skew import lookup_join
+from keyloom.workspace import write_aside
+
+# Computes rows once for several uses, as ``workspace.materialize`` does.
+Keep = Callable[[DataFrame], DataFrame]
+
+_FAULT_COLUMNS = ("fault", "input_bytes", "corrupt_input")
+
+
+def in_pieces(inputs: DataFrame) -> bool:
+    """Whether some of ``inputs`` are only pieces of their files."""
+    return "bytes_before" in inputs.columns
+
+
+def records_before(inputs: DataFrame) -> str:
+    """SQL for the number of records that precede each of ``inputs`` in its file."""
+    return "records_before" if in_pieces(inputs) else "0L"
+
+
+def concluded(scanned: DataFrame, keep: Keep | None, precedence: Column | None = None) -> DataFrame:
+    """Finish a scan, whose first column names the input, so that it is the same however files were cut.
+
+    A file with a faulty piece loses the records of its other pieces. Of its faults, the first by ``precedence``
+    and place stands for it. Either way nothing is parsed twice, and with ``keep`` not even by several uses.
+    """
+    identity = scanned.columns[0]
+    if "file_bytes" in scanned.columns:
+        sizes = {"input_bytes": F.col("file_bytes"), "corrupt_input": F.when(F.lit(False), F.col("corrupt_input"))}
+    else:
+        sizes = {"input_bytes": F.octet_length("corrupt_input").cast("bigint")}
+    scanned = scanned.withColumns(sizes).drop("file_bytes", "records_before")
+    if not in_pieces(scanned):
+        return keep(scanned) if keep else scanned
+    scanned = (keep or write_aside)(scanned)
+    order = F.struct(F.lit(0) if precedence is None else precedence, "bytes_before")
+    firsts = scanned.where("fault IS NOT NULL").groupBy(identity).agg(F.min_by("bytes_before", order).alias("damaged"))
+    judged = lookup_join(scanned, write_aside(firsts), [identity])
+    return judged.where("damaged IS NULL OR damaged = bytes_before").drop("damaged", "bytes_before")
 
 
 def sound(scanned: DataFrame) -> DataFrame:
     """The records of a scan."""
-    return scanned.where("fault IS NULL").drop("fault", "corrupt_input")
+    return scanned.where("fault IS NULL").drop(*_FAULT_COLUMNS)
 
 
 def corrupt(scanned: DataFrame, *identity: str) -> DataFrame:
-    """The corrupt inputs of a scan: the ``identity`` columns, the fault and the input itself."""
-    return scanned.where("fault IS NOT NULL").select(*identity, "fault", "corrupt_input")
+    """The corrupt inputs of a scan: the ``identity`` columns, the fault, the input's size and the input itself."""
+    return scanned.where("fault IS NOT NULL").select(*identity, *_FAULT_COLUMNS)
 
 
 def strictly_sound(scanned: DataFrame) -> DataFrame:
     """The records of a scan in which any fault fails the job, such as of files that were just written."""
     identity = scanned.columns[0]
     check = f"if(fault IS NULL, true, raise_error(concat('Corrupt input ', string({identity}), ': ', fault)))"
-    return scanned.where(check).drop("fault", "corrupt_input")
+    return scanned.where(check).drop(*_FAULT_COLUMNS)

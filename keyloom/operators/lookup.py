@@ -1,6 +1,6 @@
 """Looking up keys. Probes and stored records both carry the key they are matched on as ``probe_key``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,3 +51,28 @@ def compare_answers(layouts: Mapping[str, DataFrame]) -> DataFrame:
         )
         .withColumn("agree", F.expr(" AND ".join([*flags, "versions = 1"])))
     )
+
+
+def elect(answers: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Per key, the record that most ``layouts`` answer, or of tied ones the earliest layout's.
+
+    Each answer names its ``layout``. Besides the winner's fields come its ``votes``, the layouts to be ``mended``,
+    parted by commas, and the ``outvoted`` answers.
+    """
+    by_layout = [F.expr(f"first(struct({', '.join(NAMES)})) FILTER (WHERE layout = '{name}') AS {name}") for name in layouts]
+    ballots = f"array({', '.join(f'struct({name!r} AS layout, {name} AS record)' for name in layouts)}) AS ballots"
+    support = "size(filter(ballots, other -> other.record = own.record))"
+    best = f"array_max(transform(ballots, (own, turn) -> struct({support} AS votes, -turn, own.record AS record))) AS best"
+    return (
+        answers.groupBy("probe_key")
+        .agg(*by_layout)
+        .selectExpr(ballots)
+        .selectExpr("ballots", best)
+        .selectExpr("best", "filter(ballots, own -> own.record IS DISTINCT FROM best.record) AS others")
+        .selectExpr(
+            "best.record.*",
+            "best.votes",
+            "array_join(others.layout, ',') AS mended",
+            "filter(others, own -> own.record IS NOT NULL) AS outvoted",
+        )
+    )

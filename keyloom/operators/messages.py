@@ -1,6 +1,7 @@
 """Typed records to and from binary messages, lists and maps."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,15 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions import wire_encoding as wire
 from keyloom.functions.buffers import bytes_and_offsets, gather_spans
-from keyloom.functions.wire_decoding import FAULTS, SOUND, BatchDecoder, Spans
+from keyloom.functions.wire_decoding import FAULTS, SOUND, BatchDecoder, Spans, framed_contents
+from keyloom.operators.faults import Keep, concluded, in_pieces
+from keyloom.operators.skew import lookup_join
 from keyloom.record import FIELDS, NAMES, record_schema
+from keyloom.workspace import write_aside
 
 # What a scan can tell about a record besides its fields: its position from 1, the place and length of its
-# message or map entry, the key of that entry, and those bytes as they are stored.
+# message or map entry, the key of that entry, and those bytes as they are stored. For a corrupt file, the first
+# two are the number of intact records before the damage and the end of the last of them.
 _PLACEMENT = "pos bigint, byte_offset bigint, n_bytes bigint, map_key string, stored binary"
 
 _TAGS = {field.name: wire.field_tag(field) for field in FIELDS}
@@ -27,74 +32,131 @@ def with_message(records: DataFrame) -> DataFrame:
     return records.withColumn("payload", wire.message())
 
 
-def decode_messages(entries: DataFrame, keep: Sequence[str], columns: Sequence[str] = NAMES) -> DataFrame:
+def decode_messages(
+    entries: DataFrame, carried: Sequence[str], columns: Sequence[str] = NAMES, keep: Keep | None = None
+) -> DataFrame:
     """Decode a ``payload`` column of single messages, giving exactly one row for each row."""
-    return _scan(entries, "message", keep, columns)
+    return concluded(_scan(entries, "message", carried, columns), keep)
 
 
-def scan_lists(files: DataFrame, columns: Sequence[str] = ("pos", *NAMES)) -> DataFrame:
+def scan_lists(files: DataFrame, columns: Sequence[str] = ("pos", *NAMES), keep: Keep | None = None) -> DataFrame:
     """Decode binary lists, one per ``payload``, into one row per record. A corrupt file gives no records."""
-    return _scan_files(files, "list", columns)
+    return concluded(_scan_files(files, "list", columns), keep)
 
 
-def scan_maps(files: DataFrame, columns: Sequence[str] = ("pos", "map_key", *NAMES)) -> DataFrame:
+def scan_maps(
+    files: DataFrame, columns: Sequence[str] = ("pos", "map_key", *NAMES), keep: Keep | None = None
+) -> DataFrame:
     """Decode binary maps, one per ``payload``, into one row per entry. A corrupt file gives no entries."""
-    return _scan_files(files, "map", columns)
+    return concluded(_scan_files(files, "map", columns), keep)
+
+
+SCANS = {"list": scan_lists, "map": scan_maps}
+
+
+class Salvage(NamedTuple):
+    """The intact beginnings of corrupt ``files``, and a ``report`` of each one's ``recovered`` and ``lost_bytes``."""
+
+    files: DataFrame
+    report: DataFrame
+
+
+def salvage_files(files: DataFrame, layout: str) -> Salvage:
+    """Cut each corrupt ``list`` or ``map`` file after the last record before its damage, which makes it sound."""
+    damaged = SCANS[layout](files, ["pos", "byte_offset"]).where("fault IS NOT NULL")
+    figures = ["pos AS recovered", "byte_offset AS intact_bytes", "input_bytes - byte_offset AS lost_bytes"]
+    report = write_aside(damaged.selectExpr("file_id", "fault", *figures))
+    before = "bytes_before" if in_pieces(files) else "0"
+    beginnings = lookup_join(files, report, ["file_id"], "inner").where(f"{before} < greatest(intact_bytes, 1)")
+    cut = F.expr(f"left(payload, int(least(intact_bytes - {before}, length(payload))))")
+    return Salvage(beginnings.withColumn("payload", cut).select(files.columns), report)
 
 
 def _scan_files(files: DataFrame, layout: str, columns: Sequence[str]) -> DataFrame:
     """Scan files, counting places from the start of the file where a row holds only a piece of one."""
     scanned = _scan(files, layout, [name for name in files.columns if name != "payload"], columns)
     for place, start in (("pos", "records_before"), ("byte_offset", "bytes_before")):
-        if place in columns and start in files.columns:
+        if place in columns and in_pieces(files):
             scanned = scanned.withColumn(place, F.expr(f"{place} + {start}"))
-    return scanned.drop("records_before", "bytes_before")
+    return scanned
 
 
-def _scan(rows: DataFrame, layout: str, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _scan(rows: DataFrame, layout: str, carried: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every payload is checked in full, but only ``columns`` are built: Spark cannot prune inside Python."""
     available = StructType.fromDDL(f"fault string, corrupt_input binary, {_PLACEMENT}, {record_schema()}")
     schema = StructType(
-        [rows.schema[name] for name in keep] + [available[name] for name in ("fault", "corrupt_input", *columns)]
+        [rows.schema[name] for name in carried] + [available[name] for name in ("fault", "corrupt_input", *columns)]
     )
-    arrow_schema, keep, columns = to_arrow_schema(schema), list(keep), list(columns)
+    arrow_schema, carried, columns = to_arrow_schema(schema), list(carried), list(columns)
 
     def assemble(batch: pa.RecordBatch, owners: np.ndarray, values: dict[str, pa.Array]) -> pa.RecordBatch:
-        values = values | {name: batch[name].take(owners) for name in keep}
+        values = values | {name: batch[name].take(owners) for name in carried}
         arrays = [values.get(field.name, pa.nulls(len(owners))).cast(field.type) for field in arrow_schema]
         return pa.record_batch(arrays, schema=arrow_schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            decoder = BatchDecoder(*bytes_and_offsets(batch["payload"]))
-            owners, values = _decode_batch(decoder, layout)
-            kept = np.flatnonzero(decoder.faults[owners] == SOUND)
-            yield assemble(batch, owners[kept], {name: _as_arrow(decoder, values[name], kept) for name in columns})
-            broken = np.flatnonzero(decoder.faults != SOUND)
-            faults = pa.array(FAULTS).take(decoder.faults[broken])
-            yield assemble(batch, broken, {"fault": faults, "corrupt_input": batch["payload"].take(broken)})
-
-    return rows.select(*dict.fromkeys([*keep, "payload"])).mapInArrow(decode, schema)
-
-
-def _decode_batch(decoder: BatchDecoder, layout: str) -> tuple[np.ndarray, dict[str, np.ndarray | Spans]]:
-    """For each record in the batch, the payload that holds it and the value or byte range of each column."""
-    stored = decoder.payloads if layout == "message" else decoder.framed_contents()
-    values = {
-        "pos": np.arange(1, len(stored.owners) + 1) - np.searchsorted(stored.owners, stored.owners),
-        "byte_offset": stored.starts - decoder.payloads.starts[stored.owners],
-        "n_bytes": stored.ends - stored.starts,
-        "stored": stored,
-    }
-    messages = stored
-    if layout == "map":
-        entries = decoder.fields(stored, [wire.ENTRY_KEY_TAG, wire.ENTRY_MESSAGE_TAG], [wire.ENTRY_KEY_TAG])
-        values["map_key"], messages = entries[wire.ENTRY_KEY_TAG], entries[wire.ENTRY_MESSAGE_TAG]
-    fields = decoder.fields(messages, list(_TAGS.values()), _TEXT_TAGS)
-    return stored.owners, values | {name: fields[tag] for name, tag in _TAGS.items()}
-
-
-def _as_arrow(decoder: BatchDecoder, values: np.ndarray | Spans, rows: np.ndarray) -> pa.Array:
-    if isinstance(values, Spans):
-        return gather_spans(decoder.data, values.starts[rows], values.ends[rows])
-    return pa.array(values[rows])
+            decoded = _DecodedBatch(batch["payload"], layout)
+            yield assemble(batch, *decoded.records(columns))
+            yield assemble(batch, *decoded.damage())
+
+    return rows.select(*dict.fromkeys([*carried, "payload"])).mapInArrow(decode, schema)
+
+
+class _DecodedBatch:
+    """The items of some payloads. A payload's fault is that of its first faulty item, or else of its framing."""
+
+    def __init__(self, payloads: pa.Array, layout: str):
+        self._payloads = payloads
+        self._data, offsets = bytes_and_offsets(payloads)
+        stored, self._faults = Spans(np.arange(len(payloads)), offsets[:-1], offsets[1:]), np.full(len(payloads), SOUND)
+        if layout != "message":
+            stored, self._faults = framed_contents(self._data, stored)
+        self._owners = stored.owners
+        self._firsts = np.searchsorted(stored.owners, np.arange(len(payloads) + 1))
+        self._values = {
+            "pos": np.arange(1, len(stored.owners) + 1) - self._firsts[stored.owners],
+            "byte_offset": stored.starts - offsets[stored.owners],
+            "n_bytes": stored.ends - stored.starts,
+            "stored": stored,
+        }
+        item_faults = self._decode(stored._replace(owners=np.arange(len(stored.owners))), layout)
+        faulty = np.flatnonzero(item_faults != SOUND)
+        damaged, first = np.unique(stored.owners[faulty], return_index=True)
+        self._intact = np.diff(self._firsts)
+        self._faults[damaged], self._intact[damaged] = item_faults[faulty[first]], faulty[first] - self._firsts[damaged]
+
+    def _decode(self, items: Spans, layout: str) -> np.ndarray:
+        decoder = BatchDecoder(self._data, len(items.owners))
+
+        def record_fields(messages: Spans) -> dict[int, np.ndarray | Spans]:
+            return decoder.fields(messages, list(_TAGS.values()), _TEXT_TAGS)
+
+        if layout == "map":
+            entries = decoder.fields(items, [wire.ENTRY_KEY_TAG, wire.ENTRY_MESSAGE_TAG], [wire.ENTRY_KEY_TAG], record_fields)
+            self._values["map_key"], items = entries[wire.ENTRY_KEY_TAG], entries[wire.ENTRY_MESSAGE_TAG]
+        fields = record_fields(items)
+        self._values |= {name: fields[tag] for name, tag in _TAGS.items()}
+        return decoder.faults
+
+    def records(self, columns: Sequence[str]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """For each record of the sound payloads, the payload that holds it and the values of ``columns``."""
+        rows = np.flatnonzero(self._faults[self._owners] == SOUND)
+
+        def as_arrow(values: np.ndarray | Spans) -> pa.Array:
+            if isinstance(values, Spans):
+                return gather_spans(self._data, values.starts[rows], values.ends[rows])
+            return pa.array(values[rows])
+
+        return self._owners[rows], {name: as_arrow(self._values[name]) for name in columns}
+
+    def damage(self) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """The corrupt payloads, with their faults and how far they are intact."""
+        broken = np.flatnonzero(self._faults != SOUND)
+        ends, intact = np.append(0, self._values["byte_offset"] + self._values["n_bytes"]), self._intact[broken]
+        return broken, {
+            "fault": pa.array(FAULTS).take(self._faults[broken]),
+            "corrupt_input": self._payloads.take(broken),
+            "pos": pa.array(intact),
+            "byte_offset": pa.array(np.where(intact, ends[self._firsts[broken] + intact], 0)),
+        }

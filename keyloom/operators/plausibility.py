@@ -22,10 +22,11 @@ class _Measure(NamedTuple):
 
 
 _TEXT = "concat(org_name, description)"
+# A zero value means that the field is absent, which leaves nothing to measure.
 _MEASURES = {
-    "year": _Measure("double(founded)", 5),
+    "year": _Measure("double(nullif(founded, 0))", 5),
     # A negative head count has no logarithm and is placed far below every real one.
-    "size": _Measure("if(no_emp < 0, -20, log1p(no_emp))", 0.5),
+    "size": _Measure("if(no_emp < 0, -20, log1p(nullif(no_emp, 0)))", 0.5),
     "name_length": _Measure("ln(nullif(length(org_name), 0))", 0.25),
     "website_length": _Measure("ln(nullif(length(website), 0))", 0.25),
     "description_length": _Measure("ln(nullif(length(description), 0))", 0.25),

@@ -1,5 +1,7 @@
 """Keeping tasks evenly loaded: joins that survive hot keys, and the size checks that choose between them."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,8 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, _MIN_WIDTH)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as the optimizer sees it. For a plain scan, that of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -32,7 +35,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark broadcasts such a side of a join by itself, so the other side is never shuffled.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
 
     A Parquet row group cannot be split, and parsing costs far more than moving it. Large inputs stay in place.
     """
-    cores, megabytes = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) >> 20
+    cores, megabytes = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) >> 20
     tasks = min(cores, megabytes)
     if megabytes < _SPLIT_MEGABYTES * cores and tasks > max(len(rows.inputFiles()), 1):
         return rows.repartition(tasks, rows.columns[0])
@@ -56,29 +59,44 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else write_aside(summary)
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that holds for every key with enough of ``rows`` to overload the task that gets it.
+def salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many groups each key must be split so that none overloads its task: 1 unless it is hot.
 
-    It takes one pass over the key columns and no shuffle of rows. At most ``MAX_HOT_KEYS`` key hashes are
-    collected. A few ordinary keys pass the test too, which costs a little work and changes no result.
+    A sketch names the candidates and a second pass counts them, both over the key columns alone and without a
+    shuffle of rows. At most ``MAX_HOT_KEYS`` key hashes are collected.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    share = 1 / min(4 * shuffle_width(rows), MAX_HOT_KEYS)
-    (hashes,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], share).first()
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+    key_hash, groups = f"xxhash64({', '.join(keys)})", min(4 * shuffle_width(rows), MAX_HOT_KEYS)
+
+    def among(hashes: Sequence[int]) -> str:
+        return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})"
+
+    (candidates,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], 1 / groups).first()
+    counts = dict(rows.groupBy(F.expr(f"if({among(candidates)}, {key_hash}, NULL)")).count().collect())
+    fair_share, by_salts = max(sum(counts.values()) / groups, 1), defaultdict(list)
+    for value, count in counts.items():
+        if value is not None and count > fair_share:
+            by_salts[1 << math.ceil(math.log2(count / fair_share))].append(value)
+    cases = " ".join(f"WHEN {among(hashes)} THEN {salts}" for salts, hashes in by_salts.items())
+    return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that holds for the keys with enough of ``rows`` to overload the task that gets them."""
+    return salts_needed(rows, keys) > 1
 
 
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join with the hot keys of ``facts`` spread over all tasks.
+    """Join with each hot key of ``facts`` spread over tasks in proportion to its share of the rows.
 
     Only the rows of ``table`` under those keys are copied, so ``table`` must hold few rows per key. ``how``
     is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A row's salt depends on its content and on its
     input partition, which spreads exact copies as well and comes out the same when a task is retried.
     """
-    hot, salts = (F.lit(True), _STREAM_SALTS) if facts.isStreaming else (has_hot_key(facts, on), shuffle_width(facts))
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
-    spread = facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else salts_needed(facts, on)
+    # A map cannot be hashed, and the other columns spread rows well enough.
+    content = [name for name, kind in facts.dtypes if "map<" not in kind]
+    spread = facts.withColumn("_salt", F.when(salts > 1, F.pmod(F.hash(*content, F.spark_partition_id()), salts)).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 

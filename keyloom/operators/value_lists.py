@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.json_text import parse_strictly, unmarked
+from keyloom.functions.json_text import marked, parse_strictly, unmarked
 from keyloom.functions.text import folded
 from keyloom.operators.edit_distance import near_pairs
 from keyloom.operators.faults import sound
@@ -17,10 +17,18 @@ ENTRY_KEY = ["list_name", "entry"]
 def parse_editions(editions: DataFrame) -> DataFrame:
     """Parse each edition (``list_id``, ``body``) into the nested map ``lists``, or describe its ``fault``."""
     has_null = "exists(map_values(parsed), list -> list IS NULL OR exists(map_values(list), n -> n IS NULL))"
-    fault = f"""CASE WHEN parsed IS NULL THEN 'not valid JSON in the shape of value lists'
-                     WHEN {has_null} THEN 'a list or a count is null' END AS fault"""
-    parsed = parse_strictly(editions, "map<string, map<string, bigint>>")
-    return parsed.selectExpr("list_id", fault, "body AS corrupt_input", "parsed AS lists")
+    fault = "if(parsed IS NULL, 'not valid JSON in the shape of value lists', NULL) AS fault"
+    parsed = parse_strictly(editions, "map<string, map<string, bigint>>", _conformed, doubtful=has_null)
+    size = "bigint(octet_length(body)) AS input_bytes"
+    return parsed.selectExpr("list_id", fault, size, "body AS corrupt_input", "parsed AS lists")
+
+
+def _conformed(lists: object) -> list | None:
+    if not isinstance(lists, dict) or not all(isinstance(entries, dict) for entries in lists.values()):
+        return None
+    if not all(type(n) is int and -(2**63) <= n < 2**63 for entries in lists.values() for n in entries.values()):
+        return None
+    return [(marked(name), [(marked(entry), n) for entry, n in entries.items()]) for name, entries in lists.items()]
 
 
 def edition_entries(editions: DataFrame) -> DataFrame:

@@ -16,18 +16,18 @@ _ORDER = ["file_id", "pos"]
 
 def read_list(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Read binary list files into one typed row per record, keeping order and repeats."""
-    files = read_binary_files(spark, source, "list")
+    scanned = scan_lists(read_binary_files(spark, source, "list"), keep=materialize)
     with publish(spark, quarantine) as draft:
-        draft.quarantine("corrupt_files", corrupt(scan_lists(files, []), "file_id"))
-    return sound(scan_lists(files))
+        draft.quarantine("corrupt_files", corrupt(scanned, "file_id"))
+    return sound(scanned)
 
 
 def read_map(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Read binary map files into a keyed table with the last record of each map key."""
-    files = read_binary_files(spark, source, "map")
+    scanned = scan_maps(read_binary_files(spark, source, "map"), keep=materialize)
     with publish(spark, quarantine) as draft:
-        draft.quarantine("corrupt_files", corrupt(scan_maps(files, []), "file_id"))
-    return last_by_key(sound(scan_maps(files)), ["map_key"], _ORDER).select("map_key", "file_id", *NAMES)
+        draft.quarantine("corrupt_files", corrupt(scanned, "file_id"))
+    return last_by_key(sound(scanned), ["map_key"], _ORDER).select("map_key", "file_id", *NAMES)
 
 
 def decode_dump(spark: SparkSession, source: str) -> DataFrame:
@@ -39,7 +39,7 @@ def decode_dump(spark: SparkSession, source: str) -> DataFrame:
 def index_list(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Index binary list files by key: the file, offset and length of the message of each key's last record."""
     files = read_binary_files(spark, source, "list")
-    scanned = materialize(scan_lists(files, ["org", "pos", "byte_offset", "n_bytes"]))
+    scanned = scan_lists(files, ["org", "pos", "byte_offset", "n_bytes"], materialize)
     index = last_by_key(sound(scanned), ["org"], _ORDER).select("org", "file_id", "byte_offset", "n_bytes")
     with publish(spark, output) as draft:
         draft.quarantine("corrupt_files", corrupt(scanned, "file_id"))

@@ -51,11 +51,8 @@ def find_corrupt_inputs(
     if not scans:
         raise ValueError("Name at least one input to check")
     findings = [
-        rows.toDF("identity", "fault", "content").selectExpr(
-            f"'{name}' AS table_name",
-            "string(identity) AS row_key",
-            "bigint(octet_length(content)) AS n_bytes",
-            "fault AS detail",
+        rows.selectExpr(
+            f"'{name}' AS table_name", f"string({rows.columns[0]}) AS row_key", "input_bytes AS n_bytes", "fault AS detail"
         )
         for name, rows in scans.items()
     ]

@@ -123,4 +123,4 @@ def list_bad_lines(spark: SparkSession, source: str, quarantine: str) -> DataFra
 
 def report_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each CSV file whether it can be loaded, whether its header is odd and where it first goes wrong."""
-    return csv_lines.file_verdicts(csv_files.read_lines(spark, source)).drop("header_id", "first_reason")
+    return csv_lines.file_verdicts(csv_files.read_lines(spark, source))

@@ -48,8 +48,8 @@ def export_keys(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Export the key of every row of the feed, in order, as a headerless CSV key list."""
     with publish(spark, output) as draft:
         csv_files.write_key_list(_in_order(spark, feed), draft.new_folder("key_list"))
-    keys = csv_files.read_probes(spark, output).selectExpr("request_id", "pos", "probe_key AS org")
-    return numbered_across_files(keys, keys, "request_id")
+    keys = csv_files.read_probes(spark, output).selectExpr("file_id", "pos", "probe_key AS org")
+    return numbered_across_files(keys, keys, "file_id")
 
 
 def export_value_lists(spark: SparkSession, feed: str, output: str) -> DataFrame:

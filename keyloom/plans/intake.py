@@ -10,20 +10,19 @@ from keyloom.sources.csv_files import read_lines
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.snapshots import Draft
 from keyloom.sources.value_list_files import read_editions
-from keyloom.workspace import materialize, write_aside
+from keyloom.workspace import materialize
 
 
 def take_csv(draft: Draft, source: str, wide: bool = False) -> DataFrame:
     """The records of the CSV files without a bad line. The others are listed in ``refused_files``."""
-    lines = read_lines(draft.spark, source)
-    verdicts = write_aside(csv_lines.file_verdicts(lines))
-    draft.quarantine("refused_files", csv_lines.refused_files(verdicts))
-    return csv_lines.typed_records(csv_lines.accepted_lines(lines, verdicts), wide)
+    load = csv_lines.load_strictly(read_lines(draft.spark, source), wide)
+    draft.quarantine("refused_files", load.refused)
+    return load.records
 
 
 def take_json(draft: Draft, source: str) -> DataFrame:
     """The records of the sound envelopes, parsed once. The others are kept in ``corrupt_documents``."""
-    scanned = materialize(scan_envelopes(read_documents(draft.spark, source)))
+    scanned = scan_envelopes(read_documents(draft.spark, source), materialize)
     draft.quarantine("corrupt_documents", corrupt(scanned, "doc_id"))
     return sound(scanned)
 

@@ -13,7 +13,7 @@ from keyloom.operators.ordering import with_position
 from keyloom.operators.value_lists import match_counts, validate
 from keyloom.plans.intake import take_json, take_value_lists
 from keyloom.record import CHECKED_FIELDS, NAMES
-from keyloom.sources.json_files import chunk_number, read_documents, write_chunks
+from keyloom.sources.json_files import chunk_number, read_corrupt_documents, read_documents, write_chunks
 from keyloom.sources.snapshots import Draft, publish
 from keyloom.sources.tables import write_keyed_table
 from keyloom.sources.value_list_files import read_current_lists, read_lookup_tables, write_lookup_tables
@@ -107,7 +107,7 @@ def read_envelopes(spark: SparkSession, source: str, quarantine: str) -> DataFra
 
 def salvage_json(spark: SparkSession, source: str) -> DataFrame:
     """Recover the records that come before the fault in each corrupt envelope."""
-    return salvage_envelopes(read_documents(spark, source, whole=True))
+    return salvage_envelopes(read_corrupt_documents(spark, source))
 
 
 def rechunk_envelopes(spark: SparkSession, source: str, output: str, chunk_size: int = 1000) -> DataFrame:

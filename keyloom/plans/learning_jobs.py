@@ -7,7 +7,7 @@ from keyloom.operators.industry_model import IndustryModel, with_row_role
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.plausibility import implausible_records
 from keyloom.operators.value_lists import validate
-from keyloom.record import NAMES
+from keyloom.record import NAMES, with_zero_values
 from keyloom.sources.snapshots import Snapshot, publish, published
 from keyloom.sources.tables import read_feed, read_keyed_table
 from keyloom.sources.value_list_files import read_lookup_tables
@@ -57,3 +57,16 @@ def flag_implausible(
     candidates = materialize(valid.select("seq", *NAMES))
     flagged = implausible_records(candidates, materialize(last_by_key(candidates, ["org"], ["seq"])), max_deviations)
     return flagged.select(F.expr("if(seq IS NULL, 'store', 'feed') AS origin"), "*")
+
+
+def review_submissions(
+    spark: SparkSession, submissions: str, store: str, lookup_tables: str, max_deviations: float = 4.0
+) -> DataFrame:
+    """List the hand-typed submissions that deserve a look before they are loaded, with the reasons.
+
+    What is ordinary is learned from the valid stored records, so the submissions' own slips set no standard.
+    """
+    typed = with_zero_values(spark.read.parquet(submissions).select("submission_id", *NAMES))
+    stored = validate(read_keyed_table(spark, store), read_lookup_tables(spark, lookup_tables))
+    ordinary = materialize(stored.where("country_found AND industry_found").select(*NAMES))
+    return implausible_records(typed, ordinary, max_deviations)

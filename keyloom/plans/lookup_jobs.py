@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
-from keyloom.operators.faults import strictly_sound
+from keyloom.operators.faults import Keep, strictly_sound
 from keyloom.operators.lookup import answer, hit_counts, tally_probes
 from keyloom.operators.messages import decode_messages
 from keyloom.operators.sketches import KeyFilter
@@ -19,7 +19,7 @@ from keyloom.sources.csv_files import read_probes
 from keyloom.sources.snapshots import Draft, publish, published
 from keyloom.sources.stores import FewKeys, KeyList, Store, open_store
 from keyloom.sources.tables import read_keyed_table
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, write_aside
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layout: str = "list") -> DataFrame:
     """Fetch the record of every distinct key of a key list, misses included, with how often it was asked for."""
     probes = read_probes(spark, keys)
-    opened = open_store(spark, store, layout, NAMES, KeyList(probes))
+    opened = open_store(spark, store, layout, NAMES, KeyList(probes), _decode_once(layout))
     with publish(spark, output) as draft:
         _report_damage(draft, opened)
         answers = draft.write_table("answers", _fetch(tally_probes(probes), opened))
@@ -38,7 +38,7 @@ def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layou
 def probe_keys(spark: SparkSession, keys: str, store: str, output: str, layout: str = "list") -> DataFrame:
     """Count for each key list the keys that a store holds and lacks, repeats included. Only keys are decoded."""
     probes = read_probes(spark, keys)
-    opened = open_store(spark, store, layout, [], KeyList(probes))
+    opened = open_store(spark, store, layout, [], KeyList(probes), _decode_once(layout))
     counts = hit_counts(weight="1")
     if opened.num_shards:
         counts.append(F.expr("int(count(DISTINCT shard)) AS shards_touched"))
@@ -82,6 +82,11 @@ def screen_keys(spark: SparkSession, keys: str, key_filter: str) -> DataFrame:
     return screen(tally_probes(read_probes(spark, keys)))
 
 
+def _decode_once(layout: str) -> Keep | None:
+    """Corrupt files are set aside next to the answers. A corrupt entry of a dump is just one of the answers."""
+    return None if layout == "key_value" else write_aside
+
+
 def _routed(probes: DataFrame, store: Store) -> DataFrame:
     return probes.withColumn("shard", shard_of("probe_key", store.num_shards)) if store.num_shards else probes
 
@@ -97,5 +102,5 @@ def _report_damage(draft: Draft, store: Store) -> None:
             log.warning("Shards %s have no files, so their keys count as not found", missing)
 
     draft.alongside(report_missing_shards)
-    if store.corrupt_files is not None:
-        draft.quarantine("corrupt_files", store.corrupt_files)
+    if store.corrupt_inputs is not None and "file_id" in store.corrupt_inputs.columns:
+        draft.quarantine("corrupt_files", store.corrupt_inputs)

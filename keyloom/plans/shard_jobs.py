@@ -23,10 +23,10 @@ _ORDER = ["file_id", "pos"]
 
 def read_shards(spark: SparkSession, source: str, quarantine: str, shards: Sequence[int]) -> DataFrame:
     """Read only the chosen shards, with the last record of each key in each of them."""
-    files = ShardedDataset.open(spark, source).files(shards)
+    scanned = scan_lists(ShardedDataset.open(spark, source).files(shards), keep=materialize)
     with publish(spark, quarantine) as draft:
-        draft.quarantine("corrupt_files", corrupt(scan_lists(files, []), "file_id", "shard"))
-    return last_by_key(sound(scan_lists(files)), ["shard", "org"], _ORDER).select("shard", "file_id", *NAMES)
+        draft.quarantine("corrupt_files", corrupt(scanned, "file_id", "shard"))
+    return last_by_key(sound(scanned), ["shard", "org"], _ORDER).select("shard", "file_id", *NAMES)
 
 
 def audit_shards(spark: SparkSession, source: str) -> DataFrame:
@@ -53,7 +53,7 @@ def reshard(spark: SparkSession, source: str, output: str, num_shards: int) -> D
 
 
 def _take_messages(draft: Draft, dataset: ShardedDataset) -> DataFrame:
-    scanned = materialize(scan_lists(dataset.files(), ["pos", "org", "stored"]))
+    scanned = scan_lists(dataset.files(), ["pos", "org", "stored"], materialize)
     draft.quarantine("corrupt_files", corrupt(scanned, "file_id", "shard"))
     return sound(scanned).withColumnRenamed("stored", "payload")
 

@@ -1,22 +1,19 @@
 """Jobs that build and maintain Parquet tables from the feed. Those that change a table also work in place."""
 
-import hashlib
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
-from keyloom.operators import keyed
+from keyloom.operators import cleansing, keyed
 from keyloom.operators.history import key_versions
+from keyloom.operators.skew import lookup_join
 from keyloom.operators.value_lists import match_counts, merge_counts, validate
 from keyloom.plans.intake import take_csv, take_json
-from keyloom.record import DEFAULT_SHARDS, NAMES
-from keyloom.sources.filesystem import list_files, qualified
+from keyloom.record import DEFAULT_SHARDS, NAMES, with_zero_values
 from keyloom.sources.snapshots import current, publish, revise
 from keyloom.sources.tables import read_feed, read_keyed_table, write_keyed_table, write_sharded_table
 from keyloom.sources.value_list_files import read_lookup_tables, write_lookup_tables
-
-log = logging.getLogger(__name__)
+from keyloom.workspace import materialize, write_aside
 
 
 def refresh_store(spark: SparkSession, feed: str, output: str) -> DataFrame:
@@ -31,6 +28,25 @@ def upsert_store(spark: SparkSession, store: str, feed: str, output: str) -> Dat
         return write_keyed_table(draft, keyed.upsert(read_keyed_table(spark, store), read_feed(spark, feed)))
 
 
+def cleanse_and_load(spark: SparkSession, feed: str, lookup_tables: str, store: str, output: str) -> DataFrame:
+    """Repair the case and padding of the feed's countries and industries, and merge only valid sends into a store.
+
+    The others are kept unchanged in ``rejected_sends``, and ``repairs`` lists every value that was changed.
+    """
+    sends = materialize(spark.read.parquet(feed).select("seq", "sent_at", *NAMES).distinct())
+    as_sent = F.struct(*sends.columns).alias("as_sent")
+    judged = cleansing.judge_sends(with_zero_values(sends.select("*", as_sent)), read_lookup_tables(spark, lookup_tables))
+    judged = write_aside(judged.withColumn("as_sent", F.expr("if(failed_checks = '', NULL, as_sent)")))
+    with revise(spark, store, output) as draft:
+        draft.quarantine("rejected_sends", judged.where("failed_checks <> ''").select("as_sent.*", "failed_checks"))
+        draft.alongside(draft.write_table, "repairs", cleansing.repairs_made(judged))
+        merged = materialize(cleansing.merge_accepted(read_keyed_table(spark, store), judged))
+        draft.alongside(write_keyed_table, draft, merged.where("stored").select(*NAMES))
+        repaired, rejected = merged.selectExpr("coalesce(sum(repaired), 0)", "coalesce(sum(rejected), 0)").first()
+        draft.report(accepted_sends=judged.count() - rejected, repaired_sends=repaired)
+    return merged
+
+
 def consolidate_sources(spark: SparkSession, store: str, csv: str, json: str, feed: str, output: str) -> DataFrame:
     """Load a keyed table, CSV files, envelopes and the feed, in this order, into one keyed table."""
     with revise(spark, store, output) as draft:
@@ -56,24 +72,33 @@ def build_history(spark: SparkSession, feed: str, output: str) -> DataFrame:
         return draft.write_table("history", key_versions(read_feed(spark, feed)))
 
 
-def validate_feed(spark: SparkSession, feed: str, lookup_tables: str) -> DataFrame:
-    """Flag each row of the feed for whether its country and its industry are listed, and log the totals."""
+def validate_feed(spark: SparkSession, feed: str, lookup_tables: str, output: str) -> DataFrame:
+    """Flag each row of the feed for whether its country and its industry are listed, and publish the totals."""
     validated = validate(read_feed(spark, feed), read_lookup_tables(spark, lookup_tables))
-    log.info("%s: %s", feed, validated.agg(*match_counts()).first().asDict())
+    with publish(spark, output) as draft:
+        draft.report(**validated.agg(*match_counts()).first().asDict())
     return validated
 
 
 def add_value_counts(spark: SparkSession, lookup_tables: str, feed: str, output: str) -> DataFrame:
     """Add the feed's country and industry counts to the lookup tables, inserting new values.
 
-    The tables remember each feed that they include by its files' names and sizes, so none is added twice.
+    The tables remember each file that they include by a digest of its rows. So a feed that has grown, moved or been
+    replaced adds just the files that are new.
     """
-    base, records = current(spark, lookup_tables), read_feed(spark, feed)
-    included = base.properties.get("counted_feeds", []) if base else []
-    feed_id = hashlib.sha256(repr([*map(tuple, list_files(qualified(spark, feed)).files)]).encode()).hexdigest()
-    if feed_id in included:
-        log.info("%s already includes the counts of %s", lookup_tables, feed)
-        records = records.limit(0)
+    base = current(spark, lookup_tables)
+    rows = spark.read.parquet(feed).select("seq", "sent_at", *NAMES, F.col("_metadata.file_path").alias("file"))
+    files = write_aside(_identified_files(rows))
+    counted = base.table("counted_files") if base and "counted_files" in base.datasets else files.drop("file").limit(0)
+    new_files = write_aside(files.join(counted, counted.columns, "left_anti"))
+    uncounted = lookup_join(with_zero_values(rows), new_files.select("file"), ["file"], "left_semi")
     with revise(spark, lookup_tables, output) as draft:
-        draft.properties["counted_feeds"] = sorted({*included, feed_id})
-        return write_lookup_tables(draft, merge_counts(read_lookup_tables(spark, lookup_tables), records))
+        draft.alongside(draft.write_table, "counted_files", counted.unionByName(new_files.drop("file")))
+        return write_lookup_tables(draft, merge_counts(read_lookup_tables(spark, lookup_tables), uncounted))
+
+
+def _identified_files(rows: DataFrame) -> DataFrame:
+    """Each ``file`` with what it holds. Equal files in one feed all count, so they are numbered as copies."""
+    row_hash = F.xxhash64(F.to_json(F.struct(rows.drop("file").columns))).cast("decimal(20,0)")
+    files = rows.groupBy("file").agg(F.count("*").alias("n_rows"), F.sum(row_hash).alias("digest"))
+    return files.withColumn("copy", F.row_number().over(Window.partitionBy("n_rows", "digest").orderBy("file")))

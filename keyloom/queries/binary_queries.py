@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.plans import binary_jobs, check_jobs, shard_jobs
+from keyloom.plans import binary_jobs, check_jobs, repair_jobs, shard_jobs
 from keyloom.sources.tables import table_location
 from keyloom.workspace import scratch_location
 
@@ -65,3 +65,21 @@ def corrupt_input_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every corrupt row of the JSON and binary tables."""
     names = ("json_docs", "val_lists", *_BINARY_TABLES)
     return check_jobs.find_corrupt_inputs(spark, **{name: table_location(folder, name) for name in names})
+
+
+def proto_salvage_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records before the damage in each corrupt list, map and shard file."""
+    files = (table_location(folder, name) for name in _BINARY_TABLES[1:])
+    return repair_jobs.salvage_binary(spark, *files, scratch_location(spark))
+
+
+def erase_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the keys of ``key_probes`` from the four layouts, and account for every entry and file."""
+    tables = (table_location(folder, name) for name in ("key_probes", *_BINARY_TABLES))
+    return repair_jobs.erase_keys(spark, *tables, scratch_location(spark))
+
+
+def restore_from_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's record after a vote of the four layouts, and the layouts that had to be mended."""
+    layouts = (table_location(folder, name) for name in _BINARY_TABLES)
+    return repair_jobs.restore_layouts(spark, *layouts, scratch_location(spark))

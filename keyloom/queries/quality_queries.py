@@ -46,3 +46,9 @@ def flag_implausible_records(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and sent records that pass validation but are unlike the rest, with the reasons."""
     store, feed, lists = (table_location(folder, name) for name in ("org_store", "org_feed", "domain_values"))
     return learning_jobs.flag_implausible(spark, store, feed, lists)
+
+
+def review_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``org_submissions`` that are unlike the stored records, with the reasons."""
+    tables = (table_location(folder, name) for name in ("org_submissions", "org_store", "domain_values"))
+    return learning_jobs.review_submissions(spark, *tables)

@@ -61,6 +61,12 @@ def store_change_set(spark: SparkSession, folder: str) -> DataFrame:
     return changed_fields(read_keyed_table(spark, _store(folder)), read_feed(spark, _feed(folder)))
 
 
+def cleanse_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key after merging the feed's valid and repaired sends, with its counts of repaired and rejected ones."""
+    lists = table_location(folder, "domain_values")
+    return table_jobs.cleanse_and_load(spark, _feed(folder), lists, _store(folder), scratch_location(spark))
+
+
 def merge_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One keyed table from the store, the CSV files, the envelopes and the feed, with each record's origin."""
     csv, json = table_location(folder, "csv_lines"), table_location(folder, "json_docs")

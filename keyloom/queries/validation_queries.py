@@ -39,7 +39,7 @@ DOMAIN_VALIDATE_SQL = f"SELECT seq, org, country, industry, country_found, indus
 
 def domain_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Each row of the feed with whether the lookup tables hold its country and its industry."""
-    validated = table_jobs.validate_feed(spark, _feed(folder), _lookup_tables(folder))
+    validated = table_jobs.validate_feed(spark, _feed(folder), _lookup_tables(folder), scratch_location(spark))
     return validated.select("seq", "org", "country", "industry", "country_found", "industry_found")
 
 

@@ -1,7 +1,6 @@
 """Files that hold a binary list or a binary map. Parts concatenate, in name order, to one valid file."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,64 +11,78 @@ from pyspark.sql.types import BinaryType
 
 from keyloom.functions import wire_encoding as wire
 from keyloom.functions.wire_decoding import WireFault, frames
-from keyloom.operators.faults import corrupt, strictly_sound
-from keyloom.operators.messages import scan_lists, scan_maps, with_message
+from keyloom.operators.faults import in_pieces, strictly_sound
+from keyloom.operators.messages import scan_lists, with_message
 from keyloom.operators.ordering import numbered_across_files, range_sorted
-from keyloom.sources.filesystem import File, Listing, list_files, open_file
+from keyloom.sources.filesystem import File, is_folder, make_folder, open_file
 from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
-from keyloom.sources.snapshots import resolve
+from keyloom.sources.snapshots import Draft, resolve
 from keyloom.sources.tables import is_table, read_landed
-from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, piece_bytes, read_files, read_pieces
+from keyloom.sources.whole_files import Piece, RawFiles, cut_each, piece_bytes
 
 BINARY = FileFormat(".pro")
 
-SCANS = {"list": scan_lists, "map": scan_maps}
+# What the name of a rewritten piece has after that of its file.
+_PIECE_SUFFIX = " @[0-9]{15}$"
 
-# A frame that claims to be longer than this is taken for damage.
-_MAX_FRAME_BYTES = 256 << 20
 
-
-def read_binary_files(spark: SparkSession, location: str, layout: str) -> DataFrame:
+def read_binary_files(spark: SparkSession, location: str, layout: str, with_empty: bool = False) -> DataFrame:
     """``file_id`` and ``payload`` of the ``list`` or ``map`` files in a landed table, a folder or an output."""
-    if is_table(location):
-        return read_landed(spark, location, "file_id", "payload")
-    return load_binary_files(spark, list_files(resolve(spark, location, layout)), layout)
-
+    path = resolve(spark, location, layout)
+    if is_table(path):
+        return read_landed(spark, path, "file_id", "payload")
+    return load_binary_files(RawFiles(spark, [path]), with_empty)
 
-def load_binary_files(spark: SparkSession, listing: Listing, layout: str) -> DataFrame:
-    """The listed files as rows. Large ones come in pieces that are decoded in parallel."""
 
-    def read_large(files: DataFrame) -> DataFrame:
-        pieces = read_pieces(cut_each(files, _cut_between_frames, piece_bytes(spark)))
-        checked = SCANS[layout](pieces.selectExpr("struct(file_id, bytes_before) AS piece", "payload"), [])
-        return all_or_nothing(pieces, corrupt(checked, "piece.*"))
+def load_binary_files(files: RawFiles, with_empty: bool = False) -> DataFrame:
+    """Raw files as rows. Large ones come in pieces that are decoded in parallel."""
+    return files.read(lambda large: cut_each(large, cut_between_frames, piece_bytes(files.spark)), with_empty)
 
-    return read_files(spark, listing, read_large)
 
+def cut_between_frames(file: File, size: int) -> Iterator[Piece]:
+    """Hop from length to length. The format has no markers by which a reader could start in the middle.
 
-def _cut_between_frames(file: File, size: int) -> Iterator[Piece]:
-    """Hop from length to length. The format has no markers by which a reader could start in the middle."""
-    start = records = 0
+    A piece outgrows ``size`` only for a field that says it is longer, and that the rest of the file can hold.
+    """
+    start, records, wanted = 0, 0, size
     with open_file(file.uri) as stream:
         while start < file.size:
-            length, count = _whole_frames(stream, start, size, file.size - start)
-            yield Piece(file.uri, start, start + length, records)
-            if not count:
+            window, count = stream.read_at(min(wanted, file.size - start), start), 0
+            try:
+                for _ in frames(memoryview(window)):
+                    count += 1
+                length = len(window)
+            except WireFault as fault:
+                length = fault.field_start
+                if not length and fault.needed and start + fault.needed <= file.size:
+                    wanted = fault.needed + size
+                    continue
+            yield Piece(file.uri, start, start + (length or len(window)), records)
+            if not length:
                 return
-            start, records = start + length, records + count
-
-
-def _whole_frames(stream: pa.NativeFile, start: int, size: int, remaining: int) -> tuple[int, int]:
-    """The bytes and the number of the complete frames in about ``size`` bytes. No frames means damage or the end."""
-    while True:
-        window, ends = stream.read_at(min(size, remaining), start), []
-        with suppress(WireFault):
-            ends.extend(end for _, end in frames(memoryview(window)))
-        if ends:
-            return ends[-1], len(ends)
-        if size >= min(remaining, _MAX_FRAME_BYTES):
-            return len(window), 0
-        size *= 2
+            start, records, wanted = start + length, records + count, size
+
+
+def rewrite_files(draft: Draft, dataset: str, files: DataFrame, source: str) -> DataFrame:
+    """Write changed ``files`` in the form of their ``source``, and return them as read back, under their old ids.
+
+    A landed table gives a landed table. Raw files keep their names, and a file's later pieces follow it as parts.
+    """
+    if is_table(source):
+        table = draft.new_folder(dataset, suffix=".parquet")
+        files.write.parquet(table)
+        return draft.spark.read.schema(files.schema).parquet(table)
+    root, folder = source if is_folder(source) else source.rpartition("/")[0], draft.new_folder(dataset)
+    name = F.expr(f"substring(file_id, {len(root) + 2})")
+    # A shard that was a single file becomes a folder, or its parts would not count as the shard's.
+    name = F.when(F.lit(dataset == "shards") & ~name.contains("/"), F.concat(name, F.lit("/@"))).otherwise(name)
+    if in_pieces(files):
+        name = F.concat(name, F.expr("if(bytes_before = 0, '', format_string(' @%015d', bytes_before))"))
+    write_parts(files, F.col("payload"), folder, FileFormat("", part_bytes=None), name)
+    make_folder(folder)
+    written = load_binary_files(RawFiles(draft.spark, [folder]), with_empty=True)
+    old_name = F.regexp_replace(F.expr(f"substring(file_id, {len(folder) + 1})"), f"(/@)?({_PIECE_SUFFIX}|$)", "")
+    return written.withColumn("file_id", F.concat(F.lit(root), old_name))
 
 
 def write_list(ordered: DataFrame, folder: str) -> None:

@@ -8,42 +8,48 @@ from pyspark.sql import functions as F
 
 from keyloom.functions import csv_text
 from keyloom.operators.csv_lines import typed_records
+from keyloom.operators.faults import records_before
 from keyloom.record import NAMES
-from keyloom.sources.filesystem import Listing, list_files, open_file
-from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
+from keyloom.sources.filesystem import open_file
+from keyloom.sources.part_files import PART_NAME, FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import is_table, read_landed
-from keyloom.sources.whole_files import PIECE_SCHEMA, Piece, piece_bytes, read_files, read_pieces
+from keyloom.sources.whole_files import PIECE_SCHEMA, Piece, RawFiles, piece_bytes
 
 RECORDS = FileFormat(".csv", head=f"{','.join(csv_text.USUAL_HEADER)}\n".encode())
 KEY_LIST = FileFormat(".csv")
 
 _TERMINATED_LINE = re.compile(f"{csv_text.LINE_PATTERN}\n".encode())
+_CLOSED_TEXT = re.compile(f'{csv_text.QUOTED_TEXT}"'.encode())
+
+_SKIMMED = "closes boolean, outcomes array<struct<lines: bigint, end: bigint, open: boolean>>"
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """``line_id``, ``file_id`` and ``raw_line`` of the CSV files in a landed table, a folder or an output."""
     if is_table(location):
         return read_landed(spark, location, "line_id", "file_id", "raw_line")
-    return load_lines(spark, list_files(resolve(spark, location, "csv")))
+    return load_lines(RawFiles(spark, [resolve(spark, location, "csv")]))
 
 
-def load_lines(spark: SparkSession, listing: Listing) -> DataFrame:
-    """The lines of the listed files. ``file_id`` is the file's URI, and ``line_id`` that and the line number."""
-    return _numbered_lines(spark, listing).select("line_id", "file_id", "raw_line")
+def load_lines(files: RawFiles) -> DataFrame:
+    """The lines of raw files. ``file_id`` is the file's URI, and ``line_id`` that and the line number."""
+    return _numbered_lines(files).select("line_id", "file_id", "raw_line")
 
 
-def _numbered_lines(spark: SparkSession, listing: Listing) -> DataFrame:
-    files = read_files(spark, listing, lambda large: read_pieces(_cut_between_lines(large)))
-    lines = F.posexplode(csv_text.split_lines("string(payload)")).alias("place", "line")
+def _numbered_lines(files: RawFiles) -> DataFrame:
+    """A regular expression would replace bytes that are not UTF-8, so a text with any is split as Latin-1."""
+    texts = files.read(_cut_between_lines).withColumn("is_utf8", F.expr("is_valid_utf8(string(payload))"))
+    lines = csv_text.split_lines("if(is_utf8, string(payload), decode(payload, 'ISO-8859-1'))")
+    line = "if(is_utf8, binary(line), encode(line, 'ISO-8859-1'))"
     return (
-        files.select("file_id", "records_before", lines)
-        .selectExpr("*", "records_before + place + 1 AS pos")
+        texts.select("*", F.posexplode(lines).alias("place", "line"))
+        .selectExpr("file_id", f"{records_before(texts)} + place + 1 AS pos", f"{line} AS line")
         .selectExpr(
             "concat(file_id, ' ', lpad(string(pos), 13, '0')) AS line_id",
             "file_id",
             "pos",
-            "if(endswith(line, chr(13)), left(line, length(line) - 1), line) AS raw_line",
+            "string(if(endswith(line, X'0D'), left(line, length(line) - 1), line)) AS raw_line",
         )
     )
 
@@ -51,28 +57,32 @@ def _numbered_lines(spark: SparkSession, listing: Listing) -> DataFrame:
 def _cut_between_lines(files: DataFrame) -> DataFrame:
     """Find line ends in all blocks of large files at once, although quoted text may hold line feeds.
 
-    A block cannot tell whether it starts inside quotes, so it is skimmed under both assumptions. Following
-    these few numbers per block from the start of the file then shows which assumption held.
+    A block cannot tell whether it starts inside quotes, nor whether a quote that it leaves open is ever closed, so
+    it is skimmed under each assumption. Following these few numbers per block then shows which ones held.
     """
     size = piece_bytes(files.sparkSession)
     blocks = files.selectExpr("*", f"explode(sequence(0L, size - 1, {size})) AS start")
-    skim = F.udf(lambda uri, start: _skim(uri, start, size), "array<struct<lines: bigint, end: bigint, open: boolean>>")
-    skimmed = blocks.repartition(blocks.count()).withColumn("outcomes", skim("file_id", "start"))
+    skim = F.udf(lambda uri, start: _skim(uri, start, size), _SKIMMED)
+    skimmed = blocks.repartition(blocks.count()).withColumn("skimmed", skim("file_id", "start"))
     return skimmed.groupBy("file_id").applyInArrow(_follow_blocks, PIECE_SCHEMA)
 
 
-def _skim(uri: str, start: int, size: int) -> list[tuple[int, int, bool]]:
-    """Starting outside and inside quotes: the block's lines, where the last ends, and whether a quote stays open."""
+def _skim(uri: str, start: int, size: int) -> tuple[bool, list[tuple[int, int, bool]]]:
+    """Whether the block would close a quote; and its lines, where the last ends, and whether a quote stays open.
+
+    There are four such outcomes: starting outside and inside quotes, each with and without a later closing quote.
+    """
     with open_file(uri) as stream:
         start, end = (_after_line_feed(stream, offset) for offset in (start, start + size))
         block = stream.read_at(end - start, start)
     outcomes = []
     for opening in (b"", b'"'):
-        text, at, lines = opening + block, 0, 0
-        while line := _TERMINATED_LINE.match(text, at):
-            at, lines = line.end(), lines + 1
-        outcomes.append((lines, start + at - len(opening), at < len(text)))
-    return outcomes
+        at = lines = 0
+        for text in (b"".join([opening, block, b'"']), opening + block):
+            while line := _TERMINATED_LINE.match(text, at):
+                at, lines = line.end(), lines + 1
+            outcomes.append((lines, start + at - len(opening), at < len(opening) + len(block)))
+    return bool(_CLOSED_TEXT.match(block)), outcomes
 
 
 def _after_line_feed(stream: pa.NativeFile, offset: int) -> int:
@@ -88,8 +98,10 @@ def _after_line_feed(stream: pa.NativeFile, offset: int) -> int:
 def _follow_blocks(blocks: pa.Table) -> pa.Table:
     pieces, start, lines_before, in_quotes = [], 0, 0, False
     uri, size = blocks["file_id"][0].as_py(), blocks["size"][0].as_py()
-    for outcomes in blocks.sort_by("start")["outcomes"].to_pylist():
-        outcome = outcomes[in_quotes]
+    skimmed = blocks.sort_by("start")["skimmed"].to_pylist()
+    last_closing = max((number for number, block in enumerate(skimmed) if block["closes"]), default=0)
+    for number, block in enumerate(skimmed):
+        outcome = block["outcomes"][2 * in_quotes + (number >= last_closing)]
         if outcome["lines"]:
             pieces.append(Piece(uri, start, outcome["end"], lines_before))
             start, lines_before = outcome["end"], lines_before + outcome["lines"]
@@ -106,7 +118,7 @@ def write_records(records: DataFrame, folder: str) -> None:
 
 def read_written_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of files from :func:`write_records`, which start with their header and have no bad line."""
-    lines = _numbered_lines(spark, list_files(resolve(spark, location, "csv")))
+    lines = _numbered_lines(RawFiles(spark, [resolve(spark, location, "csv")]))
     return typed_records(lines.where("pos > 1")).select(*NAMES)
 
 
@@ -119,18 +131,20 @@ def write_key_list(ordered: DataFrame, folder: str) -> None:
 def read_probes(spark: SparkSession, location: str) -> DataFrame:
     """Keys to look up (``probe_id``, ``request_id``, ``asked_at``, ``probe_key``), from a table or key lists.
 
-    Each key list file is one request. Its keys are its first column, and a line that doesn't split is an error.
+    Each key list is one request, be it a single file or the parts of an export in one folder. Its keys are its
+    first column, and a line that doesn't split or is not UTF-8 is an error.
     """
     if is_table(location):
         return as_probes(spark.read.parquet(location))
-    lines = _numbered_lines(spark, list_files(resolve(spark, location, "key_list"))).where("raw_line <> ''")
-    is_broken = csv_text.field_count("raw_line", "fields").isNull()
-    error = F.raise_error(F.concat(F.lit("Broken quoting in key list at "), "line_id"))
+    lines = _numbered_lines(RawFiles(spark, [resolve(spark, location, "key_list")])).where("raw_line <> ''")
+    is_broken = csv_text.field_count("raw_line", "fields").isNull() | ~F.is_valid_utf8("raw_line")
+    error = F.raise_error(F.concat(F.lit("Broken quoting or encoding in key list at "), "line_id"))
     return lines.withColumn("fields", csv_text.split_fields("raw_line")).select(
         F.col("line_id").alias("probe_id"),
-        F.col("file_id").alias("request_id"),
+        F.regexp_replace("file_id", f"/{PART_NAME}{re.escape(KEY_LIST.suffix)}$", "").alias("request_id"),
         F.expr("CAST(NULL AS timestamp_ntz) AS asked_at"),
         F.when(is_broken, error).otherwise(csv_text.field_text("fields", 1)).alias("probe_key"),
+        "file_id",
         "pos",
     )
 

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -23,18 +23,6 @@ class File(NamedTuple):
     size: int
 
 
-class Listing(NamedTuple):
-    """Data ``files``, and the fewest ``roots`` from which Spark finds just these."""
-
-    roots: Sequence[str]
-    files: Sequence[File]
-
-    @classmethod
-    def of(cls, files: Iterable[File]) -> "Listing":
-        files = sorted(files)
-        return cls([file.uri for file in files], files)
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI that Spark takes ``location`` to mean, so that Arrow goes to the same file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
@@ -67,6 +55,12 @@ def is_folder(uri: str) -> bool:
     return filesystem.get_file_info(path).type == fs.FileType.Directory
 
 
+def is_file(uri: str) -> bool:
+    """Whether a file exists at ``uri``."""
+    filesystem, path = open_filesystem(uri)
+    return filesystem.get_file_info(path).is_file
+
+
 def make_folder(uri: str) -> None:
     """Create a folder unless it exists."""
     filesystem, path = open_filesystem(uri)
@@ -79,21 +73,6 @@ def child_names(uri: str) -> list[str]:
     return sorted(info.base_name for info in filesystem.get_file_info(fs.FileSelector(path))) if is_folder(uri) else []
 
 
-def list_files(*roots: str) -> Listing:
-    """The files at or below the roots. As in Spark, names that start with ``.`` or ``_`` are not data."""
-    files = []
-    for root in roots:
-        filesystem, path = open_filesystem(root)
-        if (info := filesystem.get_file_info(path)).is_file:
-            files.append(File(root, info.size))
-            continue
-        for info in filesystem.get_file_info(fs.FileSelector(path, recursive=True)):
-            below = info.path.removeprefix(path)
-            if info.is_file and not re.search("/[._]", below):
-                files.append(File(root + below, info.size))
-    return Listing(roots, sorted(files))
-
-
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is complete."""

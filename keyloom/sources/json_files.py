@@ -1,99 +1,52 @@
 """Files that each hold one JSON envelope."""
 
-import re
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.json_text import json_element
 from keyloom.operators.envelopes import ENVELOPE_CLOSE, ENVELOPE_OPEN, scan_envelopes
 from keyloom.operators.faults import corrupt
-from keyloom.sources.filesystem import File, Listing, list_files, make_folder, open_file
+from keyloom.operators.skew import shuffle_width
+from keyloom.sources.filesystem import make_folder
+from keyloom.sources.json_cuts import cut_envelope, cut_leading_elements
 from keyloom.sources.part_files import PART_BYTES, FileFormat, write_empty_part, write_parts
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import is_table, read_landed
-from keyloom.sources.whole_files import Piece, all_or_nothing, cut_each, piece_bytes, read_files, read_pieces
+from keyloom.sources.whole_files import RawFiles, cut_each, piece_bytes, read_pieces
 
 # A document takes several times its size while it is parsed, so its parts and pieces are that much smaller.
 _PARSED_GROWTH = 4
 
 ENVELOPE = FileFormat(".json", ENVELOPE_OPEN.encode(), b",", ENVELOPE_CLOSE.encode(), PART_BYTES // _PARSED_GROWTH)
 
-_ARRAY_NAME = re.compile(rb'[{,]\s*"org"\s*:\s*')
-
-# For each byte, whether it shapes a document and how it changes the depth.
-_IS_PUNCTUATION = np.array([byte in b'"{}[],' for byte in range(256)])
-_NESTING = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)])
-
 
-def read_documents(spark: SparkSession, location: str, whole: bool = False) -> DataFrame:
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """``doc_id`` and ``body`` of the envelopes in a landed table, a folder or an output. Files go by name."""
     if is_table(location):
         return read_landed(spark, location, "doc_id", "body")
-    return load_documents(spark, list_files(resolve(spark, location, "json")), whole)
+    return load_documents(RawFiles(spark, [resolve(spark, location, "json")]), with_empty=True)
 
 
-def load_documents(spark: SparkSession, listing: Listing, whole: bool = False) -> DataFrame:
-    """The listed files as documents. Unless ``whole``, a large one comes as several smaller envelopes."""
-    files = read_files(spark, listing, None if whole else _read_large)
-    return files.selectExpr("file_id AS doc_id", "string(payload) AS body", "records_before")
+def load_documents(files: RawFiles, with_empty: bool = False) -> DataFrame:
+    """Raw files as documents. A large one comes as several smaller envelopes."""
+    size = piece_bytes(files.spark) // _PARSED_GROWTH
+    return as_documents(files.read(lambda large: cut_each(large, cut_envelope, size), with_empty))
 
 
-def _read_large(files: DataFrame) -> DataFrame:
-    """Close and reopen the array at each cut. A cut that isn't between two objects is left invalid."""
-    opened = rf"""if(bytes_before = 0, text, regexp_replace(text, r'\A,(?=[ \t\r\n]*\{{)', '{ENVELOPE_OPEN}'))"""
-    closing = rf"if(NOT is_last AND endswith(rtrim(' \t\r\n', text), '}}'), '{ENVELOPE_CLOSE}', '')"
-    pieces = (
-        read_pieces(cut_each(files, _cut_between_elements, piece_bytes(files.sparkSession) // _PARSED_GROWTH))
-        .withColumn("text", F.col("payload").cast("string"))
-        .withColumn("payload", F.expr(f"binary(if(is_valid_utf8(text), concat({opened}, {closing}), text))"))
+def as_documents(files: DataFrame) -> DataFrame:
+    """Rows of raw files under the names of a landed table."""
+    return files.withColumn("payload", F.col("payload").cast("string")).withColumnsRenamed(
+        {"file_id": "doc_id", "payload": "body"}
     )
-    checked = scan_envelopes(pieces.selectExpr("struct(file_id, bytes_before) AS doc_id", "string(payload) AS body"))
-    return all_or_nothing(pieces, corrupt(checked, "doc_id.*"))
-
-
-def _cut_between_elements(file: File, size: int) -> Iterator[Piece]:
-    """Cut at one comma of the ``org`` array per block, following only the quotes and brackets of the text."""
-    cuts, outline = [(0, 0)], b""
-    offset = depth = elements = 0
-    in_string = False
-    with open_file(file.uri) as stream:
-        for block in _blocks_without_escapes(stream, size):
-            places, depths, in_string = _punctuation(block, depth, in_string)
-            commas = places[(block[places] == ord(",")) & (depths[1:] == 2)]
-            if depths.min() < 2:
-                # The outline is the document without its nested values. It ends with the name of the open member.
-                top_level = np.flatnonzero(np.repeat(depths < 2, np.diff(places, prepend=0, append=len(block))))
-                outline += block[top_level].tobytes()
-                commas, elements = commas[commas > top_level.max(initial=-1)], 0
-            elements += len(commas)
-            if len(commas) and any(name.end() == len(outline) for name in _ARRAY_NAME.finditer(outline)):
-                cuts.append((offset + int(commas[-1]), elements))
-            offset, depth = offset + len(block), depths[-1]
-    if len(_ARRAY_NAME.findall(outline)) > 1:
-        del cuts[1:]
-    for (start, records_before), (end, _) in zip(cuts, [*cuts[1:], (file.size, None)]):
-        yield Piece(file.uri, start, end, records_before)
-
-
-def _punctuation(block: np.ndarray, depth: int, in_string: bool) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The brackets and commas outside strings, the depth at first and after each, and whether a string stays open."""
-    places = np.flatnonzero(_IS_PUNCTUATION[block])
-    is_quote = block[places] == ord('"')
-    in_strings = np.logical_xor.accumulate(np.append(in_string, is_quote))
-    places = places[~is_quote & ~in_strings[1:]]
-    return places, np.cumsum(np.append(depth, _NESTING[block[places]])), in_strings[-1]
-
-
-def _blocks_without_escapes(stream: pa.NativeFile, size: int) -> Iterator[np.ndarray]:
-    """The file in blocks, with escaped backslashes and quotes blanked out."""
-    while block := stream.read(size):
-        while block.endswith(b"\\") and (more := stream.read(1)):
-            block += more
-        yield np.frombuffer(block.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
+
+
+def read_corrupt_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The corrupt envelopes at a location. Of a raw file, the pieces that hold its leading elements."""
+    broken = corrupt(scan_envelopes(read_documents(spark, location)), "doc_id")
+    if is_table(location):
+        return broken.selectExpr("doc_id", "corrupt_input AS body")
+    files = broken.selectExpr("doc_id AS file_id", "input_bytes AS size").repartition(shuffle_width(broken))
+    return as_documents(read_pieces(cut_each(files, cut_leading_elements, piece_bytes(spark) // _PARSED_GROWTH)))
 
 
 def write_envelopes(ordered: DataFrame, folder: str) -> None:

@@ -21,6 +21,7 @@ from keyloom.functions.buffers import bytes_and_offsets
 from keyloom.sources.filesystem import create_file, is_folder, write_file
 
 PART_BYTES = 32 << 20
+PART_NAME = r"part-\d{7}-\d{5}"
 
 
 class FileFormat(NamedTuple):

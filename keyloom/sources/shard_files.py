@@ -13,11 +13,11 @@ from keyloom.operators.messages import with_message
 from keyloom.operators.ordering import range_sorted
 from keyloom.record import DEFAULT_SHARDS, NAMES
 from keyloom.sources.binary_files import BINARY, load_binary_files
-from keyloom.sources.filesystem import Listing, child_names, is_folder, list_files
+from keyloom.sources.filesystem import child_names, is_folder
 from keyloom.sources.part_files import write_empty_part, write_parts
 from keyloom.sources.snapshots import Draft, current, resolve
 from keyloom.sources.tables import is_table, read_landed
-from keyloom.sources.whole_files import file_table
+from keyloom.sources.whole_files import RawFiles
 
 _SHARD_NAME = "Org%d.pro"
 _SHARD_PATTERN = r"Org([0-9]+)\.pro"
@@ -48,22 +48,22 @@ class ShardedDataset:
         names = (re.fullmatch(_SHARD_PATTERN, name) for name in child_names(self.path))
         return {int(name[1]) for name in names if name}
 
-    def files(self, shards: Collection[int] | None = None) -> DataFrame:
+    def files(self, shards: Collection[int] | None = None, with_empty: bool = False) -> DataFrame:
         """The files of all shards, or of the chosen ones alone, each with the ``shard`` that it is named for."""
         if is_table(self.path):
             files = read_landed(self.spark, self.path, "file_id", "shard", "payload")
             return files if shards is None else files.where(f"shard IN ({', '.join(map(str, shards)) or 'NULL'})")
-        return self._with_shard(load_binary_files(self.spark, self._listing(shards), "list"))
+        return self._with_shard(load_binary_files(self._raw_files(shards), with_empty))
 
     def file_sizes(self) -> DataFrame:
         """``shard`` and ``n_bytes`` of every file."""
         if is_table(self.path):
             return self.spark.read.parquet(self.path).selectExpr("shard", "octet_length(payload) AS n_bytes")
-        return self._with_shard(file_table(self.spark, self._listing().files)).selectExpr("shard", "size AS n_bytes")
+        return self._with_shard(self._raw_files().sizes()).selectExpr("shard", "size AS n_bytes")
 
-    def _listing(self, shards: Collection[int] | None = None) -> Listing:
+    def _raw_files(self, shards: Collection[int] | None = None) -> RawFiles:
         chosen = [shard for shard in sorted(self.present_shards()) if shards is None or shard in shards]
-        return list_files(*(f"{self.path}/{_SHARD_NAME % shard}" for shard in chosen))
+        return RawFiles(self.spark, [f"{self.path}/{_SHARD_NAME % shard}" for shard in chosen])
 
     def _with_shard(self, files: DataFrame) -> DataFrame:
         below_path = F.expr(f"substring(file_id, {len(self.path) + 1})")

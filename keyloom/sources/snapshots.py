@@ -11,30 +11,32 @@ writes to. No data is renamed or overwritten, which also holds on object stores.
 :func:`unused_folders` names what a retention policy may remove. A location takes one writer at a time.
 """
 
+import bisect
 import json
 import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyloom.sources.filesystem import (
     child_names,
+    is_file,
     is_folder,
-    list_files,
     literal_glob,
     make_folder,
     open_file,
+    open_filesystem,
     qualified,
     write_file,
 )
@@ -77,8 +79,8 @@ class Snapshot:
 
     def row_count(self, dataset: str) -> int:
         """The rows of a Parquet dataset of few files, from their footers and without a job."""
-        files = list_files(self.path(dataset)).files
-        return sum(_footer_rows(file.uri) for file in files)
+        filesystem, path = open_filesystem(self.path(dataset))
+        return ds.dataset(path, filesystem=filesystem).count_rows()
 
     def _folders(self, dataset: str) -> list[str]:
         if dataset not in self.datasets:
@@ -93,22 +95,31 @@ class Draft(Snapshot):
     _token: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
     _threads: ThreadPoolExecutor = field(default_factory=ThreadPoolExecutor)
     _steps: list[Future] = field(default_factory=list)
+    _releases: ExitStack = field(default_factory=ExitStack)
 
-    def alongside(self, step: Callable[..., Any], *arguments: Any) -> None:
+    def alongside(self, step: Callable[..., Any], *arguments: Any) -> Future:
         """Start a step that others don't depend on, so that no step's last tasks leave the cluster idle."""
-        self._steps.append(self._threads.submit(inheritable_thread_target(self.spark)(step), *arguments))
+        started = self._threads.submit(inheritable_thread_target(self.spark)(step), *arguments)
+        self._steps.append(started)
+        return started
+
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once for the steps of this draft, leaving nothing behind. Lost parts are recomputed."""
+        self._releases.callback(rows.persist().unpersist)
+        rows.count()
+        return rows
 
     @contextmanager
     def all_steps_finished(self) -> Iterator[None]:
         """Wait, on leaving, for the steps that were started, and fail if any of them did."""
-        with self._threads:
+        with self._releases, self._threads:
             yield
             for future in self._steps:
                 future.result()
 
-    def new_folder(self, dataset: str, after: Sequence[str] = ()) -> str:
+    def new_folder(self, dataset: str, after: Sequence[str] = (), suffix: str = "") -> str:
         """Where to write ``dataset``. The dataset becomes this folder, preceded by the parts in ``after``."""
-        folder = f"v{self.version:010d}-{self._token}/{dataset}"
+        folder = f"v{self.version:010d}-{self._token}/{dataset}{suffix}"
         while any(part.startswith(folder) for part in self.datasets.get(dataset, [])):
             folder += "-merged"
         self.datasets[dataset] = [*after, folder]
@@ -184,7 +195,7 @@ def publish(spark: SparkSession, location: str, base: Snapshot | None = None) ->
     draft = Draft(spark, location, previous + 1, **deepcopy(_contents(base) if base else {}))
     with draft.all_steps_finished():
         yield draft
-    if _latest_version(location) != previous:
+    if is_file(_manifest(location, draft.version)):
         raise RuntimeError(f"Another run published to {location} meanwhile; this one is left unpublished")
     write_file(_manifest(location, draft.version), json.dumps(_contents(draft), indent=1).encode())
 
@@ -207,11 +218,6 @@ def unused_folders(snapshot: Snapshot) -> list[str]:
     return [name for name in finished if name not in needed]
 
 
-def _footer_rows(uri: str) -> int:
-    with open_file(uri) as stream:
-        return pq.read_metadata(stream).num_rows
-
-
 def _contents(snapshot: Snapshot) -> dict[str, dict]:
     return {"properties": snapshot.properties, "datasets": snapshot.datasets, "schemas": snapshot.schemas}
 
@@ -221,5 +227,15 @@ def _manifest(location: str, version: int) -> str:
 
 
 def _latest_version(location: str) -> int:
-    manifests = map(_MANIFEST_NAME.fullmatch, child_names(f"{location}/{_MANIFESTS}"))
-    return max((int(manifest[1]) for manifest in manifests if manifest), default=0)
+    """Versions have no gaps, so a few probes find the last. Only if old manifests were removed are all listed."""
+
+    def is_missing(version: int) -> bool:
+        return not is_file(_manifest(location, version))
+
+    if is_missing(1):
+        manifests = map(_MANIFEST_NAME.fullmatch, child_names(f"{location}/{_MANIFESTS}"))
+        return max((int(manifest[1]) for manifest in manifests if manifest), default=0)
+    beyond = 2
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect.bisect_left(range(beyond), True, beyond // 2, key=is_missing) - 1

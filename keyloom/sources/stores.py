@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of, shards_of_literals
-from keyloom.operators.faults import corrupt, sound
+from keyloom.operators.faults import Keep, corrupt, in_pieces, sound
 from keyloom.operators.keyed import last_by_key
-from keyloom.operators.messages import decode_messages, scan_lists
+from keyloom.operators.messages import SCANS, decode_messages, scan_lists
 from keyloom.operators.sharding import with_misrouted
 from keyloom.operators.skew import narrowed_to
 from keyloom.record import NAMES
-from keyloom.sources.binary_files import SCANS, read_binary_files
+from keyloom.sources.binary_files import read_binary_files
 from keyloom.sources.shard_files import ShardedDataset, distinct_shards
 from keyloom.sources.snapshots import published
 from keyloom.sources.tables import read_key_value_dump, read_keyed_table
@@ -28,13 +28,15 @@ class Store(NamedTuple):
     """An opened store.
 
     ``answers`` has one row per ``probe_key``, with ``corrupt`` and the wanted fields. Only an entry of a
-    key-value dump can be ``corrupt``; other layouts lose whole files, which ``corrupt_files`` lists.
+    key-value dump can be ``corrupt``; other layouts lose whole files. ``corrupt_inputs`` lists either. Shards
+    also pass over their ``misrouted`` records.
     """
 
     answers: DataFrame
-    corrupt_files: DataFrame | None = None
+    corrupt_inputs: DataFrame | None = None
     num_shards: int | None = None
     find_missing_shards: Callable[[], set[int]] = set
+    misrouted: DataFrame | None = None
 
 
 class Wanted:
@@ -76,19 +78,37 @@ class FewKeys(Wanted):
         return set(shards_of_literals(self.keys, num_shards))
 
     def files(self, files: DataFrame) -> DataFrame:
-        return files.where(reduce(or_, (F.contains("payload", F.lit(key.encode())) for key in self.keys)))
+        holds_key = reduce(or_, (F.contains("payload", F.lit(key.encode())) for key in self.keys))
+        # Damage in any piece of a file counts against all of it, so no piece can be passed over.
+        return files.where(holds_key | F.expr("length(payload) < file_bytes") if in_pieces(files) else holds_key)
 
     def rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("probe_key").isin(*self.keys))
 
 
 def open_store(
-    spark: SparkSession, location: str, layout: str, fields: Sequence[str] = NAMES, wanted: Wanted | None = None
+    spark: SparkSession,
+    location: str,
+    layout: str,
+    fields: Sequence[str] = NAMES,
+    wanted: Wanted | None = None,
+    keep: Keep | None = None,
 ) -> Store:
-    """Open a store, reading only what it takes to give the ``fields`` of the ``wanted`` keys."""
-    if layout not in _OPENERS:
-        raise ValueError(f"Unknown layout {layout!r}; choose from {', '.join(_OPENERS)}")
-    return _OPENERS[layout](spark, location, fields, wanted or Wanted())
+    """Open a store, reading only what it takes to give the ``fields`` of the ``wanted`` keys.
+
+    With ``keep``, files are decoded once for both the answers and the lists of what is damaged.
+    """
+    openers = {
+        "store": _open_keyed_table,
+        "key_value": partial(_open_key_value_dump, keep),
+        "list": partial(_open_files, "list", keep),
+        "map": partial(_open_files, "map", keep),
+        "shards": partial(_open_shards, keep),
+        "sharded_table": _open_sharded_table,
+    }
+    if layout not in openers:
+        raise ValueError(f"Unknown layout {layout!r}; choose from {', '.join(openers)}")
+    return openers[layout](spark, location, fields, wanted or Wanted())
 
 
 def _open_keyed_table(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
@@ -96,29 +116,44 @@ def _open_keyed_table(spark: SparkSession, location: str, fields: Sequence[str],
     return Store(wanted.rows(records.selectExpr("org AS probe_key", "false AS corrupt", *fields)))
 
 
-def _open_key_value_dump(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
+def _open_key_value_dump(
+    keep: Keep | None, spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted
+) -> Store:
     entries = wanted.rows(read_key_value_dump(spark, location).withColumnRenamed("entry_key", "probe_key"))
-    decoded = decode_messages(entries, ["probe_key"], fields)
-    return Store(decoded.selectExpr("probe_key", "fault IS NOT NULL AS corrupt", *fields))
+    decoded = decode_messages(entries, ["probe_key"], fields, keep)
+    return Store(decoded.selectExpr("probe_key", "fault IS NOT NULL AS corrupt", *fields), corrupt(decoded, "probe_key"))
 
 
-def _open_files(layout: str, spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
-    scan, key = SCANS[layout], "map_key" if layout == "map" else "org"
+def _open_files(
+    layout: str, keep: Keep | None, spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted
+) -> Store:
+    key = "map_key" if layout == "map" else "org"
     files = wanted.files(read_binary_files(spark, location, layout))
-    records = sound(scan(files, _scanned_columns(key, fields)))
-    return Store(_last_answers(records, key, _FILE_ORDER, fields, wanted), corrupt(scan(files, []), "file_id"))
+    scanned = SCANS[layout](files, _scanned_columns(key, fields), keep)
+    return Store(_last_answers(sound(scanned), key, _FILE_ORDER, fields, wanted), corrupt(scanned, "file_id"))
+
+
+def _open_shards(keep: Keep | None, spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
+    return open_shards(ShardedDataset.open(spark, location), fields, wanted, keep)
 
 
-def _open_shards(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
-    dataset = ShardedDataset.open(spark, location)
-    shards = wanted.shards(dataset.num_shards)
-    files = wanted.files(dataset.files(shards))
-    records = with_misrouted(sound(scan_lists(files, _scanned_columns("org", fields))), dataset.num_shards)
+def open_shards(
+    dataset: ShardedDataset, fields: Sequence[str] = NAMES, wanted: Wanted | None = None, keep: Keep | None = None
+) -> Store:
+    """:func:`open_store` for a sharded dataset at hand, published or not.
+
+    Without ``wanted`` every file is read, even one named for a shard that no key hashes to.
+    """
+    shards = (wanted or Wanted()).shards(dataset.num_shards)
+    files = wanted.files(dataset.files(shards)) if wanted else dataset.files()
+    scanned = scan_lists(files, _scanned_columns("org", fields), keep)
+    records = with_misrouted(sound(scanned), dataset.num_shards)
     return Store(
-        _last_answers(records.where("NOT misrouted"), "org", _FILE_ORDER, fields, wanted),
-        corrupt(scan_lists(files, []), "file_id", "shard"),
+        _last_answers(records.where("NOT misrouted"), "org", _FILE_ORDER, fields, wanted or Wanted()),
+        corrupt(scanned, "file_id", "shard"),
         dataset.num_shards,
         lambda: shards - dataset.present_shards(),
+        records.where("misrouted").drop("misrouted"),
     )
 
 
@@ -141,13 +176,3 @@ def _last_answers(rows: DataFrame, key: str, order: Sequence[str], fields: Seque
     else:
         rows = rows.select("probe_key").distinct()
     return rows.selectExpr("probe_key", "false AS corrupt", *fields)
-
-
-_OPENERS = {
-    "store": _open_keyed_table,
-    "key_value": _open_key_value_dump,
-    "list": partial(_open_files, "list"),
-    "map": partial(_open_files, "map"),
-    "shards": _open_shards,
-    "sharded_table": _open_sharded_table,
-}

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.value_lists import ENTRY_KEY, current_lists
 from keyloom.record import CHECKED_FIELDS
-from keyloom.sources.filesystem import literal_glob
 from keyloom.sources.part_files import FileFormat, write_parts
 from keyloom.sources.snapshots import Draft, current, resolve
 from keyloom.sources.tables import is_table
+from keyloom.sources.whole_files import RawFiles
 
 
 def read_editions(spark: SparkSession, location: str) -> DataFrame:
     """``list_id`` and ``body`` of the editions in a landed table, a folder or an output. Later names are newer."""
     if is_table(location):
         return spark.read.parquet(location).select("list_id", "body")
-    files = spark.read.format("binaryFile").load(literal_glob(resolve(spark, location, "value_lists")))
-    return files.selectExpr("path AS list_id", "string(content) AS body")
+    files = RawFiles(spark, [resolve(spark, location, "value_lists")]).read(cut=None, with_empty=True)
+    return files.selectExpr("file_id AS list_id", "string(payload) AS body")
 
 
 def read_current_lists(spark: SparkSession, location: str) -> DataFrame:

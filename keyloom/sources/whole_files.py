@@ -1,100 +1,126 @@
 """Reading files whose formats Spark cannot split: as one row each, or for large files as one row per piece."""
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keyloom.operators.skew import lookup_join
-from keyloom.sources.filesystem import File, Listing, literal_glob, open_file
+from keyloom.operators.skew import estimated_bytes
+from keyloom.sources.filesystem import File, literal_glob, open_file
 from keyloom.sources.part_files import PART_BYTES
-from keyloom.workspace import materialize, write_aside
+from keyloom.workspace import write_aside
 
 PIECE_BYTES_SETTING = "spark.keyloom.pieceBytes"
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Piece(NamedTuple):
-    """A byte range of a file that begins and ends between records, with the number of records before it."""
+    """A byte range of a file between records, with the ``head`` and ``tail`` that make it a file of its own."""
 
     file_id: str
     start: int
     end: int
     records_before: int
+    head: bytes = b""
+    tail: bytes = b""
 
 
-PIECE_SCHEMA = "file_id string, start bigint, end bigint, records_before bigint"
-_CONTENT_SCHEMA = "file_id string, payload binary, records_before bigint, bytes_before bigint, is_last boolean"
+PIECE_SCHEMA = "file_id string, start bigint, end bigint, records_before bigint, head binary, tail binary"
+_CONTENT_SCHEMA = "file_id string, payload binary, file_bytes bigint, records_before bigint, bytes_before bigint"
 
+Cutter = Callable[[DataFrame], DataFrame]
 
-def piece_bytes(spark: SparkSession) -> int:
-    """The size of the pieces into which files of more than twice that size are cut."""
-    return int(spark.conf.get(PIECE_BYTES_SETTING, str(PART_BYTES)))
 
+class RawFiles:
+    """The files at or below some locations. Spark lists them, once, and no list of them comes to Python.
 
-def read_files(spark: SparkSession, listing: Listing, read_large: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-    """Rows of ``file_id`` (the URI), ``payload``, and the ``records_before`` and ``bytes_before`` it in its file.
-
-    ``read_large`` turns the ``file_id`` and ``size`` of the files that are too large for one row into such rows.
+    As everywhere in Spark, names that start with ``.`` or ``_`` are not data.
     """
-    limit = 2 * piece_bytes(spark) if read_large else sys.maxsize
-    place = ["0L AS records_before", "0L AS bytes_before"]
-    parts = []
-    if any(0 < file.size <= limit for file in listing.files):
+
+    def __init__(self, spark: SparkSession, roots: Sequence[str]):
+        self.spark = spark
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        small = reader.load([literal_glob(root) for root in listing.roots]).where(f"length BETWEEN 1 AND {limit}")
-        parts.append(small.selectExpr("path AS file_id", "content AS payload", *place))
-    if large := [file for file in listing.files if file.size > limit]:
-        pieces = read_large(file_table(spark, large).repartition(len(large)))
-        parts.append(pieces.select("file_id", "payload", "records_before", "bytes_before"))
-    # Spark's file source passes over empty files, but an empty document or shard file is a finding.
-    empty = [file for file in listing.files if not file.size]
-    if empty or not parts:
-        parts.append(file_table(spark, empty).selectExpr("file_id", "X'' AS payload", *place))
-    return reduce(DataFrame.unionByName, parts)
+        globs = [literal_glob(root) for root in roots]
+        self._filled = reader.load(globs) if globs else spark.createDataFrame([], FILE_SCHEMA).limit(0)
+
+    def sizes(self) -> DataFrame:
+        """The ``file_id`` (the URI) and ``size`` of every file."""
+        return self._filled_sizes().unionByName(self.empty().selectExpr("file_id", "0L AS size"))
+
+    def empty(self) -> DataFrame:
+        """The rows that :meth:`read` would give for the files of no bytes, which Spark lists but never scans."""
+        names = self._filled._jdf.inputFiles()
+        found = self._filled_sizes().select("file_id")
+        if len(names) == self._filled.count():
+            missed = found.limit(0)
+        else:
+            sequence = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(names)
+            listed = self.spark._jsparkSession.createDataset(sequence, self.spark._jvm.org.apache.spark.sql.Encoders.STRING())
+            uri = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]*:)///', '$1/') AS file_id"
+            missed = DataFrame(listed.toDF(), self.spark).selectExpr(uri).subtract(found)
+        return missed.selectExpr("file_id", "X'' AS payload", "0L AS file_bytes")
+
+    def read(self, cut: Cutter | None, with_empty: bool = False) -> DataFrame:
+        """Rows of ``file_id``, ``payload`` and ``file_bytes``.
+
+        ``cut`` turns the ``file_id`` and ``size`` of files that are too large for one row into pieces. If there are
+        such files, all rows also tell the ``records_before`` and ``bytes_before`` them in their file.
+        """
+        whole, limit = self._filled, 2 * piece_bytes(self.spark)
+        large = self._filled_sizes().where(f"size > {limit}")
+        n_large = large.count() if cut and estimated_bytes(whole) > limit else 0
+        rows = (whole.where(f"length <= {limit}") if n_large else whole).selectExpr(
+            "path AS file_id", "content AS payload", "length AS file_bytes"
+        )
+        if with_empty:
+            rows = rows.unionByName(self.empty())
+        if n_large:
+            pieces = read_pieces(cut(large.repartition(n_large)))
+            rows = rows.selectExpr("*", "0L AS records_before", "0L AS bytes_before").unionByName(pieces)
+        return rows
+
+    def _filled_sizes(self) -> DataFrame:
+        return self._filled.selectExpr("path AS file_id", "length AS size")
 
 
-def file_table(spark: SparkSession, files: Sequence[File]) -> DataFrame:
-    """The ``file_id`` and ``size`` of listed files."""
-    schema = pa.schema({"uri": pa.string(), "size": pa.int64()})
-    table = pa.Table.from_pylist([file._asdict() for file in files], schema)
-    return spark.createDataFrame(table).withColumnRenamed("uri", "file_id")
+def piece_bytes(spark: SparkSession) -> int:
+    """The size of the pieces into which files of more than twice that size are cut."""
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(PART_BYTES)))
 
 
 def cut_each(files: DataFrame, cut: Callable[[File, int], Iterator[Piece]], size: int) -> DataFrame:
     """The pieces of files whose record boundaries can only be found by skimming each from its start."""
-    pieces = F.udf(lambda uri, length: list(cut(File(uri, length), size)), f"array<struct<{PIECE_SCHEMA}>>")
-    return files.select(F.inline(pieces("file_id", "size")))
+
+    def skim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = (File(row["file_id"], row["size"]) for batch in batches for row in batch.to_pylist())
+        pieces = (piece._asdict() for file in listed for piece in cut(file, size))
+        return map(pa.RecordBatch.from_pylist, batched(pieces, 10_000))
+
+    return files.mapInArrow(skim, PIECE_SCHEMA)
 
 
 def read_pieces(pieces: DataFrame) -> DataFrame:
-    """The bytes of each piece, read by a task of its own. ``is_last`` marks the piece that ends its file."""
+    """The bytes of each piece, read by a task of its own."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (Piece(**row) for batch in batches for row in batch.to_pylist()):
             with open_file(piece.file_id) as stream:
-                payload, is_last = stream.read_at(piece.end - piece.start, piece.start), piece.end == stream.size()
+                content, file_bytes = stream.read_at(piece.end - piece.start, piece.start), stream.size()
             yield pa.record_batch(
                 {
                     "file_id": [piece.file_id],
-                    "payload": [payload],
+                    "payload": [b"".join([piece.head, content, piece.tail])],
+                    "file_bytes": [file_bytes],
                     "records_before": [piece.records_before],
                     "bytes_before": [piece.start],
-                    "is_last": [is_last],
                 }
             )
 
-    pieces = materialize(pieces)
-    spread = pieces.repartition(pieces.count())
+    pieces = write_aside(pieces)
+    spread = pieces.repartition(max(pieces.count(), 1))
     # Spark would take the content to be as small as this list of ranges, and broadcast it. Coming from an RDD,
     # the list is of unknown size, which counts as huge.
     return pieces.sparkSession.createDataFrame(spread.rdd, spread.schema).mapInArrow(read, _CONTENT_SCHEMA)
-
-
-def all_or_nothing(pieces: DataFrame, faulty: DataFrame) -> DataFrame:
-    """Keep nothing but the first ``faulty`` piece of a damaged file, so that it reads as one corrupt input."""
-    first_faults = write_aside(faulty.groupBy("file_id").agg(F.min("bytes_before").alias("first_fault")))
-    return lookup_join(pieces, first_faults, ["file_id"]).where("bytes_before = coalesce(first_fault, bytes_before)")

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.skew import spread_for_parsing
 from keyloom.record import with_zero_values
-from keyloom.sources.filesystem import File, Listing, is_folder, literal_glob, qualified
+from keyloom.sources.filesystem import is_folder, literal_glob, qualified
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import FEED, is_table
+from keyloom.sources.whole_files import FILE_SCHEMA, RawFiles
 
 FILES_PER_BATCH = 1000
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Arrivals(NamedTuple):
     """A ``stream``, and how to ``unpack`` one of its batches into the rows that a job works on."""
@@ -38,7 +37,7 @@ def raw_arrivals(
     location: str,
     dataset: str,
     table_schema: str,
-    load: Callable[[SparkSession, Listing], DataFrame],
+    load: Callable[[RawFiles], DataFrame],
     files_per_batch: int,
 ) -> Arrivals:
     """A landed table as a stream, or the names of newly landed files, which ``load`` then reads as in a batch job."""
@@ -46,17 +45,18 @@ def raw_arrivals(
         return Arrivals(table_stream(spark, location, table_schema, files_per_batch), spread_for_parsing)
 
     def unpack(batch: DataFrame) -> DataFrame:
-        return load(spark, Listing.of(File(*row) for row in batch.collect()))
+        return load(RawFiles(spark, [row.path for row in batch.collect()]))
 
     # The names of one batch are collected, so here a batch always has a limit.
     limit = files_per_batch or FILES_PER_BATCH
-    files = _file_stream(spark, "binaryFile", resolve(spark, location, dataset), _FILE_SCHEMA, limit)
-    return Arrivals(files.select("path", "length"), unpack)
+    files = _file_stream(spark, "binaryFile", resolve(spark, location, dataset), FILE_SCHEMA, limit)
+    return Arrivals(files.select("path"), unpack)
 
 
 def _file_stream(spark: SparkSession, file_format: str, uri: str, schema: str, files_per_batch: int) -> DataFrame:
     # By default Spark would ignore a file that lands with a modification time a week behind the newest one.
     reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
+    reader = reader.option("recursiveFileLookup", file_format == "binaryFile")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_folder(uri):

@@ -1,8 +1,8 @@
 """Streams that load records into stores. Their results don't depend on batching, arrival order or restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
@@ -13,19 +13,20 @@ from keyloom.operators.keyed import last_by_key
 from keyloom.operators.messages import scan_lists, with_message
 from keyloom.operators.ordering import range_sorted
 from keyloom.operators.sharding import summarize_shards
-from keyloom.operators.skew import narrowed_to
+from keyloom.operators.skew import lookup_join, spread_for_parsing
 from keyloom.operators.value_lists import match_counts, validate
 from keyloom.plans.intake import take_value_lists
 from keyloom.record import CHECKED_FIELDS, DEFAULT_SHARDS, NAMES, record_schema
 from keyloom.sources import tables
 from keyloom.sources.csv_files import load_lines
-from keyloom.sources.json_files import load_documents
+from keyloom.sources.json_files import as_documents, load_documents
 from keyloom.sources.shard_files import write_shards
-from keyloom.sources.snapshots import Draft, publish
+from keyloom.sources.snapshots import Draft, Snapshot, publish, resolve
 from keyloom.sources.value_list_files import write_lookup_tables
-from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, raw_arrivals
+from keyloom.sources.whole_files import RawFiles
+from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, raw_arrivals, table_stream
 from keyloom.streaming.runner import DEFAULT_RUN, add_part, add_to_quarantine, add_to_report, run_batches
-from keyloom.workspace import materialize, write_aside
+from keyloom.streaming.state import recalled
 
 _FLAGS = [f"{field}_found" for field in CHECKED_FIELDS.values()]
 
@@ -48,7 +49,7 @@ def stream_json_to_store(
     def apply(draft: Draft, documents: DataFrame) -> None:
         _upsert(draft, _validated_records(draft, documents), ["doc_id", "pos"])
 
-    loaded = run_batches(_envelopes(spark, source, files_per_batch), output, run, start, apply)
+    loaded = _run_envelopes(spark, source, files_per_batch, output, run, start, apply)
     with publish(spark, output, loaded) as draft:
         draft.report(stored_keys=draft.table("store").select("org").distinct().count())
     return tables.published_store(draft).select(*NAMES, "doc_id", *_FLAGS)
@@ -76,7 +77,7 @@ def stream_json_to_shards(
     def apply(draft: Draft, documents: DataFrame) -> None:
         add_part(draft, "messages", with_message(_validated_records(draft, documents)).select(*order, "org", "payload"))
 
-    gathered = run_batches(_envelopes(spark, source, files_per_batch), f"{output}/gathered", run, start, apply)
+    gathered = _run_envelopes(spark, source, files_per_batch, f"{output}/gathered", run, start, apply)
     with publish(spark, output) as draft:
         files = write_shards(draft, gathered.table("messages"), order, num_shards).files()
         draft.report(**gathered.properties.get("report", {}))
@@ -86,24 +87,51 @@ def stream_json_to_shards(
 
 
 def stream_csv_to_store(
-    spark: SparkSession, source: str, output: str, run: str = DEFAULT_RUN, files_per_batch: int = 0
+    spark: SparkSession, source: str, output: str, run: str = DEFAULT_RUN, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Load CSV files into a keyed store as they land, refusing files with bad lines.
 
-    A file is judged within one batch. Limit the batches of a landed table only if no CSV file in it spans
-    several Parquet files.
+    In a landed table, a file is judged on all its lines that have landed when the first of them comes up, in
+    whichever Parquet parts they lie. Lines that land for it after that stop the stream with an error.
     """
 
     def start(draft: Draft) -> None:
         draft.declare_table("store", f"line_id bigint, file_id bigint, {record_schema()}")
+        draft.declare_table("judged_files", "file_id bigint, part string")
 
-    def apply(draft: Draft, lines: DataFrame) -> None:
-        verdicts = write_aside(csv_lines.file_verdicts(lines))
-        draft.alongside(add_to_quarantine, draft, "refused_files", csv_lines.refused_files(verdicts))
-        _upsert(draft, csv_lines.typed_records(csv_lines.accepted_lines(lines, verdicts)), ["line_id"])
+    def load(draft: Draft, lines: DataFrame) -> None:
+        taken = csv_lines.load_strictly(lines, keep=draft.cached)
+        draft.alongside(add_to_quarantine, draft, "refused_files", taken.refused)
+        _upsert(draft, taken.records, ["line_id"])
 
-    arrivals = raw_arrivals(spark, source, "csv", tables.CSV_LINES, load_lines, files_per_batch)
-    return tables.published_store(run_batches(arrivals, output, run, start, apply)).select(*NAMES, "file_id")
+    def load_whole_files(draft: Draft, sightings: DataFrame) -> None:
+        load(draft, _lines_of_new_files(draft, source, draft.cached(sightings.distinct())))
+
+    if tables.is_table(source):
+        landed = table_stream(spark, source, tables.CSV_LINES, files_per_batch)
+        loaded = run_batches(Arrivals(landed.select("file_id", _part())), output, run, start, load_whole_files)
+    else:
+        arrivals = raw_arrivals(spark, source, "csv", tables.CSV_LINES, load_lines, files_per_batch)
+        loaded = run_batches(arrivals, output, run, start, load)
+    return tables.published_store(loaded).select(*NAMES, "file_id")
+
+
+def _part() -> Column:
+    return F.regexp_replace("_metadata.file_path", "^[^/]*:/+", "").alias("part")
+
+
+def _lines_of_new_files(draft: Draft, source: str, sightings: DataFrame) -> DataFrame:
+    """All landed lines of the files that a batch is the first to sight. They are noted as judged, with their parts."""
+    judged = recalled(draft, "judged_files", sightings, "file_id")
+    unseen = sightings.join(judged, ["file_id", "part"], "left_anti")
+    if late := unseen.join(judged, "file_id", "left_semi").first():
+        raise ValueError(f"Lines of file {late.file_id} landed in {late.part} after that file was judged")
+    new_files = draft.cached(unseen.select("file_id").distinct())
+    lowest, highest = new_files.agg(F.min("file_id"), F.max("file_id")).first()
+    landed = draft.spark.read.schema(tables.CSV_LINES).parquet(str(source)).select("*", _part())
+    lines = lookup_join(landed.where(F.col("file_id").between(lowest, highest)), new_files, ["file_id"], "left_semi")
+    add_part(draft, "judged_files", lines.select("file_id", "part").distinct(), lambda part: part.sortWithinPartitions("file_id"))
+    return spread_for_parsing(lines.select("line_id", "file_id", "raw_line"))
 
 
 def stream_feed_to_store(
@@ -136,18 +164,18 @@ def stream_feed_to_shards(
 ) -> DataFrame:
     """Append the feed to a sharded table so that each send lands once, however often and late it is delivered.
 
-    No watermark could bound a state of all sends, so the table itself is the memory. A batch reads only its
-    ``seq`` column, and only where the files' statistics overlap the batch.
+    No watermark could bound a state of all sends, so a table of their ``seq``, in sorted files, is the memory. A
+    batch reads it only around its own sends.
     """
 
     def start(draft: Draft) -> None:
         draft.properties["num_shards"] = num_shards
         draft.declare_table("sharded_table", f"seq bigint, shard int, {record_schema()}")
+        draft.declare_table("sends", "seq bigint")
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        lowest, highest = rows.selectExpr("min(seq)", "max(seq)").first()
-        landed = draft.table("sharded_table").select("seq").where(F.col("seq").between(lowest, highest))
-        fresh = rows.distinct().join(narrowed_to(landed, rows, "seq"), "seq", "left_anti")
+        fresh = draft.cached(rows.dropDuplicates(["seq"]).join(recalled(draft, "sends", rows, "seq"), "seq", "left_anti"))
+        draft.alongside(add_part, draft, "sends", fresh.select("seq"), lambda part: range_sorted(part, "seq"))
         routed = fresh.select("seq", shard_of("org", draft.properties["num_shards"]).alias("shard"), *NAMES)
         add_part(draft, "sharded_table", routed, lambda part: range_sorted(part, "shard", "org", "seq"), ["shard"])
 
@@ -155,13 +183,34 @@ def stream_feed_to_shards(
     return run_batches(Arrivals(rows), output, run, start, apply).table("sharded_table")
 
 
-def _envelopes(spark: SparkSession, source: str, files_per_batch: int) -> Arrivals:
-    return raw_arrivals(spark, source, "json", tables.JSON_DOCS, load_documents, files_per_batch)
+def _run_envelopes(
+    spark: SparkSession,
+    source: str,
+    files_per_batch: int,
+    output: str,
+    run: str,
+    start: Callable[[Draft], object],
+    apply: Callable[[Draft, DataFrame], object],
+) -> Snapshot:
+    """Stream the envelopes at ``source``. A stream passes over empty files, so these are set aside at each start."""
+
+    def quarantine_empty_files(snapshot: Snapshot) -> None:
+        if tables.is_table(source):
+            return
+        empty = as_documents(RawFiles(spark, [resolve(spark, source, "json")]).empty())
+        if "corrupt_documents" in snapshot.datasets:
+            empty = empty.join(snapshot.table("corrupt_documents"), "doc_id", "left_anti")
+        if not empty.isEmpty():
+            with publish(spark, output, snapshot) as draft:
+                add_to_quarantine(draft, "corrupt_documents", corrupt(scan_envelopes(empty, draft.cached), "doc_id"))
+
+    arrivals = raw_arrivals(spark, source, "json", tables.JSON_DOCS, load_documents, files_per_batch)
+    return run_batches(arrivals, output, run, start, apply, catch_up=quarantine_empty_files)
 
 
 def _validated_records(draft: Draft, documents: DataFrame) -> DataFrame:
     """A batch's records with their flags. Its corrupt documents are set aside and its counts added up."""
-    scanned = materialize(scan_envelopes(documents))
+    scanned = scan_envelopes(documents, draft.cached)
     draft.alongside(add_to_quarantine, draft, "corrupt_documents", corrupt(scanned, "doc_id"))
     validated = validate(sound(scanned), draft.table("lookup_tables"))
     draft.alongside(lambda: add_to_report(draft, **validated.agg(*match_counts()).first().asDict()))

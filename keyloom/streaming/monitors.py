@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.lookup import answer, hit_counts
-from keyloom.operators.skew import narrowed_to
 from keyloom.operators.value_lists import ENTRY_KEY, checked_values, match_counts, validate
 from keyloom.record import CHECKED_FIELDS, NAMES, record_schema
 from keyloom.sources import tables
@@ -15,7 +14,7 @@ from keyloom.sources.stores import KeyList, open_store
 from keyloom.sources.value_list_files import read_lookup_tables, write_lookup_tables
 from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, table_stream
 from keyloom.streaming.runner import DEFAULT_RUN, add_part, add_to_report, run_batches
-from keyloom.workspace import materialize
+from keyloom.streaming.state import recalled
 
 
 def stream_hourly_validation(
@@ -49,10 +48,11 @@ def stream_live_value_lists(
 ) -> DataFrame:
     """Keep the lookup tables current, counting each organization once, under its latest country and industry.
 
-    Counts are never taken afresh: a key that a batch moves leaves its old values and joins its new ones.
+    Counts are never taken afresh: a key that a batch moves leaves its old values and joins its new ones. The
+    live values lie in files sorted by a hash of the key, and a batch recalls just those of its own keys.
     """
     checked = list(CHECKED_FIELDS.values())
-    rows = feed_stream(spark, feed, files_per_batch).select("org", "seq", *checked)
+    rows = feed_stream(spark, feed, files_per_batch).select(F.xxhash64("org").alias("key_hash"), "org", "seq", *checked)
 
     def latest(part: DataFrame) -> DataFrame:
         return last_by_key(part, ["org"], ["seq"])
@@ -62,13 +62,13 @@ def stream_live_value_lists(
         draft.declare_table("lookup_tables", "list_name string, entry string, n bigint")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        known = latest(narrowed_to(draft.table("live_values"), batch, "org")).selectExpr("org", "struct(*) AS old")
-        moves = materialize(latest(batch).join(known, "org", "left").where("old IS NULL OR seq > old.seq"))
+        known = latest(recalled(draft, "live_values", batch, "key_hash")).selectExpr("org", "struct(*) AS old")
+        moves = draft.cached(latest(batch).join(known, "org", "left").where("old IS NULL OR seq > old.seq"))
         left = moves.where("old IS NOT NULL").selectExpr(*(f"old.{field}" for field in checked), "-1L AS n")
         changes = checked_values(moves.selectExpr(*checked, "1L AS n").unionByName(left), "n")
         counts = changes.unionByName(draft.table("lookup_tables")).groupBy(*ENTRY_KEY).agg(F.sum("n").alias("n"))
         write_lookup_tables(draft, counts.where("n > 0"))
-        add_part(draft, "live_values", moves.drop("old"), latest)
+        add_part(draft, "live_values", moves.drop("old"), lambda part: latest(part).sortWithinPartitions("key_hash"))
 
     return run_batches(Arrivals(rows), output, run, start, apply).table("lookup_tables")
 

@@ -27,14 +27,17 @@ def run_batches(
     start: Callable[[Draft], object],
     apply: Callable[[Draft, DataFrame], object],
     output_mode: str = "append",
+    catch_up: Callable[[Snapshot], object] = lambda snapshot: None,
 ) -> Snapshot:
     """Work off everything that has arrived, and return the output as it then stands.
 
-    A ``run`` name that the output has not seen begins afresh with ``start``; the same name resumes.
+    A ``run`` name that the output has not seen begins afresh with ``start``; the same name resumes. Either way
+    ``catch_up`` can first publish what a stream would not deliver.
     """
     spark = arrivals.stream.sparkSession
     checkpoint = f"{qualified(spark, output)}/_runs/{run}"
     _begin_or_resume(spark, output, run, checkpoint, start)
+    catch_up(published(spark, output))
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         base = published(spark, output)

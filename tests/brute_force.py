@@ -3,7 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from functools import cached_property
-from itertools import batched, combinations, pairwise
+from itertools import batched, combinations, pairwise, takewhile
 
 import duckdb
 import pyarrow.parquet as pq
@@ -149,6 +149,16 @@ def numbered_by_shard(records, count):
     return [(number, pos, *record) for number, held in shards.items() for pos, record in enumerate(held, 1)]
 
 
+def erased(payload, layout, keys):
+    """A sound list or map without the frames that hold any of ``keys``."""
+
+    def holds_key(field):
+        held = decode(field, layout)
+        return held and not keys.isdisjoint([held[0][0], held[0][1].org] if layout == "map" else [held[0].org])
+
+    return b"".join(field for field in codecs.outermost_fields(payload) if not holds_key(field))
+
+
 class Expected(Tables):
     """One method per query, giving its rows."""
 
@@ -244,6 +254,65 @@ class Expected(Tables):
             versions = len({layout[key] for layout in layouts if key in layout})
             yield key, *present, versions, all(present) and versions == 1
 
+    def _binary_files(self):
+        for name, layout in (("list_files", "list"), ("map_files", "map"), ("shard_files", "list")):
+            yield from ((name, layout, file_id, payload) for file_id, *_, payload in self.rows(name))
+
+    def proto_salvage_records(self):
+        for name, layout, file_id, payload in self._binary_files():
+            if decode(payload, layout) is None:
+                fields = (decode(field, layout) for field in codecs.outermost_fields(payload))
+                intact = [item for items in takewhile(lambda items: items is not None, fields) for item in items]
+                for pos, item in enumerate(intact, 1):
+                    key, record = item if layout == "map" else (None, item)
+                    yield name, file_id, pos, key, *record
+
+    def erase_keys(self):
+        listed = {key for _, key in self.probes}
+        for key, payload in self.rows("kv_entries"):
+            if self.dump[key] is None:
+                yield "kv_entries", key, True, None, None, None
+            else:
+                stays = listed.isdisjoint([key, self.dump[key].org])
+                yield "kv_entries", key, False, int(not stays), int(stays), stays * len(payload)
+        for name, layout, file_id, payload in self._binary_files():
+            if (before := decode(payload, layout)) is None:
+                yield name, str(file_id), True, None, None, None
+            else:
+                left = erased(payload, layout, listed)
+                yield name, str(file_id), False, len(before) - len(decode(left, layout)), len(decode(left, layout)), len(left)
+
+    def restore_from_layouts(self):
+        layouts = {
+            "store": self.dump,
+            "map": {key: record for key, (_, record) in self.map_entries.items()},
+            "list": {record.org: record for *_, record in self.list_records},
+            "shards": self.shard_answers,
+        }
+        for key in set().union(*layouts.values()):
+            votes = [held[key] for held in layouts.values() if held.get(key) and held[key].org == key]
+            if winner := max(votes, key=votes.count, default=None):
+                yield *winner, votes.count(winner), ",".join(name for name in layouts if layouts[name].get(key) != winner)
+
+    def cleanse_and_load(self):
+        spellings = grouped(self.stored_lists, lambda pair: (pair[0], fold(pair[1])))
+
+        def clean(name, value):
+            options = [(name, value)] if (name, value) in self.stored_lists else spellings[name, fold(value)]
+            return options[0][1] if len(options) == 1 else None
+
+        stored, repaired, rejected = {record.org: (record, None) for record in self.store}, Counter(), Counter()
+        for seq, sent in dict(self.feed).items():
+            record = sent._replace(**{field: clean(name, getattr(sent, field)) for name, field in CHECKS.items()})
+            if None in record:
+                rejected[sent.org] += 1
+            else:
+                repaired[sent.org] += record != sent
+                stored[sent.org] = record, seq
+        for key in {*stored, *rejected}:
+            record, seq = stored.get(key, (codecs.Record(*MISS)._replace(org=key), None))
+            yield *record, key in stored, seq, repaired[key], rejected[key]
+
     def corrupt_input_report(self):
         parsers = {
             "json_docs": codecs.parse_envelope,

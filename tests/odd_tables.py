@@ -16,6 +16,7 @@ SCHEMAS = {
     "json_docs": {"doc_id": _LONG, "body": _TEXT},
     "org_feed": {"seq": _LONG, "sent_at": _TIME, **_RECORD},
     "org_store": _RECORD,
+    "org_submissions": {"submission_id": _LONG, **_RECORD},
     "kv_entries": {"entry_key": _TEXT, "payload": _BYTES},
     "list_files": {"file_id": _LONG, "payload": _BYTES},
     "map_files": {"file_id": _LONG, "payload": _BYTES},
@@ -75,6 +76,7 @@ ODD_DOCUMENTS = [
     *(f'{{"org":[{{}},{{"noEmp":{bad}}}]}}' for bad in ('"5"', '""', "5.0", "1e3", "05", "+5", "true", "2147483648")),
     ' {\n"org"\t: [ {"name":"🌿},{"} , {"org":"b","x":{"y":[{}]}}',
     '{"x":1,"org":[{"org":"a"},{"org":"b',
+    *('{"org":5,"org":[{"org":"a"}]}', '{"org":[{"org":"a"},5],"org":[{"org":"b"}]}', '{"org":5,"org":[{"org":5}]}'),
 ]
 
 EDITIONS = [
@@ -82,6 +84,7 @@ EDITIONS = [
     '{"Ctry":{"Benin":1.5}}',
     '{"Ctry":{"Benin":3,"":1},"ind":{"Glass":1}}',
     "{}",
+    *('{"Ctry":5,"Ctry":{"Chad":"many","Chad":2}}', '{"Ind":null,"Ind":{"Glass":null,"Glass":2}}'),
     '{"Ind":{"x":1},"Ctry":{"Chad":1,"a\\"b\\\\":1,"Chad":9223372036854775807,"🌍":-1},"Ind":{"Plastics":0," ":2}}',
     *('{"Ctry":null}', '{"Ctry":{"Benin":null}}', '{"Other":[]}', '{"Ctry":{"Benin":"3"}}', '{"Ctry":{}} x', "", "[]"),
     '{"Ctry":{"Benin":9223372036854775808}}',
@@ -156,6 +159,7 @@ def build(seed=0):
     maps = [frame(*(entry(rng.choice(KEYS), message) for message in messages(count))) for count in (40, 9)]
     maps += [frame(entry("a", _ONE), entry(f"odd{place}", odd)) for place, odd in enumerate(ODD_MESSAGES)]
     maps += [b"", b"\x0a\x05", frame(b"\x0a\x01\xff"), frame(b"\x12\x05" + _ONE + b"\x0a\x01z", b"\x0a\x01A", b"")]
+    maps += [frame(entry("a", first) + b"\x12\x05" + _ONE) for first in (b"\x12\x01\xff", b"\x48\x07")]
     shards = [(fnv1a(key) % 32, frame(encode(random_record(rng, key)))) for key in rng.choices(KEYS, k=70) + KEYS[:3]]
     shards += [(shard, frame(*messages(12))) for shard in (2, 5, 40, -1)] + [(12, file) for file in lists[3:]]
     entries = {key: encode(random_record(rng, rng.choice([key, key, None]))) for key in KEYS[::2]}
@@ -182,6 +186,7 @@ def build(seed=0):
             ("Other", "Chat", 7),
         ],
     }
+    tables["org_submissions"] = [(number, *record) for number, record in enumerate(tables["org_store"] * 2)]
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 

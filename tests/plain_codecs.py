@@ -8,6 +8,7 @@ import re
 from collections import namedtuple
 
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+from google.protobuf.internal.decoder import _DecodeVarint
 from google.protobuf.message import DecodeError
 
 Record = namedtuple(
@@ -39,7 +40,7 @@ def _message_classes():
         record.field.add(name=name, number=number, type=kinds.TYPE_STRING if zero == "" else kinds.TYPE_INT32)
     entry = file.message_type.add(name="Entry")
     entry.field.add(name="key", number=1, type=kinds.TYPE_STRING)
-    entry.field.add(name="message", number=2, type=kinds.TYPE_BYTES)
+    entry.field.add(name="messages", number=2, type=kinds.TYPE_BYTES, label=kinds.LABEL_REPEATED)
     frames = file.message_type.add(name="Frames")
     frames.field.add(name="contents", number=1, type=kinds.TYPE_BYTES, label=kinds.LABEL_REPEATED)
     classes = message_factory.GetMessages([file], descriptor_pool.DescriptorPool())
@@ -74,11 +75,34 @@ def decode(payload, layout="message"):
         contents = Frames.FromString(payload).contents
         if layout == "list":
             return [_record(content) for content in contents]
-        return [(pair.key, _record(pair.message)) for pair in map(Entry.FromString, contents)]
+        return [(pair.key, [ZERO, *map(_record, pair.messages)][-1]) for pair in map(Entry.FromString, contents)]
     except DecodeError:
         return None
 
 
+def outermost_fields(payload):
+    """The bytes of each outermost field of a list or map, up to the first whose framing is broken."""
+    while payload:
+        try:
+            _, after_tag = _DecodeVarint(payload, 0)
+            # Contents can be long, so their end is computed. For the rest, the shortest beginning that parses is tried.
+            ends = [sum(_DecodeVarint(payload, after_tag))] if payload[0] & 7 == 2 else range(1, len(payload) + 1)
+        except (IndexError, DecodeError):
+            return
+        end = next((end for end in ends if end <= len(payload) and _parses(payload[:end])), None)
+        if end is None:
+            return
+        yield payload[:end]
+        payload = payload[end:]
+
+
+def _parses(payload):
+    try:
+        return Frames.FromString(payload) is not None
+    except DecodeError:
+        return False
+
+
 def envelope(*records, **options):
     elements = [{name: value for name, value in zip(JSON_NAMES, record) if value} for record in records]
     return json.dumps({"org": elements}, **options)

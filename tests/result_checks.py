@@ -7,7 +7,8 @@ from itertools import combinations
 
 from keyloom.cli import ready_made_queries
 from tests.brute_force import flags, grouped, shard
-from tests.plain_codecs import encode
+from tests.plain_codecs import encode, zero_filled
+from tests.result_columns import COLUMNS
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -86,8 +87,23 @@ def check_flag_implausible_records(tables, rows):
     assert len(set(flagged)) == len(flagged) and set(flagged) <= valid
     assert all(reasons and 1 < score < math.inf for *_, reasons, score, _ in rows)
     if len(valid) >= 1000:
-        absurd = {(seq, r) for seq, r in valid if not 1500 < r.founded < 2100 or not 0 <= r.no_emp < 10**8}
-        assert absurd <= set(flagged) and len(flagged) < 0.05 * len(valid)
+        assert {(seq, record) for seq, record in valid if is_absurd(record)} <= set(flagged)
+        assert len(flagged) < 0.05 * len(valid)
+    assert not any("year" in reasons for *_, founded, _, _, reasons, _, _ in rows if not founded)
+
+
+def check_review_submissions(tables, rows):
+    submitted = {number: zero_filled(fields) for number, *fields in tables.rows("org_submissions")}
+    flagged = {row[0]: row[1:10] for row in rows}
+    assert len(flagged) == len(rows) and flagged.items() <= submitted.items()
+    assert all(reasons and 1 < score < math.inf for *_, reasons, score, _ in rows)
+    if len(submitted) >= 1000:
+        assert {number for number, record in submitted.items() if is_absurd(record)} <= flagged.keys()
+        assert len(flagged) < 0.15 * len(submitted)
+
+
+def is_absurd(record):
+    return not (record.founded == 0 or 1500 < record.founded < 2100) or not 0 <= record.no_emp < 10**8
 
 
 def check_corrupt_input_report(tables, rows):
@@ -98,13 +114,14 @@ def check_corrupt_input_report(tables, rows):
 CHECKS = {name.removeprefix("check_"): check for name, check in globals().items() if name.startswith("check_")}
 
 
-def compare(name, tables, columns, rows):
+def compare(name, tables, dtypes, rows):
+    assert ", ".join(map(" ".join, dtypes)) == COLUMNS[name]
     if name in CHECKS:
         CHECKS[name](tables, rows)
         return
     if name in STATEMENTS:
         expected_columns, expected = tables.sql(STATEMENTS[name])
-        assert columns == expected_columns
+        assert [column for column, _ in dtypes] == expected_columns
     else:
         expected = list(getattr(tables, name)())
     surplus, lacking = Counter(rows) - Counter(expected), Counter(expected) - Counter(rows)

@@ -5,7 +5,6 @@ import io
 import json
 import random
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -13,15 +12,14 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import range_sorted
 from keyloom.operators.skew import fits_broadcast
-from keyloom.plans import binary_jobs, csv_jobs, export_jobs, json_jobs, lookup_jobs
+from keyloom.plans import binary_jobs, check_jobs, csv_jobs, export_jobs, json_jobs, lookup_jobs
 from keyloom.record import NAMES
 from keyloom.sources.binary_files import read_binary_files
 from keyloom.sources.csv_files import read_lines, read_probes
-from keyloom.sources.filesystem import list_files
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.part_files import FileFormat, write_parts
 from keyloom.sources.snapshots import published
-from keyloom.sources.whole_files import PIECE_BYTES_SETTING
+from keyloom.sources.whole_files import PIECE_BYTES_SETTING, RawFiles
 from tests import plain_codecs as codecs
 from tests.brute_force import MISS, Tables
 from tests.helpers import concatenated, dataset_folder, rows_of, write_files
@@ -84,6 +82,10 @@ def test_json_files(reader, tmp_path):
         "indented.json": indented,
         "other members.json": f'{{"before":{plain[7:-1]},{plain[1:-1]},"after":{{"org":{plain[7:-1]}}}}}',
         "twice.json": f'{plain[:-1]},"org":[{{"org":"last"}}]}}',
+        "escaped.json": f'{plain[:-1]},"\\u006frg":[{{"org":"last"}}]}}',
+        "lines.json": f"{plain}\n{plain}",
+        "empty +%20.json": "",
+        "type and cut.json": plain.replace('"org": "', '"org": 5, "x": "', 1)[:-3] + "x}]}",
         "cut.json": plain[:-30],
         "comma.json": plain[:-2] + ",]}",
         "type.json": plain[:-2] + ',{"org":5}]}',
@@ -96,9 +98,14 @@ def test_json_files(reader, tmp_path):
         (file, pos, *record) for file, held in parsed.items() for pos, record in enumerate(held or [], 1)
     ]
     corrupt = published(reader, tmp_path / "out").table("corrupt_documents")
-    assert rows_of(corrupt, name) == [(file,) for file, held in parsed.items() if held is None]
-    salvaged = json_jobs.salvage_json(reader, tmp_path / "in" / "cut.json")
-    assert [row[2:] for row in rows_of(salvaged)] == RECORDS[:-1]
+    assert rows_of(corrupt, name, "input_bytes", "corrupt_input") == [
+        (file, len(files[file].encode()), None) for file, held in parsed.items() if held is None
+    ]
+    faults = dict(rows_of(corrupt, name, "fault"))
+    assert "wrong type" in faults["type.json"] and "not valid JSON" in faults["type and cut.json"]
+    assert rows_of(json_jobs.salvage_json(reader, tmp_path / "in"), name, "pos", *NAMES) == [
+        (file, pos, *record) for file in parsed for pos, record in enumerate(codecs.salvage_envelope(files[file]), 1)
+    ]
 
 
 def test_binary_files(reader, tmp_path):
@@ -109,7 +116,11 @@ def test_binary_files(reader, tmp_path):
     scanned = binary_jobs.read_list(reader, source, tmp_path / "out")
     assert [row[1:] for row in rows_of(scanned)] == [(pos, *record) for pos, record in enumerate(records, 1)]
     corrupt = published(reader, tmp_path / "out").table("corrupt_files")
-    assert rows_of(corrupt, F.expr(FILE_NAME.format("file_id"))) == [("cut.pro",), ("text.pro",)]
+    assert rows_of(corrupt, F.expr(FILE_NAME.format("file_id")), "fault", "input_bytes", "corrupt_input") == [
+        ("cut.pro", "a field is cut short or overlong", len(sound) - 1, None),
+        ("text.pro", "text is not UTF-8", 2 * len(sound) + 5, None),
+    ]
+    assert rows_of(lookup_jobs.look_up(reader, f"{source}/cut.pro", ["long"], "list"), "found") == [(False,)]
     index = rows_of(binary_jobs.index_list(reader, source, tmp_path / "index"))
     located = {key: codecs.decode(sound[offset : offset + size]) for key, _, offset, size in index}
     assert located == {record.org: record for record in records}
@@ -118,6 +129,59 @@ def test_binary_files(reader, tmp_path):
     assert [row[3:] for row in rows_of(fetched)] == [located[HOT_KEY], located["long"], MISS]
 
 
+def test_csv_that_is_not_utf8_is_refused_and_not_altered(reader, tmp_path):
+    latin = csv_file(RECORDS).encode() + b'\n1,k\xe9,,,,,1,,1\r\n2,"k\xe8",,,,,1,,1\n3,k,,,,,1,,1'
+    source = write_files(tmp_path / "in", {"latin.csv": latin})
+    assert csv_jobs.read_records(reader, source, tmp_path / "out").isEmpty()
+    assert rows_of(published(reader, tmp_path / "out").table("refused_files"), "first_reason", "bad_lines") == [("encoding", 2)]
+    assert [row[2:] for row in rows_of(csv_jobs.salvage_csv(reader, source, tmp_path / "bad"))][:-1] == RECORDS
+    bad = published(reader, tmp_path / "bad").table("bad_lines")
+    assert rows_of(bad, F.col("raw_line").cast("binary")) == [(b"1,k\xe9,,,,,1,,1",), (b'2,"k\xe8",,,,,1,,1',)]
+
+
+def test_a_quote_that_never_closes_spoils_only_its_line(reader, tmp_path):
+    lines = [HEADER, *['1,"a\nb",,,,,1,,1'] * 100, '1,"open', *["1,b,,,,,1,,1"] * 1000]
+    assert [row[2] for row in rows_of(read_lines(reader, write_files(tmp_path, {"a.csv": "\n".join(lines)})))] == lines
+
+
+def test_corrupt_raw_files_are_reported_with_their_true_sizes(reader, tmp_path):
+    contents = {"json_docs": envelope(*RECORDS)[:-1], "val_lists": "", "list_files": frame(*map(encode, RECORDS))[:-1]}
+    report = check_jobs.find_corrupt_inputs(reader, **{name: write_files(tmp_path / name, {"x": contents[name]}) for name in contents})
+    assert dict(rows_of(report, "table_name", "n_bytes")) == {name: len(content) for name, content in contents.items()}
+
+
+@pytest.mark.parametrize(
+    ("job", "content"),
+    [
+        pytest.param(csv_jobs.csv_to_store, csv_file(RECORDS), id="csv"),
+        pytest.param(json_jobs.read_envelopes, envelope(*RECORDS), id="json"),
+        pytest.param(binary_jobs.read_list, frame(*map(encode, RECORDS)), id="list"),
+    ],
+)
+def test_a_source_is_parsed_once(reader, tmp_path, monkeypatch, job, content):
+    read, bytes_read = RawFiles.read, reader.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(file_id, payload):
+        bytes_read.add(len(payload) * file_id.endswith("source"))
+        return payload
+
+    def read_counted(*arguments):
+        return read(*arguments).withColumn("payload", counted.asNondeterministic()("file_id", "payload"))
+
+    monkeypatch.setattr(RawFiles, "read", read_counted)
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job(reader, write_files(tmp_path / "in", {"source": content}), tmp_path / "out").collect()
+    assert bytes_read.value == pytest.approx(len(content), rel=0.1)
+
+
+def test_an_exported_key_list_is_one_request(large_spark, odd_folder, tmp_path):
+    exported = export_jobs.export_keys(large_spark, f"{odd_folder}/org_feed.parquet", tmp_path / "keys").count()
+    counts = lookup_jobs.probe_keys(large_spark, tmp_path / "keys", f"{odd_folder}/org_store.parquet", tmp_path / "out", "store")
+    assert len(list(dataset_folder(large_spark, tmp_path / "keys", "key_list").iterdir())) > 1
+    assert rows_of(counts, "probes") == [(exported,)]
+
+
 def test_key_lists(spark, tmp_path):
     source = write_files(tmp_path, {"one.csv": 'a,more\n\n""\n"x,""y"\r\n 007 \na', "two.csv": "a\n"})
     assert rows_of(read_probes(spark, source), F.expr(FILE_NAME.format("request_id")), "probe_key") == sorted(
@@ -145,7 +209,7 @@ def test_a_task_that_dies_halfway_and_is_retried_leaves_the_same_files(large_spa
 
     rows = range_sorted(large_spark.range(500), "id").mapInArrow(die_once, "id bigint")
     write_parts(rows, F.expr("id || ','"), f"file:{tmp_path}", FileFormat(".txt", part_bytes=50))
-    written = [Path(file.uri.removeprefix("file:")).read_text() for file in list_files(f"file:{tmp_path}").files]
+    written = [file.read_text() for file in sorted(tmp_path.glob("part-*"))]
     assert "".join(written) == "".join(f"{number}," for number in range(500))
 
 

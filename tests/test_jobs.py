@@ -6,13 +6,14 @@ import pytest
 
 from keyloom import cli
 from keyloom.plans import csv_jobs, export_jobs, json_jobs, lookup_jobs, shard_jobs, table_jobs
+from keyloom.queries.csv_queries import CSV_BAD_RECORDS_SQL
 from keyloom.record import NAMES
 from keyloom.sources.snapshots import STRICT_SETTING, current, published
 from keyloom.sources.tables import read_keyed_table
-from tests.brute_force import MISS, Expected, shard
+from tests.brute_force import MISS, Expected, match_counts, shard
 from tests.helpers import dataset_folder, executed_plan, rows_of, write_files
-from tests.odd_tables import HOT_KEY, KEYS
-from tests.plain_codecs import HEADER, Record, encode, frame
+from tests.odd_tables import HOT_KEY, KEYS, write_table
+from tests.plain_codecs import HEADER, Record, encode, frame, parse_envelope, parse_lists
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,61 @@ def test_a_feed_is_counted_once(spark, table, tmp_path):
     assert rows_of(table_jobs.add_value_counts(spark, tmp_path, table("org_feed"), tmp_path), *counts) == once
 
 
+def test_a_feed_that_grows_moves_or_is_replaced_adds_only_what_is_new(spark, table, tmp_path):
+    def counts_after(landed, feed="feed.parquet", lists=tmp_path / "out"):
+        for name, (seq, country) in landed.items():
+            write_table(tmp_path / feed / name, "org_feed", [(seq, None, *Record(country=country))])
+        merged = table_jobs.add_value_counts(spark, lists, str(tmp_path / feed), tmp_path / "out")
+        return dict(rows_of(merged.where("entry IN ('X', 'Y', 'Z')"), "entry", "n"))
+
+    assert counts_after({"a": (1, "X")}, lists=table("domain_values")) == {"X": 1}
+    assert counts_after({"b": (2, "Y"), "copy of b": (2, "Y")}) == {"X": 1, "Y": 2}
+    assert counts_after({"a": (1, "Z")}) == {"X": 1, "Y": 2, "Z": 1}
+    assert counts_after({"c": (1, "X")}, feed="moved.parquet") == {"X": 1, "Y": 2, "Z": 1}
+
+
+def test_validation_publishes_its_totals(spark, table, expected, tmp_path):
+    table_jobs.validate_feed(spark, table("org_feed"), table("domain_values"), tmp_path)
+    totals = match_counts([record for _, record in expected.feed], expected.stored_lists)
+    assert tuple(published(spark, tmp_path).properties["report"].values()) == totals
+
+
+def test_a_check_that_writes_nothing_logs_the_corrupt_documents(spark, table, expected, caplog):
+    json_jobs.validate_against_store(spark, table("json_docs"), table("domain_values"))
+    assert f"{expected.load_and_validate()[0][0]} corrupt documents" in caplog.text
+
+
+def test_corrupt_documents_and_editions_are_kept_as_they_came(spark, table, expected, tmp_path):
+    json_jobs.load_and_validate(spark, table("json_docs"), table("val_lists"), tmp_path)
+    for dataset, source, parse in (("documents", "json_docs", parse_envelope), ("editions", "val_lists", parse_lists)):
+        kept = published(spark, tmp_path).table(f"corrupt_{dataset}")
+        assert rows_of(kept, kept.columns[0], "corrupt_input") == [row for row in expected.rows(source) if parse(row[1]) is None]
+
+
+def test_salvage_and_migration_keep_what_they_leave_out(spark, table, expected, tmp_path):
+    csv_jobs.salvage_csv(spark, table("csv_lines"), tmp_path / "csv")
+    bad_lines = expected.sql(f"SELECT line_id, raw_line, reason FROM ({CSV_BAD_RECORDS_SQL}) ORDER BY 1")[1]
+    assert rows_of(published(spark, tmp_path / "csv").table("bad_lines"), "line_id", "raw_line", "reason") == bad_lines
+    shard_jobs.migrate_to_shards(spark, table("kv_entries"), tmp_path / "dump")
+    assert rows_of(published(spark, tmp_path / "dump").table("unmigrated_entries"), "entry_key", "payload", "problem") == [
+        (key, payload, "mismatched" if expected.dump[key] else "corrupt")
+        for key, payload in expected.rows("kv_entries")
+        if not expected.dump[key] or expected.dump[key].org != key
+    ]
+
+
+def test_cleansing_accounts_for_every_send(spark, table, tmp_path):
+    sends = [(1, "a", " CHAD", "glass "), *[(2, None, "benin", "Glas")] * 2, (3, "b", "Chad", "Glass")]
+    rows = [(seq, None, *Record(org=key, country=country, industry=industry)) for seq, key, country, industry in sends]
+    write_table(tmp_path / "feed.parquet", "org_feed", rows)
+    table_jobs.cleanse_and_load(spark, str(tmp_path / "feed.parquet"), table("domain_values"), table("org_store"), tmp_path / "out")
+    output = published(spark, tmp_path / "out")
+    assert output.properties["report"] == {"accepted_sends": 2, "repaired_sends": 1, "rejected_sends": 1}
+    assert rows_of(output.table("rejected_sends")) == [(*rows[1], "country,industry")]
+    assert rows_of(output.table("repairs")) == [(1, "a", "country", " CHAD", "Chad"), (1, "a", "industry", "glass ", "Glass")]
+    assert rows_of(lookup_jobs.look_up(spark, tmp_path / "out", ["a", "b"], "store"), "country") == [("Chad",)] * 2
+
+
 def test_lookups_survive_compaction_and_resharding_in_place(spark, table, expected, tmp_path):
     def answers(location):
         return rows_of(lookup_jobs.look_up(spark, location, [HOT_KEY, "", "a", "missing"]), "probe_key", *NAMES)

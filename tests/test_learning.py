@@ -58,6 +58,7 @@ def test_each_planted_oddity_is_flagged_for_its_own_reason(spark):
         "combination": {"founded": 1937, "org_name": "A Rather Longer Firm Name"},
     }
     records = ordinary_records(600) + [usual._replace(org=reason, **changes) for reason, changes in planted.items()]
+    records.append(usual._replace(org="absent values", founded=0, no_emp=0))
     table = spark.createDataFrame([(None, *record) for record in records], f"seq bigint, {record_schema()}")
     flagged = rows_of(implausible_records(table, table), "org", "reasons")
     assert flagged == [(reason, reason) for reason in sorted(planted)]

@@ -16,7 +16,7 @@ def runs(request):
 
     def run(name):
         result = QUERIES[name](spark, folder)
-        return result.columns, [tuple(row) for row in result.collect()]
+        return result.dtypes, [tuple(row) for row in result.collect()]
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(6)

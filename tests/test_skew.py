@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.history import _sliced
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import range_sorted, with_position
-from keyloom.operators.skew import lookup_join, narrowed_to, salted_join, split_by_changes
+from keyloom.operators.skew import lookup_join, narrowed_to, salted_join, salts_needed, split_by_changes
 from keyloom.operators.value_lists import validate
 from tests import odd_tables
 from tests.brute_force import Expected
@@ -42,6 +42,16 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(large_spar
     assert fullest_partition(lookup_join(skewed(large_spark), table, ["key"], "inner")) < 0.55 * ROWS
 
 
+def test_keys_are_salted_by_their_true_share(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    unique = session.range(123_457).toDF("key")
+    assert rows_of(unique.select(salts_needed(unique, ["key"])).distinct()) == [(1,)]
+    rows = unique.selectExpr("CASE WHEN key % 3 = 0 THEN -1 WHEN key % 300 = 1 THEN -2 ELSE key END AS key")
+    salts = rows.select("key", salts_needed(rows, ["key"]).alias("salts")).where("salts > 1")
+    assert set(salts.collect()) == {(-1, 4096), (-2, 64)}
+
+
 def test_lists_are_broadcast_only_within_the_threshold(spark, large_spark, sample_folder):
     def plan(session):
         feed = session.read.parquet(f"{sample_folder}/org_feed.parquet")
@@ -69,7 +79,7 @@ def test_a_small_feed_is_merged_without_shuffling_a_large_store(spark, tmp_path,
     store, feed = (session.read.parquet(f"{folder}/{table}.parquet") for table in ("org_store", "org_feed"))
     assert split_by_changes(store, feed, "org")[1].count() > 3000
     result = QUERIES[name](session, folder)
-    compare(name, Expected(folder), result.columns, [tuple(row) for row in result.collect()])
+    compare(name, Expected(folder), result.dtypes, [tuple(row) for row in result.collect()])
 
 
 def test_last_records_are_reduced_before_the_shuffle(large_spark):

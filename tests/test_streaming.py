@@ -6,16 +6,20 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keyloom.plans import json_jobs
 from keyloom.sources.snapshots import current, publish, published
 from keyloom.sources.tables import read_keyed_table
 from keyloom.streaming import loads, monitors, runner
+from keyloom.streaming.state import recalled
+from keyloom.workspace import shared_folder
 from tests import odd_tables
 from tests.brute_force import Expected, grouped
-from tests.helpers import rows_of, write_files
+from tests.helpers import executed_plan, rows_of, write_files
 from tests.plain_codecs import HEADER, Record, csv_line, envelope
 from tests.result_checks import compare
 
@@ -65,7 +69,7 @@ def test_batching_order_and_restarts_change_nothing(spark, odd_folder, tmp_path,
     result = stream(spark, *inputs, output, files_per_batch=1)
 
     expected = Expected(odd_folder)
-    compare(name, expected, result.columns, [tuple(row) for row in result.collect()])
+    compare(name, expected, result.dtypes, [tuple(row) for row in result.collect()])
     report = published(spark, output).properties.get("report")
     if streamed == "json_docs":
         figures = ("corrupt_documents", "records", "country_found", "country_not_found", "industry_found")
@@ -90,6 +94,52 @@ def test_raw_files_as_they_land(spark, tmp_path):
         assert published(spark, tmp_path / output).table(rejected).count() == 1
 
 
+def test_a_stream_takes_what_a_batch_job_takes(spark, tmp_path):
+    files = {"a.json": envelope(Record(1, "a")), "day1/b.json": envelope(Record(2, "b")), "e.json": ""}
+    source, lists = write_files(tmp_path / "in", files), write_files(tmp_path / "lists", {"lists.json": "{}"})
+    json_jobs.load_and_validate(spark, source, lists, tmp_path / "batch")
+    for _ in range(2):
+        loads.stream_json_to_store(spark, source, lists, tmp_path / "stream")
+    batch, stream = (published(spark, tmp_path / name) for name in ("batch", "stream"))
+    assert rows_of(read_keyed_table(spark, stream.location), "org") == [("a",), ("b",)]
+    assert rows_of(stream.table("corrupt_documents")) == rows_of(batch.table("corrupt_documents"))
+    assert stream.properties["report"]["corrupt_documents"] == 1
+
+
+@pytest.mark.parametrize("files_per_batch", [0, 1])
+def test_a_csv_file_is_judged_whole_in_whichever_parts_it_lies(large_spark, odd_folder, tmp_path, files_per_batch):
+    landing, lines, rng = tmp_path / "landing.parquet", odd_tables.build()["csv_lines"], random.Random(2)
+    for number, part in grouped(lines, lambda _: rng.randrange(3)).items():
+        odd_tables.write_table(landing / f"part {number}.parquet", "csv_lines", part)
+    result = loads.stream_csv_to_store(large_spark, landing, tmp_path / "out", files_per_batch=files_per_batch)
+    compare("stream_csv_ingest", Expected(odd_folder), result.dtypes, [tuple(row) for row in result.collect()])
+    odd_tables.write_table(landing / "late.parquet", "csv_lines", [(10**6, lines[0][1], "late")])
+    with pytest.raises(StreamingQueryException, match="after that file was judged"):
+        loads.stream_csv_to_store(large_spark, landing, tmp_path / "out", files_per_batch=files_per_batch)
+
+
+def test_a_very_late_row_neither_reads_nor_shuffles_the_whole_memory(large_spark, tmp_path):
+    with publish(large_spark, tmp_path) as memory:
+        memory.write_table("sends", large_spark.range(0, 2_000_000, 2, 4).toDF("seq"))
+    batch = large_spark.range(1_999_000, 2_001_000).union(large_spark.range(4, 5)).toDF("seq")
+    known = recalled(memory, "sends", batch, "seq")
+    assert rows_of(known) == [(seq,) for seq in (4, *range(1_999_000, 2_000_000, 2))]
+    above_scan, _, scan = executed_plan(known).partition("FileScan parquet")
+    assert "Exchange" not in above_scan and "And(GreaterThanOrEqual(seq,4),LessThanOrEqual(seq,4))" in scan
+
+
+@pytest.mark.parametrize("name", ["stream_json_to_store", "stream_csv_ingest", "stream_drop_redeliveries", "stream_live_domain_counts"])
+def test_batches_leave_nothing_behind(large_spark, odd_folder, tmp_path, name):
+    stream, streamed, *others = STREAMS[name]
+    landing, rows = tmp_path / "landing.parquet", odd_tables.build()[streamed[1:]]
+    leftovers = []
+    for number in range(2):
+        odd_tables.write_table(landing / f"{number}.parquet", streamed[1:], rows * number)
+        stream(large_spark, str(landing), *(f"{odd_folder}/{table}.parquet" for table in others), tmp_path / "out")
+        leftovers.append(set(Path(shared_folder(large_spark).removeprefix("file:")).iterdir()))
+    assert leftovers[0] == leftovers[1] and not large_spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_a_new_run_starts_afresh_and_ends_the_old_one(spark, tmp_path):
     def load(key, run):
         source = write_files(tmp_path / key, {"in.csv": f"{HEADER}\n{csv_line(Record(org=key))}"})

@@ -1,8 +1,11 @@
 """The rules for CSV lines and JSON envelopes, spelled out case by case. The broken inputs are made up."""
 
+from pyspark.sql import functions as F
+
 from keyloom.operators import csv_lines
 from keyloom.operators.envelopes import salvage_envelopes, scan_envelopes
 from keyloom.operators.faults import corrupt, sound
+from keyloom.operators.value_lists import current_lists
 from tests.helpers import executed_plan, rows_of
 from tests.plain_codecs import HEADER
 
@@ -50,10 +53,30 @@ def test_what_spark_alone_would_accept_is_corrupt(spark):
     assert rows_of(sound(scanned), "org_name") == [(" 5",)]
 
 
-def test_a_document_is_parsed_once_and_in_the_jvm(spark, sample_folder):
+def test_a_document_is_parsed_once_and_reaches_python_only_if_the_jvm_refuses_it(spark, sample_folder):
     records = sound(scan_envelopes(spark.read.parquet(f"{sample_folder}/json_docs.parquet")))
     plan = executed_plan(records.where("country <> '' AND founded > 0"))
-    assert plan.count("from_json") == 1 and "Python" not in plan
+    assert plan.count("from_json") == plan.count("EvalPython") == plan.count("parse_exactly(if (isnull(") == 1
+
+
+def test_sound_documents_beyond_the_limits_of_the_jvm_parser_load(spark):
+    ignored = [f'"{"n" * 60_000}":1', f'"x":{"9" * 1100}', f'"x":-{"9" * 9000}']
+    ignored += [f'"x":{"[" * depth}"]"{"]" * depth}' for depth in (1100, 300_000)]
+    bodies = [f'{{{member},"org":[{{"org":"a",{member}}}]}}' for member in ignored]
+    bodies += [f'{{"org":[{{"org":"a","description":"{"d" * 21_000_000}"}}]}}', bodies[-1].replace('"]"', "x", 1)]
+    scanned = scan_envelopes(documents(spark, bodies))
+    assert rows_of(sound(scanned), "org", F.length("description")) == [("a", 0)] * 5 + [("a", 21_000_000)]
+    assert rows_of(corrupt(scanned, "doc_id"), "doc_id") == [(6,)]
+
+
+def test_a_very_long_entry_does_not_bring_back_an_older_edition(spark):
+    editions = documents(spark, ['{"Ctry":{"old":1}}', f'{{"Ctry":{{"{"n" * 60_000}":2}}}}']).toDF("list_id", "body")
+    assert rows_of(current_lists(editions)) == [("Ctry", "n" * 60_000, 2)]
+
+
+def test_an_overridden_member_may_have_any_shape(spark):
+    bodies = ['{"org":5,"org":[{"org":"a"}]}', '{"org":[{"org":"a"},5],"org":[{"org":"b","noEmp":-0}]}']
+    assert rows_of(scan_envelopes(documents(spark, bodies)), "doc_id", "org", "fault") == [(0, "a", None), (1, "b", None)]
 
 
 def test_salvage_stops_at_the_first_bad_element(spark):
