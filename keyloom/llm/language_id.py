@@ -5,7 +5,8 @@ sum over all ways to spell it with those pieces, and the probabilities are fitte
 maximisation (Kudo, ACL 2018). The vocabulary itself is never trained.
 
 Text is read as lower-case words, each with one space before it. No piece spans two words, so the sum factorises
-and each distinct word of a batch is scored once.
+and each distinct word of a batch is scored once. A background model, in which all pieces are equally likely,
+competes with the languages, so that a text in none of them gets a score near zero.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.buffers import bytes_and_offsets, gather_spans
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.piece_lattice import Lattice, Vocabulary
-from keyloom.llm.words import Words, cuts_by_weight, map_slices, owners_of, run_sums, slices
+from keyloom.llm.words import Words, cuts_by_weight, map_slices, offsets_of, owners_of, ranges, run_sums, slices
 from keyloom.workspace import materialize
 
 UNDETERMINED = "und"
@@ -30,6 +32,9 @@ MAX_LANGUAGES = 512
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 1e-3
 
+# A longer word, as in scripts without spaces, is read in stretches of this length that no piece spans.
+_STRETCH_BYTES = 1024
+
 # Bounds on bytes times languages in one lattice, and on distinct words times languages in one table of scores.
 _LATTICE_CELLS = 1 << 20
 _SCORE_CELLS = 1 << 23
@@ -37,7 +42,7 @@ _SCORE_CELLS = 1 << 23
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The ``languages`` in order, with their ``log_priors`` and a column of ``log_probabilities`` for each."""
+    """``log_priors`` and a column of ``log_probabilities`` for each of the ``languages``, then for the background."""
 
     vocabulary: Vocabulary
     languages: list[str]
@@ -45,15 +50,16 @@ class LanguageModels:
     log_probabilities: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The log of each text's likelihood in each language."""
+        """The log of each text's likelihood in each language, and last under the background model."""
         words = Words.of(texts)
         spellings = _spellings(words.distinct)
         at_once = max(1, _SCORE_CELLS // max(len(spellings), 1))
         totals = []
-        for first in range(0, len(self.languages), at_once):
+        for first in range(0, len(self.languages) + 1, at_once):
             columns = np.ascontiguousarray(self.log_probabilities[:, first : first + at_once])
-            lattices = _lattices(spellings, self.vocabulary, columns.shape[1])
-            by_word = np.concatenate([lattice.log_likelihoods(columns) for _, lattice in lattices])
+            by_word = np.zeros((len(spellings), columns.shape[1]))
+            for owners, lattice in _lattices(spellings, self.vocabulary, columns.shape[1]):
+                np.add.at(by_word, owners, lattice.log_likelihoods(columns))
             totals += [run_sums(scores.take(words.codes), words.offsets) for scores in by_word.T]
         return np.column_stack(totals)
 
@@ -63,8 +69,8 @@ class LanguageModels:
         lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         if self.languages and lettered.any():
             joint = self.log_likelihoods(texts.filter(lettered)) + self.log_priors
-            choices[lettered] = joint.argmax(axis=1)
-            scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            choices[lettered] = joint[:, :-1].argmax(axis=1)
+            scores[lettered] = np.exp(joint[:, :-1].max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
@@ -83,8 +89,9 @@ def train_language_models(
     census = census.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(census) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    languages, sizes = [row.lang for row in census], np.array([row.n for row in census], np.float64)
-    log_probabilities = np.full((len(vocabulary), len(languages)), -np.log(len(vocabulary)), np.float32)
+    # The background is one more language, of a single text without words, so smoothing is all that it has.
+    languages, sizes = [row.lang for row in census], np.array([*(row.n for row in census), 1])
+    log_probabilities = np.full((len(vocabulary), len(sizes)), -np.log(len(vocabulary)), np.float32)
     if languages:
         language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         highest_lot = F.get(F.lit([max(sample_texts / row.n, row.lowest) for row in census]), language)
@@ -93,7 +100,7 @@ def train_language_models(
         words = materialize(words.groupBy("language", "word").agg(F.sum("n").alias("n")))
         for _ in range(iterations):
             log_probabilities = _reestimated(words, vocabulary, log_probabilities)
-    return LanguageModels(vocabulary, languages, np.log(sizes / max(sizes.sum(), 1)), log_probabilities)
+    return LanguageModels(vocabulary, languages, np.log(sizes / sizes.sum()), log_probabilities)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -123,10 +130,15 @@ def _spellings(words: pa.Array) -> pa.Array:
     return pc.binary_replace_slice(lowered, 0, 0, " ")
 
 
-def _lattices(spellings: pa.Array, vocabulary: Vocabulary, n_languages: int) -> Iterator[tuple[int, Lattice]]:
-    """Lattices of a bounded size for consecutive words, each with the number of its first word."""
-    for start, end in cuts_by_weight(pc.binary_length(spellings).to_numpy(), _LATTICE_CELLS // n_languages):
-        yield start, Lattice(spellings[start:end], vocabulary)
+def _lattices(spellings: pa.Array, vocabulary: Vocabulary, n_languages: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of a bounded size for the stretches of consecutive words, each with the words that these belong to."""
+    data, offsets = bytes_and_offsets(spellings)
+    counts = -(-np.diff(offsets) // _STRETCH_BYTES)
+    owners = owners_of(offsets_of(counts))
+    starts = offsets[owners] + _STRETCH_BYTES * ranges(np.zeros_like(counts), counts)
+    ends = np.minimum(starts + _STRETCH_BYTES, offsets[owners + 1])
+    for first, last in cuts_by_weight(ends - starts, _LATTICE_CELLS // n_languages):
+        yield owners[first:last], Lattice(gather_spans(data, starts[first:last], ends[first:last]), vocabulary)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +157,13 @@ def _reestimated(words: DataFrame, vocabulary: Vocabulary, log_probabilities: np
         for batch in batches:
             for language in pc.unique(batch["language"]):
                 own = batch.filter(pc.equal(batch["language"], language))
-                for first, lattice in _lattices(own["word"], vocabulary, 1):
+                for owners, lattice in _lattices(own["word"], vocabulary, 1):
                     posteriors = lattice.arc_posteriors(log_probabilities[:, language.as_py()].copy())
-                    uses = np.bincount(lattice.pieces, posteriors * own["n"].to_numpy()[first + lattice.words])
+                    uses = np.bincount(lattice.pieces, posteriors * own["n"].to_numpy()[owners[lattice.words]])
                     used = np.flatnonzero(uses)
-                    yield pa.record_batch({"language": pa.repeat(language, len(used)), "piece": used, "uses": uses[used]})
+                    yield pa.record_batch(
+                        {"language": pa.repeat(language, len(used)), "piece": used, "uses": uses[used]}
+                    )
 
     expected = words.mapInArrow(expected_counts, "language int, piece long, uses double")
     totals = expected.groupBy("language", "piece").agg(F.sum("uses").alias("uses")).toArrow()

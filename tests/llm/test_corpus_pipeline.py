@@ -26,6 +26,7 @@ def test_planted_cases_go_at_their_own_stage(spark, tmp_path):
     rng = random.Random(15)
     clean, item = ["\n".join(prose(rng, 15) for _ in range(12)) for _ in range(40)], prose(rng, 25)
     planted = {
+        49: "これは日本語の文章です",
         50: "1234 5678",
         51: clean[1],
         52: edited(rng, clean[2].replace("\n", " "), 2),
@@ -33,10 +34,10 @@ def test_planted_cases_go_at_their_own_stage(spark, tmp_path):
         54: f"{prose(rng, 200)}\n{clean[3]}",
     }
     texts = dict(enumerate(clean)) | planted
-    rows = [(doc_id, text, "north", f"source {doc_id % 3}", len(text)) for doc_id, text in texts.items()]
+    rows = [(n, text, None if n in planted else "north", f"source {n % 3}", len(text)) for n, text in texts.items()]
     folder = write_tables(spark, tmp_path, {"documents": rows, "benchmark": [(1, item)]})
     lost, docs = losses(spark, folder)
-    assert [list(ids) for ids in lost.values()] == [[50], [51], [52], [53]]
+    assert [sorted(ids) for ids in lost.values()] == [[49, 50], [51], [52], [53]]
     kept = {row.doc_id: row for row in docs.collect()}
     assert [kept[n].text for n in range(40)] == clean and len(kept[54].text) == kept[54].n_chars < len(planted[54])
 

@@ -49,11 +49,17 @@ def test_held_out_texts_are_judged_whole_and_in_any_case(spark, models):
     rng = random.Random(10)
     rows = [(change(prose(rng, 6, lang)), lang) for lang in [*SYLLABLES] * 40 for change in (str, str.upper)]
     rows.append((f"{prose(rng, 3000, 'north')} {prose(rng, 9000, 'south')}", "south"))
+    rows.append((f"{prose(rng, 3000, 'north')}{prose(rng, 200_000, 'east')}".replace(" ", ""), "east"))
     judged = identify_languages(table(spark, rows, "text string, truth string"), models).collect()
     assert models.languages == sorted(SYLLABLES)
     assert all(row.lang_pred == row.truth and 0.9 < row.score <= 1 for row in judged)
 
 
+def test_a_text_in_no_known_language_scores_near_zero(spark, models):
+    foreign = table(spark, enumerate(["これは日本語の文章です", "Αυτό είναι ένα κείμενο", "qzx9f jjkqv zzyzx xkcd"]))
+    assert all(row.lang_pred in SYLLABLES and row.score < 0.01 for row in identify_languages(foreign, models).collect())
+
+
 def test_texts_without_a_letter_are_undetermined(large_spark, models):
     judged = identify_languages(table(large_spark, odd_documents(), DOCUMENTS), models).collect()
     assert Counter(row[:5] for row in judged) == Counter(odd_documents())
