@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from keyloom.operators.skew import shuffle_width
+from keyloom.sources.filesystem import open_file, qualified
+from keyloom.sources.whole_files import RawFiles
+
 _RECORD = pa.schema(
     {
         "record_id": pa.string(),
@@ -27,14 +31,22 @@ _RECORD = pa.schema(
 )
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
+_BUFFER_BYTES = 64 << 10
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """The records of all files below ``location``, as :func:`parse_archives` gives them.
+    """The records of all files at or below ``location``, as :func:`parse_archives` gives them.
 
-    Each file is one task's row, so it must be under 2 GB, as the standard's advice of 1 GB ensures.
+    Files are dealt out to the tasks, which stream them, so a file may have any size.
     """
-    return parse_archives(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_id"].to_pylist()):
+            with open_file(uri) as file:
+                yield from _batched(_records(file))
+
+    files = RawFiles(spark, [qualified(spark, location)]).sizes()
+    return _dated(files.repartition(shuffle_width(files)).mapInArrow(parse, from_arrow_schema(_RECORD)))
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
@@ -49,9 +61,12 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = (content.as_py() for batch in batches for content in batch.column(0))
-        return _batched(record for content in contents if content for record in _records(content))
+        return _batched(record for content in contents if content for record in _records(io.BytesIO(content)))
+
+    return _dated(archives.select(F.col("content").cast("binary")).mapInArrow(parse, from_arrow_schema(_RECORD)))
+
 
-    records = archives.select(F.col("content").cast("binary")).mapInArrow(parse, from_arrow_schema(_RECORD))
+def _dated(records: DataFrame) -> DataFrame:
     return records.withColumn("captured_at", F.try_to_timestamp("captured_at"))
 
 
@@ -66,13 +81,14 @@ def _batched(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+def _records(archive: BinaryIO) -> Iterator[dict]:
+    buffered = io.BufferedReader(archive, _BUFFER_BYTES)
+    stream = gzip.open(buffered) if buffered.peek().startswith(_GZIP_MAGIC) else buffered
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
                 yield _record(stream)
-    except (EOFError, OSError, zlib.error):
+    except (EOFError, gzip.BadGzipFile, zlib.error):
         yield {"record_type": "damaged", "truncated": True}
 
 
