@@ -94,8 +94,12 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Generalise the wrappers of each host, which come one after another, as they stream by."""
+
+    def widened(wrapper: wrappers.Term, other: wrappers.Term) -> wrappers.Term:
+        return wrappers.trimmed(wrappers.generalise(wrapper, other))
+
     rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist()))
     return _stored(
-        (host, reduce(wrappers.generalise, (wrappers.loads(stored) for _, stored in own)))
+        (host, reduce(widened, (wrappers.loads(stored) for _, stored in own)))
         for host, own in groupby(rows, itemgetter(0))
     )

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 from keyloom.llm import wrappers
 from keyloom.llm.page_tokens import HEADINGS, Token
@@ -71,6 +72,8 @@ class _Page:
         self._parents: dict[Token, Token | None] = {}
         self._visit(root, None)
         self._order = {token: position for position, token in enumerate(self._parents)}
+        headlines, subheads = ([token for token in self._parents if token.tag == tag] for tag in ("h1", "h2"))
+        self._headlines = set(headlines or subheads[:1])
 
     def _visit(self, token: Token, parent: Token | None) -> None:
         if not token.chrome or _holds_story(token):
@@ -110,16 +113,18 @@ class _Page:
 
     def _varying_prose(self, box: Token, texts: list[Token]) -> float:
         """The usual length of a box's running text, a text that is on all pages counting once for them all."""
-        repeats = sum(len(text.text) * (1 - 1 / self._terms[text].pages) for text in texts if self._is_on_all_pages(text))
+        repeats = sum(
+            len(text.text) * (1 - 1 / self._terms[text].pages) for text in texts if self._is_on_all_pages(text)
+        )
         return max(self._terms[box].prose / self._terms[box].instances - repeats, 1)
 
     def _headlined(self) -> set[Token]:
         """The boxes that hold a headline, or the first paragraph after one."""
         boxes, after_headline = set(), False
         for token, parent in self._parents.items():
-            if token.tag == "h1" or (after_headline and token.tag == "p"):
+            if token in self._headlines or (after_headline and token.tag == "p"):
                 boxes.add(parent)
-                after_headline = token.tag == "h1"
+                after_headline = token in self._headlines
         return boxes
 
     def story(self, box: Token) -> list[Token]:
@@ -127,8 +132,8 @@ class _Page:
         core, last = set(self._lineage(box)), max(self._order[text] for text in running_text(box))
         parts = self._parts(box)
         blocks = [block for part in parts for block in self._blocks(part, box, core, last)]
-        if not any(self._parents[block].tag == "h1" for block in blocks):
-            headlines = [token for token in self._parents if token.tag == "h1" and self._order[token] < self._order[parts[0]]]
+        if not any(self._parents[block] in self._headlines for block in blocks):
+            headlines = [token for token in islice(self._parents, self._order[parts[0]]) if token in self._headlines]
             blocks = [text for headline in headlines[-1:] for text in running_text(headline)] + blocks
         return blocks
 
@@ -136,7 +141,9 @@ class _Page:
         """The enclosing article, or else the box, widened to what it is a section or one named part of."""
         if article := next((token for token in self._lineage(box) if token.tag == "article"), None):
             return [article]
-        while (parent := self._parents[box]) and _is_section(box) and self._parents[parent]:
+        while (parent := self._parents[box]) and self._parents[parent] and _is_section(box):
+            if box.children[0] in self._headlines:
+                break
             box = parent
         return [token for token in self._parents if token.label == box.label and self._kin(token) == self._kin(box)]
 
@@ -148,7 +155,9 @@ class _Page:
             if not child.tag:
                 if not child.linked or is_paragraph(element):
                     yield child
-            elif child in core or not (_is_link_list(child) or (self._order[child] > last and self._has_records(child, box))):
+                continue
+            appended = self._order[child] > last and self._has_records(child, box)
+            if child in core or not (appended or _is_link_list(child)):
                 yield from self._blocks(child, box, core, last)
 
     def _has_records(self, element: Token, box: Token) -> bool:
@@ -156,7 +165,9 @@ class _Page:
         if is_paragraph(element) or (element.label == box.label and element.tag != "article"):
             return False
         inner = (token for token in (element, *_descendants(element)) if not is_paragraph(token) and token.tag != "td")
-        return any(token.tag == "article" or (self._terms[token].repeated and not _is_section(token)) for token in inner)
+        return any(
+            token.tag == "article" or (self._terms[token].repeated and not _is_section(token)) for token in inner
+        )
 
 
 def _is_section(box: Token) -> bool:

@@ -1,7 +1,8 @@
 """Reading HTML, however sloppy, as a balanced stream of block tags and the texts between them.
 
-Inline markup dissolves into its text. What a browser doesn't show as prose (scripts, styles, comments, controls,
-hidden elements) leaves no token, and neither do elements without text. The stream is returned nested.
+Inline markup dissolves into its text, in which one line break is a space and two in a row end the block.
+What a browser doesn't show as prose (scripts, styles, comments, controls, hidden elements) leaves no token, and
+neither do elements without text. The stream is returned nested.
 """
 
 import html
@@ -13,9 +14,12 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that make up running text, and those that arrange a page.
 PROSE_TAGS = HEADINGS | set(
-    "p pre blockquote address ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr td th summary".split()
+    """p pre blockquote address ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr td th
+    summary""".split()
+)
+_LAYOUT_TAGS = frozenset(
+    "div section article main header footer nav aside form fieldset details dialog menu center hgroup".split()
 )
-_LAYOUT_TAGS = frozenset("div section article main header footer nav aside form fieldset details dialog menu center hgroup".split())
 
 # Elements whose content is not markup, those whose content is not prose, and those without content.
 _RAW_TAGS = frozenset("script style title textarea iframe noscript noembed noframes".split())
@@ -49,6 +53,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MODIFIER_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -96,7 +101,7 @@ def _described(attributes: str) -> tuple[str, bool, bool]:
     """An element's name (its first class, or else its id, without numbers), and whether it is chrome or hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
-    chrome = not _CHROME_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(names))
+    chrome = not _CHROME_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names)))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return re.sub(r"[-_]\d+|\d{3,}", "", "".join(names.split()[:1]))[:40], chrome, hidden
 
@@ -110,12 +115,13 @@ class _Stream:
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._silencers = self._linked_length = 0
-        self._link_depth = None
+        self._link_depth, self._after_break = None, False
 
     def add_text(self, source: str) -> None:
         if not self._silencers:
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
             self._pieces.append(text)
+            self._after_break &= text.isspace()
             if self._link_depth is not None:
                 self._linked_length += len(" ".join(text.split()))
 
@@ -124,10 +130,11 @@ class _Stream:
             self._start_block(tag, *(_described(attributes) if attributes else ("", False, False)))
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else None
+        elif tag == "hr" or (tag == "br" and self._after_break):
+            self._end_text()
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag == "hr":
-            self._end_text()
+            self._after_break = True
         elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith("/"):
             _, chrome, hidden = _described(attributes) if attributes else ("", False, False)
             if tag in _SILENT_TAGS or hidden or (chrome and tag in ("span", "ins") and not self._open_tags["pre"]):

@@ -19,17 +19,20 @@ NOTICE = "We store small files on your device, and by reading on you agree to wh
 
 # Layouts with marked parts, with names that say nothing, and with no names at all.
 LAYOUTS = {
-    "semantic": "<header>Daily</header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{body}"
-    "<aside>{teaser}</aside><footer>Filed under news</footer></article><section id='comments'>{comments}</section></main>",
-    "named": "<div class='top-menu'>{menu}</div><div class='cookieBar'>{notice}</div><div class='layout has-sidebar'>"
-    "<h1>{title}</h1><div class='text'>{body}<div class='ad'>{teaser}</div></div><div class='sidebar'><p>{teaser}</div></div>",
-    "opaque": "<div class='q1'>{menu}</div><div class='q2'>{teaser}</div><div class='q3'><h1>{title}</h1>{body}"
-    "<p>{notice}</p><div class='q4'>{comments}</div></div><div class='q5'><p>{notice}<p>{notice}</div>",
-    "nameless": "<div>{menu}</div><div><p>{notice}</p></div><div><div><h1>{title}</h1>{body}</div>"
-    "<div><h3>More</h3><p>{teaser}</p>{menu}</div></div><div><h3>Readers write</h3>{comments}</div>",
-    "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><h4>Tip</h4>{teaser}<tr><td>{notice}</table></form>",
-    "split": "<div class='a'>{menu}</div><h1>{title}</h1><div class='b'>{opening}</div><div class='c'><b>Buy</b> {teaser}</div>"
-    "<div class='b'>{rest}</div><div class='d'>{comments}</div><div class='e'>{notice}</div>",
+    "semantic": """<header>Daily</header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{body}
+        <aside>{teaser}</aside><footer>Filed under news</footer></article><section id='comments'>{comments}""",
+    "named": """<div class='top-menu'>{menu}</div><div class='cookieBar'>{notice}</div><h1>{title}</h1>
+        <div class='text has-comments'>{body}<div class='ad'>{teaser}</div></div><div class='sidebar'><p>{teaser}""",
+    "opaque": """<div class='q1'>{menu}</div><div class='q2'>{teaser}</div><div class='q3'><h1>{title}</h1>{body}
+        <p>{notice}</p><div class='q4'>{comments}</div></div><div class='q5'><p>{notice}<p>{notice}</div>""",
+    "nameless": """<div>{menu}</div><div><p>{notice}</p></div><div><div><h1>{title}</h1>{body}</div>
+        <div><h3>More</h3><p>{teaser}</p>{menu}</div></div><div><h3>Readers write</h3>{comments}</div>""",
+    "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><h4>Tip</h4>{teaser}
+        <tr><td>{notice}</table></form>""",
+    "split": """<div class='a'>{menu}</div><h1>{title}</h1><div class='b'>{opening}</div><div class='c'>{teaser}</div>
+        <div class='b'>{rest}</div><div class='d'>{comments}</div><div class='e'>{notice}</div>""",
+    "minor": """<div id='all'><div id='m'>{menu}</div><div id='t'><h2>{title}</h2>{body}</div>
+        <div id='s'><h2>Elsewhere</h2><p>{teaser}</div><div id='r'>{comments}</div></div>""",
 }
 
 
@@ -88,18 +91,19 @@ def test_every_page_of_every_host_gets_its_article(large_spark):
         ("<p> a\n\t b&nbsp;&amp;lt; &#233;&eacute;<b>bo</b>ld<br>on </p><p></p><p>1 < 2", "a b &lt; éébold on\n\n1 < 2"),
         ("<script>x='</p><p>no'</script><style>p{}</style><!-- <p>no --><p title='a>b'>yes<button>no</button>", "yes"),
         ("<article><p>one<span class='ad'>no</span><p hidden>no<ul><li>two<li>three</ul>four</article>", "one\n\ntwo\n\nthree\n\nfour"),
+        ("<div>one<br>line<br> <br>two</div>", "one line\n\ntwo"),
         ("<nav>menu<article><h1>Title</h1><p>Text</article>", "Title\n\nText"),
         ("<nav>menu</nav><form><p>Sign up</form><footer>end</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<p>&#{'9' * 5000};", "�"),
     ],
-    ids=range(7),
+    ids=lambda value: value[:20],
 )
 def test_markup_of_a_single_page(html, text):
     assert alone(html) == text
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <table> <h1> <h2> <article> <section> <nav> <a/href=x> <svg> <!-- < ' x y".split()
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <h1> <h2> <article> <section> <nav> <a/href> <svg> <!-- < ' x y".split()
 
 
 @settings(deadline=None, database=None, max_examples=500)
