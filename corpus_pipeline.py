@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are not likelier in one language than in all others.
+    """Drop the documents that are null, have no letter, or are not clearly in one of the known languages.
 
     The models learn from the documents that have a ``lang``. If none has, every text with a letter stays.
     """
