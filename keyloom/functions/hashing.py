@@ -1,7 +1,8 @@
 """The 64-bit FNV-1a key hash, which routes records to shards.
 
 Spark has neither FNV nor a wrapping 64-bit multiplication, and folding bytes with ``aggregate`` runs
-interpreted. An Arrow UDF that advances a whole batch of keys one byte at a time is about twice as fast.
+interpreted. An unrolled expression still needs that fold for long keys, which takes it out of whole-stage code
+generation. An Arrow UDF that advances a whole batch of keys one byte at a time is faster than either.
 """
 
 from collections.abc import Sequence
@@ -20,16 +21,18 @@ FNV_OFFSET_BASIS = 0xCBF29CE484222325
 FNV_PRIME = 0x100000001B3
 
 
-def _fnv1a(keys: pa.Array) -> np.ndarray:
+def _fnv1a(keys: pa.Array, width: type = np.uint64) -> np.ndarray:
+    """The low bits of the hashes, as many as fit ``width``. They do not depend on the higher ones."""
     data, offsets = bytes_and_offsets(keys)
     lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths, kind="stable")
+    longest_first = np.argsort(lengths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")[::-1]
     starts = offsets[longest_first]
-    states = np.full(len(keys), FNV_OFFSET_BASIS, np.uint64)
+    basis, prime = np.array([FNV_OFFSET_BASIS, FNV_PRIME], np.uint64).astype(width)
+    states = np.full(len(keys), basis)
     for step, unfinished in enumerate(len(keys) - np.cumsum(np.bincount(lengths))[:-1]):
         active = states[:unfinished]
         active ^= data[step:].take(starts[:unfinished])
-        active *= np.uint64(FNV_PRIME)
+        active *= prime
     hashes = np.empty_like(states)
     hashes[longest_first] = states
     return hashes
@@ -54,10 +57,11 @@ def shard_of(key: Column | str, num_shards: int = DEFAULT_SHARDS) -> Column:
     """The key's unsigned hash modulo ``num_shards``."""
     if num_shards < 1:
         raise ValueError(f"num_shards must be positive, not {num_shards}")
+    width = np.uint64 if 256 % num_shards else np.uint8
 
     @F.arrow_udf(IntegerType())
     def shard(keys: pa.Array) -> pa.Array:
-        return pa.array((_fnv1a(keys) % np.uint64(num_shards)).astype(np.int32))
+        return pa.array((_fnv1a(keys, width) % np.uint64(num_shards)).astype(np.int32))
 
     return shard(key)
 

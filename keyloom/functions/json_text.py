@@ -47,8 +47,11 @@ def parse_strictly(
     result = F.from_json(wrapped, f"wrapper map<string, {schema}>, broken string", _OPTIONS)
     whole = "broken IS NULL AND map_keys(wrapper) = array('body', 'end') AND is_valid_utf8(body)"
     # As the output of a generator the result is computed once, however many filters later refer to it.
-    judged = documents.select("*", F.inline(F.array(result))).withColumn("parsed", F.expr(f"if({whole}, wrapper['body'], NULL)"))
-    judged = judged.withColumn("parsed", F.expr(f"if({doubtful}, NULL, parsed)"))
+    judged = (
+        documents.select("*", F.inline(F.array(result)))
+        .withColumn("parsed", F.expr(f"if({whole}, wrapper['body'], NULL)"))
+        .withColumn("parsed", F.expr(f"if({doubtful}, NULL, parsed)"))
+    )
     parsed_type = judged.schema["parsed"].dataType
 
     @F.arrow_udf(parsed_type)

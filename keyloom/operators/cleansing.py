@@ -24,8 +24,11 @@ def judge_sends(sends: DataFrame, lists: DataFrame) -> DataFrame:
     judged = validate(sends, lists)
     for list_name, field in CHECKED_FIELDS.items():
         own = repairs.where(F.col("list_name") == list_name).drop("list_name")
-        judged = lookup_join(judged.withColumn("spelling", folded(field)), own, ["spelling"])
-        judged = judged.withColumn(f"clean_{field}", F.expr(f"if({field}_found, {field}, entry)")).drop("spelling", "entry")
+        judged = (
+            lookup_join(judged.withColumn("spelling", folded(field)), own, ["spelling"])
+            .withColumn(f"clean_{field}", F.expr(f"if({field}_found, {field}, entry)"))
+            .drop("spelling", "entry")
+        )
     failures = ", ".join(f"if(clean_{field} IS NULL, '{field}', NULL)" for field in _CHECKED)
     cleaned = [f"clean_{field}" for field in _CHECKED]
     return judged.selectExpr(*sends.columns, *cleaned, f"concat_ws(',', {failures}) AS failed_checks")
@@ -39,7 +42,7 @@ def repairs_made(judged: DataFrame) -> DataFrame:
 
 
 def merge_accepted(store: DataFrame, judged: DataFrame) -> DataFrame:
-    """For each key of either side: whether it is ``stored`` after the merge, its record, and what became of its sends."""
+    """For each key of either side: whether it ends up ``stored``, its record, and what became of its sends."""
     cleaned = ", ".join(f"clean_{name} AS {name}" if name in _CHECKED else name for name in NON_KEY_NAMES)
     changed = " OR ".join(f"{field} <> clean_{field}" for field in _CHECKED)
     offers = judged.selectExpr(
@@ -50,7 +53,8 @@ def merge_accepted(store: DataFrame, judged: DataFrame) -> DataFrame:
     )
     held = f"struct(bigint(NULL) AS seq, {', '.join(NON_KEY_NAMES)}) AS record"
     touched, untouched = (
-        part.selectExpr("org", held, "0L AS repaired", "0L AS rejected") for part in split_by_changes(store, judged, "org")
+        part.selectExpr("org", held, "0L AS repaired", "0L AS rejected")
+        for part in split_by_changes(store, judged, "org")
     )
     # Records compare by ``seq`` first, and a stored one has none, so it loses to any accepted send.
     merged = touched.union(offers).groupBy("org").agg(F.max("record"), F.sum("repaired"), F.sum("rejected"))

@@ -36,14 +36,16 @@ def load_strictly(lines: DataFrame, wide: bool = False, keep: Keep = write_aside
     # A usual header is no record anyway, so most files need not be told apart.
     exceptions = keep(_summaries(parsed).where("NOT accepted OR header_is_record"))
     taken = lookup_join(parsed.where(_IS_RECORD), exceptions, ["file_id"])
-    records = taken.where("accepted IS NULL OR accepted AND line_id > header_id").select(parsed.columns[: 2 + len(FIELDS)])
-    return Load(records, _bad_line_counts(parsed, exceptions))
+    records = taken.where("accepted IS NULL OR accepted AND line_id > header_id")
+    return Load(records.select(parsed.columns[: 2 + len(FIELDS)]), _bad_line_counts(parsed, exceptions))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines, each with the ``reason`` why it is bad, or null, and for bad integers the ``bad_field``."""
     filled = lines.where("raw_line <> ''")
-    headers = filled.groupBy("file_id").agg(F.min("line_id").alias("header_id"), F.min_by("raw_line", "line_id").alias("raw_line"))
+    headers = filled.groupBy("file_id").agg(
+        F.min("line_id").alias("header_id"), F.min_by("raw_line", "line_id").alias("raw_line")
+    )
     header_width = csv_text.field_count("raw_line", "fields").alias("header_width")
     widths = measured(_with_fields(headers).select("file_id", "header_id", header_width))
     judged = _with_reasons(_with_fields(filled).select(*lines.columns, *_shape()), widths)
@@ -51,9 +53,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
-    """For each file its header's width and usualness, its line counts, its first bad line and whether it is ``accepted``."""
+    """For each file its header's shape, its line counts, its first bad line and whether it is ``accepted``."""
     usual = csv_text.is_usual_header("raw_line").alias("is_usual")
-    shapes = write_aside(_with_fields(lines).select("line_id", "file_id", *_shape(), usual, F.expr("raw_line <> '' AS is_filled")))
+    is_filled = F.expr("raw_line <> '' AS is_filled")
+    shapes = write_aside(_with_fields(lines).select("line_id", "file_id", *_shape(), usual, is_filled))
     filled = shapes.where("is_filled")
     summaries = write_aside(_summaries(filled, F.min_by("is_usual", "line_id").alias("usual_header")))
     files = shapes.select("file_id").distinct().join(summaries, "file_id", "left")

@@ -129,7 +129,9 @@ def salvage_envelopes(broken: DataFrame) -> DataFrame:
         measured = materialize(measured)
         stops = measured.where("NOT run.is_all").groupBy("doc_id").agg(F.min("bytes_before").alias("stop"))
         measured = lookup_join(measured, write_aside(stops), ["doc_id"]).where("stop IS NULL OR bytes_before <= stop")
-    repaired = measured.withColumn("body", F.expr(f"concat(string(left(binary(body), run.n_bytes)), '{ENVELOPE_CLOSE}')"))
+    repaired = measured.withColumn(
+        "body", F.expr(f"concat(string(left(binary(body), run.n_bytes)), '{ENVELOPE_CLOSE}')")
+    )
     return sound(_scan_each(repaired.select(broken.columns))).select("doc_id", "pos", *(field.name for field in FIELDS))
 
 

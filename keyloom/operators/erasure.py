@@ -61,5 +61,8 @@ def account(payloads: DataFrame, items: DataFrame, written: DataFrame, written_i
         written.selectExpr("file_id", "octet_length(payload) AS n_bytes"),
     ):
         tallies = tallies.unionByName(tally, allowMissingColumns=True)
-    sums = (F.expr(f"if(count(fault) = 0, coalesce(sum({name}), 0), NULL) AS {name}") for name in ("erased", "kept", "n_bytes"))
+    sums = (
+        F.expr(f"if(count(fault) = 0, coalesce(sum({name}), 0), NULL) AS {name}")
+        for name in ("erased", "kept", "n_bytes")
+    )
     return tallies.groupBy("file_id").agg(F.expr("count(fault) > 0 AS corrupt"), *sums)

@@ -59,10 +59,13 @@ def elect(answers: DataFrame, layouts: Sequence[str]) -> DataFrame:
     Each answer names its ``layout``. Besides the winner's fields come its ``votes``, the layouts to be ``mended``,
     parted by commas, and the ``outvoted`` answers.
     """
-    by_layout = [F.expr(f"first(struct({', '.join(NAMES)})) FILTER (WHERE layout = '{name}') AS {name}") for name in layouts]
+    by_layout = [
+        F.expr(f"first(struct({', '.join(NAMES)})) FILTER (WHERE layout = '{name}') AS {name}") for name in layouts
+    ]
     ballots = f"array({', '.join(f'struct({name!r} AS layout, {name} AS record)' for name in layouts)}) AS ballots"
     support = "size(filter(ballots, other -> other.record = own.record))"
-    best = f"array_max(transform(ballots, (own, turn) -> struct({support} AS votes, -turn, own.record AS record))) AS best"
+    standing = f"struct({support} AS votes, -turn, own.record AS record)"
+    best = f"array_max(transform(ballots, (own, turn) -> {standing})) AS best"
     return (
         answers.groupBy("probe_key")
         .agg(*by_layout)

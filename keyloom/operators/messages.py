@@ -133,7 +133,9 @@ class _DecodedBatch:
             return decoder.fields(messages, list(_TAGS.values()), _TEXT_TAGS)
 
         if layout == "map":
-            entries = decoder.fields(items, [wire.ENTRY_KEY_TAG, wire.ENTRY_MESSAGE_TAG], [wire.ENTRY_KEY_TAG], record_fields)
+            entries = decoder.fields(
+                items, [wire.ENTRY_KEY_TAG, wire.ENTRY_MESSAGE_TAG], [wire.ENTRY_KEY_TAG], record_fields
+            )
             self._values["map_key"], items = entries[wire.ENTRY_KEY_TAG], entries[wire.ENTRY_MESSAGE_TAG]
         fields = record_fields(items)
         self._values |= {name: fields[tag] for name, tag in _TAGS.items()}

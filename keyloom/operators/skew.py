@@ -95,7 +95,8 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     salts = F.lit(_STREAM_SALTS) if facts.isStreaming else salts_needed(facts, on)
     # A map cannot be hashed, and the other columns spread rows well enough.
     content = [name for name, kind in facts.dtypes if "map<" not in kind]
-    spread = facts.withColumn("_salt", F.when(salts > 1, F.pmod(F.hash(*content, F.spark_partition_id()), salts)).otherwise(0))
+    salt = F.pmod(F.hash(*content, F.spark_partition_id()), salts)
+    spread = facts.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 

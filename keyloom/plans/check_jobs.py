@@ -52,7 +52,10 @@ def find_corrupt_inputs(
         raise ValueError("Name at least one input to check")
     findings = [
         rows.selectExpr(
-            f"'{name}' AS table_name", f"string({rows.columns[0]}) AS row_key", "input_bytes AS n_bytes", "fault AS detail"
+            f"'{name}' AS table_name",
+            f"string({rows.columns[0]}) AS row_key",
+            "input_bytes AS n_bytes",
+            "fault AS detail",
         )
         for name, rows in scans.items()
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators import erasure
-from keyloom.operators.faults import corrupt, strictly_sound
+from keyloom.operators.faults import strictly_sound
 from keyloom.operators.lookup import compare_answers, elect
 from keyloom.operators.messages import SCANS, salvage_files, with_message
 from keyloom.operators.ordering import range_sorted
@@ -18,7 +18,7 @@ from keyloom.sources.binary_files import read_binary_files, rewrite_files, write
 from keyloom.sources.csv_files import read_probes
 from keyloom.sources.shard_files import ShardedDataset, write_shards
 from keyloom.sources.snapshots import Draft, publish, resolve
-from keyloom.sources.stores import open_shards, open_store
+from keyloom.sources.stores import Store, open_shards, open_store
 from keyloom.sources.tables import read_key_value_dump
 from keyloom.workspace import materialize, write_aside
 
@@ -47,9 +47,14 @@ def salvage_binary(spark: SparkSession, list_files: str, map_files: str, shards:
         return records.selectExpr(named, "file_id", "pos", key, *NAMES), report.selectExpr(named, "*")
 
     with publish(spark, output) as draft:
-        steps = [draft.alongside(salvage, *pair) for pair in {"list": list_files, "map": map_files, "shards": shards}.items()]
+        steps = [
+            draft.alongside(salvage, *pair) for pair in {"list": list_files, "map": map_files, "shards": shards}.items()
+        ]
         records, reports = (_united(parts) for parts in zip(*(step.result() for step in steps)))
-        totals = ["count(*) AS corrupt_files", *(f"coalesce(sum({name}), 0) AS {name}" for name in ("recovered", "lost_bytes"))]
+        totals = [
+            "count(*) AS corrupt_files",
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in ("recovered", "lost_bytes")),
+        ]
         draft.report(**draft.write_table("salvaged_files", reports).selectExpr(*totals).first().asDict())
     return records
 
@@ -83,7 +88,8 @@ def erase_keys(
         steps = [draft.alongside(erase, *pair) for pair in zip(_FORMS, (kv_entries, list_files, map_files, shards))]
         accounts, items = (_united(parts) for parts in zip(*(step.result() for step in steps)))
         draft.quarantine("corrupt_inputs", items.where("fault IS NOT NULL").drop("listed"))
-        unmatched = listed.join(items.select(F.explode("listed").alias("probe_key")).distinct(), "probe_key", "left_anti")
+        matched = items.select(F.explode("listed").alias("probe_key")).distinct()
+        unmatched = listed.join(matched, "probe_key", "left_anti")
         draft.report(unmatched_keys=draft.write_table("unmatched_keys", unmatched).count())
     return accounts
 
@@ -107,13 +113,17 @@ def restore_layouts(
     ballots = write_aside(elect(answers.where("probe_key = org"), list(stores)))
     winners = ballots.select(*NAMES)
     with publish(spark, output) as draft:
-        draft.quarantine("corrupt_inputs", _united([_as_corrupt_input(name, store.corrupt_inputs) for name, store in stores.items()]))
+        draft.quarantine("corrupt_inputs", _united([_corrupt_inputs(*named) for named in stores.items()]))
         draft.quarantine("misrouted_records", stores["shards"].misrouted)
         draft.quarantine("miskeyed_answers", answers.where("probe_key <> org"))
-        draft.alongside(draft.write_table, "outvoted", ballots.select(F.inline("outvoted")).select("layout", "record.*"))
+        draft.alongside(
+            draft.write_table, "outvoted", ballots.select(F.inline("outvoted")).select("layout", "record.*")
+        )
         writes = [
             draft.alongside(write_shards, draft, winners, ["org"], num_shards),
-            draft.alongside(draft.write_table, "entries", with_message(winners).selectExpr("org AS entry_key", "payload")),
+            draft.alongside(
+                draft.write_table, "entries", with_message(winners).selectExpr("org AS entry_key", "payload")
+            ),
             draft.alongside(write_map, winners, draft.new_folder("map")),
             draft.alongside(write_list, range_sorted(winners, "org"), draft.new_folder("list")),
         ]
@@ -137,8 +147,9 @@ def _payloads(draft: Draft, dataset: str, location: str) -> DataFrame:
     return sharded.files(with_empty=True)
 
 
-def _as_corrupt_input(layout: str, rows: DataFrame) -> DataFrame:
-    return corrupt(rows.selectExpr("*", f"'{layout}' AS layout", f"string({rows.columns[0]}) AS row_key"), "layout", "row_key")
+def _corrupt_inputs(layout: str, store: Store) -> DataFrame:
+    identity, *details = store.corrupt_inputs.columns
+    return store.corrupt_inputs.selectExpr(f"'{layout}' AS layout", f"string({identity}) AS row_key", *details)
 
 
 def _united(tables: list[DataFrame]) -> DataFrame:

@@ -35,7 +35,9 @@ def cleanse_and_load(spark: SparkSession, feed: str, lookup_tables: str, store:
     """
     sends = materialize(spark.read.parquet(feed).select("seq", "sent_at", *NAMES).distinct())
     as_sent = F.struct(*sends.columns).alias("as_sent")
-    judged = cleansing.judge_sends(with_zero_values(sends.select("*", as_sent)), read_lookup_tables(spark, lookup_tables))
+    judged = cleansing.judge_sends(
+        with_zero_values(sends.select("*", as_sent)), read_lookup_tables(spark, lookup_tables)
+    )
     judged = write_aside(judged.withColumn("as_sent", F.expr("if(failed_checks = '', NULL, as_sent)")))
     with revise(spark, store, output) as draft:
         draft.quarantine("rejected_sends", judged.where("failed_checks <> ''").select("as_sent.*", "failed_checks"))

@@ -118,7 +118,9 @@ class _Outline:
             if before not in b"{[":
                 elements = self._elements + int(parts_elements[: at + 1].sum())
                 there = self._open_after(marks[:at], depths[:at])
-                self.cuts.append(_Cut(self._offset + int(places[at]), there, self._member, elements, before + after == b"}{"))
+                self.cuts.append(
+                    _Cut(self._offset + int(places[at]), there, self._member, elements, before + after == b"}{")
+                )
         self._brackets, self._elements = brackets, self._elements + int(parts_elements.sum())
 
     def _punctuation(self, block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

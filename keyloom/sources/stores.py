@@ -121,7 +121,9 @@ def _open_key_value_dump(
 ) -> Store:
     entries = wanted.rows(read_key_value_dump(spark, location).withColumnRenamed("entry_key", "probe_key"))
     decoded = decode_messages(entries, ["probe_key"], fields, keep)
-    return Store(decoded.selectExpr("probe_key", "fault IS NOT NULL AS corrupt", *fields), corrupt(decoded, "probe_key"))
+    return Store(
+        decoded.selectExpr("probe_key", "fault IS NOT NULL AS corrupt", *fields), corrupt(decoded, "probe_key")
+    )
 
 
 def _open_files(

@@ -57,8 +57,9 @@ class RawFiles:
         if len(names) == self._filled.count():
             missed = found.limit(0)
         else:
-            sequence = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(names)
-            listed = self.spark._jsparkSession.createDataset(sequence, self.spark._jvm.org.apache.spark.sql.Encoders.STRING())
+            jvm = self.spark._jvm
+            sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(names)
+            listed = self.spark._jsparkSession.createDataset(sequence, jvm.org.apache.spark.sql.Encoders.STRING())
             uri = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]*:)///', '$1/') AS file_id"
             missed = DataFrame(listed.toDF(), self.spark).selectExpr(uri).subtract(found)
         return missed.selectExpr("file_id", "X'' AS payload", "0L AS file_bytes")

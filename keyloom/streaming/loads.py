@@ -130,7 +130,8 @@ def _lines_of_new_files(draft: Draft, source: str, sightings: DataFrame) -> Data
     lowest, highest = new_files.agg(F.min("file_id"), F.max("file_id")).first()
     landed = draft.spark.read.schema(tables.CSV_LINES).parquet(str(source)).select("*", _part())
     lines = lookup_join(landed.where(F.col("file_id").between(lowest, highest)), new_files, ["file_id"], "left_semi")
-    add_part(draft, "judged_files", lines.select("file_id", "part").distinct(), lambda part: part.sortWithinPartitions("file_id"))
+    places = lines.select("file_id", "part").distinct()
+    add_part(draft, "judged_files", places, lambda part: part.sortWithinPartitions("file_id"))
     return spread_for_parsing(lines.select("line_id", "file_id", "raw_line"))
 
 
@@ -174,7 +175,9 @@ def stream_feed_to_shards(
         draft.declare_table("sends", "seq bigint")
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        fresh = draft.cached(rows.dropDuplicates(["seq"]).join(recalled(draft, "sends", rows, "seq"), "seq", "left_anti"))
+        fresh = draft.cached(
+            rows.dropDuplicates(["seq"]).join(recalled(draft, "sends", rows, "seq"), "seq", "left_anti")
+        )
         draft.alongside(add_part, draft, "sends", fresh.select("seq"), lambda part: range_sorted(part, "seq"))
         routed = fresh.select("seq", shard_of("org", draft.properties["num_shards"]).alias("shard"), *NAMES)
         add_part(draft, "sharded_table", routed, lambda part: range_sorted(part, "shard", "org", "seq"), ["shard"])

@@ -280,7 +280,9 @@ class Expected(Tables):
                 yield name, str(file_id), True, None, None, None
             else:
                 left = erased(payload, layout, listed)
-                yield name, str(file_id), False, len(before) - len(decode(left, layout)), len(decode(left, layout)), len(left)
+                yield name, str(file_id), False, len(before) - len(
+                    decode(left, layout)
+                ), len(decode(left, layout)), len(left)
 
     def restore_from_layouts(self):
         layouts = {
@@ -292,7 +294,9 @@ class Expected(Tables):
         for key in set().union(*layouts.values()):
             votes = [held[key] for held in layouts.values() if held.get(key) and held[key].org == key]
             if winner := max(votes, key=votes.count, default=None):
-                yield *winner, votes.count(winner), ",".join(name for name in layouts if layouts[name].get(key) != winner)
+                yield *winner, votes.count(winner), ",".join(
+                    name for name in layouts if layouts[name].get(key) != winner
+                )
 
     def cleanse_and_load(self):
         spellings = grouped(self.stored_lists, lambda pair: (pair[0], fold(pair[1])))

@@ -46,7 +46,14 @@ def test_the_pieces_of_an_envelope_read_as_it_does(tmp_path):
 
 @pytest.mark.parametrize("cut", [cut_envelope, cut_leading_elements])
 @pytest.mark.parametrize(
-    "shape", ['{"org":@,"org":@}', '{"x":{"y":[@]},"org":[]}', '{"org":@}{"org":@}', '{"org":[{},{"a":[@', "@", '{"org":[{},"@']
+    "shape", [
+        '{"org":@,"org":@}',
+        '{"x":{"y":[@]},"org":[]}',
+        '{"org":@}{"org":@}',
+        '{"org":[{},{"a":[@',
+        "@",
+        '{"org":[{},"@',
+    ]
 )
 def test_no_shape_makes_a_piece_that_grows_with_the_file(tmp_path, cut, shape):
     content = shape.replace("@", json.dumps([{"index": number} for number in range(3000)])).encode()

@@ -133,7 +133,8 @@ def test_csv_that_is_not_utf8_is_refused_and_not_altered(reader, tmp_path):
     latin = csv_file(RECORDS).encode() + b'\n1,k\xe9,,,,,1,,1\r\n2,"k\xe8",,,,,1,,1\n3,k,,,,,1,,1'
     source = write_files(tmp_path / "in", {"latin.csv": latin})
     assert csv_jobs.read_records(reader, source, tmp_path / "out").isEmpty()
-    assert rows_of(published(reader, tmp_path / "out").table("refused_files"), "first_reason", "bad_lines") == [("encoding", 2)]
+    refused = published(reader, tmp_path / "out").table("refused_files")
+    assert rows_of(refused, "first_reason", "bad_lines") == [("encoding", 2)]
     assert [row[2:] for row in rows_of(csv_jobs.salvage_csv(reader, source, tmp_path / "bad"))][:-1] == RECORDS
     bad = published(reader, tmp_path / "bad").table("bad_lines")
     assert rows_of(bad, F.col("raw_line").cast("binary")) == [(b"1,k\xe9,,,,,1,,1",), (b'2,"k\xe8",,,,,1,,1',)]
@@ -146,7 +147,9 @@ def test_a_quote_that_never_closes_spoils_only_its_line(reader, tmp_path):
 
 def test_corrupt_raw_files_are_reported_with_their_true_sizes(reader, tmp_path):
     contents = {"json_docs": envelope(*RECORDS)[:-1], "val_lists": "", "list_files": frame(*map(encode, RECORDS))[:-1]}
-    report = check_jobs.find_corrupt_inputs(reader, **{name: write_files(tmp_path / name, {"x": contents[name]}) for name in contents})
+    report = check_jobs.find_corrupt_inputs(
+        reader, **{name: write_files(tmp_path / name, {"x": contents[name]}) for name in contents}
+    )
     assert dict(rows_of(report, "table_name", "n_bytes")) == {name: len(content) for name, content in contents.items()}
 
 
@@ -177,7 +180,9 @@ def test_a_source_is_parsed_once(reader, tmp_path, monkeypatch, job, content):
 
 def test_an_exported_key_list_is_one_request(large_spark, odd_folder, tmp_path):
     exported = export_jobs.export_keys(large_spark, f"{odd_folder}/org_feed.parquet", tmp_path / "keys").count()
-    counts = lookup_jobs.probe_keys(large_spark, tmp_path / "keys", f"{odd_folder}/org_store.parquet", tmp_path / "out", "store")
+    counts = lookup_jobs.probe_keys(
+        large_spark, tmp_path / "keys", f"{odd_folder}/org_store.parquet", tmp_path / "out", "store"
+    )
     assert len(list(dataset_folder(large_spark, tmp_path / "keys", "key_list").iterdir())) > 1
     assert rows_of(counts, "probes") == [(exported,)]
 

@@ -111,7 +111,9 @@ def test_corrupt_documents_and_editions_are_kept_as_they_came(spark, table, expe
     json_jobs.load_and_validate(spark, table("json_docs"), table("val_lists"), tmp_path)
     for dataset, source, parse in (("documents", "json_docs", parse_envelope), ("editions", "val_lists", parse_lists)):
         kept = published(spark, tmp_path).table(f"corrupt_{dataset}")
-        assert rows_of(kept, kept.columns[0], "corrupt_input") == [row for row in expected.rows(source) if parse(row[1]) is None]
+        assert rows_of(kept, kept.columns[0], "corrupt_input") == [
+            row for row in expected.rows(source) if parse(row[1]) is None
+        ]
 
 
 def test_salvage_and_migration_keep_what_they_leave_out(spark, table, expected, tmp_path):
@@ -119,7 +121,8 @@ def test_salvage_and_migration_keep_what_they_leave_out(spark, table, expected,
     bad_lines = expected.sql(f"SELECT line_id, raw_line, reason FROM ({CSV_BAD_RECORDS_SQL}) ORDER BY 1")[1]
     assert rows_of(published(spark, tmp_path / "csv").table("bad_lines"), "line_id", "raw_line", "reason") == bad_lines
     shard_jobs.migrate_to_shards(spark, table("kv_entries"), tmp_path / "dump")
-    assert rows_of(published(spark, tmp_path / "dump").table("unmigrated_entries"), "entry_key", "payload", "problem") == [
+    unmigrated = published(spark, tmp_path / "dump").table("unmigrated_entries")
+    assert rows_of(unmigrated, "entry_key", "payload", "problem") == [
         (key, payload, "mismatched" if expected.dump[key] else "corrupt")
         for key, payload in expected.rows("kv_entries")
         if not expected.dump[key] or expected.dump[key].org != key
@@ -130,11 +133,15 @@ def test_cleansing_accounts_for_every_send(spark, table, tmp_path):
     sends = [(1, "a", " CHAD", "glass "), *[(2, None, "benin", "Glas")] * 2, (3, "b", "Chad", "Glass")]
     rows = [(seq, None, *Record(org=key, country=country, industry=industry)) for seq, key, country, industry in sends]
     write_table(tmp_path / "feed.parquet", "org_feed", rows)
-    table_jobs.cleanse_and_load(spark, str(tmp_path / "feed.parquet"), table("domain_values"), table("org_store"), tmp_path / "out")
+    table_jobs.cleanse_and_load(
+        spark, str(tmp_path / "feed.parquet"), table("domain_values"), table("org_store"), tmp_path / "out"
+    )
     output = published(spark, tmp_path / "out")
     assert output.properties["report"] == {"accepted_sends": 2, "repaired_sends": 1, "rejected_sends": 1}
     assert rows_of(output.table("rejected_sends")) == [(*rows[1], "country,industry")]
-    assert rows_of(output.table("repairs")) == [(1, "a", "country", " CHAD", "Chad"), (1, "a", "industry", "glass ", "Glass")]
+    assert rows_of(output.table("repairs")) == [
+        (1, "a", "country", " CHAD", "Chad"), (1, "a", "industry", "glass ", "Glass")
+    ]
     assert rows_of(lookup_jobs.look_up(spark, tmp_path / "out", ["a", "b"], "store"), "country") == [("Chad",)] * 2
 
 

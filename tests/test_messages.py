@@ -67,7 +67,8 @@ def test_damaged_files_are_judged_as_the_protobuf_package_does(spark, layout):
 def test_every_message_of_a_map_entry_is_checked_and_the_last_counts(spark):
     payloads = map(bytes.fromhex, ["0a0c0a016112031201ff12020801", "0a0c0a0161120312016212020801"])
     scanned = scan_maps(spark.createDataFrame(list(enumerate(payloads)), "file_id bigint, payload binary"))
-    assert rows_of(scanned, "file_id", "fault", "idx", "org") == [(0, "text is not UTF-8", None, None), (1, None, 1, "")]
+    assert rows_of(corrupt(scanned, "file_id"), "file_id", "fault") == [(0, "text is not UTF-8")]
+    assert rows_of(sound(scanned), "file_id", "idx", "org") == [(1, 1, "")]
 
 
 def test_a_strict_scan_names_the_corrupt_file(spark):

@@ -24,7 +24,13 @@ def raw(spark, tmp_path):
     """A session that reads files in pieces, and folders of list, map and shard files."""
     session = spark.newSession()
     session.conf.set(PIECE_BYTES_SETTING, "701")
-    files = {"list/a.pro": LIST, "list/cut.pro": LIST[:-1], "list/none.pro": b"", "map/a.pro": MAP, "map/z.pro": MAP + bytes(3)}
+    files = {
+        "list/a.pro": LIST,
+        "list/cut.pro": LIST[:-1],
+        "list/none.pro": b"",
+        "map/a.pro": MAP,
+        "map/z.pro": MAP + bytes(3),
+    }
     write_files(tmp_path, files | {"shards/Org3.pro": LIST, "shards/Org4.pro/junk": b"\xff"})
     return session, [tmp_path / name for name in ("list", "map", "shards")]
 
@@ -34,8 +40,10 @@ def test_salvage_writes_sound_files_and_counts_the_loss(raw, tmp_path):
     records = repair_jobs.salvage_binary(session, *folders, tmp_path / "out")
     assert [row[2:] for row in rows_of(records, "table_name", "pos", *NAMES)] == RECORDS[:-1] + RECORDS
     assert concatenated(dataset_folder(session, tmp_path / "out", "map")) == MAP
-    assert [row[2:] for row in rows_of(binary_jobs.read_list(session, tmp_path / "out", tmp_path / "bad"))] == RECORDS[:-1]
-    assert rows_of(published(session, tmp_path / "out").table("salvaged_files"), "table_name", "recovered", "lost_bytes") == [
+    read_back = binary_jobs.read_list(session, tmp_path / "out", tmp_path / "bad")
+    assert [row[2:] for row in rows_of(read_back)] == RECORDS[:-1]
+    report = published(session, tmp_path / "out").table("salvaged_files")
+    assert rows_of(report, "table_name", "recovered", "lost_bytes") == [
         ("list_files", 39, len(frame(encode(RECORDS[-1]))) - 1),
         ("map_files", 40, 3),
         ("shard_files", 0, 1),
@@ -62,7 +70,8 @@ def test_erasure_leaves_all_other_bytes_of_raw_files(raw, odd_folder, tmp_path):
 
 
 def test_no_layout_answers_an_erased_key(spark, odd_folder, tmp_path):
-    keys, tables = write_files(tmp_path / "keys", {"keys.csv": f'{HOT_KEY}\n""\n'}), [f"{odd_folder}/{name}.parquet" for name in LAYOUTS]
+    keys = write_files(tmp_path / "keys", {"keys.csv": f'{HOT_KEY}\n""\n'})
+    tables = [f"{odd_folder}/{name}.parquet" for name in LAYOUTS]
     repair_jobs.erase_keys(spark, keys, *tables, tmp_path / "out")
     before, after = (
         set(rows_of(check_jobs.reconcile_layouts(spark, *layouts).where("in_list OR in_shards"), "lookup_key"))
@@ -76,7 +85,7 @@ def test_restoring_again_mends_nothing(spark, odd_folder, tmp_path):
     output, expected = published(spark, tmp_path), Expected(odd_folder)
     assert output.table("corrupt_inputs").count() == sum(row[0] in LAYOUTS for row in expected.corrupt_input_report())
     assert output.table("misrouted_records").count() == sum(row[7] for row in expected.shard_audit())
-    assert output.table("miskeyed_answers").where("probe_key <> org").count() == output.properties["report"]["miskeyed_answers"] > 0
+    assert output.table("miskeyed_answers").count() == output.properties["report"]["miskeyed_answers"] > 0
     assert output.table("outvoted").count() > 0 == output.table("outvoted").join(first, list(NAMES)).count()
     again = repair_jobs.restore_layouts(spark, *[tmp_path] * 5)
     assert rows_of(again) == [(*row, 4, "") for row in rows_of(first, *NAMES)]

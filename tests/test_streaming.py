@@ -128,7 +128,9 @@ def test_a_very_late_row_neither_reads_nor_shuffles_the_whole_memory(large_spark
     assert "Exchange" not in above_scan and "And(GreaterThanOrEqual(seq,4),LessThanOrEqual(seq,4))" in scan
 
 
-@pytest.mark.parametrize("name", ["stream_json_to_store", "stream_csv_ingest", "stream_drop_redeliveries", "stream_live_domain_counts"])
+@pytest.mark.parametrize(
+    "name", ["stream_json_to_store", "stream_csv_ingest", "stream_drop_redeliveries", "stream_live_domain_counts"]
+)
 def test_batches_leave_nothing_behind(large_spark, odd_folder, tmp_path, name):
     stream, streamed, *others = STREAMS[name]
     landing, rows = tmp_path / "landing.parquet", odd_tables.build()[streamed[1:]]

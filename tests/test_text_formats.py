@@ -76,7 +76,8 @@ def test_a_very_long_entry_does_not_bring_back_an_older_edition(spark):
 
 def test_an_overridden_member_may_have_any_shape(spark):
     bodies = ['{"org":5,"org":[{"org":"a"}]}', '{"org":[{"org":"a"},5],"org":[{"org":"b","noEmp":-0}]}']
-    assert rows_of(scan_envelopes(documents(spark, bodies)), "doc_id", "org", "fault") == [(0, "a", None), (1, "b", None)]
+    scanned = scan_envelopes(documents(spark, bodies))
+    assert rows_of(scanned, "doc_id", "org", "fault") == [(0, "a", None), (1, "b", None)]
 
 
 def test_salvage_stops_at_the_first_bad_element(spark):
