@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.splitting_tree import split_quotas
 from keyloom.llm.words import WORD
-from keyloom.operators.skew import lookup_join, shuffle_width
+from keyloom.operators.skew import shuffle_width
 from keyloom.workspace import write_aside
 
 _SHARD_WORDS = 1 << 21
@@ -106,7 +106,8 @@ def plan_mix(
         num_shards = max(_MIN_SHARDS, int(sources.agg(F.sum("target")).first()[0] or 0) // _SHARD_WORDS)
     documents = write_aside(_in_streams(sized, sources, seed))
     blocks = _drawn_blocks(split_quotas(sources.select("source_number", "quota"), num_shards, seed), seed)
-    drawn = _uses(documents, max_epochs, block_words).join(blocks, ["source_number", "block"])
+    # Spark takes the blocks to be as few as the tree's leaves, and would broadcast them however many they are.
+    drawn = _uses(documents, max_epochs, block_words).join(blocks.hint("merge"), ["source_number", "block"])
     use = ["source_number", "offset", "epoch"]
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *use), *use)
     return Mix(docs, documents, drawn.withColumn("position", F.row_number().over(local_order).cast("long") - 1))
