@@ -1,15 +1,17 @@
 """An exact Jaccard self-join on word shingles through a token-group matrix (Li, Yu and Koudas, VLDB 2021).
 
-1. Every shingle is counted over the corpus. A document with too many that occur nowhere else cannot reach the
-   threshold even against the union of all others, and is settled. Documents with equal sets become one member.
+1. Every shingle is counted over the corpus. One that occurs once adds to its set's size and to no overlap, so it is
+   dropped, and a document with too many of them is settled. Documents that are now alike become one *member*.
 2. Members that share an anchor, the lowest of their shingles of typical frequency, are likely to be similar and
    form a group. Crowded anchors are split, so every group fits a task.
 3. Each group stores the union of its members' shingles. Those unions are the rows of the matrix.
 4. A member overlaps nobody in a group more than it overlaps the union. Groups whose rarest shingles never meet
    fail that bound unseen; for the others it is computed, and only members that pass it open the group.
 
-The grouping decides the cost and never the result. Opened groups give link counts and a spanning forest, so no
-step emits all pairs of a family of copies.
+A crowd also gets a bound from below. Jaccard distance is a metric, so the members within half the allowed distance
+of the crowd's consensus are all linked with each other. The groups of such a *clique* are opened only for outsiders,
+which keeps a huge family of near copies linear. Opened groups give link counts and a spanning forest, never pairs.
+The grouping decides the cost and never the result.
 """
 
 from collections.abc import Iterator
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from keyloom.llm import token_groups
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.corpus_counts import CountOf, map_with_counts
+from keyloom.llm.token_groups import Group
 from keyloom.llm.words import Words
 from keyloom.operators.components import connected_components
 from keyloom.operators.skew import lookup_join
@@ -34,10 +37,10 @@ from keyloom.workspace import materialize, write_aside
 # Counting drops the low bits of a shingle's hash. That can only raise a count, which costs work and no link.
 _UNCOUNTED_BITS = np.uint64(16)
 
-# However small a member is, it fills this share of a group.
+# However small members are, a group takes about this many at most.
 _MEMBERS_PER_GROUP = 512
 
-_PROFILES = "doc_id long, text_hash long, n_shingles long, member binary, anchor long, shingles binary"
+_PROFILES = "doc_id long, text_hash long, n_shingles long, member binary, anchor long, shingles array<long>"
 
 
 def jaccard_components(
@@ -46,8 +49,8 @@ def jaccard_components(
     """Link the ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Shingles are runs of ``shingle_words`` words with A to Z in lower case, compared by 64-bit hashes; a shorter
-    text is one shingle. A group holds about ``group_shingles`` shingles. Equal sets cost linear work in any
-    number, while counting the links among m different near copies opens about (m / 512)^2 pairs of groups.
+    text is one shingle. A group holds about ``group_shingles`` shingles. Only a family that is both huge and loose
+    costs more than linear work: each of its groups outside the clique is compared with all its others.
 
     Returns a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by
     links, its own included) and ``n_links`` (the other rows that it is linked with). A null or wordless text has no
@@ -66,51 +69,49 @@ def drop_near_duplicates(
     Ties go by a hash of the text, and then by the other columns. Rows without words all stay, being linked
     with nothing. The columns are those of ``docs``.
     """
-    linked = _linked(docs, threshold, shingle_words, group_shingles).withColumn("place", _place(F.col("text_hash")))
-    verdicts = linked.where("n_links > 0").groupBy("place").agg(F.bool_or(F.expr("place = leader")).alias("leads"))
+    linked = _linked(docs, threshold, shingle_words, group_shingles).where("n_links > 0")
+    verdicts = linked.groupBy(_place().alias("place")).agg(F.bool_or(_place() == F.col("leader")).alias("leads"))
     working = shielded(docs, "doc_id", "text")
-    judged = working.withColumn("place", _place(_text_hash())).join(write_aside(verdicts), "place", "left")
-    row = F.struct(*working.columns)
-    others = F.to_json(F.struct(*(name for name in working.columns if name != "text")))
-    leaders = judged.where("leads").groupBy("place").agg(F.min_by(row, others).alias("row")).select("row.*")
-    return restored(judged.where("leads IS NULL").select(*working.columns).union(leaders), docs)
+    placed = working.withColumn("text_hash", F.xxhash64("text")).withColumn("place", _place())
+    judged = placed.join(write_aside(verdicts), "place", "left")
+    others = F.to_json(F.struct(working.drop("text").columns))
+    leaders = judged.where("leads").groupBy("place").agg(F.min_by(F.struct(working.columns), others).alias("row"))
+    return restored(judged.where("leads IS NULL").select(working.columns).union(leaders.select("row.*")), docs)
 
 
-def _text_hash() -> Column:
-    return F.xxhash64("text")
-
-
-def _place(text_hash: Column) -> Column:
+def _place() -> Column:
     """Orders documents by id, and tells apart those whose ids are null or equal."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    return F.expr("struct(doc_id IS NULL AS unnamed, bigint(doc_id) AS doc_id, text_hash)")
 
 
 def _linked(docs: DataFrame, threshold: float, shingle_words: int, group_shingles: int) -> DataFrame:
     """Each row's profile with ``n_links`` and the place of its component's ``leader``."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
+    least = Fraction(threshold).limit_denominator(1_000_000)
 
     def counted_keys(block: pa.RecordBatch) -> np.ndarray:
         return _counted(Words.of(block["text"], fold_case=True).shingle_sets(shingle_words)[0])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_hash().alias("text_hash"), F.col("text").alias("text"))
-    describe = partial(_profile, threshold=exact_threshold, shingle_words=shingle_words)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text AS text")
+    describe = partial(_profile, threshold=least, shingle_words=shingle_words)
     profiles = write_aside(map_with_counts(texts, counted_keys, describe, _PROFILES))
-    unsettled = profiles.where("member IS NOT NULL")
-    members = write_aside(
-        unsettled.groupBy("member").agg(
-            F.count("*").alias("copies"),
-            F.min(_place(F.col("text_hash"))).alias("leader"),
-            F.min("anchor").alias("anchor"),
-            F.min("n_shingles").alias("n_shingles"),
-        )
+    members = profiles.where("member IS NOT NULL").groupBy("member", "n_shingles")
+    members = members.agg(
+        F.count("*").alias("copies"),
+        F.min(_place()).alias("leader"),
+        F.min("anchor").alias("anchor"),
+        F.first("shingles", ignorenulls=True).alias("shingles"),
     )
-    groups = _token_groups(members, unsettled.where("shingles IS NOT NULL"), group_shingles)
-    findings = _open_groups(groups, _meeting_groups(groups, exact_threshold), exact_threshold)
-    outcomes = write_aside(_outcomes(members, findings))
+    members = write_aside(members)
+    seats = _seats(members, least, group_shingles)
+    seated = members.select("member", "copies", "n_shingles", "shingles").join(seats, "member")
+    groups = seated.groupBy("family", "clique", "part").applyInArrow(token_groups.gather, token_groups.GROUP)
+    groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
+    findings = _open_groups(groups, _meeting_groups(groups, least), least)
+    outcomes = write_aside(_outcomes(members.join(seats, "member"), findings, least))
     return lookup_join(profiles.drop("anchor", "shingles"), outcomes, ["member"]).withColumns(
-        {"leader": F.coalesce("leader", _place(F.col("text_hash"))), "n_links": F.coalesce("n_links", F.lit(0))}
+        {"leader": F.coalesce("leader", _place()), "n_links": F.coalesce("n_links", F.lit(0))}
     )
 
 
@@ -124,13 +125,14 @@ def _profile(block: pa.RecordBatch, count_of: CountOf, threshold: Fraction, shin
     counts = count_of(_counted(shingles))
     members, anchors, sets, seen = [None] * len(block), [None] * len(block), [None] * len(block), set()
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):
-        own, frequencies = shingles[start:end], counts[start:end]
-        if 0 < token_groups.needed_overlap(len(own), threshold) <= np.count_nonzero(frequencies > 1):
-            members[row] = xxhash.xxh3_128_digest(own)
+        recurs = counts[start:end] > 1
+        if 0 < token_groups.needed_overlap(end - start, threshold) <= np.count_nonzero(recurs):
+            shared = shingles[start:end][recurs].view(np.int64)
+            members[row] = xxhash.xxh3_128_digest(np.append(shared, end - start))
             if members[row] not in seen:
                 seen.add(members[row])
-                anchors[row], sets[row] = _anchor(own, frequencies), own.tobytes()
-    found = [pa.array(members, pa.binary()), pa.array(anchors, pa.int64()), pa.array(sets, pa.binary())]
+                anchors[row], sets[row] = _anchor(shared, counts[start:end][recurs]), shared
+    found = [pa.array(members, pa.binary()), pa.array(anchors, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
     names = ["doc_id", "text_hash", "n_shingles", "member", "anchor", "shingles"]
     return pa.record_batch([block["doc_id"], block["text_hash"], np.diff(offsets), *found], names)
 
@@ -138,67 +140,97 @@ def _profile(block: pa.RecordBatch, count_of: CountOf, threshold: Fraction, shin
 def _anchor(shingles: np.ndarray, frequencies: np.ndarray) -> int:
     """A min-hash that neither a document's own edits (rarer) nor boilerplate (commoner) can sway."""
     typical = np.partition(frequencies, len(frequencies) // 2)[len(frequencies) // 2]
-    return int(shingles.view(np.int64)[np.argmax((2 * frequencies > typical) & (frequencies < 2 * typical))])
+    return int(shingles[np.argmax((2 * frequencies > typical) & (frequencies < 2 * typical))])
+
 
+def _reaches(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
+    """Whether two sets with this overlap, and with these sizes between them, are at least so similar."""
+    return overlap.cast("long") * (similarity.numerator + similarity.denominator) >= sizes * similarity.numerator
 
-def _token_groups(members: DataFrame, sets: DataFrame, group_shingles: int) -> DataFrame:
-    """One row for each ``group``, with its members and their ``union``."""
+
+def _seats(members: DataFrame, threshold: Fraction, group_shingles: int) -> DataFrame:
+    """Each ``member``'s group: its ``family``, the ``clique`` of that family or null, and its ``part`` of these."""
     load = F.greatest(F.col("n_shingles") / group_shingles, F.lit(1 / _MEMBERS_PER_GROUP))
-    crowded = write_aside(members.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1"))
     part = F.coalesce(F.pmod(F.xxhash64("member"), F.col("parts")), F.lit(0))
-    seated = lookup_join(members.select("member", "copies", "anchor"), crowded, ["anchor"]).withColumn("part", part)
-    filled = seated.join(sets.select("member", "shingles").dropDuplicates(["member"]), "member")
-    groups = filled.groupBy("anchor", "part").applyInArrow(token_groups.gather, token_groups.GROUP)
-    return materialize(groups.withColumn("group", F.monotonically_increasing_id()))
+
+    def crowds(rows: DataFrame, *keys: str) -> DataFrame:
+        return write_aside(rows.groupBy(*keys).agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1"))
+
+    crowded = crowds(members, "anchor")
+    if crowded.isEmpty():
+        return members.selectExpr("member", "anchor AS family", "bigint(NULL) AS clique", "0L AS part")
+    # Any set may serve as a centre, so one group's worth of a crowd is enough to vote on it.
+    voters = lookup_join(members, crowded, ["anchor"], "inner").where(part == 0).select("anchor", "parts", "shingles")
+    centres = write_aside(voters.groupBy("anchor").applyInArrow(token_groups.consensus, token_groups.CENTRE))
+    # A member whose edits cost it the usual anchor finds its crowd all the same: its own is in the centre too.
+    claims = centres.select("family", "parts", F.explode("centre").alias("anchor")).groupBy("anchor")
+    claims = write_aside(claims.agg(F.expr("max(struct(parts, family)).family AS family")))
+    related = lookup_join(members, claims, ["anchor"]).withColumn("family", F.coalesce("family", "anchor"))
+    overlap = F.array_size(F.array_intersect("shingles", "centre"))
+    central = _reaches(overlap, F.col("n_shingles") + F.array_size("centre"), (1 + threshold) / 2)
+    placed = lookup_join(related, centres.drop("parts"), ["family"])
+    placed = write_aside(placed.select("member", "n_shingles", "family", central.eqNullSafe(True).alias("central")))
+    split = lookup_join(placed, crowds(placed, "family", "central"), ["family", "central"])
+    return split.select("member", "family", F.expr("if(central, family, NULL) AS clique"), part.alias("part"))
 
 
 def _meeting_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs (``group``, ``other``) that the overlap bound cannot rule out from the matrix's columns alone.
 
     With shingles ordered by the number of unions that hold them, two linked sets share one of the first few of
-    each. Only those meet in the join, so boilerplate, which comes last, brings no groups together.
+    each. Only those meet in the join, so boilerplate, which comes last, brings no groups together. The groups of a
+    clique enter the join as one party, and so never meet each other.
     """
     matrix = groups.select("group", F.explode("union").alias("shingle"))
     spread = write_aside(matrix.groupBy("shingle").agg(F.count("*").alias("unions")).where("unions > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("unions", "shingle")))["shingle"]
     shared = lookup_join(matrix, spread, ["shingle"], "inner").groupBy("group").agg(rarest_first.alias("shared"))
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows = batch.to_struct_array()
-            leads = [token_groups.Group(row).leading(row["shared"].values.to_numpy(), threshold) for row in rows]
-            askers = np.repeat(batch["group"].to_numpy(), [len(shingles) for shingles in leads])
-            yield pa.record_batch({"group": askers, "shingle": np.concatenate(leads)})
+    @F.arrow_udf("array<long>")
+    def leading_shingles(rows: pa.Array) -> pa.Array:
+        leads = [Group(row).leading(row["shared"].values.to_numpy(), threshold) for row in rows]
+        return pa.array(leads, pa.list_(pa.int64()))
 
-    leading = write_aside(groups.join(shared, "group").mapInArrow(lead, "group long, shingle long"))
-    meetings = leading.join(leading.toDF("other", "shingle"), "shingle").where("group < other")
-    return meetings.select("group", "other").distinct()
+    party = F.expr("struct(clique IS NULL AS alone, coalesce(clique, group) AS number) AS party")
+    leading = groups.join(shared, "group").select(party, F.explode(leading_shingles(F.struct("*"))).alias("shingle"))
+    leading = write_aside(leading.distinct())
+    meetings = leading.join(leading.toDF("rival", "shingle"), "shingle").where("party < rival")
+    parties = write_aside(groups.select(party, "group"))
+    between = meetings.select("party", "rival").distinct().join(parties, "party")
+    return between.join(parties.toDF("rival", "other"), "rival").select("group", "other")
 
 
 def _open_groups(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each group with itself and with those it meets: ``member``, its ``links`` there, and one it ``reaches``."""
-    bodies = groups.select("group", F.struct(*groups.drop("group").columns).alias("first"))
-    within = bodies.where(F.size("first.members") > 1).select("first", F.when(F.lit(False), F.col("first")).alias("second"))
+    """Compare groups with those they meet and with themselves: a ``member``, its ``links``, one that it ``reaches``."""
+    bodies = groups.select("group", F.struct(groups.drop("group").columns).alias("first"))
+    within = bodies.where("first.clique IS NULL AND size(first.members) > 1").selectExpr("first", "NULL AS second")
     between = meetings.join(bodies, "group").join(bodies.toDF("other", "second"), "other").select("first", "second")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, second in zip(batch["first"], batch["second"]):
-                group = token_groups.Group(first)
-                yield token_groups.links(group, token_groups.Group(second) if second.is_valid else group, threshold)
+            for first, second in zip(map(Group, batch["first"]), batch["second"]):
+                yield token_groups.links(first, Group(second) if second.is_valid else first, threshold)
 
-    return write_aside(within.union(between).mapInArrow(compare, token_groups.FINDINGS))
+    return write_aside(between.union(within).mapInArrow(compare, token_groups.FINDINGS))
 
 
-def _outcomes(members: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each ``member``'s ``n_links`` and the ``leader`` of its component."""
-    edges = findings.where("member <> reaches").selectExpr("member AS a", "reaches AS b")
+def _outcomes(members: DataFrame, findings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``n_links`` of each ``member`` that has any, and the ``leader`` of its component."""
+    copies_link = _reaches(F.size("shingles"), 2 * F.col("n_shingles"), threshold)
+    # Whoever is in no clique of a crowd makes one with its own copies, unless even those differ too much.
+    circle = F.coalesce(F.col("clique").cast("string").cast("binary"), F.col("member"))
+    members = write_aside(members.select("member", "leader", "copies", circle.alias("circle"), copies_link.alias("tight")))
+    circles = members.groupBy("circle").agg(
+        F.min("member").alias("head"), F.expr("if(bool_and(tight), sum(copies) - 1, 0) AS inner_links")
+    )
+    members = write_aside(lookup_join(members, write_aside(circles), ["circle"]))
+    edges = findings.select("member", "reaches").union(members.select("member", "head")).toDF("a", "b")
     labelled = (
         members.join(findings.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
-        .join(connected_components(edges).toDF("member", "component"), "member", "left")
+        .join(connected_components(edges.where("a <> b")).toDF("member", "component"), "member", "left")
         .withColumn("component", F.coalesce("component", "member"))
-        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        .selectExpr("member", "component", "leader", "coalesce(links, 0) + inner_links AS n_links")
     )
-    labelled = write_aside(labelled.select("member", "component", "leader", "n_links"))
+    labelled = write_aside(labelled.where("n_links > 0"))
     leaders = labelled.groupBy("component").agg(F.min("leader").alias("leader"))
     return lookup_join(labelled.drop("leader"), leaders, ["component"]).drop("component")

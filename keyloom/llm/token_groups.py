@@ -4,12 +4,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from keyloom.llm.words import as_lists, offsets_of, owners_of, run_sums
 from keyloom.operators.components import lowest_connected
 
-# A member's set is the next ``size`` of the ``places``, which point into the ascending ``union``.
-GROUP = "union array<long>, members array<binary>, copies array<long>, sizes array<long>, places array<int>"
+# A member's shingles that others have too are the next ``length`` of the ``places``, which point into the ascending
+# ``union``. Its ``size`` counts all its shingles.
+GROUP = (
+    "clique long, union array<long>, members array<binary>, copies array<long>, sizes array<long>, "
+    "lengths array<long>, places array<int>"
+)
+CENTRE = "family long, parts long, centre array<long>"
 FINDINGS = "member binary, links long, reaches binary"
 
 _COLUMNS_PER_PRODUCT = 4096
@@ -20,18 +26,29 @@ def needed_overlap(size: int | np.ndarray, threshold: Fraction) -> int | np.ndar
     return -(-size * threshold.numerator // threshold.denominator)
 
 
+def consensus(members: pa.Table) -> pa.Table:
+    """The :data:`CENTRE` of rows with one ``anchor`` and its ``parts``: the ``shingles`` that most of them have."""
+    shingles, votes = np.unique(pc.list_flatten(members["shingles"]).to_numpy(), return_counts=True)
+    centre = _as_one_list(shingles[2 * votes > len(members)])
+    return pa.table({"family": members["anchor"][:1], "parts": members["parts"][:1], "centre": centre})
+
+
 def gather(members: pa.Table) -> pa.Table:
-    """Make one group of rows with a ``member``, its number of ``copies`` and its packed ``shingles``."""
-    sets = [np.frombuffer(shingles, np.int64) for shingles in members["shingles"].to_pylist()]
-    union, places = np.unique(np.concatenate(sets), return_inverse=True)
+    """The :data:`GROUP` of rows with a ``member``, its ``clique``, ``copies``, ``n_shingles`` and ``shingles``."""
+    union, places = np.unique(pc.list_flatten(members["shingles"]).to_numpy(), return_inverse=True)
     columns = {
         "union": union,
         "members": members["member"].combine_chunks(),
-        "copies": members["copies"].combine_chunks(),
-        "sizes": np.array([len(shingles) for shingles in sets], np.int64),
+        "copies": members["copies"].to_numpy(),
+        "sizes": members["n_shingles"].to_numpy(),
+        "lengths": pc.list_value_length(members["shingles"]).to_numpy().astype(np.int64),
         "places": places.astype(np.int32),
     }
-    return pa.table({name: as_lists(np.array([0, len(values)]), values) for name, values in columns.items()})
+    return pa.table({"clique": members["clique"][:1]} | {name: _as_one_list(columns[name]) for name in columns})
+
+
+def _as_one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return as_lists(np.array([0, len(values)]), values)
 
 
 class Group:
@@ -39,10 +56,10 @@ class Group:
 
     def __init__(self, row: pa.StructScalar):
         self.members = row["members"].values
-        self.union, self.copies, self.sizes, self._places = (
-            row[name].values.to_numpy() for name in ("union", "copies", "sizes", "places")
+        self.union, self.copies, self.sizes, lengths, self._places = (
+            row[name].values.to_numpy() for name in ("union", "copies", "sizes", "lengths", "places")
         )
-        self._offsets = offsets_of(self.sizes)
+        self._offsets = offsets_of(lengths)
         self._owners = owners_of(self._offsets)
 
     def _positions_in(self, shingles: np.ndarray) -> np.ndarray:

@@ -37,30 +37,49 @@ def awkward_rows():
     texts += [f"{prose(rng, rng.randrange(12))} {boilerplate}" for _ in range(25)]
     for name, shorter in (("at", 84), ("below", 83)):
         texts += [" ".join(f"{name}{n}" for n in range(size)) for size in (104, shorter)]
+    # Texts that differ only in words of their own: linked with each other, only through a third, or not at all.
+    for own_words, with_stem in ((10, False), (20, True), (20, False)):
+        stem = prose(rng, 104)
+        texts += [f"{stem} own{n} {prose(rng, own_words - 1)}" for n in range(3)] + [stem] * with_stem
     rng.shuffle(texts)
     return [*enumerate(texts, 1000), (None, base), *(row[:2] for row in odd_documents())]
 
 
-@pytest.mark.parametrize(("threshold", "group_shingles"), [(0.8, 1 << 17), (0.8, 300), (0.5, 1000), (1, 1000)])
+@pytest.mark.parametrize(("threshold", "group_shingles"), [(0.8, 1 << 17), (0.8, 500), (0.5, 1000), (1, 300)])
 def test_matches_brute_force_however_documents_are_grouped(large_spark, threshold, group_shingles):
     found = jaccard_components(table(large_spark, awkward_rows()), threshold, group_shingles=group_shingles)
     assert Counter(map(tuple, found.collect())) == Counter(join_by_brute_force(awkward_rows(), threshold))
 
 
-def test_boilerplate_brings_no_groups_together(spark, monkeypatch):
-    rng, meetings, original = random.Random(6), [], jaccard_join._meeting_groups
+@pytest.fixture
+def meetings(monkeypatch):
+    """The tables of group pairs that joins go on to open."""
+    tables, original = [], jaccard_join._meeting_groups
 
     def recorded(*arguments):
-        meetings.append(original(*arguments))
-        return meetings[-1]
+        tables.append(original(*arguments))
+        return tables[-1]
 
     monkeypatch.setattr(jaccard_join, "_meeting_groups", recorded)
+    return tables
+
+
+def test_boilerplate_brings_no_groups_together(spark, meetings):
+    rng = random.Random(6)
     boilerplate = prose(rng, 50)
     texts = [f"{prose(rng, 80)} {boilerplate}" for _ in range(100)] * 2
     assert jaccard_components(table(spark, enumerate(texts))).select("component_id").distinct().count() == 100
     assert meetings[0].isEmpty()
 
 
+def test_a_huge_family_is_counted_without_comparing_its_groups(spark, meetings):
+    rng = random.Random(7)
+    base = prose(rng, 300)
+    family = table(spark, enumerate(edited(rng, base, 2) for _ in range(5000)))
+    found = jaccard_components(family, group_shingles=10_000).select("component_id", "n_links").distinct()
+    assert found.collect() == [(0, 4999)] and meetings[0].isEmpty()
+
+
 def test_one_whole_row_of_each_component_stays(large_spark):
     rows = odd_documents()
     copied = next(row for row in rows if row[0] == 300)
