@@ -1,7 +1,7 @@
 """Reading a page's article out of the slots of its host's wrapper."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from keyloom.llm import wrappers
@@ -129,9 +129,20 @@ class _Page:
 
     def story(self, box: Token) -> list[Token]:
         """The blocks of the article that ``box`` is the core of, with its headline."""
-        core, last = set(self._lineage(box)), max(self._order[text] for text in running_text(box))
-        parts = self._parts(box)
-        blocks = [block for part in parts for block in self._blocks(part, box, core, last)]
+        core, texts, parts = set(self._lineage(box)), list(running_text(box)), self._parts(box)
+        varies = not all(map(self.is_constant, texts))
+
+        def is_furniture(element: Token) -> bool:
+            """A list of links, a box under a fixed caption, or records that follow the running text."""
+            if element in core:
+                return False
+            if is_paragraph(element) or (element.label == box.label and element.tag != "article"):
+                return _is_link_list(element)
+            caption = next(token for token in _descendants(element) if not token.tag)
+            appended = self._order[element] > self._order[texts[-1]] and self._has_records(element)
+            return appended or (varies and self.is_constant(caption)) or _is_link_list(element)
+
+        blocks = [block for part in parts for block in self._blocks(part, is_furniture)]
         if not any(self._parents[block] in self._headlines for block in blocks):
             headlines = [token for token in islice(self._parents, self._order[parts[0]]) if token in self._headlines]
             blocks = [text for headline in headlines[-1:] for text in running_text(headline)] + blocks
@@ -147,23 +158,16 @@ class _Page:
             box = parent
         return [token for token in self._parents if token.label == box.label and self._kin(token) == self._kin(box)]
 
-    def _blocks(self, element: Token, box: Token, core: set[Token], last: int) -> Iterator[Token]:
-        """The texts below ``element`` but for lists of links, and for records that follow the last of ``box``."""
-        for child in element.children:
-            if child not in self._parents:
-                continue
+    def _blocks(self, element: Token, is_furniture: Callable[[Token], bool]) -> Iterator[Token]:
+        for child in filter(self._parents.__contains__, element.children):
             if not child.tag:
                 if not child.linked or is_paragraph(element):
                     yield child
-                continue
-            appended = self._order[child] > last and self._has_records(child, box)
-            if child in core or not (appended or _is_link_list(child)):
-                yield from self._blocks(child, box, core, last)
+            elif not is_furniture(child):
+                yield from self._blocks(child, is_furniture)
 
-    def _has_records(self, element: Token, box: Token) -> bool:
+    def _has_records(self, element: Token) -> bool:
         """Whether ``element`` is or holds boxes that the wrapper repeats, such as readers' comments or teasers."""
-        if is_paragraph(element) or (element.label == box.label and element.tag != "article"):
-            return False
         inner = (token for token in (element, *_descendants(element)) if not is_paragraph(token) and token.tag != "td")
         return any(
             token.tag == "article" or (self._terms[token].repeated and not _is_section(token)) for token in inner

@@ -24,6 +24,7 @@ LAYOUTS = {
     "named": """<div class='top-menu'>{menu}</div><div class='cookieBar'>{notice}</div><h1>{title}</h1>
         <div class='text has-comments'>{body}<div class='ad'>{teaser}</div></div><div class='sidebar'><p>{teaser}""",
     "opaque": """<div class='q1'>{menu}</div><div class='q2'>{teaser}</div><div class='q3'><h1>{title}</h1>{body}
+        <div class='q6'><h4>Our partners say</h4><p>{teaser}</div>
         <p>{notice}</p><div class='q4'>{comments}</div></div><div class='q5'><p>{notice}<p>{notice}</div>""",
     "nameless": """<div>{menu}</div><div><p>{notice}</p></div><div><div><h1>{title}</h1>{body}</div>
         <div><h3>More</h3><p>{teaser}</p>{menu}</div></div><div><h3>Readers write</h3>{comments}</div>""",
@@ -39,7 +40,9 @@ LAYOUTS = {
 def page(rng, layout):
     """A page of a layout, and its article."""
     title = prose(rng, 5)
-    blocks = [("h2" if n and rng.random() < 0.2 else "p", prose(rng, rng.randint(8, 60))) for n in range(rng.randint(2, 12))]
+    blocks = [
+        ("h2" if n and rng.random() < 0.2 else "p", prose(rng, rng.randint(8, 60))) for n in range(rng.randint(2, 12))
+    ]
     marked = [f"<{tag}>{text}</{tag}>" for tag, text in blocks]
     remarks = (f"<div><div>{prose(rng, 2)}</div><p>{prose(rng, 40)}</p></div>" for _ in range(rng.randrange(9)))
     parts = {"body": "\n".join(marked), "opening": marked[0], "rest": "".join(marked[1:]), "comments": "".join(remarks)}
@@ -48,7 +51,9 @@ def page(rng, layout):
 
 
 def wrapper_of(*pages):
-    return wrappers.loads(wrappers.dumps(reduce(wrappers.generalise, (wrappers.of_page(tokenize(html)) for html in pages))))
+    return wrappers.loads(
+        wrappers.dumps(reduce(wrappers.generalise, (wrappers.of_page(tokenize(html)) for html in pages)))
+    )
 
 
 def alone(html):
@@ -75,11 +80,15 @@ def test_a_wrapper_serves_pages_that_it_has_not_seen(layout):
 def test_every_page_of_every_host_gets_its_article(large_spark):
     rng = random.Random(13)
     layouts = [*LAYOUTS, "opaque", "opaque"] * 12
-    rows = [(f"https://{rng.choice([name, name.upper()])}.example/{n}", *page(rng, name)) for n, name in enumerate(layouts)]
+    rows = [
+        (f"https://{rng.choice([name, name.upper()])}.example/{n}", *page(rng, name)) for n, name in enumerate(layouts)
+    ]
     rows += [rows[0], (None, "<p>No address", "No address"), ("nowhere", "", ""), (rows[0][0], None, "")]
     rows += [("http://mirror.example/", *page(rng, "semantic"))] * 10
     rows += [("http://long.example/", "<p>word" * 30_000, "\n\n".join(["word"] * 30_000))]
-    pages = table(large_spark, rows, "url string, html string, host string").selectExpr("*", "0 AS text", "1 AS wrapper")
+    pages = table(
+        large_spark, rows, "url string, html string, host string"
+    ).selectExpr("*", "0 AS text", "1 AS wrapper")
     extracted = extract_main_text(pages)
     assert extracted.columns == ["url", "html", "host", "wrapper", "text"]
     assert Counter(extracted.select("url", "html", "text").collect()) == Counter(rows)
@@ -88,9 +97,15 @@ def test_every_page_of_every_host_gets_its_article(large_spark):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a\n\t b&nbsp;&amp;lt; &#233;&eacute;<b>bo</b>ld<br>on </p><p></p><p>1 < 2", "a b &lt; éébold on\n\n1 < 2"),
+        (
+            "<p> a\n\t b&nbsp;&amp;lt; &#233;&eacute;<b>bo</b>ld<br>on </p><p></p><p>1 < 2",
+            "a b &lt; éébold on\n\n1 < 2",
+        ),
         ("<script>x='</p><p>no'</script><style>p{}</style><!-- <p>no --><p title='a>b'>yes<button>no</button>", "yes"),
-        ("<article><p>one<span class='ad'>no</span><p hidden>no<ul><li>two<li>three</ul>four</article>", "one\n\ntwo\n\nthree\n\nfour"),
+        (
+            "<article><p>one<span class='ad'>no</span><p hidden>no<ul><li>two<li>three</ul>four</article>",
+            "one\n\ntwo\n\nthree\n\nfour",
+        ),
         ("<div>one<br>line<br> <br>two</div>", "one line\n\ntwo"),
         ("<nav>menu<article><h1>Title</h1><p>Text</article>", "Title\n\nText"),
         ("<nav>menu</nav><form><p>Sign up</form><footer>end</footer>", ""),
