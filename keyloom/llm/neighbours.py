@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.pruned_graph import Graph
 from keyloom.llm.words import as_lists, offsets_of, ranges
+from keyloom.operators.skew import shuffle_width
 from keyloom.workspace import materialize
 
 # The ids of the copies of a point are the next ``copies`` of the ``ids``, in ascending order.
@@ -51,7 +52,9 @@ def build_index(
         return shard
 
     usable = _usable(vectors)
-    dealt = usable.withColumn("shard", _dealt(math.ceil(usable.count() / shard_size)))
+    n_shards = math.ceil(usable.count() / shard_size)
+    # A shard is few bytes and much work, so Spark must not merge partitions by their size.
+    dealt = usable.withColumn("shard", _dealt(n_shards)).repartition(shuffle_width(usable), "dimensions", "shard")
     return materialize(dealt.groupBy("dimensions", "shard").applyInArrow(build, _SHARD))
 
 
