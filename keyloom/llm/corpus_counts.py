@@ -63,7 +63,8 @@ def map_with_counts(
         return pa.Table.from_batches([result])
 
     answers = _answered(blocks.mapInArrow(ask, _REQUESTS), first_bits, range_bits, known_counts)
-    return blocks.toDF("block", "number").groupBy("number").cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
+    by_block = blocks.toDF("block", "number").groupBy("number")
+    return by_block.cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
 
 
 def _answered(requests: DataFrame, bits: int, range_bits: int, known_counts: DataFrame | None) -> DataFrame:

@@ -11,7 +11,7 @@ travel to the documents, a bounded share at a time, so the corpus is never shuff
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate, count
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -75,13 +75,14 @@ def _search(index: "ContainmentIndex") -> Column:
 
 
 def _chance_of_minimum(spare_bits: int) -> float:
-    """The least chance that a shingle is the minimum of its bin, with 2^``spare_bits`` times as many bins as shingles."""
+    """The least chance that a shingle is the minimum of its bin, with 2^``spare_bits`` bins per shingle."""
     load = 2.0**-spare_bits
     return -math.expm1(-load) / load
 
 
-def _sure_agreements(shared: int, chance: float, miss_rate: float) -> int:
-    """How many bins agree, but for ``miss_rate``, if each of ``shared`` shingles makes one agree by ``chance``."""
+def _sure_agreements(shared: int, spare_bits: int, miss_rate: float) -> int:
+    """How many bins agree at least, but for ``miss_rate``, if an item has ``shared`` shingles in a document."""
+    chance = _chance_of_minimum(spare_bits)
     log_odds, log_none = math.log(chance) - math.log1p(-chance), shared * math.log1p(-chance)
     steps = (math.log((shared - hits) / (hits + 1)) + log_odds for hits in range(shared))
     at_most = accumulate(map(math.exp, accumulate(steps, initial=log_none)))
@@ -100,12 +101,10 @@ class ContainmentIndex:
         self._sets, self._offsets = Words.of(items["text"].combine_chunks(), fold_case=True).shingle_sets(shingle_words)
         self._needed = np.maximum(np.ceil(np.diff(self._offsets) * threshold - 1e-9), 1).astype(np.int64)
         overlaps = np.unique(self._needed[np.diff(self._offsets) > 0]).tolist()
-        self._spare_bits = next(
-            bits
-            for bits in count(-_MAX_SPARE_BITS)
-            if bits == _MAX_SPARE_BITS or _sure_agreements(min(overlaps, default=1), _chance_of_minimum(bits), miss_rate)
-        )
-        sure = {shared: _sure_agreements(shared, _chance_of_minimum(self._spare_bits), miss_rate) for shared in overlaps}
+        # The item that needs the fewest shingles decides how many bins there must be.
+        fewest, choices = min(overlaps, default=1), range(-_MAX_SPARE_BITS, _MAX_SPARE_BITS)
+        self._spare_bits = next((bits for bits in choices if _sure_agreements(fewest, bits, miss_rate)), choices.stop)
+        sure = {shared: _sure_agreements(shared, self._spare_bits, miss_rate) for shared in overlaps}
         self._agreements = np.array([sure.get(shared, 1) for shared in self._needed.tolist()], np.int64)
         by_value = np.argsort(self._sets)
         self._values, self._holders = self._sets[by_value], owners_of(self._offsets)[by_value].astype(np.int32)
@@ -125,7 +124,8 @@ class ContainmentIndex:
         probes = np.flatnonzero(self.signatures(shingles, offsets) & self._slot_taken[shingles >> self._slot_shift])
         firsts, lasts = (np.searchsorted(self._values, shingles[probes], side) for side in ("left", "right"))
         documents = np.repeat(np.searchsorted(offsets, probes, "right") - 1, lasts - firsts)
-        pairs, agreements = np.unique(documents << 32 | self._holders[ranges(firsts, lasts - firsts)], return_counts=True)
+        items = self._holders[ranges(firsts, lasts - firsts)]
+        pairs, agreements = np.unique(documents << 32 | items, return_counts=True)
         documents, items = np.divmod(pairs, 1 << 32)
         enough = agreements >= self._agreements[items]
         return zip(documents[enough].tolist(), items[enough].tolist())

@@ -184,7 +184,10 @@ def _trained_and_mixed(
             tokens += len(targets)
         if tokens:
             stripes = np.array_split(np.append(learner.parameters, own_squares), n_stripes)
-            rows = [{"stripe": at, "task": task, "tokens": tokens, "state": part.tobytes()} for at, part in enumerate(stripes)]
+            rows = [
+                {"stripe": at, "task": task, "tokens": tokens, "state": part.tobytes()}
+                for at, part in enumerate(stripes)
+            ]
             yield pa.RecordBatch.from_pylist(rows)
 
     def average(copies: pa.Table) -> pa.Table:

@@ -59,10 +59,9 @@ class Mix:
         """Each input row's ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``shards``."""
         place = ["source_number", "offset", "size"]
         uses = self.draws.groupBy(*place).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-        shards = F.coalesce("shards", F.array())
-        return self.documents.join(uses, place, "left").select(
-            "doc_id", "size", "source_size", "target", (F.size(shards) * F.col("size")).alias("taken"), shards.alias("shards")
-        )
+        used = self.documents.join(uses, place, "left").withColumn("shards", F.coalesce("shards", F.array()))
+        taken = F.size("shards") * F.col("size")
+        return used.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "shards")
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:

@@ -90,7 +90,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding"))
     finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
     usable = typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda component: component != 0))
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("dimensions", F.size("embedding"))
+    one_each = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return one_each.withColumn("dimensions", F.size("embedding"))
 
 
 def _dealt(hands: int) -> Column:
@@ -105,7 +106,9 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _search(index: DataFrame, queries: DataFrame, k: int, propose: Callable[[Graph, np.ndarray], np.ndarray]) -> DataFrame:
+def _search(
+    index: DataFrame, queries: DataFrame, k: int, propose: Callable[[Graph, np.ndarray], np.ndarray]
+) -> DataFrame:
     """Rank the points that ``propose`` names in each shard. A task holds one shard and one block of queries."""
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")

@@ -132,7 +132,8 @@ FROM reached GROUP BY doc_id
 
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH held AS ({_SHINGLES_SQL.format(id="doc_id", table="documents")}),
-wanted AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM ({_SHINGLES_SQL.format(id="item_id", table="benchmark")})),
+items AS ({_SHINGLES_SQL.format(id="item_id", table="benchmark")}),
+wanted AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM items),
 matches AS (
     SELECT held.id AS doc_id, wanted.id AS item_id, count(*) / n AS containment
     FROM held JOIN wanted USING (shingle) GROUP BY held.id, wanted.id, n HAVING 100 * count(*) >= 80 * n

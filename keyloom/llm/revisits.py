@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from keyloom.operators.ordering import range_sorted
 from keyloom.workspace import write_aside
 
+_IS_FULL_RESPONSE = "record_type = 'response' AND status = 200 AND truncated IS NOT TRUE AND captured_at IS NOT NULL"
+_IS_NOT_MODIFIED = """record_type = 'revisit' AND profile LIKE '%/server-not-modified%'
+                      OR record_type IN ('revisit', 'response') AND status = 304"""
+
+# Stands for the range that a response lies in itself.
+_NOT_CARRIED = -1
+
 # Headers that a 304 does not update: those of one connection, and those that describe the stored bytes.
 _UNMERGED_HEADERS = (
     "connection",
@@ -47,7 +54,8 @@ def canonical_url(url: Column) -> Column:
     parts = r"^\s*([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#\s]+)([^?#]*)(?:\?([^#]*))?"
     scheme, host, path, query = (F.regexp_extract(F.trim(url), parts, group) for group in (1, 2, 3, 4))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-    parameters = F.filter(F.split(_upper_escapes(query), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
+    pairs = F.split(_upper_escapes(query), "&")
+    parameters = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
     sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(scheme != "", F.concat_ws("?", F.concat(origin, _upper_escapes(_without_dots(path))), sorted_query))
 
@@ -69,26 +77,30 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     no_headers = F.array().cast(records.schema["headers"].dataType)
     captures = records.withColumns({"page": canonical_url(F.col("url")), "headers": F.coalesce("headers", no_headers)})
-    is_response = F.expr("record_type = 'response' AND status = 200 AND truncated IS NOT TRUE AND captured_at IS NOT NULL")
-    is_revisit = F.expr(
-        "record_type = 'revisit' AND profile LIKE '%/server-not-modified%' OR record_type IN ('revisit', 'response') AND status = 304"
-    )
+    is_response, is_revisit = F.expr(_IS_FULL_RESPONSE), F.expr(_IS_NOT_MODIFIED)
     version = F.xxhash64("url", "captured_at", "record_id", "headers", "payload")
-    revisit = F.struct("url", "payload_digest", "headers")
     timeline = captures.where(is_response | is_revisit).select(
-        "page", "captured_at", "record_id", F.when(is_response, version).alias("version"), F.when(is_revisit, revisit).alias("revisit")
+        "page",
+        "captured_at",
+        "record_id",
+        F.when(is_response, version).alias("version"),
+        F.when(is_revisit, F.struct("url", "payload_digest", "headers")).alias("revisit"),
     )
     revisits, carried = _as_of(write_aside(timeline))
 
-    stored = F.struct("record_id", "payload_digest", "headers", "payload").alias("stored")
-    responses = captures.where(is_response).select(version.alias("version"), F.col("captured_at").alias("refers_to_date"), stored)
+    responses = captures.where(is_response).select(
+        version.alias("version"),
+        F.col("captured_at").alias("refers_to_date"),
+        F.struct("record_id", "payload_digest", "headers", "payload").alias("stored"),
+    )
     key = ["version", "refers_to_date", "carried_into"]
     # One row for each range of the timeline at most.
     destinations = F.broadcast(carried.groupBy("version").agg(F.collect_list("stretch").alias("stretches")))
     copies = responses.join(destinations, "version", "left").withColumn(
-        "carried_into", F.explode(F.array_append(F.coalesce("stretches", F.array()), -1))
+        "carried_into", F.explode(F.array_append(F.coalesce("stretches", F.array()), _NOT_CARRIED))
     )
-    joined = revisits.join(copies.select(*key, "stored").dropDuplicates(key), key, "left").withColumn("outcome", _outcome())
+    copies = copies.select(*key, "stored").dropDuplicates(key)
+    joined = revisits.join(copies, key, "left").withColumn("outcome", _outcome())
     resolved = F.col("outcome") == "resolved"
     return joined.select(
         "record_id",
@@ -111,7 +123,9 @@ def _as_of(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
     order = ["page", "captured_at", "is_response"]
     ranged = range_sorted(timeline.withColumn("is_response", F.col("version").isNotNull()), *order)
     ranged = write_aside(ranged.withColumn("stretch", F.spark_partition_id()))
-    response = F.when(F.expr("is_response AND page IS NOT NULL"), F.struct("page", "captured_at", "record_id", "version"))
+    response = F.when(
+        F.expr("is_response AND page IS NOT NULL"), F.struct("page", "captured_at", "record_id", "version")
+    )
     earlier_stretches = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     lasts = ranged.groupBy("stretch").agg(F.max(response).alias("last"))
     carried = write_aside(lasts.select("stretch", F.max("last").over(earlier_stretches).alias("carried")))
@@ -124,14 +138,16 @@ def _as_of(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
         "revisit",
         latest["version"].alias("version"),
         latest["captured_at"].alias("refers_to_date"),
-        F.when(F.isnull("near"), F.col("stretch")).otherwise(-1).alias("carried_into"),
+        F.when(F.isnull("near"), F.col("stretch")).otherwise(_NOT_CARRIED).alias("carried_into"),
     )
     return referring, carried.select("stretch", "carried.version")
 
 
 def _upper_escapes(text: Column) -> Column:
     def upper(piece: Column, index: Column) -> Column:
-        return F.when(index == 0, piece).otherwise(F.concat(F.upper(F.left(piece, F.lit(2))), F.substr(piece, F.lit(3))))
+        return F.when(index == 0, piece).otherwise(
+            F.concat(F.upper(F.left(piece, F.lit(2))), F.substr(piece, F.lit(3)))
+        )
 
     return F.array_join(F.transform(F.split(text, "%"), upper), "%")
 
@@ -141,7 +157,8 @@ def _without_dots(path: Column) -> Column:
 
     def step(walked: Column, segment: Column) -> Column:
         upward = F.regexp_replace(walked, "/[^/]*$", "")
-        return F.when(segment == ".", walked).when(segment == "..", upward).otherwise(F.concat(walked, F.lit("/"), segment))
+        downward = F.concat(walked, F.lit("/"), segment)
+        return F.when(segment == ".", walked).when(segment == "..", upward).otherwise(downward)
 
     segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit(2)), "/")
     return F.aggregate(segments, F.lit(""), step)
@@ -160,7 +177,8 @@ def _outcome() -> Column:
     tag, stored_tag = (_header(F.col(f"{side}.headers"), "etag") for side in ("revisit", "stored"))
     date, stored_date = (_header(F.col(f"{side}.headers"), "last-modified") for side in ("revisit", "stored"))
     same_digest = F.col("revisit.payload_digest") == F.col("stored.payload_digest")
-    agree = F.coalesce((tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag)), date == stored_date, same_digest)
+    same_tag = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
+    agree = F.coalesce(same_tag, date == stored_date, same_digest)
     return (
         F.when(F.isnull("stored"), "no_response")
         .when(~agree | ~same_digest, "mismatch")

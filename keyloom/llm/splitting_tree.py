@@ -88,7 +88,9 @@ def _children(node: Column, seed: int) -> Column:
 
 
 def _share(of: Column, first: Column, n: Column) -> Column:
-    return F.struct(of["source_number"].alias("source_number"), of["quota"].alias("quota"), first.alias("first"), n.alias("n"))
+    return F.struct(
+        of["source_number"].alias("source_number"), of["quota"].alias("quota"), first.alias("first"), n.alias("n")
+    )
 
 
 def _filled(shares: Column) -> Column:

@@ -63,10 +63,8 @@ def _merged_intervals(positions: np.ndarray, width: int, text_offsets: np.ndarra
 
 def _without_intervals(texts: pa.Array, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     touched = np.diff(offsets) > 0
-    remains = [
-        _without_words(texts[row].as_buffer(), starts[offsets[row] : offsets[row + 1]], ends[offsets[row] : offsets[row + 1]])
-        for row in np.flatnonzero(touched)
-    ]
+    intervals = {row: slice(offsets[row], offsets[row + 1]) for row in np.flatnonzero(touched)}
+    remains = [_without_words(texts[row].as_buffer(), starts[own], ends[own]) for row, own in intervals.items()]
     return pc.replace_with_mask(texts, touched, pa.array(remains, pa.binary()).view(pa.string()).cast(texts.type))
 
 

@@ -18,7 +18,8 @@ CLASHING = "Score lang_pred matches document lines place size n_removed_lines he
 def write_tables(spark, folder, tables):
     for name, schema in SCHEMAS.items():
         rows = spark.createDataFrame(tables.get(name, []), schema).coalesce(2)
-        rows.selectExpr("*", *(f"'extra' AS `{column}`" for column in CLASHING)).write.parquet(f"{folder}/{name}.parquet")
+        extras = (f"'extra' AS `{column}`" for column in CLASHING)
+        rows.selectExpr("*", *extras).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

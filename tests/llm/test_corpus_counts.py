@@ -47,11 +47,15 @@ def test_every_block_learns_the_corpus_counts_although_tasks_fail(large_spark, m
 
     def finish(block, count_of):
         words = Words.of(block["text"])
-        return pa.record_batch({"word": words.distinct.take(words.codes), "n": count_of(words.distinct_hashes()[words.codes])})
+        return pa.record_batch(
+            {"word": words.distinct.take(words.codes), "n": count_of(words.distinct_hashes()[words.codes])}
+        )
 
     monkeypatch.setattr(corpus_counts, "FAN_OUT_BITS", fan_out_bits)
     rng = random.Random(0)
     texts = [None] * 8 + [f"hot {prose(rng, 20)} hot" for _ in range(60)]
     counts = Counter(word for text in texts for word in words_of(text))
-    counted = corpus_counts.map_with_counts(table(large_spark, enumerate(texts)), keys_of, finish, "word string, n long")
+    counted = corpus_counts.map_with_counts(
+        table(large_spark, enumerate(texts)), keys_of, finish, "word string, n long"
+    )
     assert Counter(map(tuple, counted.collect())) == {(word, n): n for word, n in counts.items()}

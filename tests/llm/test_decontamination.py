@@ -28,7 +28,9 @@ def test_matches_brute_force(large_spark, index_bytes):
     texts = [f"{prose(rng, rng.choice([0, 30, 20_000]))}\n{passage.title()} {prose(rng, 9)}" for passage in planted]
     rows = [*enumerate([*texts, " ".join(planted)], 1000), *(row[:2] for row in odd_documents())]
     items += [items[3], (None, items[5][1]), (20, None), (21, " "), (22, "one")]
-    found = find_contamination(table(large_spark, rows), table(large_spark, items, ITEMS), index_bytes=index_bytes).collect()
+    found = find_contamination(
+        table(large_spark, rows), table(large_spark, items, ITEMS), index_bytes=index_bytes
+    ).collect()
     assert all(len(row.matches) == len(set(row.matches)) for row in found)
     assert Counter((row.doc_id, frozenset(map(tuple, row.matches))) for row in found) == Counter(
         (doc_id, matches_by_brute_force(text, items)) for doc_id, text in rows
@@ -39,10 +41,13 @@ def test_signatures_grow_with_the_partition_and_shrink_for_long_items():
     rng = random.Random(8)
     items = [prose(rng, 200) for _ in range(50)]
     index = ContainmentIndex(pa.table({"item_id": range(50), "text": items}), 0.8, 5, 1e-6)
-    short, long = (index.signatures(*Words.of(pa.array([prose(rng, size)])).shingle_sets(5)).sum() for size in (1000, 16_000))
+    short, long = (
+        index.signatures(*Words.of(pa.array([prose(rng, size)])).shingle_sets(5)).sum() for size in (1000, 16_000)
+    )
     assert long == 16 * short < 2500
     texts = pa.array([f"{prose(rng, 3800)} {edited(rng, item, 7)}" for item in items])
-    assert [[match["item_id"] for match in found] for found in index.matches(texts).to_pylist()] == [[n] for n in range(50)]
+    found = index.matches(texts).to_pylist()
+    assert [[match["item_id"] for match in matches] for matches in found] == [[n] for n in range(50)]
 
 
 @pytest.mark.parametrize("items", [[], [(1, "")], [(1, "a b c d e")]])

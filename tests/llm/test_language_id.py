@@ -28,7 +28,9 @@ def segmentations(word):
 def models(large_spark):
     rng = random.Random(9)
     rows = [(prose(rng, 40, lang), lang) for lang in [*SYLLABLES, "north"] * 30] + [(None, "lost"), ("text", None)]
-    return train_language_models(table(large_spark, rows, "text string, lang string"), Vocabulary.from_ranks(), sample_texts=12)
+    return train_language_models(
+        table(large_spark, rows, "text string, lang string"), Vocabulary.from_ranks(), sample_texts=12
+    )
 
 
 def test_the_lattice_sums_all_segmentations():

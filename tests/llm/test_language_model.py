@@ -19,7 +19,9 @@ def counting_texts(seed, count):
     rng = random.Random(seed)
     for _ in range(count):
         start = rng.randrange(30)
-        yield " ".join(f"W{(start + n) % 30}" if rng.random() < 0.95 else f"rare{rng.randrange(500)}" for n in range(200))
+        yield " ".join(
+            f"W{(start + n) % 30}" if rng.random() < 0.95 else f"rare{rng.randrange(500)}" for n in range(200)
+        )
 
 
 def random_network():
@@ -63,7 +65,9 @@ def test_counts_and_base_scores_match_brute_force(large_spark, model, training):
     for row in scored:
         seen = [counts[token] for token in [*words_of(row.text, fold_case=True), END]]
         assert (row.n_tokens, row.n_known) == (len(seen), sum(map(bool, seen)))
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
+        )
         assert -math.inf < row.score < 0
 
 
@@ -76,7 +80,9 @@ def test_an_untrained_network_is_the_unigram_model(spark, training):
 def test_word_order_is_learned(large_spark, model):
     (text,) = counting_texts(2, 1)
     shuffled = " ".join(random.Random(3).sample(text.split(), 200))
-    ordered, jumbled, again = score_texts(table(large_spark, enumerate([text, shuffled, text])), model).orderBy("doc_id").collect()
+    ordered, jumbled, again = score_texts(
+        table(large_spark, enumerate([text, shuffled, text])), model
+    ).orderBy("doc_id").collect()
     assert ordered.base_score == pytest.approx(jumbled.base_score) and ordered.score == pytest.approx(again.score)
     assert ordered.score > 0.5 * ordered.base_score and jumbled.score < jumbled.base_score
 

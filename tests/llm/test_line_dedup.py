@@ -51,7 +51,9 @@ def test_matches_brute_force(large_spark, keep_first):
     rng = random.Random(2)
     shared = lines(rng, 20)
     texts = ["\n".join(lines(rng, rng.randrange(6)) + shared + lines(rng, rng.randrange(3))) for _ in range(10)]
-    texts += ["\n".join(shared * 3), "\r\n".join(shared), "single line", "single line", "a\n\n", "a\n\n", "a\nb", "a\nb"]
+    texts += [
+        "\n".join(shared * 3), "\r\n".join(shared), "single line", "single line", "a\n\n", "a\n\n", "a\nb", "a\nb"
+    ]
     rows = [*enumerate(texts, 1000), (None, "a\nb"), *(row[:2] for row in odd_documents())]
     found = remove_repeated_chunks(table(large_spark, rows), keep_first).collect()
     assert Counter(map(tuple, found)) == Counter(cut_by_brute_force(rows, keep_first))

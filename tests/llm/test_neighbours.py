@@ -15,14 +15,18 @@ VECTORS = "vec_id long, embedding array<double>"
 
 def nearest_by_brute_force(vectors, query_ids, k=10):
     for query in query_ids:
-        distances = sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)
+        distances = sorted(
+            (math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query
+        )
         yield from ((query, rank, other, pytest.approx(score)) for rank, (score, other) in enumerate(distances[:k], 1))
 
 
 @pytest.mark.parametrize("spread", [100, 0.1], ids=["uniform", "clustered"])
 def test_recall_against_brute_force(spark, spread):
     rng = np.random.default_rng(0)
-    vectors = dict(enumerate((rng.normal(size=(30, 32))[rng.integers(30, size=4000)] + rng.normal(0, spread, (4000, 32))).tolist()))
+    vectors = dict(
+        enumerate((rng.normal(size=(30, 32))[rng.integers(30, size=4000)] + rng.normal(0, spread, (4000, 32))).tolist())
+    )
     rows = table(spark, vectors.items(), VECTORS)
     index, queries = build_index(rows, shard_size=2000), rows.where("vec_id % 20 = 0")
     exact = exact_neighbours(index, queries)

@@ -13,32 +13,29 @@ from tests.helpers import rows_of
 from tests.llm.conftest import CLASHING
 from tests.llm.made_up import odd_documents
 
-PER_DOCUMENT = len(odd_documents())
-
-# Each query's columns, and its number of rows on the awkward tables.
-RESULTS = {
-    "deduplicated_lines": ("doc_id:bigint,text:string,n_lines:bigint,n_removed_lines:bigint", PER_DOCUMENT),
-    "source_mix": ("doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,shards:array<int>", PER_DOCUMENT),
-    "near_duplicate_components": ("doc_id:bigint,n_shingles:bigint,component_id:bigint,n_links:bigint", PER_DOCUMENT),
-    "benchmark_contamination": ("doc_id:bigint,contaminated:boolean,item_ids:array<bigint>,containment:double", PER_DOCUMENT),
-    "repeated_passages": ("doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string", PER_DOCUMENT),
-    "predicted_languages": ("doc_id:bigint,held_out:boolean,lang_pred:string,score:double", PER_DOCUMENT),
-    "nearest_embeddings": ("query_id:bigint,rank:int,vec_id:bigint,score:double", 1),
-    "page_articles": ("page_id:bigint,url:string,text:string,n_chars:bigint", 3),
+COLUMNS = {
+    "deduplicated_lines": "doc_id bigint, text string, n_lines bigint, n_removed_lines bigint",
+    "source_mix": "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, shards array<int>",
+    "near_duplicate_components": "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint",
+    "benchmark_contamination": "doc_id bigint, contaminated boolean, item_ids array<bigint>, containment double",
+    "repeated_passages": "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
+    "predicted_languages": "doc_id bigint, held_out boolean, lang_pred string, score double",
+    "nearest_embeddings": "query_id bigint, rank int, vec_id bigint, score double",
+    "page_articles": "page_id bigint, url string, text string, n_chars bigint",
     "language_model_scores": (
-        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,base_score:double,score:double",
-        PER_DOCUMENT,
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+        "base_score double, score double"
     ),
 }
 
 
-@pytest.mark.parametrize("name", RESULTS)
+@pytest.mark.parametrize("name", COLUMNS)
 def test_awkward_and_empty_tables(large_spark, odd_corpus, empty_corpus, name):
-    columns, n_rows = RESULTS[name]
+    n_rows = {"nearest_embeddings": 1, "page_articles": 3}.get(name, len(odd_documents()))
     for folder, expected_rows in ((odd_corpus, n_rows), (empty_corpus, 0)):
         result = getattr(queries, name)(large_spark, folder)
         rows = result.collect()
-        assert (result.schema.simpleString(), len(rows)) == (f"struct<{columns}>", expected_rows)
+        assert (", ".join(map(" ".join, result.dtypes)), len(rows)) == (COLUMNS[name], expected_rows)
         computed = [column for column in result.columns if not column.endswith(("id", "url", "text"))]
         assert all(row[column] is not None for row in rows for column in computed)
 

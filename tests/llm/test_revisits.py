@@ -35,7 +35,9 @@ def resolved(spark, records):
 
 def test_files_round_trip_plain_or_compressed(spark, tmp_path):
     payloads = {"a": b"\xff\x00\r\n\r\nWARC/1.1\r\n", "b": b"", "c": b"x" * 5_000_000}
-    records = [record(name, "<http://a/é>", 60, headers=["X: one", "\ttwo"], payload=body) for name, body in payloads.items()]
+    records = [
+        record(name, "<http://a/é>", 60, headers=["X: one", "\ttwo"], payload=body) for name, body in payloads.items()
+    ]
     files = {"plain.warc": b"".join(records), "day/packed.warc.gz": b"".join(map(gzip.compress, records))}
     read = read_warc(spark, write_files(tmp_path, files))
     assert rows_of(read, "record_id", "payload") == sorted([*payloads.items()] * 2)
@@ -45,7 +47,9 @@ def test_files_round_trip_plain_or_compressed(spark, tmp_path):
 
 def test_damage_is_marked_and_the_rest_is_read(spark):
     sound = record("sound", "http://a/", 1)
-    archives = [None, b"", b"junk\nWARC/1.0\nWARC-Record-ID: lengthless\n\n" + sound, record("cut", "http://a/", 1)[:-9]]
+    archives = [
+        None, b"", b"junk\nWARC/1.0\nWARC-Record-ID: lengthless\n\n" + sound, record("cut", "http://a/", 1)[:-9]
+    ]
     archives.append(gzip.compress(sound) + gzip.compress(sound)[:12])
     parsed = parse_archives(table(spark, [(content,) for content in archives], "content binary"))
     assert rows_of(parsed, F.coalesce("record_id", "record_type"), "truncated") == [
@@ -83,7 +87,10 @@ def test_validators_decide_the_outcome(spark):
     ]
     records = [record("full", f"http://a/{n}", 1, 200, stored, b"body") for n, (stored, _, _) in enumerate(cases)]
     records += [record(str(n), f"http://A/{n}#x", 2, 304, fresh) for n, (_, fresh, _) in enumerate(cases)]
-    records += [record("x", "http://b/", second, status, Payload_Digest=f"sha1:{status}") for second, status in ((1, 200), (2, 304))]
+    records += [
+        record("x", "http://b/", second, status, Payload_Digest=f"sha1:{status}")
+        for second, status in ((1, 200), (2, 304))
+    ]
     outcomes = [*(outcome for *_, outcome in cases), "mismatch"]
     assert [row[1:] for row in rows_of(resolved(spark, records), "record_id", "outcome", "payload")] == [
         (outcome, b"body" if outcome == "resolved" else None) for outcome in outcomes
@@ -93,8 +100,12 @@ def test_validators_decide_the_outcome(spark):
 def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Length: 4", "Vary: a", "Vary: b", "Server: old", "X-Hop: old"]
     fresh = ["Content-Length: 0", "VARY: c", "Expires: soon", "Connection: close, X-Hop", "X-Hop: new"]
-    row = resolved(spark, [record("r", "http://a/", 1, 200, stored, b"body"), record("v", "http://a/", 2, 304, fresh)]).first()
-    assert [": ".join(header) for header in row.headers] == ["Content-Length: 4", "Server: old", "X-Hop: old", "VARY: c", "Expires: soon"]
+    row = resolved(
+        spark, [record("r", "http://a/", 1, 200, stored, b"body"), record("v", "http://a/", 2, 304, fresh)]
+    ).first()
+    assert [": ".join(header) for header in row.headers] == [
+        "Content-Length: 4", "Server: old", "X-Hop: old", "VARY: c", "Expires: soon"
+    ]
 
 
 def test_the_as_of_join_matches_brute_force_with_a_hot_url(large_spark):
@@ -104,10 +115,14 @@ def test_the_as_of_join_matches_brute_force_with_a_hot_url(large_spark):
     captures += [*captures[:200], ("tie1", "http://hot/", 50, 200), ("tie2", "http://hot/", 50, 200)]
     records = [record(*capture, payload=capture[0].encode() * (capture[3] == 200)) for capture in captures]
     records.append(record("partial", "http://hot/", 70, Truncated="length"))
-    full = [(url, second, name) for name, url, second, status in captures if status == 200 and url and second is not None]
+    full = [
+        (url, second, name) for name, url, second, status in captures if status == 200 and url and second is not None
+    ]
     expected = Counter()
     for name, url, second, status in captures:
-        latest = max((response for response in full if response[0] == url and response[1] < (second or 0)), default=None)
+        latest = max(
+            (response for response in full if response[0] == url and response[1] < (second or 0)), default=None
+        )
         expected[name, latest and latest[2], latest and latest[2].encode()] += status == 304
     assert Counter(resolved(large_spark, records).select("record_id", "refers_to", "payload").collect()) == +expected
 

@@ -33,7 +33,8 @@ def test_matches_brute_force(large_spark, width):
     rows = [*enumerate(texts, 1000), *(row[:2] for row in odd_documents())]
     found = remove_repeated_passages(table(large_spark, rows), width).collect()
     assert Counter(
-        (row.doc_id, tuple(words_of(row.text)), row.n_words, row.n_removed, tuple(map(tuple, row.removed))) for row in found
+        (row.doc_id, tuple(words_of(row.text)), row.n_words, row.n_removed, tuple(map(tuple, row.removed)))
+        for row in found
     ) == Counter(cut_by_brute_force(rows, width))
 
 
