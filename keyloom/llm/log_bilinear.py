@@ -8,6 +8,7 @@ estimation, and both are normalised exactly when scoring, at the cost of two sho
 
 import math
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,7 +17,9 @@ _NOISE_SAMPLES = 4
 _NOISE_TABLE = 1 << 14
 _LEARNING_RATE = 0.2
 _INITIAL_SPREAD = 0.1
-_ROWS_PER_PRODUCT = 2048
+
+# The arrays for this many examples fit a core's own cache.
+_ROWS_IN_CACHE = 512
 
 
 class LogBilinear:
@@ -36,7 +39,8 @@ class LogBilinear:
         noise = np.append(1 / self._members[classes], slots / slots.sum())
         self._log_noise = np.log(_NOISE_SAMPLES * noise).astype(np.float32)
         self.parameters = np.zeros(sum(math.prod(shape) for shape in self._shapes()), np.float32)
-        inputs, positions, _, biases = self._parts(self.parameters)
+        inputs, positions, outputs, biases = self._parts(self.parameters)
+        self._pair_numbers = np.arange(outputs.size // 2).reshape(len(outputs), -1)
         inputs[:] = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, inputs.shape)
         positions[:] = 1
         biases[:] = np.log(np.append(masses / masses.sum() / class_shares[classes], class_shares))
@@ -48,12 +52,16 @@ class LogBilinear:
 
     def _shapes(self) -> list[tuple[int, ...]]:
         outputs = self.n_symbols + len(self._members)
-        return [(self.n_symbols + 1, self.dimensions), (self.context, self.dimensions), (outputs, self.dimensions), (outputs,)]
-
-    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of the input vectors, position weights, output vectors and biases. Classes follow the symbols."""
+        return [
+            (self.n_symbols + 1, self.dimensions),
+            (self.context, self.dimensions),
+            (outputs, self.dimensions),
+            (outputs,),
+        ]
+
+    def _parts(self, flat: np.ndarray) -> "_Parts":
         ends = np.cumsum([math.prod(shape) for shape in self._shapes()])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self._shapes())]
+        return _Parts(*map(np.reshape, np.split(flat, ends[:-1]), self._shapes()))
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each target after its row of ``contexts``."""
@@ -61,65 +69,78 @@ class LogBilinear:
         classes = (targets // self.class_size).astype(np.uint16)
         by_class = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[by_class], np.arange(len(self._members) + 1))
+        contexts, places = contexts.take(by_class, axis=0), targets.take(by_class) % self.class_size
         logs, all_classes = np.empty(len(targets)), slice(self.n_symbols, None)
         for number, (start, end) in enumerate(pairwise(bounds.tolist())):
             members = slice(number * self.class_size, number * self.class_size + self._members[number])
-            for first in range(start, end, _ROWS_PER_PRODUCT):
-                rows = by_class[first : min(first + _ROWS_PER_PRODUCT, end)]
-                predicted = np.einsum("bcd,cd->bd", inputs.take(contexts[rows], axis=0), positions)
-                logs[rows] = _log_softmax(predicted, outputs[all_classes], biases[all_classes], number)
-                logs[rows] += _log_softmax(predicted, outputs[members], biases[members], targets[rows] - members.start)
+            for first in range(start, end, 2 * _ROWS_IN_CACHE):
+                rows = slice(first, min(first + 2 * _ROWS_IN_CACHE, end))
+                predicted = np.einsum("bcd,cd->bd", inputs.take(contexts[rows], axis=0), positions).T
+                of_class = _log_softmax(outputs[all_classes] @ predicted, biases[all_classes], number)
+                within = _log_softmax(outputs[members] @ predicted, biases[members], places[rows])
+                logs[by_class[rows]] = of_class + within
         return logs
 
     def fit(self, contexts: np.ndarray, targets: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad over the examples. ``squares`` holds, and gains, the sums of squared gradients."""
         order = random.permutation(len(targets))
+        contexts, targets = contexts.take(order, axis=0), targets.take(order)
+        # The type is named anew: with the copy of it that an unpickled array has, np.add.at leaves its fast path.
+        gradient, scale = np.empty((2, len(self.parameters)), np.float32)
+        weights, slopes = self._parts(self.parameters), self._parts(gradient)
         for first in range(0, len(order), _BATCH):
-            rows = order[first : first + _BATCH]
-            gradient = self.gradient(contexts[rows], self.contrasts(targets[rows], random))
-            squares += gradient * gradient
-            gradient /= np.sqrt(squares)
+            batch = contexts[first : first + _BATCH]
+            contrasts = self._contrasts(targets[first : first + _BATCH], random)
+            gradient.fill(0)
+            for row in range(0, len(batch), _ROWS_IN_CACHE):
+                rows = slice(row, row + _ROWS_IN_CACHE)
+                self._add_gradient(batch[rows], contrasts[:, rows].copy(), weights, slopes)
+            squares += np.square(gradient, out=scale)
             gradient *= _LEARNING_RATE
+            gradient /= np.sqrt(squares, out=scale)
             self.parameters += gradient
 
-    def contrasts(self, targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """For each target its own output and its class's, then noise: members of its class, and classes by frequency."""
-        classes = (targets // self.class_size)[:, None]
-        lots = random.random((2, len(targets), _NOISE_SAMPLES))
-        members = classes * self.class_size + (lots[0] * self._members[classes]).astype(np.int64)
-        rivals = self._noise_classes.take((lots[1] * len(self._noise_classes)).astype(np.int64))
-        return np.hstack([targets[:, None], self.n_symbols + classes, members, self.n_symbols + rivals])
-
-    def gradient(self, contexts: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood of telling the first two of each row of ``contrasts`` from the noise."""
-        inputs, positions, outputs, biases = self._parts(self.parameters)
-        seen, offered = inputs.take(contexts, axis=0), outputs.take(contrasts, axis=0)
-        predicted = np.einsum("bcd,cd->bd", seen, positions)
-        odds = np.einsum("bkd,bd->bk", offered, predicted) + (biases - self._log_noise).take(contrasts)
+    def _contrasts(self, targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """A column for each target: its own output and its class's, then noise, from its class and from the classes."""
+        classes = targets // self.class_size
+        lots = random.integers(1 << 32, size=(2, _NOISE_SAMPLES, len(targets)), dtype=np.uint32)
+        members = classes * self.class_size + (lots[0] * self._members[classes] >> 32)
+        rivals = self._noise_classes.take(lots[1] * np.int64(len(self._noise_classes)) >> 32)
+        return np.vstack([targets, self.n_symbols + classes, members, self.n_symbols + rivals])
+
+    def _add_gradient(self, contexts: np.ndarray, contrasts: np.ndarray, weights: "_Parts", slopes: "_Parts") -> None:
+        """Add to ``slopes`` the gradient of the log-likelihood of telling the first two ``contrasts`` from noise."""
+        seen, offered = weights.inputs.take(contexts, axis=0), weights.outputs.take(contrasts, axis=0)
+        predicted = np.einsum("bcd,cd->bd", seen, weights.positions)
+        odds = np.einsum("kbd,bd->kb", offered, predicted) + (weights.biases - self._log_noise).take(contrasts)
         errors = -0.5 - 0.5 * np.tanh(0.5 * odds)
-        errors[:, :2] += 1
-        pull = np.einsum("bk,bkd->bd", errors, offered)
-        gradient = np.zeros_like(self.parameters)
-        to_inputs, to_positions, to_outputs, to_biases = self._parts(gradient)
-        _add_rows(to_inputs, contexts, pull[:, None] * positions)
-        to_positions[:] = np.einsum("bcd,bd->cd", seen, pull)
-        _add_rows(to_outputs, contrasts, errors[:, :, None] * predicted[:, None])
-        np.add.at(to_biases, contrasts.ravel(), errors.ravel())
-        return gradient
+        errors[:2] += 1
+        pull = np.einsum("kb,kbd->bd", errors, offered)
+        self._add_rows(slopes.inputs, contexts, np.einsum("bd,cd->bcd", pull, weights.positions, order="C"))
+        self._add_rows(slopes.outputs, contrasts, np.einsum("kb,bd->kbd", errors, predicted, out=offered))
+        slopes.positions[:] += np.einsum("bcd,bd->cd", seen, pull)
+        np.add.at(slopes.biases, contrasts.ravel(), errors.ravel())
+
+    def _add_rows(self, table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        """``table[rows] += values``, counting repeated rows each time.
+
+        Flat indices take numpy's fast path, and seeing pairs of numbers as one complex number halves their count.
+        """
+        cells = self._pair_numbers.take(rows, axis=0)
+        np.add.at(table.view(np.complex64).reshape(-1), cells.ravel(), values.view(np.complex64).ravel())
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values``, counting repeated rows each time.
+class _Parts(NamedTuple):
+    """Views into one flat array. Among the ``outputs`` and their ``biases``, the classes follow the symbols."""
 
-    Flat indices take numpy's fast path, and seeing pairs of numbers as one complex number halves their count.
-    """
-    pairs = table.view(np.complex64)
-    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
-    np.add.at(pairs.reshape(-1), cells.ravel(), values.view(np.complex64).ravel())
+    inputs: np.ndarray
+    positions: np.ndarray
+    outputs: np.ndarray
+    biases: np.ndarray
 
 
-def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, biases: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    scores = vectors @ predicted.T
+def _log_softmax(scores: np.ndarray, biases: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """The log of the share of the ``chosen`` row in each column of ``scores``, which are overwritten."""
     scores += biases[:, None]
     scores -= scores.max(axis=0)
-    return scores[chosen, np.arange(len(predicted))] - np.log(np.exp(scores, out=scores).sum(axis=0))
+    return scores[chosen, np.arange(scores.shape[1])] - np.log(np.exp(scores, out=scores).sum(axis=0))
