@@ -70,13 +70,16 @@ def drop_near_duplicates(
     with nothing. The columns are those of ``docs``.
     """
     linked = _linked(docs, threshold, shingle_words, group_shingles).where("n_links > 0")
-    verdicts = linked.groupBy(_place().alias("place")).agg(F.bool_or(_place() == F.col("leader")).alias("leads"))
+    places = linked.groupBy(_place().alias("place")).agg(F.min("leader").alias("leader"), F.count("*").alias("rows"))
+    surplus = write_aside(places.where("place <> leader OR rows > 1"))
     working = shielded(docs, "doc_id", "text")
     placed = working.withColumn("text_hash", F.xxhash64("text")).withColumn("place", _place())
-    judged = placed.join(write_aside(verdicts), "place", "left")
-    others = F.to_json(F.struct(working.drop("text").columns))
-    leaders = judged.where("leads").groupBy("place").agg(F.min_by(F.struct(working.columns), others).alias("row"))
-    return restored(judged.where("leads IS NULL").select(working.columns).union(leaders.select("row.*")), docs)
+    kept = placed.join(surplus, "place", "left_anti").select(working.columns)
+    if not (repeated_leaders := surplus.where("place = leader")).isEmpty():
+        first = F.min_by(F.struct(working.columns), F.to_json(F.struct(working.drop("text").columns)))
+        repeats = placed.join(repeated_leaders, "place", "left_semi")
+        kept = kept.union(repeats.groupBy("place").agg(first.alias("row")).select("row.*"))
+    return restored(kept, docs)
 
 
 def _place() -> Column:
