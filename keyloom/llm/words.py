@@ -58,6 +58,8 @@ def cuts_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]
 
 
 def _text_cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    # A worker is reused for many tasks, and Arrow would hold on to the memory of all earlier batches.
+    pa.default_memory_pool().release_unused()
     return cuts_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
 
 
