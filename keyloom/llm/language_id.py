@@ -52,7 +52,8 @@ class LanguageModels:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log of each text's likelihood in each language, and last under the background model."""
         words = Words.of(texts)
-        spellings = _spellings(words.distinct)
+        distinct = words.distinct()
+        spellings = _spellings(distinct.spellings)
         at_once = max(1, _SCORE_CELLS // max(len(spellings), 1))
         totals = []
         for first in range(0, len(self.languages) + 1, at_once):
@@ -60,7 +61,7 @@ class LanguageModels:
             by_word = np.zeros((len(spellings), columns.shape[1]))
             for owners, lattice in _lattices(spellings, self.vocabulary, columns.shape[1]):
                 np.add.at(by_word, owners, lattice.log_likelihoods(columns))
-            totals += [run_sums(scores.take(words.codes), words.offsets) for scores in by_word.T]
+            totals += [run_sums(scores.take(distinct.codes), words.offsets) for scores in by_word.T]
         return np.column_stack(totals)
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -144,9 +145,10 @@ def _lattices(spellings: pa.Array, vocabulary: Vocabulary, n_languages: int) ->
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words.of(batch["text"])
+        distinct = words.distinct()
         languages = batch["language"].to_numpy().astype(np.int64)[owners_of(words.offsets)]
-        pairs, counts = np.unique(languages << 32 | words.codes, return_counts=True)
-        spellings = _spellings(words.distinct).take(pairs & 0xFFFFFFFF)
+        pairs, counts = np.unique(languages << 32 | distinct.codes, return_counts=True)
+        spellings = _spellings(distinct.spellings).take(pairs & 0xFFFFFFFF)
         yield pa.record_batch({"language": (pairs >> 32).astype(np.int32), "word": spellings, "n": counts})
 
 

@@ -24,7 +24,7 @@ from keyloom.functions.buffers import bytes_and_offsets
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.corpus_counts import CountOf, map_with_counts
 from keyloom.llm.log_bilinear import LogBilinear
-from keyloom.llm.words import Words, run_sums, slices
+from keyloom.llm.words import Distinct, Words, run_sums, slices
 from keyloom.operators.skew import shuffle_width
 from keyloom.workspace import write_aside
 
@@ -46,14 +46,13 @@ class Lexicon:
         self._ending_symbols = np.full(_ENDINGS, self.unknown)
         self._ending_symbols[endings] = symbols[len(keys) : len(keys) + len(endings)]
 
-    def symbols(self, words: Words, keys: np.ndarray) -> np.ndarray:
-        """The symbol of each distinct word, whose hashes are ``keys``."""
-        symbols = self._ending_symbols[_endings(words)]
-        places = np.searchsorted(self._keys, keys)
+    def symbols(self, words: Distinct) -> np.ndarray:
+        """The symbol of each word of the texts."""
+        symbols, places = self._ending_symbols[_endings(words)], np.searchsorted(self._keys, words.hashes)
         listed = np.flatnonzero(places < len(self._keys))
-        listed = listed[self._keys[places[listed]] == keys[listed]]
+        listed = listed[self._keys[places[listed]] == words.hashes[listed]]
         symbols[listed] = self._word_symbols[places[listed]]
-        return symbols
+        return symbols[words.codes]
 
 
 @dataclass(frozen=True)
@@ -112,13 +111,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     working, added = shielded(docs, "text"), StructType.fromDDL(_SCORES)
 
     def word_keys(block: pa.RecordBatch) -> np.ndarray:
-        return Words.of(block["text"], fold_case=True).distinct_hashes()
+        return Words.of(block["text"], fold_case=True).distinct().hashes
 
     def score(block: pa.RecordBatch, count_of: CountOf) -> pa.RecordBatch:
         words = Words.of(block["text"], fold_case=True)
-        keys = words.distinct_hashes()
-        symbols, counts = lexicon.symbols(words, keys), _per_token(words, count_of(keys), n_texts)
-        contexts, targets = _examples(words, symbols, lexicon, network)
+        distinct = words.distinct()
+        counts = _with_ends(words, count_of(distinct.hashes)[distinct.codes], n_texts)
+        contexts, targets = _examples(words, lexicon.symbols(distinct), lexicon, network)
         targets = np.where(counts > 0, targets, lexicon.unknown)
         offsets = words.offsets + np.arange(len(words.offsets))
         log_masses = run_sums(np.log10(counts + 1.0), offsets)
@@ -135,20 +134,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return restored(map_with_counts(working, word_keys, score, schema, model.word_counts), docs, *added.names)
 
 
-def _endings(words: Words) -> np.ndarray:
+def _endings(words: Distinct) -> np.ndarray:
     """A small hash of the last two bytes of each distinct word."""
-    data, offsets = bytes_and_offsets(words.distinct)
+    data, offsets = bytes_and_offsets(words.spellings)
     last, before = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, offsets[:-1])]
     return (before.astype(np.int64) * 37 + last) % _ENDINGS
 
 
-def _per_token(words: Words, of_distinct: np.ndarray, of_end: int) -> np.ndarray:
-    return np.insert(of_distinct[words.codes], words.offsets[1:], of_end)
+def _with_ends(words: Words, of_words: np.ndarray, of_end: int) -> np.ndarray:
+    return np.insert(of_words, words.offsets[1:], of_end)
 
 
 def _examples(words: Words, symbols: np.ndarray, lexicon: Lexicon, network: LogBilinear) -> tuple[np.ndarray, ...]:
     """For each token the symbols before it in its text, nearest first, and its own."""
-    tokens = _per_token(words, symbols, lexicon.end)
+    tokens = _with_ends(words, symbols, lexicon.end)
     firsts = words.offsets[:-1] + np.arange(len(words.counts))
     contexts, earlier = np.empty((len(tokens), network.context), np.int32), tokens
     for distance in range(network.context):
@@ -160,8 +159,8 @@ def _examples(words: Words, symbols: np.ndarray, lexicon: Lexicon, network: LogB
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = Words.of(batch["text"], fold_case=True)
-        keys = words.distinct_hashes().view(np.int64)
+        words = Words.of(batch["text"], fold_case=True).distinct()
+        keys = words.hashes.view(np.int64)
         yield pa.record_batch({"key": keys, "ending": _endings(words), "n": np.bincount(words.codes)})
 
 
@@ -179,7 +178,7 @@ def _trained_and_mixed(
         random = np.random.default_rng([*seeds, task])
         for batch in slices(batches):
             words = Words.of(batch["text"], fold_case=True)
-            contexts, targets = _examples(words, lexicon.symbols(words, words.distinct_hashes()), lexicon, learner)
+            contexts, targets = _examples(words, lexicon.symbols(words.distinct()), lexicon, learner)
             learner.fit(contexts, targets, own_squares, random)
             tokens += len(targets)
         if tokens:

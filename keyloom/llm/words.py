@@ -7,12 +7,16 @@ compared by 64-bit hashes, so two different ones are confused with a chance of a
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from keyloom.functions.buffers import bytes_and_offsets
+
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -21,6 +25,11 @@ SLICE_BYTES = 4 << 20
 
 _RABIN_KARP_BASE = 0x9E3779B97F4A7C13
 
+# The published shifts and factors with which SplitMix64 scrambles a number.
+_SPLITMIX = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_HASH_STEPS = 8
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive runs of these sizes."""
@@ -74,12 +83,38 @@ def map_slices(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.A
     return pa.concat_arrays([compute(texts[start:end]) for start, end in _text_cuts(texts)])
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Hash all words at once, eight bytes per step. The few long ones are hashed one by one."""
+    data, offsets = bytes_and_offsets(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    starts, left, rows = offsets[:-1], np.diff(offsets), np.arange(len(words))
+    hashes = state = left.astype(np.uint64) * np.uint64(_RABIN_KARP_BASE)
+    for _ in range(_HASH_STEPS):
+        state ^= eights[starts] & _FIRST_BYTES.take(left, mode="clip")
+        for shift, factor in _SPLITMIX:
+            state ^= state >> np.uint64(shift)
+            state *= np.uint64(factor)
+        hashes[rows] = state
+        longer = np.flatnonzero(left > 8)
+        starts, left, rows, state = starts[longer] + 8, left[longer] - 8, rows[longer], state[longer]
+    hashes[rows] = list(map(xxhash.xxh3_64_intdigest, words.take(rows).cast(pa.large_binary()).to_pylist()))
+    return hashes
+
+
+class Distinct(NamedTuple):
+    """The different words of some texts, and for each word of the texts its number among them, in ``codes``."""
+
+    spellings: pa.Array
+    hashes: np.ndarray
+    codes: np.ndarray
+
+
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts. Those of text ``i`` are ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
+    """The words of some texts, spelt out and hashed. Those of text ``i`` are ``offsets[i]`` to ``offsets[i + 1]``."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    spellings: pa.Array
+    hashes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -91,26 +126,26 @@ class Words:
         filled = pc.binary_length(words).to_numpy() > 0
         if not filled.all():
             words, offsets = words.filter(filled), offsets_of(filled)[offsets]
-        encoded = words.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+        return cls(words, _word_hashes(words), offsets)
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def distinct_hashes(self) -> np.ndarray:
-        """The hash of each distinct word."""
-        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    def distinct(self) -> Distinct:
+        """Each different word once."""
+        codes, hashes = pd.factorize(self.hashes, size_hint=len(self.hashes) // 4)
+        examples = np.empty(len(hashes), np.int64)
+        examples[codes] = np.arange(len(codes))
+        return Distinct(self.spellings.take(examples), hashes, codes)
 
     def _span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Rabin-Karp hashes: polynomials in the word hashes modulo 2^64, each from two prefix sums."""
-        hashes = self.distinct_hashes()[self.codes]
-        powers = np.cumprod(np.full(len(hashes), _RABIN_KARP_BASE, np.uint64))
-        hashes *= np.cumprod(np.full(len(hashes), pow(_RABIN_KARP_BASE, -1, 1 << 64), np.uint64))
-        prefixes = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes, out=prefixes[1:])
+        powers = np.cumprod(np.full(len(self.hashes), _RABIN_KARP_BASE, np.uint64))
+        terms = self.hashes * np.cumprod(np.full(len(self.hashes), pow(_RABIN_KARP_BASE, -1, 1 << 64), np.uint64))
+        prefixes = np.zeros(len(terms) + 1, np.uint64)
+        np.cumsum(terms, out=prefixes[1:])
         return (prefixes[ends] - prefixes[starts]) * powers[ends - 1]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:

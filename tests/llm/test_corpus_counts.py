@@ -22,7 +22,8 @@ TEXTS = st.lists(st.none() | st.text("aAbÉ \t\n\x0b\x1c ", max_size=40), max_s
 def test_words_and_shingles_match_their_definitions(texts):
     words = Words.of(pa.array(["skipped", *texts], pa.string())[1:], fold_case=True)
     hashes, offsets = words.shingle_sets(3)
-    spelt = words.distinct.take(words.codes).to_pylist()
+    distinct = words.distinct()
+    spelt = distinct.spellings.take(distinct.codes).to_pylist()
     assert [spelt[start:end] for start, end in zip(words.offsets, words.offsets[1:])] == [
         words_of(text, fold_case=True) for text in texts
     ]
@@ -30,6 +31,12 @@ def test_words_and_shingles_match_their_definitions(texts):
     assert len(set(hashes)) == len(set().union(*(shingles_of(text, 3) for text in texts)))
 
 
+def test_every_byte_and_the_length_of_a_word_count_in_its_hash():
+    spellings = {"\0" * at + last + "\0" * more for at in range(80) for last in "\0aé" for more in range(80)}
+    words = Words.of(pa.array([" ".join(spellings), "\n".join(sorted(spellings))]))
+    assert Counter(Counter(words.hashes.tolist()).values()) == {2: len(spellings)}
+
+
 def test_cuts_bound_the_weight_beyond_one_item():
     weights = np.array([3, 50, 1, 4, 4, 4, 0, 9])
     cuts = list(cuts_by_weight(weights, 10))
@@ -42,14 +49,11 @@ def test_every_block_learns_the_corpus_counts_although_tasks_fail(large_spark, m
     def keys_of(block):
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
             raise OSError("executor lost")
-        words = Words.of(block["text"])
-        return words.distinct_hashes()[words.codes]
+        return Words.of(block["text"]).hashes
 
     def finish(block, count_of):
         words = Words.of(block["text"])
-        return pa.record_batch(
-            {"word": words.distinct.take(words.codes), "n": count_of(words.distinct_hashes()[words.codes])}
-        )
+        return pa.record_batch({"word": words.spellings, "n": count_of(words.hashes)})
 
     monkeypatch.setattr(corpus_counts, "FAN_OUT_BITS", fan_out_bits)
     rng = random.Random(0)

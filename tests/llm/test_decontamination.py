@@ -41,10 +41,10 @@ def test_signatures_grow_with_the_partition_and_shrink_for_long_items():
     rng = random.Random(8)
     items = [prose(rng, 200) for _ in range(50)]
     index = ContainmentIndex(pa.table({"item_id": range(50), "text": items}), 0.8, 5, 1e-6)
-    short, long = (
-        index.signatures(*Words.of(pa.array([prose(rng, size)])).shingle_sets(5)).sum() for size in (1000, 16_000)
-    )
-    assert long == 16 * short < 2500
+    for size, bins in ((1000, 128), (16_000, 2048)):
+        shingles, offsets = Words.of(pa.array([prose(rng, size)])).shingle_sets(5)
+        minima = {value * bins >> 64: value for value in reversed(shingles.tolist())}
+        assert shingles[index.signatures(shingles, offsets)].tolist() == sorted(minima.values())
     texts = pa.array([f"{prose(rng, 3800)} {edited(rng, item, 7)}" for item in items])
     found = index.matches(texts).to_pylist()
     assert [[match["item_id"] for match in matches] for matches in found] == [[n] for n in range(50)]
