@@ -148,7 +148,7 @@ def _payloads(draft: Draft, dataset: str, location: str) -> DataFrame:
 
 
 def _corrupt_inputs(layout: str, store: Store) -> DataFrame:
-    identity, *details = store.corrupt_inputs.columns
+    identity, *details = store.corrupt_inputs.drop("shard").columns
     return store.corrupt_inputs.selectExpr(f"'{layout}' AS layout", f"string({identity}) AS row_key", *details)
 
 
