@@ -12,14 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 
+from keyloom.llm.words import offsets_of, ranges
+
 _BATCH = 2048
 _NOISE_SAMPLES = 4
 _NOISE_TABLE = 1 << 14
 _LEARNING_RATE = 0.2
 _INITIAL_SPREAD = 0.1
 
-# The arrays for this many examples fit a core's own cache.
-_ROWS_IN_CACHE = 512
+# This many examples of one class share their noise, which turns most of their work into matrix products.
+_TEAM = 16
+
+# The scores of this many examples fit a core's own cache.
+_ROWS_IN_CACHE = 1024
 
 
 class LogBilinear:
@@ -73,8 +78,8 @@ class LogBilinear:
         logs, all_classes = np.empty(len(targets)), slice(self.n_symbols, None)
         for number, (start, end) in enumerate(pairwise(bounds.tolist())):
             members = slice(number * self.class_size, number * self.class_size + self._members[number])
-            for first in range(start, end, 2 * _ROWS_IN_CACHE):
-                rows = slice(first, min(first + 2 * _ROWS_IN_CACHE, end))
+            for first in range(start, end, _ROWS_IN_CACHE):
+                rows = slice(first, min(first + _ROWS_IN_CACHE, end))
                 predicted = np.einsum("bcd,cd->bd", inputs.take(contexts[rows], axis=0), positions).T
                 of_class = _log_softmax(outputs[all_classes] @ predicted, biases[all_classes], number)
                 within = _log_softmax(outputs[members] @ predicted, biases[members], places[rows])
@@ -83,43 +88,53 @@ class LogBilinear:
 
     def fit(self, contexts: np.ndarray, targets: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad over the examples. ``squares`` holds, and gains, the sums of squared gradients."""
-        order = random.permutation(len(targets))
-        contexts, targets = contexts.take(order, axis=0), targets.take(order)
+        teams = self._teams(targets)
+        n_batches = math.ceil(teams.size / _BATCH)
         # The type is named anew: with the copy of it that an unpickled array has, np.add.at leaves its fast path.
         gradient, scale = np.empty((2, len(self.parameters)), np.float32)
         weights, slopes = self._parts(self.parameters), self._parts(gradient)
-        for first in range(0, len(order), _BATCH):
-            batch = contexts[first : first + _BATCH]
-            contrasts = self._contrasts(targets[first : first + _BATCH], random)
+        for turn in random.permutation(n_batches):
+            # So each batch has all classes in proportion, and examples from all over the texts.
+            rows = teams[turn::n_batches]
+            batch = _Batch(contexts.take(rows, axis=0), targets.take(rows), rows >= 0)
             gradient.fill(0)
-            for row in range(0, len(batch), _ROWS_IN_CACHE):
-                rows = slice(row, row + _ROWS_IN_CACHE)
-                self._add_gradient(batch[rows], contrasts[:, rows].copy(), weights, slopes)
+            self._add_gradient(batch, self._contrasts(batch.targets[:, 0], random), weights, slopes)
             squares += np.square(gradient, out=scale)
             gradient *= _LEARNING_RATE
             gradient /= np.sqrt(squares, out=scale)
             self.parameters += gradient
 
+    def _teams(self, targets: np.ndarray) -> np.ndarray:
+        """The numbers of all examples, in rows whose targets have one class. -1 fills up a row."""
+        classes = (targets // self.class_size).astype(np.uint16)
+        sizes = np.bincount(classes)
+        bounds = offsets_of(sizes + -sizes % _TEAM)
+        places = np.full(bounds[-1], -1)
+        places[ranges(bounds[:-1], sizes)] = np.argsort(classes, kind="stable")
+        return places.reshape(-1, _TEAM)
+
     def _contrasts(self, targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """A column for each target: its own output and its class's, then noise, from its class and from the classes."""
-        classes = targets // self.class_size
-        lots = random.integers(1 << 32, size=(2, _NOISE_SAMPLES, len(targets)), dtype=np.uint32)
-        members = classes * self.class_size + (lots[0] * self._members[classes] >> 32)
-        rivals = self._noise_classes.take(lots[1] * np.int64(len(self._noise_classes)) >> 32)
-        return np.vstack([targets, self.n_symbols + classes, members, self.n_symbols + rivals])
-
-    def _add_gradient(self, contexts: np.ndarray, contrasts: np.ndarray, weights: "_Parts", slopes: "_Parts") -> None:
-        """Add to ``slopes`` the gradient of the log-likelihood of telling the first two ``contrasts`` from noise."""
-        seen, offered = weights.inputs.take(contexts, axis=0), weights.outputs.take(contrasts, axis=0)
-        predicted = np.einsum("bcd,cd->bd", seen, weights.positions)
-        odds = np.einsum("kbd,bd->kb", offered, predicted) + (weights.biases - self._log_noise).take(contrasts)
-        errors = -0.5 - 0.5 * np.tanh(0.5 * odds)
-        errors[:2] += 1
-        pull = np.einsum("kb,kbd->bd", errors, offered)
-        self._add_rows(slopes.inputs, contexts, np.einsum("bd,cd->bcd", pull, weights.positions, order="C"))
-        self._add_rows(slopes.outputs, contrasts, np.einsum("kb,bd->kbd", errors, predicted, out=offered))
-        slopes.positions[:] += np.einsum("bcd,bd->cd", seen, pull)
-        np.add.at(slopes.biases, contrasts.ravel(), errors.ravel())
+        """For each target, the output of its class, then noise: members of that class, and classes by frequency."""
+        classes, shape = (targets // self.class_size)[:, None], (len(targets), _NOISE_SAMPLES)
+        members = classes * self.class_size + random.integers(self._members[classes], size=shape)
+        rivals = random.choice(self._noise_classes, shape)
+        return np.hstack([self.n_symbols + classes, members, self.n_symbols + rivals])
+
+    def _add_gradient(self, batch: "_Batch", contrasts: np.ndarray, weights: "_Parts", slopes: "_Parts") -> None:
+        """Add to ``slopes`` the gradient of the log-likelihood of telling targets and their classes from noise."""
+        seen, offsets = weights.inputs.take(batch.contexts, axis=0), weights.biases - self._log_noise
+        own, shared = weights.outputs.take(batch.targets, axis=0), weights.outputs.take(contrasts, axis=0)
+        predicted = np.einsum("tmcd,cd->tmd", seen, weights.positions)
+        own_errors = _sigmoid(-np.einsum("tmd,tmd->tm", own, predicted) - offsets[batch.targets]) * batch.present
+        errors = -_sigmoid(shared @ predicted.mT + offsets[contrasts, None])
+        errors[:, 0] += 1
+        errors *= batch.present[:, None]
+        pull = errors.mT @ shared + np.einsum("tm,tmd->tmd", own_errors, own)
+        self._add_rows(slopes.inputs, batch.contexts, np.einsum("tmd,cd->tmcd", pull, weights.positions, order="C"))
+        self._add_rows(slopes.outputs, batch.targets, np.einsum("tm,tmd->tmd", own_errors, predicted))
+        self._add_rows(slopes.outputs, contrasts, errors @ predicted)
+        slopes.positions[:] += np.einsum("tmcd,tmd->cd", seen, pull)
+        np.add.at(slopes.biases, np.append(batch.targets, contrasts), np.append(own_errors, errors.sum(axis=2)))
 
     def _add_rows(self, table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
         """``table[rows] += values``, counting repeated rows each time.
@@ -130,6 +145,14 @@ class LogBilinear:
         np.add.at(table.view(np.complex64).reshape(-1), cells.ravel(), values.view(np.complex64).ravel())
 
 
+class _Batch(NamedTuple):
+    """Examples by team and member. Where a team is not full, they are not ``present``."""
+
+    contexts: np.ndarray
+    targets: np.ndarray
+    present: np.ndarray
+
+
 class _Parts(NamedTuple):
     """Views into one flat array. Among the ``outputs`` and their ``biases``, the classes follow the symbols."""
 
@@ -139,6 +162,10 @@ class _Parts(NamedTuple):
     biases: np.ndarray
 
 
+def _sigmoid(odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * odds)
+
+
 def _log_softmax(scores: np.ndarray, biases: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
     """The log of the share of the ``chosen`` row in each column of ``scores``, which are overwritten."""
     scores += biases[:, None]
