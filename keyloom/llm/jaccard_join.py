@@ -222,7 +222,9 @@ def _outcomes(members: DataFrame, findings: DataFrame, threshold: Fraction) -> D
     copies_link = _reaches(F.size("shingles"), 2 * F.col("n_shingles"), threshold)
     # Whoever is in no clique of a crowd makes one with its own copies, unless even those differ too much.
     circle = F.coalesce(F.col("clique").cast("string").cast("binary"), F.col("member"))
-    members = write_aside(members.select("member", "leader", "copies", circle.alias("circle"), copies_link.alias("tight")))
+    members = write_aside(
+        members.select("member", "leader", "copies", circle.alias("circle"), copies_link.alias("tight"))
+    )
     circles = members.groupBy("circle").agg(
         F.min("member").alias("head"), F.expr("if(bool_and(tight), sum(copies) - 1, 0) AS inner_links")
     )
