@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.words import WORD
+from keyloom.operators.skew import has_hot_key, salted_join
 
 
 def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True, min_lines: int = 2) -> DataFrame:
@@ -26,9 +27,7 @@ def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True, min_lines:
     working = shielded(docs, "doc_id", "text").withColumn("document", _identity())
     kept = _kept_chunks(line_chunks(working.select("document", "text")), keep_first, min_lines)
     spans = kept.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("start", "n_lines"))).alias("spans"))
-    joined = working.join(spans, "document", "left").withColumns(
-        {"lines": _lines(), "spans": F.coalesce("spans", F.array())}
-    )
+    joined = _with_spans(working, spans).withColumns({"lines": _lines(), "spans": F.coalesce("spans", F.array())})
     kept_lines = F.flatten(F.transform("spans", lambda span: F.slice("lines", span["start"] + 1, span["n_lines"])))
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
     result = joined.withColumns(
@@ -57,6 +56,13 @@ def _identity() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Join by ``document``. Only a hot id can make that a hot key, so the texts are searched for one only then."""
+    if docs.where(has_hot_key(docs, ["doc_id"])).isEmpty():
+        return docs.join(spans, "document", "left")
+    return salted_join(docs, spans, ["document"])
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 

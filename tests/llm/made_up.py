@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,3 +52,15 @@ def odd_documents():
 
 def table(spark, rows, schema="doc_id long, text string", partitions=3):
     return spark.createDataFrame(spark.sparkContext.parallelize(list(rows), partitions), schema)
+
+
+def flooded(spark, n_rows):
+    """Documents of one source, of which three quarters are repeats of one row without an id."""
+    numbered = spark.range(0, n_rows, 1, 16).selectExpr("if(id % 4 = 0, id, NULL) AS doc_id", "'web' AS source")
+    return numbered.selectExpr("*", "concat_ws(' ', 'page', coalesce(doc_id, -1)) AS text")
+
+
+def fullest_share(rows):
+    """The share of ``rows`` that lies in their fullest partition."""
+    sizes = Counter(row.task for row in rows.selectExpr("*", "spark_partition_id() AS task").collect())
+    return max(sizes.values()) / sizes.total()

@@ -10,7 +10,7 @@ import xxhash
 
 from keyloom.llm.line_dedup import remove_repeated_chunks
 from tests.helpers import executed_plan
-from tests.llm.made_up import odd_documents, prose, table, words_of
+from tests.llm.made_up import flooded, fullest_share, odd_documents, prose, table, words_of
 
 
 def signed(value):
@@ -73,3 +73,10 @@ def test_a_text_of_very_many_lines_takes_built_in_functions_only(spark):
     cut = remove_repeated_chunks(docs).selectExpr("doc_id", "n_removed_lines", "length(text) > 0")
     assert not re.search("Python|Arrow|Pandas", executed_plan(cut))
     assert sorted(cut.collect()) == [(0, 0, True), (1, 300_000, False)]
+
+
+def test_a_flood_of_equal_rows_is_spread_over_tasks(large_spark):
+    docs = flooded(large_spark, 8000)
+    cut = remove_repeated_chunks(docs)
+    assert fullest_share(cut) < 0.6
+    assert Counter(cut.select(docs.columns).collect()) == Counter(docs.collect())
