@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.splitting_tree import split_quotas
 from keyloom.llm.words import WORD
-from keyloom.operators.skew import shuffle_width
+from keyloom.operators.skew import lookup_join, shuffle_width
 from keyloom.workspace import write_aside
 
 _SHARD_WORDS = 1 << 21
@@ -30,6 +30,7 @@ _MIN_SHARDS = 256
 _PERMUTING_PRIME = 2**61 - 1
 
 _ROW_KEY = ["text_hash", "rest_hash"]
+_COPIES_PER_RUN = 1024
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ class Mix:
         The three replace input columns of the same names. No shard is split between partitions.
         """
         distinct = _keyed(self.docs).dropDuplicates(_ROW_KEY)
-        drawn = distinct.join(self.draws.select(*_ROW_KEY, "epoch", "shard", "position"), _ROW_KEY)
-        mixed = restored(drawn, self.docs, "epoch", "shard", "position")
+        draws = write_aside(self.draws.select(*_ROW_KEY, "epoch", "shard", "position"))
+        mixed = restored(lookup_join(draws, distinct, _ROW_KEY, "inner"), self.docs, "epoch", "shard", "position")
         return mixed.repartition("shard").sortWithinPartitions("shard", "position")
 
     def usage(self) -> DataFrame:
@@ -98,7 +99,7 @@ def plan_mix(
     if budget < 0 or min(max_epochs, block_words, 1 if num_shards is None else num_shards) < 1:
         raise ValueError("budget must not be negative, and max_epochs, num_shards and block_words must be positive")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = write_aside(_keyed(docs).select(*_ROW_KEY, "doc_id", _source_key(), size.alias("size")))
+    sized = write_aside(_numbered_copies(_keyed(docs).select(*_ROW_KEY, "doc_id", _source_key(), size.alias("size"))))
     quota = F.ceil(F.col("target") / block_words)
     sources = write_aside(_targets(sized, weight, budget, max_epochs).withColumn("quota", quota))
     if num_shards is None:
@@ -119,6 +120,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return working.withColumns({"text_hash": F.xxhash64("text"), "rest_hash": F.xxhash64(rest)})
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``copy`` number that tells equal ones apart, so that each gets a lot of its own.
+
+    Equal rows are counted before the shuffle and made again in short runs, so no task gets them all.
+    """
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_RUN))))
+    run = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN, "copies") - 1)
+    return runs.repartition(*_ROW_KEY, "first").select(*rows.columns, F.explode(run).alias("copy"))
+
+
 def _source_key() -> Column:
     """The source in a form that joins even if it is null, and sorts last then."""
     return F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name")).alias("source_key")
@@ -154,13 +166,13 @@ def _in_streams(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 
     A source is cut into stretches that are summed separately, so no task gets a whole source.
     """
-    lot = F.xxhash64(F.lit(seed), *_ROW_KEY)
+    lot = F.xxhash64(F.lit(seed), *_ROW_KEY, "copy")
     stretch_bits = shuffle_width(sized).bit_length() + 1
     dealt = sized.withColumns({"lot": lot, "stretch": F.shiftright(lot, 64 - stretch_bits)})
     stretch = ["source_key", "stretch"]
     before = F.sum("words").over(Window.partitionBy("source_key").orderBy("stretch")) - F.col("words")
     starts = dealt.groupBy(*stretch).agg(F.sum("size").alias("words")).select(*stretch, before.alias("start"))
-    so_far = Window.partitionBy(*stretch).orderBy("lot", *_ROW_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*stretch).orderBy("lot", *_ROW_KEY, "copy").rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("start") + F.sum("size").over(so_far) - F.col("size")
     return dealt.join(starts.join(sources, "source_key"), stretch).select(
         *_ROW_KEY, "doc_id", "size", "source_number", "source_size", "target", offset.alias("offset")
