@@ -1,17 +1,14 @@
-"""The command line: one command per job, whose arguments are the job function's own parameters."""
+"""The command line for the jobs on organization records."""
 
-import argparse
 import inspect
-import logging
-import os
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from importlib import import_module
-from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom import queries
+from keyloom.commands import Job, build_parser, run_command
 from keyloom.plans import (
     binary_jobs,
     check_jobs,
@@ -26,7 +23,8 @@ from keyloom.plans import (
 )
 from keyloom.streaming import loads, monitors
 
-Job = Callable[..., DataFrame]
+# Keys and records are short, so larger batches cross into Python faster. Spark still bounds a batch's bytes.
+DEFAULT_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "65536"}
 
 # What the parameter names that many jobs share mean.
 _MEANINGS = {
@@ -129,49 +127,7 @@ JOBS: Sequence[Job] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Parameters without a default become positional arguments, and the others options."""
-    parser = argparse.ArgumentParser(prog="keyloom", description="Load, validate and look up organization records.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in JOBS:
-        text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_argument(command, parameter)
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows")
-        command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
-    return parser
-
-
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.annotation is bool:
-        form = {"action": argparse.BooleanOptionalAction}
-    elif element_types := get_args(parameter.annotation):
-        form = {"type": element_types[0], "nargs": "+"}
-    else:
-        form = {"type": parameter.annotation}
-    meaning = _MEANINGS.get(parameter.name, "")
-    if parameter.default is inspect.Parameter.empty:
-        command.add_argument(parameter.name, help=meaning, **form)
-    else:
-        option = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(option, default=parameter.default, help=f"{meaning} (default: %(default)r)", **form)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job on the session that ``spark-submit`` or the Spark defaults configure."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, show, save = (arguments.pop(name) for name in ("job", "show", "save"))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("keyloom").setLevel(logging.INFO)
-    # A local session runs a task per core in one JVM, whose default of 1 GB in all is too little. Any memory
-    # setting of the user's takes precedence over this one.
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{os.cpu_count()}g")
-    spark = SparkSession.builder.appName(f"keyloom {job.__name__}").getOrCreate()
-    result = job(spark, **arguments)
-    if save:
-        result.write.parquet(save)
-        result = spark.read.parquet(save)
-    if show:
-        result.show(show, truncate=100)
+    """Run the job that the arguments name."""
+    parser = build_parser("keyloom", "Load, validate and look up organization records.", JOBS, _MEANINGS)
+    run_command(parser.parse_args(argv), DEFAULT_SETTINGS)

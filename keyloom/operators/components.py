@@ -18,6 +18,7 @@ from keyloom.operators.skew import lookup_join
 from keyloom.workspace import materialize, write_aside
 
 _BATCHES_PER_REWIRING = 50
+_EDGES_PER_BATCH = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def _remaining_edges(stars: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _rewire_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a bounded number of edges at a time, pair each node with the best one that these edges connect it to."""
-    for group in batched(filter(len, batches), _BATCHES_PER_REWIRING):
+    bounded = (batch.slice(at, _EDGES_PER_BATCH) for batch in batches for at in range(0, len(batch), _EDGES_PER_BATCH))
+    for group in batched(bounded, _BATCHES_PER_REWIRING):
         ends = pa.concat_arrays([batch[name] for name in ("a", "b") for batch in group]).dictionary_encode()
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[ends.indices] = pa.concat_arrays([batch[name] for name in ("a_rank", "b_rank") for batch in group])
