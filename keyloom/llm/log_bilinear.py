@@ -1,9 +1,9 @@
 """A log-bilinear network over numbered symbols (Mnih and Teh, ICML 2012), with its output factored by class.
 
 The vectors of the last few symbols, each scaled by its position's weights, add up to a prediction. An output's
-score is its vector's product with that prediction, plus its bias. Symbols are dealt in order into classes of
-equal size, and P(symbol) = P(class) P(symbol | class). Both factors are trained by noise-contrastive
-estimation, and both are normalised exactly when scoring, at the cost of two short matrix products.
+score is its vector's product with that prediction, plus its bias. Symbols are dealt in order into classes,
+and P(symbol) = P(class) P(symbol | class). Both factors are trained by noise-contrastive estimation, and both
+are normalised exactly when scoring, at the cost of two short matrix products.
 """
 
 import math
@@ -35,9 +35,9 @@ class LogBilinear:
         if dimensions < 2 or dimensions % 2 or context < 1:
             raise ValueError("dimensions must be positive and even, and context positive")
         self.n_symbols, self.dimensions, self.context = len(masses), dimensions, context
-        self.class_size = math.isqrt(len(masses) - 1) + 1
-        classes = np.arange(len(masses)) // self.class_size
+        self.classes = classes = _cheapest_classes(masses)
         self._members = np.bincount(classes)
+        self._firsts = offsets_of(self._members)
         class_shares = np.bincount(classes, masses) / masses.sum()
         slots = np.ceil(class_shares * _NOISE_TABLE).astype(np.int64)
         self._noise_classes = np.repeat(np.arange(len(slots)), slots)
@@ -71,13 +71,13 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each target after its row of ``contexts``."""
         inputs, positions, outputs, biases = self._parts(self.parameters)
-        classes = (targets // self.class_size).astype(np.uint16)
+        classes = self.classes.take(targets)
         by_class = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[by_class], np.arange(len(self._members) + 1))
-        contexts, places = contexts.take(by_class, axis=0), targets.take(by_class) % self.class_size
+        contexts, places = contexts.take(by_class, axis=0), (targets - self._firsts.take(classes)).take(by_class)
         logs, all_classes = np.empty(len(targets)), slice(self.n_symbols, None)
         for number, (start, end) in enumerate(pairwise(bounds.tolist())):
-            members = slice(number * self.class_size, number * self.class_size + self._members[number])
+            members = slice(self._firsts[number], self._firsts[number + 1])
             for first in range(start, end, _ROWS_IN_CACHE):
                 rows = slice(first, min(first + _ROWS_IN_CACHE, end))
                 predicted = np.einsum("bcd,cd->bd", inputs.take(contexts[rows], axis=0), positions).T
@@ -106,7 +106,7 @@ class LogBilinear:
 
     def _teams(self, targets: np.ndarray) -> np.ndarray:
         """The numbers of all examples, in rows whose targets have one class. -1 fills up a row."""
-        classes = (targets // self.class_size).astype(np.uint16)
+        classes = self.classes.take(targets)
         sizes = np.bincount(classes)
         bounds = offsets_of(sizes + -sizes % _TEAM)
         places = np.full(bounds[-1], -1)
@@ -115,8 +115,8 @@ class LogBilinear:
 
     def _contrasts(self, targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """For each target, the output of its class, then noise: members of that class, and classes by frequency."""
-        classes, shape = (targets // self.class_size)[:, None], (len(targets), _NOISE_SAMPLES)
-        members = classes * self.class_size + random.integers(self._members[classes], size=shape)
+        classes, shape = self.classes[targets, None].astype(np.int64), (len(targets), _NOISE_SAMPLES)
+        members = self._firsts[classes] + random.integers(self._members[classes], size=shape)
         rivals = random.choice(self._noise_classes, shape)
         return np.hstack([self.n_symbols + classes, members, self.n_symbols + rivals])
 
@@ -162,6 +162,16 @@ class _Parts(NamedTuple):
     biases: np.ndarray
 
 
+def _cheapest_classes(masses: np.ndarray) -> np.ndarray:
+    """Each symbol's class, such that common symbols lie in small ones.
+
+    Normalising a token takes a score for each class and for each member of its own. On average those are fewest
+    if the square roots of the shares of a class's members add up to one.
+    """
+    roots = np.sqrt(masses / masses.sum())
+    return np.unique(np.floor(np.cumsum(roots) - roots), return_inverse=True)[1].astype(np.uint16)
+
+
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * odds)
 

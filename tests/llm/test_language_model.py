@@ -47,6 +47,13 @@ def test_the_network_is_normalised_after_any_context():
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_common_symbols_lie_in_small_classes():
+    masses = 1 / np.arange(1, 4097)
+    classes = LogBilinear(masses, dimensions=2, context=1, seed=0).classes
+    sizes, cost_of_equal_classes = np.bincount(classes), 64 + 64
+    assert len(sizes) + np.average(sizes[classes], weights=masses) < 0.7 * cost_of_equal_classes
+
+
 def test_noise_contrastive_training_recovers_a_distribution():
     rng, truth = np.random.default_rng(2), np.array([[0.7, 0.1, 0.1, 0.05, 0.05], [0.05, 0.15, 0.2, 0.1, 0.5]])
     contexts = np.repeat([[0], [1]], 200_000, axis=0)
