@@ -1,5 +1,6 @@
 """Total order and row numbers without sending the rows, or any one group of them, through one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,19 @@ def range_sorted(rows: DataFrame, *order: str) -> DataFrame:
     )
 
 
+def range_number(value: Column, bounds: Sequence[object], bound_type: str) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by bisection. A struct's bounds are dicts."""
+    if not bounds:
+        return F.lit(0)
+    # As one JSON text, any number of bounds cross to the JVM in one call and become one constant.
+    listed = F.from_json(F.lit(json.dumps(bounds)), f"array<{bound_type}>")
+
+    def advanced(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))]), F.lit(0), advanced)
+
+
 def _total_before(amount: str, order: str, within: Sequence[str] = ()) -> Column:
     """The sum of ``amount`` over the earlier rows of a summary that has one row per partition or file."""
     return F.sum(amount).over(Window.partitionBy(*within).orderBy(order)) - F.col(amount)
