@@ -12,6 +12,11 @@ _MEANINGS = {
     "labelled": "documents with a lang to learn from",
     "training": "documents to learn from",
     "benchmark": "a Parquet table with item_id and text",
+    "labels": "a Parquet table with doc_id, quality and toxic",
+    "part": "the column whose values are reported apart",
+    "ledger": "the output of record-quality",
+    "policy": "the version of the quality policy",
+    "ratio": "how many times commoner a word must be than its variants",
     "embeddings": "a Parquet table with vec_id and embedding",
     "index": "the output of index-embeddings",
     "output": "where the result is published, replacing what was published there",
@@ -32,6 +37,10 @@ JOBS: Sequence[Job] = (
     jobs.deduplicate_documents,
     jobs.decontaminate,
     jobs.score_documents,
+    jobs.record_quality,
+    jobs.judge_quality,
+    jobs.audit_filters,
+    jobs.group_spellings,
     jobs.index_embeddings,
     jobs.search_embeddings,
     jobs.mix_sources,

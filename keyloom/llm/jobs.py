@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.llm import quality_rules
 from keyloom.llm.decontamination import find_contamination
+from keyloom.llm.filter_audit import STANDARD_FILTERS, audit_orders, failure_masks
 from keyloom.llm.html_extraction import extract_main_text
 from keyloom.llm.jaccard_join import drop_near_duplicates
 from keyloom.llm.language_id import UNDETERMINED, identify_languages, train_language_models
@@ -19,6 +21,7 @@ from keyloom.llm.mixing import named_weights, plan_mix
 from keyloom.llm.neighbours import build_index, exact_neighbours, nearest_neighbours, recall
 from keyloom.llm.piece_lattice import Vocabulary
 from keyloom.llm.revisits import resolve_revisits
+from keyloom.llm.spelling_variants import group_variants, letter_runs
 from keyloom.llm.substring_dedup import remove_repeated_passages
 from keyloom.llm.warc import read_warc
 from keyloom.operators.skew import spread_for_parsing
@@ -85,6 +88,48 @@ def score_documents(spark: SparkSession, documents: str, training: str, output:
     return _published(scored, output, perplexity="pow(10, -sum(score) / sum(n_tokens))")
 
 
+def record_quality(spark: SparkSession, documents: str, output: str) -> DataFrame:
+    """Measure each document and note the quality rules that it breaks, in a ledger for any policy to judge."""
+    return _published(quality_rules.build_ledger(_read(spark, documents)), output, flawless="count_if(failures = 0)")
+
+
+def judge_quality(
+    spark: SparkSession, ledger: str, output: str, policy: int = quality_rules.STANDARD_POLICY.version
+) -> DataFrame:
+    """Keep the documents of a ledger that a version of the policy accepts.
+
+    The dataset ``rejected`` has the others' measurements and reasons, ``ablations`` what each rule is worth, and
+    ``changes`` the differences from the version before.
+    """
+    if policy not in quality_rules.POLICIES:
+        raise ValueError(f"Unknown policy {policy}; choose from {sorted(quality_rules.POLICIES)}")
+    entries, chosen = _read(spark, ledger), quality_rules.POLICIES[policy]
+    judged = quality_rules.apply_policy(entries, chosen)
+    changes = quality_rules.compare_policies(entries, quality_rules.POLICIES.get(policy - 1, chosen), chosen)
+    with publish(spark, output) as draft:
+        draft.alongside(draft.write_table, "ablations", quality_rules.ablate(entries, chosen))
+        draft.alongside(draft.write_table, "changes", changes)
+        rejected = draft.write_table("rejected", judged.where("NOT kept").drop("text", "kept"))
+        kept = draft.write_table("documents", judged.where("kept").drop("kept"))
+        draft.report(policy=policy, documents=kept.count(), rejected=rejected.count())
+    return kept
+
+
+def audit_filters(spark: SparkSession, documents: str, output: str, labels: str = "", part: str = "lang") -> DataFrame:
+    """Show what the standard filters would keep and lose at each step of each order in which they could run."""
+    masks = failure_masks(_read(spark, documents), STANDARD_FILTERS, part)
+    audit = audit_orders(masks, STANDARD_FILTERS, _read(spark, labels, "labels") if labels else None)
+    return _published(audit, output, "steps", parts="count(DISTINCT part)")
+
+
+def group_spellings(
+    spark: SparkSession, documents: str, output: str, min_length: int = 7, min_count: int = 2, ratio: int = 10
+) -> DataFrame:
+    """List the corpus's long words, each with the far commoner spelling, if any, that is one edit away."""
+    words = group_variants(letter_runs(_read(spark, documents), min_length), min_length, min_count, ratio)
+    return _published(words, output, "words", variants="count(form)")
+
+
 def index_embeddings(spark: SparkSession, embeddings: str, output: str, shard_size: int = 4096) -> DataFrame:
     """Build and store a neighbour index, and list how many vectors each of its shards holds."""
     shards = build_index(_read(spark, embeddings, "embeddings"), shard_size)

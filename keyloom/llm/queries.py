@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.decontamination import find_contamination
+from keyloom.llm.filter_audit import STANDARD_FILTERS, audit_orders, failure_masks
 from keyloom.llm.html_extraction import extract_main_text
 from keyloom.llm.jaccard_join import jaccard_components
 from keyloom.llm.language_id import identify_languages, train_language_models
@@ -12,16 +13,18 @@ from keyloom.llm.line_dedup import remove_repeated_chunks
 from keyloom.llm.mixing import Mix, cycled_weights, plan_mix
 from keyloom.llm.neighbours import build_index, nearest_neighbours
 from keyloom.llm.piece_lattice import Vocabulary
+from keyloom.llm.quality_rules import BASE_POLICY, STANDARD_POLICY, apply_policy, build_ledger
 from keyloom.llm.substring_dedup import remove_repeated_passages
 from keyloom.llm.words import WHITE_SPACE, WORD
 from keyloom.operators.skew import spread_for_parsing
+from keyloom.workspace import write_aside
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables, spread over the cores if it is small and lies in too few files.
 
-    They are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text), ``pages``
-    (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+    They are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
+    (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
     """
     return spread_for_parsing(spark.read.parquet(f"{folder}/{name}.parquet"))
 
@@ -96,6 +99,20 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each language, what the five standard filters keep and lose at each step of each of their 120 orders."""
+    masks = failure_masks(read_table(spark, sf_dir, "documents"), STANDARD_FILTERS, part="lang")
+    return audit_orders(masks, STANDARD_FILTERS, read_table(spark, sf_dir, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's main measurements, whether the base policy rejects it and whether the standard one keeps it."""
+    ledger = write_aside(build_ledger(read_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text"))
+    base_failed = (~BASE_POLICY.keeps(F.col("failures"))).alias("base_failed")
+    measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return apply_policy(ledger, STANDARD_POLICY).select("doc_id", *measurements, base_failed, "kept", "broken_rules")
+
+
 # DuckDB SQL that restates the queries with exact results, for tables whose ids are unique.
 
 _SHINGLES_SQL = f"""
@@ -158,3 +175,79 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (cut) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH RECURSIVE texts AS (SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text FROM documents),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 3 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')
+    ) AS failed
+    FROM (SELECT *, regexp_extract_all(text, '{WORD}') AS words FROM texts) LEFT JOIN labels USING (doc_id)
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+),
+applied AS (
+    SELECT *, strpos(filter_order, letter)::INT AS step,
+        length(regexp_extract(filter_order, '^[^ ' || failed || ']*')) + 1 AS removed_at
+    FROM judged, orders, letters WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step, count(*) FILTER (removed_at > step) AS kept,
+    count(*) FILTER (removed_at = step) AS removed,
+    count(*) FILTER (removed_at < step AND contains(failed, letter)) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+    count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM applied GROUP BY part, filter_order, step, letter
+"""
+
+QUALITY_VERDICTS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, text, regexp_extract_all(text, '{WORD}') AS words,
+        list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '{WORD}')) AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n FROM texts),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING)
+        AS passage
+    FROM placed
+),
+counted AS (SELECT *, place + 8 <= n AND count(*) OVER (PARTITION BY doc_id, passage) > 1 AS repeats FROM windows),
+covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS hit FROM counted),
+by_words AS (
+    SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
+        count(*) FILTER (hit) AS n_repeat_words, count(*) FILTER (NOT regexp_matches(word, '\pL')) AS letterless
+    FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+),
+judged AS (
+    SELECT *, len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        len(list_filter(lines, lambda line: regexp_matches(line, '^({WHITE_SPACE})?[-*•]'))) AS bullets,
+        len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)({WHITE_SPACE})?$'))) AS ellipses,
+        list_filter([
+            if(n_words < 20, 'too_short', NULL),
+            if(100 * n_repeat_words > 30 * n_words, 'repeated_passages', NULL),
+            if(10 * n_symbols > n_words, 'symbols', NULL),
+            if(2 * len(regexp_extract_all(text, '\p{{Lu}}')) > word_chars, 'capitals', NULL),
+            if(5 * letterless > n_words, 'letterless_words', NULL),
+            if(10 * n_dup_lines > 3 * len(lines), 'repeated_lines', NULL),
+            if(word_chars < 3 * n_words OR word_chars > 10 * n_words, 'word_length', NULL),
+            if(10 * bullets > 9 * len(lines), 'bullet_lines', NULL),
+            if(10 * ellipses > 3 * len(lines), 'ellipsis_lines', NULL),
+            if(4 * n_symbols > word_chars, 'mostly_symbols', NULL)
+        ], lambda rule: rule IS NOT NULL) AS broken
+    FROM texts JOIN by_words USING (doc_id)
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    list_has_any(broken, ['too_short', 'repeated_passages']) AS base_failed,
+    NOT base_failed AND NOT list_has_any(broken, ['capitals', 'mostly_symbols']) AND len(broken) <= 1 AS kept,
+    coalesce(array_to_string(broken, ','), '') AS broken_rules
+FROM judged
+"""

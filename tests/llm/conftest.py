@@ -6,6 +6,7 @@ from tests.llm.made_up import DOCUMENTS, odd_documents
 
 SCHEMAS = {
     "documents": DOCUMENTS,
+    "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
@@ -28,6 +29,7 @@ def odd_corpus(spark, tmp_path_factory):
     leaked = next(text for doc_id, text, *_ in odd_documents() if doc_id == 100)
     tables = {
         "documents": odd_documents(),
+        "labels": [(100, 1, 0), (100, 1, 0), (300, None, 1), (None, 1, None)],
         "benchmark": [(1, " ".join(leaked.split()[10:30])), (None, None)],
         "pages": [(1, "http://a/", "<p>Text 🙂"), (1, "http://a/", "<p>Text 🙂"), (None, None, None)],
         "embeddings": [(0, [1.0]), (0, [1.0]), (1, [2.0]), (100, None), (None, [1.0])],

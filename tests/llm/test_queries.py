@@ -26,12 +26,20 @@ COLUMNS = {
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double"
     ),
+    "filter_interactions": (
+        "part string, filter_order string, step int, kept bigint, removed bigint, redundant bigint, "
+        "unique_fails bigint, good_lost bigint, toxic_lost bigint, shapley bigint"
+    ),
+    "quality_verdicts": (
+        "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+        "n_repeat_words bigint, base_failed boolean, kept boolean, broken_rules string"
+    ),
 }
 
 
 @pytest.mark.parametrize("name", COLUMNS)
 def test_awkward_and_empty_tables(large_spark, odd_corpus, empty_corpus, name):
-    n_rows = {"nearest_embeddings": 1, "page_articles": 3}.get(name, len(odd_documents()))
+    n_rows = {"nearest_embeddings": 1, "page_articles": 3, "filter_interactions": 2400}.get(name, len(odd_documents()))
     for folder, expected_rows in ((odd_corpus, n_rows), (empty_corpus, 0)):
         result = getattr(queries, name)(large_spark, folder)
         rows = result.collect()
@@ -40,10 +48,10 @@ def test_awkward_and_empty_tables(large_spark, odd_corpus, empty_corpus, name):
         assert all(row[column] is not None for row in rows for column in computed)
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_components", "benchmark_contamination", "repeated_passages"])
+@pytest.mark.parametrize("name", [name for name in COLUMNS if hasattr(queries, f"{name.upper()}_SQL")])
 def test_exact_results_match_their_sql(spark, sample_folder, name):
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "labels", "benchmark"):
             database.read_parquet(f"{sample_folder}/{table}.parquet").create_view(table)
         expected = database.sql(getattr(queries, f"{name.upper()}_SQL")).fetchall()
     assert rows_of(getattr(queries, name)(spark, sample_folder)) == sorted(expected)
