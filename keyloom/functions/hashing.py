@@ -1,51 +1,38 @@
 """The 64-bit FNV-1a key hash, which routes records to shards.
 
-Spark has neither FNV nor a wrapping 64-bit multiplication, and folding bytes with ``aggregate`` runs
-interpreted. An unrolled expression still needs that fold for long keys, which takes it out of whole-stage code
-generation. An Arrow UDF that advances a whole batch of keys one byte at a time is faster than either.
+Spark has neither FNV nor a wrapping 64-bit multiplication, and its expressions reach single bytes only by copying
+them. So the loop is a Java function, which costs about as much as Spark's own hashes.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
 
-from keyloom.functions.buffers import bytes_and_offsets
+from keyloom.functions.jvm_functions import JavaFunction
 from keyloom.record import DEFAULT_SHARDS
 
 # The published parameters of 64-bit FNV.
 FNV_OFFSET_BASIS = 0xCBF29CE484222325
 FNV_PRIME = 0x100000001B3
 
-
-def _fnv1a(keys: pa.Array, width: type = np.uint64) -> np.ndarray:
-    """The low bits of the hashes, as many as fit ``width``. They do not depend on the higher ones."""
-    data, offsets = bytes_and_offsets(keys)
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(lengths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")[::-1]
-    starts = offsets[longest_first]
-    basis, prime = np.array([FNV_OFFSET_BASIS, FNV_PRIME], np.uint64).astype(width)
-    states = np.full(len(keys), basis)
-    for step, unfinished in enumerate(len(keys) - np.cumsum(np.bincount(lengths))[:-1]):
-        active = states[:unfinished]
-        active ^= data[step:].take(starts[:unfinished])
-        active *= prime
-    hashes = np.empty_like(states)
-    hashes[longest_first] = states
-    return hashes
+_fnv1a = JavaFunction(
+    "Fnv1a",
+    "bigint",
+    f"""
+    long state = {FNV_OFFSET_BASIS:#x}L;
+    if (argument != null) {{
+        for (byte next : (byte[]) argument) state = (state ^ (next & 255)) * {FNV_PRIME:#x}L;
+    }}
+    return Long.valueOf(state);
+    """,
+)
 
 
 def key_hash(key: Column | str) -> Column:
-    """The 64 bits of the hash of a key's UTF-8 bytes, in a signed ``bigint``."""
-
-    @F.arrow_udf(LongType())
-    def fnv1a(keys: pa.Array) -> pa.Array:
-        return pa.array(_fnv1a(keys).view(np.int64))
-
-    return fnv1a(key)
+    """The 64 bits of the hash of a key's UTF-8 bytes, in a signed ``bigint``. A null key hashes as the empty one."""
+    return _fnv1a((F.col(key) if isinstance(key, str) else key).cast("binary"))
 
 
 def hash_order(key: Column | str) -> Column:
@@ -53,19 +40,24 @@ def hash_order(key: Column | str) -> Column:
     return key_hash(key).bitwiseXOR(F.lit(-(2**63)))
 
 
+def unsigned_remainder(value: Column, modulus: Column | int) -> Column:
+    """A ``bigint``, taken as unsigned, modulo an ``int``. Halving it first keeps the arithmetic within range."""
+    return ((F.shiftrightunsigned(value, 1) % modulus * 2 + value.bitwiseAND(1)) % modulus).cast("int")
+
+
 def shard_of(key: Column | str, num_shards: int = DEFAULT_SHARDS) -> Column:
     """The key's unsigned hash modulo ``num_shards``."""
     if num_shards < 1:
         raise ValueError(f"num_shards must be positive, not {num_shards}")
-    width = np.uint64 if 256 % num_shards else np.uint8
-
-    @F.arrow_udf(IntegerType())
-    def shard(keys: pa.Array) -> pa.Array:
-        return pa.array((_fnv1a(keys, width) % np.uint64(num_shards)).astype(np.int32))
-
-    return shard(key)
+    if num_shards.bit_count() == 1:
+        return key_hash(key).bitwiseAND(num_shards - 1).cast("int")
+    return unsigned_remainder(key_hash(key), num_shards)
 
 
 def shards_of_literals(keys: Sequence[str], num_shards: int) -> list[int]:
     """:func:`shard_of` for a few keys at hand, to choose files before any job runs."""
-    return (_fnv1a(pa.array(keys, pa.string())) % np.uint64(num_shards)).tolist()
+
+    def step(state: int, byte: int) -> int:
+        return (state ^ byte) * FNV_PRIME % 2**64
+
+    return [reduce(step, key.encode(), FNV_OFFSET_BASIS) % num_shards for key in keys]

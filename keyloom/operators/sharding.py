@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.hashing import key_hash, shard_of
+from keyloom.functions.hashing import key_hash, shard_of, unsigned_remainder
 from keyloom.functions.wire_encoding import framed_size
 from keyloom.operators.messages import scan_lists
 from keyloom.record import DEFAULT_SHARDS
@@ -68,9 +68,8 @@ def shard_loads(records: DataFrame, shard_counts: Sequence[int]) -> DataFrame:
     """For each shard count and shard: records, keys, and ``load_ratio``, its records relative to an even spread."""
     keys = records.groupBy("org").count().select("count", key_hash("org").alias("hash"))
     options = f"explode(array({', '.join(map(str, sorted(set(shard_counts))))})) AS num_shards"
-    # The hash is unsigned: halving it first keeps the arithmetic within a signed bigint.
-    shard = "int((shiftrightunsigned(hash, 1) % num_shards * 2 + (hash & 1)) % num_shards) AS shard"
-    placed = keys.selectExpr("*", options).selectExpr("num_shards", shard, "count")
+    shard = unsigned_remainder(F.col("hash"), F.col("num_shards")).alias("shard")
+    placed = keys.selectExpr("*", options).select("num_shards", shard, "count")
     every_shard = records.sparkSession.sql(f"SELECT {options}").selectExpr(
         "num_shards", "explode(sequence(0, num_shards - 1)) AS shard"
     )

@@ -27,7 +27,7 @@ def zero_filled(values):
 
 def fnv1a(key):
     state = 0xCBF29CE484222325
-    for byte in key.encode():
+    for byte in key.encode() if isinstance(key, str) else key:
         state = (state ^ byte) * 0x100000001B3 % 2**64
     return state
 

@@ -1,9 +1,11 @@
 """The key hash and the shards derived from it."""
 
+import random
+
 import pytest
 
-from keyloom.functions.hashing import hash_order, key_hash, shard_of
-from tests.helpers import rows_of
+from keyloom.functions.hashing import hash_order, key_hash, shard_of, shards_of_literals
+from tests.helpers import executed_plan, rows_of
 from tests.odd_tables import KEYS
 from tests.plain_codecs import fnv1a
 
@@ -34,3 +36,20 @@ def test_hash_order_is_unsigned(spark):
 def test_shard_count_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         shard_of("org", 0)
+
+
+def test_any_bytes_of_any_length(spark):
+    rng = random.Random(1)
+    keys = [None, *map(rng.randbytes, [*range(70), 100_000])]
+    texts = spark.createDataFrame(enumerate(keys), "number int, key binary").selectExpr("number", "string(key) AS org")
+    hashed = rows_of(texts, "number", key_hash("org"))
+    assert [value % 2**64 for _, value in hashed] == [fnv1a(key or b"") for key in keys]
+
+
+def test_keys_at_hand_get_the_same_shards():
+    assert shards_of_literals(KEYS, 48) == [fnv1a(key) % 48 for key in KEYS]
+
+
+def test_hashing_stays_in_whole_stage_code(spark):
+    plan = executed_plan(spark.range(9).selectExpr("string(id) AS org").select(shard_of("org", 48)))
+    assert plan.startswith("*(1) Project") and "Python" not in plan
