@@ -9,6 +9,8 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.workspace import scratch_run
+
 Job = Callable[..., DataFrame]
 
 
@@ -46,7 +48,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 def run_command(parsed: argparse.Namespace, default_settings: Mapping[str, str] | None = None) -> None:
     """Run one job on the session that ``spark-submit`` or the Spark defaults configure.
 
-    The ``default_settings`` apply where the user has set nothing.
+    The ``default_settings`` apply where the user has set nothing. The job's intermediate results go when it ends.
     """
     arguments = dict(vars(parsed))
     job, show, save = (arguments.pop(name) for name in ("job", "show", "save"))
@@ -58,9 +60,10 @@ def run_command(parsed: argparse.Namespace, default_settings: Mapping[str, str]
     spark = SparkSession.builder.appName(f"keyloom {job.__name__}").getOrCreate()
     for name, value in (default_settings or {}).items():
         spark.conf.set(name, spark.conf.get(name, value))
-    result = job(spark, **arguments)
-    if save:
-        result.write.parquet(save)
-        result = spark.read.parquet(save)
-    if show:
-        result.show(show, truncate=100)
+    with scratch_run():
+        result = job(spark, **arguments)
+        if save:
+            result.write.parquet(save)
+            result = spark.read.parquet(save)
+        if show:
+            result.show(show, truncate=100)

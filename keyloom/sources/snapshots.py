@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import copy_context
 from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import reduce
@@ -99,7 +100,7 @@ class Draft(Snapshot):
 
     def alongside(self, step: Callable[..., Any], *arguments: Any) -> Future:
         """Start a step that others don't depend on, so that no step's last tasks leave the cluster idle."""
-        started = self._threads.submit(inheritable_thread_target(self.spark)(step), *arguments)
+        started = self._threads.submit(copy_context().run, inheritable_thread_target(self.spark)(step), *arguments)
         self._steps.append(started)
         return started
 

@@ -2,6 +2,7 @@
 
 Each batch publishes one version that holds its data, the running totals and the batch's number. When Spark
 replays a batch after a stop, the number shows whether it was published, so nothing is lost or counted twice.
+What a batch stages on the way is removed with it, so a stream can run for ever.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.sources.filesystem import is_folder, qualified
 from keyloom.sources.snapshots import Draft, Snapshot, current, publish, published
 from keyloom.streaming.arrivals import Arrivals
+from keyloom.workspace import scratch_run
 
 DEFAULT_RUN = "default"
 
@@ -36,8 +38,9 @@ def run_batches(
     """
     spark = arrivals.stream.sparkSession
     checkpoint = f"{qualified(spark, output)}/_runs/{run}"
-    _begin_or_resume(spark, output, run, checkpoint, start)
-    catch_up(published(spark, output))
+    with scratch_run():
+        _begin_or_resume(spark, output, run, checkpoint, start)
+        catch_up(published(spark, output))
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         base = published(spark, output)
@@ -45,7 +48,7 @@ def run_batches(
             # Spark rebuilds the state of a replayed batch only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with publish(spark, output, base) as draft:
+        with scratch_run(), publish(spark, output, base) as draft:
             draft.properties["stream"]["last_batch"] = number
             apply(draft, arrivals.unpack(batch))
 

@@ -1,12 +1,22 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor, but not their run."""
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What the innermost open run must do when it ends.
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
@@ -22,19 +32,59 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_run() -> Iterator[None]:
+    """Remove, on leaving, the intermediate results that were made inside the block, whether or not it failed.
+
+    DataFrames that rest on them must be written or collected before that. Runs nest, and each removes only what it
+    made itself, so runs in other threads and applications are not disturbed. Outside any run, results stay.
+    """
+    with ExitStack() as releases:
+        token = _releases.set(releases)
+        try:
+            yield
+        finally:
+            _releases.reset(token)
+
+
+def at_end_of_run(release: Callable[..., object], *arguments: object) -> None:
+    """Have the current :func:`scratch_run`, if there is one, call ``release`` when it ends."""
+    if releases := _releases.get():
+        releases.callback(release, *arguments)
+
+
 def scratch_location(spark: SparkSession) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/keyloom-{uuid.uuid4().hex}"
+    """A location in the shared folder that nothing has used yet, and that lasts as long as the current run."""
+    location = f"{shared_folder(spark)}/keyloom-{uuid.uuid4().hex}"
+    at_end_of_run(_remove, spark, location)
+    return location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint and cut their lineage."""
+    """Compute ``rows`` once into a reliable checkpoint, which cuts their lineage and keeps their partitions."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    checkpoint = kept._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if checkpoint.isDefined():
+        at_end_of_run(_remove, rows.sparkSession, checkpoint.get())
+    return kept
 
 
 def write_aside(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table. Unlike a checkpoint, it tells Spark their true size."""
+    """Compute ``rows`` once into a Parquet table.
+
+    Unlike a checkpoint it is compressed and tells Spark its true size, and each use reads only the columns and
+    pages that it needs.
+    """
     location = scratch_location(rows.sparkSession)
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Scratch that cannot be removed is no reason to fail a run whose work is done, or to hide why it failed."""
+    try:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    except Py4JError as error:
+        log.warning("Could not remove the intermediate results in %s: %s", own_folder, error)

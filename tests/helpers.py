@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from keyloom.sources.snapshots import published
+from keyloom.workspace import shared_folder
 
 
 def rows_of(table, *columns):
@@ -16,6 +17,34 @@ def executed_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plan_nodes(table):
+    """Compute ``table``, and give each node of its final plan, with the names of the nodes above it."""
+
+    def walk(node, above):
+        yield node, above
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            below = [node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan()]
+        else:
+            below = [node.children().apply(number) for number in range(node.children().size())]
+        for child in below:
+            yield from walk(child, [name, *above])
+
+    table.collect()
+    return list(walk(table._jdf.queryExecution().executedPlan(), []))
+
+
+def rows_scanned(table):
+    """How many rows the Parquet reader hands over while ``table`` is computed."""
+    scans = [node for node, _ in plan_nodes(table.select("*")) if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def scratch_files(spark):
+    """The data files in the session's shared folder."""
+    return {str(file) for file in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+
+
 def write_files(folder, contents):
     """Create files from a mapping of names to text or bytes, and return the folder."""
     for name, content in contents.items():

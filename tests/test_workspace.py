@@ -1,10 +1,13 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and when they go away."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 
-from keyloom.workspace import SHARED_FOLDER_SETTING, shared_folder, write_aside
+from keyloom.sources.snapshots import publish
+from keyloom.workspace import SHARED_FOLDER_SETTING, materialize, scratch_run, shared_folder, write_aside
+from tests.helpers import scratch_files
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -16,3 +19,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_run_removes_what_it_and_its_steps_made_and_nothing_else(spark, tmp_path):
+    rows = spark.range(0, 3, 1, 1)
+    with scratch_run():
+        outer = write_aside(rows)
+        with pytest.raises(ZeroDivisionError), scratch_run(), publish(spark, tmp_path) as draft:
+            with ThreadPoolExecutor() as other_thread:
+                foreign = other_thread.submit(materialize, rows).result()
+            before = scratch_files(spark)
+            for keep in (write_aside, materialize):
+                assert keep(rows).count() == draft.alongside(keep, rows).result().count() == 3
+            assert len(scratch_files(spark) - before) == 4
+            raise ZeroDivisionError
+        assert scratch_files(spark) == before and outer.count() == 3
+    assert len(before - scratch_files(spark)) == 1 and foreign.count() == 3
