@@ -1,6 +1,6 @@
 """Files that hold a binary list or a binary map. Parts concatenate, in name order, to one valid file."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from keyloom.functions import wire_encoding as wire
-from keyloom.functions.wire_decoding import WireFault, frames
 from keyloom.operators.faults import in_pieces, strictly_sound
 from keyloom.operators.messages import scan_lists, with_message
 from keyloom.operators.ordering import numbered_across_files, range_sorted
-from keyloom.sources.filesystem import File, is_folder, make_folder, open_file
-from keyloom.sources.part_files import FileFormat, write_empty_part, write_parts
+from keyloom.sources.filesystem import is_folder, make_folder, open_file
+from keyloom.sources.frame_cuts import BETWEEN_FRAMES
+from keyloom.sources.part_files import FileFormat, Form, write_forms, write_parts
 from keyloom.sources.snapshots import Draft, resolve
 from keyloom.sources.tables import is_table, read_landed
-from keyloom.sources.whole_files import Piece, RawFiles, cut_each, piece_bytes
+from keyloom.sources.whole_files import RawFiles, cut_in_parallel, piece_bytes
 
 BINARY = FileFormat(".pro")
 
@@ -36,31 +36,7 @@ def read_binary_files(spark: SparkSession, location: str, layout: str, with_empt
 
 def load_binary_files(files: RawFiles, with_empty: bool = False) -> DataFrame:
     """Raw files as rows. Large ones come in pieces that are decoded in parallel."""
-    return files.read(lambda large: cut_each(large, cut_between_frames, piece_bytes(files.spark)), with_empty)
-
-
-def cut_between_frames(file: File, size: int) -> Iterator[Piece]:
-    """Hop from length to length. The format has no markers by which a reader could start in the middle.
-
-    A piece outgrows ``size`` only for a field that says it is longer, and that the rest of the file can hold.
-    """
-    start, records, wanted = 0, 0, size
-    with open_file(file.uri) as stream:
-        while start < file.size:
-            window, count = stream.read_at(min(wanted, file.size - start), start), 0
-            try:
-                for _ in frames(memoryview(window)):
-                    count += 1
-                length = len(window)
-            except WireFault as fault:
-                length = fault.field_start
-                if not length and fault.needed and start + fault.needed <= file.size:
-                    wanted = fault.needed + size
-                    continue
-            yield Piece(file.uri, start, start + (length or len(window)), records)
-            if not length:
-                return
-            start, records, wanted = start + length, records + count, size
+    return files.read(lambda large: cut_in_parallel(large, BETWEEN_FRAMES, piece_bytes(files.spark)), with_empty)
 
 
 def rewrite_files(draft: Draft, dataset: str, files: DataFrame, source: str) -> DataFrame:
@@ -85,17 +61,20 @@ def rewrite_files(draft: Draft, dataset: str, files: DataFrame, source: str) ->
     return written.withColumn("file_id", F.concat(F.lit(root), old_name))
 
 
+def list_form(folder: str) -> Form:
+    """Records that have their message in ``payload``, as a binary list."""
+    return Form(wire.framed("payload"), folder, BINARY)
+
+
 def write_list(ordered: DataFrame, folder: str) -> None:
     """Write range-sorted records, repeats included, as a binary list."""
-    write_parts(with_message(ordered), wire.framed("payload"), folder, BINARY)
-    write_empty_part(folder, BINARY)
+    write_forms(with_message(ordered), list_form(folder))
 
 
 def write_map(keyed: DataFrame, folder: str) -> None:
     """Write one record per key as a binary map. Entry order is free, so nothing is shuffled."""
     entries = with_message(keyed.sortWithinPartitions("org")).select(wire.map_entry("org", "payload").alias("entry"))
-    write_parts(entries, wire.framed("entry"), folder, BINARY)
-    write_empty_part(folder, BINARY)
+    write_forms(entries, Form(wire.framed("entry"), folder, BINARY))
 
 
 def read_in_order(files: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from keyloom.operators.csv_lines import typed_records
 from keyloom.operators.faults import records_before
 from keyloom.record import NAMES
 from keyloom.sources.filesystem import open_file
-from keyloom.sources.part_files import PART_NAME, FileFormat, write_empty_part, write_parts
+from keyloom.sources.part_files import PART_NAME, FileFormat, Form, write_forms
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import is_table, read_landed
 from keyloom.sources.whole_files import PIECE_SCHEMA, Piece, RawFiles, piece_bytes
@@ -112,8 +112,7 @@ def _follow_blocks(blocks: pa.Table) -> pa.Table:
 
 def write_records(records: DataFrame, folder: str) -> None:
     """Write records, in the order in which they lie, as CSV files that each have the usual header."""
-    write_parts(records, csv_text.csv_line(*NAMES), folder, RECORDS)
-    write_empty_part(folder, RECORDS)
+    write_forms(records, Form(csv_text.csv_line(*NAMES), folder, RECORDS))
 
 
 def read_written_records(spark: SparkSession, location: str) -> DataFrame:
@@ -122,10 +121,14 @@ def read_written_records(spark: SparkSession, location: str) -> DataFrame:
     return typed_records(lines.where("pos > 1")).select(*NAMES)
 
 
+def key_list_form(folder: str) -> Form:
+    """Records as a headerless list of their keys."""
+    return Form(csv_text.csv_line("org"), folder, KEY_LIST)
+
+
 def write_key_list(ordered: DataFrame, folder: str) -> None:
     """Write the keys of range-sorted records, repeats included."""
-    write_parts(ordered, csv_text.csv_line("org"), folder, KEY_LIST)
-    write_empty_part(folder, KEY_LIST)
+    write_forms(ordered, key_list_form(folder))
 
 
 def read_probes(spark: SparkSession, location: str) -> DataFrame:

@@ -2,17 +2,22 @@
 
 Each piece is completed to a document, so that all pieces are sound exactly if the file is, and together hold its
 records. Cuts fall between the elements of the ``org`` array, and at any depth within other members.
+
+All blocks of a file are skimmed at once. A block cannot know whether it starts in a string, after a backslash, or how
+deep. But only the outermost levels of a document matter, so it makes a reading for each of the few cases that differ.
+Going from summary to summary then shows which reading of each block was true.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from keyloom.operators.envelopes import ENVELOPE_OPEN
 from keyloom.sources.filesystem import File, open_file
-from keyloom.sources.whole_files import Piece
+from keyloom.sources.whole_files import Block, Cutting, Piece
 
 _SPACE = b" \t\r\n"
 _RECORDS_NAME = re.compile(rb'"(?:o|\\u006[fF])(?:r|\\u0072)(?:g|\\u0067)"')
@@ -20,9 +25,45 @@ _LONGEST_NAME = 20
 _IN_RECORDS = b"{["
 _CLOSERS = bytes.maketrans(b"{[", b"}]")
 
+# Depths 0 to 2 hold the document, its members and their elements. A block that stays below them reads alike anywhere.
+_INNER_DEPTH = 3
+
+# A reading that leaves more brackets open is not sent on. Should it be the true one, its block is skimmed again.
+_MOST_OPENED = 1024
+
 # For each byte, whether it shapes a document and how it changes the depth.
 _IS_PUNCTUATION = bytes(byte in b'"{}[],' for byte in range(256))
-_NESTING = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)])
+_NESTING = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int8)
+
+
+class _Comma(NamedTuple):
+    """A comma, how many outer brackets its block has ``closed`` before it and which it has ``opened``."""
+
+    offset: int
+    closed: int
+    opened: str
+    elements: int
+    between_objects: bool
+
+
+class _Reading(NamedTuple):
+    """What a block holds if it starts in a given state. Members are known by their offsets, and -1 stands for none.
+
+    ``end`` is that of the document. ``member`` is the last member to start here and ``records_member`` the last of
+    those named ``org``. ``elements`` counts the commas between the elements of the last member. ``leading_end`` ends
+    the last object among the elements that come before any comma that ``parts_members``.
+    """
+
+    closed: int
+    opened: str
+    end: int
+    member: int
+    records_member: int
+    elements: int
+    leading_end: int
+    parts_members: bool
+    last_comma: _Comma | None
+    last_element_comma: _Comma | None
 
 
 class _Cut(NamedTuple):
@@ -35,9 +76,159 @@ class _Cut(NamedTuple):
     between_objects: bool
 
 
-def cut_envelope(file: File, size: int) -> Iterator[Piece]:
-    """Pieces of about ``size`` bytes. A file that is plainly no single object gives one invalid piece of no bytes."""
-    outline = _Outline(file, size)
+def _text_from(stream: pa.NativeFile, offset: int) -> bytes:
+    """The first few bytes from ``offset`` on, after any white space."""
+    text = b""
+    while len(text) < _LONGEST_NAME and (more := stream.read_at(4096, offset)):
+        text, offset = (text + more).lstrip(_SPACE), offset + len(more)
+    return text
+
+
+class _Text:
+    """A block with its escaped backslashes and quotes blanked out, and its punctuation, in strings or not."""
+
+    def __init__(self, stream: pa.NativeFile, start: int, end: int, escaped: bool):
+        self.stream, self.start = stream, start
+        raw = b"\\" * escaped + stream.read_at(end - start, start)
+        self.bytes = raw.replace(b"\\\\", b"__").replace(b'\\"', b"__")[escaped:]
+        self.places = np.flatnonzero(np.frombuffer(self.bytes.translate(_IS_PUNCTUATION), bool))
+        self.marks = np.frombuffer(self.bytes, np.uint8)[self.places]
+        self.is_quote = self.marks == ord('"')
+        self.after_odd_quotes = np.logical_xor.accumulate(self.is_quote)
+
+    def names_records(self, place: int) -> bool:
+        """Whether the name that follows the mark at ``place`` is ``org``."""
+        name = self.bytes[place + 1 : place + 100].lstrip(_SPACE)
+        if len(name) < _LONGEST_NAME:
+            name = _text_from(self.stream, self.start + place + 1)
+        return bool(_RECORDS_NAME.match(name))
+
+
+class _Shape:
+    """The brackets and commas that lie outside a block's strings, with the depth after each relative to its start."""
+
+    def __init__(self, text: _Text, in_string: bool):
+        outside = ~text.is_quote & (text.after_odd_quotes == in_string)
+        self._text, self._places, self._marks = text, text.places[outside], text.marks[outside]
+        self._may_name = np.append(text.is_quote, True)[1:][outside]
+        self._rises = np.cumsum(_NESTING[self._marks], dtype=np.int32)
+        self.lowest = int(self._rises.min(initial=0))
+        self.exit_state = _state(text.bytes.endswith(b"\\"), in_string != text.is_quote.sum() % 2)
+
+    def reading(self, start_depth: int) -> _Reading:
+        """The block's reading if so many brackets are open at its start."""
+        closings = np.flatnonzero(self._rises == -start_depth)[:1]
+        n_marks = closings.min(initial=len(self._marks))
+        marks, depths = self._marks[:n_marks], self._rises[:n_marks] + start_depth
+        is_comma, is_outer, is_element = marks == ord(","), depths == 1, depths == 2
+        partings = np.flatnonzero(is_outer & is_comma)
+        starts = np.flatnonzero(is_outer & (is_comma | (marks == ord("{"))))
+        named = (at for at in starts[self._may_name[starts]][::-1] if self._text.names_records(int(self._places[at])))
+        leading_ends = np.flatnonzero((is_element & (marks == ord("}")))[: partings.min(initial=n_marks)])
+        is_comma[: starts.max(initial=0)] = False
+        parts_elements = is_comma & is_element
+        return _Reading(
+            *self._brackets_after(n_marks),
+            end=self._last_offset(closings, 1),
+            member=self._last_offset(starts),
+            records_member=next((self._last_offset([at]) for at in named), -1),
+            elements=int(parts_elements.sum()),
+            leading_end=self._last_offset(leading_ends, 1),
+            parts_members=bool(len(partings)),
+            last_comma=self._last_comma(is_comma, parts_elements),
+            last_element_comma=self._last_comma(parts_elements, parts_elements),
+        )
+
+    def _last_offset(self, chosen: np.ndarray | list[int], plus: int = 0) -> int:
+        return self._text.start + int(self._places[chosen[-1]]) + plus if len(chosen) else -1
+
+    def _brackets_after(self, n_marks: int) -> tuple[int, str]:
+        """How many outer brackets the first marks close, and which ones they leave open."""
+        brackets = np.flatnonzero(self._marks[:n_marks] != ord(","))
+        marks, rises = self._marks[brackets], self._rises[brackets]
+        unmatched = (_NESTING[marks] > 0) & (rises == np.minimum.accumulate(rises[::-1])[::-1])
+        return -int(rises.min(initial=0)), marks[unmatched].tobytes().decode()
+
+    def _last_comma(self, eligible: np.ndarray, parts_elements: np.ndarray) -> _Comma | None:
+        """With punctuation on both sides of a comma, its neighbours lie within the block."""
+        block, places = self._text.bytes, self._places
+        for at in np.flatnonzero(eligible[1:-1])[-1:] + 1:
+            before = block[places[at - 1] : places[at]].rstrip(_SPACE)[-1:]
+            after = block[places[at] + 1 : places[at + 1] + 1].lstrip(_SPACE)[:1]
+            if before not in b"{[":
+                elements = int(parts_elements[: at + 1].sum())
+                return _Comma(self._last_offset([at]), *self._brackets_after(at), elements, before + after == b"}{")
+        return None
+
+
+def _state(escaped: bool, in_string: bool) -> str:
+    """What is pending between two blocks: a backslash, an opening quote, both or nothing."""
+    return "\\" * bool(escaped) + '"' * bool(in_string)
+
+
+def _skim(file: File, start: int, end: int) -> dict[str, tuple[str, int, list[_Reading | None]]]:
+    """For each state at the start: that at the end, the lowest relative depth, and readings by that depth's value."""
+
+    def if_short(reading: _Reading) -> _Reading | None:
+        parts = filter(None, (reading, reading.last_comma, reading.last_element_comma))
+        return reading if all(len(part.opened) <= _MOST_OPENED for part in parts) else None
+
+    summary = {}
+    with open_file(file.uri) as stream:
+        for escaped in {False, start > 0 and stream.read_at(1, start - 1) == b"\\"}:
+            text = _Text(stream, start, end, escaped)
+            for in_string in (False, True):
+                shape = _Shape(text, in_string)
+                readings = [if_short(shape.reading(floor - shape.lowest)) for floor in range(_INNER_DEPTH + 1)]
+                summary[_state(escaped, in_string)] = shape.exit_state, shape.lowest, readings
+    return summary
+
+
+class _Outline:
+    """What the true readings of its blocks show of a file's shape."""
+
+    def __init__(self, file: File, blocks: Iterable[Block]):
+        self.cuts: list[_Cut] = []
+        self.end = self.records_member = self._member = -1
+        self.leading_elements_end = self._elements = 0
+        self._brackets, self._state, self._in_first_member = b"", _state(False, False), True
+        with open_file(file.uri) as stream:
+            if _text_from(stream, 0).startswith(b"{"):
+                for block in blocks:
+                    self._advance(self._true_reading(stream, block))
+                    if self.end > 0:
+                        break
+            self.is_one_object = self.end > 0 and not _text_from(stream, self.end)
+
+    def _true_reading(self, stream: pa.NativeFile, block: Block) -> _Reading:
+        state, depth = self._state, len(self._brackets)
+        self._state, lowest, readings = block.summary[state]
+        if depth + lowest >= 0 and (reading := readings[min(depth + lowest, _INNER_DEPTH)]):
+            return _Reading(*reading)
+        return _Shape(_Text(stream, block.start, block.end, "\\" in state), '"' in state).reading(depth)
+
+    def _advance(self, reading: _Reading) -> None:
+        if self._in_first_member:
+            self.leading_elements_end = max(self.leading_elements_end, reading.leading_end)
+            self._in_first_member = not reading.parts_members
+        if reading.member >= 0:
+            self._member, self._elements = reading.member, 0
+        self.end, self.records_member = reading.end, max(self.records_member, reading.records_member)
+        brackets = self._open_at(reading)
+        in_records = self._member == self.records_member and not brackets.startswith(b"{{")
+        if found := reading.last_element_comma if in_records else reading.last_comma:
+            comma = _Comma(*found)
+            elements = self._elements + comma.elements
+            self.cuts.append(_Cut(comma.offset, self._open_at(comma), self._member, elements, comma.between_objects))
+        self._brackets, self._elements = brackets, self._elements + reading.elements
+
+    def _open_at(self, place: _Reading | _Comma) -> bytes:
+        return self._brackets[: len(self._brackets) - place.closed] + place.opened.encode()
+
+
+def _envelope_pieces(file: File, blocks: Iterable[Block]) -> Iterator[Piece]:
+    """A piece for about each block. A file that is plainly no single object gives one invalid piece of no bytes."""
+    outline = _Outline(file, blocks)
     if not outline.is_one_object:
         yield Piece(file.uri, 0, 0, 0, head=b"{")
         return
@@ -55,9 +246,9 @@ def cut_envelope(file: File, size: int) -> Iterator[Piece]:
     yield piece
 
 
-def cut_leading_elements(file: File, size: int) -> Iterator[Piece]:
+def _leading_pieces(file: File, blocks: Iterable[Block]) -> Iterator[Piece]:
     """Unclosed pieces that hold the elements of a file's first member, as far as any can be complete."""
-    outline = _Outline(file, size)
+    outline = _Outline(file, blocks)
     piece = Piece(file.uri, 0, outline.leading_elements_end, 0)
     for cut in outline.cuts:
         if cut.offset >= outline.leading_elements_end:
@@ -67,80 +258,5 @@ def cut_leading_elements(file: File, size: int) -> Iterator[Piece]:
     yield piece
 
 
-class _Outline:
-    """What one pass over a file, a block at a time, shows of its shape. Members are known by their offsets."""
-
-    def __init__(self, file: File, size: int):
-        self.cuts: list[_Cut] = []
-        self.end, self.is_one_object = 0, False
-        self.records_member = self._first_member = self._member = -1
-        self.leading_elements_end = self._elements = self._offset = 0
-        self._brackets, self._in_string = b"", False
-        with open_file(file.uri) as self._stream:
-            if self._text_from(0).startswith(b"{"):
-                while not self.end and (block := self._next_block(size)):
-                    self._follow(block)
-                    self._offset += len(block)
-                self.is_one_object = bool(self.end) and not self._text_from(self.end)
-
-    def _next_block(self, size: int) -> bytes:
-        """The next bytes, with escaped backslashes and quotes blanked out."""
-        block = self._stream.read_at(size + 1, self._offset).replace(b"\\\\", b"__").replace(b'\\"', b"__")
-        return block.removesuffix(b"\\") or block
-
-    def _text_from(self, offset: int) -> bytes:
-        """The first few bytes from ``offset`` on, after any white space."""
-        text = b""
-        while len(text) < _LONGEST_NAME and (more := self._stream.read_at(4096, offset)):
-            text, offset = (text + more).lstrip(_SPACE), offset + len(more)
-        return text
-
-    def _follow(self, block: bytes) -> None:
-        places, marks, depths = self._punctuation(block)
-        if (closed := np.flatnonzero(depths == 0)).size:
-            self.end = self._offset + int(places[closed[0]]) + 1
-            places, marks, depths = places[: closed[0]], marks[: closed[0]], depths[: closed[0]]
-        is_comma = marks == ord(",")
-        starts = np.flatnonzero((depths == 1) & (is_comma | (marks == ord("{"))))
-        self._note_leading_elements(places, (depths == 2) & (marks == ord("}")), starts)
-        for start in places[starts].tolist():
-            self._member, self._elements = self._offset + start, 0
-            text = block[start + 1 : start + 100].lstrip(_SPACE)
-            if _RECORDS_NAME.match(text if len(text) >= _LONGEST_NAME else self._text_from(self._member + 1)):
-                self.records_member = self._member
-        is_comma[: starts.max(initial=0)] = False
-        parts_elements, brackets = is_comma & (depths == 2), self._open_after(marks, depths)
-        in_records = self._member == self.records_member and not brackets.startswith(b"{{")
-        # With punctuation on both sides of a comma, its neighbours lie within the block.
-        for at in np.flatnonzero((parts_elements if in_records else is_comma)[1:-1])[-1:] + 1:
-            before = block[places[at - 1] : places[at]].rstrip(_SPACE)[-1:]
-            after = block[places[at] + 1 : places[at + 1] + 1].lstrip(_SPACE)[:1]
-            if before not in b"{[":
-                elements = self._elements + int(parts_elements[: at + 1].sum())
-                there = self._open_after(marks[:at], depths[:at])
-                self.cuts.append(
-                    _Cut(self._offset + int(places[at]), there, self._member, elements, before + after == b"}{")
-                )
-        self._brackets, self._elements = brackets, self._elements + int(parts_elements.sum())
-
-    def _punctuation(self, block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places of the brackets and commas outside strings, these marks, and the depth after each."""
-        places = np.flatnonzero(np.frombuffer(block.translate(_IS_PUNCTUATION), bool))
-        marks = np.frombuffer(block, np.uint8)[places]
-        is_quote = marks == ord('"')
-        in_strings = np.logical_xor.accumulate(np.append(self._in_string, is_quote))
-        outside, self._in_string = ~is_quote & ~in_strings[1:], in_strings[-1]
-        return places[outside], marks[outside], len(self._brackets) + np.cumsum(_NESTING[marks[outside]])
-
-    def _open_after(self, marks: np.ndarray, depths: np.ndarray) -> bytes:
-        """The brackets that are open after the first ``marks`` of the current block."""
-        unmatched = (_NESTING[marks] > 0) & (depths == np.minimum.accumulate(depths[::-1])[::-1])
-        return self._brackets[: depths.min(initial=len(self._brackets))] + marks[unmatched].tobytes()
-
-    def _note_leading_elements(self, places: np.ndarray, ends_element: np.ndarray, starts: np.ndarray) -> None:
-        if self._first_member < 0 and len(starts):
-            self._first_member = self._member = self._offset + int(places[starts[0]])
-            starts = starts[1:]
-        if self._member == self._first_member:
-            for at in np.flatnonzero(ends_element[: starts.min(initial=len(places))])[-1:]:
-                self.leading_elements_end = self._offset + int(places[at]) + 1
+INTO_ENVELOPES = Cutting(_skim, _envelope_pieces)
+INTO_LEADING_ELEMENTS = Cutting(_skim, _leading_pieces)

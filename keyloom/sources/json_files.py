@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from keyloom.functions.json_text import json_element
 from keyloom.operators.envelopes import ENVELOPE_CLOSE, ENVELOPE_OPEN, scan_envelopes
 from keyloom.operators.faults import corrupt
-from keyloom.operators.skew import shuffle_width
 from keyloom.sources.filesystem import make_folder
-from keyloom.sources.json_cuts import cut_envelope, cut_leading_elements
-from keyloom.sources.part_files import PART_BYTES, FileFormat, write_empty_part, write_parts
+from keyloom.sources.json_cuts import INTO_ENVELOPES, INTO_LEADING_ELEMENTS
+from keyloom.sources.part_files import PART_BYTES, FileFormat, Form, write_forms, write_parts
 from keyloom.sources.snapshots import resolve
 from keyloom.sources.tables import is_table, read_landed
-from keyloom.sources.whole_files import RawFiles, cut_each, piece_bytes, read_pieces
+from keyloom.sources.whole_files import RawFiles, cut_in_parallel, piece_bytes, read_pieces
+from keyloom.workspace import write_aside
 
 # A document takes several times its size while it is parsed, so its parts and pieces are that much smaller.
 _PARSED_GROWTH = 4
@@ -30,7 +30,7 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 def load_documents(files: RawFiles, with_empty: bool = False) -> DataFrame:
     """Raw files as documents. A large one comes as several smaller envelopes."""
     size = piece_bytes(files.spark) // _PARSED_GROWTH
-    return as_documents(files.read(lambda large: cut_each(large, cut_envelope, size), with_empty))
+    return as_documents(files.read(lambda large: cut_in_parallel(large, INTO_ENVELOPES, size), with_empty))
 
 
 def as_documents(files: DataFrame) -> DataFrame:
@@ -45,14 +45,19 @@ def read_corrupt_documents(spark: SparkSession, location: str) -> DataFrame:
     broken = corrupt(scan_envelopes(read_documents(spark, location)), "doc_id")
     if is_table(location):
         return broken.selectExpr("doc_id", "corrupt_input AS body")
-    files = broken.selectExpr("doc_id AS file_id", "input_bytes AS size").repartition(shuffle_width(broken))
-    return as_documents(read_pieces(cut_each(files, cut_leading_elements, piece_bytes(spark) // _PARSED_GROWTH)))
+    files = write_aside(broken.selectExpr("doc_id AS file_id", "input_bytes AS size"))
+    pieces = cut_in_parallel(files, INTO_LEADING_ELEMENTS, piece_bytes(spark) // _PARSED_GROWTH)
+    return as_documents(read_pieces(pieces))
+
+
+def envelope_form(folder: str) -> Form:
+    """Records as envelopes of bounded size, without zero values."""
+    return Form(json_element(), folder, ENVELOPE)
 
 
 def write_envelopes(ordered: DataFrame, folder: str) -> None:
-    """Write range-sorted records as envelopes of bounded size, without zero values."""
-    write_parts(ordered, json_element(), folder, ENVELOPE)
-    write_empty_part(folder, ENVELOPE)
+    """Write range-sorted records as envelopes."""
+    write_forms(ordered, envelope_form(folder))
 
 
 def write_chunks(records: DataFrame, order: str, folder: str) -> None:

@@ -5,9 +5,8 @@ streams its sorted rows into files named after its partition. A retried task wri
 the same names, and a file appears only when complete, so losing an executor leaves no trace in the output.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +33,14 @@ class FileFormat(NamedTuple):
     part_bytes: int | None = PART_BYTES
 
 
+class Form(NamedTuple):
+    """One form in which rows are written: the ``content`` of each, their ``folder`` and its ``file_format``."""
+
+    content: Column
+    folder: str
+    file_format: FileFormat
+
+
 def write_parts(
     rows: DataFrame, content: Column, folder: str, file_format: FileFormat, stem: Column | None = None
 ) -> None:
@@ -41,25 +48,14 @@ def write_parts(
 
     In a format without ``part_bytes``, each run of rows with one stem becomes the single file ``<stem><suffix>``.
     """
-    part_bytes = file_format.part_bytes
+    _write(rows, [Form(content, folder, file_format)], F.lit("part") if stem is None else stem)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        for (name, number), slices in groupby(_slices(batches, part_bytes), itemgetter(0)):
-            if part_bytes:
-                name = f"{name}-{partition:07d}-{number:05d}"
-            with create_file(f"{folder}/{name}{file_format.suffix}") as stream:
-                stream.write(file_format.head)
-                for place, (_, data) in enumerate(slices):
-                    stream.write(data if place else data[len(file_format.separator) :])
-                stream.write(file_format.tail)
-        return iter(())
 
-    content = content.cast("binary")
-    if file_format.separator:
-        content = F.concat(F.lit(file_format.separator), content)
-    named = rows.select((F.lit("part") if stem is None else stem).alias("stem"), content.alias("content"))
-    named.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
+def write_forms(rows: DataFrame, *forms: Form) -> None:
+    """Write sorted rows in all these forms in one pass, so that they are sorted once and need not be kept."""
+    _write(rows, forms, F.lit("part"))
+    for form in forms:
+        write_empty_part(form.folder, form.file_format)
 
 
 def write_empty_part(folder: str, file_format: FileFormat) -> None:
@@ -68,20 +64,62 @@ def write_empty_part(folder: str, file_format: FileFormat) -> None:
         write_file(f"{folder}/part-empty{file_format.suffix}", file_format.head + file_format.tail)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], part_bytes: int | None) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
-    """The bytes of the rows in runs, each with the stem and number of the file that it belongs to."""
-    previous, written = None, 0
-    for batch in filter(len, batches):
-        data, offsets = bytes_and_offsets(batch["content"])
-        runs, first = pc.run_end_encode(batch["stem"]), 0
+def _write(rows: DataFrame, forms: Sequence[Form], stem: Column) -> None:
+    targets = [(form.folder, form.file_format) for form in forms]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ExitStack() as stack:
+            writers = [_PartWriter(*target, stack.enter_context(ExitStack())) for target in targets]
+            for batch in filter(len, batches):
+                stems, *contents = batch.columns
+                for writer, content in zip(writers, contents):
+                    writer.add(stems, content)
+        return iter(())
+
+    def separated(form: Form) -> Column:
+        content, separator = form.content.cast("binary"), form.file_format.separator
+        return F.concat(F.lit(separator), content) if separator else content
+
+    named = rows.select(stem.alias("stem"), *(separated(form).alias(f"form_{n}") for n, form in enumerate(forms)))
+    named.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
+
+
+class _PartWriter:
+    """Streams one task's rows of one form into files. The file being written is held by ``open_part``."""
+
+    def __init__(self, folder: str, file_format: FileFormat, open_part: ExitStack):
+        self._folder, self._format, self._open_part = folder, file_format, open_part
+        self._stem = self._name = self._stream = None
+        self._written = 0
+
+    def add(self, stems: pa.Array, contents: pa.Array) -> None:
+        for name, data in self._slices(stems, contents):
+            if name != self._name:
+                self._open_part.close()
+                self._name, self._stream = name, self._open_part.enter_context(self._part(name))
+                data = data[len(self._format.separator) :]
+            self._stream.write(data)
+
+    @contextmanager
+    def _part(self, name: str) -> Iterator[pa.NativeFile]:
+        with create_file(f"{self._folder}/{name}{self._format.suffix}") as stream:
+            stream.write(self._format.head)
+            yield stream
+            stream.write(self._format.tail)
+
+    def _slices(self, stems: pa.Array, contents: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+        """The bytes of the rows in runs, each with the name of the file that it belongs to."""
+        data, offsets = bytes_and_offsets(contents)
+        runs, first = pc.run_end_encode(stems), 0
+        part_bytes, partition = self._format.part_bytes, TaskContext.get().partitionId()
         for stem, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            if stem != previous:
-                previous, written = stem, 0
+            if stem != self._stem:
+                self._stem, self._written = stem, 0
             starts = offsets[first:end]
-            numbers = (written + starts - starts[0]) // part_bytes if part_bytes else np.zeros_like(starts)
+            numbers = (self._written + starts - starts[0]) // part_bytes if part_bytes else np.zeros_like(starts)
             numbers, first_rows = np.unique(numbers, return_index=True)
             edges = [*starts[first_rows], offsets[end]]
             for number, start, stop in zip(numbers.tolist(), edges, edges[1:]):
-                yield (stem, number), data[start:stop]
-            written += offsets[end] - starts[0]
+                yield f"{stem}-{partition:07d}-{number:05d}" if part_bytes else stem, data[start:stop]
+            self._written += offsets[end] - starts[0]
             first = end

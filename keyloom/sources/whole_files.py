@@ -1,13 +1,15 @@
 """Reading files whose formats Spark cannot split: as one row each, or for large files as one row per piece."""
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.operators.skew import estimated_bytes
+from keyloom.operators.skew import estimated_bytes, shuffle_width
 from keyloom.sources.filesystem import File, literal_glob, open_file
 from keyloom.sources.part_files import PART_BYTES
 from keyloom.workspace import write_aside
@@ -34,6 +36,25 @@ _CONTENT_SCHEMA = "file_id string, payload binary, file_bytes bigint, records_be
 Cutter = Callable[[DataFrame], DataFrame]
 
 
+class Block(NamedTuple):
+    """A byte range of a file, with the ``summary`` that skimming it gave."""
+
+    start: int
+    end: int
+    summary: Any
+
+
+class Cutting(NamedTuple):
+    """How to cut the files of one format.
+
+    ``skim`` sums up a byte range of a file, in a few values that JSON can hold, knowing nothing of what precedes it.
+    ``follow`` gets the blocks of a file in order and names its pieces.
+    """
+
+    skim: Callable[[File, int, int], Any]
+    follow: Callable[[File, Iterable[Block]], Iterator[Piece]]
+
+
 class RawFiles:
     """The files at or below some locations. Spark lists them, once, and no list of them comes to Python.
 
@@ -92,15 +113,26 @@ def piece_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_BYTES_SETTING, str(PART_BYTES)))
 
 
-def cut_each(files: DataFrame, cut: Callable[[File, int], Iterator[Piece]], size: int) -> DataFrame:
-    """The pieces of files whose record boundaries can only be found by skimming each from its start."""
+def cut_in_parallel(files: DataFrame, cutting: Cutting, block_bytes: int) -> DataFrame:
+    """The pieces of ``files``. Many tasks skim the blocks of each, and only their summaries stream through one."""
 
     def skim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = (File(row["file_id"], row["size"]) for batch in batches for row in batch.to_pylist())
-        pieces = (piece._asdict() for file in listed for piece in cut(file, size))
-        return map(pa.RecordBatch.from_pylist, batched(pieces, 10_000))
-
-    return files.mapInArrow(skim, PIECE_SCHEMA)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            summary = cutting.skim(File(row["file_id"], row["size"]), row["start"], row["end"])
+            yield pa.RecordBatch.from_pylist([row | {"summary": json.dumps(summary)}])
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for file, own in groupby(rows, itemgetter("file_id", "size")):
+            blocks = (Block(row["start"], row["end"], json.loads(row["summary"])) for row in own)
+            pieces = map(Piece._asdict, cutting.follow(File(*file), blocks))
+            yield from map(pa.RecordBatch.from_pylist, batched(pieces, 10_000))
+
+    starts = files.selectExpr("file_id", "size", f"explode(sequence(0L, greatest(size - 1, 0), {block_bytes})) start")
+    blocks = starts.selectExpr("*", f"least(start + {block_bytes}, size) AS end")
+    spread = blocks.repartition(max(min(blocks.count(), shuffle_width(files)), 1))
+    skimmed = spread.mapInArrow(skim, "file_id string, size bigint, start bigint, end bigint, summary string")
+    return skimmed.repartition("file_id").sortWithinPartitions("file_id", "start").mapInArrow(follow, PIECE_SCHEMA)
 
 
 def read_pieces(pieces: DataFrame) -> DataFrame:

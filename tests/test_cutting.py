@@ -2,19 +2,35 @@
 
 import json
 import random
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
-from keyloom.sources.binary_files import cut_between_frames
-from keyloom.sources.filesystem import File
-from keyloom.sources.json_cuts import cut_envelope, cut_leading_elements
+from keyloom.functions.wire_decoding import WireFault, frames
+from keyloom.sources import frame_cuts, json_cuts
+from keyloom.sources.filesystem import File, open_file
+from keyloom.sources.frame_cuts import BETWEEN_FRAMES
+from keyloom.sources.json_cuts import INTO_ENVELOPES, INTO_LEADING_ELEMENTS
+from keyloom.sources.whole_files import Block
 from tests.odd_tables import ODD_DOCUMENTS, random_record
-from tests.plain_codecs import envelope, frame, parse_envelope
+from tests.plain_codecs import encode, entry, envelope, frame, parse_envelope
 
 
-def pieces_of(tmp_path, cut, content, size):
+def skimmed(cutting, file, size):
+    """The file's blocks with their summaries, as they arrive from the tasks that skimmed them."""
+    spans = [(start, min(start + size, file.size)) for start in range(0, file.size or 1, size)]
+    return [Block(*span, json.loads(json.dumps(cutting.skim(file, *span)))) for span in spans]
+
+
+def stored(tmp_path, content):
     (tmp_path / "file").write_bytes(content)
-    pieces = cut(File(f"file:{tmp_path}/file", len(content)), size)
+    return File(f"file:{tmp_path}/file", len(content))
+
+
+def pieces_of(tmp_path, cutting, content, size):
+    file = stored(tmp_path, content)
+    pieces = cutting.follow(file, skimmed(cutting, file, size))
     return [(piece.records_before, piece.head + content[piece.start : piece.end] + piece.tail) for piece in pieces]
 
 
@@ -35,7 +51,7 @@ def test_the_pieces_of_an_envelope_read_as_it_does(tmp_path):
     rng = random.Random(0)
     for body in [*ODD_DOCUMENTS, *(random_document(rng) for _ in range(1500))]:
         records = []
-        for before, piece in pieces_of(tmp_path, cut_envelope, body.encode(), rng.randrange(8, 150)):
+        for before, piece in pieces_of(tmp_path, INTO_ENVELOPES, body.encode(), rng.randrange(8, 150)):
             if (held := parse_envelope(piece.decode())) is None:
                 records = None
                 break
@@ -44,7 +60,7 @@ def test_the_pieces_of_an_envelope_read_as_it_does(tmp_path):
         assert records == (None if whole is None else list(enumerate(whole))), body
 
 
-@pytest.mark.parametrize("cut", [cut_envelope, cut_leading_elements])
+@pytest.mark.parametrize("cut", [INTO_ENVELOPES, INTO_LEADING_ELEMENTS])
 @pytest.mark.parametrize(
     "shape", [
         '{"org":@,"org":@}',
@@ -67,11 +83,84 @@ def test_a_frame_of_any_length_is_one_piece_and_a_false_length_is_not_followed(t
         file.seek(length, 1)
         file.write(small * 1000)
     size = 1001 * len(small) + 6 + length
-    sound = list(cut_between_frames(File(f"file:{tmp_path}/sparse", size), 1000))
-    assert sound[1].end - sound[1].start > length and (sound[-1].end, sound[-1].records_before) == (size, 752)
-    assert [piece.end for piece in cut_between_frames(File(f"file:{tmp_path}/sparse", length), 1000)] == [4, 1004]
+
+    def pieces(file_size):
+        """The blocks say nothing, so that every length must be followed from the start."""
+        blocks = (Block(start, min(start + 1000, file_size), []) for start in range(0, file_size, 1000))
+        return list(BETWEEN_FRAMES.follow(File(f"file:{tmp_path}/sparse", file_size), blocks))
+
+    sound = pieces(size)
+    assert (sound[0].end, sound[1].records_before) == (length + 10, 2) and sound[-1].end == size
+    assert sound[-1].records_before + (size - sound[-1].start) // len(small) == 1002
+    with open(tmp_path / "sparse", "r+b") as file:
+        file.truncate(length)
+    assert [piece.end for piece in pieces(length)] == [1020]
 
 
 def test_unknown_fields_between_frames_are_no_damage(tmp_path):
     content = frame(b"") + b"\x10\x01" * 500 + frame(b"")
-    assert b"".join(piece for _, piece in pieces_of(tmp_path, cut_between_frames, content, 101)) == content
+    assert b"".join(piece for _, piece in pieces_of(tmp_path, BETWEEN_FRAMES, content, 101)) == content
+
+
+def framing_of(content):
+    """The contents of the frames before any fault, and the kind of that fault."""
+    contents = []
+    try:
+        contents.extend(content[start:end] for start, end in frames(memoryview(content)))
+    except WireFault as fault:
+        return contents, fault.kind
+    return contents, None
+
+
+def random_list(rng):
+    """Frames that hold frames, line feeds or noise, between unknown fields and groups, and perhaps damage."""
+    fields = [
+        lambda: frame(encode(random_record(rng))[:300]),
+        lambda: frame(frame(*[b"\n\x01\n"] * rng.randrange(400))),
+        lambda: frame(b"\n" * rng.randrange(3000)),
+        lambda: frame(rng.randbytes(rng.randrange(200))),
+        lambda: b"\x1b" + frame(*[b"in a group"] * rng.randrange(200)) + b"\x1c",
+        lambda: rng.choice([b"\x10\x0a", b"\x15\n\n\n\n", b"\x8a\x00\x01x", frame(b"")]),
+    ]
+    content = b"".join(rng.choice(fields)() for _ in range(rng.randrange(1, 14)))
+    at = rng.randrange(len(content))
+    return rng.choice([content, content, content[:at], content[:at] + rng.randbytes(2) + content[at:]])
+
+
+def test_the_pieces_of_a_list_hold_its_frames_whatever_the_blocks_guess(tmp_path):
+    rng = random.Random(1)
+    for content in (random_list(rng) for _ in range(400)):
+        contents, fault = [], None
+        for before, piece in pieces_of(tmp_path, BETWEEN_FRAMES, content, rng.choice([50, 700, 2500])):
+            assert (before, fault) == (len(contents), None)
+            held, fault = framing_of(piece)
+            contents += held
+        assert (contents, fault) == framing_of(content)
+
+
+@pytest.mark.parametrize(
+    ("module", "cutting", "written"),
+    [
+        (json_cuts, INTO_ENVELOPES, lambda records: envelope(*records, indent=1).encode()),
+        (frame_cuts, BETWEEN_FRAMES, lambda records: frame(*map(encode, records))),
+        (frame_cuts, BETWEEN_FRAMES, lambda records: frame(*(entry(record.org, encode(record)) for record in records))),
+    ],
+    ids=["json", "list", "map"],
+)
+def test_no_task_reads_more_than_a_block(tmp_path, monkeypatch, module, cutting, written):
+    rng, reads = random.Random(2), []
+
+    @contextmanager
+    def metered(uri):
+        def read_at(n_bytes, offset):
+            reads[-1] += n_bytes
+            return stream.read_at(n_bytes, offset)
+
+        reads.append(0)
+        with open_file(uri) as stream:
+            yield SimpleNamespace(read_at=read_at, size=stream.size)
+
+    file = stored(tmp_path, written([random_record(rng) for _ in range(6000)]))
+    monkeypatch.setattr(module, "open_file", metered)
+    pieces = list(cutting.follow(file, skimmed(cutting, file, file.size // 20 + 1)))
+    assert len(pieces) >= 20 and max(reads) < file.size / 15 and reads[-1] < file.size / 100
