@@ -19,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from keyloom.functions import exact_json
 from keyloom.record import FIELDS
 
 MARK = " "
 
+# Makes a value of the wanted schema, or None, of what the exact parser read.
+Conform = Callable[[object], object]
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -33,34 +37,39 @@ def _respelled(text: str, character: str) -> str:
     return f"replace({text}, r'\\{character}', concat(chr(92), 'u{ord(character):04x}'))"
 
 
-def parse_strictly(
-    documents: DataFrame, schema: str, conform: Callable[[object], object], doubtful: str = "false"
-) -> DataFrame:
+def parse_strictly(documents: DataFrame, schema: str, conform: Conform, doubtful: str = "false") -> DataFrame:
     """Add ``parsed``: the ``body`` as a value of ``schema`` with marked strings, or null if it isn't one.
 
-    ``conform`` makes such a value, or None, of what the exact parser read. That parser also decides on the
-    documents for whose first reading the condition ``doubtful`` holds.
+    The exact parser also decides on the documents for whose first reading the condition ``doubtful`` holds. Nothing
+    is kept, so all rows wait for its answers. A job that keeps its rows anyway takes the two steps apart.
     """
+    judged = parse_natively(documents, schema).withColumn("parsed", F.expr(f"if({doubtful}, NULL, parsed)"))
+    second_opinion = parsed_exactly(F.expr("if(parsed IS NULL, body, NULL)"), schema, conform)
+    return judged.select(*documents.columns, F.explode(F.array(F.coalesce("parsed", second_opinion))).alias("parsed"))
+
+
+def parse_natively(documents: DataFrame, schema: str) -> DataFrame:
+    """The first step of :func:`parse_strictly`, all in the JVM. A null in ``parsed`` is not yet a verdict."""
     only_delimiting_quotes = _respelled(_respelled("body", "\\"), '"')
     spaced = f"""replace({only_delimiting_quotes}, '"', '"{MARK}')"""
     wrapped = F.expr(f"""concat('{{"wrapper":{{"body":', {spaced}, ',"end":null}}}}')""")
     result = F.from_json(wrapped, f"wrapper map<string, {schema}>, broken string", _OPTIONS)
     whole = "broken IS NULL AND map_keys(wrapper) = array('body', 'end') AND is_valid_utf8(body)"
     # As the output of a generator the result is computed once, however many filters later refer to it.
-    judged = (
-        documents.select("*", F.inline(F.array(result)))
-        .withColumn("parsed", F.expr(f"if({whole}, wrapper['body'], NULL)"))
-        .withColumn("parsed", F.expr(f"if({doubtful}, NULL, parsed)"))
-    )
-    parsed_type = judged.schema["parsed"].dataType
+    read = documents.select("*", F.inline(F.array(result)))
+    return read.select(*documents.columns, F.expr(f"if({whole}, wrapper['body'], NULL) AS parsed"))
+
+
+def parsed_exactly(body: Column, schema: str, conform: Conform) -> Column:
+    """The second step of :func:`parse_strictly`, in Python."""
+    parsed_type = DataType.fromDDL(schema)
 
     @F.arrow_udf(parsed_type)
     def parse_exactly(bodies: pa.Array) -> pa.Array:
         values = [conform(exact_json.document(body)) if body else None for body in bodies.to_pylist()]
         return pa.array(values, to_arrow_type(parsed_type))
 
-    second_opinion = parse_exactly(F.expr("if(parsed IS NULL, binary(body), NULL)"))
-    return judged.select(*documents.columns, F.explode(F.array(F.coalesce("parsed", second_opinion))).alias("parsed"))
+    return parse_exactly(body.cast("binary"))
 
 
 def marked(text: str) -> str:

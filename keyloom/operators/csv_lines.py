@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions import csv_text
-from keyloom.operators.faults import Keep
 from keyloom.operators.ordering import with_position
 from keyloom.operators.skew import lookup_join, measured
 from keyloom.record import FIELDS
@@ -22,22 +21,26 @@ _IS_RECORD = f"coalesce(width >= {len(FIELDS)} AND is_utf8 AND bad_field IS NULL
 
 
 class Load(NamedTuple):
-    """The ``records`` of the files without a bad line, and the other files, ``refused`` with their first bad line."""
+    """The ``records`` of the files without a bad line, and the other files, ``refused`` with their first bad line.
+
+    Both are read from ``staged``, the one Parquet copy of all typed lines.
+    """
 
     records: DataFrame
     refused: DataFrame
+    staged: DataFrame
 
 
-def load_strictly(lines: DataFrame, wide: bool = False, keep: Keep = write_aside) -> Load:
+def load_strictly(lines: DataFrame, wide: bool = False) -> Load:
     """Type and judge ``lines`` in a single pass over them. ``wide`` gives plain 64-bit records."""
     filled = _with_fields(lines.where("raw_line <> ''"))
     fields = [csv_text.typed_field("fields", field, wide) for field in FIELDS]
-    parsed = keep(filled.select("line_id", "file_id", *fields, *_shape()))
+    parsed = write_aside(filled.select("line_id", "file_id", *fields, *_shape()))
     # A usual header is no record anyway, so most files need not be told apart.
-    exceptions = keep(_summaries(parsed).where("NOT accepted OR header_is_record"))
+    exceptions = write_aside(_summaries(parsed).where("NOT accepted OR header_is_record"))
     taken = lookup_join(parsed.where(_IS_RECORD), exceptions, ["file_id"])
     records = taken.where("accepted IS NULL OR accepted AND line_id > header_id")
-    return Load(records.select(parsed.columns[: 2 + len(FIELDS)]), _bad_line_counts(parsed, exceptions))
+    return Load(records.select(parsed.columns[: 2 + len(FIELDS)]), _bad_line_counts(parsed, exceptions), parsed)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from keyloom.functions import exact_json
-from keyloom.functions.json_text import MARK, marked, marked_name, parse_strictly, unmarked
-from keyloom.operators.faults import Keep, concluded, in_pieces, records_before, sound
+from keyloom.functions import exact_json, json_text
+from keyloom.functions.json_text import MARK, marked, marked_name, unmarked
+from keyloom.operators.faults import Keep, in_pieces, records_before, sound, whole_file_verdicts, with_input_sizes
 from keyloom.operators.skew import lookup_join
 from keyloom.record import FIELDS, Field
 from keyloom.workspace import materialize, write_aside
@@ -63,21 +63,41 @@ def _conformed(document: object) -> dict | None:
 def scan_envelopes(documents: DataFrame, keep: Keep | None = None) -> DataFrame:
     """One row per record of ``documents`` (``doc_id``, ``body``): ``doc_id``, ``pos`` from 1 and the fields.
 
-    A document that is invalid, or of the wrong shape or type anywhere, gives no records but one fault row.
+    A document that is invalid, or of the wrong shape or type anywhere, gives no records but one fault row. With
+    ``keep``, documents are parsed once for all uses, and only those that the JVM refuses ever meet Python.
     """
-    return concluded(_scan_each(documents), keep, precedence=F.col("fault") != _INVALID)
+    if not keep and not in_pieces(documents):
+        return with_input_sizes(_scan_each(documents))
+    return whole_file_verdicts(_scan_in_steps(documents, keep or write_aside), precedence=F.col("fault") != _INVALID)
 
 
 def _scan_each(documents: DataFrame) -> DataFrame:
+    return _rows_of(json_text.parse_strictly(documents, _SCHEMA, _conformed))
+
+
+def _scan_in_steps(documents: DataFrame, keep: Keep) -> DataFrame:
+    """Keep what the JVM makes of all documents. Those that it refused, if any, are parsed again from their rows."""
+    is_refused, counters = F.col("fault").eqNullSafe(_INVALID), Observation()
+    natively = _rows_of(json_text.parse_natively(documents, _SCHEMA))
+    scanned = keep(natively.observe(counters, F.count_if(is_refused).alias("refused")))
+    if not counters.get["refused"]:
+        return with_input_sizes(scanned)
+    refused = scanned.where(is_refused).withColumnRenamed("corrupt_input", "body").select(documents.columns)
+    parsed = json_text.parsed_exactly(F.col("body"), _SCHEMA, _conformed)
+    exactly = _rows_of(refused.select("*", F.explode(F.array(parsed)).alias("parsed")))
+    return with_input_sizes(scanned.where(~is_refused)).unionByName(keep(with_input_sizes(exactly)))
+
+
+def _rows_of(documents: DataFrame) -> DataFrame:
+    """The record rows and fault rows of documents that have been ``parsed``."""
     bad_element = " OR ".join(["element IS NULL", *map(_mistyped, FIELDS)])
     fault = f"""CASE WHEN body = '' THEN 'the document is empty'
                      WHEN parsed IS NULL THEN '{_INVALID}'
                      WHEN exists({_ELEMENTS}, element -> {bad_element})
                      THEN 'an element is null or has a member of the wrong type' END"""
-    carried = documents.drop("body").columns
+    carried = [name for name in documents.columns if name not in ("body", "parsed")]
     return (
-        parse_strictly(documents, _SCHEMA, _conformed)
-        .selectExpr("*", f"explode(array({fault})) AS fault")
+        documents.selectExpr("*", f"explode(array({fault})) AS fault")
         .selectExpr(
             *carried,
             "fault",

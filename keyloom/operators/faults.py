@@ -3,6 +3,9 @@
 A scan returns one row per record, with a null ``fault``, and one row per corrupt document or file, with a
 description in ``fault`` and its size in ``input_bytes``. A job can therefore parse once and then send the two kinds
 their separate ways. A corrupt row of a table comes along as ``corrupt_input``; a raw file stays where it is.
+
+Scans are kept in Parquet. Each use of the records then reads just its own fields, and the quarantine reads just the
+fault columns, which hold nothing for records, and only in the pages that have a fault.
 """
 
 from collections.abc import Callable
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.skew import lookup_join
 from keyloom.workspace import write_aside
 
-# Computes rows once for several uses, as ``workspace.materialize`` does.
+# Computes rows once for several uses, as ``workspace.write_aside`` does.
 Keep = Callable[[DataFrame], DataFrame]
 
 _FAULT_COLUMNS = ("fault", "input_bytes", "corrupt_input")
@@ -29,21 +32,35 @@ def records_before(inputs: DataFrame) -> str:
     return "records_before" if in_pieces(inputs) else "0L"
 
 
-def concluded(scanned: DataFrame, keep: Keep | None, precedence: Column | None = None) -> DataFrame:
-    """Finish a scan, whose first column names the input, so that it is the same however files were cut.
+def concluded(scanned: DataFrame, keep: Keep | None) -> DataFrame:
+    """Finish a scan so that it is the same however files were cut.
 
-    A file with a faulty piece loses the records of its other pieces. Of its faults, the first by ``precedence``
-    and place stands for it. Either way nothing is parsed twice, and with ``keep`` not even by several uses.
+    Nothing is parsed twice for that, and with ``keep`` not even by several uses.
     """
-    identity = scanned.columns[0]
+    scanned = with_input_sizes(scanned)
+    if keep or in_pieces(scanned):
+        scanned = (keep or write_aside)(scanned)
+    return whole_file_verdicts(scanned)
+
+
+def with_input_sizes(scanned: DataFrame) -> DataFrame:
+    """Add ``input_bytes``, and let go of the content of raw files."""
     if "file_bytes" in scanned.columns:
         sizes = {"input_bytes": F.col("file_bytes"), "corrupt_input": F.when(F.lit(False), F.col("corrupt_input"))}
     else:
         sizes = {"input_bytes": F.octet_length("corrupt_input").cast("bigint")}
-    scanned = scanned.withColumns(sizes).drop("file_bytes", "records_before")
+    return scanned.withColumns(sizes).drop("file_bytes", "records_before")
+
+
+def whole_file_verdicts(scanned: DataFrame, precedence: Column | None = None) -> DataFrame:
+    """Judge the files of a kept scan, whose first column names them, as wholes.
+
+    A file with a faulty piece loses the records of its other pieces. Of its faults, the first by ``precedence``
+    and place stands for it.
+    """
     if not in_pieces(scanned):
-        return keep(scanned) if keep else scanned
-    scanned = (keep or write_aside)(scanned)
+        return scanned
+    identity = scanned.columns[0]
     order = F.struct(F.lit(0) if precedence is None else precedence, "bytes_before")
     firsts = scanned.where("fault IS NOT NULL").groupBy(identity).agg(F.min_by("bytes_before", order).alias("damaged"))
     judged = lookup_join(scanned, write_aside(firsts), [identity])

@@ -2,13 +2,17 @@
 
 import json
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.operators.skew import measured
+from keyloom.operators.skew import estimated_bytes, measured
 from keyloom.workspace import materialize
 
+_RANGE_BYTES, _LEAST_RANGE_BYTES = 64 << 20, 1 << 20
+_SAMPLES_PER_RANGE, _MAX_SAMPLES = 100, 1_000_000
+
 
 def range_sorted(rows: DataFrame, *order: str) -> DataFrame:
     """Sort ``rows`` so that the partitions, taken in turn, hold them in ``order``.
@@ -36,6 +40,38 @@ def range_number(value: Column, bounds: Sequence[object], bound_type: str) -> Co
     return F.aggregate(F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))]), F.lit(0), advanced)
 
 
+class StagedRanges:
+    """Range-sorts rows that come from a staged table, in one order or several, by bounds drawn from that table.
+
+    For each sort, :func:`range_sorted` computes all its rows twice, since Spark samples them for bounds first. Here
+    one sample of at most ``_MAX_SAMPLES`` rows serves all sorts, and takes only the columns that they order by.
+    """
+
+    def __init__(self, staged: DataFrame, *columns: Column | str):
+        self.count, self._sample = _range_count(staged), []
+        if self.count > 1:
+            share = min(_SAMPLES_PER_RANGE * self.count, _MAX_SAMPLES) / max(staged.count(), 1)
+            self._sample = staged.sample(min(share, 1.0), seed=0).select(*columns).collect()
+
+    def sorted(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Like :func:`range_sorted`, for an ``order`` of sampled columns in which no two rows tie."""
+        sample = sorted(self._sample, key=itemgetter(*order))
+        marks = [sample[len(sample) * number // self.count] for number in range(1, self.count if sample else 0)]
+        bounds = [{name: mark[name] for name in order} for mark in marks]
+        number = range_number(F.struct(*order), bounds, rows.select(*order).schema.simpleString())
+        return rows.repartitionById(self.count, number).sortWithinPartitions(*order)
+
+
+def _range_count(staged: DataFrame) -> int:
+    """As many ranges as a shuffle has partitions, but fewer where Spark would merge them for being small."""
+    spark, size = staged.sparkSession, estimated_bytes(staged)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
+        return most
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_RANGE_BYTES)
+    return min(max(busy_cores, size // _RANGE_BYTES, 1), most)
+
+
 def _total_before(amount: str, order: str, within: Sequence[str] = ()) -> Column:
     """The sum of ``amount`` over the earlier rows of a summary that has one row per partition or file."""
     return F.sum(amount).over(Window.partitionBy(*within).orderBy(order)) - F.col(amount)

@@ -9,14 +9,14 @@ from keyloom.record import NAMES
 from keyloom.sources.binary_files import read_binary_files
 from keyloom.sources.snapshots import publish, resolve
 from keyloom.sources.tables import read_key_value_dump
-from keyloom.workspace import materialize
+from keyloom.workspace import scratch_run, write_aside
 
 _ORDER = ["file_id", "pos"]
 
 
 def read_list(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Read binary list files into one typed row per record, keeping order and repeats."""
-    scanned = scan_lists(read_binary_files(spark, source, "list"), keep=materialize)
+    scanned = scan_lists(read_binary_files(spark, source, "list"), keep=write_aside)
     with publish(spark, quarantine) as draft:
         draft.quarantine("corrupt_files", corrupt(scanned, "file_id"))
     return sound(scanned)
@@ -24,7 +24,7 @@ def read_list(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
 
 def read_map(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Read binary map files into a keyed table with the last record of each map key."""
-    scanned = scan_maps(read_binary_files(spark, source, "map"), keep=materialize)
+    scanned = scan_maps(read_binary_files(spark, source, "map"), keep=write_aside)
     with publish(spark, quarantine) as draft:
         draft.quarantine("corrupt_files", corrupt(scanned, "file_id"))
     return last_by_key(sound(scanned), ["map_key"], _ORDER).select("map_key", "file_id", *NAMES)
@@ -36,10 +36,11 @@ def decode_dump(spark: SparkSession, source: str) -> DataFrame:
     return decoded.selectExpr("entry_key", "fault IS NOT NULL AS corrupt", *NAMES)
 
 
+@scratch_run()
 def index_list(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Index binary list files by key: the file, offset and length of the message of each key's last record."""
     files = read_binary_files(spark, source, "list")
-    scanned = scan_lists(files, ["org", "pos", "byte_offset", "n_bytes"], materialize)
+    scanned = scan_lists(files, ["org", "pos", "byte_offset", "n_bytes"], write_aside)
     index = last_by_key(sound(scanned), ["org"], _ORDER).select("org", "file_id", "byte_offset", "n_bytes")
     with publish(spark, output) as draft:
         draft.quarantine("corrupt_files", corrupt(scanned, "file_id"))

@@ -21,7 +21,7 @@ from keyloom.sources.snapshots import published, revise, unused_folders
 from keyloom.sources.stores import open_store
 from keyloom.sources.tables import read_key_value_dump
 from keyloom.sources.value_list_files import read_current_lists, read_editions
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, scratch_run
 
 
 def find_corrupt_inputs(
@@ -81,7 +81,7 @@ def prepare_load_and_probe(
     The key lists are the exported one and ``keys``. All four layouts must give the same figures.
     """
     write_all_forms(spark, source, output, num_shards)
-    with revise(spark, output, output) as draft:
+    with scratch_run(), revise(spark, output, output) as draft:
         load_store(draft, output, read_current_lists(spark, output))
     key_lists = {"exported": read_probes(spark, output), "probes": read_probes(spark, keys)}
     tagged = [probes.select("probe_key", F.lit(name).alias("key_list")) for name, probes in key_lists.items()]

@@ -5,20 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.hashing import shard_of
 from keyloom.operators import csv_lines
 from keyloom.operators.envelopes import scan_envelopes
 from keyloom.operators.faults import strictly_sound
 from keyloom.operators.keyed import last_by_key
-from keyloom.operators.messages import scan_lists, scan_maps
-from keyloom.operators.ordering import range_sorted
+from keyloom.operators.messages import scan_lists, scan_maps, with_message
+from keyloom.operators.ordering import StagedRanges
 from keyloom.operators.sharding import summarize_shards
 from keyloom.operators.value_lists import count_values, edition_entries, parse_editions
 from keyloom.plans.intake import take_csv
 from keyloom.record import DEFAULT_SHARDS
 from keyloom.sources import binary_files, csv_files, json_files, value_list_files
+from keyloom.sources.part_files import write_forms
 from keyloom.sources.shard_files import ShardedDataset, write_shards
 from keyloom.sources.snapshots import publish
-from keyloom.workspace import materialize
+from keyloom.workspace import scratch_run, write_aside
 
 _ORDER = ["line_id"]
 
@@ -60,15 +62,27 @@ def _measure_forms(spark: SparkSession, output: str) -> DataFrame:
 
 
 def write_all_forms(spark: SparkSession, source: str, output: str, num_shards: int) -> None:
-    """Parse and sort the accepted files once, and publish all six forms together."""
-    with publish(spark, output) as draft:
-        records = materialize(range_sorted(take_csv(draft, source).drop("file_id"), *_ORDER))
-        draft.alongside(write_shards, draft, records, _ORDER, num_shards)
+    """Parse the accepted files into one staged copy, and publish all six forms of it together.
+
+    The three forms in input order are written by the tasks of a single sort.
+    """
+    with scratch_run(), publish(spark, output) as draft:
+        load = take_csv(draft, source)
+        records = load.records.drop("file_id")
         draft.alongside(value_list_files.write_edition, count_values(records), draft.new_folder("value_lists"))
-        draft.alongside(json_files.write_envelopes, records, draft.new_folder("json"))
-        draft.alongside(binary_files.write_list, records, draft.new_folder("list"))
         draft.alongside(binary_files.write_map, last_by_key(records, ["org"], _ORDER), draft.new_folder("map"))
-        draft.alongside(csv_files.write_key_list, records, draft.new_folder("key_list"))
+        ranges = _ranges(load, num_shards)
+        draft.alongside(write_shards, draft, records, _ORDER, num_shards, ranges.sorted)
+        write_forms(
+            with_message(ranges.sorted(records, *_ORDER)),
+            json_files.envelope_form(draft.new_folder("json")),
+            binary_files.list_form(draft.new_folder("list")),
+            csv_files.key_list_form(draft.new_folder("key_list")),
+        )
+
+
+def _ranges(load: csv_lines.Load, num_shards: int) -> StagedRanges:
+    return StagedRanges(load.staged, shard_of("org", num_shards).alias("shard"), *_ORDER)
 
 
 def csv_to_store(
@@ -80,12 +94,13 @@ def csv_to_store(
     """
     if layout not in ("shards", "list"):
         raise ValueError(f"Unknown layout {layout!r}; choose from shards, list")
-    with publish(spark, output) as draft:
-        records = take_csv(draft, source).drop("file_id")
+    with scratch_run(), publish(spark, output) as draft:
+        load = take_csv(draft, source)
+        records, ranges = load.records.drop("file_id"), _ranges(load, num_shards)
         if layout == "list":
-            binary_files.write_list(range_sorted(records, *_ORDER), draft.new_folder("list"))
+            binary_files.write_list(ranges.sorted(records, *_ORDER), draft.new_folder("list"))
         else:
-            write_shards(draft, records, _ORDER, num_shards)
+            write_shards(draft, records, _ORDER, num_shards, ranges.sorted)
     if layout == "list":
         return binary_files.read_in_order(binary_files.read_binary_files(spark, output, "list"))
     files = ShardedDataset.open(spark, output).files()
@@ -101,12 +116,12 @@ def read_text_fields(spark: SparkSession, source: str) -> DataFrame:
 def read_records(spark: SparkSession, source: str, quarantine: str, wide: bool = False) -> DataFrame:
     """Type the accepted CSV files. With ``wide`` they give plain records whose integers keep all 64 bits."""
     with publish(spark, quarantine) as draft:
-        return take_csv(draft, source, wide)
+        return take_csv(draft, source, wide).records
 
 
 def salvage_csv(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Type every good CSV line, also in files that a strict load refuses, and quarantine the bad ones."""
-    checked = materialize(csv_lines.check_lines(csv_files.read_lines(spark, source)))
+    checked = write_aside(csv_lines.check_lines(csv_files.read_lines(spark, source)))
     with publish(spark, quarantine) as draft:
         draft.quarantine("bad_lines", checked.where("reason IS NOT NULL"))
     return csv_lines.typed_records(checked.where("reason IS NULL"))

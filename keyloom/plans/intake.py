@@ -10,19 +10,19 @@ from keyloom.sources.csv_files import read_lines
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.snapshots import Draft
 from keyloom.sources.value_list_files import read_editions
-from keyloom.workspace import materialize
+from keyloom.workspace import write_aside
 
 
-def take_csv(draft: Draft, source: str, wide: bool = False) -> DataFrame:
-    """The records of the CSV files without a bad line. The others are listed in ``refused_files``."""
+def take_csv(draft: Draft, source: str, wide: bool = False) -> csv_lines.Load:
+    """Load the CSV files without a bad line. The others are listed in ``refused_files``."""
     load = csv_lines.load_strictly(read_lines(draft.spark, source), wide)
     draft.quarantine("refused_files", load.refused)
-    return load.records
+    return load
 
 
 def take_json(draft: Draft, source: str) -> DataFrame:
     """The records of the sound envelopes, parsed once. The others are kept in ``corrupt_documents``."""
-    scanned = scan_envelopes(read_documents(draft.spark, source), materialize)
+    scanned = scan_envelopes(read_documents(draft.spark, source), write_aside)
     draft.quarantine("corrupt_documents", corrupt(scanned, "doc_id"))
     return sound(scanned)
 

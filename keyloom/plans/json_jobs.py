@@ -17,6 +17,7 @@ from keyloom.sources.json_files import chunk_number, read_corrupt_documents, rea
 from keyloom.sources.snapshots import Draft, publish
 from keyloom.sources.tables import write_keyed_table
 from keyloom.sources.value_list_files import read_current_lists, read_lookup_tables, write_lookup_tables
+from keyloom.workspace import scratch_run
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ _REPORTED = (
 )
 
 
+@scratch_run()
 def load_and_validate(
     spark: SparkSession, source: str, value_lists: str, store: str, write: bool = True, check_stored: bool = False
 ) -> DataFrame:
@@ -71,6 +73,7 @@ def load_store(draft: Draft, source: str, lists: DataFrame) -> DataFrame:
     return records
 
 
+@scratch_run()
 def validate_against_store(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Check envelopes against the lookup tables of an earlier load, giving one row of counts per list."""
     figures = _check_only(spark, source, read_lookup_tables(spark, store))

@@ -19,11 +19,12 @@ from keyloom.sources.csv_files import read_probes
 from keyloom.sources.snapshots import Draft, publish, published
 from keyloom.sources.stores import FewKeys, KeyList, Store, open_store
 from keyloom.sources.tables import read_keyed_table
-from keyloom.workspace import materialize, write_aside
+from keyloom.workspace import materialize, scratch_run, write_aside
 
 log = logging.getLogger(__name__)
 
 
+@scratch_run()
 def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layout: str = "list") -> DataFrame:
     """Fetch the record of every distinct key of a key list, misses included, with how often it was asked for."""
     probes = read_probes(spark, keys)
@@ -35,6 +36,7 @@ def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layou
     return answers
 
 
+@scratch_run()
 def probe_keys(spark: SparkSession, keys: str, store: str, output: str, layout: str = "list") -> DataFrame:
     """Count for each key list the keys that a store holds and lacks, repeats included. Only keys are decoded."""
     probes = read_probes(spark, keys)

@@ -20,7 +20,7 @@ from keyloom.sources.shard_files import ShardedDataset, write_shards
 from keyloom.sources.snapshots import Draft, publish, resolve
 from keyloom.sources.stores import Store, open_shards, open_store
 from keyloom.sources.tables import read_key_value_dump
-from keyloom.workspace import materialize, write_aside
+from keyloom.workspace import write_aside
 
 # The table that each dataset is landed in, and the layout of its payloads.
 _FORMS = {
@@ -103,13 +103,13 @@ def restore_layouts(
     lost are kept in ``outvoted``. Nothing is published unless the new layouts answer every key alike.
     """
     stores = {
-        "store": open_store(spark, kv_entries, "key_value", keep=materialize),
-        "map": open_store(spark, map_files, "map", keep=materialize),
-        "list": open_store(spark, list_files, "list", keep=materialize),
-        "shards": open_shards(ShardedDataset.open(spark, shards), keep=materialize),
+        "store": open_store(spark, kv_entries, "key_value", keep=write_aside),
+        "map": open_store(spark, map_files, "map", keep=write_aside),
+        "list": open_store(spark, list_files, "list", keep=write_aside),
+        "shards": open_shards(ShardedDataset.open(spark, shards), keep=write_aside),
     }
     answers = _united([store.answers.withColumn("layout", F.lit(name)) for name, store in stores.items()])
-    answers, num_shards = materialize(answers.where("NOT corrupt").drop("corrupt")), stores["shards"].num_shards
+    answers, num_shards = write_aside(answers.where("NOT corrupt").drop("corrupt")), stores["shards"].num_shards
     ballots = write_aside(elect(answers.where("probe_key = org"), list(stores)))
     winners = ballots.select(*NAMES)
     with publish(spark, output) as draft:

@@ -16,14 +16,14 @@ from keyloom.sources.binary_files import read_in_order
 from keyloom.sources.shard_files import ShardedDataset, write_shards
 from keyloom.sources.snapshots import Draft, publish, revise
 from keyloom.sources.tables import read_key_value_dump
-from keyloom.workspace import materialize
+from keyloom.workspace import scratch_run, write_aside
 
 _ORDER = ["file_id", "pos"]
 
 
 def read_shards(spark: SparkSession, source: str, quarantine: str, shards: Sequence[int]) -> DataFrame:
     """Read only the chosen shards, with the last record of each key in each of them."""
-    scanned = scan_lists(ShardedDataset.open(spark, source).files(shards), keep=materialize)
+    scanned = scan_lists(ShardedDataset.open(spark, source).files(shards), keep=write_aside)
     with publish(spark, quarantine) as draft:
         draft.quarantine("corrupt_files", corrupt(scanned, "file_id", "shard"))
     return last_by_key(sound(scanned), ["shard", "org"], _ORDER).select("shard", "file_id", *NAMES)
@@ -38,22 +38,24 @@ def audit_shards(spark: SparkSession, source: str) -> DataFrame:
 def compact_shards(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Rewrite each shard as one list sorted by key, without overwritten or misrouted records. Works in place."""
     dataset = ShardedDataset.open(spark, source)
-    with revise(spark, source, output) as draft:
+    with scratch_run(), revise(spark, source, output) as draft:
         records = sharding.with_misrouted(_take_messages(draft, dataset), dataset.num_shards)
         draft.quarantine("misrouted_records", records.where("misrouted").drop("misrouted"))
         live = last_by_key(records.where("NOT misrouted").select("org", *_ORDER, "payload"), ["org"], _ORDER)
-        return _read_back(write_shards(draft, live, ["org"], dataset.num_shards))
+        compacted = write_shards(draft, live, ["org"], dataset.num_shards)
+    return _read_back(compacted)
 
 
 def reshard(spark: SparkSession, source: str, output: str, num_shards: int) -> DataFrame:
     """Move a sharded dataset to another shard count, keeping record order and repeats. Works in place."""
     dataset = ShardedDataset.open(spark, source)
-    with revise(spark, source, output) as draft:
-        return _read_back(write_shards(draft, _take_messages(draft, dataset), _ORDER, num_shards))
+    with scratch_run(), revise(spark, source, output) as draft:
+        moved = write_shards(draft, _take_messages(draft, dataset), _ORDER, num_shards)
+    return _read_back(moved)
 
 
 def _take_messages(draft: Draft, dataset: ShardedDataset) -> DataFrame:
-    scanned = scan_lists(dataset.files(), ["pos", "org", "stored"], materialize)
+    scanned = scan_lists(dataset.files(), ["pos", "org", "stored"], write_aside)
     draft.quarantine("corrupt_files", corrupt(scanned, "file_id", "shard"))
     return sound(scanned).withColumnRenamed("stored", "payload")
 
@@ -66,7 +68,7 @@ def migrate_to_shards(spark: SparkSession, source: str, output: str, num_shards:
     """Move a key-value dump into shards, setting aside entries that are corrupt or hold another key's record."""
     decoded = decode_messages(read_key_value_dump(spark, source), ["entry_key", "payload"], ["org"])
     problem = F.expr("CASE WHEN fault IS NOT NULL THEN 'corrupt' WHEN org <> entry_key THEN 'mismatched' END")
-    entries = materialize(decoded.select("entry_key", "payload", problem.alias("problem"), "fault"))
+    entries = write_aside(decoded.select("entry_key", "payload", problem.alias("problem"), "fault"))
     with publish(spark, output) as draft:
         draft.quarantine("unmigrated_entries", entries.where("problem IS NOT NULL"))
         movable = entries.where("problem IS NULL").withColumnRenamed("entry_key", "org")

@@ -13,7 +13,7 @@ from keyloom.record import DEFAULT_SHARDS, NAMES, with_zero_values
 from keyloom.sources.snapshots import current, publish, revise
 from keyloom.sources.tables import read_feed, read_keyed_table, write_keyed_table, write_sharded_table
 from keyloom.sources.value_list_files import read_lookup_tables, write_lookup_tables
-from keyloom.workspace import materialize, write_aside
+from keyloom.workspace import materialize, scratch_run, write_aside
 
 
 def refresh_store(spark: SparkSession, feed: str, output: str) -> DataFrame:
@@ -49,12 +49,13 @@ def cleanse_and_load(spark: SparkSession, feed: str, lookup_tables: str, store:
     return merged
 
 
+@scratch_run()
 def consolidate_sources(spark: SparkSession, store: str, csv: str, json: str, feed: str, output: str) -> DataFrame:
     """Load a keyed table, CSV files, envelopes and the feed, in this order, into one keyed table."""
     with revise(spark, store, output) as draft:
         origins = {
             "store": (read_keyed_table(spark, store), []),
-            "csv": (take_csv(draft, csv), ["line_id"]),
+            "csv": (take_csv(draft, csv).records, ["line_id"]),
             "json": (take_json(draft, json), ["doc_id", "pos"]),
             "feed": (read_feed(spark, feed), ["seq"]),
         }

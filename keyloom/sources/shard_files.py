@@ -1,7 +1,7 @@
 """Sharded datasets: one binary list per hash shard, as the files or folders ``Org0.pro``, ``Org1.pro``, ..."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,16 +75,22 @@ def distinct_shards(rows: DataFrame) -> set[int]:
     return {row.shard for row in rows.select("shard").distinct().collect()}
 
 
-def write_shards(draft: Draft, records: DataFrame, order: Sequence[str], num_shards: int) -> ShardedDataset:
+def write_shards(
+    draft: Draft,
+    records: DataFrame,
+    order: Sequence[str],
+    num_shards: int,
+    sort: Callable[..., DataFrame] = range_sorted,
+) -> ShardedDataset:
     """Write records, typed or as ``org`` and ``payload``, as all ``num_shards`` shards, each in ``order``.
 
-    Rows are range-partitioned by shard and order, so a large shard is written by many tasks as many parts.
+    ``sort`` range-partitions rows by shard and order, so a large shard is written by many tasks as many parts.
     """
     folder = draft.new_folder("shards")
     draft.properties["num_shards"] = num_shards
     is_encoded = "payload" in records.columns
     carried = dict.fromkeys([*order, *(["payload"] if is_encoded else NAMES)])
-    ordered = range_sorted(records.select(shard_of("org", num_shards).alias("shard"), *carried), "shard", *order)
+    ordered = sort(records.select(shard_of("org", num_shards).alias("shard"), *carried), "shard", *order)
     stem = F.expr("concat('{}', shard, '{}/part')".format(*_SHARD_NAME.split("%d")))
     write_parts(ordered if is_encoded else with_message(ordered), framed("payload"), folder, BINARY, stem)
     for shard in range(num_shards):

@@ -27,6 +27,7 @@ from keyloom.sources.whole_files import RawFiles
 from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, raw_arrivals, table_stream
 from keyloom.streaming.runner import DEFAULT_RUN, add_part, add_to_quarantine, add_to_report, run_batches
 from keyloom.streaming.state import recalled
+from keyloom.workspace import write_aside
 
 _FLAGS = [f"{field}_found" for field in CHECKED_FIELDS.values()]
 
@@ -100,7 +101,7 @@ def stream_csv_to_store(
         draft.declare_table("judged_files", "file_id bigint, part string")
 
     def load(draft: Draft, lines: DataFrame) -> None:
-        taken = csv_lines.load_strictly(lines, keep=draft.cached)
+        taken = csv_lines.load_strictly(lines)
         draft.alongside(add_to_quarantine, draft, "refused_files", taken.refused)
         _upsert(draft, taken.records, ["line_id"])
 
@@ -205,7 +206,7 @@ def _run_envelopes(
             empty = empty.join(snapshot.table("corrupt_documents"), "doc_id", "left_anti")
         if not empty.isEmpty():
             with publish(spark, output, snapshot) as draft:
-                add_to_quarantine(draft, "corrupt_documents", corrupt(scan_envelopes(empty, draft.cached), "doc_id"))
+                add_to_quarantine(draft, "corrupt_documents", corrupt(scan_envelopes(empty, write_aside), "doc_id"))
 
     arrivals = raw_arrivals(spark, source, "json", tables.JSON_DOCS, load_documents, files_per_batch)
     return run_batches(arrivals, output, run, start, apply, catch_up=quarantine_empty_files)
@@ -213,7 +214,7 @@ def _run_envelopes(
 
 def _validated_records(draft: Draft, documents: DataFrame) -> DataFrame:
     """A batch's records with their flags. Its corrupt documents are set aside and its counts added up."""
-    scanned = scan_envelopes(documents, draft.cached)
+    scanned = scan_envelopes(documents, write_aside)
     draft.alongside(add_to_quarantine, draft, "corrupt_documents", corrupt(scanned, "doc_id"))
     validated = validate(sound(scanned), draft.table("lookup_tables"))
     draft.alongside(lambda: add_to_report(draft, **validated.agg(*match_counts()).first().asDict()))
