@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from keyloom.operators.skew import split_by_changes
 from keyloom.record import NAMES, NON_KEY_NAMES
 
+# What a sent record can do to a store.
+OUTCOMES = ("inserted", "updated", "unchanged")
+
+_OUTCOME = """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
+                   WHEN old = new THEN 'unchanged' ELSE 'updated' END AS outcome"""
+
 
 def last_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
     """The row that comes last in ``order`` for each key, with any further aggregates. Null sorts first.
@@ -41,14 +47,23 @@ def _old_and_new(store: DataFrame, feed: DataFrame) -> DataFrame:
 
 def upsert(store: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge the feed's last record of each key into the store, giving its ``seq`` and the ``outcome``."""
-    outcome = """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
-                      WHEN old = new THEN 'unchanged' ELSE 'updated' END AS outcome"""
     touched, untouched = split_by_changes(store, feed, "org")
     pairs = _old_and_new(touched, feed).unionByName(_packed(untouched, "old"), allowMissingColumns=True)
-    merged = pairs.selectExpr("org", "coalesce(new, old) AS winner", "seq", outcome)
+    merged = pairs.selectExpr("org", "coalesce(new, old) AS winner", "seq", _OUTCOME)
     return merged.select("*", "winner.*").select(*NAMES, "seq", "outcome")
 
 
+def with_outcomes(sent: DataFrame, store: DataFrame) -> DataFrame:
+    """The records of :func:`last_sent` with their ``seq`` and the ``outcome`` that storing them would have."""
+    pairs = _packed(sent, "new", "seq").join(_packed(store, "old"), "org", "left")
+    return pairs.selectExpr("org", "new.*", "seq", _OUTCOME).select(*NAMES, "seq", "outcome")
+
+
+def outcome_counts() -> list[Column]:
+    """Aggregates that count the rows of each ``outcome``."""
+    return [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+
+
 def changed_fields(store: DataFrame, feed: DataFrame) -> DataFrame:
     """One row for each stored field that :func:`upsert` would change, with both values as text."""
     comparisons = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in NON_KEY_NAMES)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
@@ -31,8 +31,9 @@ def fetch_records(spark: SparkSession, keys: str, store: str, output: str, layou
     opened = open_store(spark, store, layout, NAMES, KeyList(probes), _decode_once(layout))
     with publish(spark, output) as draft:
         _report_damage(draft, opened)
-        answers = draft.write_table("answers", _fetch(tally_probes(probes), opened))
-        draft.report(**answers.agg(*hit_counts()).first().asDict())
+        fetched, counters = _fetch(opened.aligned(tally_probes(probes)), opened), Observation()
+        answers = draft.write_table("answers", fetched.observe(counters, *hit_counts()))
+        draft.report(**counters.get)
     return answers
 
 

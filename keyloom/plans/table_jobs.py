@@ -1,20 +1,23 @@
 """Jobs that build and maintain Parquet tables from the feed. Those that change a table also work in place."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
 from keyloom.operators import cleansing, keyed
 from keyloom.operators.history import key_versions
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import estimated_bytes, lookup_join
 from keyloom.operators.value_lists import match_counts, merge_counts, validate
 from keyloom.plans.intake import take_csv, take_json
 from keyloom.record import DEFAULT_SHARDS, NAMES, with_zero_values
-from keyloom.sources.snapshots import current, publish, revise
+from keyloom.sources.buckets import BucketedStore, write_buckets
+from keyloom.sources.snapshots import Draft, current, publish, revise
 from keyloom.sources.tables import read_feed, read_keyed_table, write_keyed_table, write_sharded_table
 from keyloom.sources.value_list_files import read_lookup_tables, write_lookup_tables
 from keyloom.workspace import materialize, scratch_run, write_aside
 
+_BUCKET_BYTES = 128 << 20
+
 
 def refresh_store(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Rebuild the keyed table from the feed alone, with the last record of each key."""
@@ -22,10 +25,44 @@ def refresh_store(spark: SparkSession, feed: str, output: str) -> DataFrame:
         return write_keyed_table(draft, keyed.last_sent(read_feed(spark, feed)))
 
 
-def upsert_store(spark: SparkSession, store: str, feed: str, output: str) -> DataFrame:
-    """Merge the feed into a keyed table: insert new keys, replace known ones and keep the rest."""
+def bucket_store(spark: SparkSession, store: str, output: str, num_buckets: int = 0) -> DataFrame:
+    """Rewrite a keyed table in buckets, so that later lookups and upserts cost their own keys and not the table.
+
+    By default there is a bucket for every 128 MB, and at least one per core. Run it again when the table has grown.
+    """
+    records = read_keyed_table(spark, store)
+    fitting = max(estimated_bytes(records) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     with revise(spark, store, output) as draft:
-        return write_keyed_table(draft, keyed.upsert(read_keyed_table(spark, store), read_feed(spark, feed)))
+        return write_buckets(draft, records, num_buckets or min(fitting, most)).records()
+
+
+def upsert_store(spark: SparkSession, store: str, feed: str, output: str) -> DataFrame:
+    """Merge the feed into a keyed table: insert new keys, replace known ones and keep the rest.
+
+    Of a bucketed table, only the buckets of the feed's keys are read, and in place only those that change are
+    written. The dataset ``changes`` then tells what became of each key of the feed.
+    """
+    bucketed = BucketedStore.of(current(spark, store))
+    with scratch_run(), revise(spark, store, output) as draft:
+        if not bucketed:
+            return write_keyed_table(draft, keyed.upsert(read_keyed_table(spark, store), read_feed(spark, feed)))
+        changes = _merge_into_buckets(draft, bucketed, read_feed(spark, feed))
+    merged = BucketedStore.of(draft).records().join(changes.select("org", "seq", "outcome"), "org", "left")
+    return merged.selectExpr(*NAMES, "seq", "coalesce(outcome, 'kept') AS outcome")
+
+
+def _merge_into_buckets(draft: Draft, store: BucketedStore, feed: DataFrame) -> DataFrame:
+    sent, counters = store.aligned(keyed.last_sent(feed), "org"), Observation()
+    judged = keyed.with_outcomes(sent, store.joinable(store.buckets_of(feed, "org")))
+    changes = draft.write_table("changes", judged.observe(counters, *keyed.outcome_counts()))
+    news, in_place = changes.where("outcome <> 'unchanged'").select(*NAMES), bool(BucketedStore.of(draft))
+    stale = store.buckets_of(news, "org") if in_place else range(store.num_buckets)
+    if stale:
+        rest = store.joinable(stale).join(store.aligned(news.select("org"), "org"), "org", "left_anti")
+        write_buckets(draft, rest.unionByName(news), store.num_buckets, keep_others=in_place)
+    draft.report(**counters.get, rewritten_buckets=len(stale))
+    return changes
 
 
 def cleanse_and_load(spark: SparkSession, feed: str, lookup_tables: str, store: str, output: str) -> DataFrame:

@@ -16,7 +16,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import copy_context
@@ -47,9 +47,13 @@ log = logging.getLogger(__name__)
 # Set to true, this fails a run that would otherwise set input aside and publish the rest.
 STRICT_SETTING = "spark.keyloom.strict"
 
+# As the folder of a dataset, this stands for files that lay in the location before it had a manifest.
+HERE = "."
+
 _MANIFESTS = "_versions"
 _MANIFEST_NAME = re.compile(r"(\d{10})\.json")
 _FOLDER_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
+_INNER_FOLDER = re.compile(_FOLDER_NAME.pattern + r"/[^/]+/[^/._][^/]*")
 
 
 @dataclass
@@ -65,17 +69,21 @@ class Snapshot:
 
     def path(self, dataset: str) -> str:
         """The folder of a dataset that was written in one go."""
-        (folder,) = self._folders(dataset)
-        return f"{self.location}/{folder}"
+        (path,) = self.paths(dataset)
+        return path
+
+    def paths(self, dataset: str) -> list[str]:
+        """The folders of a dataset. The manifest names them from the location, or by a URI if they lie elsewhere."""
+        below = {HERE: self.location}
+        return [part if ":" in part else below.get(part, f"{self.location}/{part}") for part in self._folders(dataset)]
 
     def table(self, dataset: str, parts: slice = slice(None)) -> DataFrame:
         """The rows of a Parquet dataset, or of some of the ``parts`` in which it was written."""
-        folders = self._folders(dataset)[parts]
+        paths = self.paths(dataset)[parts]
         schema = StructType.fromJson(self.schemas[dataset])
-        if not folders:
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [literal_glob(f"{self.location}/{folder}") for folder in folders]
-        tables = [self.spark.read.schema(schema).parquet(path) for path in paths]
+        tables = [self.spark.read.schema(schema).parquet(literal_glob(path)) for path in paths]
         return reduce(DataFrame.unionByName, tables).select(*schema.names)
 
     def row_count(self, dataset: str) -> int:
@@ -127,10 +135,15 @@ class Draft(Snapshot):
         return f"{self.location}/{folder}"
 
     def write_table(
-        self, dataset: str, rows: DataFrame, partition_by: Sequence[str] = (), after: Sequence[str] = ()
+        self,
+        dataset: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        after: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Write a Parquet dataset, or a further part of one, and return the rows as read back."""
-        rows.write.partitionBy(*partition_by).parquet(self.new_folder(dataset, after))
+        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(self.new_folder(dataset, after))
         self.schemas[dataset] = rows.schema.jsonValue()
         return self.table(dataset, slice(-1, None))
 
@@ -201,10 +214,14 @@ def publish(spark: SparkSession, location: str, base: Snapshot | None = None) ->
     write_file(_manifest(location, draft.version), json.dumps(_contents(draft), indent=1).encode())
 
 
+def same_location(spark: SparkSession, source: str, output: str) -> bool:
+    """Whether a job from ``source`` to ``output`` works in place."""
+    return qualified(spark, source) == qualified(spark, output)
+
+
 def revise(spark: SparkSession, source: str, output: str) -> AbstractContextManager[Draft]:
     """:func:`publish` for a job that changes ``source``. In place, the location keeps its other datasets."""
-    in_place = qualified(spark, source) == qualified(spark, output)
-    base = current(spark, output) if in_place else None
+    base = current(spark, output) if same_location(spark, source, output) else None
     if base:
         # A stream that wrote this location cannot resume on top of tables that it didn't write.
         base.properties.pop("stream", None)
@@ -216,7 +233,12 @@ def unused_folders(snapshot: Snapshot) -> list[str]:
     needed = {part.partition("/")[0] for parts in snapshot.datasets.values() for part in parts}
     folders = filter(None, map(_FOLDER_NAME.fullmatch, child_names(snapshot.location)))
     finished = [folder[0] for folder in folders if int(folder[1]) <= snapshot.version]
-    return [name for name in finished if name not in needed]
+    # A dataset that is listed folder by folder, as buckets are, may have left some of a version's folders behind.
+    listed = {part for parts in snapshot.datasets.values() for part in parts if _INNER_FOLDER.fullmatch(part)}
+    parents = {part.rpartition("/")[0] for part in listed}
+    siblings = {f"{parent}/{name}" for parent in parents for name in child_names(f"{snapshot.location}/{parent}")}
+    replaced = sorted(filter(_INNER_FOLDER.fullmatch, siblings - listed))
+    return [name for name in finished if name not in needed] + replaced
 
 
 def _contents(snapshot: Snapshot) -> dict[str, dict]:

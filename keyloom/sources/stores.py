@@ -17,8 +17,9 @@ from keyloom.operators.sharding import with_misrouted
 from keyloom.operators.skew import narrowed_to
 from keyloom.record import NAMES
 from keyloom.sources.binary_files import read_binary_files
+from keyloom.sources.buckets import BucketedStore
 from keyloom.sources.shard_files import ShardedDataset, distinct_shards
-from keyloom.sources.snapshots import published
+from keyloom.sources.snapshots import current, published
 from keyloom.sources.tables import read_key_value_dump, read_keyed_table
 
 _FILE_ORDER = ["file_id", "pos"]
@@ -29,7 +30,7 @@ class Store(NamedTuple):
 
     ``answers`` has one row per ``probe_key``, with ``corrupt`` and the wanted fields. Only an entry of a
     key-value dump can be ``corrupt``; other layouts lose whole files. ``corrupt_inputs`` lists either. Shards
-    also pass over their ``misrouted`` records.
+    also pass over their ``misrouted`` records. Distinct keys that are ``aligned`` meet the answers where these lie.
     """
 
     answers: DataFrame
@@ -37,6 +38,7 @@ class Store(NamedTuple):
     num_shards: int | None = None
     find_missing_shards: Callable[[], set[int]] = set
     misrouted: DataFrame | None = None
+    aligned: Callable[[DataFrame], DataFrame] = lambda keys: keys
 
 
 class Wanted:
@@ -54,6 +56,10 @@ class Wanted:
         """The rows whose ``probe_key`` may be asked for."""
         return rows
 
+    def bucketed_rows(self, store: BucketedStore) -> DataFrame:
+        """The records of a bucketed store that may be asked for."""
+        return store.records()
+
 
 @dataclass
 class KeyList(Wanted):
@@ -67,6 +73,11 @@ class KeyList(Wanted):
     def rows(self, rows: DataFrame) -> DataFrame:
         return narrowed_to(rows, self.probes, "probe_key")
 
+    def bucketed_rows(self, store: BucketedStore) -> DataFrame:
+        keys = self.probes.selectExpr("probe_key AS org")
+        records = store.joinable(store.buckets_of(keys, "org"))
+        return records.join(store.aligned(keys.distinct(), "org"), "org", "left_semi")
+
 
 @dataclass
 class FewKeys(Wanted):
@@ -85,6 +96,9 @@ class FewKeys(Wanted):
     def rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("probe_key").isin(*self.keys))
 
+    def bucketed_rows(self, store: BucketedStore) -> DataFrame:
+        return store.records(store.buckets_of_literals(self.keys)).where(F.col("org").isin(*self.keys))
+
 
 def open_store(
     spark: SparkSession,
@@ -112,8 +126,10 @@ def open_store(
 
 
 def _open_keyed_table(spark: SparkSession, location: str, fields: Sequence[str], wanted: Wanted) -> Store:
-    records = read_keyed_table(spark, location)
-    return Store(wanted.rows(records.selectExpr("org AS probe_key", "false AS corrupt", *fields)))
+    answer = ["org AS probe_key", "false AS corrupt", *fields]
+    if store := BucketedStore.of(current(spark, location)):
+        return Store(wanted.bucketed_rows(store).selectExpr(*answer), aligned=partial(store.aligned, key="probe_key"))
+    return Store(wanted.rows(read_keyed_table(spark, location).selectExpr(*answer)))
 
 
 def _open_key_value_dump(

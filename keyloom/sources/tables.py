@@ -6,6 +6,7 @@ from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import range_sorted
 from keyloom.operators.skew import split_by_changes, spread_for_parsing
 from keyloom.record import NAMES, NON_KEY_NAMES, record_schema, with_zero_values
+from keyloom.sources.buckets import KEY_INDEX_OPTIONS, BucketedStore, write_buckets
 from keyloom.sources.snapshots import Draft, Snapshot, current, resolve
 
 CSV_LINES = "line_id bigint, file_id bigint, raw_line string"
@@ -49,6 +50,8 @@ def read_keyed_table(spark: SparkSession, location: str) -> DataFrame:
 
 def published_store(snapshot: Snapshot) -> DataFrame:
     """All columns of a published store. Where a stream has left several parts, each key's last record counts."""
+    if bucketed := BucketedStore.of(snapshot):
+        return bucketed.records()
     oldest = snapshot.table("store", slice(1))
     if len(snapshot.datasets["store"]) < 2:
         return oldest
@@ -59,8 +62,17 @@ def published_store(snapshot: Snapshot) -> DataFrame:
 
 
 def write_keyed_table(draft: Draft, records: DataFrame) -> DataFrame:
-    """Write the store, sorted by key within each file so that Parquet's page index serves key filters."""
-    return draft.write_table("store", records.sortWithinPartitions("org"))
+    """Write the store, sorted by key within each file, so that Bloom filters and page indexes serve key filters.
+
+    A bucketed store that is replaced in place stays bucketed. Buckets hold only the fields, so further columns are
+    then kept beside it, in the dataset ``loaded``.
+    """
+    if bucketed := BucketedStore.of(draft):
+        has_more = set(records.columns) != set(NAMES)
+        records = draft.write_table("loaded", records) if has_more else records
+        rewritten = write_buckets(draft, records, bucketed.num_buckets)
+        return records if has_more else rewritten.records()
+    return draft.write_table("store", records.sortWithinPartitions("org"), options=KEY_INDEX_OPTIONS)
 
 
 def write_sharded_table(draft: Draft, routed: DataFrame, num_shards: int) -> DataFrame:

@@ -202,3 +202,9 @@ def write(folder, tables):
         for part in range(2):
             write_table(folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows[part::2])
     return str(folder)
+
+
+def feed_of(location, records):
+    """Write a feed that sends ``records`` in order, and return its location."""
+    write_table(location, "org_feed", [(seq, None, *record) for seq, record in enumerate(records)])
+    return str(location)
