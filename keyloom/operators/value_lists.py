@@ -1,18 +1,28 @@
 """Value lists: the allowed countries and industries, as rows of ``list_name``, ``entry`` and count ``n``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.json_text import marked, parse_strictly, unmarked
 from keyloom.functions.text import folded
 from keyloom.operators.edit_distance import near_pairs
 from keyloom.operators.faults import sound
+from keyloom.operators.keyed import last_by_key
 from keyloom.operators.skew import lookup_join
 from keyloom.record import CHECKED_FIELDS
 from keyloom.workspace import materialize, write_aside
 
 ENTRY_KEY = ["list_name", "entry"]
 
+# What a validation report counts, with the condition on a validated row.
+_MATCHES = {"records": "true"} | {
+    f"{field}_{name}": f"{negation}{field}_found"
+    for field in CHECKED_FIELDS.values()
+    for name, negation in (("found", ""), ("not_found", "NOT "))
+}
+
 
 def parse_editions(editions: DataFrame) -> DataFrame:
     """Parse each edition (``list_id``, ``body``) into the nested map ``lists``, or describe its ``fault``."""
@@ -73,10 +83,18 @@ def validate(records: DataFrame, lists: DataFrame) -> DataFrame:
 
 def match_counts(weight: str = "1") -> list[Column]:
     """Aggregates over validated rows that each stand for ``weight`` records: all, and found and not found per check."""
-    conditions = {"records": "true"}
-    for field in CHECKED_FIELDS.values():
-        conditions |= {f"{field}_found": f"{field}_found", f"{field}_not_found": f"NOT {field}_found"}
-    return [F.expr(f"coalesce(sum(if({holds}, {weight}, 0)), 0) AS {name}") for name, holds in conditions.items()]
+    return [F.expr(f"coalesce(sum(if({holds}, {weight}, 0)), 0) AS {name}") for name, holds in _MATCHES.items()]
+
+
+def last_while_counting(validated: DataFrame, order: Sequence[str], counters: Observation, *also: Column) -> DataFrame:
+    """The last record of each key. Writing them gives ``counters`` the :func:`match_counts` of all records.
+
+    The counts cross the shuffle with their keys and are observed in the writing stage, as are the aggregates ``also``
+    over the last records. Before a shuffle, tasks that run again for a lost executor would be counted twice.
+    """
+    per_key = {f"_{name}": F.expr(f"count_if({holds}) AS _{name}") for name, holds in _MATCHES.items()}
+    totals = [F.expr(f"coalesce(sum(_{name}), 0) AS {name}") for name in _MATCHES]
+    return last_by_key(validated, ["org"], order, *per_key.values()).observe(counters, *totals, *also).drop(*per_key)
 
 
 def merge_counts(lists: DataFrame, records: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from keyloom.operators.envelopes import scan_envelopes
 from keyloom.operators.faults import corrupt
 from keyloom.operators.lookup import answer, compare_answers, hit_counts
 from keyloom.operators.messages import decode_messages, scan_lists, scan_maps
-from keyloom.operators.value_lists import parse_editions
+from keyloom.operators.value_lists import parse_editions, validate
 from keyloom.plans.csv_jobs import write_all_forms
-from keyloom.plans.json_jobs import load_store
+from keyloom.plans.intake import take_json
+from keyloom.plans.json_jobs import load_lookup_tables, load_store
 from keyloom.record import DEFAULT_SHARDS
 from keyloom.sources.binary_files import read_binary_files
 from keyloom.sources.csv_files import read_probes
@@ -82,7 +83,9 @@ def prepare_load_and_probe(
     """
     write_all_forms(spark, source, output, num_shards)
     with scratch_run(), revise(spark, output, output) as draft:
-        load_store(draft, output, read_current_lists(spark, output))
+        records = draft.alongside(take_json, draft, output)
+        lists = load_lookup_tables(draft, read_current_lists(spark, output))
+        load_store(draft, validate(records.result(), lists))
     key_lists = {"exported": read_probes(spark, output), "probes": read_probes(spark, keys)}
     tagged = [probes.select("probe_key", F.lit(name).alias("key_list")) for name, probes in key_lists.items()]
     times_asked = [F.expr(f"count_if(key_list = '{name}') AS in_{name}") for name in key_lists]

@@ -3,14 +3,13 @@
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.envelopes import salvage_envelopes, scan_envelopes
 from keyloom.operators.faults import strictly_sound
-from keyloom.operators.keyed import last_by_key
 from keyloom.operators.ordering import with_position
-from keyloom.operators.value_lists import match_counts, validate
+from keyloom.operators.value_lists import last_while_counting, match_counts, validate
 from keyloom.plans.intake import take_json, take_value_lists
 from keyloom.record import CHECKED_FIELDS, NAMES
 from keyloom.sources.json_files import chunk_number, read_corrupt_documents, read_documents, write_chunks
@@ -46,10 +45,10 @@ def load_and_validate(
     """
     if write:
         with publish(spark, store) as draft:
+            records = draft.alongside(take_json, draft, source)
             lists = take_value_lists(draft, value_lists)
-            records = load_store(draft, source, lists)
-            validated = validate(records, draft.table("lookup_tables") if check_stored else lists)
-            draft.report(**validated.agg(*match_counts()).first().asDict())
+            stored_lists = load_lookup_tables(draft, lists)
+            load_store(draft, validate(records.result(), stored_lists if check_stored else lists))
         figures = draft.properties["report"]
     else:
         lists = read_lookup_tables(spark, store) if check_stored else read_current_lists(spark, value_lists)
@@ -58,19 +57,18 @@ def load_and_validate(
     return spark.createDataFrame(report).withColumnRenamed("corrupt_documents", "corrupt_docs")
 
 
-def load_store(draft: Draft, source: str, lists: DataFrame) -> DataFrame:
-    """Write and measure the lookup tables and the last record of each key. Returns all records, repeats included."""
-    records = take_json(draft, source)
+def load_lookup_tables(draft: Draft, lists: DataFrame) -> DataFrame:
+    """Write and measure the lookup tables, and return them as stored."""
+    stored = write_lookup_tables(draft, lists)
+    draft.report(stored_entries=draft.row_count("lookup_tables"))
+    return stored
 
-    def write_store() -> None:
-        stored = write_keyed_table(draft, last_by_key(records, ["org"], _ORDER).select(*NAMES))
-        keys, employees = stored.selectExpr("count(*)", "coalesce(sum(no_emp), 0)").first()
-        draft.report(stored_keys=keys, stored_employees=employees)
 
-    draft.alongside(write_store)
-    write_lookup_tables(draft, lists)
-    draft.report(stored_entries=draft.row_count("lookup_tables"))
-    return records
+def load_store(draft: Draft, validated: DataFrame) -> None:
+    """Write the last of each key's validated records. All figures of the report are counted during that one write."""
+    counters, stored = Observation(), ["count(*) AS stored_keys", "coalesce(sum(no_emp), 0) AS stored_employees"]
+    write_keyed_table(draft, last_while_counting(validated, _ORDER, counters, *map(F.expr, stored)).select(*NAMES))
+    draft.report(**counters.get)
 
 
 @scratch_run()

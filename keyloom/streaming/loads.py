@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
@@ -14,10 +14,11 @@ from keyloom.operators.messages import scan_lists, with_message
 from keyloom.operators.ordering import range_sorted
 from keyloom.operators.sharding import summarize_shards
 from keyloom.operators.skew import lookup_join, spread_for_parsing
-from keyloom.operators.value_lists import match_counts, validate
+from keyloom.operators.value_lists import last_while_counting, match_counts, validate
 from keyloom.plans.intake import take_value_lists
 from keyloom.record import CHECKED_FIELDS, DEFAULT_SHARDS, NAMES, record_schema
 from keyloom.sources import tables
+from keyloom.sources.buckets import KEY_INDEX_OPTIONS
 from keyloom.sources.csv_files import load_lines
 from keyloom.sources.json_files import as_documents, load_documents
 from keyloom.sources.shard_files import write_shards
@@ -48,7 +49,9 @@ def stream_json_to_store(
         draft.declare_table("store", f"doc_id bigint, pos bigint, {record_schema()}, {flags}")
 
     def apply(draft: Draft, documents: DataFrame) -> None:
-        _upsert(draft, _validated_records(draft, documents), ["doc_id", "pos"])
+        order, counters = ["doc_id", "pos"], Observation()
+        _upsert(draft, last_while_counting(_validated_records(draft, documents), order, counters), order)
+        add_to_report(draft, **counters.get)
 
     loaded = _run_envelopes(spark, source, files_per_batch, output, run, start, apply)
     with publish(spark, output, loaded) as draft:
@@ -76,7 +79,10 @@ def stream_json_to_shards(
         draft.declare_table("messages", "doc_id bigint, pos bigint, org string, payload binary")
 
     def apply(draft: Draft, documents: DataFrame) -> None:
-        add_part(draft, "messages", with_message(_validated_records(draft, documents)).select(*order, "org", "payload"))
+        counters = Observation()
+        counted = _validated_records(draft, documents).observe(counters, *match_counts())
+        add_part(draft, "messages", with_message(counted).select(*order, "org", "payload"))
+        add_to_report(draft, **counters.get)
 
     gathered = _run_envelopes(spark, source, files_per_batch, f"{output}/gathered", run, start, apply)
     with publish(spark, output) as draft:
@@ -103,7 +109,7 @@ def stream_csv_to_store(
     def load(draft: Draft, lines: DataFrame) -> None:
         taken = csv_lines.load_strictly(lines)
         draft.alongside(add_to_quarantine, draft, "refused_files", taken.refused)
-        _upsert(draft, taken.records, ["line_id"])
+        _upsert(draft, last_by_key(taken.records, ["org"], ["line_id"]), ["line_id"])
 
     def load_whole_files(draft: Draft, sightings: DataFrame) -> None:
         load(draft, _lines_of_new_files(draft, source, draft.cached(sightings.distinct())))
@@ -150,7 +156,7 @@ def stream_feed_to_store(
         tables.write_keyed_table(draft, tables.read_keyed_table(spark, store).selectExpr("*", "bigint(NULL) AS seq"))
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        _upsert(draft, rows, ["seq"])
+        _upsert(draft, last_by_key(rows, ["org"], ["seq"]), ["seq"])
 
     rows = feed_stream(spark, feed, files_per_batch).select(*NAMES, "seq")
     return tables.published_store(run_batches(Arrivals(rows), output, run, start, apply))
@@ -213,15 +219,17 @@ def _run_envelopes(
 
 
 def _validated_records(draft: Draft, documents: DataFrame) -> DataFrame:
-    """A batch's records with their flags. Its corrupt documents are set aside and its counts added up."""
+    """A batch's records with their flags. Its corrupt documents are set aside."""
     scanned = scan_envelopes(documents, write_aside)
     draft.alongside(add_to_quarantine, draft, "corrupt_documents", corrupt(scanned, "doc_id"))
-    validated = validate(sound(scanned), draft.table("lookup_tables"))
-    draft.alongside(lambda: add_to_report(draft, **validated.agg(*match_counts()).first().asDict()))
-    return validated
+    return validate(sound(scanned), draft.table("lookup_tables"))
 
 
-def _upsert(draft: Draft, records: DataFrame, order: Sequence[str]) -> None:
-    """Add a batch's last records to the store. Readers settle between parts by ``order``, not by arrival."""
+def _upsert(draft: Draft, last_records: DataFrame, order: Sequence[str]) -> None:
+    """Add a batch's last record of each key to the store. Readers settle between parts by ``order``, not by arrival."""
+
+    def settled(parts: DataFrame) -> DataFrame:
+        return last_by_key(parts, ["org"], order).sortWithinPartitions("org")
+
     draft.properties["store_order"] = list(order)
-    add_part(draft, "store", records, lambda part: last_by_key(part, ["org"], order).sortWithinPartitions("org"))
+    add_part(draft, "store", last_records.sortWithinPartitions("org"), settled, options=KEY_INDEX_OPTIONS, is_tidy=True)

@@ -1,6 +1,6 @@
 """Streams that keep counts current or answer probes, publishing after every batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.keyed import last_by_key
@@ -90,8 +90,9 @@ def stream_answers(
 
     def apply(draft: Draft, probes: DataFrame) -> None:
         stored = open_store(spark, store, layout, NAMES, KeyList(probes)).answers.drop("corrupt")
-        answers = add_part(draft, "answers", answer(probes, stored))
-        add_to_report(draft, **answers.agg(*hit_counts(weight="1")).first().asDict())
+        counters = Observation()
+        add_part(draft, "answers", answer(probes, stored).observe(counters, *hit_counts(weight="1")))
+        add_to_report(draft, **counters.get)
 
     probes = as_probes(table_stream(spark, keys, tables.PROBES, files_per_batch)).drop("asked_at")
     return run_batches(Arrivals(probes), output, run, start, apply).table("answers")

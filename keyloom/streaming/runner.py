@@ -5,7 +5,7 @@ replays a batch after a stop, the number shows whether it was published, so noth
 What a batch stages on the way is removed with it, so a stream can run for ever.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,13 +81,16 @@ def add_part(
     rows: DataFrame,
     tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+    is_tidy: bool = False,
 ) -> DataFrame:
-    """Add a batch's rows to a table as a part of their own, and return them as read back.
+    """Add a batch's rows to a table as a tidy part of their own, and return them as read back.
 
     Whenever eight parts of like age have gathered they are merged through ``tidy``. A batch thus costs about
     its own size rather than the table's, while readers face only a logarithmic number of parts.
     """
-    added = draft.write_table(dataset, tidy(rows), partition_by, after=draft.datasets.get(dataset, []))
+    part = rows if is_tidy else tidy(rows)
+    added = draft.write_table(dataset, part, partition_by, draft.datasets.get(dataset, []), options)
     additions = draft.properties.setdefault("parts_added", {})
     count = additions[dataset] = additions.get(dataset, 0) + 1
     due = 1
@@ -95,7 +98,7 @@ def add_part(
         count, due = count // _PARTS_PER_MERGE, due + _PARTS_PER_MERGE - 1
     if due > 1:
         merged = tidy(draft.table(dataset, slice(-due, None)))
-        draft.write_table(dataset, merged, partition_by, after=draft.datasets[dataset][:-due])
+        draft.write_table(dataset, merged, partition_by, draft.datasets[dataset][:-due], options)
     return added
 
 
