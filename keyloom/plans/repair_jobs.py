@@ -144,7 +144,7 @@ def _payloads(draft: Draft, dataset: str, location: str) -> DataFrame:
         return read_binary_files(draft.spark, location, dataset, with_empty=True)
     sharded = ShardedDataset.open(draft.spark, location)
     draft.properties["num_shards"] = sharded.num_shards
-    return sharded.files(with_empty=True)
+    return sharded.files_as_one_folder()
 
 
 def _corrupt_inputs(layout: str, store: Store) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.hashing import shard_of
 from keyloom.functions.wire_encoding import framed_size
 from keyloom.operators import sharding
 from keyloom.operators.faults import corrupt, sound, strictly_sound
-from keyloom.operators.keyed import last_by_key
-from keyloom.operators.messages import decode_messages, scan_lists
+from keyloom.operators.keyed import OUTCOMES, last_by_key, last_sent, outcome_counts, with_outcomes
+from keyloom.operators.messages import decode_messages, scan_lists, with_message
 from keyloom.record import DEFAULT_SHARDS, NAMES
 from keyloom.sources.binary_files import read_in_order
+from keyloom.sources.shard_additions import add_to_shards, extending
 from keyloom.sources.shard_files import ShardedDataset, write_shards
 from keyloom.sources.snapshots import Draft, publish, revise
-from keyloom.sources.tables import read_key_value_dump
+from keyloom.sources.stores import KeyList, open_shards
+from keyloom.sources.tables import read_feed, read_key_value_dump
 from keyloom.workspace import scratch_run, write_aside
 
 _ORDER = ["file_id", "pos"]
@@ -35,6 +37,46 @@ def audit_shards(spark: SparkSession, source: str) -> DataFrame:
     return sharding.audit_shards(dataset.files(), dataset.file_sizes(), dataset.num_shards)
 
 
+def append_changes(spark: SparkSession, feed: str, shards: str, output: str = "") -> DataFrame:
+    """Bring shards up to date from the feed by adding its new and changed records, leaving all stored files alone.
+
+    Works in place. Only a landed table needs an ``output``, which then refers to it. The dataset ``shard_changes``
+    has the outcomes and added bytes per shard. Returns each key of the feed with what the shards now answer for it.
+    """
+    with scratch_run(), extending(spark, shards, output or shards) as draft:
+        dataset, sent = ShardedDataset.of(draft), write_aside(last_sent(read_feed(spark, feed)))
+        stored = open_shards(dataset, wanted=KeyList(sent.selectExpr("org AS probe_key")), keep=write_aside)
+        draft.quarantine("corrupt_files", stored.corrupt_inputs)
+        draft.quarantine("misrouted_records", stored.misrouted)
+        changes = draft.write_table("changes", _changes(sent, stored.answers, dataset.num_shards))
+        if most_bytes := _report_changes(draft, changes):
+            add_to_shards(draft, changes.where("n_bytes > 0").select("shard", "org", "payload"), most_bytes)
+    answers = open_shards(ShardedDataset.of(draft), wanted=KeyList(changes.selectExpr("org AS probe_key"))).answers
+    return changes.join(answers, "org", "left").select("shard", "seq", "outcome", "n_bytes", *NAMES)
+
+
+def _changes(sent: DataFrame, stored: DataFrame, num_shards: int) -> DataFrame:
+    """Each sent key's ``outcome``, with the ``payload`` to add for it, if any, and its framed size ``n_bytes``."""
+    payload = F.expr("if(outcome = 'unchanged', NULL, payload) AS payload")
+    judged = with_message(with_outcomes(sent, stored)).select(
+        shard_of("org", num_shards).alias("shard"), "org", "seq", "outcome", payload
+    )
+    sized = judged.withColumn("n_bytes", F.octet_length("payload").cast("bigint"))
+    return sized.withColumn("n_bytes", F.coalesce(framed_size("n_bytes"), F.lit(0)).cast("bigint"))
+
+
+def _report_changes(draft: Draft, changes: DataFrame) -> int:
+    """Publish the figures of each shard and report their totals. Returns the most bytes that one shard gains."""
+    by_shard = changes.groupBy("shard").agg(*outcome_counts(), F.sum("n_bytes").alias("bytes_added"))
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*OUTCOMES, "bytes_added")]
+    counters = Observation()
+    draft.write_table("shard_changes", by_shard.observe(counters, *totals, F.max("bytes_added").alias("most")))
+    figures = counters.get
+    most_bytes = figures.pop("most") or 0
+    draft.report(**figures)
+    return most_bytes
+
+
 def compact_shards(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Rewrite each shard as one list sorted by key, without overwritten or misrouted records. Works in place."""
     dataset = ShardedDataset.open(spark, source)

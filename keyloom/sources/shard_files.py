@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,55 +16,84 @@ from keyloom.record import DEFAULT_SHARDS, NAMES
 from keyloom.sources.binary_files import BINARY, load_binary_files
 from keyloom.sources.filesystem import child_names, is_folder
 from keyloom.sources.part_files import write_empty_part, write_parts
-from keyloom.sources.snapshots import Draft, current, resolve
+from keyloom.sources.snapshots import Draft, Snapshot, current, resolve
 from keyloom.sources.tables import is_table, read_landed
 from keyloom.sources.whole_files import RawFiles
 
+# The dataset of an output that lists what has been added to its shards.
+ADDITIONS = "added_shards"
+
 _SHARD_NAME = "Org%d.pro"
 _SHARD_PATTERN = r"Org([0-9]+)\.pro"
 
 
 @dataclass(frozen=True)
 class ShardedDataset:
-    """A folder of shards, or a landed table of their files (``file_id``, ``shard``, ``payload``)."""
+    """A folder of shards, or a landed table of their files (``file_id``, ``shard``, ``payload``).
+
+    Its ``additions`` are more of the same kind, whose files come after all earlier ones.
+    """
 
     spark: SparkSession
     path: str
     num_shards: int
+    additions: Sequence[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "ShardedDataset":
         """The dataset at a location. One that doesn't record its shard count has the default count."""
         if snapshot := current(spark, location):
-            return cls(spark, snapshot.path("shards"), snapshot.properties["num_shards"])
+            return cls.of(snapshot)
         path = resolve(spark, location, "shards")
         if not is_table(path) and not is_folder(path):
             raise FileNotFoundError(f"No sharded dataset at {path}")
         return cls(spark, path, DEFAULT_SHARDS)
 
+    @classmethod
+    def of(cls, snapshot: Snapshot) -> "ShardedDataset":
+        """The dataset of a published version or a draft."""
+        additions = snapshot.paths(ADDITIONS) if ADDITIONS in snapshot.datasets else ()
+        return cls(snapshot.spark, snapshot.path("shards"), snapshot.properties["num_shards"], additions)
+
     def present_shards(self) -> set[int]:
         """The shards that have at least one file, be it an empty one."""
         if is_table(self.path):
-            return distinct_shards(self.spark.read.schema("shard int").parquet(self.path))
-        names = (re.fullmatch(_SHARD_PATTERN, name) for name in child_names(self.path))
-        return {int(name[1]) for name in names if name}
+            return distinct_shards(self.spark.read.schema("shard int").parquet(*self._layers()))
+        return {shard for shard, _ in self._shard_paths()}
 
     def files(self, shards: Collection[int] | None = None, with_empty: bool = False) -> DataFrame:
         """The files of all shards, or of the chosen ones alone, each with the ``shard`` that it is named for."""
         if is_table(self.path):
-            files = read_landed(self.spark, self.path, "file_id", "shard", "payload")
+            tables = (read_landed(self.spark, path, "file_id", "shard", "payload") for path in self._layers())
+            files = reduce(DataFrame.unionByName, tables)
             return files if shards is None else files.where(f"shard IN ({', '.join(map(str, shards)) or 'NULL'})")
         return self._with_shard(load_binary_files(self._raw_files(shards), with_empty))
 
+    def files_as_one_folder(self) -> DataFrame:
+        """All files, with added raw ones named as if they lay last in their shards' own folders."""
+        files = self.files(with_empty=True)
+        if is_table(self.path) or not self.additions:
+            return files
+        added = f".*/([^/]+)/{ADDITIONS}/([^/]+)/([^/]+)$"
+        moved = F.concat(F.lit(self.path), F.regexp_replace("file_id", added, "/$2/~$1-$3"))
+        return files.withColumn("file_id", F.when(F.col("file_id").rlike(added), moved).otherwise(F.col("file_id")))
+
     def file_sizes(self) -> DataFrame:
         """``shard`` and ``n_bytes`` of every file."""
         if is_table(self.path):
-            return self.spark.read.parquet(self.path).selectExpr("shard", "octet_length(payload) AS n_bytes")
+            files = self.spark.read.schema("shard int, payload binary").parquet(*self._layers())
+            return files.selectExpr("shard", "octet_length(payload) AS n_bytes")
         return self._with_shard(self._raw_files().sizes()).selectExpr("shard", "size AS n_bytes")
 
+    def _layers(self) -> list[str]:
+        return [self.path, *self.additions]
+
+    def _shard_paths(self) -> list[tuple[int, str]]:
+        names = ((layer, re.fullmatch(_SHARD_PATTERN, name)) for layer in self._layers() for name in child_names(layer))
+        return [(int(name[1]), f"{layer}/{name[0]}") for layer, name in names if name]
+
     def _raw_files(self, shards: Collection[int] | None = None) -> RawFiles:
-        chosen = [shard for shard in sorted(self.present_shards()) if shards is None or shard in shards]
-        return RawFiles(self.spark, [f"{self.path}/{_SHARD_NAME % shard}" for shard in chosen])
+        return RawFiles(self.spark, [path for shard, path in self._shard_paths() if shards is None or shard in shards])
 
     def _with_shard(self, files: DataFrame) -> DataFrame:
         below_path = F.expr(f"substring(file_id, {len(self.path) + 1})")
@@ -88,11 +118,17 @@ def write_shards(
     """
     folder = draft.new_folder("shards")
     draft.properties["num_shards"] = num_shards
+    draft.datasets.pop(ADDITIONS, None)
     is_encoded = "payload" in records.columns
     carried = dict.fromkeys([*order, *(["payload"] if is_encoded else NAMES)])
     ordered = sort(records.select(shard_of("org", num_shards).alias("shard"), *carried), "shard", *order)
-    stem = F.expr("concat('{}', shard, '{}/part')".format(*_SHARD_NAME.split("%d")))
-    write_parts(ordered if is_encoded else with_message(ordered), framed("payload"), folder, BINARY, stem)
+    write_shard_parts(ordered if is_encoded else with_message(ordered), folder)
     for shard in range(num_shards):
         write_empty_part(f"{folder}/{_SHARD_NAME % shard}", BINARY)
     return ShardedDataset(draft.spark, folder, num_shards)
+
+
+def write_shard_parts(ordered: DataFrame, folder: str) -> None:
+    """Write messages (``payload``) that are range-sorted by ``shard`` first into the folders of their shards."""
+    stem = F.expr("concat('{}', shard, '{}/part')".format(*_SHARD_NAME.split("%d")))
+    write_parts(ordered, framed("payload"), folder, BINARY, stem)
