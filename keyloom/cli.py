@@ -36,6 +36,7 @@ _MEANINGS = {
     "keys": "the keys to look up",
     "value_lists": "JSON editions of the value lists, of which the newest sound one counts",
     "lookup_tables": "a Parquet table of list entries, or an output that has them",
+    "num_buckets": "how many buckets, or 0 to choose by size",
     "layout": "the form in which the records are stored",
     "run": "the same name resumes a stream, and a new one starts it afresh",
     "files_per_batch": "the most input files that one batch takes",
@@ -85,10 +86,12 @@ JOBS: Sequence[Job] = (
     lookup_jobs.screen_keys,
     shard_jobs.read_shards,
     shard_jobs.audit_shards,
+    shard_jobs.append_changes,
     shard_jobs.compact_shards,
     shard_jobs.reshard,
     shard_jobs.migrate_to_shards,
     table_jobs.refresh_store,
+    table_jobs.bucket_store,
     table_jobs.upsert_store,
     table_jobs.cleanse_and_load,
     table_jobs.consolidate_sources,

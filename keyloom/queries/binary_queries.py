@@ -46,6 +46,12 @@ def shard_audit(spark: SparkSession, folder: str) -> DataFrame:
     return shard_jobs.audit_shards(spark, table_location(folder, "shard_files"))
 
 
+def append_shard_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the feed's new and changed records to the shards, and read back what they now answer for its keys."""
+    feed, shards = table_location(folder, "org_feed"), table_location(folder, "shard_files")
+    return shard_jobs.append_changes(spark, feed, shards, scratch_location(spark))
+
+
 def shard_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the shards and read them back in order."""
     return shard_jobs.compact_shards(spark, table_location(folder, "shard_files"), scratch_location(spark))

@@ -78,6 +78,41 @@ def key_probe(spark: SparkSession, folder: str) -> DataFrame:
     return _look_in(lookup_jobs.probe_keys, spark, folder, "org_store", "store")
 
 
+def _bucketed_store(spark: SparkSession, folder: str) -> str:
+    store = scratch_location(spark)
+    table_jobs.bucket_store(spark, table_location(folder, "org_store"), store)
+    return store
+
+
+BUCKETED_FETCH_SQL = BULK_FETCH_SQL
+
+
+def bucketed_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket the keyed table, and fetch the record of each distinct key without moving it, misses included."""
+    store = _bucketed_store(spark, folder)
+    return lookup_jobs.fetch_records(spark, _keys(folder), store, scratch_location(spark), "store").drop("corrupt")
+
+
+BUCKETED_PROBE_SQL = KEY_PROBE_SQL
+
+
+def bucketed_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket the keyed table, and count the hits and misses of each key list in it."""
+    store = _bucketed_store(spark, folder)
+    return lookup_jobs.probe_keys(spark, _keys(folder), store, scratch_location(spark), "store")
+
+
+BUCKETED_POINT_LOOKUP_SQL = f"""
+SELECT probe_key, org IS NOT NULL AS found, {RECORD}
+FROM (SELECT unnest({list(EXAMPLE_KEYS)}) AS probe_key) LEFT JOIN {STORE} ON probe_key = org
+"""
+
+
+def bucketed_point_lookup(spark: SparkSession, folder: str, keys: Sequence[str] = EXAMPLE_KEYS) -> DataFrame:
+    """Bucket the keyed table, and look up a few keys in the row groups of their buckets that may hold them."""
+    return lookup_jobs.look_up(spark, _bucketed_store(spark, folder), keys, "store").drop("corrupt")
+
+
 def probe_list_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and misses of each key list in the binary list."""
     return _look_in(lookup_jobs.probe_keys, spark, folder, "list_files", "list")

@@ -41,6 +41,16 @@ def keyed_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table_jobs.upsert_store(spark, _store(folder), _feed(folder), scratch_location(spark))
 
 
+BUCKETED_UPSERT_SQL = KEYED_TABLE_UPSERT_SQL
+
+
+def bucketed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket the keyed table, and merge the feed into it in place, rewriting only the buckets that change."""
+    store = scratch_location(spark)
+    table_jobs.bucket_store(spark, _store(folder), store)
+    return table_jobs.upsert_store(spark, store, _feed(folder), store)
+
+
 STREAM_KEYED_UPSERT_SQL = f"SELECT * EXCLUDE (outcome) FROM ({KEYED_TABLE_UPSERT_SQL})"
 
 

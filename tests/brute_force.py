@@ -347,6 +347,11 @@ class Expected(Tables):
     def sharded_bulk_fetch(self):
         return self._from_shards({key for _, key in self.probes})
 
+    def append_shard_changes(self):
+        for key, (seq, record) in {record.org: (seq, record) for seq, record in self.feed}.items():
+            outcome = {None: "inserted", record: "unchanged"}.get(self.shard_answers.get(key), "updated")
+            yield shard(key), seq, outcome, len(frame(encode(record))) * (outcome != "unchanged"), *record
+
     def point_lookup(self):
         return self._from_shards([HOT_KEY, HOT_KEY.lower(), ""])
 

@@ -6,11 +6,16 @@ RECORD = (
 )
 
 COLUMNS = {
+    "append_shard_changes": f"shard int, seq bigint, outcome string, n_bytes bigint, {RECORD}",
     "approx_distinct_keys": "grain string, entry string, records bigint, approx_keys bigint",
     "approx_hot_keys": "org string, shard int, approx_rows bigint",
     "approx_key_filter": "probe_key string, probes bigint, maybe_stored boolean",
     "approx_key_overlap": "left_table string, right_table string, approx_union bigint, approx_shared bigint",
     "approx_record_size_quantiles": "shard int, pct int, records bigint, approx_bytes bigint",
+    "bucketed_fetch": f"probe_key string, probes bigint, found boolean, {RECORD}",
+    "bucketed_point_lookup": f"probe_key string, found boolean, {RECORD}",
+    "bucketed_probe": "request_id bigint, probes bigint, found bigint, not_found bigint",
+    "bucketed_upsert": f"{RECORD}, seq bigint, outcome string",
     "bulk_fetch": f"probe_key string, probes bigint, found boolean, {RECORD}",
     "cleanse_and_load": f"{RECORD}, stored boolean, seq bigint, repaired bigint, rejected bigint",
     "column_profile": (
