@@ -1,13 +1,15 @@
 """Extracting the main text of web pages with a wrapper inferred for each host from all of its pages.
 
-Each task generalises the pages that it reads into one wrapper per host, and only those are shuffled and
-generalised further. So a host with a third of all pages costs one small row per task, and no page moves unless
-the wrappers are too many to broadcast. Then the pages of hot hosts are spread over all tasks.
+Each page becomes a wrapper of its own, a few hundred bytes long, and only those are shuffled. A host's distinct
+wrappers are generalised in a tree whose shape and order follow from their hashes. So a host with a third of all pages
+is shared between many tasks, and the result depends on neither the order, the repeats nor the partitions of the pages.
+No page moves unless the wrappers are too many to broadcast. Then the pages of hot hosts are spread over all tasks.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import batched, groupby
+from functools import partial, reduce
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,22 +23,21 @@ from keyloom.llm.page_tokens import Token, tokenize
 from keyloom.operators.skew import lookup_join
 from keyloom.workspace import write_aside
 
-_WRAPPERS = "host string, wrapper binary"
+_WRAPPERS = "host string, branch long, wrapper binary"
 
-# A task hands its wrappers on after so much HTML, which bounds their memory however many hosts it meets.
-_BYTES_PER_HANDOVER = 16 << 20
-
-# A host's partial wrappers are first combined in this many separate groups.
-_FAN_IN = 64
+# Into how many branches a host's wrappers are generalised at each level of the tree.
+_BRANCHES = (1024, 32, 1)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One ``wrapper`` for each ``host`` of ``pages`` (``url``, ``html``). ``wrappers.loads`` makes it printable."""
     hosted = pages.select(_host().alias("host"), F.col("html").alias("html")).where("host <> '' AND html <> ''")
-    partial = hosted.mapInArrow(_learn, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_FAN_IN))], ["host"]):
-        partial = partial.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(_combine, _WRAPPERS)
-    return write_aside(partial)
+    level = hosted.mapInArrow(_page_wrappers, _WRAPPERS)
+    for branches in _BRANCHES:
+        gathered = level.withColumn("branch", F.col("branch") % branches).repartition("host", "branch")
+        combine = partial(_combine, is_root=branches == 1)
+        level = gathered.sortWithinPartitions("host", "branch", "wrapper").mapInArrow(combine, _WRAPPERS)
+    return write_aside(level.drop("branch"))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -47,7 +48,8 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     ``url`` is null or names no known host is its own wrapper, so only its markup and its lengths speak.
 
     Every row comes back once, repeated ones too. The text is empty if ``html`` is null or holds no article, and it
-    replaces a column of the same name. An empty table gives an empty one.
+    replaces a column of the same name. Pages of any length and depth are read whole, and of boxes that weigh the
+    same the first is the article. An empty table gives an empty one.
     """
 
     @F.arrow_udf("string")
@@ -74,32 +76,31 @@ def _tokens(source: pa.StringScalar) -> Token:
     return tokenize(source.as_buffer().to_pybytes().decode("utf-8-sig", "replace") if source.is_valid else "")
 
 
-def _stored(by_host: Iterable[tuple[str, wrappers.Term]]) -> Iterator[pa.RecordBatch]:
-    rows = ({"host": host, "wrapper": wrappers.dumps(wrapper)} for host, wrapper in by_host)
-    return (pa.RecordBatch.from_pylist(some) for some in batched(rows, 1000))
+def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct wrappers of each batch's pages, so that a flood of copies sends on one per batch."""
+    for batch in batches:
+        own = (wrappers.dumps(wrappers.of_page(_tokens(source))) for source in batch["html"])
+        distinct = dict.fromkeys(zip(batch["host"].to_pylist(), own))
+        yield from _as_batches((host, zlib.crc32(wrapper), wrapper) for host, wrapper in distinct)
+
 
+def _combine(batches: Iterator[pa.RecordBatch], is_root: bool) -> Iterator[pa.RecordBatch]:
+    """Generalise the distinct wrappers of each branch of each host, which come in order, as they stream by."""
 
-def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    by_host, learned_bytes = {}, 0
-    for batch in batches:
-        for host, source in zip(batch["host"].to_pylist(), batch["html"]):
-            page = wrappers.of_page(_tokens(source))
-            by_host[host] = wrappers.generalise(by_host[host], page) if host in by_host else page
-            learned_bytes += source.as_buffer().size
-            if learned_bytes > _BYTES_PER_HANDOVER:
-                yield from _stored(by_host.items())
-                by_host, learned_bytes = {}, 0
-    yield from _stored(by_host.items())
-
-
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Generalise the wrappers of each host, which come one after another, as they stream by."""
-
-    def widened(wrapper: wrappers.Term, other: wrappers.Term) -> wrappers.Term:
-        return wrappers.trimmed(wrappers.generalise(wrapper, other))
-
-    rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist()))
-    return _stored(
-        (host, reduce(widened, (wrappers.loads(stored) for _, stored in own)))
-        for host, own in groupby(rows, itemgetter(0))
-    )
+    def widened(wrapper: wrappers.Term, stored: bytes) -> wrappers.Term:
+        return wrappers.trimmed(wrappers.generalise(wrapper, wrappers.loads(stored)))
+
+    def combined(rows: Iterable[tuple[str, int, bytes]]) -> bytes:
+        distinct = (stored for stored, _ in groupby(rows, itemgetter(2)))
+        first, *second = islice(distinct, 2)
+        if not second and not is_root:
+            return first
+        wrapper = reduce(widened, chain(second, distinct), wrappers.loads(first))
+        return wrappers.dumps(wrappers.finished(wrapper) if is_root else wrapper)
+
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    return _as_batches((*branch, combined(own)) for branch, own in groupby(rows, itemgetter(0, 1)))
+
+
+def _as_batches(rows: Iterable[tuple[str, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(zip(*some)), ["host", "branch", "wrapper"]) for some in batched(rows, 1000))

@@ -1,123 +1,126 @@
-"""Reading a page's article out of the slots of its host's wrapper."""
+"""Reading a page's article out of the slots of its host's wrapper.
 
+The wrapper finds the article: its core is the box whose slots, over all pages of the host, hold the most text that
+varies. Where the markup does not say where the article ends, the wrapper also shows which texts and records at its
+edges belong to the template. Within the article, nothing is dropped for being the same on other pages.
+"""
+
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import dropwhile, islice
 
 from keyloom.llm import wrappers
-from keyloom.llm.page_tokens import HEADINGS, Token
-from keyloom.llm.wrappers import Term, is_paragraph, running_text
-
-# Text is taken for part of the template once it is the same on so many pages. From the second number on,
-# even if it outweighs the rest of the article, for so many pages are hardly all copies of one another.
-_PAGES_FOR_CONSTANT, _PAGES_FOR_CERTAINTY = 3, 8
+from keyloom.llm.page_tokens import HEADINGS, PLAIN_TEXT, Chrome, Token
+from keyloom.llm.wrappers import Term
 
-# The weight of a box's text is multiplied by this for being marked as the article, and again for its headline.
+# The weight of a box's text is multiplied by this for being marked as the article, and again for its headline. It is
+# divided by as much for each name on or around the box that suggests chrome.
 _ADVANTAGE = 3
 
-# An unmarked box with less than this share of the text of the host's usual article box is not an article.
-_LEAST_SHARE = 0.1
+# What text that is the same on all pages weighs against text that varies, in a box without any advantage.
+_CONSTANT_WEIGHT = 0.05
 
 
 class SiteReader:
     """Extracts articles by one host's wrapper."""
 
     def __init__(self, wrapper: Term | None):
-        self._wrapper, self._pages = wrapper, wrapper.pages if wrapper else 1
-        usual = [term for term in wrapper.terms() if term.prose and self.is_usual(term)] if wrapper else []
-        # A box whose slots all hold constants shows nothing about the length of articles.
-        usual = [term for term in usual if not all(inner.body or inner.constants for inner in term.terms())]
-        self._usual_prose = max((term.prose / term.instances for term in usual), default=0)
-
-    def is_usual(self, term: Term) -> bool:
-        """Whether enough of the host's pages have ``term`` to draw conclusions from it."""
-        return term.pages >= max(_PAGES_FOR_CONSTANT, self._pages / 3)
+        self._wrapper = wrapper
 
     def article(self, root: Token) -> str:
         """The blocks of the page's article, parted by empty lines."""
-        page = _Page(root, wrappers.match(self._wrapper, wrappers.of_page(root)), self)
-        box = page.main_box(_LEAST_SHARE * self._usual_prose)
-        if box is None:
-            return ""
-        blocks = page.story(box)
-        varying = [block for block in blocks if not page.is_constant(block)]
-        if varying and (self._pages >= _PAGES_FOR_CERTAINTY or 2 * _length(varying) > _length(blocks)):
-            blocks = varying
-        return "\n\n".join(block.text for block in blocks)
-
+        page = _Page(root, wrappers.match(self._wrapper, wrappers.of_page(root)))
+        box = page.main_box()
+        return "\n\n".join(block.text for block in page.story(box)) if box else ""
 
-def _length(blocks: list[Token]) -> int:
-    return sum(len(block.text) for block in blocks)
 
-
-def _descendants(token: Token) -> Iterator[Token]:
-    for child in token.children:
-        yield child
-        yield from _descendants(child)
-
-
-def _holds_story(element: Token) -> bool:
+def _holds_story(element: Token, headline: str) -> bool:
     """Whether something marked as chrome in fact wraps the article, as a form or an unclosed menu may."""
-    tags = [element.tag, *(token.tag for token in _descendants(element))]
+    if element.chrome == Chrome.TAG:
+        headline = "h1"
     # The site's name with a motto looks like a headline with a paragraph.
-    mottos = int(element.tag != "form")
-    return "main" in tags or ("h1" in tags and ("article" in tags or tags.count("p") > mottos))
+    is_long = "article" in element.holds or element.paragraphs > (element.tag != "form")
+    return "main" in element.holds or (headline in element.holds and is_long)
+
+
+def _outside_chrome(root: Token, headline: str) -> dict[Token, Token | None]:
+    """The tokens that may be part of an article with such a headline, in page order, each with its parent."""
+    parents, pending = {}, [(root, None)]
+    while pending:
+        token, parent = pending.pop()
+        # Sections are often named after their subject, be that advertising or search.
+        if token.chrome <= Chrome.HINT or _holds_story(token, headline) or (token.tag == "section" and parent):
+            parents[token] = parent
+            pending += [(child, token) for child in reversed(token.children)]
+    return parents
 
 
 class _Page:
     """The tokens of a page outside its chrome, in order, each with its parent and the term that it matches."""
 
-    def __init__(self, root: Token, terms: dict[Token, Term], site: SiteReader):
-        self._terms, self._site = terms, site
-        self._parents: dict[Token, Token | None] = {}
-        self._visit(root, None)
+    def __init__(self, root: Token, terms: dict[Token, Term]):
+        self._terms, self._parents = terms, _outside_chrome(root, "h1")
+        if "h2" in root.holds and not any(token.tag in ("h1", "h2") for token in self._parents):
+            self._parents = _outside_chrome(root, "h2")
         self._order = {token: position for position, token in enumerate(self._parents)}
         headlines, subheads = ([token for token in self._parents if token.tag == tag] for tag in ("h1", "h2"))
         self._headlines = set(headlines or subheads[:1])
+        self._note_surroundings()
+        self._note_contents()
 
-    def _visit(self, token: Token, parent: Token | None) -> None:
-        if not token.chrome or _holds_story(token):
-            self._parents[token] = parent
-            for child in token.children:
-                self._visit(child, token)
-
-    def _lineage(self, token: Token | None) -> Iterator[Token]:
-        while token:
-            yield token
-            token = self._parents[token]
-
-    def is_constant(self, block: Token) -> bool:
-        """Whether ``block`` is text of the template."""
-        return self._site.is_usual(self._terms[block]) and self._is_on_all_pages(block)
-
-    def _is_on_all_pages(self, block: Token) -> bool:
-        constants = self._terms[block].constants
-        return bool(constants) and wrappers.checksum(block.text) in constants
-
-    def main_box(self, least_prose: float) -> Token | None:
-        """The box whose terms usually hold the most running text. Without any advantage it needs ``least_prose``."""
-        boxes = {box: texts for box in self._parents if self._terms[box].prose and (texts := list(running_text(box)))}
+    def _note_surroundings(self) -> None:
+        """For each token, how many names at or above it suggest chrome, and the nearest article or main element."""
+        self._doubts, self._frames = {None: 0}, {None: None}
+        for token, parent in self._parents.items():
+            self._doubts[token] = self._doubts[parent] + min(token.chrome, Chrome.NAME)
+            self._frames[token] = token if token.tag in ("article", "main") else self._frames[parent]
+
+    def _note_contents(self) -> None:
+        """For each token, its constant running text and first text, and whether it holds varying text or records."""
+        self._constant_prose, self._captions = defaultdict(int), {}
+        self._varying, self._with_records = set(), set()
+        for token, parent in reversed(self._parents.items()):
+            term = self._terms[token]
+            if not token.tag:
+                if term.pages < 2 or wrappers.checksum(token.text) not in term.constants:
+                    self._varying.add(token)
+                else:
+                    self._constant_prose[token] = token.prose
+            elif not token.is_paragraph and token.tag != "td":
+                if token.tag == "article" or (term.repeated and not _is_section(token)):
+                    self._with_records.add(token)
+            self._captions[parent] = self._captions.get(token, token)
+            if token.is_running_text and token in self._constant_prose:
+                self._constant_prose[parent] += self._constant_prose[token]
+            for holders in (self._varying, self._with_records):
+                if token in holders:
+                    holders.add(parent)
+
+    def main_box(self) -> Token | None:
+        """The box whose terms usually hold the most running text, or the first of several. A page may have none."""
+        boxes = [box for box in self._parents if box.is_box and box.prose and self._may_be_article(box)]
         headlined, amounts, weights = self._headlined(), defaultdict(dict), {}
-        for box, texts in boxes.items():
-            amounts[self._kin(box)][self._terms[box]] = self._varying_prose(box, texts)
+        advantages = {box: (box in headlined) + bool(self._frames[box]) for box in boxes}
         for box in boxes:
-            advantages = (box in headlined) + any(token.tag in ("article", "main") for token in self._lineage(box))
-            prose = sum(amounts[self._kin(box)].values())
-            if advantages or prose >= least_prose:
-                weights[box] = prose * _ADVANTAGE**advantages
+            discount = 0 if advantages[box] else (1 - _CONSTANT_WEIGHT) * self._constant_prose[box]
+            amounts[self._kin(box)][self._terms[box]] = max(self._usual_prose(box) - discount, 1)
+        totals = {kin: sum(by_term.values()) for kin, by_term in amounts.items()}
+        for box in boxes:
+            weights[box] = math.log(totals[self._kin(box)], _ADVANTAGE) + advantages[box] - self._doubts[box]
         return max(weights, key=weights.get, default=None)
 
+    def _may_be_article(self, box: Token) -> bool:
+        """A doubtful name and a text that never changes together rule a box out, unless it has a heading."""
+        return not box.chrome or box in self._varying or not HEADINGS.isdisjoint(box.holds)
+
+    def _usual_prose(self, box: Token) -> float:
+        return self._terms[box].prose / self._terms[box].instances
+
     def _kin(self, box: Token) -> tuple[Token | None, str | Token]:
         """What the boxes have in common that are parts of one text: a parent and a name."""
         return self._parents[box], box.label if ">" not in box.label or _is_section(box) else box
 
-    def _varying_prose(self, box: Token, texts: list[Token]) -> float:
-        """The usual length of a box's running text, a text that is on all pages counting once for them all."""
-        repeats = sum(
-            len(text.text) * (1 - 1 / self._terms[text].pages) for text in texts if self._is_on_all_pages(text)
-        )
-        return max(self._terms[box].prose / self._terms[box].instances - repeats, 1)
-
     def _headlined(self) -> set[Token]:
         """The boxes that hold a headline, or the first paragraph after one."""
         boxes, after_headline = set(), False
@@ -127,51 +130,72 @@ class _Page:
                 after_headline = token in self._headlines
         return boxes
 
+    def _lineage(self, token: Token | None) -> Iterator[Token]:
+        while token:
+            yield token
+            token = self._parents[token]
+
     def story(self, box: Token) -> list[Token]:
         """The blocks of the article that ``box`` is the core of, with its headline."""
-        core, texts, parts = set(self._lineage(box)), list(running_text(box)), self._parts(box)
-        varies = not all(map(self.is_constant, texts))
+        core = set(self._lineage(box))
+        article = next((token for token in self._lineage(box) if token.tag == "article"), None)
+        parts = [article] if article else self._parts(box)
+        # Where most of the article is constant, the pages are versions of one text and show nothing of the template.
+        shows_template = self._usual_prose(box) > 2 * self._constant_prose[box]
+
+        def is_template(token: Token) -> bool:
+            return shows_template and token not in self._varying
+
+        running = list(self._blocks(box, lambda element: not element.is_running_text))
+        core_end = self._order[next(dropwhile(is_template, reversed(running)), running[-1])]
+        undoubted = self._blocks(parts[-1], lambda element: bool(element.chrome) and element not in core)
+        plain_end = max([core_end, *map(self._order.get, undoubted)])
 
         def is_furniture(element: Token) -> bool:
-            """A list of links, a box under a fixed caption, or records that follow the running text."""
+            """A list of links, a doubtful name with a second reason, or what the wrapper shows to follow the text."""
             if element in core:
                 return False
-            if is_paragraph(element) or (element.label == box.label and element.tag != "article"):
+            is_appended, is_last = self._order[element] > core_end, self._order[element] > plain_end
+            if element.chrome:
+                is_extra = is_last and (element.chrome > Chrome.HINT or element in self._with_records)
+                return is_extra or is_template(element) or _is_link_list(element)
+            if element.is_paragraph or not is_appended or (element.label == box.label and element.tag != "article"):
                 return _is_link_list(element)
-            caption = next(token for token in _descendants(element) if not token.tag)
-            appended = self._order[element] > self._order[texts[-1]] and self._has_records(element)
-            return appended or (varies and self.is_constant(caption)) or _is_link_list(element)
+            if article:
+                return "article" in element.holds or _is_link_list(element)
+            has_fixed_caption = is_template(self._captions.get(element)) and not _is_section(element)
+            return element in self._with_records or has_fixed_caption or _is_link_list(element)
+
+        def is_template_line(block: Token) -> bool:
+            return is_template(block) and self._parents[block].tag not in HEADINGS
 
         blocks = [block for part in parts for block in self._blocks(part, is_furniture)]
+        if not article and any(block in self._varying for block in blocks):
+            blocks = list(dropwhile(is_template_line, reversed(list(dropwhile(is_template, reversed(blocks))))))
         if not any(self._parents[block] in self._headlines for block in blocks):
             headlines = [token for token in islice(self._parents, self._order[parts[0]]) if token in self._headlines]
-            blocks = [text for headline in headlines[-1:] for text in running_text(headline)] + blocks
+            blocks = [text for headline in headlines[-1:] for text in headline.children if text.prose] + blocks
         return blocks
 
     def _parts(self, box: Token) -> list[Token]:
-        """The enclosing article, or else the box, widened to what it is a section or one named part of."""
-        if article := next((token for token in self._lineage(box) if token.tag == "article"), None):
-            return [article]
+        """The box, widened to what it is a section or one named part of."""
         while (parent := self._parents[box]) and self._parents[parent] and _is_section(box):
             if box.children[0] in self._headlines:
                 break
             box = parent
         return [token for token in self._parents if token.label == box.label and self._kin(token) == self._kin(box)]
 
-    def _blocks(self, element: Token, is_furniture: Callable[[Token], bool]) -> Iterator[Token]:
-        for child in filter(self._parents.__contains__, element.children):
-            if not child.tag:
-                if not child.linked or is_paragraph(element):
-                    yield child
-            elif not is_furniture(child):
-                yield from self._blocks(child, is_furniture)
-
-    def _has_records(self, element: Token) -> bool:
-        """Whether ``element`` is or holds boxes that the wrapper repeats, such as readers' comments or teasers."""
-        inner = (token for token in (element, *_descendants(element)) if not is_paragraph(token) and token.tag != "td")
-        return any(
-            token.tag == "article" or (self._terms[token].repeated and not _is_section(token)) for token in inner
-        )
+    def _blocks(self, element: Token, is_left_out: Callable[[Token], bool]) -> Iterator[Token]:
+        """The texts in ``element``, but for bare links and those in the elements that are left out."""
+        pending = element.children[::-1]
+        while pending:
+            if (token := pending.pop()) not in self._parents:
+                continue
+            if not token.tag:
+                if not token.linked or self._parents[token].is_paragraph:
+                    yield token
+            elif not is_left_out(token):
+                pending += token.children[::-1]
 
 
 def _is_section(box: Token) -> bool:
@@ -183,4 +207,4 @@ def _is_link_list(element: Token) -> bool:
     if element.tag not in ("ul", "ol", "div", "section"):
         return False
     parts = [child for child in element.children if child.tag not in HEADINGS]
-    return bool(parts) and all(token.tag or token.linked for part in parts for token in (part, *_descendants(part)))
+    return bool(parts) and not any(PLAIN_TEXT in part.holds for part in parts)

@@ -38,15 +38,24 @@ _IMPLIED_ENDS = {
 
 # Tags, and words in class, id and role names, by which authors mark what surrounds an article.
 _CHROME_TAGS = frozenset("nav header footer aside form dialog menu".split())
-_CHROME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu
-    breadcrumb breadcrumbs pagination pager toolbar topbar header masthead footer contentinfo copyright sidebar
-    aside widget complementary related recommended share sharing social cookie cookies consent gdpr notice alert
-    popup modal newsletter subscribe signup login search comment comments reply replies""".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement".split())
+_CHROME_WORDS = _ADVERT_WORDS | set(
+    """advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs pagination pager
+    toolbar topbar header masthead footer contentinfo copyright sidebar aside widget complementary related
+    recommended share sharing social cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup
+    login search comment comments reply replies""".split()
 )
 
-# Deeper elements still part their texts, but are not told apart from their ancestor at this depth.
-_MAX_DEPTH = 64
+# Words that only say where or in what shape a piece of chrome comes.
+_QUALIFIERS = frozenset(
+    """top bottom left right main site page primary secondary bar box block area section container wrapper list
+    item items links buttons form posts articles""".split()
+)
+
+# What a token notes of the tokens below it: these tags, and text that is not mostly links.
+PLAIN_TEXT = "#text"
+_LANDMARKS = HEADINGS | {"article", "main"}
+_HOLDS_NOTHING, _HOLDS_PLAIN_TEXT = frozenset(), frozenset([PLAIN_TEXT])
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
@@ -60,21 +69,58 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 
 
+class Chrome:
+    """How plainly the markup calls an element a menu, an advert or the like, in ascending order.
+
+    A ``HINT`` is such a word in a name that also says something else, as ``related-work`` does.
+    """
+
+    NONE, HINT, NAME, TAG = range(4)
+
+
 @dataclass(eq=False, slots=True)
 class Token:
     """An element with its ``children``, or, without a ``tag``, a block of ``text``.
 
-    Tokens with equal ``label`` may be aligned. ``chrome`` says that the markup calls the element a menu, an advert
-    or the like, and ``linked`` that a text consists mostly of links.
+    Tokens with equal ``label`` may be aligned. ``linked`` says that a text consists mostly of links, and
+    ``is_paragraph`` that the token is part of its parent's text and no box of its own. ``prose`` is the length of the
+    token's running text, ``paragraphs`` counts the ``p`` elements at or below it and ``holds`` names the landmarks
+    there. These are summed up as an element ends, so nothing has to descend through a page of any depth.
     """
 
     label: str
     tag: str = ""
     text: str = ""
-    chrome: bool = False
+    chrome: int = Chrome.NONE
     linked: bool = False
+    is_paragraph: bool = True
+    prose: int = 0
+    paragraphs: int = 0
+    holds: frozenset[str] = _HOLDS_NOTHING
     children: list["Token"] = field(default_factory=list)
 
+    @property
+    def is_running_text(self) -> bool:
+        """Whether the token's prose is also its parent's."""
+        return self.is_paragraph and self.chrome <= Chrome.HINT
+
+    @property
+    def is_box(self) -> bool:
+        """Whether the token arranges text, so that it could be the core of an article."""
+        return bool(self.tag) and (self.tag not in PROSE_TAGS or self.tag == "td")
+
+    def sum_up(self) -> None:
+        """Note what the children hold, once all are there."""
+        if self.tag in ("div", "td"):
+            self.is_paragraph = len(self.children) == 1 and self.children[0].is_paragraph
+        else:
+            self.is_paragraph = self.tag in PROSE_TAGS
+        self.paragraphs, self.holds = int(self.tag == "p"), _LANDMARKS & {self.tag}
+        for child in self.children:
+            self.prose += child.prose * child.is_running_text
+            self.paragraphs += child.paragraphs
+            self.holds |= child.holds
+
 
 def tokenize(page: str) -> Token:
     """The root of the tokens of a whole page."""
@@ -97,15 +143,26 @@ def tokenize(page: str) -> Token:
     return stream.finish()
 
 
-def _described(attributes: str) -> tuple[str, bool, bool]:
-    """An element's name (its first class, or else its id, without numbers), and whether it is chrome or hidden."""
+def _described(attributes: str) -> tuple[str, int, bool]:
+    """An element's name (its first class, or else its id, without numbers), its chrome, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
-    chrome = not _CHROME_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names)))
+    chrome = max(map(_chrome_of, _MODIFIER_CLASS.sub("", names).split()), default=Chrome.NONE)
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return re.sub(r"[-_]\d+|\d{3,}", "", "".join(names.split()[:1]))[:40], chrome, hidden
 
 
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _chrome_of(name: str) -> int:
+    words = _words_of(name)
+    if words.isdisjoint(_CHROME_WORDS):
+        return Chrome.NONE
+    return Chrome.NAME if words & _ADVERT_WORDS or not words - _CHROME_WORDS - _QUALIFIERS else Chrome.HINT
+
+
 class _Stream:
     """Balances tags as they come. An open element without a token of its own only silences or parts text."""
 
@@ -127,7 +184,7 @@ class _Stream:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in PROSE_TAGS or tag in _LAYOUT_TAGS:
-            self._start_block(tag, *(_described(attributes) if attributes else ("", False, False)))
+            self._start_block(tag, *(_described(attributes) if attributes else ("", Chrome.NONE, False)))
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else None
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -136,8 +193,9 @@ class _Stream:
             self._pieces.append(" ")
             self._after_break = True
         elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith("/"):
-            _, chrome, hidden = _described(attributes) if attributes else ("", False, False)
-            if tag in _SILENT_TAGS or hidden or (chrome and tag in ("span", "ins") and not self._open_tags["pre"]):
+            _, chrome, hidden = _described(attributes) if attributes else ("", Chrome.NONE, False)
+            is_advert = chrome == Chrome.NAME and tag in ("span", "ins") and _words_of(attributes) & _ADVERT_WORDS
+            if tag in _SILENT_TAGS or hidden or is_advert:
                 self._push(tag, None, True)
 
     def end(self, tag: str) -> None:
@@ -153,21 +211,20 @@ class _Stream:
         while self._open:
             self._pop()
         self._end_text()
+        self._parents[0].sum_up()
         return self._parents[0]
 
-    def _start_block(self, tag: str, name: str, chrome: bool, hidden: bool) -> None:
+    def _start_block(self, tag: str, name: str, chrome: int, hidden: bool) -> None:
         if self._open_tags["p"]:
             self.end("p")
         while self._open and (self._open[-1][0] in HEADINGS or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ())):
             self._pop()
         self._end_text()
-        if self._open_tags["article"] and "header" in (tag, name[-6:]):
-            chrome = False
-        else:
-            chrome = tag in _CHROME_TAGS or (chrome and tag not in HEADINGS)
-        token = Token(f"{tag}.{name}" if name and tag not in HEADINGS else tag, tag, chrome=chrome)
-        too_deep = len(self._parents) > _MAX_DEPTH
-        self._push(tag, None if too_deep else token, hidden or (too_deep and chrome))
+        if tag in HEADINGS or (self._open_tags["article"] and "header" in (tag, name[-6:])):
+            chrome = Chrome.NONE
+        elif tag in _CHROME_TAGS:
+            chrome = Chrome.TAG
+        self._push(tag, Token(f"{tag}.{name}" if name and tag not in HEADINGS else tag, tag, chrome=chrome), hidden)
 
     def _push(self, tag: str, token: Token | None, silent: bool) -> None:
         self._open.append((tag, token, silent))
@@ -188,12 +245,16 @@ class _Stream:
             if token.label in ("div", "section", "td"):
                 # Nameless boxes are told apart by how they begin.
                 token.label = f"{tag}>{token.children[0].label}"[:60]
+            token.sum_up()
             self._parents[-1].children.append(token)
         return tag
 
     def _end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                linked = 2 * self._linked_length > len(text)
-                self._parents[-1].children.append(Token("#link" if linked else "#text", text=text, linked=linked))
+                if 2 * self._linked_length > len(text):
+                    block = Token("#link", text=text, linked=True)
+                else:
+                    block = Token(PLAIN_TEXT, text=text, prose=len(text), holds=_HOLDS_PLAIN_TEXT)
+                self._parents[-1].children.append(block)
             self._pieces, self._linked_length = [], 0

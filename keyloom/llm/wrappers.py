@@ -3,22 +3,20 @@
 A page is its own first wrapper, with neighbouring repeats folded into repeated groups. Two wrappers are
 generalised into one by aligning them. Where tags mismatch, a run that spells one of the other side's groups
 becomes that group, and what has no partner becomes optional. Where texts mismatch, a constant becomes a slot.
-There is no "either ... or". Since a result is again a wrapper, a host's pages can be combined in any grouping.
+There is no "either ... or". Since a result is again a wrapper, a host's pages can be combined in a tree.
 """
 
 import json
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
+from itertools import islice
 
-from keyloom.llm.page_tokens import PROSE_TAGS, Token
+from keyloom.llm.page_tokens import Token
 
 # The most terms in the body of a repeated group.
 _MAX_PERIOD = 4
 
-# A slot watches this many texts at either end of its run for being the same on every page.
-_WATCHED_TEXTS = 8
-
 # A stored wrapper keeps about this many of its most used terms. A page's other parts act as their own wrapper.
 _MAX_TERMS = 1000
 
@@ -38,7 +36,7 @@ class Term:
     pages: int = 1
     instances: int = 1
     prose: int = 0
-    constants: list[int] = field(default_factory=list)
+    constants: set[int] = field(default_factory=set)
     tokens: list[Token] = field(default_factory=list)
 
     @property
@@ -64,53 +62,42 @@ def checksum(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
-def running_text(element: Token) -> Iterator[Token]:
-    """The texts of ``element`` itself, of its paragraphs and lists, and of boxes that wrap just one of these."""
-    for child in element.children:
-        if not child.tag:
-            if not child.linked:
-                yield child
-        elif not child.chrome and is_paragraph(child):
-            yield from running_text(child)
-
-
-def is_paragraph(token: Token) -> bool:
-    """Whether ``token`` is part of the running text of its parent, and not a box of its own."""
-    if token.tag in ("div", "td"):
-        return len(token.children) == 1 and is_paragraph(token.children[0])
-    return not token.tag or token.tag in PROSE_TAGS
-
-
-def of_page(token: Token) -> Term:
-    """The wrapper of one page, or of one token of it."""
-    if not token.tag:
-        return Term(token.label, [], constants=[checksum(token.text)], tokens=[token])
-    prose = 0 if token.tag in PROSE_TAGS and token.tag != "td" else sum(len(text.text) for text in running_text(token))
-    return Term(token.label, _folded([of_page(child) for child in token.children]), prose=prose, tokens=[token])
+def of_page(root: Token) -> Term:
+    """The wrapper of one page."""
+    tokens, terms = [root], {}
+    for token in tokens:
+        tokens += token.children
+    for token in reversed(tokens):
+        if token.tag:
+            body = _folded([terms.pop(child) for child in token.children])
+            terms[token] = Term(token.label, body, prose=token.prose * token.is_box, tokens=[token])
+        else:
+            terms[token] = Term(token.label, [], constants={checksum(token.text)}, tokens=[token])
+    return terms[root]
 
 
 def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
     """Widen ``wrapper`` until it also matches all that ``other`` does. ``other`` is used up."""
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    wrapper.instances += other.instances
-    wrapper.prose += other.prose
-    if same_page:
-        wrapper.tokens += other.tokens
-        wrapper.constants += other.constants
-        del wrapper.constants[_WATCHED_TEXTS:-_WATCHED_TEXTS]
-    else:
-        wrapper.pages += other.pages
-        if wrapper.constants:
-            wrapper.constants = [text for text in wrapper.constants if text in other.constants]
-    body = []
-    for ours, theirs in _aligned(wrapper.body, other.body) if wrapper.body or other.body else ():
-        if ours and theirs:
-            generalise(ours, theirs, same_page)
+    pairs = [(wrapper, other)]
+    for ours, theirs in pairs:
+        ours.optional |= theirs.optional
+        ours.repeated |= theirs.repeated
+        ours.instances += theirs.instances
+        ours.prose += theirs.prose
+        if same_page:
+            ours.tokens += theirs.tokens
+            ours.constants |= theirs.constants
         else:
-            (ours or theirs).optional = True
-        body.append(ours or theirs)
-    wrapper.body = body
+            ours.pages += theirs.pages
+            ours.constants &= theirs.constants
+        if ours.body or theirs.body:
+            aligned = _aligned(ours.body, theirs.body)
+            ours.body = [left or right for left, right in aligned]
+            for left, right in aligned:
+                if left and right:
+                    pairs.append((left, right))
+                else:
+                    (left or right).optional = True
     return wrapper
 
 
@@ -125,31 +112,39 @@ def match(wrapper: Term | None, page: Term) -> dict[Token, Term]:
 
 
 def trimmed(wrapper: Term) -> Term:
-    """``wrapper`` without the pages' tokens, and without its least used terms if it has too many."""
-    terms = wrapper.terms()
-    kept = set(sorted(terms, key=lambda term: -term.pages)[:_MAX_TERMS])
-    for term in terms:
-        term.tokens, term.body = [], [inner for inner in term.body if inner in kept]
+    """``wrapper`` without its least used terms, if it has too many."""
+    if len(terms := wrapper.terms()) > _MAX_TERMS:
+        kept = set(sorted(terms, key=lambda term: -term.pages)[:_MAX_TERMS])
+        for term in terms:
+            term.body = [inner for inner in term.body if inner in kept]
     return wrapper
 
 
-def dumps(wrapper: Term) -> bytes:
-    """A trimmed wrapper as compressed JSON."""
+def finished(wrapper: Term) -> Term:
+    """``wrapper`` without the texts that only one page showed. They say nothing unless more pages are to come."""
+    for term in wrapper.terms():
+        if term.pages < 2:
+            term.constants = set()
+    return wrapper
 
-    def plain(term: Term) -> list:
-        body = [plain(inner) for inner in term.body]
-        return [term.label, body, term.optional, term.repeated, term.pages, term.instances, term.prose, term.constants]
 
-    return zlib.compress(json.dumps(plain(trimmed(wrapper))).encode())
+def dumps(wrapper: Term) -> bytes:
+    """A trimmed wrapper as compressed JSON: a flat list of its terms, level by level."""
+    plain = [
+        [len(t.body), t.label, t.optional, t.repeated, t.pages, t.instances, t.prose, sorted(t.constants)]
+        for t in trimmed(wrapper).terms()
+    ]
+    return zlib.compress(json.dumps(plain, separators=(",", ":")).encode(), level=1)
 
 
 def loads(stored: bytes) -> Term:
     """The inverse of :func:`dumps`."""
-
-    def term(label: str, body: list, *facts: object) -> Term:
-        return Term(label, [term(*inner) for inner in body], *facts)
-
-    return term(*json.loads(zlib.decompress(stored)))
+    plain = json.loads(zlib.decompress(stored))
+    terms = [Term(label, [], *facts, set(constants)) for _, label, *facts, constants in plain]
+    below = iter(terms[1:])
+    for term, facts in zip(terms, plain):
+        term.body += islice(below, facts[0])
+    return terms[0]
 
 
 def _labels(terms: list[Term]) -> list[str]:
@@ -196,32 +191,20 @@ def _regrouped(terms: list[Term], like: list[Term]) -> list[Term]:
     return regrouped
 
 
-def _aligned(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
+def _aligned(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Term | None]]:
     """Pair the terms of two sequences in order.
 
-    At a mismatch, each side looks ahead for the other's term. The one that finds it sooner skips its own, but
-    a term of ours that is already optional is always the first to go.
+    The longest run that they share is paired first, then the longest on either side of it, and so on. A paragraph
+    of the template thus stays with its neighbours, and is not taken for one of the article.
     """
+    if _labels(ours) == _labels(theirs):
+        return list(zip(ours, theirs))
     ours, theirs = _regrouped(ours, theirs), _regrouped(theirs, ours)
-    our_labels, their_labels, i, j = _labels(ours), _labels(theirs), 0, 0
-    while i < len(ours) and j < len(theirs):
-        if our_labels[i] == their_labels[j]:
-            yield ours[i], theirs[j]
-            i, j = i + 1, j + 1
-            continue
-        our_skip, their_skip = _distance(our_labels, i, their_labels[j]), _distance(their_labels, j, our_labels[i])
-        if our_skip and (ours[i].optional or not their_skip or our_skip <= their_skip):
-            yield ours[i], None
-            i += 1
+    pairs = []
+    for outcome, *bounds in SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes():
+        left, right = ours[slice(*bounds[:2])], theirs[slice(*bounds[2:])]
+        if outcome == "equal":
+            pairs += zip(left, right)
         else:
-            yield None, theirs[j]
-            j += 1
-    yield from ((term, None) for term in ours[i:])
-    yield from ((None, term) for term in theirs[j:])
-
-
-def _distance(labels: list[str], start: int, wanted: str) -> int | None:
-    try:
-        return labels.index(wanted, start, start + _MAX_TERMS) - start
-    except ValueError:
-        return None
+            pairs += [(term, None) for term in left] + [(None, term) for term in right]
+    return pairs

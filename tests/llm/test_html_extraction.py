@@ -1,17 +1,21 @@
 """Wrappers and main text, on made-up sites whose articles are known."""
 
 import random
+import re
 from collections import Counter
 from functools import reduce
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyloom.llm import wrappers
-from keyloom.llm.html_extraction import extract_main_text
+from keyloom.llm.html_extraction import extract_main_text, infer_wrappers
 from keyloom.llm.main_text import SiteReader
 from keyloom.llm.page_tokens import tokenize
+from keyloom.llm.queries import page_articles, read_table
+from tests.helpers import rows_of
 from tests.llm.made_up import prose, table
 
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
@@ -66,7 +70,7 @@ def test_mismatches_become_options_repeats_and_slots():
         "<h1>Books</h1><pre>new</pre><dl><dt>c<dd>d<dt>e<dd>f</dl><p>y<p>z",
     )
     assert str(wrapper) == "<body <h1 #text> <pre #text>? <dl (<dt #text> <dd #text>)+> <p #text>+>"
-    assert [term.body[0].constants for term in wrapper.body[::3]] == [[wrappers.checksum("Books")], []]
+    assert [term.body[0].constants for term in wrapper.body[::3]] == [{wrappers.checksum("Books")}, set()]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -127,3 +131,78 @@ def test_any_tag_soup_gives_trimmed_blocks(pages):
     reader = SiteReader(wrapper_of(*pages))
     for text in filter(None, (reader.article(tokenize(html)) for html in pages)):
         assert all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
+def test_only_the_wrapper_can_tell_the_template_of_an_opaque_layout():
+    rng = random.Random(14)
+    pages = [page(rng, "opaque") for _ in range(20)]
+    reader = SiteReader(wrapper_of(*(html for html, _ in pages)))
+    assert all(reader.article(tokenize(html)) == article != alone(html) for html, article in pages)
+
+
+# Articles that look like template or chrome in some way. Each "~" is a text of the page's own and each "=" one that
+# all pages share. What is no part of the article says "skip".
+LOOKALIKES = {
+    "recrawled": "<article><h1>=</h1><p>Updated ~</p><p>=<p>=<p>=<p>=<p>=</article>",
+    "recrawled, unmarked": "<div id='a'><h1>=</h1><p>Updated ~</p><p>=<p>=<p>=<p>=<p>=</div><div id='b'>skip ~</div>",
+    "recipe": "<article><h1>~</h1><section><h2>=</h2><p>~</section><section><h2>=</h2><p>~<p>~<p>=</section></article>",
+    "unmarked recipe": "<div><h1>~</h1><p>~<h2>=</h2><p>=<p>~<section><h2>=</h2><p>~</section></div>",
+    "open for comments": "<article class='post comments-open'><h2>~</h2><p>~</article>",
+    "beside a sidebar": "<div class='layout-sidebar-left'><h2>~</h2><p>~<p>~<div class='sidebar'>skip</div></div>",
+    "in a sidebar's name": "<div class='sidebar-left'><h2>~</h2><p>~<p>~</div>",
+    "named sections": """<article><h1>~</h1><p>~<section id='advertising'><h2>=</h2><p>~</section><p>~
+        <section id='related-work'><h2>=</h2><p>~</section><section id='comments'><p>skip</section></article>""",
+    "named words": "<article><h1>~</h1><p>The <span class='share-price'>12 dollars</span> ~</article>",
+    "steps": "<article><h1>~</h1><p>~<div><div class='step'><p>~<p>~</div><div class='step'><p>~<p>~</div></div>",
+    "deep": "<div>" * 3000 + "<div id='a'><h1>~</h1><p>~<p>~</div><div id='b'><p>skip ~</div>",
+    "deep in a form": "<div>" * 70 + "<form><article><h1>~</h1><p>~</article></form>",
+}
+
+
+@pytest.mark.parametrize("n_pages", [1, 2, 3, 8, 50])
+@pytest.mark.parametrize("name", LOOKALIKES)
+def test_an_article_stays_whole_however_many_pages_its_host_has(name, n_pages):
+    rng, shared = random.Random(16), random.Random(17)
+    layout = re.sub(">=", lambda _: f">{prose(shared, 30)}", LOOKALIKES[name])
+    pages = [re.sub("~", lambda _: prose(rng, 12), layout) for _ in range(n_pages)]
+    reader = SiteReader(wrapper_of(*pages))
+    for html in pages[:3]:
+        blocks = map(str.strip, re.split("<[^>]*>", re.sub("</?span[^>]*>", "", html)))
+        assert reader.article(tokenize(html)) == "\n\n".join(block for block in blocks if block and "skip" not in block)
+
+
+def test_order_repeats_and_partitions_change_no_wrapper(spark):
+    rng = random.Random(18)
+    boxes = [f"<div class='{name}'><p>{{}}<p>{{}}</div>" for name in "abcdef"]
+    layouts = ["".join(rng.sample(boxes, 4)) for _ in range(300)]
+    rows = [(f"http://{n % 5}/", html.format(*(prose(rng, 9) for _ in range(8)))) for n, html in enumerate(layouts)]
+    plain = table(spark, rows, "url string, html string", partitions=1)
+    jumbled = table(spark, rows[::-1] + rows[:40], plain.schema)
+    assert rows_of(infer_wrappers(plain)) == rows_of(infer_wrappers(jumbled))
+
+
+class ArticleBlocks(HTMLParser):
+    """The blocks of a page's ``article`` element, as the standard library's parser reads them."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.blocks, self._inside = [""], False
+        self.feed(html)
+
+    def handle_starttag(self, tag, attributes):
+        self._inside |= tag == "article"
+        self.handle_data(" " * (tag == "br"))
+        self.blocks += [""] * (tag in ("p", "li", "h1", "h2", "h3"))
+
+    def handle_endtag(self, tag):
+        self._inside &= tag != "article"
+
+    def handle_data(self, data):
+        self.blocks[-1] += data * self._inside
+
+
+def test_the_sample_pages_give_what_another_parser_finds_in_their_articles(spark, sample_folder):
+    pages = rows_of(read_table(spark, sample_folder, "pages"), "page_id", "html")
+    blocks = {page_id: [" ".join(block.split()) for block in ArticleBlocks(html).blocks] for page_id, html in pages}
+    expected = [(page_id, "\n\n".join(filter(None, own))) for page_id, own in blocks.items()]
+    assert rows_of(page_articles(spark, sample_folder), "page_id", "text") == expected
