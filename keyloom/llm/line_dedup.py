@@ -1,8 +1,8 @@
 """Removing repeated runs of lines, found by content-defined chunking. Only built-in functions are used.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is lower than at
-both neighbouring lines. The rule looks at four lines, so text inserted or removed elsewhere moves no boundary.
-Chunks have at least two lines, and three on average.
+A rolling hash runs over the hashes of those lines of a text that hold a word, and a chunk ends wherever that hash is
+lower than at both neighbouring lines. The rule looks at four lines, so text inserted or removed elsewhere moves no
+boundary. Chunks have at least two such lines, and three on average. Blank lines go with the line before them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True, min_lines:
     """Cut from ``text`` the chunks of lines that occur, byte for byte, more than once in ``docs``.
 
     With ``keep_first``, the occurrence with the lowest ``doc_id`` and position stays. A chunk with fewer than
-    ``min_lines`` lines that hold a word always stays. Lines end at line feeds; those kept are not changed.
+    ``min_lines`` lines that hold a word always stays. Lines end at line feeds; those kept are not changed. A text of
+    any length is read whole, at a cost in proportion to it.
 
     Every row comes back once, with ``n_lines`` (before the cut) and ``n_removed_lines``. These replace columns of
     the same names, and other columns pass through. A null text stays null and has no lines; a text that loses all
@@ -43,7 +44,9 @@ def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True, min_lines:
 def line_chunks(texts: DataFrame) -> DataFrame:
     """The chunks of each (``document``, ``text``): ``start`` (lines before it), ``n_lines`` and its ``lines``."""
     lined = texts.where("text IS NOT NULL").select("document", _lines().alias("lines"))
-    hashed = lined.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    numbered = F.transform("lines", lambda line, number: F.when(line.rlike(WORD), number))
+    filled = lined.withColumn("filled", F.array_compact(numbered))
+    hashed = filled.withColumn("hashes", F.transform("filled", lambda number: F.xxhash64(F.get("lines", number))))
     rolled = hashed.withColumn("rolling", F.transform("hashes", _rolled_on))
     inner_ends = F.array_compact(F.transform("rolling", _end_at_local_minimum))
     bounded = rolled.withColumn("ends", F.array_append(inner_ends, F.size("lines")))
@@ -75,7 +78,7 @@ def _rolled_on(line_hash: Column, index: Column) -> Column:
 
 def _end_at_local_minimum(value: Column, index: Column) -> Column:
     lowest = (value < F.get("rolling", index - 1)) & (value < F.get("rolling", index + 1))
-    return F.when(lowest & (index + 2 < F.size("rolling")), index + 1)
+    return F.when(lowest & (index + 2 < F.size("rolling")), F.get("filled", index + 1))
 
 
 def _chunk_ending_at(end: Column, index: Column) -> Column:

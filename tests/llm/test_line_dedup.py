@@ -23,9 +23,10 @@ def spark_hash(text):
 
 def chunks_of(text):
     lines = text.split("\n")
-    hashes = [0, *map(spark_hash, lines)]
+    filled = [number for number, line in enumerate(lines) if words_of(line)]
+    hashes = [0, *(spark_hash(lines[number]) for number in filled)]
     rolling = [signed((earlier << 1 | earlier >> 63) ^ later) for earlier, later in pairwise(hashes)]
-    ends = [at + 1 for at in range(1, len(lines) - 2) if rolling[at - 1] > rolling[at] < rolling[at + 1]]
+    ends = [filled[at + 1] for at in range(1, len(filled) - 2) if rolling[at - 1] > rolling[at] < rolling[at + 1]]
     return [tuple(lines[start:end]) for start, end in pairwise([0, *ends, len(lines)])]
 
 
@@ -68,6 +69,12 @@ def test_a_shifted_copy_is_cut_and_the_lines_around_it_are_not(spark):
     assert all(row.n_removed_lines > 185 and row.text.startswith("\n".join(own[row.doc_id])) for row in later)
 
 
+def test_a_copy_whose_paragraphs_are_parted_by_blank_lines_loses_them_all(spark):
+    text = "\n" + "\n\n".join(lines(random.Random(4), 300)) + "\n \n"
+    cut = remove_repeated_chunks(table(spark, [(1, text), (2, text)]))
+    assert sorted(row[:2] for row in cut.collect()) == [(1, text), (2, "")]
+
+
 def test_a_text_of_very_many_lines_takes_built_in_functions_only(spark):
     docs = spark.range(2).selectExpr("id AS doc_id", "array_join(sequence(1, 300000 + 0 * id), chr(10)) AS text")
     cut = remove_repeated_chunks(docs).selectExpr("doc_id", "n_removed_lines", "length(text) > 0")
