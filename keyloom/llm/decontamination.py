@@ -44,14 +44,16 @@ def find_contamination(
     benchmark takes more passes over the corpus.
 
     Every row comes back once, repeated ones too, with its other columns; one named ``matches`` is replaced. Null
-    and wordless texts, on either side, match nothing. An item shorter than a shingle matches only documents of
-    just its words. Repeated items count once, and a null ``item_id`` is reported as such. Either table may be empty.
+    and wordless texts, on either side, match nothing. An item shorter than a shingle matches the texts that hold
+    all its words in a row. Texts of any length are searched whole. Repeated items count once, and a null ``item_id``
+    is reported as such. Either table may be empty.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1) or min(shingle_words, index_bytes) < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and the sizes must be positive")
     marked = shielded(docs, "text").withColumn("matches", F.array().cast(_MATCHES))
     for number, share in enumerate(_shares(items, index_bytes)):
-        found = _search(ContainmentIndex(share, threshold, shingle_words, miss_rate))
+        by_width = _by_shingle_width(share, shingle_words)
+        found = F.concat(*(_search(ContainmentIndex(own, threshold, width, miss_rate)) for width, own in by_width))
         marked = (materialize(marked) if number else marked).withColumn("matches", F.concat("matches", found))
     return restored(marked.withColumn("matches", F.sort_array("matches")), docs, "matches")
 
@@ -65,6 +67,14 @@ def _shares(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
         yield distinct.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)) == share).toArrow()
 
 
+def _by_shingle_width(items: pa.Table, shingle_words: int) -> Iterator[tuple[int, pa.Table]]:
+    """The items that are long enough for full shingles, and those of each shorter length that occurs."""
+    counts = Words.of(items["text"].combine_chunks()).counts
+    yield shingle_words, items.filter(counts >= shingle_words)
+    for width in np.unique(counts[(counts > 0) & (counts < shingle_words)]).tolist():
+        yield width, items.filter(counts == width)
+
+
 def _search(index: "ContainmentIndex") -> Column:
     @F.arrow_udf(_MATCHES)
     def contained_items(texts: pa.Array) -> pa.Array:

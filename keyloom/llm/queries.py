@@ -154,6 +154,8 @@ wanted AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM items),
 matches AS (
     SELECT held.id AS doc_id, wanted.id AS item_id, count(*) / n AS containment
     FROM held JOIN wanted USING (shingle) GROUP BY held.id, wanted.id, n HAVING 100 * count(*) >= 80 * n
+    UNION SELECT held.id, short.id, 1 FROM held, (FROM items WHERE len(string_split(shingle, ' ')) < 5) AS short
+    WHERE contains(' ' || held.shingle || ' ', ' ' || short.shingle || ' ')
 )
 SELECT doc_id, count(item_id) > 0 AS contaminated,
     coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids,

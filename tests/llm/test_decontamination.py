@@ -15,7 +15,8 @@ ITEMS = "item_id long, text string"
 
 
 def matches_by_brute_force(text, items):
-    held, wanted = shingles_of(text), [(item_id, shingles_of(item)) for item_id, item in set(items)]
+    held = set().union(*(shingles_of(text, width) for width in range(1, 6)))
+    wanted = [(item_id, shingles_of(item)) for item_id, item in set(items)]
     shares = [(item_id, len(shingles & held) / len(shingles)) for item_id, shingles in wanted if shingles]
     return frozenset(match for match in shares if match[1] >= 0.8)
 
@@ -23,7 +24,7 @@ def matches_by_brute_force(text, items):
 @pytest.mark.parametrize("index_bytes", [1 << 20, 1500], ids=["one pass", "several passes"])
 def test_matches_brute_force(large_spark, index_bytes):
     rng = random.Random(7)
-    items = list(enumerate(prose(rng, size) for size in (5, 6, 9, 14, 14, 30, 60, 60, 200)))
+    items = list(enumerate(prose(rng, size) for size in (2, 3, 4, 5, 6, 9, 14, 14, 30, 60, 60, 200)))
     planted = [edited(rng, item, edits) for _, item in items for edits in (0, 1, 2)]
     texts = [f"{prose(rng, rng.choice([0, 30, 20_000]))}\n{passage.title()} {prose(rng, 9)}" for passage in planted]
     rows = [*enumerate([*texts, " ".join(planted)], 1000), *(row[:2] for row in odd_documents())]
