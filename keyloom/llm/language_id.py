@@ -86,7 +86,9 @@ def train_language_models(
     """
     texts = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").alias("text")).dropna()
     lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    census = texts.groupBy("lang").agg(F.count("*").alias("n"), F.min(lot).alias("lowest"))
+    census = texts.groupBy("lang").agg(
+        F.count("*").alias("n"), F.count_distinct(lot).alias("n_texts"), F.min(lot).alias("lowest")
+    )
     census = census.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(census) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -95,7 +97,7 @@ def train_language_models(
     log_probabilities = np.full((len(vocabulary), len(sizes)), -np.log(len(vocabulary)), np.float32)
     if languages:
         language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        highest_lot = F.get(F.lit([max(sample_texts / row.n, row.lowest) for row in census]), language)
+        highest_lot = F.get(F.lit([max(sample_texts / row.n_texts, row.lowest) for row in census]), language)
         sample = texts.where(lot <= highest_lot).select(language.alias("language"), "text").distinct()
         words = sample.mapInArrow(_count_words, "language int, word string, n long")
         words = materialize(words.groupBy("language", "word").agg(F.sum("n").alias("n")))

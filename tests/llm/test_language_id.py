@@ -78,3 +78,11 @@ def test_bytes_that_are_not_utf8_are_scored(spark, models):
 def test_a_model_without_labels_knows_no_language(spark):
     docs = table(spark, [("some words", None)], "text string, lang string")
     assert identify_languages(docs, train_language_models(docs, PIECES)).first()[2:] == ("und", 0)
+
+
+def test_a_flood_of_copies_does_not_shrink_the_sample(spark):
+    rng = random.Random(19)
+    rows = [(prose(rng, 5), "north") for _ in range(40)]
+    plain, flooded = (table(spark, own, "text string, lang string") for own in (rows, rows + rows[:1] * 20_000))
+    fitted = [train_language_models(docs, PIECES, sample_texts=40, iterations=1) for docs in (plain, flooded)]
+    assert fitted[1].log_probabilities == pytest.approx(fitted[0].log_probabilities)

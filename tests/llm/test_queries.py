@@ -1,5 +1,7 @@
 """The ready-made corpus queries on the sample tables, on awkward ones and on empty ones."""
 
+import zlib
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from keyloom.llm.decontamination import find_contamination
 from keyloom.llm.language_model import score_texts, train_language_model
 from keyloom.llm.line_dedup import remove_repeated_chunks
 from keyloom.llm.substring_dedup import remove_repeated_passages
+from keyloom.workspace import write_aside
 from tests.helpers import rows_of
 from tests.llm.conftest import CLASHING
 from tests.llm.made_up import odd_documents
@@ -58,13 +61,17 @@ def test_exact_results_match_their_sql(spark, sample_folder, name):
 
 
 def test_held_out_languages_are_recognised(spark, sample_folder):
-    judged = queries.predicted_languages(spark, sample_folder).where("held_out")
+    predicted = write_aside(queries.predicted_languages(spark, sample_folder))
+    assert all(held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, held_out in rows_of(predicted, "doc_id", "held_out"))
+    judged = predicted.where("held_out")
     labelled = judged.join(queries.read_table(spark, sample_folder, "documents"), "doc_id")
     assert labelled.agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] >= 0.95
 
 
 def test_the_network_beats_the_unigrams_on_held_out_documents(spark, sample_folder):
-    scores = queries.language_model_scores(spark, sample_folder).where("held_out")
+    scored = write_aside(queries.language_model_scores(spark, sample_folder))
+    assert all(held_out == (zlib.crc32(b"%d" % n) % 7 == 2) for n, held_out in rows_of(scored, "doc_id", "held_out"))
+    scores = scored.where("held_out")
     assert scores.agg(F.sum("score") / F.sum("base_score")).first()[0] < 0.97
 
 
