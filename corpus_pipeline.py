@@ -1,8 +1,8 @@
 """From raw documents to a training mix: keep known languages, remove repeats and benchmark leaks, then mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns that they were given, whatever these are called. Repeated rows, null ids and empty tables
-are treated as each stage's operator says.
+last return the columns that they were given, whatever these are called. Repeated rows, null ids, very long texts
+and empty tables are treated as each stage's operator says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,8 @@ from keyloom.llm.line_dedup import remove_repeated_chunks
 from keyloom.llm.piece_lattice import Vocabulary
 from keyloom.llm.queries import read_table, standard_mix
 from keyloom.llm.words import WORD
-from keyloom.workspace import write_aside
+from keyloom.operators.skew import lookup_join
+from keyloom.workspace import scratch_location, scratch_run, write_aside
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -43,8 +44,25 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of exact and near copies.
+
+    Once its repeated lines are cut, a near copy is a fragment that no longer resembles its original. So documents
+    that have lost lines are compared both as they are and as the table ``documents`` has them.
+    """
+    return drop_near_duplicates(docs, other_versions=_uncut_versions(docs, read_table(spark, sf_dir, "documents")))
+
+
+def _uncut_versions(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that hold only some lines of the stored ``other_text`` of their id.
+
+    Hashes show which documents have changed, so only the texts of those are joined.
+    """
+    now, before = (rows.selectExpr("doc_id", "text", "xxhash64(text) AS hash") for rows in (docs, stored))
+    changed = write_aside(now.drop("text").distinct().subtract(before.drop("text").distinct()))
+    cut = lookup_join(now, changed, ["doc_id", "hash"], "left_semi").drop("hash").distinct()
+    whole = lookup_join(before.selectExpr("doc_id", "text AS other_text"), changed, ["doc_id"], "left_semi")
+    foreign_lines = F.array_except(F.split("text", "\n"), F.split("other_text", "\n"))
+    return write_aside(cut.join(whole.distinct(), "doc_id").where(F.size(foreign_lines) == 0))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +86,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
+    """Apply the stages to the table ``documents``.
+
+    Each result is written to the shared folder and read again, and what the stage kept on the way is then removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = write_aside(stage(spark, docs, sf_dir))
+        location = scratch_location(spark)
+        with scratch_run():
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(location)
+        docs = spark.read.schema(kept.schema).parquet(location)
     return docs

@@ -49,27 +49,38 @@ def jaccard_components(
     """Link the ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Shingles are runs of ``shingle_words`` words with A to Z in lower case, compared by 64-bit hashes; a shorter
-    text is one shingle. A group holds about ``group_shingles`` shingles. Only a family that is both huge and loose
-    costs more than linear work: each of its groups outside the clique is compared with all its others.
+    text is one shingle, and a very long one counts whole. A group holds about ``group_shingles`` shingles. Only a
+    family that is both huge and loose costs more than linear work: each of its groups outside the clique is compared
+    with all its others.
 
     Returns a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by
     links, its own included) and ``n_links`` (the other rows that it is linked with). A null or wordless text has no
     shingles and no links. Repeated rows are linked like any copies. Null ids take part, and name a component only
     if it has no others. Other columns are ignored, and an empty table gives an empty one.
     """
-    linked = _linked(docs, threshold, shingle_words, group_shingles)
+    linked = _linked(_named_texts(docs), threshold, shingle_words, group_shingles)
     return linked.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, group_shingles: int = 1 << 17
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    group_shingles: int = 1 << 17,
+    other_versions: DataFrame | None = None,
 ) -> DataFrame:
     """Keep one row of each component of :func:`jaccard_components`: that with the lowest id, nulls last.
 
     Ties go by a hash of the text, and then by the other columns. Rows without words all stay, being linked
     with nothing. The columns are those of ``docs``.
+
+    ``other_versions`` give some documents (``doc_id``, ``text``) an ``other_text``, such as the one that they had
+    before they were cut. Such a document stays only if it comes first in the components of all its texts.
     """
-    linked = _linked(docs, threshold, shingle_words, group_shingles).where("n_links > 0")
+    texts = _named_texts(docs)
+    if other_versions is not None:
+        texts = texts.unionByName(_named_texts(other_versions, "other_text"))
+    linked = _linked(texts, threshold, shingle_words, group_shingles).where("n_links > 0")
     places = linked.groupBy(_place().alias("place")).agg(F.min("leader").alias("leader"), F.count("*").alias("rows"))
     surplus = write_aside(places.where("place <> leader OR rows > 1"))
     working = shielded(docs, "doc_id", "text")
@@ -87,7 +98,11 @@ def _place() -> Column:
     return F.expr("struct(doc_id IS NULL AS unnamed, bigint(doc_id) AS doc_id, text_hash)")
 
 
-def _linked(docs: DataFrame, threshold: float, shingle_words: int, group_shingles: int) -> DataFrame:
+def _named_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{text} AS text")
+
+
+def _linked(texts: DataFrame, threshold: float, shingle_words: int, group_shingles: int) -> DataFrame:
     """Each row's profile with ``n_links`` and the place of its component's ``leader``."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
@@ -96,7 +111,6 @@ def _linked(docs: DataFrame, threshold: float, shingle_words: int, group_shingle
     def counted_keys(block: pa.RecordBatch) -> np.ndarray:
         return _counted(Words.of(block["text"], fold_case=True).shingle_sets(shingle_words)[0])
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text AS text")
     describe = partial(_profile, threshold=least, shingle_words=shingle_words)
     profiles = write_aside(map_with_counts(texts, counted_keys, describe, _PROFILES))
     members = profiles.where("member IS NOT NULL").groupBy("member", "n_shingles")

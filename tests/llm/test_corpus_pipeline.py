@@ -47,6 +47,17 @@ def test_planted_cases_go_at_their_own_stage(spark, tmp_path):
     assert 1.45 < words[0] / words[1] < 1.55
 
 
+def test_near_copies_of_many_lines_leave_no_fragments(spark, tmp_path):
+    rng = random.Random(20)
+    originals = [" \n".join(prose(rng, 60) for _ in range(12)) for _ in range(30)]
+    texts = [*originals, *(edited(rng, text, 1) for text in originals), f"{prose(rng, 900)}\n{originals[0]}"]
+    folder = write_tables(spark, tmp_path, {"documents": [(n, text, None, None, 0) for n, text in enumerate(texts)]})
+    cut = write_aside(corpus_pipeline.remove_repeated_lines(spark, read_table(spark, folder, "documents"), folder))
+    assert cut.where("n_chars > 0").count() > 25
+    kept = corpus_pipeline.remove_near_duplicates(spark, cut, folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(30), 60]
+
+
 def test_awkward_rows_and_columns(large_spark, odd_corpus):
     lost, docs = losses(large_spark, odd_corpus)
     letterless = Counter(row[0] for row in odd_documents() if not any(map(str.isalpha, row[1] or "")))
