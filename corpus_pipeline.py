@@ -53,16 +53,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def _uncut_versions(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the documents that hold only some lines of the stored ``other_text`` of their id.
-
-    Hashes show which documents have changed, so only the texts of those are joined.
-    """
-    now, before = (rows.selectExpr("doc_id", "text", "xxhash64(text) AS hash") for rows in (docs, stored))
-    changed = write_aside(now.drop("text").distinct().subtract(before.drop("text").distinct()))
-    cut = lookup_join(now, changed, ["doc_id", "hash"], "left_semi").drop("hash").distinct()
-    whole = lookup_join(before.selectExpr("doc_id", "text AS other_text"), changed, ["doc_id"], "left_semi")
-    foreign_lines = F.array_except(F.split("text", "\n"), F.split("other_text", "\n"))
-    return write_aside(cut.join(whole.distinct(), "doc_id").where(F.size(foreign_lines) == 0))
+    """The stored ``text`` of each document that now holds only some of its lines. Of ``docs``, only hashes move."""
+    text_hash, line_hashes = F.xxhash64("text"), F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    now = docs.select("doc_id", text_hash.alias("text_hash"), line_hashes.alias("lines")).distinct()
+    before = stored.select("doc_id", text_hash.alias("text_hash")).distinct()
+    changed = write_aside(now.join(before, ["doc_id", "text_hash"], "left_anti"))
+    versions = lookup_join(stored.select("doc_id", "text"), changed, ["doc_id"], "inner")
+    return write_aside(versions.where(F.size(F.array_except("lines", line_hashes)) == 0).drop("lines"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

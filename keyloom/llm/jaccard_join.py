@@ -74,15 +74,20 @@ def drop_near_duplicates(
     Ties go by a hash of the text, and then by the other columns. Rows without words all stay, being linked
     with nothing. The columns are those of ``docs``.
 
-    ``other_versions`` give some documents (``doc_id``, ``text``) an ``other_text``, such as the one that they had
-    before they were cut. Such a document stays only if it comes first in the components of all its texts.
+    ``other_versions`` give some documents a further ``text``, such as the one that they had before they were cut.
+    They name a document by ``doc_id`` and ``text_hash``, the ``xxhash64`` of its present text. It then stays only if
+    it comes first in the components of all its texts.
     """
-    texts = _named_texts(docs)
-    if other_versions is not None:
-        texts = texts.unionByName(_named_texts(other_versions, "other_text"))
-    linked = _linked(texts, threshold, shingle_words, group_shingles).where("n_links > 0")
-    places = linked.groupBy(_place().alias("place")).agg(F.min("leader").alias("leader"), F.count("*").alias("rows"))
-    surplus = write_aside(places.where("place <> leader OR rows > 1"))
+    versions = _named_texts(docs).limit(0) if other_versions is None else other_versions
+    linked = _linked(_named_texts(docs).unionByName(versions), threshold, shingle_words, group_shingles)
+    # A further text is no further row of its document, so it is taken off the count again.
+    tally = linked.withColumn("rows", F.lit(1)).unionByName(
+        versions.selectExpr("doc_id", "text_hash", "-1 AS rows"), allowMissingColumns=True
+    )
+    places = tally.groupBy(_place().alias("place")).agg(
+        F.min("leader").alias("leader"), F.sum("rows").alias("rows"), F.max("n_links").alias("n_links")
+    )
+    surplus = write_aside(places.where("n_links > 0 AND (place <> leader OR rows > 1)").select("place", "leader"))
     working = shielded(docs, "doc_id", "text")
     placed = working.withColumn("text_hash", F.xxhash64("text")).withColumn("place", _place())
     kept = placed.join(surplus, "place", "left_anti").select(working.columns)
@@ -98,8 +103,8 @@ def _place() -> Column:
     return F.expr("struct(doc_id IS NULL AS unnamed, bigint(doc_id) AS doc_id, text_hash)")
 
 
-def _named_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{text} AS text")
+def _named_texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text AS text")
 
 
 def _linked(texts: DataFrame, threshold: float, shingle_words: int, group_shingles: int) -> DataFrame:
