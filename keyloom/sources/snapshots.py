@@ -84,7 +84,7 @@ class Snapshot:
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         tables = [self.spark.read.schema(schema).parquet(literal_glob(path)) for path in paths]
-        return reduce(DataFrame.unionByName, tables).select(*schema.names)
+        return reduce(DataFrame.unionByName, tables).select([f"`{name.replace('`', '``')}`" for name in schema.names])
 
     def row_count(self, dataset: str) -> int:
         """The rows of a Parquet dataset of few files, from their footers and without a job."""
