@@ -47,8 +47,8 @@ def load_and_validate(
         with publish(spark, store) as draft:
             records = draft.alongside(take_json, draft, source)
             lists = take_value_lists(draft, value_lists)
-            stored_lists = load_lookup_tables(draft, lists)
-            load_store(draft, validate(records.result(), stored_lists if check_stored else lists))
+            stored_lists = draft.alongside(load_lookup_tables, draft, lists)
+            load_store(draft, validate(records.result(), stored_lists.result() if check_stored else lists))
         figures = draft.properties["report"]
     else:
         lists = read_lookup_tables(spark, store) if check_stored else read_current_lists(spark, value_lists)
