@@ -5,8 +5,10 @@ cannot serve all documents. Documents are therefore partitioned by the size of t
 two, and each partition gets the signature length that its upper size needs. Signatures come from one
 permutation: the hash range is cut into bins, and each bin keeps its minimum. Every bin is a band.
 
-A document and an item that agree in enough bins are a candidate, and the exact containment decides. The items
-travel to the documents, a bounded share at a time, so the corpus is never shuffled.
+A document and an item that agree in enough bins are a candidate, and the exact containment decides. A small
+benchmark travels to the documents, so nothing is shuffled. Of a large one only a bit filter of fixed size travels;
+the shingles that pass it meet the items in a join on band values. The texts are read once for that and once to take
+their matches. Only if the matches are too many to broadcast does that take a salted join, which shuffles the texts.
 """
 
 import math
@@ -19,8 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.columns import restored, shielded
-from keyloom.llm.words import Words, as_lists, first_of_runs, map_slices, owners_of, ranges
-from keyloom.workspace import materialize
+from keyloom.llm.words import (
+    Words,
+    as_lists,
+    first_of_runs,
+    map_slices,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_sums,
+    slices,
+)
+from keyloom.operators.skew import lookup_join
+from keyloom.workspace import write_aside
 
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 
@@ -40,8 +53,8 @@ def find_contamination(
 
     Each match is an ``item_id`` with its exact ``containment``, in the order of the ids. Shingles are runs of
     ``shingle_words`` words with A to Z in lower case. No false match is reported, and a true one is missed with a
-    chance of at most ``miss_rate``. About ``index_bytes`` of items are sent to the tasks at a time; a larger
-    benchmark takes more passes over the corpus.
+    chance of at most ``miss_rate``. A benchmark of up to ``index_bytes`` is sent to the tasks. A larger one is
+    joined, and the tasks get a filter of at most four times ``index_bytes``.
 
     Every row comes back once, repeated ones too, with its other columns; one named ``matches`` is replaced. Null
     and wordless texts, on either side, match nothing. An item shorter than a shingle matches the texts that hold
@@ -50,21 +63,101 @@ def find_contamination(
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1) or min(shingle_words, index_bytes) < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and the sizes must be positive")
-    marked = shielded(docs, "text").withColumn("matches", F.array().cast(_MATCHES))
-    for number, share in enumerate(_shares(items, index_bytes)):
-        by_width = _by_shingle_width(share, shingle_words)
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
+    items, working = items.where("text IS NOT NULL").distinct(), shielded(docs, "text")
+    if (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) <= index_bytes:
+        by_width = _by_shingle_width(items.toArrow(), shingle_words)
         found = F.concat(*(_search(ContainmentIndex(own, threshold, width, miss_rate)) for width, own in by_width))
-        marked = (materialize(marked) if number else marked).withColumn("matches", F.concat("matches", found))
-    return restored(marked.withColumn("matches", F.sort_array("matches")), docs, "matches")
+        return restored(working.withColumn("matches", F.sort_array(F.array_distinct(found))), docs, "matches")
+    working = working.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    sets = write_aside(_item_sets(items, threshold, shingle_words))
+    found = _joined_matches(working.select("digest", "text"), sets, miss_rate, 4 * index_bytes)
+    marked = lookup_join(working, write_aside(found), ["digest"])
+    return restored(marked.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES))), docs, "matches")
 
 
-def _shares(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into as few tables as keep each near ``index_bytes``."""
-    distinct = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
-    distinct = distinct.where("text IS NOT NULL").distinct()
-    n_shares = math.ceil((distinct.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / index_bytes)
-    for share in range(n_shares):
-        yield distinct.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)) == share).toArrow()
+def _item_sets(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Name each ``item`` that has words, and give it its ``shingles``, their ``width`` and the overlap ``needed``."""
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words.of(batch["text"], fold_case=True)
+            shingles, offsets = words.shingle_sets(shingle_words)
+            columns = {
+                "item_id": batch["item_id"],
+                "width": np.minimum(words.counts, shingle_words),
+                "needed": _needed(np.diff(offsets), threshold),
+                "shingles": as_lists(offsets, shingles.view(np.int64)),
+            }
+            yield pa.record_batch(columns).filter(words.counts > 0)
+
+    sets = items.mapInArrow(shingled, "item_id long, width long, needed long, shingles array<long>")
+    return sets.withColumn("item", F.unhex(F.sha2(F.to_json(F.struct("item_id", "shingles")), 256))).distinct()
+
+
+def _joined_matches(texts: DataFrame, sets: DataFrame, miss_rate: float, filter_bytes: int) -> DataFrame:
+    """The ``matches`` of each text's ``digest`` that has any, among item ``sets`` of any number."""
+    fewest = sets.groupBy("width").agg(F.min("needed")).collect()
+    spare_bits = {width: _spare_bits(needed, miss_rate) for width, needed in fewest}
+
+    @F.arrow_udf("long")
+    def sure_agreements(widths: pa.Array, overlaps: pa.Array) -> pa.Array:
+        kinds = list(zip(widths.to_pylist(), overlaps.to_pylist()))
+        sure = {kind: _sure_agreements(kind[1], spare_bits[kind[0]], miss_rate) for kind in set(kinds)}
+        return pa.array([sure[kind] for kind in kinds], pa.int64())
+
+    profiles = write_aside(_screened(texts, ShingleFilter(sets, filter_bytes), spare_bits))
+    postings = sets.withColumn("sure", sure_agreements("width", "needed"))
+    postings = write_aside(postings.select("item", "sure", F.explode("shingles").alias("band")))
+    agreeing = lookup_join(profiles.select("digest", F.explode("minima").alias("band")), postings, ["band"], "inner")
+    candidates = write_aside(agreeing.groupBy("digest", "item", "sure").count().where("count >= sure"))
+    wanted = lookup_join(candidates.select("digest", "item"), sets, ["item"], "inner").select(
+        "digest", "item", "item_id", "needed", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    held = profiles.join(candidates, "digest", "left_semi").select("digest", F.explode("held").alias("shingle"))
+    # Spark takes exploded rows to be as few as their arrays, and would broadcast them however many they are.
+    overlaps = wanted.join(held.hint("merge"), ["digest", "shingle"]).groupBy(wanted.drop("shingle").columns).count()
+    match = F.struct("item_id", (F.col("count") / F.col("size")).alias("containment"))
+    return overlaps.where("count >= needed").groupBy("digest").agg(F.sort_array(F.collect_set(match)).alias("matches"))
+
+
+def _screened(texts: DataFrame, known: "ShingleFilter", spare_bits: dict[int, int]) -> DataFrame:
+    """For each ``digest``, the shingles ``held`` that some item may have, and the bins' ``minima`` among them."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words.of(batch["text"], fold_case=True)
+            for width, bits in spare_bits.items():
+                shingles, offsets = words.shingle_sets(width)
+                held = known.may_hold(shingles)
+                minima = held & _bin_minima(shingles, offsets, bits)
+                columns = {"digest": batch["digest"], "width": np.full(len(batch), width)}
+                for name, chosen in (("held", held), ("minima", minima)):
+                    columns[name] = as_lists(offsets_of(chosen)[offsets], shingles[chosen].view(np.int64))
+                yield pa.record_batch(columns).filter((run_sums(minima, offsets) > 0) & (words.counts >= width))
+
+    profiles = texts.mapInArrow(screen, "digest binary, width long, held array<long>, minima array<long>")
+    return profiles.dropDuplicates(["digest", "width"])
+
+
+class ShingleFilter:
+    """One bit for each leading part of a hash, set if a shingle of the item ``sets`` starts so.
+
+    It takes at most ``max_bytes``, or 8. The more shingles there are the more it lets through, but it loses none.
+    """
+
+    def __init__(self, sets: DataFrame, max_bytes: int):
+        bits = max(max_bytes.bit_length() + 2, 6)
+        self._shift, self._words = np.uint64(64 - bits), np.zeros(1 << bits - 6, np.int64)
+        slots = sets.select(F.explode("shingles")).select(F.shiftrightunsigned("col", 64 - bits).alias("slot"))
+        words = slots.groupBy(F.shiftright("slot", 6).alias("word"))
+        words = words.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits")).toArrow()
+        self._words[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def may_hold(self, shingles: np.ndarray) -> np.ndarray:
+        """False for the ``shingles`` that no item has, or most of them."""
+        slots = (shingles >> self._shift).view(np.int64)
+        return (self._words[slots >> 6] >> (slots & 63) & 1).astype(bool)
 
 
 def _by_shingle_width(items: pa.Table, shingle_words: int) -> Iterator[tuple[int, pa.Table]]:
@@ -84,6 +177,24 @@ def _search(index: "ContainmentIndex") -> Column:
     return contained_items.asNondeterministic()("text")
 
 
+def _needed(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """How many shingles of items of these ``sizes`` a document must hold."""
+    return np.maximum(np.ceil(sizes * threshold - 1e-9), 1).astype(np.int64)
+
+
+def _spare_bits(fewest: int, miss_rate: float) -> int:
+    """The log of the bins per shingle. The item that needs the ``fewest`` shingles decides how many there must be."""
+    choices = range(-_MAX_SPARE_BITS, _MAX_SPARE_BITS)
+    return next((bits for bits in choices if _sure_agreements(fewest, bits, miss_rate)), choices.stop)
+
+
+def _bin_minima(shingles: np.ndarray, offsets: np.ndarray, spare_bits: int) -> np.ndarray:
+    sizes = np.diff(offsets)
+    partitions = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
+    shifts = 64 - np.clip(partitions + spare_bits, 1, 64)
+    return first_of_runs(shingles >> np.repeat(shifts.astype(np.uint64), sizes), offsets)
+
+
 def _chance_of_minimum(spare_bits: int) -> float:
     """The least chance that a shingle is the minimum of its bin, with 2^``spare_bits`` bins per shingle."""
     load = 2.0**-spare_bits
@@ -109,11 +220,9 @@ class ContainmentIndex:
     def __init__(self, items: pa.Table, threshold: float, shingle_words: int, miss_rate: float):
         self._ids, self._shingle_words = items["item_id"].combine_chunks(), shingle_words
         self._sets, self._offsets = Words.of(items["text"].combine_chunks(), fold_case=True).shingle_sets(shingle_words)
-        self._needed = np.maximum(np.ceil(np.diff(self._offsets) * threshold - 1e-9), 1).astype(np.int64)
+        self._needed = _needed(np.diff(self._offsets), threshold)
         overlaps = np.unique(self._needed[np.diff(self._offsets) > 0]).tolist()
-        # The item that needs the fewest shingles decides how many bins there must be.
-        fewest, choices = min(overlaps, default=1), range(-_MAX_SPARE_BITS, _MAX_SPARE_BITS)
-        self._spare_bits = next((bits for bits in choices if _sure_agreements(fewest, bits, miss_rate)), choices.stop)
+        self._spare_bits = _spare_bits(min(overlaps, default=1), miss_rate)
         sure = {shared: _sure_agreements(shared, self._spare_bits, miss_rate) for shared in overlaps}
         self._agreements = np.array([sure.get(shared, 1) for shared in self._needed.tolist()], np.int64)
         by_value = np.argsort(self._sets)
@@ -124,10 +233,7 @@ class ContainmentIndex:
 
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Which of the documents' ascending ``shingles`` are the minima of their bins."""
-        sizes = np.diff(offsets)
-        partitions = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-        shifts = 64 - np.clip(partitions + self._spare_bits, 1, 64)
-        return first_of_runs(shingles >> np.repeat(shifts.astype(np.uint64), sizes), offsets)
+        return _bin_minima(shingles, offsets, self._spare_bits)
 
     def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         """The (document, item) pairs that agree in enough bins, in the order of the documents."""

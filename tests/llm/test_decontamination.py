@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom.llm.decontamination import ContainmentIndex, find_contamination
 from keyloom.llm.words import Words
@@ -21,7 +22,7 @@ def matches_by_brute_force(text, items):
     return frozenset(match for match in shares if match[1] >= 0.8)
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 1500], ids=["one pass", "several passes"])
+@pytest.mark.parametrize("index_bytes", [1 << 20, 1500, 1], ids=["sent", "joined", "joined with a full filter"])
 def test_matches_brute_force(large_spark, index_bytes):
     rng = random.Random(7)
     items = list(enumerate(prose(rng, size) for size in (2, 3, 4, 5, 6, 9, 14, 14, 30, 60, 60, 200)))
@@ -55,3 +56,20 @@ def test_signatures_grow_with_the_partition_and_shrink_for_long_items():
 def test_the_corpus_is_not_shuffled(spark, items):
     marked = find_contamination(table(spark, [(1, "clean")]), table(spark, items, ITEMS))
     assert "Exchange" not in executed_plan(marked) and marked.first().matches == []
+
+
+def test_a_large_benchmark_reads_the_texts_twice(spark):
+    rng, reads = random.Random(21), spark.sparkContext.accumulator(0)
+    items = [prose(rng, 30) for _ in range(100)]
+    rows = [(n, f"{prose(rng, 50)} {items[n] if n % 2 else ''}") for n in range(40)]
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    docs = table(spark, rows).withColumn("text", counted("text"))
+    found = find_contamination(docs, table(spark, enumerate(items), ITEMS), index_bytes=len("".join(items)) // 10)
+    assert {row.doc_id: row.matches for row in found.collect()} == {n: [(n, 1.0)] * (n % 2) for n in range(40)}
+    assert reads.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize(("rows", "item"), [([], "a b c d e"), ([(1, "text")], " ")])
+def test_the_join_takes_an_empty_side(spark, rows, item):
+    found = find_contamination(table(spark, rows), table(spark, [(1, item)], ITEMS), index_bytes=1)
+    assert found.collect() == [(*row, []) for row in rows]
