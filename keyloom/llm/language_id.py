@@ -32,7 +32,8 @@ MAX_LANGUAGES = 512
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 1e-3
 
-# A longer word, as in scripts without spaces, is read in stretches of this length that no piece spans.
+# A longer word, as in scripts without spaces, is read in stretches of this length. Scoring carries its sums from one
+# to the next and is exact; fitting counts the pieces of each stretch on its own.
 _STRETCH_BYTES = 1024
 
 # Bounds on bytes times languages in one lattice, and on distinct words times languages in one table of scores.
@@ -58,9 +59,7 @@ class LanguageModels:
         totals = []
         for first in range(0, len(self.languages) + 1, at_once):
             columns = np.ascontiguousarray(self.log_probabilities[:, first : first + at_once])
-            by_word = np.zeros((len(spellings), columns.shape[1]))
-            for owners, lattice in _lattices(spellings, self.vocabulary, columns.shape[1]):
-                np.add.at(by_word, owners, lattice.log_likelihoods(columns))
+            by_word = _word_likelihoods(spellings, self.vocabulary, columns)
             totals += [run_sums(scores.take(distinct.codes), words.offsets) for scores in by_word.T]
         return np.column_stack(totals)
 
@@ -133,6 +132,31 @@ def _spellings(words: pa.Array) -> pa.Array:
     return pc.binary_replace_slice(lowered, 0, 0, " ")
 
 
+def _word_likelihoods(spellings: pa.Array, vocabulary: Vocabulary, log_probabilities: np.ndarray) -> np.ndarray:
+    """The forward algorithm over words of any length, in lattices of a bounded size.
+
+    A further stretch starts one longest piece before the last one ended, from the forward values found there.
+    """
+    data, offsets = bytes_and_offsets(spellings)
+    n_columns, overlap = log_probabilities.shape[1], vocabulary.longest
+    stretch, lengths = _STRETCH_BYTES + overlap, np.diff(offsets)
+    totals = np.zeros((len(spellings), n_columns))
+    for first, last in cuts_by_weight(np.minimum(lengths, stretch), _LATTICE_CELLS // n_columns):
+        words = np.arange(first, last)
+        short, words = words[lengths[words] <= stretch], words[lengths[words] > stretch]
+        if len(short):
+            lattice = Lattice(gather_spans(data, offsets[short], offsets[short + 1]), vocabulary)
+            totals[short] = lattice.log_likelihoods(log_probabilities)
+        starts, known = offsets[words], np.zeros((len(words), 1, n_columns))
+        while len(words):
+            ends = np.minimum(starts + stretch, offsets[words + 1])
+            lattice = Lattice(gather_spans(data, starts, ends), vocabulary)
+            known = lattice.last_states(log_probabilities, known, overlap + 1)
+            totals[words], unfinished = known[:, -1], ends < offsets[words + 1]
+            words, starts, known = words[unfinished], ends[unfinished] - overlap, known[unfinished]
+    return totals
+
+
 def _lattices(spellings: pa.Array, vocabulary: Vocabulary, n_languages: int) -> Iterator[tuple[np.ndarray, Lattice]]:
     """Lattices of a bounded size for the stretches of consecutive words, each with the words that these belong to."""
     data, offsets = bytes_and_offsets(spellings)

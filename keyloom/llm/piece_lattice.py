@@ -21,6 +21,7 @@ class Vocabulary:
 
     def __init__(self, pieces: Iterable[bytes]):
         self.pieces = list(dict.fromkeys([*(bytes([byte]) for byte in range(256)), *filter(None, pieces)]))
+        self.longest = max(map(len, self.pieces))
         # Nodes are numbered with the pieces first, so a node is a piece if its number is low enough.
         nodes = dict.fromkeys([*self.pieces, *(piece[:end] for piece in self.pieces for end in range(2, len(piece)))])
         numbers = {prefix: number for number, prefix in enumerate(nodes)}
@@ -66,6 +67,14 @@ class Lattice:
         """For each word and each column of piece probabilities, the log of the sum over all segmentations."""
         return self._sweep(self._tails, self._heads, self._firsts, log_probabilities)[self._lasts]
 
+    def last_states(self, log_probabilities: np.ndarray, known: np.ndarray, count: int) -> np.ndarray:
+        """Go on from the ``known`` forward values of each word's first states, and return those of its last ``count``.
+
+        Both are indexed by word, state and column of piece probabilities.
+        """
+        forward = self._sweep(self._tails, self._heads, self._firsts, log_probabilities, known)
+        return forward[self._lasts[:, None] + np.arange(1 - count, 1)]
+
     def arc_posteriors(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The chance that each arc is part of its word's segmentation, under one column of piece probabilities."""
         forward = self._sweep(self._tails, self._heads, self._firsts, log_probabilities)
@@ -73,14 +82,24 @@ class Lattice:
         through = forward[self._tails] + log_probabilities[self.pieces] + backward[self._heads]
         return np.exp(through - forward[self._lasts][self.words])
 
-    def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _sweep(
+        self,
+        sources: np.ndarray,
+        targets: np.ndarray,
+        origins: np.ndarray,
+        weights: np.ndarray,
+        known: np.ndarray | None = None,
+    ) -> np.ndarray:
         """The log of the total weight of the paths from its word's origin to each state, all words in step."""
         depths = np.abs(targets - origins[self.words])
         order = np.argsort(depths << 32 | targets, kind="stable")
+        totals = np.zeros((self._n_states, *weights.shape[1:]))
+        if known is not None:
+            totals[origins[:, None] + np.arange(known.shape[1])] = known
+            order = order[depths[order] >= known.shape[1]]
         sources, targets, pieces = sources[order], targets[order], self.pieces[order]
         arrivals = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
         levels = np.flatnonzero(np.diff(depths[order[arrivals[:-1]]], prepend=-1, append=-1))
-        totals = np.zeros((self._n_states, *weights.shape[1:]))
         for first, last in pairwise(levels.tolist()):
             arcs = slice(arrivals[first], arrivals[last])
             paths = totals.take(sources[arcs], axis=0) + weights.take(pieces[arcs], axis=0)

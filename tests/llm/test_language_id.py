@@ -10,7 +10,7 @@ import pytest
 
 from keyloom.llm.language_id import identify_languages, train_language_models
 from keyloom.llm.piece_lattice import Lattice, Vocabulary
-from tests.llm.made_up import DOCUMENTS, SYLLABLES, odd_documents, prose, table
+from tests.llm.made_up import DOCUMENTS, SYLLABLES, odd_documents, prose, table, words_of
 
 PIECES = Vocabulary([b"ab", b"ba", b"aba", b"abab", b"bbb", "é".encode()])
 WORDS = ["ababab", "b", "abbbaé", "aba"]
@@ -47,6 +47,30 @@ def test_the_lattice_sums_all_segmentations():
     assert np.bincount(lattice.pieces, posteriors, len(PIECES)) == pytest.approx(uses)
 
 
+def plain_log_likelihoods(text, models):
+    numbers, total = {piece: number for number, piece in enumerate(models.vocabulary.pieces)}, 0
+    for word in (f" {word.lower()}".encode() for word in words_of(text)):
+        forward = [np.zeros(len(models.log_priors))]
+        for end in range(1, len(word) + 1):
+            starts = [start for start in range(max(end - 100, 0), end) if word[start:end] in numbers]
+            paths = [forward[start] + models.log_probabilities[numbers[word[start:end]]] for start in starts]
+            forward.append(np.logaddexp.reduce(paths))
+        total += forward[-1]
+    return total
+
+
+def test_verdicts_equal_a_plain_forward_algorithm_for_words_of_any_length(spark, models):
+    rng, edge = random.Random(22), 1024 + models.vocabulary.longest
+    texts = ["a", "on os", "the ja ка", prose(rng, 30, "south"), prose(rng, 300, "east").replace(" ", "")]
+    texts += [f"an {'e' * size} os" for size in (edge - 2, edge - 1, edge, edge + 1023, 3000)]
+    plain = np.array([plain_log_likelihoods(text, models) for text in texts])
+    assert models.log_likelihoods(pa.array(texts)) == pytest.approx(plain, rel=1e-9)
+    for row, joint in zip(identify_languages(table(spark, enumerate(texts)), models).collect(), plain, strict=True):
+        joint = joint + models.log_priors
+        assert row.lang_pred == models.languages[joint[:-1].argmax()]
+        assert row.score == pytest.approx(math.exp(joint[:-1].max() - np.logaddexp.reduce(joint)))
+
+
 def test_held_out_texts_are_judged_whole_and_in_any_case(spark, models):
     rng = random.Random(10)
     rows = [(change(prose(rng, 6, lang)), lang) for lang in [*SYLLABLES] * 40 for change in (str, str.upper)]
