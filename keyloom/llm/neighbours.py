@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by Euclidean distance, from one robust-pruned graph per shard.
 
 Vectors are dealt to shards by a hash of their id, so shards are even whatever the data, and all are built at
-once. The index is a table with a row per shard, which can be stored and searched any number of times. Blocks of
-queries visit every shard, and each query's best finds are merged.
+once. The index is a table with a row per shard, which can be stored and searched any number of times. All
+queries stream past every shard, which is loaded once, and each query's best finds are merged.
 
 A vector takes no part if it, its id or a component is null, if a component is not finite, or if all are zero. Of
 several rows with one id, the least vector counts. Vectors only meet those of their own length.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ _SHARD = (
     "edges array<int>, entries array<int>"
 )
 _FINDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_QUERIES_PER_BLOCK = 8192
 _QUERIES_PER_STEP = 256
 
 
@@ -109,35 +109,43 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 def _search(
     index: DataFrame, queries: DataFrame, k: int, propose: Callable[[Graph, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Rank the points that ``propose`` names in each shard. A task holds one shard and one block of queries."""
+    """Rank the points that ``propose`` names in each shard. Each shard moves once, however many queries ask it."""
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
 
-    def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FINDS.empty_table()
-        ids, copies, points, edges, entries = (
-            shard[name][0].values.to_numpy() for name in ("ids", "copies", "points", "edges", "entries")
-        )
-        graph = Graph(points.reshape(len(copies), -1), edges.reshape(len(copies), -1), entries)
-        finds = []
-        for start in range(0, len(block), _QUERIES_PER_STEP):
-            some = block[start : start + _QUERIES_PER_STEP]
-            proposed = propose(graph, _matrix(some))
-            distances = np.sqrt(np.square(graph.points[proposed] - _matrix(some)[:, None]).sum(axis=2))
-            finds.append(_best_ids(some["vec_id"].to_numpy(), proposed, distances, ids, copies, k))
-        return pa.concat_tables(finds)
-
-    asked = _usable(queries)
-    n_blocks, n_shards = math.ceil(asked.count() / _QUERIES_PER_BLOCK), (index.agg(F.max("shard")).first()[0] or 0) + 1
-    meeting = ["dimensions", "shard", "block"]
-    shards = index.withColumn("block", _each_of(n_blocks)).groupBy(meeting)
-    blocks = asked.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each_of(n_shards)).groupBy(meeting)
-    finds = shards.cogroup(blocks).applyInArrow(visit, "query_id long, vec_id long, score double")
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = None
+        for (*place, asks), run in _runs(batches, meeting):
+            if not asks:
+                ids, copies, points, edges, entries = (
+                    run[name][0].values.to_numpy() for name in ("ids", "copies", "points", "edges", "entries")
+                )
+                loaded, graph = place, Graph(points.reshape(len(copies), -1), edges.reshape(len(copies), -1), entries)
+            elif place == loaded:
+                for start in range(0, len(run), _QUERIES_PER_STEP):
+                    some = pa.table(run[start : start + _QUERIES_PER_STEP])
+                    proposed = propose(graph, _matrix(some))
+                    distances = np.sqrt(np.square(graph.points[proposed] - _matrix(some)[:, None]).sum(axis=2))
+                    yield from _best_ids(some["vec_id"].to_numpy(), proposed, distances, ids, copies, k).to_batches()
+
+    meeting, n_shards = ["dimensions", "shard", "asks"], (index.agg(F.max("shard")).first()[0] or 0) + 1
+    asked = _usable(queries).withColumn("shard", _each_of(n_shards)).withColumn("asks", F.lit(1))
+    queued = index.withColumn("asks", F.lit(0)).unionByName(asked, allowMissingColumns=True)
+    queued = queued.repartition(shuffle_width(index), "dimensions", "shard").sortWithinPartitions(meeting)
+    finds = queued.mapInArrow(visit, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return finds.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Each stretch of a batch in which the ``keys`` stay the same, with their values."""
+    for batch in filter(len, batches):
+        values = np.column_stack([batch[key].to_numpy() for key in keys])
+        changes = np.flatnonzero(np.diff(values, axis=0).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            yield values[start].tolist(), batch[start:end]
+
+
 def _best_ids(
     query_ids: np.ndarray, proposed: np.ndarray, distances: np.ndarray, ids: np.ndarray, copies: np.ndarray, k: int
 ) -> pa.Table:

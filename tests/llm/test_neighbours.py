@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from keyloom.llm import neighbours
 from keyloom.llm.neighbours import build_index, exact_neighbours, nearest_neighbours, recall
 from keyloom.llm.pruned_graph import Graph
 from tests.helpers import rows_of
@@ -50,6 +51,15 @@ def test_unusable_vectors_take_no_part(large_spark):
     assert rows_of(nearest_neighbours(build_index(vectors), vectors)) == list(nearest_by_brute_force(usable, usable))
 
 
+def test_a_shard_is_loaded_once_for_any_number_of_queries(spark, monkeypatch):
+    index = build_index(table(spark, [(-n, [float(n)]) for n in range(1, 9)], VECTORS), shard_size=4)
+    loads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(neighbours, "Graph", lambda *parts: loads.add(1) or Graph(*parts))
+    queries = spark.range(1, 30_001).selectExpr("id AS vec_id", "array_repeat(id / 1, 1 + int(id % 3 = 0)) embedding")
+    found = nearest_neighbours(index, queries, k=1).select("query_id", "vec_id").collect()
+    assert dict(found) == {n: -min(n, 8) for n in range(1, 30_001) if n % 3} and loads.value == index.count()
+
+
 def test_pruning_keeps_edges_in_different_directions():
     line = np.arange(200.0)[:, None]
     strict, relaxed = (set(Graph.build(line, degree=8, beam=16, alpha=alpha).edges[100]) - {100} for alpha in (1, 1.5))
