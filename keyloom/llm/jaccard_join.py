@@ -11,6 +11,9 @@
 A crowd also gets a bound from below. Jaccard distance is a metric, so the members within half the allowed distance
 of the crowd's consensus are all linked with each other. The groups of such a *clique* are opened only for outsiders,
 which keeps a huge family of near copies linear. Opened groups give link counts and a spanning forest, never pairs.
+
+Where only components are wanted, members that are known to be connected need no comparing either. A loose crowd is
+then dealt into random groups a few times, and what the links within these connect is treated as one more clique.
 The grouping decides the cost and never the result.
 """
 
@@ -40,26 +43,34 @@ _UNCOUNTED_BITS = np.uint64(16)
 # However small members are, a group takes about this many at most.
 _MEMBERS_PER_GROUP = 512
 
+# A loose crowd is dealt this often. One of no more groups than that is cheaper to compare in full.
+_DEALS = 3
+
 _PROFILES = "doc_id long, text_hash long, n_shingles long, member binary, anchor long, shingles array<long>"
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, group_shingles: int = 1 << 17
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    group_shingles: int = 1 << 17,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Shingles are runs of ``shingle_words`` words with A to Z in lower case, compared by 64-bit hashes; a shorter
-    text is one shingle, and a very long one counts whole. A group holds about ``group_shingles`` shingles. Only a
-    family that is both huge and loose costs more than linear work: each of its groups outside the clique is compared
-    with all its others.
+    text is one shingle, and a very long one counts whole. A group holds about ``group_shingles`` shingles. To
+    ``count_links`` in a family that is both huge and loose, each of its groups outside the clique is compared with all
+    its others. Without that there is no ``n_links``, and this is done only for members not yet connected.
 
     Returns a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by
     links, its own included) and ``n_links`` (the other rows that it is linked with). A null or wordless text has no
     shingles and no links. Repeated rows are linked like any copies. Null ids take part, and name a component only
     if it has no others. Other columns are ignored, and an empty table gives an empty one.
     """
-    linked = _linked(_named_texts(docs), threshold, shingle_words, group_shingles)
-    return linked.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    linked = _linked(_named_texts(docs), threshold, shingle_words, group_shingles, count_links)
+    found = linked.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -79,7 +90,8 @@ def drop_near_duplicates(
     it comes first in the components of all its texts.
     """
     versions = _named_texts(docs).limit(0) if other_versions is None else other_versions
-    linked = _linked(_named_texts(docs).unionByName(versions), threshold, shingle_words, group_shingles)
+    texts = _named_texts(docs).unionByName(versions)
+    linked = _linked(texts, threshold, shingle_words, group_shingles, count_links=False)
     # A further text is no further row of its document, so it is taken off the count again.
     tally = linked.withColumn("rows", F.lit(1)).unionByName(
         versions.selectExpr("doc_id", "text_hash", "-1 AS rows"), allowMissingColumns=True
@@ -107,8 +119,13 @@ def _named_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text AS text")
 
 
-def _linked(texts: DataFrame, threshold: float, shingle_words: int, group_shingles: int) -> DataFrame:
-    """Each row's profile with ``n_links`` and the place of its component's ``leader``."""
+def _linked(
+    texts: DataFrame, threshold: float, shingle_words: int, group_shingles: int, count_links: bool
+) -> DataFrame:
+    """Each row's profile with ``n_links`` and the place of its component's ``leader``.
+
+    Without ``count_links``, all that ``n_links`` tells is whether a row has any.
+    """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     least = Fraction(threshold).limit_denominator(1_000_000)
@@ -126,7 +143,7 @@ def _linked(texts: DataFrame, threshold: float, shingle_words: int, group_shingl
         F.first("shingles", ignorenulls=True).alias("shingles"),
     )
     members = write_aside(members)
-    seats = _seats(members, least, group_shingles)
+    seats = _seats(members, least, group_shingles, count_links)
     seated = members.select("member", "copies", "n_shingles", "shingles").join(seats, "member")
     groups = seated.groupBy("family", "clique", "part").applyInArrow(token_groups.gather, token_groups.GROUP)
     groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
@@ -170,8 +187,8 @@ def _reaches(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
     return overlap.cast("long") * (similarity.numerator + similarity.denominator) >= sizes * similarity.numerator
 
 
-def _seats(members: DataFrame, threshold: Fraction, group_shingles: int) -> DataFrame:
-    """Each ``member``'s group: its ``family``, the ``clique`` of that family or null, and its ``part`` of these."""
+def _seats(members: DataFrame, threshold: Fraction, group_shingles: int, count_links: bool) -> DataFrame:
+    """Each ``member``'s group: its ``family``, a ``clique`` of that family or null, and its ``part`` of these."""
     load = F.greatest(F.col("n_shingles") / group_shingles, F.lit(1 / _MEMBERS_PER_GROUP))
     part = F.coalesce(F.pmod(F.xxhash64("member"), F.col("parts")), F.lit(0))
 
@@ -191,9 +208,35 @@ def _seats(members: DataFrame, threshold: Fraction, group_shingles: int) -> Data
     overlap = F.array_size(F.array_intersect("shingles", "centre"))
     central = _reaches(overlap, F.col("n_shingles") + F.array_size("centre"), (1 + threshold) / 2)
     placed = lookup_join(related, centres.drop("parts"), ["family"])
-    placed = write_aside(placed.select("member", "n_shingles", "family", central.eqNullSafe(True).alias("central")))
-    split = lookup_join(placed, crowds(placed, "family", "central"), ["family", "central"])
-    return split.select("member", "family", F.expr("if(central, family, NULL) AS clique"), part.alias("part"))
+    clique, circle = F.when(central, F.col("family")).alias("clique"), F.struct("family", "clique")
+    placed = write_aside(placed.select("member", "n_shingles", "family", clique).withColumn("circle", circle))
+    circles = crowds(placed, "circle")
+    loose = circles.where(f"circle.clique IS NULL AND parts > {_DEALS}").select("circle.family")
+    if not count_links and not loose.isEmpty():
+        families = write_aside(crowds(placed, "family").join(loose, "family", "left_semi"))
+        crowd = lookup_join(placed, families, ["family"], "inner").select("member", "family", "parts")
+        connected = _connected_by_dealing(members.join(crowd, "member"), threshold)
+        placed = write_aside(placed.join(connected, "member", "left"))
+        large = crowds(placed.where("component IS NOT NULL"), "component")
+        clique = F.expr("if(parts IS NULL, clique, xxhash64(component)) AS clique")
+        placed = lookup_join(placed.withColumn("component", F.coalesce("component", "member")), large, ["component"])
+        placed = write_aside(placed.select("member", "n_shingles", "family", clique).withColumn("circle", circle))
+        circles = crowds(placed, "circle")
+    return lookup_join(placed, circles, ["circle"]).select("member", "family", "clique", part.alias("part"))
+
+
+def _connected_by_dealing(crowd: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``component`` of each ``member`` that finds links in random ``parts`` of its ``family``, at linear cost."""
+
+    def links_within(hand: pa.Table) -> pa.Table:
+        group = Group(token_groups.gather(hand).to_struct_array()[0])
+        return pa.table(token_groups.links(group, group, threshold))
+
+    dealt = crowd.selectExpr("*", "bigint(NULL) AS clique", f"explode(sequence(1, {_DEALS})) AS deal")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("member", "deal"), F.col("parts")))
+    findings = dealt.groupBy("family", "deal", "part").applyInArrow(links_within, token_groups.FINDINGS)
+    edges = findings.selectExpr("member AS a", "reaches AS b").where("a <> b")
+    return connected_components(edges).toDF("member", "component")
 
 
 def _meeting_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -238,7 +281,7 @@ def _open_groups(groups: DataFrame, meetings: DataFrame, threshold: Fraction) ->
 
 def _outcomes(members: DataFrame, findings: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``n_links`` of each ``member`` that has any, and the ``leader`` of its component."""
-    copies_link = _reaches(F.size("shingles"), 2 * F.col("n_shingles"), threshold)
+    copies_link = _reaches(F.size("shingles"), 2 * F.col("n_shingles"), threshold) | F.isnotnull("clique")
     # Whoever is in no clique of a crowd makes one with its own copies, unless even those differ too much.
     circle = F.coalesce(F.col("clique").cast("string").cast("binary"), F.col("member"))
     members = write_aside(

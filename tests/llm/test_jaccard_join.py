@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from keyloom.llm import jaccard_join
@@ -51,6 +52,12 @@ def test_matches_brute_force_however_documents_are_grouped(large_spark, threshol
     assert Counter(map(tuple, found.collect())) == Counter(join_by_brute_force(awkward_rows(), threshold))
 
 
+@pytest.mark.parametrize("group_shingles", [300, 900])
+def test_components_are_the_same_when_links_are_not_counted(spark, group_shingles):
+    found = jaccard_components(table(spark, awkward_rows()), group_shingles=group_shingles, count_links=False)
+    assert Counter(map(tuple, found.collect())) == Counter(row[:3] for row in join_by_brute_force(awkward_rows(), 0.8))
+
+
 @pytest.fixture
 def meetings(monkeypatch):
     """The tables of group pairs that joins go on to open."""
@@ -80,6 +87,27 @@ def test_a_huge_family_is_counted_without_comparing_its_groups(spark, meetings):
     assert found.collect() == [(0, 4999)] and meetings[0].isEmpty()
 
 
+def components_by_matrix_product(texts):
+    sets = [shingles_of(text) for text in texts]
+    recurring = [shingle for shingle, n in Counter(shingle for own in sets for shingle in own).items() if n > 1]
+    matrix = np.array([[shingle in own for shingle in recurring] for own in sets], np.float32)
+    sizes, overlaps = np.array([len(own) for own in sets]), matrix @ matrix.T
+    linked, labels = 5 * overlaps >= 4 * (sizes[:, None] + sizes - overlaps), np.arange(len(texts))
+    while ((lower := np.minimum(labels, np.where(linked, labels, len(texts)).min(axis=1))) < labels).any():
+        labels = lower
+    return labels.tolist()
+
+
+def test_a_loose_family_opens_groups_in_proportion_to_its_size(spark, meetings):
+    rng = random.Random(23)
+    base = prose(rng, 200)
+    texts = [edited(rng, base, 4 if n % 100 == 99 else 3) for n in range(16_000)]
+    found = [jaccard_components(table(spark, enumerate(texts[:size])), count_links=False) for size in (4000, 16_000)]
+    assert [row.component_id for row in sorted(found[0].collect())] == components_by_matrix_product(texts[:4000])
+    # All pairs of their 8 and 32 groups would be 28 and 496.
+    assert meetings[0].count() <= 20 and meetings[1].count() <= 80
+
+
 def test_one_whole_row_of_each_component_stays(large_spark):
     rows = odd_documents()
     copied = next(row for row in rows if row[0] == 300)
