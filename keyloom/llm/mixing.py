@@ -7,8 +7,8 @@
    blocks of each source go left, just as a shuffle of all blocks would, but from the counts alone.
 4. Each shard draws its own stretch of each source's permuted blocks, and shuffles the documents locally.
 
-All randomness comes from hashes of the seed, so reruns and retried tasks agree. Windows without a partition, and
-the tree's nodes, hold one entry per source, which suits up to some tens of thousands of sources.
+All randomness comes from hashes of the seed, so reruns and retried tasks agree. No row or task holds all sources, so
+every host of a crawl can be one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.splitting_tree import split_quotas
 from keyloom.llm.words import WORD
+from keyloom.operators.ordering import with_position
 from keyloom.operators.skew import lookup_join, shuffle_width
 from keyloom.workspace import write_aside
 
@@ -29,6 +30,9 @@ _MIN_SHARDS = 256
 # A prime above any quota, so that multiplying by it permutes the numbers modulo the quota.
 _PERMUTING_PRIME = 2**61 - 1
 
+# Unlike doubles, decimals add up to the same sum in any order.
+_WEIGHT = "decimal(38,18)"
+
 _ROW_KEY = ["text_hash", "rest_hash"]
 _COPIES_PER_RUN = 1024
 
@@ -87,10 +91,10 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``docs`` (``doc_id``, ``text``, ``source``) that holds ``budget`` times their words.
 
-    ``weight`` is an expression over a source, such as :func:`named_weights`. No source gives more than
-    ``max_epochs`` times its size; its excess is shared among the others by weight. Documents are taken whole, so
-    a source's words miss its target by at most half of one document. Shards differ by at most one block, and
-    are by default some two million words long, but at least 256 in number.
+    ``weight`` is an expression over a source, such as :func:`named_weights`, and counts to 18 decimals. No source
+    gives more than ``max_epochs`` times its size; its excess is shared among the others by weight. Documents are
+    taken whole, however long, so a source's words miss its target by at most half of one document. Shards differ
+    by at most one block, and are by default some two million words long, but at least 256 in number.
 
     A null source is a source of its own. Documents without words, null texts among them, are never drawn, nor
     are sources without a positive weight. Ids may be null or repeated, and each repeat of a row counts as a
@@ -137,28 +141,34 @@ def _source_key() -> Column:
 
 
 def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -> DataFrame:
-    """Share the budget by water-filling: each source gets its weight times one level, or its cap if that is less.
-
-    Sources reach their caps in the order of cap over weight. Supposing that those before some source are
-    capped gives a level that is never too high, and right for one of them. So the level is the highest of these.
-    """
-    sources = (
-        sized.groupBy("source_key")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source", F.col("source_key.name"))
-        .withColumn("source_number", F.row_number().over(Window.orderBy("source_key")) - 1)
-        .withColumn("weight", F.when(weight > 0, weight.cast("double")))
+    """Share the budget by water-filling: each source gets its weight times one level, or its cap if that is less."""
+    sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    sources = write_aside(
+        with_position(sizes, ["source_key"], "place")
+        .withColumns({"source": F.col("source_key.name"), "source_number": (F.col("place") - 1).cast("int")})
+        .withColumn("weight", F.when(weight > 0, weight.cast(_WEIGHT)))
         .withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0))
     )
-    everything = Window.partitionBy()
-    filling = [F.col("cap") / F.col("weight"), F.col("source_number")]
-    capped_before = F.sum("cap").over(Window.orderBy(*filling)) - F.col("cap")
-    weight_from_here = F.sum("weight").over(Window.orderBy(*(term.desc() for term in filling)))
-    supposed = (budget * F.sum("source_size").over(everything) - capped_before) / weight_from_here
-    share = F.max("level").over(everything) * F.col("weight")
-    return sources.withColumn("level", supposed).select(
-        "source_key", "source_number", "source_size", F.least(F.col("cap").cast("double"), share).alias("target")
-    )
+    target = F.least(F.col("cap").cast("double"), F.col("weight") * _level(sources, budget))
+    return sources.select("source_key", "source_number", "source_size", target.alias("target"))
+
+
+def _level(sources: DataFrame, budget: float) -> Column:
+    """The words per unit of weight at which the sources fill the budget, or null if even their caps fall short.
+
+    Each pass shares what the capped sources leave among the others, and collects three sums. This is Newton's method
+    on a concave function: the level only rises, and it settles in a few passes.
+    """
+    level = 0.0
+    while True:
+        capped = F.col("weight") * level >= F.col("cap")
+        sums = F.sum("source_size"), F.sum(F.when(capped, F.col("cap"))), F.sum(F.when(~capped, F.col("weight")))
+        size, capped_words, free_weight = sources.agg(*sums).first()
+        if not free_weight:
+            return F.lit(None).cast("double")
+        if (raised := (budget * size - (capped_words or 0)) / float(free_weight)) <= level:
+            return F.lit(level)
+        level = raised
 
 
 def _in_streams(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:

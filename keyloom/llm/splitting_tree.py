@@ -1,13 +1,25 @@
-"""Dealing exact quotas to shards as a uniform shuffle would, by recursive hypergeometric draws in SQL."""
+"""Dealing exact quotas to shards as a uniform shuffle would, by recursive hypergeometric draws in SQL.
+
+Sources are tied into bundles, and these into larger ones, until a single bundle is left. Its tree deals the slots of
+its parts evenly to the shards. Each part then grows a tree of its own, which fills just the slots that it was dealt.
+Merging colours of a hypergeometric urn leaves it hypergeometric, so the outcome is that of one tree over all sources,
+while no row holds more than one bundle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.skew import shuffle_width
 from keyloom.workspace import write_aside
 
 # A task grows this many levels of the tree below a node, and then the nodes are dealt out again.
 _LEVELS_PER_STAGE = 8
 
+# A bundle has at most 2 to the power of this many parts.
+_BUNDLE_BITS = 6
+
+_ROOM = "array<struct<low: int, n: long>>"
+
 # Outcomes further from the mean than this many deviations, and as many more, have a chance below 10^-14.
 _REACH = 8
 
@@ -17,17 +29,46 @@ def split_quotas(quotas: DataFrame, num_shards: int, seed: int) -> DataFrame:
 
     Returns ``shard``, ``source_number``, ``quota``, and the shard's ``n`` slots of that source from ``first`` on.
     """
+    quotas = quotas.where("quota > 0")
+    highest = quotas.agg(F.max("source_number")).first()[0] or 1
+    stages = []
+    for shift in reversed(range(0, highest.bit_length(), _BUNDLE_BITS)):
+        parts = quotas.groupBy(F.shiftright("source_number", shift).alias("source_number"))
+        salt = F.xxhash64(F.lit(seed), F.lit(shift))
+        stages = _grow(parts.agg(F.sum("quota").alias("quota")), num_shards, salt, stages)
+    return stages[-1].select(F.col("node.low").alias("shard"), F.inline("node.shares"))
+
+
+def _grow(parts: DataFrame, num_shards: int, salt: Column, above: list[DataFrame]) -> list[DataFrame]:
+    """The trees of all bundles of ``parts``: for each stage, every ``node`` that it ends on and the node's ``stem``.
+
+    ``above`` are the same stages of the trees in which these bundles were parts. The topmost bundle has none.
+    """
     whole = F.struct("source_number", "quota", F.lit(0).cast("long").alias("first"), F.col("quota").alias("n"))
-    root = _node(F.lit(0), F.lit(num_shards), F.sort_array(F.collect_list(whole)))
-    nodes = quotas.where("quota > 0").agg(root.alias("node"))
-    depth = (num_shards - 1).bit_length()
+    root = _node(F.lit(0), F.lit(num_shards), F.sort_array(F.collect_list(whole)), F.lit(None).cast(_ROOM))
+    nodes = parts.groupBy(F.shiftright("source_number", _BUNDLE_BITS).alias("bundle")).agg(root.alias("node"))
+    depth, stages = max((num_shards - 1).bit_length(), 1), []
     for reached in range(0, depth, _LEVELS_PER_STAGE):
+        nodes = nodes.withColumn("stem", F.col("node.low"))
+        if above:
+            nodes = nodes.join(_rooms(above[len(stages)]).hint("merge"), ["bundle", "stem"])
+            nodes = nodes.withColumn("node", F.col("node").withField("room", F.col("room").cast(_ROOM)))
+        # The rows are few and each is much work, so they must not be merged into one task for being small.
+        nodes = nodes.repartition(shuffle_width(nodes), F.xxhash64("bundle", "stem"))
         levels = F.sequence(F.lit(1), F.lit(min(_LEVELS_PER_STAGE, depth - reached)))
         below = F.aggregate(
-            levels, F.array("node"), lambda level, _: F.flatten(F.transform(level, lambda node: _children(node, seed)))
+            levels, F.array("node"), lambda level, _: F.flatten(F.transform(level, lambda node: _children(node, salt)))
         )
-        nodes = write_aside(nodes.select(F.explode_outer(below).alias("node"))).repartition(F.col("node.low"))
-    return nodes.select(F.col("node.low").alias("shard"), F.inline("node.shares"))
+        nodes = write_aside(nodes.select("bundle", "stem", F.explode_outer(below).alias("node")))
+        stages.append(nodes)
+    return stages
+
+
+def _rooms(stage: DataFrame) -> DataFrame:
+    """For each part, as a ``bundle``, and each ``stem``: the ``room`` that it was dealt in the stem's nodes."""
+    dealt = stage.select("stem", "node.low", F.inline("node.shares"))
+    room = F.collect_list(F.struct("low", "n")).alias("room")
+    return dealt.groupBy(F.col("source_number").alias("bundle"), "stem").agg(room)
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, salt: Column) -> Column:
@@ -54,17 +95,26 @@ def hypergeometric(population: Column, marked: Column, draws: Column, salt: Colu
     return F.aggregate(F.sequence(lowest, highest), state(F.lit(1.0), F.lit(0.0), lowest), consider)["choice"]
 
 
-def _node(low: Column, high: Column, shares: Column) -> Column:
-    """The shards from ``low`` up to ``high``, and the slots of each source that they hold together."""
-    return F.struct(low.alias("low"), high.alias("high"), shares.alias("shares"))
+def _node(low: Column, high: Column, shares: Column, room: Column) -> Column:
+    """The shards from ``low`` up to ``high``, and the slots of each source that they hold together.
+
+    ``room`` says how many of these slots the nodes further down take. If it is null, all shards take alike.
+    """
+    return F.struct(low.alias("low"), high.alias("high"), shares.alias("shares"), room.alias("room"))
+
+
+def _slots(entries: Column) -> Column:
+    return F.aggregate(entries, F.lit(0).cast("long"), lambda slots, entry: slots + entry["n"])
 
 
-def _children(node: Column, seed: int) -> Column:
+def _children(node: Column, tree_salt: Column) -> Column:
     """The two halves of a node, or the node itself if it is one shard."""
     low, high, shares = node["low"], node["high"], node["shares"]
-    middle = F.shiftright(low + high, 1)
-    total = F.aggregate(shares, F.lit(0).cast("long"), lambda slots, share: slots + share["n"])
-    wanted = F.floor(total / (high - low)) * (middle - low) + F.least(total % (high - low), middle - low)
+    middle, total = F.shiftright(low + high, 1), _slots(shares)
+    left_room = F.filter(node["room"], lambda entry: entry["low"] < middle)
+    right_room = F.filter(node["room"], lambda entry: entry["low"] >= middle)
+    evenly = F.floor(total / (high - low)) * (middle - low) + F.least(total % (high - low), middle - low)
+    wanted = F.coalesce(_slots(left_room), evenly)
 
     def urn(population: Column, draws: Column, drawn: Column) -> Column:
         return F.struct(population.alias("population"), draws.alias("draws"), drawn.alias("drawn"))
@@ -72,7 +122,7 @@ def _children(node: Column, seed: int) -> Column:
     def draw_source(before: Column, share: Column) -> Column:
         """A multivariate draw is one draw per source, from the slots of that source and the later ones."""
         draws = before["draws"] - F.coalesce(F.try_element_at(before["drawn"], F.lit(-1)), F.lit(0))
-        salt = F.xxhash64(F.lit(seed), low, high, share["source_number"])
+        salt = F.xxhash64(tree_salt, low, high, share["source_number"])
         taken = hypergeometric(before["population"], share["n"], draws, salt)
         return urn(before["population"] - share["n"], draws, F.concat(before["drawn"], F.array(taken)))
 
@@ -81,7 +131,7 @@ def _children(node: Column, seed: int) -> Column:
         right = F.zip_with(
             shares, after["drawn"], lambda share, taken: _share(share, share["first"] + taken, share["n"] - taken)
         )
-        return F.array(_node(low, middle, _filled(left)), _node(middle, high, _filled(right)))
+        return F.array(_node(low, middle, _filled(left), left_room), _node(middle, high, _filled(right), right_room))
 
     split = F.aggregate(shares, urn(total, wanted, F.array().cast("array<long>")), draw_source, halves)
     return F.when(high - low > 1, split).otherwise(F.array(node))
