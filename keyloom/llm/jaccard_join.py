@@ -32,7 +32,7 @@ from keyloom.llm import token_groups
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.corpus_counts import CountOf, map_with_counts
 from keyloom.llm.token_groups import Group
-from keyloom.llm.words import Words
+from keyloom.llm.words import Words, fresh_key
 from keyloom.operators.components import connected_components
 from keyloom.operators.skew import lookup_join
 from keyloom.workspace import materialize, write_aside
@@ -128,12 +128,12 @@ def _linked(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-    least = Fraction(threshold).limit_denominator(1_000_000)
+    least, key = Fraction(threshold).limit_denominator(1_000_000), fresh_key()
 
     def counted_keys(block: pa.RecordBatch) -> np.ndarray:
-        return _counted(Words.of(block["text"], fold_case=True).shingle_sets(shingle_words)[0])
+        return _counted(Words.of(block["text"], fold_case=True, key=key).shingle_sets(shingle_words)[0])
 
-    describe = partial(_profile, threshold=least, shingle_words=shingle_words)
+    describe = partial(_profile, threshold=least, shingle_words=shingle_words, key=key)
     profiles = write_aside(map_with_counts(texts, counted_keys, describe, _PROFILES))
     members = profiles.where("member IS NOT NULL").groupBy("member", "n_shingles")
     members = members.agg(
@@ -158,9 +158,11 @@ def _counted(shingles: np.ndarray) -> np.ndarray:
     return shingles >> _UNCOUNTED_BITS << _UNCOUNTED_BITS
 
 
-def _profile(block: pa.RecordBatch, count_of: CountOf, threshold: Fraction, shingle_words: int) -> pa.RecordBatch:
+def _profile(
+    block: pa.RecordBatch, count_of: CountOf, threshold: Fraction, shingle_words: int, key: int
+) -> pa.RecordBatch:
     """Size up each document, and name, anchor and keep the sets that others might overlap enough."""
-    shingles, offsets = Words.of(block["text"], fold_case=True).shingle_sets(shingle_words)
+    shingles, offsets = Words.of(block["text"], fold_case=True, key=key).shingle_sets(shingle_words)
     counts = count_of(_counted(shingles))
     members, anchors, sets, seen = [None] * len(block), [None] * len(block), [None] * len(block), set()
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):

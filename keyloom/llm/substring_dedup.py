@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.llm.columns import restored, shielded
 from keyloom.llm.corpus_counts import CountOf, map_with_counts
-from keyloom.llm.words import Words, as_lists, run_sums
+from keyloom.llm.words import Words, as_lists, fresh_key, run_sums
 
 _ADDED = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -18,7 +18,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
 
     All occurrences go, those within one document included, and windows are judged on the input. Words compare
     unchanged; the white space between them does not matter. Windows are equal if their 64-bit Rabin-Karp hashes
-    are, so among n windows each is wrongly cut with a chance of about n / 10^19.
+    are, so among n windows each is wrongly cut with a chance of about n / 10^19. Each run keys its hashes anew.
+    A very long text is read whole, as one task's block.
 
     Every row comes back once, with ``n_words`` (before the cut), ``n_removed`` and ``removed``, the maximal
     intervals of word positions [``start``, ``end``) from 0. These replace columns of the same names, and other
@@ -27,13 +28,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     """
     if window_words < 1:
         raise ValueError(f"window_words must be positive, not {window_words}")
-    working, added = shielded(docs, "text"), StructType.fromDDL(_ADDED)
+    working, added, key = shielded(docs, "text"), StructType.fromDDL(_ADDED), fresh_key()
 
     def window_hashes(block: pa.RecordBatch) -> np.ndarray:
-        return Words.of(block["text"]).windows(window_words)[0]
+        return Words.of(block["text"], key=key).windows(window_words)[0]
 
     def cut(block: pa.RecordBatch, count_of: CountOf) -> pa.RecordBatch:
-        words = Words.of(block["text"])
+        words = Words.of(block["text"], key=key)
         hashes, positions = words.windows(window_words)
         offsets, starts, ends = _merged_intervals(positions[count_of(hashes) > 1], window_words, words.offsets)
         changed = {

@@ -1,9 +1,11 @@
 """Words, windows and shingles of many texts at a time, as flat arrays.
 
 A word is a run of anything but ASCII white space. A null text has no words. Words, and runs of words, are
-compared by 64-bit hashes, so two different ones are confused with a chance of about one in 10^19.
+compared by 64-bit hashes, so two different ones are confused with a chance of about one in 10^19. That holds
+for text written to collide only under a key that its writer does not know, and the hash is not cryptographic.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -83,12 +85,17 @@ def map_slices(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.A
     return pa.concat_arrays([compute(texts[start:end]) for start, end in _text_cuts(texts)])
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
+def fresh_key() -> int:
+    """A key for the word hashes of one run. Drawn once on the driver, it is the same in every task and retry."""
+    return secrets.randbits(63)
+
+
+def _word_hashes(words: pa.Array, key: int) -> np.ndarray:
     """Hash all words at once, eight bytes per step. The few long ones are hashed one by one."""
     data, offsets = bytes_and_offsets(words)
     eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
     starts, left, rows = offsets[:-1], np.diff(offsets), np.arange(len(words))
-    hashes = state = left.astype(np.uint64) * np.uint64(_RABIN_KARP_BASE)
+    hashes = state = left.astype(np.uint64) * np.uint64(_RABIN_KARP_BASE ^ key << 1)
     for _ in range(_HASH_STEPS):
         state ^= eights[starts] & _FIRST_BYTES.take(left, mode="clip")
         for shift, factor in _SPLITMIX:
@@ -97,7 +104,8 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
         hashes[rows] = state
         longer = np.flatnonzero(left > 8)
         starts, left, rows, state = starts[longer] + 8, left[longer] - 8, rows[longer], state[longer]
-    hashes[rows] = list(map(xxhash.xxh3_64_intdigest, words.take(rows).cast(pa.large_binary()).to_pylist()))
+    long_words = words.take(rows).cast(pa.large_binary()).to_pylist()
+    hashes[rows] = [xxhash.xxh3_64_intdigest(word, key) for word in long_words]
     return hashes
 
 
@@ -118,15 +126,15 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, fold_case: bool = False) -> "Words":
-        """Split ``texts``, with A to Z in lower case if ``fold_case``."""
+    def of(cls, texts: pa.Array, fold_case: bool = False, key: int = 0) -> "Words":
+        """Split ``texts``, with A to Z in lower case if ``fold_case``. Only hashes of one ``key`` can be compared."""
         texts = texts.fill_null("")
         pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts) if fold_case else texts)
         words, offsets = pieces.flatten(), pieces.offsets.to_numpy().astype(np.int64)
         filled = pc.binary_length(words).to_numpy() > 0
         if not filled.all():
             words, offsets = words.filter(filled), offsets_of(filled)[offsets]
-        return cls(words, _word_hashes(words), offsets)
+        return cls(words, _word_hashes(words, key), offsets)
 
     @property
     def counts(self) -> np.ndarray:

@@ -42,3 +42,10 @@ def test_kept_text_keeps_its_layout_and_windows_stay_within_documents(spark):
     texts = [" é\tp  q\nr s\n\nend ", "p q r", "u v", "w x u v w", None]
     cut = remove_repeated_passages(table(spark, enumerate(texts), partitions=1), 3).orderBy("doc_id")
     assert [row.text for row in cut.collect()] == [" é\ts\n\nend ", "", "u v", "w x u v w", None]
+
+
+def test_words_written_to_collide_are_told_apart(spark):
+    # Made up for the test: the last words hash alike under key 0.
+    lead = prose(random.Random(24), 34)
+    docs = table(spark, [(1, f"{lead} passwordraapAaTP"), (2, f"{lead} qahgbqcc9q538A86")])
+    assert [row.n_removed for row in remove_repeated_passages(docs).collect()] == [0, 0]
