@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyloom.llm.language_model import score_texts, train_language_model
 from keyloom.llm.log_bilinear import LogBilinear
+from keyloom.llm.words import Words
 from tests.llm.made_up import odd_documents, table, words_of
 
 END = None
@@ -78,6 +80,29 @@ def test_counts_and_base_scores_match_brute_force(large_spark, model, training):
         assert -math.inf < row.score < 0
 
 
+def plain_score(text, model, counts):
+    network, lexicon, total = model.network, model.lexicon, 0
+    inputs, positions, outputs, biases = network._parts(network.parameters)
+    before = [network.start] * network.context
+    for token in [*words_of(text, fold_case=True), END]:
+        symbol = lexicon.end if token is END else lexicon.symbols(Words.of(pa.array([token])).distinct())[0]
+        target = symbol if counts[token] else lexicon.unknown
+        prediction = sum(inputs[earlier] * scale for earlier, scale in zip(before, positions))
+        of_symbols, of_classes = np.split(np.exp(outputs @ prediction.astype(float) + biases), [network.n_symbols])
+        own = network.classes[target]
+        chance = of_classes[own] / of_classes.sum() * of_symbols[target] / of_symbols[network.classes == own].sum()
+        total += math.log10(chance * (counts[token] + 1) / lexicon.masses[target])
+        before = [symbol, *before[:-1]]
+    return total
+
+
+def test_trained_scores_match_a_token_by_token_softmax(large_spark, model, training):
+    counts = Counter(token for text in training for token in [*words_of(text, fold_case=True), END])
+    texts = [*counting_texts(4, 3), None, "w1", "never seen W2 w3 Ünï"]
+    for row in score_texts(table(large_spark, enumerate(texts)), model).collect():
+        assert row.score == pytest.approx(plain_score(row.text, model, counts), rel=1e-4)
+
+
 def test_an_untrained_network_is_the_unigram_model(spark, training):
     untrained = train_language_model(table(spark, enumerate(training)), own_symbols=10, epochs=0)
     scored = score_texts(table(spark, enumerate([*counting_texts(1, 5), "never seen", None])), untrained).collect()
