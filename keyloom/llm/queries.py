@@ -54,6 +54,11 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The components of :func:`near_duplicate_components` alone, which huge loose families give far more cheaply."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"), count_links=False)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones, and the highest containment among them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -147,6 +152,8 @@ SELECT doc_id, coalesce((SELECT n FROM sizes WHERE id = doc_id), 0) AS n_shingle
 FROM reached GROUP BY doc_id
 """
 
+NEAR_DUPLICATE_GROUPS_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATE_COMPONENTS_SQL})"
+
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH held AS ({_SHINGLES_SQL.format(id="doc_id", table="documents")}),
 items AS ({_SHINGLES_SQL.format(id="item_id", table="benchmark")}),

@@ -20,6 +20,7 @@ COLUMNS = {
     "deduplicated_lines": "doc_id bigint, text string, n_lines bigint, n_removed_lines bigint",
     "source_mix": "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, shards array<int>",
     "near_duplicate_components": "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint",
+    "near_duplicate_groups": "doc_id bigint, n_shingles bigint, component_id bigint",
     "benchmark_contamination": "doc_id bigint, contaminated boolean, item_ids array<bigint>, containment double",
     "repeated_passages": "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
     "predicted_languages": "doc_id bigint, held_out boolean, lang_pred string, score double",
