@@ -11,8 +11,10 @@ string field, and it ignores whatever follows the first value. :func:`parse_stri
 
 The JVM's parser also refuses some sound documents: those beyond its limits on lengths, digits and depth, and those
 in which an overridden member has another shape. So whatever it refuses, and nothing else, goes to an exact parser.
+:func:`might_be_sound` spares that parser the documents that are certain to be corrupt, which are nearly all.
 """
 
+import re
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -31,6 +33,16 @@ Conform = Callable[[object], object]
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# The grammar of a JSON object, but for the pairing of brackets. All repeats are possessive, so matching is linear.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\[u][0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NAME = f"{_STRING}{_SPACE}:{_SPACE}"
+_OPENINGS = rf"(?:\[{_SPACE}(?!\])|\{{{_SPACE}{_NAME})*+"
+_LEAF = rf"(?:{_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}\]|\{{{_SPACE}\}})"
+_ITEM = rf"{_OPENINGS}{_LEAF}(?:{_SPACE}[\]}}])*+{_SPACE}"
+_OBJECT_TOKENS = rf"\A{_SPACE}(?=\{{){_ITEM}(?:,{_SPACE}(?:{_NAME})?+{_ITEM})*+\z"
+
 
 def _respelled(text: str, character: str) -> str:
     """SQL for JSON text in which the short escape of ``character`` has become its numeric one."""
@@ -50,16 +62,39 @@ def parse_strictly(documents: DataFrame, schema: str, conform: Conform, doubtful
 
 def parse_natively(documents: DataFrame, schema: str) -> DataFrame:
     """The first step of :func:`parse_strictly`, all in the JVM. A null in ``parsed`` is not yet a verdict."""
-    only_delimiting_quotes = _respelled(_respelled("body", "\\"), '"')
-    spaced = f"""replace({only_delimiting_quotes}, '"', '"{MARK}')"""
-    wrapped = F.expr(f"""concat('{{"wrapper":{{"body":', {spaced}, ',"end":null}}}}')""")
-    result = F.from_json(wrapped, f"wrapper map<string, {schema}>, broken string", _OPTIONS)
     whole = "broken IS NULL AND map_keys(wrapper) = array('body', 'end') AND is_valid_utf8(body)"
     # As the output of a generator the result is computed once, however many filters later refer to it.
-    read = documents.select("*", F.inline(F.array(result)))
+    read = documents.select("*", F.inline(F.array(_read_wrapped("body", schema))))
     return read.select(*documents.columns, F.expr(f"if({whole}, wrapper['body'], NULL) AS parsed"))
 
 
+def _read_wrapped(body: str, schema: str) -> Column:
+    only_delimiting_quotes = _respelled(_respelled(body, "\\"), '"')
+    spaced = f"""replace({only_delimiting_quotes}, '"', '"{MARK}')"""
+    wrapped = F.expr(f"""concat('{{"wrapper":{{"body":', {spaced}, ',"end":null}}}}')""")
+    return F.from_json(wrapped, f"wrapper map<string, {schema}>, broken string", _OPTIONS)
+
+
+def might_be_sound(body: str, member: str) -> Column:
+    """Whether an exact parser might take the column ``body``, which the JVM refused as an object of one ``member``.
+
+    It cannot if tokens are malformed or out of order, or if brackets are left over. Nor can it if the JVM takes the
+    object once any shape will do, and finds ``member`` only once: then no limit was met, and the shape is wrong.
+    Neither test depends on what the JVM's limits are.
+    """
+
+    def count_of(brackets: str) -> str:
+        return f"""length(regexp_replace({body}, r'{_STRING}|[^"{re.escape(brackets)}]++', ''))"""
+
+    def is_misshapen(loosely: Column) -> Column:
+        names = F.map_keys(loosely["wrapper"]["body"])
+        return loosely["broken"].isNull() & (F.size(names) - F.size(F.array_remove(names, marked(member))) == 1)
+
+    well_formed = f"is_valid_utf8({body}) AND {body} RLIKE r'{_OBJECT_TOKENS}' AND {count_of('[{')} = {count_of(']}')}"
+    misshapen = F.exists(F.array(_read_wrapped(body, "map<string, string>")), is_misshapen)
+    return F.expr(well_formed) & ~misshapen.eqNullSafe(True)
+
+
 def parsed_exactly(body: Column, schema: str, conform: Conform) -> Column:
     """The second step of :func:`parse_strictly`, in Python."""
     parsed_type = DataType.fromDDL(schema)

@@ -64,7 +64,7 @@ def scan_envelopes(documents: DataFrame, keep: Keep | None = None) -> DataFrame:
     """One row per record of ``documents`` (``doc_id``, ``body``): ``doc_id``, ``pos`` from 1 and the fields.
 
     A document that is invalid, or of the wrong shape or type anywhere, gives no records but one fault row. With
-    ``keep``, documents are parsed once for all uses, and only those that the JVM refuses ever meet Python.
+    ``keep``, documents are parsed once for all uses, and only those that the JVM cannot judge ever meet Python.
     """
     if not keep and not in_pieces(documents):
         return with_input_sizes(_scan_each(documents))
@@ -76,16 +76,17 @@ def _scan_each(documents: DataFrame) -> DataFrame:
 
 
 def _scan_in_steps(documents: DataFrame, keep: Keep) -> DataFrame:
-    """Keep what the JVM makes of all documents. Those that it refused, if any, are parsed again from their rows."""
-    is_refused, counters = F.col("fault").eqNullSafe(_INVALID), Observation()
-    natively = _rows_of(json_text.parse_natively(documents, _SCHEMA))
-    scanned = keep(natively.observe(counters, F.count_if(is_refused).alias("refused")))
-    if not counters.get["refused"]:
-        return with_input_sizes(scanned)
-    refused = scanned.where(is_refused).withColumnRenamed("corrupt_input", "body").select(documents.columns)
+    """Keep what the JVM makes of all documents. Refusals in doubt, if any, are parsed again from their rows."""
+    in_doubt = F.col("fault").eqNullSafe(_INVALID) & json_text.might_be_sound("corrupt_input", "org").eqNullSafe(True)
+    natively = _rows_of(json_text.parse_natively(documents, _SCHEMA)).withColumn("in_doubt", in_doubt)
+    counters = Observation()
+    scanned = keep(natively.observe(counters, F.count_if("in_doubt").alias("in_doubt")))
+    if not counters.get["in_doubt"]:
+        return with_input_sizes(scanned.drop("in_doubt"))
+    refused = scanned.where("in_doubt").withColumnRenamed("corrupt_input", "body").select(documents.columns)
     parsed = json_text.parsed_exactly(F.col("body"), _SCHEMA, _conformed)
     exactly = _rows_of(refused.select("*", F.explode(F.array(parsed)).alias("parsed")))
-    return with_input_sizes(scanned.where(~is_refused)).unionByName(keep(with_input_sizes(exactly)))
+    return with_input_sizes(scanned.where("NOT in_doubt").drop("in_doubt")).unionByName(keep(with_input_sizes(exactly)))
 
 
 def _rows_of(documents: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """The rules for CSV lines and JSON envelopes, spelled out case by case. The broken inputs are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators import csv_lines
 from keyloom.operators.envelopes import salvage_envelopes, scan_envelopes
 from keyloom.operators.faults import corrupt, sound
 from keyloom.operators.value_lists import current_lists
+from keyloom.workspace import write_aside
 from tests.helpers import executed_plan, rows_of
 from tests.plain_codecs import HEADER
 
+staged_or_not = pytest.mark.parametrize("keep", [None, write_aside], ids=["unstaged", "staged"])
+
 
 def one_file(spark, lines):
     rows = [(number, 1, line) for number, line in enumerate([HEADER, *lines])]
@@ -59,12 +63,13 @@ def test_a_document_is_parsed_once_and_reaches_python_only_if_the_jvm_refuses_it
     assert plan.count("from_json") == plan.count("EvalPython") == plan.count("parse_exactly(if (isnull(") == 1
 
 
-def test_sound_documents_beyond_the_limits_of_the_jvm_parser_load(spark):
+@staged_or_not
+def test_sound_documents_beyond_the_limits_of_the_jvm_parser_load(spark, keep):
     ignored = [f'"{"n" * 60_000}":1', f'"x":{"9" * 1100}', f'"x":-{"9" * 9000}']
     ignored += [f'"x":{"[" * depth}"]"{"]" * depth}' for depth in (1100, 300_000)]
     bodies = [f'{{{member},"org":[{{"org":"a",{member}}}]}}' for member in ignored]
     bodies += [f'{{"org":[{{"org":"a","description":"{"d" * 21_000_000}"}}]}}', bodies[-1].replace('"]"', "x", 1)]
-    scanned = scan_envelopes(documents(spark, bodies))
+    scanned = scan_envelopes(documents(spark, bodies), keep)
     assert rows_of(sound(scanned), "org", F.length("description")) == [("a", 0)] * 5 + [("a", 21_000_000)]
     assert rows_of(corrupt(scanned, "doc_id"), "doc_id") == [(6,)]
 
@@ -74,12 +79,33 @@ def test_a_very_long_entry_does_not_bring_back_an_older_edition(spark):
     assert rows_of(current_lists(editions)) == [("Ctry", "n" * 60_000, 2)]
 
 
-def test_an_overridden_member_may_have_any_shape(spark):
+@staged_or_not
+def test_an_overridden_member_may_have_any_shape(spark, keep):
     bodies = ['{"org":5,"org":[{"org":"a"}]}', '{"org":[{"org":"a"},5],"org":[{"org":"b","noEmp":-0}]}']
-    scanned = scan_envelopes(documents(spark, bodies))
+    scanned = scan_envelopes(documents(spark, bodies), keep)
     assert rows_of(scanned, "doc_id", "org", "fault") == [(0, "a", None), (1, "b", None)]
 
 
+def test_verdicts_without_the_exact_parser_are_those_of_the_exact_parser(spark):
+    # The JVM refuses both seeds, so each edit that leaves one sound must still reach the exact parser.
+    escaped = "".join(f"\\u{ord(letter):04x}" for letter in "org")
+    seeds = [
+        '\t{"org":[1], "x":[ [],{ },-0.5e+3,true,null,"]\\"\\\\{é"] ,"org":[{"org":"a\\n","noEmp":10},{}]}\r\n',
+        f'{{"org":{{"org":false}},"{escaped}":[{{"name":"\\/[𝄞"}}]}}',
+    ]
+    edits = ["", *'"\\,:[]{}0-e. \x01']
+    places = [(seed[:at], seed[at + cut :]) for seed in seeds for at in range(len(seed)) for cut in (0, 1, len(seed))]
+    edited = documents(spark, sorted({before + edit + after for before, after in places for edit in edits}))
+    staged, exact = scan_envelopes(edited, write_aside), scan_envelopes(edited)
+    assert sorted(map(repr, staged.collect())) == sorted(map(repr, exact.collect()))
+    assert sound(staged).count() > 500 and corrupt(staged).count() > 3000
+
+
+def test_a_huge_unclosed_string_of_quotes_is_judged_in_one_pass(spark):
+    scanned = scan_envelopes(documents(spark, ['{"org":[{"name":"' + '\\"' * 2_000_000 + "}]}"]), write_aside)
+    assert rows_of(corrupt(scanned, "doc_id"), "doc_id") == [(0,)]
+
+
 def test_salvage_stops_at_the_first_bad_element(spark):
     bodies = ['{"org":[{"org":"},{"},{"org":"b"},{"org":"c', '{"org":[{"org":"d"},{"noEmp":1.5},{"org":"e"}]}']
     salvaged = salvage_envelopes(documents(spark, bodies))
