@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.json_text import marked, parse_strictly, unmarked
 from keyloom.functions.text import folded
 from keyloom.operators.edit_distance import near_pairs
-from keyloom.operators.faults import sound
+from keyloom.operators.faults import Keep, sound
 from keyloom.operators.keyed import last_by_key
 from keyloom.operators.skew import lookup_join
 from keyloom.record import CHECKED_FIELDS
@@ -54,10 +54,10 @@ def edition_entries(editions: DataFrame) -> DataFrame:
     )
 
 
-def current_lists(editions: DataFrame) -> DataFrame:
-    """The entries of the newest sound edition, computed once. Without one the lists are empty."""
+def current_lists(editions: DataFrame, keep: Keep = write_aside) -> DataFrame:
+    """The entries of the newest sound edition, computed once by ``keep``. Without one the lists are empty."""
     newest = sound(parse_editions(editions)).orderBy(F.desc("list_id")).limit(1)
-    return write_aside(edition_entries(newest.select("lists")))
+    return keep(edition_entries(newest.select("lists")))
 
 
 def checked_values(records: DataFrame, *keep: str) -> DataFrame:

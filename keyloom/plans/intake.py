@@ -9,7 +9,7 @@ from keyloom.operators.value_lists import current_lists, parse_editions
 from keyloom.sources.csv_files import read_lines
 from keyloom.sources.json_files import read_documents
 from keyloom.sources.snapshots import Draft
-from keyloom.sources.value_list_files import read_editions
+from keyloom.sources.value_list_files import read_editions, write_lookup_tables
 from keyloom.workspace import write_aside
 
 
@@ -28,7 +28,7 @@ def take_json(draft: Draft, source: str) -> DataFrame:
 
 
 def take_value_lists(draft: Draft, source: str) -> DataFrame:
-    """The lists of the newest sound edition. The corrupt ones are kept in ``corrupt_editions``."""
+    """Write the newest sound edition as the draft's lookup tables. Corrupt ones are kept in ``corrupt_editions``."""
     editions = read_editions(draft.spark, source)
     draft.quarantine("corrupt_editions", corrupt(parse_editions(editions), "list_id"))
-    return current_lists(editions)
+    return current_lists(editions, lambda lists: write_lookup_tables(draft, lists))

@@ -41,14 +41,14 @@ def load_and_validate(
     """Load envelopes into a fresh keyed store with its lookup tables, and count the known countries and industries.
 
     Records that fail a check are stored too. Without ``write`` the store is left as it is, and the figures about
-    it are null. With ``check_stored`` the records are checked against the store's lookup tables.
+    it are null. Records are then checked against ``value_lists``, or with ``check_stored`` against its lookup tables.
     """
     if write:
         with publish(spark, store) as draft:
             records = draft.alongside(take_json, draft, source)
             lists = take_value_lists(draft, value_lists)
-            stored_lists = draft.alongside(load_lookup_tables, draft, lists)
-            load_store(draft, validate(records.result(), stored_lists.result() if check_stored else lists))
+            draft.report(stored_entries=draft.row_count("lookup_tables"))
+            load_store(draft, validate(records.result(), lists))
         figures = draft.properties["report"]
     else:
         lists = read_lookup_tables(spark, store) if check_stored else read_current_lists(spark, value_lists)

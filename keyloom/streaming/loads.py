@@ -23,7 +23,6 @@ from keyloom.sources.csv_files import load_lines
 from keyloom.sources.json_files import as_documents, load_documents
 from keyloom.sources.shard_files import write_shards
 from keyloom.sources.snapshots import Draft, Snapshot, publish, resolve
-from keyloom.sources.value_list_files import write_lookup_tables
 from keyloom.sources.whole_files import RawFiles
 from keyloom.streaming.arrivals import FILES_PER_BATCH, Arrivals, feed_stream, raw_arrivals, table_stream
 from keyloom.streaming.runner import DEFAULT_RUN, add_part, add_to_quarantine, add_to_report, run_batches
@@ -44,7 +43,7 @@ def stream_json_to_store(
     """Stream JSON envelopes through validation into a keyed store, where a later record replaces an earlier one."""
 
     def start(draft: Draft) -> None:
-        write_lookup_tables(draft, take_value_lists(draft, value_lists))
+        take_value_lists(draft, value_lists)
         flags = ", ".join(f"{flag} boolean" for flag in _FLAGS)
         draft.declare_table("store", f"doc_id bigint, pos bigint, {record_schema()}, {flags}")
 
@@ -54,9 +53,10 @@ def stream_json_to_store(
         add_to_report(draft, **counters.get)
 
     loaded = _run_envelopes(spark, source, files_per_batch, output, run, start, apply)
+    stored = tables.published_store(loaded)
     with publish(spark, output, loaded) as draft:
-        draft.report(stored_keys=draft.table("store").select("org").distinct().count())
-    return tables.published_store(draft).select(*NAMES, "doc_id", *_FLAGS)
+        draft.report(stored_keys=stored.count())
+    return stored.select(*NAMES, "doc_id", *_FLAGS)
 
 
 def stream_json_to_shards(
@@ -75,7 +75,7 @@ def stream_json_to_shards(
     order = ["doc_id", "pos"]
 
     def start(draft: Draft) -> None:
-        write_lookup_tables(draft, take_value_lists(draft, value_lists))
+        take_value_lists(draft, value_lists)
         draft.declare_table("messages", "doc_id bigint, pos bigint, org string, payload binary")
 
     def apply(draft: Draft, documents: DataFrame) -> None:
