@@ -16,7 +16,7 @@ from keyloom.llm.line_dedup import remove_repeated_chunks
 from keyloom.llm.piece_lattice import Vocabulary
 from keyloom.llm.queries import read_table, standard_mix
 from keyloom.llm.words import WORD
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_join, narrowed_to
 from keyloom.workspace import scratch_location, scratch_run, write_aside
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -58,7 +58,9 @@ def _uncut_versions(docs: DataFrame, stored: DataFrame) -> DataFrame:
     now = docs.select("doc_id", text_hash.alias("text_hash"), line_hashes.alias("lines")).distinct()
     before = stored.select("doc_id", text_hash.alias("text_hash")).distinct()
     changed = write_aside(now.join(before, ["doc_id", "text_hash"], "left_anti"))
-    versions = lookup_join(stored.select("doc_id", "text"), changed, ["doc_id"], "inner")
+    # The ids alone can be sent to the stored texts long after the line hashes have grown too large for that.
+    candidates = narrowed_to(stored.select("doc_id", "text"), write_aside(changed.select("doc_id")), "doc_id")
+    versions = lookup_join(candidates, changed, ["doc_id"], "inner")
     return write_aside(versions.where(F.size(F.array_except("lines", line_hashes)) == 0).drop("lines"))
 
 

@@ -143,12 +143,13 @@ def _linked(
         F.first("shingles", ignorenulls=True).alias("shingles"),
     )
     members = write_aside(members)
-    seats = _seats(members, least, group_shingles, count_links)
+    seats = write_aside(_seats(members, least, group_shingles, count_links))
     seated = members.select("member", "copies", "n_shingles", "shingles").join(seats, "member")
     groups = seated.groupBy("family", "clique", "part").applyInArrow(token_groups.gather, token_groups.GROUP)
     groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
     findings = _open_groups(groups, _meeting_groups(groups, least), least)
-    outcomes = write_aside(_outcomes(members.join(seats, "member"), findings, least))
+    sized = members.withColumn("n_shared", F.size("shingles")).drop("shingles")
+    outcomes = write_aside(_outcomes(sized.join(seats, "member"), findings, least))
     return lookup_join(profiles.drop("anchor", "shingles"), outcomes, ["member"]).withColumns(
         {"leader": F.coalesce("leader", _place()), "n_links": F.coalesce("n_links", F.lit(0))}
     )
@@ -283,7 +284,7 @@ def _open_groups(groups: DataFrame, meetings: DataFrame, threshold: Fraction) ->
 
 def _outcomes(members: DataFrame, findings: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``n_links`` of each ``member`` that has any, and the ``leader`` of its component."""
-    copies_link = _reaches(F.size("shingles"), 2 * F.col("n_shingles"), threshold) | F.isnotnull("clique")
+    copies_link = _reaches(F.col("n_shared"), 2 * F.col("n_shingles"), threshold) | F.isnotnull("clique")
     # Whoever is in no clique of a crowd makes one with its own copies, unless even those differ too much.
     circle = F.coalesce(F.col("clique").cast("string").cast("binary"), F.col("member"))
     members = write_aside(
