@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions import wire_encoding as wire
 from keyloom.functions.buffers import bytes_and_offsets, gather_spans
-from keyloom.functions.wire_decoding import FAULTS, SOUND, BatchDecoder, Spans, framed_contents
+from keyloom.functions.wire_decoding import FAULTS, SOUND, BatchDecoder, Run, Spans, frame_runs, framed_contents
 from keyloom.operators.faults import Keep, concluded, in_pieces
 from keyloom.operators.skew import lookup_join
 from keyloom.record import FIELDS, NAMES, record_schema
@@ -26,6 +26,12 @@ _PLACEMENT = "pos bigint, byte_offset bigint, n_bytes bigint, map_key string, st
 _TAGS = {field.name: wire.field_tag(field) for field in FIELDS}
 _TEXT_TAGS = [wire.field_tag(field) for field in FIELDS if field.is_text]
 
+# Decoding takes several times the memory of the bytes decoded, so it goes by portions of about this size.
+_PORTION_BYTES = 1 << 20
+
+# Rows of a scan: the number of the payload that each comes from, and their values by column.
+_Rows = tuple[np.ndarray, dict[str, pa.Array]]
+
 
 def with_message(records: DataFrame) -> DataFrame:
     """Add ``payload``, each record's message."""
@@ -95,27 +101,60 @@ def _scan(rows: DataFrame, layout: str, carried: Sequence[str], columns: Sequenc
         return pa.record_batch(arrays, schema=arrow_schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            decoded = _DecodedBatch(batch["payload"], layout)
-            yield assemble(batch, *decoded.records(columns))
-            yield assemble(batch, *decoded.damage())
+        for portion in (portion for batch in batches for portion in _portions(batch)):
+            for owners, values in _decode_portion(portion["payload"], layout, columns):
+                yield assemble(portion, owners, values)
 
     return rows.select(*dict.fromkeys([*carried, "payload"])).mapInArrow(decode, schema)
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` whose payloads fit a portion together. A larger payload comes alone."""
+    (_, offsets), first = bytes_and_offsets(batch["payload"]), 0
+    while first < len(batch):
+        end = max(int(np.searchsorted(offsets, offsets[first] + _PORTION_BYTES, "right")) - 1, first + 1)
+        yield batch.slice(first, end - first)
+        first = end
+
+
+def _decode_portion(payloads: pa.Array, layout: str, columns: Sequence[str]) -> Iterator[_Rows]:
+    """The records of the sound ``payloads`` and the damage of the others. A large file is decoded run by run."""
+    data, offsets = bytes_and_offsets(payloads)
+    content = memoryview(data)[offsets[0] : offsets[-1]]
+    if layout == "message" or len(content) <= _PORTION_BYTES:
+        decoded = _DecodedBatch(payloads, layout)
+        yield decoded.records(columns)
+        yield decoded.damage()
+        return
+    runs = list(frame_runs(content, _PORTION_BYTES))
+    # A corrupt file gives no records. Checking all its runs first spares holding the records back until its end.
+    for run in runs:
+        broken, damage = _DecodedBatch(payloads, layout, run).damage()
+        if len(broken):
+            yield broken, damage
+            return
+    for run in runs:
+        yield _DecodedBatch(payloads, layout, run).records(columns)
+
+
 class _DecodedBatch:
-    """The items of some payloads. A payload's fault is that of its first faulty item, or else of its framing."""
+    """The items of some payloads, or of one ``run`` of a single payload.
+
+    A payload's fault is that of its first faulty item, or else of its framing.
+    """
 
-    def __init__(self, payloads: pa.Array, layout: str):
+    def __init__(self, payloads: pa.Array, layout: str, run: Run | None = None):
         self._payloads = payloads
         self._data, offsets = bytes_and_offsets(payloads)
-        stored, self._faults = Spans(np.arange(len(payloads)), offsets[:-1], offsets[1:]), np.full(len(payloads), SOUND)
+        self._start, end, self._items_before = run or (0, np.diff(offsets), 0)
+        stored = Spans(np.arange(len(payloads)), offsets[:-1] + self._start, offsets[:-1] + end)
+        self._faults = np.full(len(payloads), SOUND)
         if layout != "message":
             stored, self._faults = framed_contents(self._data, stored)
         self._owners = stored.owners
         self._firsts = np.searchsorted(stored.owners, np.arange(len(payloads) + 1))
         self._values = {
-            "pos": np.arange(1, len(stored.owners) + 1) - self._firsts[stored.owners],
+            "pos": np.arange(1, len(stored.owners) + 1) - self._firsts[stored.owners] + self._items_before,
             "byte_offset": stored.starts - offsets[stored.owners],
             "n_bytes": stored.ends - stored.starts,
             "stored": stored,
@@ -141,7 +180,7 @@ class _DecodedBatch:
         self._values |= {name: fields[tag] for name, tag in _TAGS.items()}
         return decoder.faults
 
-    def records(self, columns: Sequence[str]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    def records(self, columns: Sequence[str]) -> _Rows:
         """For each record of the sound payloads, the payload that holds it and the values of ``columns``."""
         rows = np.flatnonzero(self._faults[self._owners] == SOUND)
 
@@ -152,13 +191,13 @@ class _DecodedBatch:
 
         return self._owners[rows], {name: as_arrow(self._values[name]) for name in columns}
 
-    def damage(self) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    def damage(self) -> _Rows:
         """The corrupt payloads, with their faults and how far they are intact."""
         broken = np.flatnonzero(self._faults != SOUND)
         ends, intact = np.append(0, self._values["byte_offset"] + self._values["n_bytes"]), self._intact[broken]
         return broken, {
             "fault": pa.array(FAULTS).take(self._faults[broken]),
             "corrupt_input": self._payloads.take(broken),
-            "pos": pa.array(intact),
-            "byte_offset": pa.array(np.where(intact, ends[self._firsts[broken] + intact], 0)),
+            "pos": pa.array(intact + self._items_before),
+            "byte_offset": pa.array(np.where(intact, ends[self._firsts[broken] + intact], self._start)),
         }
