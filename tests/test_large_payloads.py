@@ -6,10 +6,10 @@ import pyarrow as pa
 import pytest
 
 from keyloom.operators.faults import sound
-from keyloom.operators.messages import scan_lists
+from keyloom.operators.messages import scan_lists, scan_maps
 from keyloom.record import NAMES
 from tests.helpers import rows_of
-from tests.plain_codecs import Record, encode, frame
+from tests.plain_codecs import Record, encode, entry, frame
 
 RECORDS = [Record(number, f"key {number}", description="é" * (number % 300)) for number in range(10_000)]
 MESSAGES = [encode(record) for record in RECORDS]
@@ -77,3 +77,18 @@ def test_damage_anywhere_in_a_large_list_is_placed_and_costs_all_its_records(spa
     reported = rows_of(scanned.where("fault IS NOT NULL"), "file_id", "fault", "pos", "byte_offset", "corrupt_input")
     assert reported == [(number, *case) for number, case in enumerate(cases)]
     assert rows_of(sound(scanned)) == [(len(cases), pos, pos * len(one) - len(message)) for pos in range(1, 8)]
+
+
+@pytest.mark.parametrize(("n_files", "repeats"), SHAPES)
+def test_maps_are_decoded_in_little_memory(spark, working_bytes, n_files, repeats):
+    entries = {record.org: entry(record.org, message) for record, message in zip(RECORDS, MESSAGES)}
+    scanned = scan_maps(in_one_task(spark, [frame(*entries.values()) * repeats] * n_files), ["map_key", "stored"])
+    assert rows_of(scanned, "map_key", "stored") == sorted([*entries.items()] * repeats * n_files)
+    assert 0 < working_bytes.value < MOST_WORKING_BYTES
+
+
+def test_a_bad_key_at_the_end_of_a_large_map_costs_all_its_entries(spark):
+    intact = frame(*(entry(record.org, message) for record, message in zip(RECORDS, MESSAGES)))
+    # The key that is not UTF-8 is made up.
+    scanned = scan_maps(in_one_task(spark, [intact + frame(b"\x0a\x01\xff")]), ["pos", "byte_offset"])
+    assert rows_of(scanned, "fault", "pos", "byte_offset") == [("text is not UTF-8", len(RECORDS), len(intact))]
