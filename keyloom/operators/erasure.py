@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.wire_decoding import without_frames
 from keyloom.operators.faults import records_before
-from keyloom.operators.messages import SCANS, decode_messages
+from keyloom.operators.messages import SCANS, decode_messages, with_changed_payload
 from keyloom.operators.skew import lookup_join
 from keyloom.workspace import write_aside
 
@@ -43,13 +43,12 @@ def without_listed(payloads: DataFrame, layout: str, items: DataFrame) -> DataFr
 
     # A group is smaller than the one row that it refers to.
     doomed = items.where("size(listed) > 0").groupBy("file_id", "piece").agg(F.collect_list("place").alias("places"))
-    return (
+    marked = (
         payloads.join(items.where("fault IS NOT NULL"), "file_id", "left_anti")
         .withColumn("piece", F.expr(records_before(payloads)))
         .join(doomed, ["file_id", "piece"], "left")
-        .withColumn("payload", erase("payload", "places"))
-        .select(payloads.columns)
     )
+    return with_changed_payload(marked, erase("payload", "places"), payloads.columns)
 
 
 def account(payloads: DataFrame, items: DataFrame, written: DataFrame, written_items: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from keyloom.functions.wire_decoding import FAULTS, SOUND, BatchDecoder, Run, Sp
 from keyloom.operators.faults import Keep, concluded, in_pieces
 from keyloom.operators.skew import lookup_join
 from keyloom.record import FIELDS, NAMES, record_schema
+from keyloom.sources.filesystem import open_file
 from keyloom.workspace import write_aside
 
 # What a scan can tell about a record besides its fields: its position from 1, the place and length of its
@@ -27,7 +28,10 @@ _TAGS = {field.name: wire.field_tag(field) for field in FIELDS}
 _TEXT_TAGS = [wire.field_tag(field) for field in FIELDS if field.is_text]
 
 # Decoding takes several times the memory of the bytes decoded, so it goes by portions of about this size.
-_PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 20
+
+# Where a row has a ``payload_uri``, that file holds exactly its ``payload``, and a scan reads it from there.
+_CONTENT = ("payload", "payload_uri")
 
 # Rows of a scan: the number of the payload that each comes from, and their values by column.
 _Rows = tuple[np.ndarray, dict[str, pa.Array]]
@@ -75,12 +79,17 @@ def salvage_files(files: DataFrame, layout: str) -> Salvage:
     before = "bytes_before" if in_pieces(files) else "0"
     beginnings = lookup_join(files, report, ["file_id"], "inner").where(f"{before} < greatest(intact_bytes, 1)")
     cut = F.expr(f"left(payload, int(least(intact_bytes - {before}, length(payload))))")
-    return Salvage(beginnings.withColumn("payload", cut).select(files.columns), report)
+    return Salvage(with_changed_payload(beginnings, cut, files.columns), report)
+
+
+def with_changed_payload(files: DataFrame, payload: Column, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of ``files`` with a new ``payload``, and so without the ``payload_uri`` of the old one."""
+    return files.withColumn("payload", payload).select(*columns).drop("payload_uri")
 
 
 def _scan_files(files: DataFrame, layout: str, columns: Sequence[str]) -> DataFrame:
     """Scan files, counting places from the start of the file where a row holds only a piece of one."""
-    scanned = _scan(files, layout, [name for name in files.columns if name != "payload"], columns)
+    scanned = _scan(files, layout, [name for name in files.columns if name not in _CONTENT], columns)
     for place, start in (("pos", "records_before"), ("byte_offset", "bytes_before")):
         if place in columns and in_pieces(files):
             scanned = scanned.withColumn(place, F.expr(f"{place} + {start}"))
@@ -102,52 +111,61 @@ def _scan(rows: DataFrame, layout: str, carried: Sequence[str], columns: Sequenc
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in (portion for batch in batches for portion in _portions(batch)):
-            for owners, values in _decode_portion(portion["payload"], layout, columns):
+            for owners, values in _decode_portion(portion, layout, columns):
                 yield assemble(portion, owners, values)
 
-    return rows.select(*dict.fromkeys([*carried, "payload"])).mapInArrow(decode, schema)
+    uri = F.col("payload_uri") if "payload_uri" in rows.columns else F.lit(None).cast("string")
+    handed = rows.withColumns({"payload": F.when(uri.isNull(), F.col("payload")), "payload_uri": uri})
+    return handed.select(*dict.fromkeys([*carried, *_CONTENT])).mapInArrow(decode, schema)
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` whose payloads fit a portion together. A larger payload comes alone."""
+    """Slices of ``batch`` whose payloads fit a portion together. A larger one, or one left in its file, comes alone."""
     (_, offsets), first = bytes_and_offsets(batch["payload"]), 0
+    in_file = batch["payload_uri"].is_valid().to_numpy(zero_copy_only=False)
+    offsets = offsets + np.append(0, in_file.cumsum()) * (PORTION_BYTES + 1)
     while first < len(batch):
-        end = max(int(np.searchsorted(offsets, offsets[first] + _PORTION_BYTES, "right")) - 1, first + 1)
+        end = max(int(np.searchsorted(offsets, offsets[first] + PORTION_BYTES, "right")) - 1, first + 1)
         yield batch.slice(first, end - first)
         first = end
 
 
-def _decode_portion(payloads: pa.Array, layout: str, columns: Sequence[str]) -> Iterator[_Rows]:
-    """The records of the sound ``payloads`` and the damage of the others. A large file is decoded run by run."""
-    data, offsets = bytes_and_offsets(payloads)
-    content = memoryview(data)[offsets[0] : offsets[-1]]
-    if layout == "message" or len(content) <= _PORTION_BYTES:
+def _decode_portion(portion: pa.RecordBatch, layout: str, columns: Sequence[str]) -> Iterator[_Rows]:
+    """The records of the sound payloads and the damage of the others. A large file is read and decoded run by run."""
+    payloads, uri = portion["payload"], portion["payload_uri"][0].as_py()
+    _, offsets = bytes_and_offsets(payloads)
+    if not uri and (layout == "message" or offsets[-1] - offsets[0] <= PORTION_BYTES):
         decoded = _DecodedBatch(payloads, layout)
         yield decoded.records(columns)
-        yield decoded.damage()
+        yield decoded.damage(payloads)
         return
-    runs = list(frame_runs(content, _PORTION_BYTES))
-    # A corrupt file gives no records. Checking all its runs first spares holding the records back until its end.
-    for run in runs:
-        broken, damage = _DecodedBatch(payloads, layout, run).damage()
-        if len(broken):
-            yield broken, damage
-            return
-    for run in runs:
-        yield _DecodedBatch(payloads, layout, run).records(columns)
+
+    def decode_run(run: Run) -> _DecodedBatch:
+        content = pa.array([stream.read_at(run.end - run.start, run.start)], pa.large_binary())
+        return _DecodedBatch(content, layout, run.start, run.frames_before)
+
+    with open_file(uri) if uri else pa.BufferReader(payloads[0].as_buffer()) as stream:
+        runs = list(frame_runs(stream, PORTION_BYTES))
+        # A corrupt file gives no records. Checking all its runs first spares holding the records back until its end.
+        for run in runs:
+            broken, damage = decode_run(run).damage(payloads)
+            if len(broken):
+                yield broken, damage
+                return
+        for run in runs:
+            yield decode_run(run).records(columns)
 
 
 class _DecodedBatch:
-    """The items of some payloads, or of one ``run`` of a single payload.
+    """The items of some payloads, or of one run of a file, which has ``bytes_before`` and ``items_before`` it.
 
     A payload's fault is that of its first faulty item, or else of its framing.
     """
 
-    def __init__(self, payloads: pa.Array, layout: str, run: Run | None = None):
-        self._payloads = payloads
+    def __init__(self, payloads: pa.Array, layout: str, bytes_before: int = 0, items_before: int = 0):
         self._data, offsets = bytes_and_offsets(payloads)
-        self._start, end, self._items_before = run or (0, np.diff(offsets), 0)
-        stored = Spans(np.arange(len(payloads)), offsets[:-1] + self._start, offsets[:-1] + end)
+        self._bytes_before, self._items_before = bytes_before, items_before
+        stored = Spans(np.arange(len(payloads)), offsets[:-1], offsets[1:])
         self._faults = np.full(len(payloads), SOUND)
         if layout != "message":
             stored, self._faults = framed_contents(self._data, stored)
@@ -155,7 +173,7 @@ class _DecodedBatch:
         self._firsts = np.searchsorted(stored.owners, np.arange(len(payloads) + 1))
         self._values = {
             "pos": np.arange(1, len(stored.owners) + 1) - self._firsts[stored.owners] + self._items_before,
-            "byte_offset": stored.starts - offsets[stored.owners],
+            "byte_offset": stored.starts - offsets[stored.owners] + self._bytes_before,
             "n_bytes": stored.ends - stored.starts,
             "stored": stored,
         }
@@ -191,13 +209,13 @@ class _DecodedBatch:
 
         return self._owners[rows], {name: as_arrow(self._values[name]) for name in columns}
 
-    def damage(self) -> _Rows:
-        """The corrupt payloads, with their faults and how far they are intact."""
+    def damage(self, payloads: pa.Array) -> _Rows:
+        """The corrupt ones of the whole ``payloads``, with their faults and how far they are intact."""
         broken = np.flatnonzero(self._faults != SOUND)
         ends, intact = np.append(0, self._values["byte_offset"] + self._values["n_bytes"]), self._intact[broken]
         return broken, {
             "fault": pa.array(FAULTS).take(self._faults[broken]),
-            "corrupt_input": self._payloads.take(broken),
+            "corrupt_input": payloads.take(broken),
             "pos": pa.array(intact + self._items_before),
-            "byte_offset": pa.array(np.where(intact, ends[self._firsts[broken] + intact], self._start)),
+            "byte_offset": pa.array(np.where(intact, ends[self._firsts[broken] + intact], self._bytes_before)),
         }

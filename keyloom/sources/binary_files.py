@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType
 
 from keyloom.functions import wire_encoding as wire
 from keyloom.operators.faults import in_pieces, strictly_sound
-from keyloom.operators.messages import scan_lists, with_message
+from keyloom.operators.messages import PORTION_BYTES, scan_lists, with_message
 from keyloom.operators.ordering import numbered_across_files, range_sorted
 from keyloom.sources.filesystem import is_folder, make_folder, open_file
 from keyloom.sources.frame_cuts import BETWEEN_FRAMES
@@ -35,8 +35,12 @@ def read_binary_files(spark: SparkSession, location: str, layout: str, with_empt
 
 
 def load_binary_files(files: RawFiles, with_empty: bool = False) -> DataFrame:
-    """Raw files as rows. Large ones come in pieces that are decoded in parallel."""
-    return files.read(lambda large: cut_in_parallel(large, BETWEEN_FRAMES, piece_bytes(files.spark)), with_empty)
+    """Raw files as rows. Large ones come in pieces that are decoded in parallel; scans read the rest by portions."""
+
+    def cut(large: DataFrame) -> DataFrame:
+        return cut_in_parallel(large, BETWEEN_FRAMES, piece_bytes(files.spark))
+
+    return files.read(cut, with_empty, PORTION_BYTES)
 
 
 def rewrite_files(draft: Draft, dataset: str, files: DataFrame, source: str) -> DataFrame:

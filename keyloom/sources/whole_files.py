@@ -85,11 +85,14 @@ class RawFiles:
             missed = DataFrame(listed.toDF(), self.spark).selectExpr(uri).subtract(found)
         return missed.selectExpr("file_id", "X'' AS payload", "0L AS file_bytes")
 
-    def read(self, cut: Cutter | None, with_empty: bool = False) -> DataFrame:
+    def read(self, cut: Cutter | None, with_empty: bool = False, linked_above: int | None = None) -> DataFrame:
         """Rows of ``file_id``, ``payload`` and ``file_bytes``.
 
         ``cut`` turns the ``file_id`` and ``size`` of files that are too large for one row into pieces. If there are
         such files, all rows also tell the ``records_before`` and ``bytes_before`` them in their file.
+
+        Uncut files of more than ``linked_above`` bytes also have a ``payload_uri``. Spark does not load them for a
+        step that takes this in place of their ``payload``.
         """
         whole, limit = self._filled, 2 * piece_bytes(self.spark)
         large = self._filled_sizes().where(f"size > {limit}")
@@ -97,11 +100,16 @@ class RawFiles:
         rows = (whole.where(f"length <= {limit}") if n_large else whole).selectExpr(
             "path AS file_id", "content AS payload", "length AS file_bytes"
         )
+        if linked_above and estimated_bytes(whole) > linked_above:
+            # Only in a branch of their own, with a URI that cannot be null, does Spark see that the content is unused.
+            linked = rows.where(f"file_bytes > {linked_above}").selectExpr("*", "coalesce(file_id, '') AS payload_uri")
+            rows = rows.where(f"file_bytes <= {linked_above}").unionByName(linked, allowMissingColumns=True)
         if with_empty:
-            rows = rows.unionByName(self.empty())
+            rows = rows.unionByName(self.empty(), allowMissingColumns=True)
         if n_large:
             pieces = read_pieces(cut(large.repartition(n_large)))
-            rows = rows.selectExpr("*", "0L AS records_before", "0L AS bytes_before").unionByName(pieces)
+            rows = rows.selectExpr("*", "0L AS records_before", "0L AS bytes_before")
+            rows = rows.unionByName(pieces, allowMissingColumns=True)
         return rows
 
     def _filled_sizes(self) -> DataFrame:

@@ -3,12 +3,19 @@
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
+from keyloom.operators.erasure import find_items, without_listed
 from keyloom.operators.faults import sound
-from keyloom.operators.messages import scan_lists, scan_maps
+from keyloom.operators.messages import SCANS, salvage_files, scan_lists, scan_maps
+from keyloom.plans.export_jobs import export_map
 from keyloom.record import NAMES
-from tests.helpers import rows_of
+from keyloom.sources.binary_files import read_binary_files, rewrite_files
+from keyloom.sources.snapshots import publish
+from keyloom.sources.whole_files import PIECE_BYTES_SETTING
+from tests.helpers import rows_of, write_files
 from tests.plain_codecs import Record, encode, entry, frame
 
 RECORDS = [Record(number, f"key {number}", description="é" * (number % 300)) for number in range(10_000)]
@@ -17,6 +24,7 @@ MESSAGES = [encode(record) for record in RECORDS]
 # How many files there are and how often each holds all records, for about 25 MB in all.
 SHAPES = [pytest.param(1, 8, id="one file"), pytest.param(8, 1, id="several files")]
 MOST_WORKING_BYTES = 8 << 20
+MOST_BATCH_BYTES = 3 << 20
 
 
 @pytest.fixture
@@ -46,6 +54,23 @@ def working_bytes(spark, monkeypatch):
     return total
 
 
+@pytest.fixture
+def batch_bytes(spark, monkeypatch):
+    """An accumulator of the sizes of all batches that Spark hands to Python tasks."""
+    sizes, table_type = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), type(spark.range(0))
+    map_in_arrow = table_type.mapInArrow
+
+    def noted(batch):
+        sizes.add((batch.nbytes,))
+        return batch
+
+    def map_watched(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: step(map(noted, batches)), schema)
+
+    monkeypatch.setattr(table_type, "mapInArrow", map_watched)
+    return sizes
+
+
 def in_one_task(spark, payloads):
     return spark.createDataFrame(pa.table({"file_id": range(len(payloads)), "payload": payloads})).coalesce(1)
 
@@ -92,3 +117,57 @@ def test_a_bad_key_at_the_end_of_a_large_map_costs_all_its_entries(spark):
     # The key that is not UTF-8 is made up.
     scanned = scan_maps(in_one_task(spark, [intact + frame(b"\x0a\x01\xff")]), ["pos", "byte_offset"])
     assert rows_of(scanned, "fault", "pos", "byte_offset") == [("text is not UTF-8", len(RECORDS), len(intact))]
+
+
+def test_an_exported_map_is_never_handed_to_python_whole(spark, tmp_path, batch_bytes):
+    records = [record._replace(org=f"key {number}") for number, record in enumerate(RECORDS[:100] * 600)]
+    feed = [{"seq": seq, "sent_at": None, **record._asdict()} for seq, record in enumerate(records)]
+    pq.write_table(pa.Table.from_pylist(feed), tmp_path / "feed.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    exported = export_map(session, str(tmp_path / "feed.parquet"), tmp_path / "out")
+    assert rows_of(exported) == sorted((record.org, frame(entry(record.org, encode(record)))) for record in records)
+    assert 0 < max(batch_bytes.value) < MOST_BATCH_BYTES
+
+
+@pytest.mark.parametrize("layout", SCANS)
+def test_raw_files_are_read_in_little_memory(spark, tmp_path, working_bytes, batch_bytes, layout):
+    items = MESSAGES if layout == "list" else [entry(record.org, encode(record)) for record in RECORDS]
+    held = {"a +%20 [é].pro": items * 4, "b.pro": items[:9], "c.pro": items, "d.pro": []}
+    source = write_files(tmp_path, {name: frame(*own) for name, own in held.items()})
+    scanned = SCANS[layout](read_binary_files(spark, source, layout, with_empty=True).coalesce(1), ["pos", "stored"])
+    assert rows_of(scanned.selectExpr("substring_index(file_id, '/', -1)", "pos", "stored")) == [
+        (name, pos, item) for name, own in held.items() for pos, item in enumerate(own, 1)
+    ]
+    assert 0 < max(batch_bytes.value) < MOST_BATCH_BYTES
+    assert 0 < working_bytes.value < MOST_WORKING_BYTES
+
+
+def test_damage_in_a_raw_list_is_placed_past_long_records_and_unknown_fields(spark, tmp_path):
+    intact = frame(*MESSAGES, encode(Record(description="x" * 2_500_000)))
+    unknown = b"\x12" + frame(b"?" * 1_500_000)[1:]
+    # The damage is made up.
+    damages = {"text is not UTF-8": frame(b"\x12\x01\xff") + intact, "invalid tag": b"\0" + intact}
+    damages["a field is cut short or overlong"] = b"\x0a\xff\xff\xff\x7f" + intact
+    contents = {name: intact + unknown + rest for name, rest in (damages | {"sound": intact + unknown}).items()}
+    files = read_binary_files(spark, write_files(tmp_path, contents), "list")
+    scanned, count = scan_lists(files, ["pos", "byte_offset"]), len(MESSAGES) + 1
+    reported = rows_of(scanned.where("fault IS NOT NULL"), "fault", "pos", "byte_offset", "input_bytes")
+    assert reported == sorted((fault, count, len(intact), len(contents[fault])) for fault in damages)
+    assert rows_of(sound(scanned), "pos") == [(pos,) for pos in range(1, 2 * count + 1)]
+    salvaged = scan_lists(salvage_files(files, "list").files, [])
+    assert rows_of(salvaged.groupBy("file_id", "fault").count(), "fault", "count") == [(None, count)] * len(damages)
+
+
+def test_scans_see_an_erasure_from_raw_files_of_any_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PIECE_BYTES_SETTING, str(2 << 20))
+    held = {"cut.pro": RECORDS * 2, "small.pro": RECORDS[:9], "whole.pro": RECORDS}
+    source = f"file:{write_files(tmp_path / 'in', {name: frame(*map(encode, own)) for name, own in held.items()})}"
+    files, keys = read_binary_files(session, source, "list"), session.sql("SELECT 'key 7' AS probe_key")
+    cleared = without_listed(files, "list", find_items(files, "list", keys))
+    with publish(session, tmp_path / "out") as draft:
+        rewritten = rewrite_files(draft, "list", cleared, source)
+    left = sorted((name, record.idx) for name, own in held.items() for record in own if record.org != "key 7")
+    for erased in (cleared, rewritten):
+        assert rows_of(scan_lists(erased).selectExpr("substring_index(file_id, '/', -1)", "idx")) == left
