HTML extraction: allocate less while tokenizing a page

Symptom: op9_html_extraction took 570 CPU seconds a GB, 514 of them in Python.
Evidence: Tokenizing is over half of a page's Python time. It split every text into words to join them again, built a token for every element even if it held no text, and a new set for every child.
Fix: Split only texts whose white space needs it, build an element's token when it ends with text in it, and share landmark sets between parent and child. Tokens, wrappers and articles are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 368 -> 283 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1752 -> 1309 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 262 -> 244 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,8 +7,9 @@ neither do elements without text. The stream is returned nested.
 
 import html
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -20,20 +21,21 @@ PROSE_TAGS = HEADINGS | set(
 _LAYOUT_TAGS = frozenset(
     "div section article main header footer nav aside form fieldset details dialog menu center hgroup".split()
 )
+_BLOCK_TAGS = PROSE_TAGS | _LAYOUT_TAGS
 
 # Elements whose content is not markup, those whose content is not prose, and those without content.
 _RAW_TAGS = frozenset("script style title textarea iframe noscript noembed noframes".split())
 _SILENT_TAGS = frozenset("template svg button select object video audio canvas".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# A start tag ends these open elements before it.
+# A block's start tag ends an open heading before it, and these tags end more.
 _IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
+    "li": HEADINGS | {"li"},
+    "dt": HEADINGS | {"dt", "dd"},
+    "dd": HEADINGS | {"dt", "dd"},
+    "td": HEADINGS | {"td", "th"},
+    "th": HEADINGS | {"td", "th"},
+    "tr": HEADINGS | {"td", "th", "tr"},
 }
 
 # Tags, and words in class, id and role names, by which authors mark what surrounds an article.
@@ -57,6 +59,8 @@ PLAIN_TEXT = "#text"
 _LANDMARKS = HEADINGS | {"article", "main"}
 _HOLDS_NOTHING, _HOLDS_PLAIN_TEXT = frozenset(), frozenset([PLAIN_TEXT])
 
+_LINKED_TEXT = "#link"
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL,
@@ -78,26 +82,33 @@ class Chrome:
     NONE, HINT, NAME, TAG = range(4)
 
 
+_UNDESCRIBED = "", Chrome.NONE, False
+
+
 @dataclass(eq=False, slots=True)
 class Token:
     """An element with its ``children``, or, without a ``tag``, a block of ``text``.
 
-    Tokens with equal ``label`` may be aligned. ``linked`` says that a text consists mostly of links, and
-    ``is_paragraph`` that the token is part of its parent's text and no box of its own. ``prose`` is the length of the
-    token's running text, ``paragraphs`` counts the ``p`` elements at or below it and ``holds`` names the landmarks
-    there. These are summed up as an element ends, so nothing has to descend through a page of any depth.
+    Tokens with equal ``label`` may be aligned. ``is_paragraph`` says that the token is part of its parent's text and
+    no box of its own. ``prose`` is the length of the token's running text, ``paragraphs`` counts the ``p`` elements at
+    or below it and ``holds`` names the landmarks there. These are summed up as an element ends, so nothing has to
+    descend through a page of any depth.
     """
 
     label: str
-    tag: str = ""
+    tag: str
+    chrome: int
+    children: Sequence["Token"]
     text: str = ""
-    chrome: int = Chrome.NONE
-    linked: bool = False
-    is_paragraph: bool = True
     prose: int = 0
-    paragraphs: int = 0
     holds: frozenset[str] = _HOLDS_NOTHING
-    children: list["Token"] = field(default_factory=list)
+    is_paragraph: bool = True
+    paragraphs: int = 0
+
+    @property
+    def linked(self) -> bool:
+        """Whether the token is a text that consists mostly of links."""
+        return self.label == _LINKED_TEXT
 
     @property
     def is_running_text(self) -> bool:
@@ -111,15 +122,23 @@ class Token:
 
     def sum_up(self) -> None:
         """Note what the children hold, once all are there."""
-        if self.tag in ("div", "td"):
-            self.is_paragraph = len(self.children) == 1 and self.children[0].is_paragraph
+        tag, children = self.tag, self.children
+        if tag in {"div", "td"}:
+            self.is_paragraph = len(children) == 1 and children[0].is_paragraph
         else:
-            self.is_paragraph = self.tag in PROSE_TAGS
-        self.paragraphs, self.holds = int(self.tag == "p"), _LANDMARKS & {self.tag}
-        for child in self.children:
-            self.prose += child.prose * child.is_running_text
+            self.is_paragraph = tag in PROSE_TAGS
+        self.paragraphs = 1 if tag == "p" else 0
+        for child in children:
+            if child.prose and child.is_running_text:
+                self.prose += child.prose
             self.paragraphs += child.paragraphs
-            self.holds |= child.holds
+            # Most elements hold just what their first child does, and share its set.
+            if not self.holds:
+                self.holds = child.holds
+            elif not child.holds <= self.holds:
+                self.holds |= child.holds
+        if tag in _LANDMARKS:
+            self.holds |= {tag}
 
 
 def tokenize(page: str) -> Token:
@@ -143,6 +162,12 @@ def tokenize(page: str) -> Token:
     return stream.finish()
 
 
+def _single_spaced(text: str) -> str:
+    """The words of ``text``, parted by single spaces. No other white space is printable, so few texts need a split."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _described(attributes: str) -> tuple[str, int, bool]:
     """An element's name (its first class, or else its id, without numbers), its chrome, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -164,12 +189,16 @@ def _chrome_of(name: str) -> int:
 
 
 class _Stream:
-    """Balances tags as they come. An open element without a token of its own only silences or parts text."""
+    """Balances tags as they come, and makes an element's token when it ends with some text in it.
+
+    An open element is its tag, label and chrome, whether it silences text, and the tokens before it in its parent.
+    An inline element has no such list, since it only silences.
+    """
 
     def __init__(self):
-        self._parents = [Token("body", "body")]
-        self._open: list[tuple[str, Token | None, bool]] = []
-        self._open_tags = Counter()
+        self._open: list[tuple[str, str, int, bool, list[Token] | None]] = []
+        self._open_tags = defaultdict(int)
+        self._children: list[Token] = []
         self._pieces: list[str] = []
         self._silencers = self._linked_length = 0
         self._link_depth, self._after_break = None, False
@@ -178,13 +207,13 @@ class _Stream:
         if not self._silencers:
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
             self._pieces.append(text)
-            self._after_break &= text.isspace()
+            self._after_break = self._after_break and text.isspace()
             if self._link_depth is not None:
-                self._linked_length += len(" ".join(text.split()))
+                self._linked_length += len(_single_spaced(text))
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in PROSE_TAGS or tag in _LAYOUT_TAGS:
-            self._start_block(tag, *(_described(attributes) if attributes else ("", Chrome.NONE, False)))
+        if tag in _BLOCK_TAGS:
+            self._start_block(tag, attributes)
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else None
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -193,15 +222,15 @@ class _Stream:
             self._pieces.append(" ")
             self._after_break = True
         elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith("/"):
-            _, chrome, hidden = _described(attributes) if attributes else ("", Chrome.NONE, False)
+            _, chrome, hidden = _described(attributes) if attributes else _UNDESCRIBED
             is_advert = chrome == Chrome.NAME and tag in ("span", "ins") and _words_of(attributes) & _ADVERT_WORDS
             if tag in _SILENT_TAGS or hidden or is_advert:
-                self._push(tag, None, True)
+                self._push(tag, tag, chrome, True, None)
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
-        elif self._open_tags[tag]:
+        elif self._open_tags.get(tag):
             while self._pop() != tag:
                 pass
         elif tag == "p" or tag in HEADINGS:
@@ -211,50 +240,56 @@ class _Stream:
         while self._open:
             self._pop()
         self._end_text()
-        self._parents[0].sum_up()
-        return self._parents[0]
+        root = Token("body", "body", Chrome.NONE, self._children)
+        root.sum_up()
+        return root
 
-    def _start_block(self, tag: str, name: str, chrome: int, hidden: bool) -> None:
+    def _start_block(self, tag: str, attributes: str) -> None:
+        name, chrome, hidden = _described(attributes) if attributes else _UNDESCRIBED
         if self._open_tags["p"]:
             self.end("p")
-        while self._open and (self._open[-1][0] in HEADINGS or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ())):
+        ended = _IMPLIED_ENDS.get(tag, HEADINGS)
+        while self._open and self._open[-1][0] in ended:
             self._pop()
-        self._end_text()
+        if self._pieces:
+            self._end_text()
         if tag in HEADINGS or (self._open_tags["article"] and "header" in (tag, name[-6:])):
             chrome = Chrome.NONE
         elif tag in _CHROME_TAGS:
             chrome = Chrome.TAG
-        self._push(tag, Token(f"{tag}.{name}" if name and tag not in HEADINGS else tag, tag, chrome=chrome), hidden)
+        self._push(tag, f"{tag}.{name}" if name and tag not in HEADINGS else tag, chrome, hidden, self._children)
+        self._children = []
 
-    def _push(self, tag: str, token: Token | None, silent: bool) -> None:
-        self._open.append((tag, token, silent))
+    def _push(self, tag: str, label: str, chrome: int, silent: bool, siblings: list[Token] | None) -> None:
+        self._open.append((tag, label, chrome, silent, siblings))
         self._open_tags[tag] += 1
-        self._silencers += silent
-        if token:
-            self._parents.append(token)
+        if silent:
+            self._silencers += 1
 
     def _pop(self) -> str:
-        tag, token, silent = self._open.pop()
+        tag, label, chrome, silent, siblings = self._open.pop()
         self._open_tags[tag] -= 1
-        self._silencers -= silent
-        if tag in PROSE_TAGS or tag in _LAYOUT_TAGS:
-            self._end_text()
+        if silent:
+            self._silencers -= 1
         if self._link_depth is not None and self._link_depth > len(self._open):
             self._link_depth = None
-        if token and self._parents.pop().children:
-            if token.label in ("div", "section", "td"):
-                # Nameless boxes are told apart by how they begin.
-                token.label = f"{tag}>{token.children[0].label}"[:60]
-            token.sum_up()
-            self._parents[-1].children.append(token)
+        if siblings is not None:
+            if self._pieces:
+                self._end_text()
+            if self._children:
+                if label in {"div", "section", "td"}:
+                    # Nameless boxes are told apart by how they begin.
+                    label = f"{tag}>{self._children[0].label}"[:60]
+                token = Token(label, tag, chrome, self._children)
+                token.sum_up()
+                siblings.append(token)
+            self._children = siblings
         return tag
 
     def _end_text(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                if 2 * self._linked_length > len(text):
-                    block = Token("#link", text=text, linked=True)
-                else:
-                    block = Token(PLAIN_TEXT, text=text, prose=len(text), holds=_HOLDS_PLAIN_TEXT)
-                self._parents[-1].children.append(block)
-            self._pieces, self._linked_length = [], 0
+        if text := _single_spaced("".join(self._pieces)):
+            if 2 * self._linked_length > len(text):
+                self._children.append(Token(_LINKED_TEXT, "", Chrome.NONE, (), text))
+            else:
+                self._children.append(Token(PLAIN_TEXT, "", Chrome.NONE, (), text, len(text), _HOLDS_PLAIN_TEXT))
+        self._pieces, self._linked_length = [], 0

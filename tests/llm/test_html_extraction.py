@@ -2,6 +2,7 @@
 
 import random
 import re
+import sys
 from collections import Counter
 from functools import reduce
 from html.parser import HTMLParser
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom.llm import wrappers
+from keyloom.llm import page_tokens, wrappers
 from keyloom.llm.html_extraction import extract_main_text, infer_wrappers
 from keyloom.llm.main_text import SiteReader
 from keyloom.llm.page_tokens import tokenize
@@ -122,6 +123,42 @@ def test_markup_of_a_single_page(html, text):
     assert alone(html) == text
 
 
+# Made-up markup that is odd or broken on purpose.
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("", ""),
+        ("<p>a<SCRIPT x='</script>'>no</scripts><p>no</Script\n>b", "ab"),
+        ("<p>a<script src='x'/>b<scripted>c</script>d", "abcd"),
+        ("<p>a<style>never closed<p>no", "a"),
+        ("<p>a<title", "a"),
+        ("<p>a </ b <3 &am<!---->p; <", "a </ b <3 &amp; <"),
+        ("<h2>a<li>b<li>c<h3>d<p>e", "a\n\nb\n\nc\n\nd\n\ne"),
+    ],
+)
+def test_broken_markup_and_raw_elements(html, text):
+    assert alone(html) == text
+
+
+def test_every_kind_of_white_space_becomes_one_space():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        assert alone(f"<p>{space}a{space}b{space}<p>c{space}{space}d\u200be") == "a b\n\nc d\u200be"
+
+
+def test_tokenizing_builds_only_what_it_keeps(monkeypatch):
+    built = []
+
+    class NotedToken(page_tokens.Token):
+        def __init__(self, label, *arguments, **named):
+            super().__init__(label, *arguments, **named)
+            built.append(label)
+
+    monkeypatch.setattr(page_tokens, "Token", NotedToken)
+    root = tokenize("<div><img></div>" * 100 + "<p>text</p>")
+    assert sorted(built) == ["#text", "body", "p"]
+    assert root.holds is root.children[0].holds
+
+
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> <h1> <h2> <article> <section> <nav> <a/href> <svg> <!-- < ' x y".split()
 
 
