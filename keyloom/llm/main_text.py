HTML extraction: build only the wrapper terms that a page needs

Symptom: op9_html_extraction still took 530 CPU seconds a GB, 443 of them in Python.
Evidence: Both passes built a term for every token and a checksum for every text, then merged repeats one by one. The reading pass also did so inside menus and footers, which it never looks at.
Fix: Give neighbours that are built alike one term from the start. When reading, skip the inside of chrome and checksum a text only where the host's wrapper has constants. Stored wrappers and articles are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 368 -> 283 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1752 -> 1309 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 262 -> 244 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -30,7 +30,7 @@ class SiteReader:
 
     def article(self, root: Token) -> str:
         """The blocks of the page's article, parted by empty lines."""
-        page = _Page(root, wrappers.match(self._wrapper, wrappers.of_page(root)))
+        page = _Page(root, self._wrapper)
         box = page.main_box()
         return "\n\n".join(block.text for block in page.story(box)) if box else ""
 
@@ -59,10 +59,11 @@ def _outside_chrome(root: Token, headline: str) -> dict[Token, Token | None]:
 class _Page:
     """The tokens of a page outside its chrome, in order, each with its parent and the term that it matches."""
 
-    def __init__(self, root: Token, terms: dict[Token, Term]):
-        self._terms, self._parents = terms, _outside_chrome(root, "h1")
+    def __init__(self, root: Token, wrapper: Term | None):
+        self._parents = _outside_chrome(root, "h1")
         if "h2" in root.holds and not any(token.tag in ("h1", "h2") for token in self._parents):
             self._parents = _outside_chrome(root, "h2")
+        self._terms = wrappers.match(wrapper, wrappers.outline(root, {token.label for token in self._parents}))
         self._order = {token: position for position, token in enumerate(self._parents)}
         headlines, subheads = ([token for token in self._parents if token.tag == tag] for tag in ("h1", "h2"))
         self._headlines = set(headlines or subheads[:1])
@@ -83,7 +84,7 @@ class _Page:
         for token, parent in reversed(self._parents.items()):
             term = self._terms[token]
             if not token.tag:
-                if term.pages < 2 or wrappers.checksum(token.text) not in term.constants:
+                if term.pages < 2 or not term.constants or wrappers.checksum(token.text) not in term.constants:
                     self._varying.add(token)
                 else:
                     self._constant_prose[token] = token.prose

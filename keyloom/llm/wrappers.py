@@ -8,9 +8,12 @@ There is no "either ... or". Since a result is again a wrapper, a host's pages c
 
 import json
 import zlib
-from dataclasses import dataclass, field
+from collections import deque
+from collections.abc import Container, Sequence
+from dataclasses import dataclass
 from difflib import SequenceMatcher
-from itertools import islice
+from itertools import groupby, islice
+from operator import attrgetter
 
 from keyloom.llm.page_tokens import Token
 
@@ -20,6 +23,8 @@ _MAX_PERIOD = 4
 # A stored wrapper keeps about this many of its most used terms. A page's other parts act as their own wrapper.
 _MAX_TERMS = 1000
 
+_label = attrgetter("label")
+
 
 @dataclass(eq=False, slots=True)
 class Term:
@@ -36,8 +41,8 @@ class Term:
     pages: int = 1
     instances: int = 1
     prose: int = 0
-    constants: set[int] = field(default_factory=set)
-    tokens: list[Token] = field(default_factory=list)
+    constants: frozenset[int] = frozenset()
+    tokens: Sequence[Token] = ()
 
     @property
     def is_group(self) -> bool:
@@ -64,16 +69,58 @@ def checksum(text: str) -> int:
 
 def of_page(root: Token) -> Term:
     """The wrapper of one page."""
-    tokens, terms = [root], {}
-    for token in tokens:
-        tokens += token.children
-    for token in reversed(tokens):
-        if token.tag:
-            body = _folded([terms.pop(child) for child in token.children])
-            terms[token] = Term(token.label, body, prose=token.prose * token.is_box, tokens=[token])
-        else:
-            terms[token] = Term(token.label, [], constants={checksum(token.text)}, tokens=[token])
-    return terms[root]
+    wrapper = outline(root)
+    for term in wrapper.terms():
+        if term.tokens and not term.tokens[0].tag:
+            term.constants = frozenset([checksum(token.text) for token in term.tokens])
+    return wrapper
+
+
+def outline(root: Token, labels: Container[str] | None = None) -> Term:
+    """The wrapper of one page without its constants, and without what is in elements of other than these ``labels``.
+
+    Only terms of one label are ever merged, so what is left out changes no other term. Neighbours that are built
+    alike, as the items of a menu or the paragraphs of a text are, get one term from the start.
+    """
+    top, unfinished = [], []
+    # Each run has tokens of one label, says whether they are neighbours, and names the list that its term joins.
+    runs = deque([([root], False, top)])
+    while runs:
+        run, repeated, siblings = runs.popleft()
+        first = run[0]
+        term = Term(first.label, [])
+        if first.children and (labels is None or first.label in labels):
+            if inner := _only_children(run):
+                runs.append((inner, False, term.body))
+            else:
+                for _, neighbours in groupby(first.children, _label):
+                    inner = list(neighbours)
+                    runs.append((inner, len(inner) > 1, term.body))
+                # The rest of the run may be built otherwise, so it is outlined apart and merged in at the end.
+                others = []
+                runs += [([token], False, others) for token in run[1:]]
+                unfinished.append((term, others))
+                run = [first]
+        term.repeated, term.tokens, term.instances = repeated, run, len(run)
+        if first.is_box:
+            term.prose = sum([token.prose for token in run])
+        siblings.append(term)
+    while unfinished:
+        term, others = unfinished.pop()
+        term.body = _folded(term.body)
+        for other in others:
+            generalise(term, other, same_page=True)
+    return top[0]
+
+
+def _only_children(elements: list[Token]) -> list[Token]:
+    """The only child of each element, or none at all if some have more or their labels differ."""
+    label, children = elements[0].children[0].label, []
+    for element in elements:
+        if len(element.children) > 1 or element.children[0].label != label:
+            return []
+        children += element.children
+    return children
 
 
 def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
@@ -124,7 +171,7 @@ def finished(wrapper: Term) -> Term:
     """``wrapper`` without the texts that only one page showed. They say nothing unless more pages are to come."""
     for term in wrapper.terms():
         if term.pages < 2:
-            term.constants = set()
+            term.constants = frozenset()
     return wrapper
 
 
@@ -140,7 +187,7 @@ def dumps(wrapper: Term) -> bytes:
 def loads(stored: bytes) -> Term:
     """The inverse of :func:`dumps`."""
     plain = json.loads(zlib.decompress(stored))
-    terms = [Term(label, [], *facts, set(constants)) for _, label, *facts, constants in plain]
+    terms = [Term(label, [], *facts, frozenset(constants)) for _, label, *facts, constants in plain]
     below = iter(terms[1:])
     for term, facts in zip(terms, plain):
         term.body += islice(below, facts[0])
@@ -156,8 +203,8 @@ def _group(body: list[Term]) -> Term:
 
 
 def _folded(terms: list[Term]) -> list[Term]:
-    """Fold each run of equal neighbours, or of equal neighbouring sequences, into one repeated term."""
-    for period in range(1, _MAX_PERIOD + 1):
+    """Fold each run of equal neighbouring sequences into one repeated group."""
+    for period in range(2, _MAX_PERIOD + 1):
         if 2 * period > len(terms):
             break
         labels, folded, at = _labels(terms), [], 0
@@ -168,7 +215,7 @@ def _folded(terms: list[Term]) -> list[Term]:
                     generalise(ours, theirs, same_page=True)
                 end += period
             if end > at + period:
-                folded.append(square[0] if period == 1 else _group(square))
+                folded.append(_group(square))
                 folded[-1].repeated, at = True, end
             else:
                 folded.append(terms[at])

@@ -6,6 +6,7 @@ import sys
 from collections import Counter
 from functools import reduce
 from html.parser import HTMLParser
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -74,6 +75,27 @@ def test_mismatches_become_options_repeats_and_slots():
     assert [term.body[0].constants for term in wrapper.body[::3]] == [{wrappers.checksum("Books")}, set()]
 
 
+def test_unlike_neighbours_fold_into_one_term_with_all_their_texts():
+    wrapper = wrapper_of("<ul><li>a<li><a href='/'>b</a><li>c<p>d</p><li>a</ul>" + "<div class='x'><p>efg</div>" * 3)
+    assert str(wrapper) == "<body <ul <li #text? #link? <p #text>?>+> <div.x <p #text>>+>"
+    item, box = wrapper.body[0].body[0], wrapper.body[1]
+    assert (item.instances, item.body[0].instances, box.instances, box.prose) == (4, 3, 3, 9)
+    assert item.body[0].constants == set(map(wrappers.checksum, "ac"))
+    assert str(wrapper_of("")) == "body"
+
+
+def test_repeats_and_chrome_cost_no_terms_and_varying_texts_no_checksums(monkeypatch):
+    def html(word):
+        return f"<nav>{MENU * 50}</nav><article>{f'<p>{word}' * 100}</article>"
+
+    reader, calls = SiteReader(wrapper_of(html("one"), html("two"))), Mock()
+    for name in ("Term", "checksum"):
+        calls.attach_mock(Mock(wraps=getattr(wrappers, name)), name)
+        monkeypatch.setattr(wrappers, name, getattr(calls, name))
+    assert reader.article(tokenize(html("three"))) == "\n\n".join(["three"] * 100)
+    assert [call.args[0] for call in calls.mock_calls] == ["body", "nav", "article", "p", "#text"]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_wrapper_serves_pages_that_it_has_not_seen(layout):
     rng = random.Random(12)
