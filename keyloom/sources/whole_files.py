@@ -75,7 +75,7 @@ class RawFiles:
         """The rows that :meth:`read` would give for the files of no bytes, which Spark lists but never scans."""
         names = self._filled._jdf.inputFiles()
         found = self._filled_sizes().select("file_id")
-        if len(names) == self._filled.count():
+        if not names or len(names) == _files_scanned(self._filled):
             missed = found.limit(0)
         else:
             jvm = self.spark._jvm
@@ -96,7 +96,8 @@ class RawFiles:
         """
         whole, limit = self._filled, 2 * piece_bytes(self.spark)
         large = self._filled_sizes().where(f"size > {limit}")
-        n_large = large.count() if cut and estimated_bytes(whole) > limit else 0
+        may_cut = cut and estimated_bytes(whole) > limit
+        n_large = _files_scanned(whole.where(f"_metadata.file_size > {limit}")) if may_cut else 0
         rows = (whole.where(f"length <= {limit}") if n_large else whole).selectExpr(
             "path AS file_id", "content AS payload", "length AS file_bytes"
         )
@@ -116,6 +117,12 @@ class RawFiles:
         return self._filled.selectExpr("path AS file_id", "length AS size")
 
 
+def _files_scanned(files: DataFrame) -> int:
+    """How many files a scan would open. Spark picks them from its listing, so this takes no job."""
+    scan = files._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()
+
+
 def piece_bytes(spark: SparkSession) -> int:
     """The size of the pieces into which files of more than twice that size are cut."""
     return int(spark.conf.get(PIECE_BYTES_SETTING, str(PART_BYTES)))

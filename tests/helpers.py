@@ -1,5 +1,6 @@
 """Small conveniences for building inputs and looking at results."""
 
+import uuid
 from pathlib import Path
 
 from keyloom.sources.snapshots import published
@@ -40,6 +41,20 @@ def rows_scanned(table):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def tasks_run(spark, action):
+    """How many tasks Spark runs for ``action``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def scratch_files(spark):
     """The data files in the session's shared folder."""
     return {str(file) for file in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}

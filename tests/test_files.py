@@ -22,8 +22,8 @@ from keyloom.sources.snapshots import published
 from keyloom.sources.whole_files import PIECE_BYTES_SETTING, RawFiles
 from tests import plain_codecs as codecs
 from tests.brute_force import MISS, Tables
-from tests.helpers import concatenated, dataset_folder, rows_of, write_files
-from tests.odd_tables import HOT_KEY, ODD_DOCUMENTS, random_record
+from tests.helpers import concatenated, dataset_folder, rows_of, tasks_run, write_files
+from tests.odd_tables import HOT_KEY, ODD_DOCUMENTS, random_record, write_table
 from tests.plain_codecs import HEADER, Record, csv_line, encode, envelope, fnv1a, frame
 
 RECORDS = [random_record(random.Random(seed)) for seed in range(40)]
@@ -75,6 +75,27 @@ def test_a_large_file_is_spread_over_tasks_and_never_taken_for_a_small_table(spa
     assert rows.select(F.spark_partition_id()).distinct().count() >= 3
 
 
+def test_files_are_not_scanned_to_learn_that_none_is_empty_or_large(spark, tmp_path):
+    session, content = spark.newSession(), envelope(Record(1)).ljust(1000)
+    session.conf.set(PIECE_BYTES_SETTING, "500")
+    folder = write_files(tmp_path, {f"{number}.json": content for number in range(3)})
+    assert tasks_run(session, lambda: read_documents(session, folder)) == 0
+    write_files(tmp_path, {"empty.json": "", "large.json": content + " "})
+    documents = read_documents(session, folder)
+    assert "records_before" in documents.columns
+    assert [size for _, size in rows_of(documents.select("doc_id", "file_bytes").distinct())] == [1000] * 3 + [0, 1001]
+    assert not RawFiles(session, []).sizes().collect()
+
+
+@pytest.mark.parametrize("copies", [0, 1, 30])
+def test_exported_envelopes_keep_null_and_repeated_rows(large_spark, tmp_path, copies):
+    rows = [(7, None, *Record(1, " a},{ ")), (-3, None, *[None] * 9), (None, None, *Record(no_emp=2))]
+    write_table(tmp_path / "feed.parquet", "org_feed", rows * copies)
+    exported = export_jobs.export_envelopes(large_spark, str(tmp_path / "feed.parquet"), tmp_path / "out")
+    elements = [("noEmp", *Record(no_emp=2)), ("", *Record()), ("index,org", *Record(1, " a},{ "))]
+    assert rows_of(exported) == [(place + 1, *elements[place // copies]) for place in range(3 * copies)]
+
+
 def test_json_files(reader, tmp_path):
     plain, indented = envelope(*RECORDS, ensure_ascii=False), envelope(*RECORDS, indent=1)
     files = {
