@@ -112,10 +112,14 @@ class Draft(Snapshot):
         self._steps.append(started)
         return started
 
-    def cached(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once for the steps of this draft, leaving nothing behind. Lost parts are recomputed."""
+    def cached(self, rows: DataFrame, eager: bool = True) -> DataFrame:
+        """Compute ``rows`` once for the steps of this draft, leaving nothing behind. Lost parts are recomputed.
+
+        Unless ``eager``, that is left to their first use, which other uses must not run alongside.
+        """
         self._releases.callback(rows.persist().unpersist)
-        rows.count()
+        if eager:
+            rows.count()
         return rows
 
     @contextmanager

@@ -182,9 +182,9 @@ def stream_feed_to_shards(
         draft.declare_table("sends", "seq bigint")
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        fresh = draft.cached(
-            rows.dropDuplicates(["seq"]).join(recalled(draft, "sends", rows, "seq"), "seq", "left_anti")
-        )
+        # Spark prunes no columns of a batch, so each look at its sends would read its files in full again.
+        known = recalled(draft, "sends", draft.cached(rows.select("seq"), eager=False), "seq")
+        fresh = draft.cached(rows.dropDuplicates(["seq"]).join(known, "seq", "left_anti"))
         draft.alongside(add_part, draft, "sends", fresh.select("seq"), lambda part: range_sorted(part, "seq"))
         routed = fresh.select("seq", shard_of("org", draft.properties["num_shards"]).alias("shard"), *NAMES)
         add_part(draft, "sharded_table", routed, lambda part: range_sorted(part, "shard", "org", "seq"), ["shard"])

@@ -28,7 +28,8 @@ def recalled(snapshot: Snapshot, dataset: str, batch: DataFrame, key: str) -> Da
     word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _SIEVE_BITS), f"int(xxhash64({key}) & 63)"
     sieve = batch.groupBy(word.alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
     passes = (word == F.col("word")) & F.expr(f"getbit(bits, {bit}) = 1")
-    return table.where(_within_ranges(batch, key)).join(F.broadcast(sieve), passes, "left_semi")
+    # A row meets one word at most. As a semi join this would be pushed into each part, with a sieve for each.
+    return table.where(_within_ranges(batch, key)).join(F.broadcast(sieve), passes).drop("word", "bits")
 
 
 def _within_ranges(batch: DataFrame, key: str) -> Column:

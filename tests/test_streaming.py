@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.plans import json_jobs
 from keyloom.sources.snapshots import current, publish, published
@@ -128,6 +129,41 @@ def test_a_very_late_row_neither_reads_nor_shuffles_the_whole_memory(large_spark
     assert "Exchange" not in above_scan and "And(GreaterThanOrEqual(seq,4),LessThanOrEqual(seq,4))" in scan
 
 
+def test_one_sieve_serves_all_parts_of_the_memory(spark, tmp_path):
+    memory = None
+    for number in range(3):
+        with publish(spark, tmp_path, memory) as memory:
+            runner.add_part(memory, "sends", spark.range(number, 30, 3, 1).toDF("seq"))
+    known = recalled(memory, "sends", spark.range(27, 33).union(spark.range(29, 30)).toDF("seq"), "seq")
+    assert rows_of(known) == [(27,), (28,), (29,)]
+    assert executed_plan(known).count("BroadcastHashJoin") == 1
+
+
+def test_a_later_batch_of_the_feed_is_read_only_twice(large_spark, tmp_path, monkeypatch):
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: started.append(start(writer)) or started[-1])
+    for number in range(2):
+        rows = [(seq, None, *Record(seq)) for seq in range(5 * number, 5 * number + 10)]
+        odd_tables.write_table(tmp_path / "feed.parquet" / f"{number}.parquet", "org_feed", rows)
+        landed = loads.stream_feed_to_shards(large_spark, tmp_path / "feed.parquet", tmp_path / "out")
+    assert rows_of(landed, "seq") == [(seq,) for seq in range(15)]
+    assert [sum(batch.numInputRows for batch in query.recentProgress) for query in started] == [10, 20]
+
+
+def test_null_repeated_and_conflicting_sends(spark, tmp_path):
+    unnumbered = (None, None, *Record(org="unnumbered"))
+    batches = [
+        [(1, None, *[None] * 9), *[(2, None, *Record(org="a"))] * 50, (2, None, *Record(org="b")), *[unnumbered] * 2],
+        [],
+        [(2, None, *Record(org="c")), (-3, None, *Record(org="a"))],
+    ]
+    for number, rows in enumerate(batches):
+        odd_tables.write_table(tmp_path / "feed.parquet" / f"{number}.parquet", "org_feed", rows)
+        landed = loads.stream_feed_to_shards(spark, tmp_path / "feed.parquet", tmp_path / "out")
+    expected = {(1, ""): 1, (2, "a"): 1, (-3, "a"): 1, (None, "unnumbered"): 1}
+    assert Counter(map(tuple, landed.select("seq", "org").collect())) == expected
+
+
 @pytest.mark.parametrize(
     "name", ["stream_json_to_store", "stream_csv_ingest", "stream_drop_redeliveries", "stream_live_domain_counts"]
 )
