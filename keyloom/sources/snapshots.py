@@ -119,7 +119,7 @@ class Draft(Snapshot):
         """
         self._releases.callback(rows.persist().unpersist)
         if eager:
-            rows.count()
+            _fill_cache(rows)
         return rows
 
     @contextmanager
@@ -245,6 +245,14 @@ def unused_folders(snapshot: Snapshot) -> list[str]:
     return [name for name in finished if name not in needed] + replaced
 
 
+def _fill_cache(rows: DataFrame) -> None:
+    """An adaptive plan fills the whole cache before it yields a row, so a count would only scan it again."""
+    if rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        rows.select().first()
+    else:
+        rows.count()
+
+
 def _contents(snapshot: Snapshot) -> dict[str, dict]:
     return {"properties": snapshot.properties, "datasets": snapshot.datasets, "schemas": snapshot.schemas}
 

@@ -4,7 +4,7 @@ import pytest
 
 from keyloom.plans.check_jobs import describe_output
 from keyloom.sources.snapshots import current, publish, published, resolve, revise, unused_folders
-from tests.helpers import rows_of
+from tests.helpers import rows_of, tasks_run
 
 
 def put(spark, location, **tables):
@@ -71,3 +71,19 @@ def test_a_location_without_versions(spark, tmp_path):
     assert current(spark, tmp_path / "new") is None
     with pytest.raises(FileNotFoundError):
         published(spark, tmp_path)
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+@pytest.mark.parametrize("size", [0, 600])
+def test_a_cache_is_filled_whole_without_being_scanned_again(spark, tmp_path, adaptive, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    rows = session.range(0, size, 1, 2).selectExpr("nullif(id % 3, 0) AS id").repartition(6)
+    with publish(session, tmp_path) as draft:
+        tasks = tasks_run(session, lambda: draft.cached(rows))
+        if size:
+            (cache,) = session.sparkContext._jsc.sc().getRDDStorageInfo()
+            assert cache.numCachedPartitions() == 6
+        if adaptive:
+            assert tasks <= 2 + 6 + 1
+        assert (rows.count(), rows.where("id IS NULL").count()) == (size, size // 3)
